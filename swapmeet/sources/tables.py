@@ -1,0 +1,135 @@
+"""Parquet output tables that stay consistent when a job is stopped, replayed or run again.
+
+A batch is written to a hidden folder and then renamed into place. Like Spark's own streaming
+checkpoints, this needs a file system that renames atomically, and one writer per table.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from swapmeet.sources.files import Location
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+    """Write rows as the table at ``path`` and return it. ``keep_others`` spares partitions without new rows."""
+    mode = "dynamic" if keep_others else "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
+    Location(rows.sparkSession, path).make_folder()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+class AppendTable:
+    """An append-only table with one ``batch_id=N`` folder per batch, which any Parquet reader can use.
+
+    A batch appears whole or not at all and is never rewritten, so a replayed batch adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark, self.path = spark, path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch unless it is there already. Without an id it becomes the next batch."""
+        batch_id = self.next_batch_id() if batch_id is None else batch_id
+        if not self.has_batch(batch_id):
+            _write_atomically(rows.select(*self.schema.names), self.path, f"batch_id={batch_id}")
+
+    def has_batch(self, batch_id: int) -> bool:
+        return Location(self.spark, f"{self.path}/batch_id={batch_id}").exists()
+
+    def next_batch_id(self) -> int:
+        folders = (re.fullmatch(r"batch_id=(\d+)", name) for name in Location(self.spark, self.path).children())
+        return max((int(folder[1]) + 1 for folder in folders if folder), default=0)
+
+    def read(self) -> DataFrame:
+        return self.read_with_batch_id().drop("batch_id")
+
+    def read_with_batch_id(self) -> DataFrame:
+        schema = StructType(list(self.schema.fields)).add("batch_id", "long")
+        if not Location(self.spark, self.path).exists():
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
+class MergeTable:
+    """A keyed table that absorbs batches of changes without being rewritten for each of them.
+
+    ``combine`` reduces rows to one per key, and must give the same result however the rows are
+    grouped into batches. A batch is stored as a folder of its own and combined with the others on
+    read. Every ``fan_in`` folders are combined into one, and so on upwards, so both the folders that
+    a reader opens and the times a row is rewritten grow with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fan_in: int = 8,
+    ):
+        self.spark, self.path, self.combine, self.fan_in = spark, path, combine, fan_in
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Absorb a batch unless that was done already. Without an id it becomes the next batch."""
+        next_id = self.next_batch_id()
+        batch_id = next_id if batch_id is None else batch_id
+        if batch_id < next_id:
+            return
+        width = 1
+        while (batch_id + 1) % (width * self.fan_in) == 0:
+            width *= self.fan_in
+        absorbed = [span for span in self._current_spans() if span.start > batch_id - width]
+        rows = self.combine(changes.select(*self.schema.names).unionByName(self._rows_of(absorbed)))
+        _write_atomically(rows, self.path, _span_folder(range(batch_id + 1 - width, batch_id + 1)))
+
+    def next_batch_id(self) -> int:
+        return max((span.stop for span in self._stored_spans()), default=0)
+
+    def read(self) -> DataFrame:
+        """The table as of the last completed batch. Later batches do not change the returned rows."""
+        spans = self._current_spans()
+        rows = self._rows_of(spans)
+        return self.combine(rows).select(*self.schema.names) if len(spans) > 1 else rows
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer open, and that a retention policy may remove."""
+        current = self._current_spans()
+        return [f"{self.path}/{_span_folder(span)}" for span in self._stored_spans() if span not in current]
+
+    def _stored_spans(self) -> list[range]:
+        folders = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in Location(self.spark, self.path).children())
+        return [range(int(folder[1]), int(folder[2]) + 1) for folder in folders if folder]
+
+    def _current_spans(self) -> list[range]:
+        current: list[range] = []
+        for span in sorted(self._stored_spans(), key=lambda span: -span.stop):
+            if not current or span.stop <= current[-1].start:
+                current.append(span)
+        return current
+
+    def _rows_of(self, spans: list[range]) -> DataFrame:
+        if not spans:
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{_span_folder(span)}" for span in spans])
+
+
+def _span_folder(span: range) -> str:
+    return f"batches-{span.start}-{span.stop - 1}"
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    # The limit tells the optimizer that there are no rows, so joins and unions with them vanish.
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def _write_atomically(rows: DataFrame, table_path: str, folder: str) -> None:
+    spark = rows.sparkSession
+    staging = f"{table_path}/_staging-{uuid.uuid4().hex}"
+    rows.write.parquet(staging)
+    Location(spark, staging).rename(Location(spark, f"{table_path}/{folder}"))
