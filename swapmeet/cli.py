@@ -1,0 +1,218 @@
+"""The command line: ``serve`` runs a service until it is stopped, and ``run`` runs one job over a data set."""
+
+import inspect
+import logging
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from collections.abc import Callable, Sequence
+from urllib.parse import parse_qsl
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from swapmeet.operators.records import decode_rows
+from swapmeet.plans.catalog import Job, jobs
+from swapmeet.schemas import MATCH, OFFER, STORED_OFFER, STORED_USER, only
+from swapmeet.session import session_builder
+from swapmeet.sources.archive import Archive
+from swapmeet.sources.store import MESSAGE_SPELLING, Collection, Store
+from swapmeet.sources.topics import topic_at
+from swapmeet.streaming.archiver import start_archiver
+from swapmeet.streaming.chain import Chain
+from swapmeet.streaming.counter import live_counter, start_incrementer
+from swapmeet.streaming.enricher import start_enricher
+from swapmeet.streaming.error_queue import ErrorQueue
+from swapmeet.streaming.latency import LatencyTracker
+from swapmeet.streaming.matcher import start_matcher
+from swapmeet.streaming.monitors import BatchLog, FloodAlerts, FrequentTakes, HourlyActivity
+from swapmeet.streaming.notifier import Notifier, OncePerPairNotifier
+from swapmeet.streaming.runner import RunSettings, TableService, run_until_done, start_console
+from swapmeet.streaming.sessions import SessionTracker
+from swapmeet.streaming.timed_matchers import FreshOfferMatcher, RecentOfferMatcher
+from swapmeet.streaming.upserter import OfferUpserter
+from swapmeet.workspace import scratch_scope
+
+_TOPIC = {"type": topic_at, "metavar": "TOPIC", "help": "kafka://host:port/name or a folder, then any ?option=value"}
+_COLLECTION = {"metavar": "COLLECTION", "help": "a path, then any ?format=name&spelling=camel&option=value"}
+_SERVICE_OPTIONS = {
+    "--source": _TOPIC | {"required": True},
+    "--match-source": _TOPIC | {"required": True},
+    "--sink": _TOPIC | {"required": True},
+    "--match-topic": _TOPIC,
+    "--mail-log": {"required": True, "metavar": "FOLDER", "help": "Parquet folder that the mailer logs its attempts to"},
+    "--offers": _COLLECTION | {"required": True},
+    "--users": _COLLECTION | {"required": True},
+    "--blocked-takes": {"metavar": "PATH", "help": "table of patterns to set aside instead of evaluating them"},
+    "--snapshot": {"action": "store_true", "help": "read the store once at the start instead of for every batch"},
+    "--output": {"required": True, "metavar": "FOLDER", "help": "where the service keeps its tables"},
+    "--format": {"choices": ["json", "parquet"], "default": "json"},
+    "--by-day": {"action": "store_true", "help": "write year, month and day folders"},
+    "--messages": {"choices": ["offers", "matches"], "required": True},
+    "--rows-per-second": {"type": int, "default": 1},
+}
+
+Service = Callable[[SparkSession, Namespace, RunSettings], None]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("swapmeet").setLevel(logging.INFO)
+    spark = session_builder(f"swapmeet {options.name}").getOrCreate()
+    with scratch_scope(spark):
+        if options.command == "serve":
+            settings = RunSettings(options.checkpoint, options.trigger_interval, options.drain, options.fail_on_data_loss)
+            options.service(spark, options, settings)
+        else:
+            _run_job(spark, options)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="swapmeet", description="Two-sided offer matching on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add_group(command: str, summary: str):
+        return commands.add_parser(command, help=summary).add_subparsers(dest="name", required=True, metavar="NAME")
+
+    def add_member(group, name: str, documented: Callable) -> ArgumentParser:
+        description = inspect.getdoc(documented).replace("``", "")
+        return group.add_parser(name, help=description.splitlines()[0], description=description)
+
+    services = add_group("serve", "run a streaming service")
+    for name, (service, flags) in _services().items():
+        _add_service_options(add_member(services, name, service), service, flags.split())
+    runnable = add_group("run", "run one job over a data set")
+    for name, job in jobs().items():
+        _add_job_options(add_member(runnable, name, job), job)
+    return parser
+
+
+def collection_at(address: str, schema: StructType) -> Collection:
+    """The collection at ``PATH?option=value&...``. Options other than ``format`` and ``spelling`` go to the source."""
+    path, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    spelling = {"snake": {}, "camel": MESSAGE_SPELLING}[options.pop("spelling", "snake")]
+    return Collection(schema, path or None, options.pop("format", "parquet"), options, spelling)
+
+
+def _services() -> dict[str, tuple[Service, str]]:
+    matcher_flags = "--source --offers --blocked-takes --snapshot --output"
+    return {
+        "matcher": (_matcher, f"{matcher_flags} --users --sink"),
+        "plain-matcher": (_matcher, f"{matcher_flags} --sink"),
+        "archiver": (_archiver, "--source --output --format --by-day"),
+        "notifier": (_keeping(Notifier), "--source --output"),
+        "chain": (_chain, f"{matcher_flags} --users --match-topic"),
+        "enricher": (_enricher, "--source --users --sink"),
+        "counter": (_counter, "--rows-per-second"),
+        "console": (_console, "--source --messages"),
+        "recent-matcher": (_keeping(RecentOfferMatcher), "--source --offers --output"),
+        "fresh-matcher": (_keeping(FreshOfferMatcher), "--source --output"),
+        "once-notifier": (_keeping(OncePerPairNotifier), "--source --output"),
+        "upserter": (_keeping(OfferUpserter), "--source --offers --output"),
+        "error-queue": (_error_queue, "--mail-log --output"),
+        "batch-log": (_keeping(BatchLog), "--source --match-source --output"),
+        "latency": (_keeping(LatencyTracker), "--source --match-source --output"),
+        "hourly-activity": (_keeping(HourlyActivity), "--source --output"),
+        "flood-alerts": (_keeping(FloodAlerts), "--source --output"),
+        "frequent-takes": (_keeping(FrequentTakes), "--source --output"),
+        "sessions": (_keeping(SessionTracker), "--source --output"),
+    }
+
+
+def _add_service_options(parser: ArgumentParser, service: Service, flags: list[str]) -> None:
+    parser.set_defaults(service=service)
+    for flag in flags:
+        parser.add_argument(flag, **_SERVICE_OPTIONS[flag])
+    parser.add_argument("--checkpoint", required=True, metavar="FOLDER", help="where the service keeps its progress")
+    parser.add_argument("--fail-on-data-loss", action="store_true", help="fail if input vanishes before it is read")
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--trigger-interval", metavar="INTERVAL", help="time between batches, such as '10 seconds'")
+    pace.add_argument("--drain", action="store_true", help="stop when the input that is waiting now is done")
+
+
+def _add_job_options(parser: ArgumentParser, job: Job) -> None:
+    parser.set_defaults(job=job)
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="folder with the NAME.parquet tables")
+    parser.add_argument("--save", metavar="PATH", help="write the result as new Parquet instead of showing its start")
+    for parameter in _parameters(job):
+        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+        if isinstance(default, bool):
+            parser.add_argument(flag, default=default, action=BooleanOptionalAction)
+        elif isinstance(default, tuple):
+            parser.add_argument(flag, default=default, nargs="+")
+        else:
+            parser.add_argument(flag, default=default, type=str if default is None else type(default))
+
+
+def _parameters(job: Job) -> list[inspect.Parameter]:
+    _, _, *own = inspect.signature(job).parameters.values()
+    return own
+
+
+def _run_job(spark: SparkSession, options: Namespace) -> None:
+    chosen = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
+    result = options.job(spark, options.data, **chosen)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(50, truncate=False)
+
+
+def _store(spark: SparkSession, options: Namespace) -> Store:
+    store = Store(
+        collection_at(options.offers, STORED_OFFER).scan,
+        collection_at(options.users, STORED_USER).scan if "users" in options else None,
+        collection_at(options.blocked_takes, only(OFFER, "take")).read if options.blocked_takes else None,
+    )
+    return store.snapshot(spark) if options.snapshot else store
+
+
+def _matcher(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+    """Matches arriving offers against the store and publishes the matches, with contacts if it has users."""
+    rejects = f"{options.output}/rejected_offers"
+    run_until_done(start_matcher(spark, options.source, _store(spark, options), options.sink, rejects, settings))
+
+
+def _archiver(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+    """Appends every announced match to the archive."""
+    archive = Archive(options.output, options.format, options.by_day)
+    run_until_done(start_archiver(spark, options.source, archive, settings))
+
+
+def _chain(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+    """Runs matcher, archiver and notifier together."""
+    Chain(spark, options.source, _store(spark, options), options.output, settings, options.match_topic).run()
+
+
+def _enricher(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+    """Republishes each offer with its owner's contacts."""
+    users = collection_at(options.users, STORED_USER).scan
+    run_until_done(start_enricher(spark, options.source, users, options.sink, settings))
+
+
+def _counter(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+    """Prints a live counter plus one, to show that streaming works."""
+    run_until_done(start_incrementer(live_counter(spark, options.rows_per_second), settings))
+
+
+def _console(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+    """Prints a topic's decoded messages."""
+    schema = OFFER if options.messages == "offers" else MATCH
+    run_until_done(start_console(decode_rows(options.source.stream(spark, settings.fail_on_data_loss), schema), settings))
+
+
+def _error_queue(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+    """Keeps the queue of messages that the mailer never got through."""
+    run_until_done(ErrorQueue(spark, options.output).start(options.mail_log, settings))
+
+
+def _keeping(kind: type[TableService]) -> Service:
+    """The command for a service that keeps a table, with the store and the second topic if it takes them."""
+
+    def serve(spark: SparkSession, options: Namespace, settings: RunSettings) -> None:
+        store = [collection_at(options.offers, STORED_OFFER).scan] if "offers" in options else []
+        sources = [options.source, options.match_source] if "match_source" in options else [options.source]
+        run_until_done(kind(spark, options.output, *store).start(*sources, settings))
+
+    serve.__doc__ = kind.__doc__
+    return serve

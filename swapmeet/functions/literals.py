@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import SPECIAL_CHARACTERS, is_literal
+from swapmeet.functions.text import rewritten
 
 GAP = "."
 _FLAT_GROUP = r"\([^()]*+\)"
@@ -51,10 +52,7 @@ def fold_case(text: Column) -> Column:
 
 def outlines(pattern: Column) -> Column:
     """The case-folded outlines of a valid pattern, one for each alternative, as an array."""
-    simplified = pattern
-    for syntax, replacement in _REWRITES:
-        simplified = F.regexp_replace(simplified, syntax, replacement)
-    alternatives = F.split(fold_case(simplified), r"\|(?![^()]*+\))")
+    alternatives = F.split(fold_case(rewritten(pattern, _REWRITES)), r"\|(?![^()]*+\))")
     return F.when(is_literal(pattern), F.array(fold_case(pattern))).otherwise(
         F.flatten(F.transform(alternatives, _spell_out_longest_group))
     )

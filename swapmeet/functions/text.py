@@ -1,9 +1,18 @@
 """Normal forms of free text and of mail addresses."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def rewritten(text: Column, rewrites: Iterable[tuple[str, str]]) -> Column:
+    """The text after each pair of a regular expression and its replacement has been applied in turn."""
+    for expression, replacement in rewrites:
+        text = F.regexp_replace(text, expression, replacement)
+    return text
+
+
 def tidy_spaces(text: Column) -> Column:
     """Every run of ASCII white space as one space, and none at either end."""
     return F.trim(F.regexp_replace(text, r"\s+", " "))

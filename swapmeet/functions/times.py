@@ -17,10 +17,14 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
 
 
-def instant(iso_text: str) -> Column:
-    """A timestamp literal from ISO text, which is taken as UTC unless it names an offset."""
+def parse_time(iso_text: str) -> datetime:
+    """The moment that ISO text names, which is taken as UTC unless it has an offset."""
     moment = datetime.fromisoformat(iso_text)
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def instant(iso_text: str) -> Column:
+    return F.lit(parse_time(iso_text))
 
 
 def slot(time: Column | str, width: int) -> Column:

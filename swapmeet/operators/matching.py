@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import accepts
 from swapmeet.operators.channels import assign_channels, routes
+from swapmeet.operators.joins import join_summary
 from swapmeet.operators.pattern_join import pair_terms
 from swapmeet.workspace import materialize
 
@@ -52,36 +53,35 @@ def match_within(offers: DataFrame, key: str) -> DataFrame:
     return matches.select(F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b"))
 
 
-def count_matches(first: DataFrame, second: DataFrame) -> DataFrame:
-    """One row with the number of ``matches`` between two inputs, without listing any of them.
+def with_match_count(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Add to each row of ``first`` its number of ``matches`` in ``second``, without listing any of them.
 
-    The check on the real texts is skipped, so a hash collision could make the number too high.
+    The check on the real texts is skipped, so a hash collision could make a number too high.
     """
-    paired = _pair_sides(_keyed(first, _FIRST, _SECOND, ()), _keyed(second, _SECOND, _FIRST, ()))
-    return paired.agg(F.coalesce(F.sum("matches"), F.lit(0)).alias("matches"))
+    keyed = _keyed(first, _FIRST, _SECOND, ())
+    paired = _pair_sides(keyed, _keyed(second, _SECOND, _FIRST, ()))
+    counts = paired.groupBy(F.col("a_kind").alias("kind")).agg(F.sum("b_copies").alias("matches"))
+    counted = join_summary(keyed, counts, ["kind"], "left")
+    return counted.select("offer.*", F.coalesce("matches", F.lit(0)).alias("matches"))
 
 
 def _keyed(offers: DataFrame, side: int, opposite: int, on: Sequence[str]) -> DataFrame:
     """Offers with their hashes. A side's takes share a scope with the opposite side's gives."""
-    return (
-        offers.where(F.col("give").isNotNull() & F.col("take").isNotNull())
-        .select(
-            F.struct(*offers.columns).alias("offer"),
-            "take",
-            "give",
-            F.lit(side).alias("take_scope"),
-            F.lit(opposite).alias("give_scope"),
-            F.xxhash64(F.lit(f"take {side}"), "take").alias("take_id"),
-            F.xxhash64(F.lit(f"give {opposite}"), "give").alias("give_id"),
-            F.xxhash64(F.lit("cell"), *on).alias("cell"),
-        )
-        .withColumn("kind", F.xxhash64("take_id", "give_id", "cell"))
-    )
+    return offers.select(
+        F.struct(*offers.columns).alias("offer"),
+        "take",
+        "give",
+        F.lit(side).alias("take_scope"),
+        F.lit(opposite).alias("give_scope"),
+        F.xxhash64(F.lit(f"take {side}"), "take").alias("take_id"),
+        F.xxhash64(F.lit(f"give {opposite}"), "give").alias("give_id"),
+        F.xxhash64(F.lit("cell"), *on).alias("cell"),
+    ).withColumn("kind", F.xxhash64("take_id", "give_id", "cell"))
 
 
 def _kind_routes(keyed: DataFrame) -> DataFrame:
     def terms(role: str) -> DataFrame:
-        grouped = keyed.groupBy(F.col(f"{role}_scope").alias("scope"), f"{role}_id", role)
+        grouped = keyed.dropna(subset=role).groupBy(F.col(f"{role}_scope").alias("scope"), f"{role}_id", role)
         return grouped.agg(F.count("*").alias(f"{role}_uses"))
 
     accepted = materialize(assign_channels(pair_terms(terms("take"), terms("give")).pairs))
@@ -102,9 +102,7 @@ def _pair_routes(first: DataFrame, second: DataFrame) -> DataFrame:
         F.col("kind").alias("b_kind"),
         F.col("copies").alias("b_copies"),
     )
-    return first.join(mirrored, ["cell", "wants", "has"]).select(
-        "wants", "has", F.col("kind").alias("a_kind"), "b_kind", (F.col("copies") * F.col("b_copies")).alias("matches")
-    )
+    return first.join(mirrored, ["cell", "wants", "has"]).withColumnRenamed("kind", "a_kind")
 
 
 def _offers_of(paired: DataFrame, first: DataFrame, second: DataFrame, conditions: Sequence[Column]) -> DataFrame:

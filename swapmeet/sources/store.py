@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from swapmeet.workspace import materialize
+
 # Stores written by the application spell these two fields as its messages do.
 MESSAGE_SPELLING = {"offer_guid": "offerGuid", "user_id": "userId"}
 
@@ -38,3 +40,24 @@ class Collection:
     def scan(self, spark: SparkSession) -> DataFrame:
         """The documents of real users, whose id is above zero. The filter is pushed to the source."""
         return self.read(spark).where(F.col("user_id") > 0)
+
+
+@dataclass(frozen=True)
+class Store:
+    """What the matcher looks up. Without ``users``, matches carry no contacts.
+
+    ``blocked_takes`` is a table with a column ``take`` of patterns that must not be evaluated.
+    """
+
+    offers: Scan
+    users: Scan | None = None
+    blocked_takes: Scan | None = None
+
+    def snapshot(self, spark: SparkSession) -> "Store":
+        """A copy of the offers and users as they are now, in which later writes never show."""
+
+        def fixed(scan: Scan) -> Scan:
+            rows = materialize(scan(spark))
+            return lambda _: rows
+
+        return Store(fixed(self.offers), self.users and fixed(self.users), self.blocked_takes)

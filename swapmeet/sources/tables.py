@@ -48,6 +48,11 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.read_with_batch_id().drop("batch_id")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        if not self.has_batch(batch_id):
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     def read_with_batch_id(self) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add("batch_id", "long")
         if not Location(self.spark, self.path).exists():
@@ -91,10 +96,13 @@ class MergeTable:
     def next_batch_id(self) -> int:
         return max((span.stop for span in self._stored_spans()), default=0)
 
-    def read(self) -> DataFrame:
-        """The table as of the last completed batch. Later batches do not change the returned rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of the last completed batch. Later batches do not change the returned rows.
+
+        ``narrow`` can drop keys that the caller has no use for, before their rows are combined.
+        """
         spans = self._current_spans()
-        rows = self._rows_of(spans)
+        rows = narrow(self._rows_of(spans))
         return self.combine(rows).select(*self.schema.names) if len(spans) > 1 else rows
 
     def superseded_folders(self) -> list[str]:

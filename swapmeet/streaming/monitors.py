@@ -1,0 +1,158 @@
+"""Monitors of the topics' traffic. None has a watermark: a record counts however late it comes."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from swapmeet.functions.times import HOUR, slot_start
+from swapmeet.operators.records import TOPIC_SCHEMAS, all_null, any_null, decode_rows
+from swapmeet.schemas import OFFER, RECORD_KEY, only
+from swapmeet.sources.tables import AppendTable, MergeTable
+from swapmeet.sources.topics import Topic
+from swapmeet.streaming.runner import RunSettings, start_batches
+from swapmeet.workspace import materialize_measured
+
+
+class BatchLog:
+    """Logs how many rows each batch brought from each partition of both topics."""
+
+    _ENTRY = "topic string, msg_partition long, rows_read long, rows_empty long, first_offset long, last_offset long"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.entries = AppendTable(spark, f"{folder}/batch_log", self._ENTRY)
+
+    def start(self, offer_topic: Topic, match_topic: Topic, settings: RunSettings) -> StreamingQuery:
+        def rows_of(name: str, topic: Topic) -> DataFrame:
+            schema = TOPIC_SCHEMAS[name]
+            rows = decode_rows(topic.stream(self.spark, settings.fail_on_data_loss), schema)
+            return rows.select(F.lit(name).alias("topic"), *RECORD_KEY, all_null(schema.names).alias("empty"))
+
+        both = rows_of("offer_topic", offer_topic).union(rows_of("match_topic", match_topic))
+        return start_batches("batch log", both, self._log, settings)
+
+    def read(self) -> DataFrame:
+        """The log's totals per topic and partition."""
+        return (
+            self.entries.read()
+            .groupBy("topic", "msg_partition")
+            .agg(
+                F.sum("rows_read").alias("rows_read"),
+                F.sum("rows_empty").alias("rows_empty"),
+                F.min("first_offset").alias("first_offset"),
+                F.max("last_offset").alias("last_offset"),
+            )
+        )
+
+    def _log(self, rows: DataFrame, batch_id: int) -> None:
+        counts = rows.groupBy("topic", "msg_partition").agg(
+            F.count("*").alias("rows_read"),
+            F.count_if("empty").alias("rows_empty"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+        self.entries.append(counts, batch_id)
+
+
+class _DistinctCounts:
+    """Exact distinct counts per key over a stream, kept in a table.
+
+    The stream passes each combination of key, count and value only the first time. What a batch
+    brings can therefore simply be added to the table, and its cost depends on its own size alone.
+    The state is partitioned by value as well as by key, so a hot key is spread over all tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_schema: str, counts: list[str]):
+        self.table = MergeTable(spark, path, ", ".join([key_schema, *[f"{name} long" for name in counts]]), self._add_up)
+        self.keys, self.counts = self.table.schema.names[: -len(counts)], counts
+
+    def start(self, name: str, rows: DataFrame, settings: RunSettings, **values: Column) -> StreamingQuery:
+        as_text = rows.select(*self.keys, *[values[count].cast("string").alias(count) for count in self.counts])
+        facts = as_text.unpivot(self.keys, self.counts, "count", "value").where(F.col("value").isNotNull())
+        return start_batches(name, facts.dropDuplicates(), self._merge, settings)
+
+    def _merge(self, facts: DataFrame, batch_id: int) -> None:
+        self.table.merge(facts.withColumns({name: (F.col("count") == name).cast("long") for name in self.counts}), batch_id)
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.counts])
+
+
+def _record_id() -> Column:
+    return F.concat_ws(":", *RECORD_KEY)
+
+
+class HourlyActivity:
+    """Counts the offer topic's records, incomplete records, offers and users per UTC hour."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        counts = ["records", "incomplete", "offers", "traders"]
+        self._hours = _DistinctCounts(spark, f"{folder}/hours", "hour_start timestamp", counts)
+
+    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
+        rows = decode_rows(source.stream(self.spark, settings.fail_on_data_loss), OFFER)
+        return self._hours.start(
+            "hourly activity",
+            rows.withColumn("hour_start", slot_start("ts", HOUR)),
+            settings,
+            records=_record_id(),
+            incomplete=F.when(any_null(OFFER.names), _record_id()),
+            offers=F.col("offerGuid"),
+            traders=F.when(F.col("userId") > 0, F.col("userId")),
+        )
+
+    def read(self) -> DataFrame:
+        return self._hours.table.read()
+
+
+class FloodAlerts:
+    """Raises one alert per user and ten-minute window, started every five, with at least ``threshold`` records."""
+
+    def __init__(self, spark: SparkSession, folder: str, threshold: int = 10):
+        self.spark, self.threshold = spark, threshold
+        self._windows = _DistinctCounts(spark, f"{folder}/windows", "user_id long, window_start timestamp", ["records", "takes"])
+
+    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
+        rows = decode_rows(source.stream(self.spark, settings.fail_on_data_loss), only(OFFER, "userId", "take"))
+        windowed = rows.where(F.col("userId") > 0).withColumn("window", F.window("ts", "10 minutes", "5 minutes"))
+        keyed = windowed.withColumns({"user_id": F.col("userId"), "window_start": F.col("window.start")})
+        return self._windows.start("flood alerts", keyed, settings, records=_record_id(), takes=F.col("take"))
+
+    def read(self) -> DataFrame:
+        return self._windows.table.read().where(F.col("records") >= self.threshold)
+
+
+class FrequentTakes:
+    """Tracks the most wanted patterns in a Misra-Gries summary of at most ``counters`` rows.
+
+    A batch's exact counts are added to the last summary, and all counts are then lowered until only
+    ``counters`` of them are left. So an estimate is never too high, and too low by at most
+    ``1 / (counters + 1)`` of all rows, whatever the order of arrival.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, counters: int = 4000):
+        self.spark, self.counters = spark, counters
+        # Each batch holds a whole summary. Its row without a take counts all rows so far.
+        self.summaries = AppendTable(spark, f"{folder}/summaries", "take string, estimate long")
+
+    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
+        rows = decode_rows(source.stream(self.spark, settings.fail_on_data_loss), only(OFFER, "take"))
+        return start_batches("frequent takes", rows.select("take").dropna(), self._summarize, settings)
+
+    def read(self, min_share: float = 0.001) -> DataFrame:
+        """The takes that are certain to make up at least ``min_share`` of the rows."""
+        summary = self.summaries.read_batch(self.summaries.next_batch_id() - 1)
+        total = summary.agg(F.max("estimate")).first()[0] or 0
+        frequent = summary.where(F.col("take").isNotNull() & (F.col("estimate") >= min_share * total))
+        return frequent.withColumn("total_rows", F.lit(total).cast("long"))
+
+    def _summarize(self, takes: DataFrame, batch_id: int) -> None:
+        counts = takes.rollup("take").count().union(self.summaries.read_batch(batch_id - 1))
+        merged = counts.groupBy("take").agg(F.sum("count").alias("estimate"))
+        with_total_and_runner_up = self.counters + 2
+        top = merged.orderBy(F.desc("estimate"), "take").limit(with_total_and_runner_up)
+        overflow = F.when(F.count("*") == with_total_and_runner_up, F.min("estimate")).otherwise(0)
+        top, cut = materialize_measured(top, overflow)
+        lowered = top.withColumn("estimate", F.col("estimate") - F.when(F.col("take").isNull(), 0).otherwise(cut))
+        self.summaries.append(lowered.where(F.col("estimate") > 0), batch_id)

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,6 +44,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{_open_scope.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job writes: the folder that its caller chose, or else a new one in the shared folder."""
+    return chosen or fresh_folder(spark, "output")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the intermediate tables of a block in a new folder, and remove that folder afterwards."""
@@ -57,24 +63,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         own_folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into an intermediate table and return that table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into an intermediate table and return that table, optionally in another session."""
+    spark = session or rows.sparkSession
     path = fresh_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measured(rows: DataFrame, measure: Column, session: SparkSession | None = None) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also return one aggregate of the rows, taken as they are written."""
     observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("measure")))
+    table = materialize(rows.observe(observation, measure.alias("measure")), session)
     return table, observation.get["measure"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, session: SparkSession | None = None) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows."""
-    return materialize_measured(rows, F.count("*"))
+    return materialize_measured(rows, F.count("*"), session)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames at the same time."""
+    return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

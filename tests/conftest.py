@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from swapmeet.session import session_builder
+from tests.tables import SCHEMAS, add_rows, crowded_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +29,11 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_sets(data_root, tmp_path_factory) -> dict[str, str]:
+    """Data sets by name: the samples, and two that the tests build."""
+    built = {"crowded": crowded_tables(seed=1), "empty": dict.fromkeys(SCHEMAS, [])}
+    samples = {name: str(data_root / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return samples | {name: add_rows(tmp_path_factory.mktemp(name), **tables) for name, tables in built.items()}
