@@ -18,12 +18,12 @@ def jobs() -> dict[str, Job]:
 
 
 def sql_definition(job: Job) -> str | None:
-    """DuckDB SQL for the job's result over views named after the tables, if it has any.
-
-    The file beside the job continues the ``WITH`` clause of ``common_relations.sql``.
-    """
+    """DuckDB SQL for the job's result over views named after the tables, if there is a file for it."""
     definition = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not definition.exists():
-        return None
-    common, own = Path(__file__).with_name("common_relations.sql").read_text("utf-8"), definition.read_text("utf-8")
-    return common + (f",{own.removeprefix('WITH')}" if own.startswith("WITH") else own)
+    return with_common_relations(definition.read_text("utf-8")) if definition.exists() else None
+
+
+def with_common_relations(statement: str) -> str:
+    """The statement behind the ``WITH`` clause of ``common_relations.sql``, which its own clause continues."""
+    common = Path(__file__).with_name("common_relations.sql").read_text("utf-8")
+    return common + (f",{statement.removeprefix('WITH')}" if statement.startswith("WITH") else statement)

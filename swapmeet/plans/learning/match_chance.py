@@ -1,24 +1,32 @@
-"""The chance that a new offer gets a match within a day."""
+"""The chance that a new offer gets a match within a day.
+
+A logistic regression learns it from the shape of the offer's texts, and from how often the store
+already gives and wants those very texts.
+"""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.functions.patterns import is_literal
+from swapmeet.functions.text import rewritten
 from swapmeet.functions.times import DAY, instant, shifted
-from swapmeet.operators.matching import with_match_count
+from swapmeet.operators.joins import join_summary
 from swapmeet.operators.offers import in_store_spelling
-from swapmeet.operators.records import any_null, decode_rows
+from swapmeet.operators.records import decode_rows
 from swapmeet.plans.learning.quality import report_quality
 from swapmeet.schemas import MATCH, OFFER, RECORD_ORDER, only
 from swapmeet.sources.dataset import Dataset
 from swapmeet.workspace import materialize, materialize_measured, output_folder
 
-FEATURES = ["any_match", "log_matches", "incomplete", "plain_take", "alternatives", "capitals", "take_size", "give_size"]
+_TEXTS = ["give", "take"]
+_TRAITS = [f"{text}_{trait}" for text in _TEXTS for trait in ("shape", "given", "wanted")]
+_HASHED_FEATURES = 4096
+# A text's shape keeps its punctuation and capitals: "(?i)Acme saw" has the shape "(?w)Aw w".
+_SHAPE_REWRITES = [(r"[\p{L}\p{N}&&[^\p{Lu}]]+", "w"), (r"\p{Lu}+", "A")]
 
 
 def predict_offer_match(
@@ -30,49 +38,47 @@ def predict_offer_match(
     """
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
     for_training = F.col("ts") < instant(train_until)
-    labelled = materialize(_labelled_offers(data.offer_topic.read(spark), data.match_topic.read(spark)))
-    examples, training_size = materialize_measured(_with_features(labelled, data.offers.scan(spark)), F.count_if(for_training))
+    labelled = _labelled_offers(data.offer_topic.read(spark), data.match_topic.read(spark))
+    described = _with_traits(labelled, data.offers.scan(spark)).drop(*_TEXTS)
+    examples, training_size = materialize_measured(described, F.count_if(for_training))
     if not training_size:
         raise ValueError(f"there are no offers before {train_until} to learn from")
 
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=0.01, tol=1e-4, family="binomial")]
-    Pipeline(stages=stages).fit(examples.where(for_training)).write().overwrite().save(f"{output}/model")
+    hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(family="binomial", standardization=False, regParam=3 / training_size, maxIter=30)
+    Pipeline(stages=[hasher, regression]).fit(examples.where(for_training)).write().overwrite().save(f"{output}/model")
     held_out = _scored(examples.where(~for_training), f"{output}/model").select("offer_guid", "label", "probability")
     report_quality("match chance", _quality(held_out), output)
     return held_out
 
 
 def score_offers(offers: DataFrame, stored_offers: DataFrame, model_path: str) -> DataFrame:
-    """Add the ``probability`` of a match to new offers with ``user_id, give, take``, from a saved model."""
-    scored = _scored(_with_features(offers, stored_offers), model_path)
-    return scored.select(*offers.columns, "probability")
+    """Add the ``probability`` of a match to new offers with ``give`` and ``take``, from a saved model."""
+    return _scored(_with_traits(offers, stored_offers), model_path).select(*offers.columns, "probability")
 
 
 def _labelled_offers(offer_rows: DataFrame, match_rows: DataFrame) -> DataFrame:
     """The first record of each guid, labelled 1 if it was the arriving side of a match within a day."""
     posts = in_store_spelling(decode_rows(offer_rows, OFFER)).dropna(subset="offer_guid")
-    first = F.min_by(F.struct("ts", "user_id", "give", "take"), F.struct(*RECORD_ORDER)).alias("first")
-    offers = posts.groupBy("offer_guid").agg(first).select("offer_guid", "first.*")
+    first = F.min_by(F.struct("ts", *_TEXTS), F.struct(*RECORD_ORDER)).alias("first")
+    offers = materialize(posts.groupBy("offer_guid").agg(first).select("offer_guid", "first.*"))
     matches = decode_rows(match_rows, only(MATCH, "streamOfferGuid")).select("streamOfferGuid", "ts")
     in_time = F.col("matched_at").between(F.col("ts"), shifted("ts", DAY))
-    labels = offers.join(matches.toDF("offer_guid", "matched_at"), "offer_guid", "left").groupBy(*offers.columns)
-    return labels.agg(F.max(F.when(in_time, 1).otherwise(0)).alias("label"))
-
-
-def _with_features(offers: DataFrame, stored_offers: DataFrame) -> DataFrame:
-    give, take = F.col("give"), F.col("take")
-    features = {
-        "any_match": F.col("matches") > 0,
-        "log_matches": F.log1p("matches"),
-        "incomplete": any_null(["user_id", "give", "take"]),
-        "plain_take": is_literal(take),
-        "alternatives": take.contains("|"),
-        "capitals": give.rlike(r"\p{Lu}"),
-        "take_size": F.log1p(F.length(take)),
-        "give_size": F.log1p(F.length(give)),
-    }
-    numbers = {name: F.coalesce(features[name].cast("double"), F.lit(0.0)) for name in FEATURES}
-    return with_match_count(offers, stored_offers).withColumns(numbers)
+    answered = join_summary(matches.toDF("offer_guid", "matched_at"), offers, ["offer_guid"]).where(in_time)
+    labels = answered.select("offer_guid", F.lit(1).alias("label")).distinct()
+    return offers.join(labels, "offer_guid", "left").fillna(0, ["label"])
+
+
+def _with_traits(offers: DataFrame, stored_offers: DataFrame) -> DataFrame:
+    def magnitude(role: str) -> Column:
+        return F.ceil(F.log(4.0, F.count_if(F.col("role") == role) + 1)).cast("string")
+
+    stored_texts = stored_offers.unpivot([], _TEXTS, "role", "text")
+    commonness = materialize(stored_texts.groupBy("text").agg(magnitude("give").alias("given"), magnitude("take").alias("wanted")))
+    for text in _TEXTS:
+        offers = offers.join(commonness.toDF(text, f"{text}_given", f"{text}_wanted"), text, "left")
+        offers = offers.withColumn(f"{text}_shape", rewritten(F.col(text), _SHAPE_REWRITES))
+    return offers.fillna("none", _TRAITS)
 
 
 def _scored(examples: DataFrame, model_path: str) -> DataFrame:
