@@ -1,47 +1,58 @@
 """The literal text that a pattern cannot match without.
 
-``^(new|mint) acme.*saws?`` has two outlines, ``.NEW ACME.SAW.`` and ``.MINT ACME.SAW.``: a text that
-the pattern accepts contains, after case folding, every piece between the dots of at least one
-outline. Each rewrite below can only forget requirements and never adds one, so looking texts up by
-these pieces loses no match. Syntax that the rewrites do not cover gives the outline of a single
-dot, which requires nothing.
+An *outline* is what is left of one alternative of a pattern when everything uncertain is replaced
+by a dot. ``^(new|mint) acme.*saws?`` has two: ``.NEW ACME.SAW.`` and ``.MINT ACME.SAW.``. A text that
+the pattern accepts contains, after case folding, all the *pieces* between the dots of at least one
+outline.
+
+Each rewrite below can only forget requirements and never adds one, so looking texts up by these
+pieces loses no match. Syntax that the rewrites do not cover gives the outline of a single dot,
+which requires nothing.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import SPECIAL_CHARACTERS, is_literal
-from swapmeet.functions.text import rewritten
+from swapmeet.functions.text import Rewrite, rewritten
 
 GAP = "."
+
+_ESCAPE = r"\\(?:[pPxNb]\{[^}]*+\}|[pP].|x..|u....|k<\w++>|\d++|.)"
+_CHARACTER_CLASS = r"\[\^?+\]?+(?:[^\[\]\\]++|\\.)*+\]"
+_FLAGS = r"\(\?[a-zA-Z-]*+\)"
+_OPTIONAL_CHARACTER = r"[^()|\[{}*?](?=[*?{])"
+_QUANTIFIER = r"(?:[*?+]|\{[\d,]++\})"
+_UNCERTAIN = rf"(?s)(?:[.^$+]|{_ESCAPE}|{_CHARACTER_CLASS}|{_FLAGS}|{_OPTIONAL_CHARACTER}){_QUANTIFIER}*+"
 _FLAT_GROUP = r"\([^()]*+\)"
 
 
-def _forget_all_if(syntax: str) -> tuple[str, str]:
+def _forget_all_if(syntax: str) -> Rewrite:
     return rf"(?s)\A.*?(?:{syntax}).*", GAP
 
 
-# Applied in order, these leave only literal text, gaps, bars and groups, with "?" after an optional group.
-_SIMPLIFY_ATOMS = [
+# Quotes, control escapes and the flags that change how the rest of a pattern is read.
+_OTHER_SYNTAX = r"\\[Qc]|\(\?[a-zA-Z-]*[xc]"
+_TO_COMMON_SYNTAX = [
     (r"(?<!\\c)\\\\", GAP),  # an escaped backslash, so that every other backslash starts an escape
     (rf"\\Q([^{SPECIAL_CHARACTERS}]*+)\\E", "$1"),  # quoted plain text
-    _forget_all_if(r"\\[Qc]|\(\?[a-zA-Z-]*[xc]"),  # other quotes, and flags that change the syntax
-    (r"(?s)\\(?:[pPxNb]\{[^}]*+\}|[pP].|x..|u....|k<\w++>|\d++|.)", GAP),  # escapes
-    (r"\[\^?+\]?+[^\[\]]*+\]", GAP),  # character classes
-    (r"\(\?<?[=!]", "(|"),  # a look-around consumes nothing
-    (r"\(\?(?:[a-zA-Z-]*+:|<\w++>|>)", "("),  # named, atomic and non-capturing groups
-    (r"\(\?[a-zA-Z-]*+\)", GAP),  # flags
-    (r"(?:\+|\{0*+[1-9][\d,]*+\})[?+]?", GAP),  # at least once: the atom, then anything
-    (r"(?:[*?]|\{[\d,]++\})++", "?"),  # possibly never
-    (r"[^()|]\?|(?<!\))\?|[\^${}\]]", GAP),  # optional characters, anchors and stray brackets
+    _forget_all_if(_OTHER_SYNTAX),
 ]
-# Each application takes away one level of nesting.
-_SIMPLIFY_GROUPS = [
+
+# Groups that are special, optional or nested, and whatever else has not been understood so far.
+_NOT_FLAT = r"[\[*?{]|\([^()]*+\("
+_REMOVE_ONE_LEVEL = [
     (rf"{_FLAT_GROUP}\?", GAP),  # an optional group
     (r"\(([^()|]*+)\)(?!\?)", "$1"),  # a group without alternatives
     (rf"{_FLAT_GROUP}\??+(?=(?:[^()]++|{_FLAT_GROUP})*+\))", GAP),  # alternatives inside another group
 ]
-_REWRITES = [*_SIMPLIFY_ATOMS, *_SIMPLIFY_GROUPS * 3, _forget_all_if(r"[\[?]|\([^()]*+\(")]
+_TO_FLAT_GROUPS = [
+    (r"\(\?<?[=!]", "(|"),  # a look-around consumes nothing
+    (r"\(\?(?:[a-zA-Z-]*+:|<\w++>|>)", "("),  # named, atomic and non-capturing groups
+    (rf"{_QUANTIFIER}++", "?"),
+    *_REMOVE_ONE_LEVEL * 3,
+    _forget_all_if(_NOT_FLAT),
+]
 
 
 def fold_case(text: Column) -> Column:
@@ -52,15 +63,22 @@ def fold_case(text: Column) -> Column:
 
 def outlines(pattern: Column) -> Column:
     """The case-folded outlines of a valid pattern, one for each alternative, as an array."""
-    alternatives = F.split(fold_case(rewritten(pattern, _REWRITES)), r"\|(?![^()]*+\))")
-    return F.when(is_literal(pattern), F.array(fold_case(pattern))).otherwise(
-        F.flatten(F.transform(alternatives, _spell_out_longest_group))
-    )
+    text = _rewritten_if(pattern, _OTHER_SYNTAX, _TO_COMMON_SYNTAX)
+    text = F.regexp_replace(text, _UNCERTAIN, GAP)
+    text = _rewritten_if(text, _NOT_FLAT, _TO_FLAT_GROUPS)
+    alternatives = F.split(fold_case(text), r"\|(?![^()]*+\))")
+    spelled_out = F.flatten(F.transform(alternatives, _spell_out_longest_group))
+    return F.when(is_literal(pattern), F.array(fold_case(pattern))).otherwise(spelled_out)
+
+
+def pieces(outline: Column, min_bytes: int) -> Column:
+    """The stretches of literal text in an outline that have at least ``min_bytes``, as UTF-8."""
+    return F.filter(F.split(outline, r"\.").cast("array<binary>"), lambda piece: F.length(piece) >= min_bytes)
 
 
-def pieces(outline: Column) -> Column:
-    """The stretches of literal text in an outline."""
-    return F.split(outline, r"\.")
+def _rewritten_if(text: Column, syntax: str, rewrites: list[Rewrite]) -> Column:
+    """Spare most texts the rewrites that few of them need. Inside an array, ``text`` is evaluated only once."""
+    return F.transform(F.array(text), lambda one: F.when(one.rlike(syntax), rewritten(one, rewrites)).otherwise(one))[0]
 
 
 def _spell_out_longest_group(alternative: Column) -> Column:

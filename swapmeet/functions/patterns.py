@@ -22,9 +22,14 @@ def is_invalid(pattern: Column) -> Column:
     return pattern.isNotNull() & ~is_valid(pattern)
 
 
+def is_found(pattern: Column, text: Column) -> Column:
+    """Whether a pattern that is known to be valid occurs in the text. Ordinary text is not compiled."""
+    return F.when(is_literal(pattern), F.contains(text, pattern)).otherwise(F.rlike(text, pattern))
+
+
 def accepts(take: Column, give: Column) -> Column:
     """Whether the take is found in the give. Nulls and invalid patterns accept nothing."""
-    return F.when(give.isNotNull() & is_valid(take), F.rlike(give, take)).otherwise(False)
+    return F.when(give.isNotNull() & is_valid(take), is_found(take, give)).otherwise(False)
 
 
 def ignoring_case(pattern: Column) -> Column:

@@ -5,9 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A regular expression and its replacement.
+Rewrite = tuple[str, str]
 
-def rewritten(text: Column, rewrites: Iterable[tuple[str, str]]) -> Column:
-    """The text after each pair of a regular expression and its replacement has been applied in turn."""
+
+def rewritten(text: Column, rewrites: Iterable[Rewrite]) -> Column:
+    """The text after each rewrite has been applied in turn."""
     for expression, replacement in rewrites:
         text = F.regexp_replace(text, expression, replacement)
     return text

@@ -6,11 +6,15 @@ their measured size allows, and beyond that splits the partition of a hot user.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from swapmeet.schemas import CONTACT, SIDES
 
 
+def contact_columns(side: str) -> list[str]:
+    """The names of one side's contact fields in a match, such as ``dbEmail``."""
+    return [side + name.capitalize() for name in CONTACT.names]
+
+
 def with_owner_contact(offers: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``email``, ``fname`` and ``lname`` of each offer's ``userId``."""
     return _join_users(offers, users, "userId", CONTACT.names)
@@ -19,10 +23,10 @@ def with_owner_contact(offers: DataFrame, users: DataFrame) -> DataFrame:
 def with_both_contacts(matches: DataFrame, users: DataFrame) -> DataFrame:
     """Add the contact fields of both sides of each match."""
     for side in SIDES:
-        matches = _join_users(matches, users, f"{side}UserId", [side + name.capitalize() for name in CONTACT.names])
+        matches = _join_users(matches, users, f"{side}UserId", contact_columns(side))
     return matches
 
 
-def _join_users(rows: DataFrame, users: DataFrame, id_column: str, contact_columns: list[str]) -> DataFrame:
-    contacts = users.select(F.col("user_id"), *CONTACT.names).toDF(id_column, *contact_columns)
-    return rows.join(contacts, id_column, "left").select(*rows.columns, *contact_columns)
+def _join_users(rows: DataFrame, users: DataFrame, id_column: str, new_columns: list[str]) -> DataFrame:
+    contacts = users.select("user_id", *CONTACT.names).toDF(id_column, *new_columns)
+    return rows.join(contacts, id_column, "left").select(*rows.columns, *new_columns)

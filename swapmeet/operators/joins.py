@@ -5,23 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The sieve's bitmap has at most this many 64-bit words, whatever the size of the data.
-SIEVE_WORDS = 1 << 21
+# A sieve is broadcast as at most this many 64-bit words, whatever the size of the data.
+MAX_SIEVE_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], expected_keys: int | None = None) -> DataFrame:
     """Drop most rows whose keys are not in ``wanted``, without shuffling ``rows``.
 
-    Meant to go between an explode and a join that few of the exploded rows survive. The wanted keys
-    are hashed into a bitmap of fixed size, which is broadcast. A row with a wanted key always
-    passes; the fuller the bitmap, the more of the others pass too, for the join to remove.
+    Meant to go before a join that few rows survive. The wanted keys are hashed into a Bloom filter
+    of bounded size, which is broadcast. A row with a wanted key always passes; the fuller the
+    filter, the more of the others pass too, for the join to remove. With ``expected_keys`` the filter
+    is made no larger than it has to be, which makes it faster to look up.
     """
+    words = MAX_SIEVE_WORDS if expected_keys is None else min(expected_keys // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
     digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(SIEVE_WORDS))
-    marks = _bit(F.shiftright(digest, 32)).bitwiseOR(_bit(F.shiftright(digest, 40)))
+    word = F.shiftrightunsigned(digest, 24) % words
+    marks = _bit(digest).bitwiseOR(_bit(F.shiftright(digest, 6))).bitwiseOR(_bit(F.shiftright(digest, 12)))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
     marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(marks) == marks)
-    return rows.join(F.broadcast(bitmap), marked).drop("_word", "_marks")
+    return rows.join(F.broadcast(bitmap), marked, "semi")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

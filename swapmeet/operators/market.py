@@ -18,7 +18,7 @@ def market_terms(offers: DataFrame) -> TermPairs:
     def numbered(role: str, parity: int) -> DataFrame:
         counted = offers.dropna(subset=role).groupBy(role).agg(F.count("*").alias(f"{role}_uses"))
         # The pattern join writes the terms to a table before it reads them, which fixes these numbers.
-        return counted.withColumns({"scope": F.lit(0), f"{role}_id": F.monotonically_increasing_id() * 2 + parity})
+        return counted.withColumn(f"{role}_id", F.monotonically_increasing_id() * 2 + parity)
 
     return pair_terms(numbered("take", 0), numbered("give", 1))
 
@@ -27,15 +27,16 @@ class Market:
     """The tables that analyses of the whole network of offers start from.
 
     ``takes`` and ``gives`` are those of ``market_terms``. ``accepted`` has ``take_id, give_id,
-    channel``. ``offers`` has ``doc_id, user_id, take_id, give_id``, with a null id for a null text.
+    channel``. ``offers`` has ``doc_id, user_id, take_id, give_id``, with a null id for a null text,
+    and whether the take is ``valid``.
     """
 
     def __init__(self, stored_offers: DataFrame):
         self.takes, self.gives, pairs = market_terms(stored_offers)
         numbered = (
-            stored_offers.join(self.takes.select("take", "take_id"), "take", "left")
+            stored_offers.join(self.takes.select("take", "take_id", "valid"), "take", "left")
             .join(self.gives.select("give", "give_id"), "give", "left")
-            .select("doc_id", "user_id", "take_id", "give_id")
+            .select("doc_id", "user_id", "take_id", "give_id", F.coalesce("valid", F.lit(False)).alias("valid"))
         )
         self.accepted, self.offers = materialize_all(assign_channels(pairs), numbered)
 

@@ -1,119 +1,239 @@
 """The two-way match: offers suit each other when each one's take accepts the other's give.
 
-Offers with the same give and take are one *kind*, however many copies there are. Kinds are paired
-by an equi-join of their routes (see ``channels``): what one wants the other has, and the reverse.
-Only kinds that do match are joined back to their offers, so the work follows the size of the inputs
-and of the result, never the number of one-way pairs.
-
-Texts travel as 64-bit hashes. A collision can only add a candidate, and the last step checks every
-result on its real texts, so the result is exact.
+Trying all pairs is quadratic, and so is listing the pairs that work one way, because staples are
+given and wanted by a fixed share of all offers. So both ways are required at once:
+
+1. Offers with the same give and take are reduced to one *kind*, however many copies there are.
+2. Each take gets its probes, short bits of text that it cannot match without (see ``probes``).
+3. A kind is put in a *bucket* for each combination of a probe of its own take and a probe of the
+   other side that occurs in its give. Two kinds that match always share a bucket.
+4. An equi-join on the bucket gives the candidates, and their real patterns decide.
+5. Only the kinds that do match are joined back to their offers.
+
+Step 4 pairs a bucket's kinds only if one side has few of them. A bucket that is crowded on both
+sides is first split by pattern into buckets that hold nothing but matches.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.functions.patterns import accepts
-from swapmeet.operators.channels import assign_channels, routes
-from swapmeet.operators.joins import join_summary
-from swapmeet.operators.pattern_join import pair_terms
-from swapmeet.workspace import materialize
+from swapmeet.functions.patterns import is_found
+from swapmeet.operators.joins import sieve
+from swapmeet.operators.pattern_join import possibly_accepted
+from swapmeet.operators.probes import ProbeChooser, required_grams, with_text_grams
+from swapmeet.workspace import materialize, materialize_counted, side_by_side
+
+# A bucket is crowded if it holds more kinds than this on each side.
+MAX_BUCKET_KINDS = 256
+# A guess at how many kinds share a probe, which only sizes the sieve.
+_KINDS_PER_PROBE = 2
+# A batch counts as small if the store has at least this many times its rows.
+_STORE_TO_SMALL_BATCH = 20
+
+# The sides of a pair, which are called "a" and "b" in results.
+_A, _B = 0, 1
+
+
+@dataclass(frozen=True)
+class Pairing:
+    """What a pair must fulfil besides its texts: agree in the columns ``same``, differ in ``different``.
+
+    These are applied to kinds, so they also save the work of listing the copies that they rule out.
+    """
+
+    same: tuple[str, ...] = ()
+    different: tuple[str, ...] = ()
+    max_bucket_kinds: int = MAX_BUCKET_KINDS
+
+    @property
+    def kind_columns(self) -> list[str]:
+        return [*self.same, *self.different, "give", "take"]
+
+
+ANY_PAIR = Pairing()
+
 
-_FIRST, _SECOND = 0, 1
+@dataclass(frozen=True)
+class OfferIndex:
+    """Offers prepared for matching. Offers that do not change can be indexed once and matched many times.
+
+    ``kinds`` is a stored table of the pairing's columns, ``copies``, the take's ``required`` grams
+    and an ``id``. The id is a hash: kinds that share one get the same candidates, and are told apart
+    by their texts.
+    """
+
+    offers: DataFrame
+    pairing: Pairing
+    kinds: DataFrame
+    kind_count: int
+
+    @classmethod
+    def of(cls, offers: DataFrame, pairing: Pairing = ANY_PAIR) -> "OfferIndex":
+        """Index rows with ``give`` and ``take``. They are read again later, so store costly ones first."""
+        columns = pairing.kind_columns
+        kinds = (
+            offers.dropna(subset=columns)
+            .groupBy(*columns)
+            .agg(F.count("*").alias("copies"))
+            .select("*", F.xxhash64(*columns).alias("id"), required_grams(pairing.same).alias("required"))
+        )
+        return cls(offers, pairing, *materialize_counted(kinds))
+
+
+def index_both(first: DataFrame, second: DataFrame, pairing: Pairing = ANY_PAIR) -> list[OfferIndex]:
+    """Index two sets of offers at the same time."""
+    return side_by_side(first.sparkSession, *[partial(OfferIndex.of, offers, pairing) for offers in (first, second)])
 
 
-def match_offers(first: DataFrame, second: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def match_offers(first: DataFrame, second: DataFrame, pairing: Pairing = ANY_PAIR) -> DataFrame:
     """One row per pair of a row of ``first`` and a row of ``second`` that suit each other.
 
-    Both inputs need ``give`` and ``take``, and must agree in the columns ``on``. The result holds
-    the two rows as the structs ``a`` and ``b``. Repeated rows repeat the result; null texts and
-    invalid patterns match nothing. The inputs are read several times, so store costly ones first.
+    Both inputs need ``give`` and ``take``. The result holds the two rows as the structs ``a`` and
+    ``b``. Repeated rows repeat the result; null texts and invalid patterns match nothing.
     """
-    first_keyed, second_keyed = _keyed(first, _FIRST, _SECOND, on), _keyed(second, _SECOND, _FIRST, on)
-    paired = _pair_sides(first_keyed, second_keyed)
-    agree = [F.col("a")[name] == F.col("b")[name] for name in on]
-    return _offers_of(paired, first_keyed, second_keyed, agree)
+    return match_indexed(*index_both(first, second, pairing))
+
+
+def match_batch(batch: DataFrame, batch_size: int, stored: DataFrame, pairing: Pairing = ANY_PAIR) -> DataFrame:
+    """Like ``match_offers``, for a batch of known size that may be far smaller than the store.
+
+    A small batch wants few of the stored goods. The store is then only scanned for those, so that
+    what is indexed and shuffled depends on the batch and not on the size of the store.
+    """
+    if stored.count() < _STORE_TO_SMALL_BATCH * batch_size:
+        return match_offers(batch, stored, pairing)
+    arrivals = OfferIndex.of(batch, pairing)
+    wanted = materialize(possibly_accepted(stored, arrivals.kinds, arrivals.kind_count, pairing.same))
+    return match_indexed(arrivals, OfferIndex.of(wanted, pairing))
+
+
+def match_indexed(first: OfferIndex, second: OfferIndex) -> DataFrame:
+    """Like ``match_offers``, for offers that are indexed already, both with the same pairing."""
+    return _offers_of(suiting_kinds(first, second), first, second)
 
 
-def match_within(offers: DataFrame, key: str) -> DataFrame:
+def match_within(offers: DataFrame, key: str, pairing: Pairing = ANY_PAIR) -> DataFrame:
     """One row per unordered pair of different rows that suit each other, as structs ``a`` and ``b``.
 
     The column ``key`` identifies a row; ``a`` is the one with the smaller key.
     """
-    keyed = _keyed(offers, _FIRST, _FIRST, ())
-    kinds = _kind_routes(keyed)
-    # Each pair has one route that points up the channel ids and one that points down.
-    paired = _pair_routes(kinds.where(F.col("wants") <= F.col("has")), kinds.where(F.col("wants") >= F.col("has")))
-    once = paired.where((F.col("wants") != F.col("has")) | (F.col("a_kind") <= F.col("b_kind")))
-
+    index = OfferIndex.of(offers, pairing)
+    pairs = _offers_of(suiting_kinds_within(index), index, index)
     a, b = F.col("a"), F.col("b")
     in_order = a[key] < b[key]
-    matches = _offers_of(once, keyed, keyed, [(F.col("a_kind") != F.col("b_kind")) | in_order])
-    return matches.select(F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b"))
+    # A kind that suits itself lists its copies in both orders.
+    same_kind = reduce(and_, [a[name] == b[name] for name in pairing.kind_columns])
+    return pairs.where(in_order | ~same_kind).select(
+        F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b")
+    )
+
+
+def suiting_kinds(first: OfferIndex, second: OfferIndex) -> DataFrame:
+    """A stored table of the pairs of kinds that match, as structs ``a`` and ``b`` with their texts and ``copies``."""
+    pairing, kinds = first.pairing, _on_sides(first.kinds, second.kinds)
+    chooser = ProbeChooser(kinds, pairing.same)
+    probes = chooser.with_probes(kinds).select(_opposite_side(), F.col("probe").alias("gram"))
+    grams = with_text_grams(kinds, pairing.same, empty_gram=True)
+    found = sieve(grams, probes, ["side", "gram"], (first.kind_count + second.kind_count) // _KINDS_PER_PROBE)
+    return _checked(_candidates(chooser.with_probes(found), kinds, pairing.max_bucket_kinds), first, second)
+
+
+def suiting_kinds_within(index: OfferIndex) -> DataFrame:
+    """Like ``suiting_kinds`` of an index with itself, but with each pair in only one of its two orders."""
+    pairing, kinds = index.pairing, index.kinds
+    chooser = ProbeChooser(kinds, pairing.same)
+    probes = chooser.with_probes(kinds).select(F.col("probe").alias("gram"))
+    grams = with_text_grams(kinds, pairing.same, empty_gram=True)
+    found = sieve(grams, probes, ["gram"], index.kind_count // _KINDS_PER_PROBE)
 
+    # What one kind of a pair wants the other has, so comparing the two grams puts them on opposite sides.
+    wants, has = F.col("probe"), F.col("gram")
+    sides = F.when(wants < has, F.lit([_A])).when(wants > has, F.lit([_B])).otherwise(F.lit([_A, _B]))
+    placed = chooser.with_probes(found).withColumn("side", F.explode(sides))
+    candidates = _candidates(placed, _on_sides(kinds, kinds), pairing.max_bucket_kinds)
+    unordered = candidates.select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id"))
+    return _checked(unordered, index, index)
 
-def with_match_count(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Add to each row of ``first`` its number of ``matches`` in ``second``, without listing any of them.
 
-    The check on the real texts is skipped, so a hash collision could make a number too high.
+def _candidates(placed: DataFrame, kinds: DataFrame, max_bucket_kinds: int) -> DataFrame:
+    """``a_id, b_id`` of the kinds on opposite sides of a bucket, after crowded buckets have been split.
+
+    ``placed`` has a row for each ``probe`` of a kind's take with each wanted ``gram`` in its give.
     """
-    keyed = _keyed(first, _FIRST, _SECOND, ())
-    paired = _pair_sides(keyed, _keyed(second, _SECOND, _FIRST, ()))
-    counts = paired.groupBy(F.col("a_kind").alias("kind")).agg(F.sum("b_copies").alias("matches"))
-    counted = join_summary(keyed, counts, ["kind"], "left")
-    return counted.select("offer.*", F.coalesce("matches", F.lit(0)).alias("matches"))
-
-
-def _keyed(offers: DataFrame, side: int, opposite: int, on: Sequence[str]) -> DataFrame:
-    """Offers with their hashes. A side's takes share a scope with the opposite side's gives."""
-    return offers.select(
-        F.struct(*offers.columns).alias("offer"),
-        "take",
-        "give",
-        F.lit(side).alias("take_scope"),
-        F.lit(opposite).alias("give_scope"),
-        F.xxhash64(F.lit(f"take {side}"), "take").alias("take_id"),
-        F.xxhash64(F.lit(f"give {opposite}"), "give").alias("give_id"),
-        F.xxhash64(F.lit("cell"), *on).alias("cell"),
-    ).withColumn("kind", F.xxhash64("take_id", "give_id", "cell"))
-
-
-def _kind_routes(keyed: DataFrame) -> DataFrame:
-    def terms(role: str) -> DataFrame:
-        grouped = keyed.dropna(subset=role).groupBy(F.col(f"{role}_scope").alias("scope"), f"{role}_id", role)
-        return grouped.agg(F.count("*").alias(f"{role}_uses"))
-
-    accepted = materialize(assign_channels(pair_terms(terms("take"), terms("give")).pairs))
-    kinds = keyed.groupBy(F.col("take_scope").alias("side"), "kind", "take_id", "give_id", "cell")
-    return routes(kinds.agg(F.count("*").alias("copies")), accepted)
-
-
-def _pair_sides(first: DataFrame, second: DataFrame) -> DataFrame:
-    kinds = _kind_routes(first.drop("offer").unionByName(second.drop("offer")))
-    return _pair_routes(kinds.where(F.col("side") == _FIRST), kinds.where(F.col("side") == _SECOND))
-
-
-def _pair_routes(first: DataFrame, second: DataFrame) -> DataFrame:
-    mirrored = second.select(
-        "cell",
-        F.col("has").alias("wants"),
-        F.col("wants").alias("has"),
-        F.col("kind").alias("b_kind"),
-        F.col("copies").alias("b_copies"),
-    )
-    return first.join(mirrored, ["cell", "wants", "has"]).withColumnRenamed("kind", "a_kind")
+    # Only a probe that many takes share, or a long text that repeats a gram, can fill a bucket.
+    harmless = (F.col("sharers") <= max_bucket_kinds) & (F.octet_length("give") <= max_bucket_kinds)
+    may_crowd = F.when(harmless, False).otherwise(True).alias("may_crowd")
+    members = materialize(placed.select("id", "side", _bucket("probe", "gram"), may_crowd))
 
+    smaller_side = F.least(F.count_if(_is_on(_A)), F.count_if(_is_on(_B))).alias("kinds")
+    sizes = members.where("may_crowd").groupBy("bucket").agg(smaller_side)
+    crowded, crowded_count = materialize_counted(sizes.where(F.col("kinds") > max_bucket_kinds))
+    members = members.drop("may_crowd")
+    if crowded_count:
+        split = _split_by_pattern(members.join(crowded, "bucket", "semi"), kinds)
+        members = members.join(crowded, "bucket", "anti").unionByName(split)
 
-def _offers_of(paired: DataFrame, first: DataFrame, second: DataFrame, conditions: Sequence[Column]) -> DataFrame:
-    """Spell out pairs of kinds as pairs of offers, and check them on their texts."""
-    matches = (
-        paired.select("a_kind", "b_kind")
-        .distinct()
-        .join(first.select(F.col("kind").alias("a_kind"), F.col("offer").alias("a")), "a_kind")
-        .join(second.select(F.col("kind").alias("b_kind"), F.col("offer").alias("b")), "b_kind")
-    )
-    for condition in conditions:
-        matches = matches.where(condition)
-    mutual = accepts(F.col("a.take"), F.col("b.give")) & accepts(F.col("b.take"), F.col("a.give"))
-    return matches.where(mutual).select("a", "b")
+    a = members.where(_is_on(_A)).select("bucket", F.col("id").alias("a_id"))
+    b = members.where(_is_on(_B)).select("bucket", F.col("id").alias("b_id"))
+    return a.join(b, "bucket").drop("bucket")
+
+
+def _split_by_pattern(members: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Move each kind to one bucket per opposite take that accepts its give, named after both takes.
+
+    A give is tried once with each distinct take in its bucket, however many kinds have that take.
+    """
+    texts = kinds.where(F.col("required").isNotNull()).select("id", "side", "give", "take")
+    crowd = materialize(members.distinct().join(texts, ["id", "side"]))
+    opposite_takes = crowd.select("bucket", _opposite_side(), F.col("take").alias("opposite_take")).distinct()
+    accepted = crowd.join(opposite_takes, ["bucket", "side"]).where(is_found(F.col("opposite_take"), F.col("give")))
+    return materialize(accepted.select("id", "side", _bucket("take", "opposite_take")).distinct())
+
+
+def _checked(candidates: DataFrame, first: OfferIndex, second: OfferIndex) -> DataFrame:
+    """The candidates that fulfil the pairing and whose real texts suit each other."""
+    pairs, pairing = candidates.distinct(), first.pairing
+    for side, index in (("a", first), ("b", second)):
+        valid_kinds = index.kinds.where(F.col("required").isNotNull())
+        kind = F.struct("id", *pairing.kind_columns, "copies").alias(side)
+        pairs = pairs.join(valid_kinds.select(F.col("id").alias(f"{side}_id"), kind), f"{side}_id")
+    a, b = F.col("a"), F.col("b")
+    conditions = [
+        *[a[name] == b[name] for name in pairing.same],
+        *[a[name] != b[name] for name in pairing.different],
+        is_found(a["take"], b["give"]),
+        is_found(b["take"], a["give"]),
+    ]
+    return materialize(pairs.where(reduce(and_, conditions)).select(a, b))
+
+
+def _offers_of(kind_pairs: DataFrame, first: OfferIndex, second: OfferIndex) -> DataFrame:
+    """Spell out pairs of kinds as pairs of offers. The id leads the join keys because it is quick to sort."""
+    pairs, columns = kind_pairs.toDF("a_kind", "b_kind"), first.pairing.kind_columns
+    for side, index in (("a", first), ("b", second)):
+        offers = index.offers.select(F.xxhash64(*columns).alias(f"{side}_id"), F.struct("*").alias(side))
+        kind, offer = F.col(f"{side}_kind"), F.col(side)
+        is_copy = [kind["id"] == F.col(f"{side}_id"), *[kind[name] == offer[name] for name in columns]]
+        pairs = pairs.join(offers, is_copy)
+    return pairs.select("a", "b")
+
+
+def _on_sides(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.withColumn("side", F.lit(_A)).union(second.withColumn("side", F.lit(_B)))
+
+
+def _is_on(side: int) -> Column:
+    return F.col("side") == side
+
+
+def _opposite_side() -> Column:
+    return F.when(_is_on(_A), _B).otherwise(_A).alias("side")
+
+
+def _bucket(own: str, opposite: str) -> Column:
+    """The same number for a row of side A and a row of side B whose two columns mirror each other."""
+    return F.when(_is_on(_A), F.xxhash64(own, opposite)).otherwise(F.xxhash64(opposite, own)).alias("bucket")

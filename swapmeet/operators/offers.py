@@ -1,23 +1,23 @@
-"""Arriving offers against stored ones: the steps that the matcher applies to each batch."""
+"""Offers as messages and as stored documents, and the message that a match between the two becomes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import is_invalid
-from swapmeet.operators.matching import match_offers
 from swapmeet.operators.records import latest
-from swapmeet.schemas import RECORD_ORDER
+from swapmeet.schemas import MESSAGE_SPELLING, RECORD_ORDER
 
+# An offer's own fields, in the store's spelling.
+OFFER_FIELDS = ["offer_guid", "user_id", "give", "take"]
 
-def find_matches(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The eight offer fields of every match between decoded offer messages and stored offers."""
-    return match_offers(
-        arrivals.select("offerGuid", "userId", "give", "take"), stored.select("offer_guid", "user_id", "give", "take")
-    ).select(*match_fields())
+
+def in_store_spelling(messages: DataFrame) -> DataFrame:
+    """Decoded offer messages under the column names of the store."""
+    return messages.withColumnsRenamed({in_message: in_store for in_store, in_message in MESSAGE_SPELLING.items()})
 
 
 def match_fields() -> list[Column]:
-    """The message fields of a match between an arrival ``a`` and a stored offer ``b``."""
+    """The eight offer fields of a match between a decoded message ``a`` and a stored offer ``b``."""
     return [
         F.col("a.offerGuid").alias("streamOfferGuid"),
         F.col("a.userId").alias("streamUserId"),
@@ -35,10 +35,6 @@ def with_invalid_pattern(offers: DataFrame) -> DataFrame:
     return offers.where(is_invalid(F.col("take")))
 
 
-def in_store_spelling(messages: DataFrame) -> DataFrame:
-    return messages.withColumnsRenamed({"offerGuid": "offer_guid", "userId": "user_id"})
-
-
 def is_storable() -> Column:
     """Whether an offer, in the store's spelling, has what the store needs: a guid and a real user."""
     return F.col("offer_guid").isNotNull() & F.coalesce(F.col("user_id") > 0, F.lit(False))

@@ -1,27 +1,27 @@
 """Which patterns accept which texts, found without trying every pattern on every text.
 
-Each alternative of a pattern requires some literal text. One short run of bytes from it, a gram,
-becomes the alternative's probe: the gram that the fewest other patterns share, so that
-``acme.*bicycle`` is looked up by its brand rather than its noun. Texts are cut into grams of the
-same sizes, an equi-join on the gram gives the candidates, and ``rlike`` decides each of them.
-
-A pattern that requires no literal text, such as ``\\d{4}``, has to see every distinct text.
+An equi-join on the patterns' probes (see ``probes``) gives the candidates, and the real pattern
+decides each of them. Only a pattern that requires no literal text at all, such as ``.*`` or
+``\\d{4}``, has to see every distinct text.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.functions.literals import fold_case, outlines, pieces
-from swapmeet.functions.patterns import is_literal, is_valid
-from swapmeet.operators.joins import join_summary, sieve
+from swapmeet.functions.patterns import is_found
+from swapmeet.operators.joins import sieve
+from swapmeet.operators.probes import ProbeChooser, is_worded, required_grams, with_text_grams
 from swapmeet.workspace import materialize, materialize_measured, side_by_side
 
-# Gram sizes in bytes, ascending, each with a weight for how many more texts a gram that short is in.
-GRAM_WEIGHTS = {2: 4096, 4: 64, 6: 8, 8: 2, 12: 1}
-MAX_BROADCAST_BYTES = 8 << 20
-_ROW_OVERHEAD_BYTES = 64
+# Up to this many patterns without literal text become constants of the query, which Spark compiles once.
+MAX_CONSTANT_PATTERNS = 64
+_LANES_PER_CORE = 4
+# A text is kept if any of its dozens of grams slips through the sieve, so that sieve is made roomy.
+_ROOM_PER_PROBE = 32
 
 
 class TermPairs(NamedTuple):
@@ -32,98 +32,70 @@ class TermPairs(NamedTuple):
     pairs: DataFrame
 
 
-def pair_terms(takes: DataFrame, gives: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> TermPairs:
-    """Join distinct patterns to the distinct texts of the same scope that they accept.
+def pair_terms(takes: DataFrame, gives: DataFrame, max_constant_patterns: int = MAX_CONSTANT_PATTERNS) -> TermPairs:
+    """Join distinct patterns to the distinct texts that they accept.
 
-    ``takes`` has ``scope, take_id, take`` and ``gives`` has ``scope, give_id, give``, without nulls.
-    Further columns are carried along. Ids stand in for the texts while grams are shuffled; they may
-    be hashes, since every candidate is checked on its texts.
+    ``takes`` has ``take_id, take`` and ``gives`` has ``give_id, give``, without nulls. Further
+    columns are carried along. Ids stand in for the texts while grams are shuffled; they may be
+    hashes, since every candidate is checked on its texts.
     """
-    take_columns = takes.columns
-    unindexed_size = F.when(~F.col("indexed"), F.octet_length("take") + _ROW_OVERHEAD_BYTES)
-    (analyzed, unindexed_bytes), texts = side_by_side(
+    # The flag is null for an invalid pattern, which is therefore neither worded nor wordless.
+    worded, wordless = F.col("worded"), ~F.col("worded")
+    described = takes.withColumn("required", required_grams()).withColumn("worded", is_worded(F.col("required")))
+    (patterns, (worded_count, wordless_count)), texts = side_by_side(
         takes.sparkSession,
-        lambda: materialize_measured(_analyze(takes), F.sum(unindexed_size)),
+        lambda: materialize_measured(described, F.struct(F.count_if(worded), F.count_if(wordless))),
         lambda: materialize(gives),
     )
-    indexed, unindexed = analyzed.where("indexed"), analyzed.where(~F.col("indexed"))
-
-    candidates = (
-        _sharing_a_gram(indexed, texts)
-        .join(texts, "give_id")
-        .join(indexed.select(*take_columns, "literal"), ["scope", "take_id"])
-    )
-    if unindexed_bytes:
-        few = unindexed_bytes <= max_broadcast_bytes
-        candidates = candidates.unionByName(_with_every_text(unindexed.select(*take_columns, "literal"), texts, few))
-    found = F.when(F.col("literal"), F.contains("give", "take")).otherwise(F.rlike("give", "take"))
-    return TermPairs(analyzed.select(*take_columns, "valid"), texts, candidates.where(found).drop("literal"))
 
+    columns = [*takes.columns, *gives.columns]
+    pairs = _through_probes(patterns.where(worded), worded_count, texts).select(*columns)
+    if wordless_count:
+        try_on_all_texts = _as_constants if wordless_count <= max_constant_patterns else _lane_by_lane
+        pairs = pairs.union(try_on_all_texts(patterns.where(wordless).select(*takes.columns), texts).select(*columns))
+    return TermPairs(patterns.select(*takes.columns, worded.isNotNull().alias("valid")), texts, pairs)
 
-def _analyze(takes: DataFrame) -> DataFrame:
-    """Add each pattern's outlines, and whether all of them hold a gram. Both are null if it is invalid."""
 
-    def holds_gram(outline: Column) -> Column:
-        return F.exists(pieces(outline), lambda piece: F.octet_length(piece) >= min(GRAM_WEIGHTS))
-
-    take = F.col("take")
-    return (
-        takes.withColumns({"valid": is_valid(take), "literal": is_literal(take)})
-        .withColumn("outlines", F.when(F.col("valid"), outlines(take)))
-        .withColumn("indexed", F.forall("outlines", holds_gram))
-    )
+def possibly_accepted(
+    offers: DataFrame, patterns: DataFrame, pattern_count: int, scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """Drop most offers whose ``give`` none of the patterns accepts, in scans that shuffle no offer.
 
-
-def _sharing_a_gram(takes: DataFrame, gives: DataFrame) -> DataFrame:
-    probes = _probes(takes)
-    return sieve(_text_grams(gives), probes, ["gram"]).join(probes, "gram").select("take_id", "give_id").distinct()
-
-
-def _with_every_text(takes: DataFrame, gives: DataFrame, few: bool) -> DataFrame:
-    """Bring patterns without a gram to all texts: by broadcast if they are few, else lane by lane."""
-    if few:
-        return gives.join(F.broadcast(takes), "scope")
-    lanes = 4 * gives.sparkSession.sparkContext.defaultParallelism
-    in_one_lane = gives.withColumn("lane", F.pmod(F.hash("give_id"), F.lit(lanes)))
+    ``patterns`` is a stored table with ``take`` and the grams that it ``required`` in the scope. An
+    accepted offer is always kept. This pays when the patterns are few and the offers many.
+    """
+    worded = is_worded(F.col("required"))
+    wordless = patterns.where(~worded).select("take").distinct().take(MAX_CONSTANT_PATTERNS + 1)
+    if len(wordless) > MAX_CONSTANT_PATTERNS:
+        return offers
+
+    probes = ProbeChooser(patterns, scope).with_probes(patterns).select(F.col("probe").alias("gram"))
+    keyed = offers.withColumn("_digest", F.xxhash64("give"))
+    wanted = sieve(with_text_grams(keyed, scope), probes, ["gram"], _ROOM_PER_PROBE * pattern_count).select("_digest")
+    if wordless:
+        accepted = reduce(or_, [F.col("give").rlike(row["take"]) for row in wordless])
+        wanted = wanted.union(keyed.where(accepted).select("_digest"))
+    return sieve(keyed, wanted, ["_digest"]).drop("_digest")
+
+
+def _through_probes(takes: DataFrame, take_count: int, gives: DataFrame) -> DataFrame:
+    probes = ProbeChooser(takes).with_probes(takes).select("take_id", F.col("probe").alias("gram"))
+    found = sieve(with_text_grams(gives), probes, ["gram"], take_count)
+    candidates = found.join(probes, "gram").select("take_id", "give_id").distinct()
+    # The gives are joined last, so that a long text is never shuffled once per candidate.
+    return candidates.join(takes, "take_id").join(gives, "give_id").where(is_found(F.col("take"), F.col("give")))
+
+
+def _as_constants(few_takes: DataFrame, gives: DataFrame) -> DataFrame:
+    """Try a checked number of patterns on each text where it lies, without a shuffle."""
+    patterns = [row["take"] for row in few_takes.select("take").collect()]
+    accepting = F.array(*[F.when(F.col("give").rlike(pattern), pattern) for pattern in patterns])
+    return gives.withColumn("take", F.explode(accepting)).join(F.broadcast(few_takes), "take")
+
+
+def _lane_by_lane(takes: DataFrame, gives: DataFrame) -> DataFrame:
+    """Deal the texts out into even lanes and bring the patterns to each lane, in a join that can spill."""
+    lanes = _LANES_PER_CORE * gives.sparkSession.sparkContext.defaultParallelism
+    in_one_lane = gives.withColumn("lane", F.pmod(F.hash("give_id"), F.lit(lanes))).repartition(lanes, "lane")
     in_all_lanes = takes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    spread = in_one_lane.repartition(lanes, "scope", "lane")
-    return spread.join(in_all_lanes.hint("merge"), ["scope", "lane"]).drop("lane")
-
-
-def _gram() -> Column:
-    return F.xxhash64("scope", F.col("bytes").substr(F.col("start"), F.col("size"))).alias("gram")
-
-
-def _text_grams(gives: DataFrame) -> DataFrame:
-    """Every gram of every size in each whole text."""
-    last_start = F.length("bytes") - F.col("size") + 1
-    return (
-        gives.select("scope", "give_id", fold_case(F.col("give")).cast("binary").alias("bytes"))
-        .withColumn("size", F.explode(F.lit(list(GRAM_WEIGHTS))))
-        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .select("give_id", _gram())
-    )
-
-
-def _probes(takes: DataFrame) -> DataFrame:
-    """For each alternative of each pattern, the required gram that promises the fewest candidates."""
-    length = F.length("bytes")
-    size = F.coalesce(*[F.when(length >= size, size) for size in reversed(GRAM_WEIGHTS)])
-    weight = F.coalesce(*[F.when(F.col("size") == size, weight) for size, weight in GRAM_WEIGHTS.items()])
-    last_start = length - F.col("size") + 1
-    starts = F.array_union(F.sequence(F.lit(1), last_start, F.col("size")), F.array(last_start))
-    choices = (
-        takes.select("scope", "take_id", F.posexplode("outlines").alias("alternative", "outline"))
-        .withColumn("piece", F.explode(pieces(F.col("outline"))))
-        .withColumn("bytes", F.col("piece").cast("binary"))
-        .withColumn("size", size)
-        .withColumn("start", F.explode(starts))
-        .select("take_id", "alternative", _gram(), weight.alias("weight"))
-    )
-    costs = choices.groupBy("gram").agg(F.sum("weight").alias("cost"))
-    return (
-        join_summary(choices, costs, ["gram"])
-        .groupBy("take_id", "alternative")
-        .agg(F.min(F.struct("cost", "gram"))["gram"].alias("gram"))
-        .select("take_id", "gram")
-    )
+    return in_one_lane.join(in_all_lanes.hint("merge"), "lane").where(is_found(F.col("take"), F.col("give")))

@@ -1,56 +1,54 @@
 """The users collection under its change feed. Per document, the greatest ``change_id`` decides."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from swapmeet.functions.times import floor_div
+from swapmeet.operators.ordered import with_following
 from swapmeet.operators.records import latest
-from swapmeet.schemas import STORED_USER
-from swapmeet.sources.tables import MergeTable
+from swapmeet.schemas import STORED_USER, extended
 
-_VERSION = StructType(list(STORED_USER)).add("change_id", "long").add("deleted", "boolean")
+# One state of one document. The state in the stored collection has a null change_id.
+USER_VERSION = extended(STORED_USER, change_id="long", deleted="boolean")
 
+_CHANGES_PER_BLOCK = 65_536
+_BLOCK_BEFORE_ALL_CHANGES = -(1 << 62)
 
-def user_versions(stored_users: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every known state of every document; the stored state has a null ``change_id``."""
-    return _stored_versions(stored_users).unionByName(_changed_versions(changes))
-
-
-def newest_versions(versions: DataFrame) -> DataFrame:
-    return latest(versions, ["doc_id"], ["change_id"])
 
+def stored_versions(stored_users: DataFrame) -> DataFrame:
+    return stored_users.withColumns({"change_id": F.lit(None).cast("long"), "deleted": F.lit(False)})
 
-class UsersTable:
-    """A working copy of the users collection.
 
-    Deletes stay in the table as markers, so an older change that arrives later cannot undo them.
-    """
+def changed_versions(changes: DataFrame) -> DataFrame:
+    dated = changes.withColumnRenamed("changed_at", "updated_at")
+    return dated.select(*STORED_USER.names, "change_id", (F.col("op") == "delete").alias("deleted"))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, _VERSION, newest_versions)
 
-    def seed(self, stored_users: DataFrame) -> "UsersTable":
-        """Load the collection, unless the table has been started already."""
-        self._table.merge(_stored_versions(stored_users), batch_id=0)
-        return self
+def user_versions(stored_users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every known state of every document."""
+    return stored_versions(stored_users).unionByName(changed_versions(changes))
 
-    def apply(self, changes: DataFrame) -> None:
-        self._table.merge(_changed_versions(changes))
 
-    def read(self) -> DataFrame:
-        """The remaining documents; ``changed`` marks those whose values come from the feed."""
-        remaining = self._table.read().where(~F.col("deleted"))
-        return remaining.select(*STORED_USER.names, F.col("change_id").isNotNull().alias("changed"))
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The last state of each document, which may be its deletion."""
+    return latest(versions, ["doc_id"], ["change_id"])
 
-    def scan(self, spark: SparkSession) -> DataFrame:
-        """The real users as of now, in the form that a ``Store`` takes."""
-        return self.read().where(F.col("user_id") > 0)
 
+def deleted_user_ids(versions: DataFrame) -> DataFrame:
+    """The real ``user_id`` values that some version has had and that no remaining document has."""
+    versions = versions.select("doc_id", "change_id", "user_id", "deleted")
+    remaining = newest_versions(versions).where(~F.col("deleted"))
+    mentions = versions.select("user_id", F.lit(False).alias("remains")).union(remaining.select("user_id", F.lit(True)))
+    users = mentions.where(F.col("user_id") > 0).groupBy("user_id").agg(F.max("remains").alias("remains"))
+    return users.where(~F.col("remains")).select("user_id")
 
-def _stored_versions(stored_users: DataFrame) -> DataFrame:
-    return stored_users.withColumns({"change_id": F.lit(None).cast("long"), "deleted": F.lit(False)})
 
+def document_periods(versions: DataFrame) -> DataFrame:
+    """``doc_id, user_id, email, valid_from, valid_to`` of each version that is no deletion; null is an open end.
 
-def _changed_versions(changes: DataFrame) -> DataFrame:
-    dated = changes.withColumnRenamed("changed_at", "updated_at")
-    return dated.select(*STORED_USER.names, "change_id", (F.col("op") == "delete").alias("deleted"))
+    A version holds from its change until the first time that any change with a greater id is made.
+    """
+    dated = versions.distinct().withColumn("valid_from", F.when(F.col("change_id").isNotNull(), F.col("updated_at")))
+    block = F.coalesce(floor_div(F.col("change_id"), _CHANGES_PER_BLOCK), F.lit(_BLOCK_BEFORE_ALL_CHANGES))
+    periods = with_following(dated, ["doc_id"], block, ["change_id"], valid_to=(F.min, F.col("valid_from")))
+    return periods.where(~F.col("deleted")).select("doc_id", "user_id", "email", "valid_from", "valid_to")

@@ -1,7 +1,11 @@
-"""Jobs over a data set, by subject.
+"""Jobs over the system's tables, by subject.
 
-Every job is a function ``(spark, data_dir, ...)`` that returns a DataFrame. Jobs that keep tables
-take an ``output`` folder, which is a new one in the cluster's shared folder if none is given; a
-second run on the same folder resumes or repeats safely. Beside a job's module lies ``JOB.sql``
-where its result can be stated in plain SQL: a slow but simple definition that the tests hold it to.
+Every job is a function ``(spark, inputs, ...)`` that returns a DataFrame. ``inputs`` is a folder
+that holds the tables, or a mapping from each table's name to its address (see ``sources.dataset``).
+
+Jobs that keep tables take an ``output`` folder, which is a new one in the cluster's shared folder
+if none is given. A second run on the same folder resumes or repeats safely.
+
+Where a job's result can be stated in plain SQL, ``JOB.sql`` lies beside its module: a slow but
+simple definition that the tests hold the job to.
 """

@@ -4,23 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import accepts, is_invalid
-from swapmeet.functions.times import floor_div
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.notifications import per_side
 from swapmeet.operators.offers import latest_edits
-from swapmeet.operators.ordered import with_following
 from swapmeet.operators.periods import greatest_at
 from swapmeet.operators.records import any_null, decode_records, decode_rows
-from swapmeet.operators.users import user_versions
+from swapmeet.operators.users import document_periods, user_versions
 from swapmeet.schemas import MATCH, MATCH_GUIDS, OFFER, PLAIN_MATCH, RECORD_KEY, SIDES, only
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize, materialize_all
 
-_CHANGES_PER_BLOCK = 65_536
+_VERSION = ["offer_guid", "give", "take"]
+_USERS_AND_ADDRESSES = only(MATCH, "streamUserId", "streamEmail", "dbUserId", "dbEmail")
 
 
-def audit_published_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for every announced match whether its two offers, as announced, really suit each other."""
+def audit_published_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Check every announced match again: do its two offers, as announced, really suit each other?
+
+    Returns for each record whether each side gets what it wants, and the first ``verdict`` that
+    applies: "incomplete", "bad_pattern", "not_mutual", "own_offer" or "ok".
+    """
+    satisfied = {
+        "stream_satisfied": accepts(F.col("streamTake"), F.col("dbGive")),
+        "db_satisfied": accepts(F.col("dbTake"), F.col("streamGive")),
+    }
     verdict = (
         F.when(any_null(["streamGive", "streamTake", "dbGive", "dbTake"]), "incomplete")
         .when(is_invalid(F.col("streamTake")) | is_invalid(F.col("dbTake")), "bad_pattern")
@@ -28,43 +35,46 @@ def audit_published_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("streamUserId") == F.col("dbUserId"), "own_offer")
         .otherwise("ok")
     )
-    satisfied = {f"{own}_satisfied": accepts(F.col(f"{own}Take"), F.col(f"{other}Give")) for own, other in SIDES.items()}
-    matches = decode_records(Dataset(spark, data_dir).match_topic.read(spark), PLAIN_MATCH)
+    matches = decode_records(Dataset(spark, inputs).match_topic.read(spark), PLAIN_MATCH)
     return matches.withColumns(satisfied).select(*RECORD_KEY, *satisfied, verdict.alias("verdict"))
 
 
-def find_stale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the announced matches in which an offer has since been ``edited`` or is ``gone``."""
-    data, version = Dataset(spark, data_dir), ["offer_guid", "give", "take"]
-    edited = materialize(latest_edits(decode_rows(data.offer_topic.read(spark), OFFER)).select(*version))
-    current = edited.union(data.offers.scan(spark).join(edited, "offer_guid", "anti").select(*version))
-    current = materialize(current.distinct())
+def find_stale_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the announced matches that should be withdrawn because one of their offers has changed or gone.
 
+    An offer now says what its latest record says, or else what the store does. Returns the records
+    with both guids in which a side's state is "edited" or "gone" rather than "current".
+    """
+    data = Dataset(spark, inputs)
+    current = _current_versions(data)
     matches = decode_records(data.match_topic.read(spark), PLAIN_MATCH).dropna(subset=MATCH_GUIDS.names)
     for side in SIDES:
-        guid, *texts = f"{side}OfferGuid", f"{side}Give", f"{side}Take"
-        versions = current.toDF(guid, *texts)
-        matches = join_summary(matches, versions.withColumn("same", F.lit("current")), [guid, *texts], "left")
-        matches = join_summary(matches, versions.select(guid, F.lit("edited").alias("known")).distinct(), [guid], "left")
-        matches = matches.withColumn(f"{side}_state", F.coalesce("same", "known", F.lit("gone"))).drop("same", "known")
+        matches = _with_state(matches, side, current)
     stale = matches.where((F.col("stream_state") != "current") | (F.col("db_state") != "current"))
     return stale.select(*RECORD_KEY, *MATCH_GUIDS.names, "stream_state", "db_state")
 
 
-def find_outdated_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sides of matches that were announced with an address that their user did not have at that time."""
-    data = Dataset(spark, data_dir)
-    matches = decode_records(data.match_topic.read(spark), only(MATCH, "streamUserId", "streamEmail", "dbUserId", "dbEmail"))
-    announced = per_side(matches, user_id="{own}UserId", email="{own}Email").select(*RECORD_KEY, "ts", "side", "user_id", "email")
-    sides, periods = materialize_all(
-        announced.where((F.col("user_id") > 0) & F.col("email").isNotNull()),
-        _document_periods(user_versions(data.users.read(spark), data.user_changes())),
+def find_outdated_contacts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the matches that were announced with an address other than the one the user had at that moment.
+
+    Returns each such side with the announced address, whether the user had any document then, and
+    the address of the newest document that they had.
+    """
+    data = Dataset(spark, inputs)
+    matches = decode_records(data.match_topic.read(spark), _USERS_AND_ADDRESSES)
+    addressed_sides = (
+        per_side(matches, user_id="{own}UserId", email="{own}Email")
+        .where((F.col("user_id") > 0) & F.col("email").isNotNull())
+        .select(*RECORD_KEY, "ts", "side", "user_id", "email")
     )
+    versions = user_versions(data.users.read(spark), data.user_changes())
+    sides, periods = materialize_all(addressed_sides, document_periods(versions))
 
     confirmed = greatest_at(sides, periods, ["user_id", "email"], "doc_id")
     outdated = materialize(sides.join(confirmed, ["user_id", "email", "ts"], "anti"))
     documents = periods.withColumn("document", F.struct("doc_id", "email"))
-    return outdated.join(greatest_at(outdated, documents, ["user_id"], "document"), ["user_id", "ts"], "left").select(
+    newest_then = greatest_at(outdated, documents, ["user_id"], "document")
+    return outdated.join(newest_then, ["user_id", "ts"], "left").select(
         *RECORD_KEY,
         "side",
         "user_id",
@@ -74,9 +84,18 @@ def find_outdated_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _document_periods(versions: DataFrame) -> DataFrame:
-    """A version holds from its change until the first time that any change with a greater id is made."""
-    dated = versions.withColumn("valid_from", F.when(F.col("change_id").isNotNull(), F.col("updated_at")))
-    block = F.coalesce(floor_div(F.col("change_id"), _CHANGES_PER_BLOCK), F.lit(-(1 << 62)))
-    periods = with_following(dated, ["doc_id"], block, ["change_id"], valid_to=(F.min, F.col("valid_from")))
-    return periods.where(~F.col("deleted")).select("doc_id", "user_id", "email", "valid_from", "valid_to")
+def _current_versions(data: Dataset) -> DataFrame:
+    edited = materialize(latest_edits(decode_rows(data.offer_topic.read(data.spark), OFFER)).select(*_VERSION))
+    unedited = data.offers.scan(data.spark).join(edited, "offer_guid", "anti").select(*_VERSION)
+    return materialize(edited.union(unedited.distinct()))
+
+
+def _with_state(matches: DataFrame, side: str, current: DataFrame) -> DataFrame:
+    """Add the state of one side's offer, from the distinct current versions of all offers."""
+    guid = f"{side}OfferGuid"
+    announced = [guid, f"{side}Give", f"{side}Take"]
+    versions = current.toDF(*announced)
+    matches = join_summary(matches, versions.withColumn("unchanged", F.lit(True)), announced, "left")
+    matches = join_summary(matches, versions.select(guid, F.lit(True).alias("exists")).distinct(), [guid], "left")
+    state = F.when(F.col("unchanged"), "current").when(F.col("exists"), "edited").otherwise("gone")
+    return matches.withColumn(f"{side}_state", state).drop("unchanged", "exists")

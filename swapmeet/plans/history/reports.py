@@ -1,6 +1,6 @@
 """Reports on who was matched with whom, how often and when."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.codec import decode_json
@@ -9,19 +9,24 @@ from swapmeet.operators.deliveries import MESSAGE_KEY
 from swapmeet.operators.graph.components import connected_components
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.notifications import per_side
-from swapmeet.operators.records import announcements, any_null, decode_rows
+from swapmeet.operators.records import announcements, any_null, decode_records, decode_rows
 from swapmeet.schemas import MATCH, MATCH_GUIDS, MATCH_USERS, OFFER, only
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
 from swapmeet.workspace import materialize, output_folder
 
 # 2**14 registers give a standard error of 0.8% in 16 KiB per day.
 _SKETCH_PRECISION = 14
+_EMAILS = ["streamEmail", "dbEmail"]
 
 
-def user_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each user's whole match history: how often, in which role and with how many partners."""
-    sides = per_side(_matched_users(Dataset(spark, data_dir)), user_id="{own}UserId", partner="{other}UserId")
+def user_match_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Sum up each user's whole match history, from the archive and the match topic.
+
+    Returns per real user the announcements on either side and on both, their distinct partners, and
+    the times of their first and last match. A match that is announced again counts again.
+    """
+    sides = per_side(_matched_users(Dataset(spark, inputs)), user_id="{own}UserId", partner="{other}UserId")
     as_stream = F.col("side") == "stream"
     own_matches = F.count_if(as_stream & (F.col("partner") == F.col("user_id")))
     return (
@@ -39,49 +44,51 @@ def user_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count archived lines, matches, pairs, users and missing addresses by day, month and year, and in all."""
-    emails = ["streamEmail", "dbEmail"]
-    fields = only(MATCH, *MATCH_GUIDS.names, *MATCH_USERS.names, *emails)
-    lines = decode_json(Dataset(spark, data_dir).archive_lines(), "line_text", fields)
-    is_match = ~any_null(MATCH_GUIDS.names)
-
-    def fact(measure: str, holds: Column, *value: Column) -> Column:
-        return F.when(holds, F.struct(F.lit(measure).alias("measure"), F.to_json(F.array(*value or [F.lit(0)])).alias("value")))
-
-    # Lines are reduced to distinct facts per day before they are counted for the four periods of that day.
-    facts = F.array(
-        fact("line_count", F.lit(True)),
-        fact("matches", is_match),
-        fact("missing_email", is_match & any_null(emails)),
-        fact("offer_pairs", is_match, *map(F.col, MATCH_GUIDS.names)),
-        *[fact("traders", is_match & (F.col(user) > 0), F.col(user)) for user in MATCH_USERS.names],
+def archive_volume_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Report the archive's volume by day, month and year, and in all.
+
+    A match is a line with both guids. Returns per ``period``, such as "2024-01-05", "2024-01", "2024"
+    or "all", the lines, the matches, their distinct pairs of offers and real users, and the matches
+    that lack an address.
+    """
+    fields = only(MATCH, *MATCH_GUIDS.names, *MATCH_USERS.names, *_EMAILS)
+    lines = materialize(
+        decode_json(Dataset(spark, inputs).archive_lines(), "line_text", fields).select(
+            utc_date("written_at").alias("day"),
+            *MATCH_GUIDS.names,
+            *MATCH_USERS.names,
+            (~any_null(MATCH_GUIDS.names)).alias("is_match"),
+            any_null(_EMAILS).alias("lacks_email"),
+        )
     )
-    day = utc_date("written_at").cast("string").alias("day")
-    daily = lines.select(day, F.inline(facts)).dropna(subset="measure").groupBy("day", "measure", "value").count()
-    periods = F.array("day", F.substring_index("day", "-", 2), F.substring_index("day", "-", 1), F.lit("all"))
-
-    def total(measure: str) -> Column:
-        return F.sum(F.when(F.col("measure") == measure, F.col("rows")).otherwise(0)).alias(measure)
-
-    def distinct(measure: str) -> Column:
-        return F.count_if(F.col("measure") == measure).alias(measure)
-
+    matches = lines.where("is_match")
+    pairs = matches.select("day", *MATCH_GUIDS.names)
+    traders = per_side(matches, user_id="{own}UserId").select("day", "user_id").where(F.col("user_id") > 0)
+
+    daily = lines.groupBy("day").agg(
+        F.count("*").alias("line_count"),
+        F.count_if("is_match").alias("matches"),
+        F.count_if(F.col("is_match") & F.col("lacks_email")).alias("missing_email"),
+    )
+    totals = _in_periods(daily).groupBy("period").agg(*[F.sum(name).alias(name) for name in daily.columns[1:]])
     return (
-        daily.withColumn("period", F.explode(periods))
-        .groupBy("period", "measure", "value")
-        .agg(F.sum("count").alias("rows"))
-        .groupBy("period")
-        .agg(total("line_count"), total("matches"), distinct("offer_pairs"), distinct("traders"), total("missing_email"))
+        totals.join(_count_distinct_in_periods(pairs, "offer_pairs"), "period", "left")
+        .join(_count_distinct_in_periods(traders, "traders"), "period", "left")
+        .fillna(0, ["offer_pairs", "traders"])
+        .select("period", "line_count", "matches", "offer_pairs", "traders", "missing_email")
     )
 
 
-def daily_offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the offers first posted then, those ever matched, and those whose owner was told."""
-    data = Dataset(spark, data_dir)
+def daily_offer_funnel(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Follow each day's offers through the system: posted, matched, and their owner told.
+
+    An offer belongs to the UTC day of its first record. Returns per day the offers ``posted``, those
+    ever ``matched`` on either side, those ``notified`` by a mail that was sent, and the share of these.
+    """
+    data = Dataset(spark, inputs)
     posts = decode_rows(data.offer_topic.read(spark), only(OFFER, "offerGuid")).select("offerGuid", "ts")
     sent = data.mail_attempts().where("sent").select(*MESSAGE_KEY, "sent").distinct()
-    sides = per_side(decode_rows(data.match_topic.read(spark), MATCH_GUIDS), offerGuid="{own}OfferGuid")
+    sides = per_side(decode_records(data.match_topic.read(spark), MATCH_GUIDS), offerGuid="{own}OfferGuid")
     outcomes = sides.join(sent, MESSAGE_KEY, "left").select("offerGuid", F.col("sent").isNotNull().alias("told"))
     offers = (
         posts.unionByName(outcomes, allowMissingColumns=True)
@@ -95,10 +102,14 @@ def daily_offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumn("notified_share", F.col("notified") / F.col("posted"))
 
 
-def trader_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the users into trading circles, which no match has ever connected with each other."""
+def trader_communities(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Split the users into trading circles, by who has ever been matched with whom.
+
+    Returns each real user with their community's least user id, its number of users and its number
+    of distinct linked pairs. A user who never met anyone else is a community of one.
+    """
     both = MATCH_USERS.names
-    ends = _matched_users(Dataset(spark, data_dir)).select(F.least(*both).alias("a"), F.greatest(*both).alias("b"))
+    ends = _matched_users(Dataset(spark, inputs)).select(F.least(*both).alias("a"), F.greatest(*both).alias("b"))
     # A user without a partner stays in as a link to themselves.
     links = materialize(ends.dropna().distinct())
     users = (
@@ -115,16 +126,21 @@ def trader_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_summary(users.drop("links"), communities, ["community_id"])
 
 
-def approx_active_traders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small sketch of each day's matched users, and estimate from them the users per day and week."""
-    sides = per_side(_matched_users(Dataset(spark, data_dir)), user_id="{own}UserId")
+def approx_active_traders(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Estimate the numbers of matched users per day and week, from small daily sketches.
+
+    The sketches are kept as ``daily_sketches``, from which ``traders_between`` answers any range of
+    days. Returns per UTC day its exact announcements, and estimates of the distinct real users of
+    that day and of the seven days that end with it.
+    """
+    sides = per_side(_matched_users(Dataset(spark, inputs)), user_id="{own}UserId")
     daily = sides.groupBy(utc_date("ts").alias("match_day")).agg(
         F.count_if(F.col("side") == "stream").alias("announcements"),
         F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("traders"),
     )
     sketches = replace_table(daily, f"{output_folder(spark, output)}/daily_sketches")
-    weeks = traders_between(sketches, sketches.select(F.date_sub("match_day", 6), "match_day").toDF("first_day", "last_day"))
-    return sketches.join(weeks, F.col("match_day") == F.col("last_day")).select(
+    weeks = sketches.select(F.date_sub("match_day", 6).alias("first_day"), F.col("match_day").alias("last_day"))
+    return sketches.join(traders_between(sketches, weeks), F.col("match_day") == F.col("last_day")).select(
         "match_day",
         "announcements",
         F.hll_sketch_estimate("traders").alias("day_traders"),
@@ -143,3 +159,14 @@ def _matched_users(data: Dataset) -> DataFrame:
     """The time and both user ids of every announcement, with null for an id that is no real user's."""
     history = announcements(data.archive_lines(), data.match_topic.read(data.spark), MATCH_USERS)
     return history.withColumns({user: F.when(F.col(user) > 0, F.col(user)) for user in MATCH_USERS.names})
+
+
+def _in_periods(rows: DataFrame) -> DataFrame:
+    """Each row four times, with its ``day`` replaced by a ``period``: the day, its month, its year and "all"."""
+    day = F.col("day").cast("string")
+    periods = F.array(day, F.substring_index(day, "-", 2), F.substring_index(day, "-", 1), F.lit("all"))
+    return rows.withColumn("period", F.explode(periods)).drop("day")
+
+
+def _count_distinct_in_periods(rows: DataFrame, name: str) -> DataFrame:
+    return _in_periods(rows).distinct().groupBy("period").agg(F.count("*").alias(name))

@@ -5,109 +5,83 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.codec import decode_json
 from swapmeet.functions.times import utc_date
-from swapmeet.operators.records import all_null, decode_records
-from swapmeet.operators.users import newest_versions, user_versions
-from swapmeet.schemas import ARCHIVE_LINE, MATCH, MATCH_CONTACTS, MATCH_GUIDS, SIDES
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import AppendTable, MergeTable, replace_table
+from swapmeet.operators.contacts import contact_columns
+from swapmeet.operators.records import all_null
+from swapmeet.operators.users import deleted_user_ids, user_versions
+from swapmeet.schemas import ARCHIVE_LINE, MATCH, SIDES
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import create_table, replace_table
+from swapmeet.tables.ledger import MatchLedger
 from swapmeet.workspace import materialize, output_folder, side_by_side
 
 
-def compact_match_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the archive's small JSON files as a few Parquet files per day, without repeats or empty lines."""
-    output, empty = output_folder(spark, output), all_null(MATCH.names)
-    decoded = decode_json(Dataset(spark, data_dir).archive_lines(), "line_text", MATCH)
-    lines = materialize(decoded.withColumn("line_text", F.when(empty, F.col("line_text"))))
+def compact_match_archive(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Rewrite the archive's many small JSON files as a few Parquet files per day, without repeats.
+
+    Returns the new ``archive``: each distinct match with the time and day of its first line and its
+    number of ``copies``. Lines without any field are kept, with file and number, in ``quarantine``.
+    """
+    output = output_folder(spark, output)
+    decoded = decode_json(Dataset(spark, inputs).archive_lines(), "line_text", MATCH)
+    empty = F.col("empty")
+    lines = materialize(
+        decoded.withColumn("empty", all_null(MATCH.names)).withColumn("line_text", F.when(empty, F.col("line_text")))
+    )
     matches = (
-        lines.where(F.col("line_text").isNull())
+        lines.where(~empty)
         .groupBy(*MATCH.names)
         .agg(
             F.min("written_at").alias("first_written_at"),
             utc_date(F.min("written_at")).alias("archive_day"),
             F.count("*").alias("copies"),
         )
+        # Rebalancing gathers a small day in one file and still splits a large day over several.
+        .hint("rebalance", "archive_day")
     )
-    dropped = lines.where(F.col("line_text").isNotNull()).select(*ARCHIVE_LINE.names)
-    # Rebalancing gathers a small day in one file and still splits a large day over several.
     archive, _ = side_by_side(
         spark,
-        lambda: replace_table(matches.hint("rebalance", "archive_day"), f"{output}/archive", ["archive_day"]),
-        lambda: replace_table(dropped, f"{output}/quarantine"),
+        lambda: replace_table(matches, f"{output}/archive", partition_by=["archive_day"]),
+        lambda: replace_table(lines.where(empty).select(*ARCHIVE_LINE.names), f"{output}/quarantine"),
     )
     return archive
 
 
-def erase_deleted_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a copy of the archive without the names and addresses of users who have no document left.
+def erase_deleted_users(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Remove the names and addresses of deleted users from the match archive.
 
-    Only decoded fields are copied, because an unreadable line may still hold contacts.
+    A user is deleted if the change feed has left them no document. Returns the cleaned ``archive``:
+    every line's place and fields, and its number of ``erased_sides``. Only decoded fields are copied,
+    because an unreadable line may still hold contacts. For the same reason the job refuses a folder
+    that holds an earlier result, rather than set that one aside unnoticed.
     """
-    data = Dataset(spark, data_dir)
-    versions = user_versions(data.users.read(spark), data.user_changes()).select("doc_id", "change_id", "user_id", "deleted")
-    remaining = newest_versions(versions).where(~F.col("deleted"))
-    deleted = materialize(versions.where(F.col("user_id") > 0).select("user_id").subtract(remaining.select("user_id")))
-
+    data = Dataset(spark, inputs)
+    deleted = materialize(deleted_user_ids(user_versions(data.users.read(spark), data.user_changes())))
     lines = decode_json(data.archive_lines(), "line_text", MATCH).withColumn("erased_sides", F.lit(0))
     for side in SIDES:
-        marks = deleted.select(F.col("user_id").alias(f"{side}UserId"), F.lit(1).alias("erased"))
-        kept = {name: F.when(F.col("erased").isNull(), F.col(name)) for name in MATCH_CONTACTS.names if name.startswith(side)}
-        tally = {"erased_sides": F.col("erased_sides") + F.coalesce("erased", F.lit(0))}
-        lines = lines.join(marks, f"{side}UserId", "left").withColumns(kept | tally).drop("erased")
+        lines = _erase_side(lines, side, deleted)
     cleaned = lines.select("file_name", "line_no", *MATCH.names, "erased_sides")
-    return replace_table(cleaned, f"{output_folder(spark, output)}/archive")
+    return create_table(cleaned, f"{output_folder(spark, output)}/archive")
+
 
+def merge_match_ledger(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Maintain one ledger row per pair of offers ever announced, from the archive and the match topic.
 
-def merge_match_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the archive and then the match topic into a ledger with one row per pair of offers, and return it."""
-    data, ledger = Dataset(spark, data_dir), MatchLedger(spark, output_folder(spark, output))
+    Returns each unordered pair of guids with its first and last time and its numbers of archive
+    lines and topic records. Merging the same lines or records again changes nothing.
+    """
+    data = Dataset(spark, inputs)
+    ledger = MatchLedger(spark, output_folder(spark, output))
     ledger.merge_archive(data.archive_lines())
     ledger.merge_topic(data.match_topic.read(spark))
     return ledger.read()
 
 
-class MatchLedger:
-    """When and how often each unordered pair of offers was announced.
-
-    A journal lists every announcement that has been counted, so merging one again changes nothing.
-    """
-
-    _IDENTITY = ["from_archive", "log", "position"]
-    _ANNOUNCEMENT = "from_archive boolean, log string, position long, guid_a string, guid_b string, ts timestamp"
-    _PAIR = "guid_a string, guid_b string, first_seen timestamp, last_seen timestamp, archived long, published long"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._journal = AppendTable(spark, f"{folder}/journal", self._ANNOUNCEMENT)
-        self._pairs = MergeTable(spark, f"{folder}/ledger", self._PAIR, self._add_up)
-
-    def merge_archive(self, lines: DataFrame) -> None:
-        names = {"file_name": "log", "line_no": "position", "written_at": "ts"}
-        self._merge(decode_json(lines, "line_text", MATCH_GUIDS).withColumnsRenamed(names), from_archive=True)
-
-    def merge_topic(self, rows: DataFrame) -> None:
-        place = {"log": F.col("msg_partition").cast("string"), "position": F.col("msg_offset")}
-        self._merge(decode_records(rows, MATCH_GUIDS).withColumns(place), from_archive=False)
-
-    def read(self) -> DataFrame:
-        return self._pairs.read()
-
-    def _merge(self, announcements: DataFrame, from_archive: bool) -> None:
-        guids = MATCH_GUIDS.names
-        entries = announcements.dropna(subset=guids).withColumns(
-            {"from_archive": F.lit(from_archive), "guid_a": F.least(*guids), "guid_b": F.greatest(*guids)}
-        )
-        self._journal.append(entries.join(self._journal.read(), self._IDENTITY, "anti"))
-
-        # This also catches up with a journal batch whose run was stopped before it reached the ledger.
-        archived = F.col("from_archive").cast("long")
-        as_pair = {"first_seen": F.col("ts"), "last_seen": F.col("ts"), "archived": archived, "published": 1 - archived}
-        for batch_id in range(self._pairs.next_batch_id(), self._journal.next_batch_id()):
-            self._pairs.merge(self._journal.read_batch(batch_id).withColumns(as_pair), batch_id)
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("guid_a", "guid_b").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("archived").alias("archived"),
-            F.sum("published").alias("published"),
-        )
+def _erase_side(lines: DataFrame, side: str, deleted: DataFrame) -> DataFrame:
+    marks = deleted.select(F.col("user_id").alias(f"{side}UserId"), F.lit(True).alias("deleted"))
+    erase = F.col("deleted").isNotNull()
+    return (
+        lines.join(marks, f"{side}UserId", "left")
+        .withColumns({name: F.when(~erase, F.col(name)) for name in contact_columns(side)})
+        .withColumn("erased_sides", F.col("erased_sides") + erase.cast("int"))
+        .drop("deleted")
+    )

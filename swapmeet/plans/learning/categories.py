@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.text import words
 from swapmeet.operators.ordered import first_rows
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
 from swapmeet.workspace import materialize, materialize_counted, output_folder
 
 _SPREADING_PASSES = 2
@@ -21,12 +21,12 @@ _TYPICAL_WORDS = 10
 _MAX_SHARE, _MANY_TEXTS = 0.2, 100
 
 
-def cluster_gives(spark: SparkSession, data_dir: str, output: str | None = None, categories: int = 50) -> DataFrame:
+def cluster_gives(spark: SparkSession, inputs: Inputs, output: str | None = None, categories: int = 50) -> DataFrame:
     """Learn categories for the goods on offer and assign each good to one.
 
     The model is saved as ``model`` for ``assign_categories``, beside each category's ``typical_words``.
     """
-    output, offers = output_folder(spark, output), Dataset(spark, data_dir).offers.scan(spark)
+    output, offers = output_folder(spark, output), Dataset(spark, inputs).offers.scan(spark)
     goods = materialize(offers.dropna(subset="give").groupBy("give").agg(F.count("*").alias("offers")))
     model = replace_table(learn_categories(goods, categories), f"{output}/model")
     typical = first_rows(model, ["category"], [F.desc("salience"), F.asc("word")], _TYPICAL_WORDS, "rank")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swapmeet.functions.times import HOUR, instant, slot
 from swapmeet.operators.records import distinct_records
 from swapmeet.plans.learning.quality import report_quality
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize, output_folder
 
 # An hour with more than this many times its expected load is a burst, and counts only up to there.
@@ -14,14 +14,14 @@ _BURST_FACTOR = 4
 
 
 def forecast_offer_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: str = "2024-03-22", hours: int = 168
+    spark: SparkSession, inputs: Inputs, output: str | None = None, start: str = "2024-03-22", hours: int = 168
 ) -> DataFrame:
     """Forecast the offer records in each hour from ``start`` on, using only the hours before it.
 
     The errors of the forecast and of always predicting the past's mean are kept as ``quality``.
     """
     first_hour = slot(instant(start), HOUR)
-    records = distinct_records(Dataset(spark, data_dir).offer_topic.read(spark).drop("payload"))
+    records = distinct_records(Dataset(spark, inputs).offer_topic.read(spark).drop("payload"))
     counts = materialize(records.groupBy(slot("ts", HOUR).alias("hour")).agg(F.count("*").alias("actual")))
     calendar = counts.agg(F.explode(F.sequence(F.least(F.min("hour"), first_hour), first_hour + hours - 1)).alias("hour"))
     series = calendar.join(counts, "hour", "left").fillna(0, ["actual"])

@@ -19,7 +19,7 @@ from swapmeet.operators.offers import in_store_spelling
 from swapmeet.operators.records import decode_rows
 from swapmeet.plans.learning.quality import report_quality
 from swapmeet.schemas import MATCH, OFFER, RECORD_ORDER, only
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize, materialize_measured, output_folder
 
 _TEXTS = ["give", "take"]
@@ -30,13 +30,13 @@ _SHAPE_REWRITES = [(r"[\p{L}\p{N}&&[^\p{Lu}]]+", "w"), (r"\p{Lu}+", "A")]
 
 
 def predict_offer_match(
-    spark: SparkSession, data_dir: str, output: str | None = None, train_until: str = "2024-03-22"
+    spark: SparkSession, inputs: Inputs, output: str | None = None, train_until: str = "2024-03-22"
 ) -> DataFrame:
     """Learn from the offers before ``train_until`` which get a match within a day, and score the later ones.
 
     The model is saved as ``model`` for ``score_offers``, and its held-out quality as ``quality``.
     """
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = Dataset(spark, inputs), output_folder(spark, output)
     for_training = F.col("ts") < instant(train_until)
     labelled = _labelled_offers(data.offer_topic.read(spark), data.match_topic.read(spark))
     described = _with_traits(labelled, data.offers.scan(spark)).drop(*_TEXTS)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.outputs import replace_table
 
 log = logging.getLogger(__name__)
 

@@ -16,8 +16,8 @@ from swapmeet.operators.ordered import first_rows, with_position
 from swapmeet.operators.records import decode_rows
 from swapmeet.plans.learning.quality import report_quality
 from swapmeet.schemas import OFFER, only
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
 from swapmeet.workspace import materialize, output_folder, side_by_side
 
 # The size of the model.
@@ -28,13 +28,13 @@ _WISH = ["user_id", "take"]
 _PAGE = 10_000
 
 
-def recommend_takes(spark: SparkSession, data_dir: str, output: str | None = None, count: int = 10) -> DataFrame:
+def recommend_takes(spark: SparkSession, inputs: Inputs, output: str | None = None, count: int = 10) -> DataFrame:
     """Write for each user the takes that they have not used and are most likely to want.
 
     Learns from the store alone. The offer topic serves to count the hits of the model and of
     recommending the most popular takes, which are kept as ``quality``.
     """
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data, output = Dataset(spark, inputs), output_folder(spark, output)
     wishes = materialize(data.offers.scan(spark).dropna(subset="take").select(*_WISH).distinct())
     from_circles, popular = side_by_side(spark, lambda: _from_circles(wishes), lambda: materialize(_most_popular(wishes, count)))
 

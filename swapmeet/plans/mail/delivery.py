@@ -10,10 +10,9 @@ from swapmeet.operators.joins import join_summary
 from swapmeet.operators.notifications import per_side
 from swapmeet.operators.records import distinct_records
 from swapmeet.schemas import RECORD_KEY
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
 from swapmeet.streaming.error_queue import ErrorQueue
-from swapmeet.streaming.runner import drain
 from swapmeet.workspace import output_folder
 
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -21,15 +20,22 @@ _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 _QUANTILE_ACCURACY = 2000
 
 
-def notification_error_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Follow the mailer's log, and return the messages that were tried and never got through, with the reason."""
-    output = output_folder(spark, output)
-    return drain(ErrorQueue(spark, output), output, Dataset(spark, data_dir).path("mail_attempts"))
+def notification_error_queue(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Keep the queue of messages that were tried and never got through.
 
+    Returns each such message with its number of attempts, its last attempt and the ``reason``:
+    "no_recipient", "permanent" or "temporary". A success takes a message off the queue for good.
+    """
+    return ErrorQueue(spark, output_folder(spark, output)).drain(Dataset(spark, inputs).address("mail_attempts"))
 
-def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two messages owed for each announced match with what the mailer's log shows."""
-    data = Dataset(spark, data_dir)
+
+def reconcile_notifications(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Compare the two messages owed for each announced match with what the mailer's log shows.
+
+    Returns every message that is owed or logged, with its attempts, its successes, the first of
+    these and a ``status``: "unexplained", "never_tried", "failed", "delivered" or "delivered_repeatedly".
+    """
+    data = Dataset(spark, inputs)
     owed = per_side(data.match_topic.read(spark).select(*RECORD_KEY).distinct()).withColumn("owed", F.lit(True))
     status = (
         F.when(F.col("owed").isNull(), "unexplained")
@@ -45,27 +51,38 @@ def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mail_delivery_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day and mail domain the attempts that were accepted, refused for good or deferred."""
+def mail_delivery_by_domain(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Track per day which mail domains accept, delay or refuse the notifications.
+
+    Returns per UTC day and domain the attempts, those accepted, refused for good and deferred, and
+    the ``failure_rate``. Recipients without a domain count under the empty one.
+    """
     failed, permanent = ~F.col("sent"), is_permanent(F.col("reply_code"))
-    attempts = Dataset(spark, data_dir).mail_attempts().distinct()
-    return attempts.groupBy(
-        utc_date("attempted_at").alias("attempt_day"), mail_domain(F.col("recipient")).alias("mail_domain")
-    ).agg(
-        F.count("*").alias("attempts"),
-        F.count_if("sent").alias("accepted"),
-        F.count_if(failed & permanent).alias("refused"),
-        F.count_if(failed & ~permanent).alias("deferred"),
-        (F.count_if(failed) / F.count("*")).alias("failure_rate"),
+    return (
+        Dataset(spark, inputs)
+        .mail_attempts()
+        .distinct()
+        .groupBy(utc_date("attempted_at").alias("attempt_day"), mail_domain(F.col("recipient")).alias("mail_domain"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if("sent").alias("accepted"),
+            F.count_if(failed & permanent).alias("refused"),
+            F.count_if(failed & ~permanent).alias("deferred"),
+            (F.count_if(failed) / F.count("*")).alias("failure_rate"),
+        )
     )
 
 
 def suppress_dead_mailboxes(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_refusals: int = 2
+    spark: SparkSession, inputs: Inputs, output: str | None = None, min_refusals: int = 2
 ) -> DataFrame:
-    """Replace the suppression list by the mailboxes that have kept refusing mail since their last success."""
-    attempts = Dataset(spark, data_dir).mail_attempts().withColumn("mailbox", mailbox(F.col("recipient")))
-    attempts = attempts.dropna(subset="mailbox")
+    """List the mailboxes that keep refusing mail, so that nothing more is sent to them.
+
+    Replaces and returns the ``suppression_list``: each mailbox with at least ``min_refusals`` permanent
+    refusals since its last success, the first of those and the time of that success.
+    """
+    log = Dataset(spark, inputs).mail_attempts()
+    attempts = log.withColumn("mailbox", mailbox(F.col("recipient"))).dropna(subset="mailbox")
     successes = attempts.where("sent").groupBy("mailbox").agg(F.max("attempted_at").alias("last_sent_at"))
     refusals = attempts.where(~F.col("sent") & is_permanent(F.col("reply_code"))).distinct()
     dead = (
@@ -82,9 +99,13 @@ def suppress_dead_mailboxes(
     return replace_table(dead, f"{output_folder(spark, output)}/suppression_list")
 
 
-def approx_mail_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per day the median and the tail of the wait from a match's announcement to its mail."""
-    data = Dataset(spark, data_dir)
+def approx_mail_delay_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Estimate per day how long users wait from the announcement of a match to its mail.
+
+    Returns per UTC day of announcement the exact number of delivered messages, the longest wait, and
+    the median, 95th and 99th percentile from a sketch of bounded size.
+    """
+    data = Dataset(spark, inputs)
     sent = data.mail_attempts().where("sent").groupBy(*MESSAGE_KEY).agg(F.min("attempted_at").alias("sent_at"))
     announced = distinct_records(data.match_topic.read(spark).drop("payload"))
     delay = millis_between("ts", "sent_at")

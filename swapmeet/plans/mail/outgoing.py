@@ -2,54 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swapmeet.functions.codec import decode_json
 from swapmeet.functions.text import mailbox
-from swapmeet.functions.times import MINUTE, shifted, slot, utc_date
+from swapmeet.functions.times import DAY, MINUTE, instant, shifted, slot, utc_date
 from swapmeet.operators.deliveries import MESSAGE_KEY, deliveries, is_permanent
 from swapmeet.operators.notifications import per_side
 from swapmeet.operators.ordered import first_rows
 from swapmeet.operators.records import decode_records
 from swapmeet.operators.spacing import spaced_times
-from swapmeet.schemas import MATCH, MATCH_GUIDS, RECORD_KEY, SIDES, only
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import AppendTable, replace_table
+from swapmeet.schemas import MATCH, MATCH_GUIDS, RECORD_KEY, only
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import AppendTable, replace_partitions
 from swapmeet.workspace import materialize, output_folder
 
+_ADDRESSES = only(MATCH, "streamEmail", "dbEmail")
+_DIGEST_FIELDS = only(MATCH, *_ADDRESSES.names, *MATCH_GUIDS.names, "streamGive", "dbGive")
+_DIGEST_KEY = ["mailbox", "digest_day"]
+
 
 def daily_match_digest(
-    spark: SparkSession, data_dir: str, output: str | None = None, day: str | None = None, top: int = 5
+    spark: SparkSession, inputs: Inputs, output: str | None = None, day: str | None = None, top: int = 5
 ) -> DataFrame:
-    """Write one digest per mailbox and day, with counts and the goods most often offered.
+    """Replace single mails by one digest per mailbox and day.
 
-    With ``day``, an ISO date, only that day's digests are computed and replaced.
+    Returns the outbox ``digests``: per mailbox and UTC day its messages, its own and its partners'
+    distinct offers, and the ``top`` goods most often offered to it. With ``day``, an ISO date, only
+    that day's digests are computed and replaced.
     """
-    rows, digest = Dataset(spark, data_dir).match_topic.read(spark), ["mailbox", "digest_day"]
+    rows = Dataset(spark, inputs).match_topic.read(spark)
     if day:
-        rows = rows.where(utc_date("ts") == day)
-    messages = _messages(rows, own_guid="{own}OfferGuid", partner_guid="{other}OfferGuid", give="{other}Give")
-    messages = materialize(messages.withColumn("digest_day", utc_date("ts")).drop(*MESSAGE_KEY, "ts"))
+        rows = rows.where((F.col("ts") >= instant(day)) & (F.col("ts") < shifted(instant(day), DAY)))
+    seen = {"own_guid": "{own}OfferGuid", "partner_guid": "{other}OfferGuid", "give": "{other}Give"}
+    messages = materialize(
+        _messages(rows, _DIGEST_FIELDS, **seen).select("mailbox", utc_date("ts").alias("digest_day"), *seen)
+    )
 
-    counts = messages.groupBy(*digest).agg(
+    counts = messages.groupBy(*_DIGEST_KEY).agg(
         F.count("*").alias("messages"),
         F.count_distinct("own_guid").alias("own_offers"),
         F.count_distinct("partner_guid").alias("partner_offers"),
     )
-    offered = messages.dropna(subset="give").groupBy(*digest, "give").count()
-    most_offered = first_rows(offered, digest, [F.desc("count"), F.asc("give")], top, "rank")
-    listed = most_offered.groupBy(*digest).agg(F.sort_array(F.collect_list(F.struct("rank", "give")))["give"].alias("gives"))
-    digests = counts.join(listed, digest, "left").select(*counts.columns, F.coalesce("gives", F.array()).alias("top_gives"))
+    digests = (
+        counts.join(_top_gives(messages, top), _DIGEST_KEY, "left")
+        .withColumn("top_gives", F.coalesce("top_gives", F.array()))
+        .hint("rebalance", "digest_day")
+    )
+    return replace_partitions(digests, f"{output_folder(spark, output)}/digests", "digest_day")
 
-    outbox = f"{output_folder(spark, output)}/digests"
-    return replace_table(digests.hint("rebalance", "digest_day"), outbox, ["digest_day"], keep_others=True)
 
+def throttle_notifications(spark: SparkSession, inputs: Inputs, minutes: int = 60) -> DataFrame:
+    """Decide which messages go out if no mailbox may get more than one an hour.
 
-def throttle_notifications(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
-    """Decide which messages are released if a mailbox may get at most one in any ``minutes``."""
+    A mailbox's first message is released, and then the first one at least ``minutes`` after the last
+    release. Returns every message with whether it is ``released``, and the time of the last release.
+    """
     spacing, moment = minutes * MINUTE, ["mailbox", "ts"]
-    messages = materialize(_messages(Dataset(spark, data_dir).match_topic.read(spark)))
-    first_in_line = messages.join(spaced_times(messages, "mailbox", spacing), moment).groupBy(*moment)
-    releases = first_in_line.agg(F.min(F.struct("ts", *MESSAGE_KEY)).alias("release"))
+    messages = materialize(_messages(Dataset(spark, inputs).match_topic.read(spark), _ADDRESSES))
+    message = F.struct("ts", *MESSAGE_KEY)
+    at_release_times = messages.join(spaced_times(messages, "mailbox", spacing), moment)
+    releases = at_release_times.groupBy(*moment).agg(F.min(message).alias("release"))
 
     # A message's last release is less than one spacing old, so it lies in the same slot or the one before.
     slots = F.array(slot("ts", spacing), slot("ts", spacing) + 1)
@@ -62,21 +75,29 @@ def throttle_notifications(spark: SparkSession, data_dir: str, minutes: int = 60
         .select(
             *MESSAGE_KEY,
             *moment,
-            (F.struct("ts", *MESSAGE_KEY) == F.col("release")).alias("released"),
+            (message == F.col("release")).alias("released"),
             F.col("release.ts").alias("last_release"),
         )
     )
 
 
 def schedule_mail_retries(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_attempts: int = 5, first_wait_minutes: int = 10
+    spark: SparkSession, inputs: Inputs, output: str | None = None, max_attempts: int = 5, first_wait_minutes: int = 10
 ) -> DataFrame:
-    """Queue the messages that failed for a passing reason again, doubling the wait with each attempt."""
-    data = Dataset(spark, data_dir)
-    failed = deliveries(data.mail_attempts().distinct()).where((F.col("successes") == 0) & (F.col("attempts") < max_attempts))
-    hopeful = failed.where(F.col("last.recipient").contains("@") & ~is_permanent(F.col("last.reply_code")))
+    """Put the messages that failed for a passing reason back in an outbox, with growing waits.
+
+    A message is retried while it has had fewer than ``max_attempts``, has a usable address and still
+    has its match on the topic. The wait doubles with each attempt. Returns each such message with
+    its ``retry_at`` and both guids; ``retry_outbox`` also has the match's payload.
+    """
+    data = Dataset(spark, inputs)
     wait = F.pow(2, F.col("attempts") - 1).cast("long") * first_wait_minutes * MINUTE
-    due = hopeful.select(*MESSAGE_KEY, "last.recipient", "attempts", shifted("last.attempted_at", wait).alias("retry_at"))
+    due = (
+        deliveries(data.mail_attempts().distinct())
+        .where((F.col("successes") == 0) & (F.col("attempts") < max_attempts))
+        .where(F.col("last.recipient").contains("@") & ~is_permanent(F.col("last.reply_code")))
+        .select(*MESSAGE_KEY, "last.recipient", "attempts", shifted("last.attempted_at", wait).alias("retry_at"))
+    )
     with_payload = due.join(data.match_topic.read(spark).drop("ts"), RECORD_KEY).distinct()
     retries = materialize(decode_json(with_payload, "payload", MATCH_GUIDS).drop("readable"))
 
@@ -86,8 +107,16 @@ def schedule_mail_retries(
     return retries.drop("payload")
 
 
-def _messages(match_rows: DataFrame, **fields: str) -> DataFrame:
+def _messages(match_rows: DataFrame, schema: StructType, **fields: str) -> DataFrame:
     """The messages of each match record that have a mailbox, with the given fields as ``per_side`` takes them."""
-    needed = {field.format(own=own, other=other) for field in ["{own}Email", *fields.values()] for own, other in SIDES.items()}
-    sides = per_side(decode_records(match_rows, only(MATCH, *sorted(needed))), recipient="{own}Email", **fields)
-    return sides.select(*MESSAGE_KEY, "ts", mailbox(F.col("recipient")).alias("mailbox"), *fields).dropna(subset="mailbox")
+    sides = per_side(decode_records(match_rows, schema), recipient="{own}Email", **fields)
+    messages = sides.select(*MESSAGE_KEY, "ts", mailbox(F.col("recipient")).alias("mailbox"), *fields)
+    return messages.dropna(subset="mailbox")
+
+
+def _top_gives(messages: DataFrame, top: int) -> DataFrame:
+    """Per digest its most frequent gives as a list. They are cut to ``top`` before they are collected."""
+    offered = messages.dropna(subset="give").groupBy(*_DIGEST_KEY, "give").count()
+    most_offered = first_rows(offered, _DIGEST_KEY, [F.desc("count"), F.asc("give")], top, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "give")))
+    return most_offered.groupBy(*_DIGEST_KEY).agg(in_order["give"].alias("top_gives"))

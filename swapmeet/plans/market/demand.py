@@ -7,16 +7,22 @@ from swapmeet.operators.channels import give_channels, take_channels
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.market import Market, market_terms
 from swapmeet.operators.spelling import nearest_spellings
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize
 
+_PLAIN_TEXT = r"\A[\p{L}0-9 ]++\z"
 
-def pattern_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of the store each take accepts, to spot dead patterns and flooding ones."""
-    market = market_terms(Dataset(spark, data_dir).offers.scan(spark))
-    on_offer = market.gives.agg(F.sum("give_uses")).first()[0] or 1
-    accepted = market.pairs.groupBy("take_id").agg(F.count("*").alias("gives"), F.sum("give_uses").alias("offers"))
-    return market.takes.join(accepted, "take_id", "left").select(
+
+def pattern_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Measure how much of the store each take accepts, to spot dead patterns and those that flood people.
+
+    Returns per distinct take the offers that use it, whether it is valid, the distinct gives and the
+    offers that it accepts, and its ``reach``, the share of these among all offers with a give.
+    """
+    terms = market_terms(Dataset(spark, inputs).offers.scan(spark))
+    on_offer = terms.gives.agg(F.sum("give_uses")).first()[0] or 1
+    accepted = terms.pairs.groupBy("take_id").agg(F.count("*").alias("gives"), F.sum("give_uses").alias("offers"))
+    return terms.takes.join(accepted, "take_id", "left").select(
         "take",
         F.col("take_uses").alias("offers_using"),
         "valid",
@@ -26,14 +32,18 @@ def pattern_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def give_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare for each good how many offers give it and how many would take it."""
-    offers = Dataset(spark, data_dir).offers.scan(spark)
-    market = market_terms(offers)
-    wanted = market.pairs.groupBy("give_id").agg(F.sum("take_uses").alias("demand"))
+def give_supply_demand(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Compare, for everything on offer, how many offers give it and how many would take it.
+
+    Returns per distinct give its ``supply`` in offers, their distinct users, the ``demand`` in offers
+    whose take accepts it, and the ratio of demand to supply.
+    """
+    offers = Dataset(spark, inputs).offers.scan(spark)
+    terms = market_terms(offers)
+    wanted = terms.pairs.groupBy("give_id").agg(F.sum("take_uses").alias("demand"))
     suppliers = offers.groupBy("give").agg(F.count_distinct("user_id").alias("suppliers"))
     return (
-        market.gives.join(wanted, "give_id", "left")
+        terms.gives.join(wanted, "give_id", "left")
         .join(suppliers, "give")
         .select(
             "give",
@@ -45,54 +55,67 @@ def give_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def explain_unmatched_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say why an offer suits no other user's: it is unusable, or lacks supply, or demand, or both at once."""
-    market = Market(Dataset(spark, data_dir).offers.scan(spark))
-    routes = market.routes()
-    wanting = market.offers.join(take_channels(market.accepted).toDF("take_id", "channel"), "take_id")
-    having = market.offers.join(give_channels(market.accepted).toDF("give_id", "channel"), "give_id")
-
-    # Someone else is on a route unless its least and its greatest user are both the offer's own.
-    opposite = routes.groupBy(F.col("has").alias("wants"), F.col("wants").alias("has")).agg(
-        F.min("user_id").alias("least"), F.max("user_id").alias("greatest")
-    )
-    someone_else = (F.col("least") != F.col("user_id")) | (F.col("greatest") != F.col("user_id"))
-    matched = join_summary(routes, opposite, ["wants", "has"]).where(someone_else).select("doc_id")
+def explain_unmatched_offers(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Tell the owners of offers that suit no other user's why that is.
 
+    Returns each such offer with its ``supply``, the other users' offers that it would take, its
+    ``demand``, those that would take it, and the first ``reason`` that applies: "unusable" for a
+    missing text or an invalid pattern, "no_supply", "no_demand" or "not_mutual".
+    """
+    market = Market(Dataset(spark, inputs).offers.scan(spark))
+    wanting = market.offers.join(take_channels(market.accepted), "take_id").withColumnRenamed("wants", "channel")
+    having = market.offers.join(give_channels(market.accepted), "give_id").withColumnRenamed("has", "channel")
     reason = (
-        F.when(F.col("give_id").isNull() | ~F.coalesce("valid", F.lit(False)), "unusable")
+        F.when(F.col("give_id").isNull() | ~F.col("valid"), "unusable")
         .when(F.col("supply") == 0, "no_supply")
         .when(F.col("demand") == 0, "no_demand")
         .otherwise("not_mutual")
     )
     return (
-        market.offers.join(market.takes.select("take_id", "valid"), "take_id", "left")
-        .join(matched, "doc_id", "anti")
-        .join(_met_from_other_users(wanting, having).toDF("doc_id", "supply"), "doc_id", "left")
-        .join(_met_from_other_users(having, wanting).toDF("doc_id", "demand"), "doc_id", "left")
+        market.offers.join(_matched_with_another_user(market.routes()), "doc_id", "anti")
+        .join(_met_from_other_users(wanting, having, "supply"), "doc_id", "left")
+        .join(_met_from_other_users(having, wanting, "demand"), "doc_id", "left")
         .fillna(0, ["supply", "demand"])
         .select("doc_id", "user_id", "supply", "demand", reason.alias("reason"))
     )
 
 
-def suggest_take_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each plain take that occurs in no give, suggest the nearest plain take that does, within two edits."""
-    plain = F.when(F.col("take").rlike(r"\A[\p{L}0-9 ]++\z"), F.col("take"))
-    market = market_terms(Dataset(spark, data_dir).offers.scan(spark).withColumn("take", plain))
-    found = market.pairs.select("take_id", F.lit(True).alias("live")).distinct()
-    takes = materialize(market.takes.join(found, "take_id", "left").withColumnsRenamed({"take": "text", "take_uses": "uses"}))
-    dead = takes.where(F.col("live").isNull())
-    return dead.join(nearest_spellings(dead, takes.where("live")), "text", "left").select(
+def suggest_take_corrections(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Suggest a working spelling for wanted texts that find nothing, mostly because of a typo or capitals.
+
+    Looks at plain takes, which have only letters, digits and spaces. Returns each that occurs in no
+    give, with its offers and the nearest plain take that does occur, if one is within two edits.
+    Ties go to the take that more offers use.
+    """
+    plain = F.when(F.col("take").rlike(_PLAIN_TEXT), F.col("take"))
+    terms = market_terms(Dataset(spark, inputs).offers.scan(spark).withColumn("take", plain))
+    found = terms.pairs.select("take_id", F.lit(True).alias("found")).distinct()
+    takes = materialize(
+        terms.takes.join(found, "take_id", "left").select(
+            F.col("take").alias("text"), F.col("take_uses").alias("uses"), F.col("found").isNotNull().alias("live")
+        )
+    )
+    live, dead = takes.where("live"), takes.where(~F.col("live"))
+    return dead.join(nearest_spellings(dead, live), "text", "left").select(
         F.col("text").alias("take"), F.col("uses").alias("offers_using"), "suggestion", "distance"
     )
 
 
-def _met_from_other_users(offers: DataFrame, counterparts: DataFrame) -> DataFrame:
+def _matched_with_another_user(routes: DataFrame) -> DataFrame:
+    """Someone else is on the opposite route unless its least and its greatest user are both the offer's own."""
+    opposite = routes.groupBy(F.col("has").alias("wants"), F.col("wants").alias("has")).agg(
+        F.min("user_id").alias("least"), F.max("user_id").alias("greatest")
+    )
+    someone_else = (F.col("least") != F.col("user_id")) | (F.col("greatest") != F.col("user_id"))
+    return join_summary(routes, opposite, ["wants", "has"]).where(someone_else).select("doc_id")
+
+
+def _met_from_other_users(offers: DataFrame, counterparts: DataFrame, name: str) -> DataFrame:
     """For each offer, the counterparts in its channels less those of its own user."""
     per_user = counterparts.groupBy("channel", "user_id").agg(F.count("*").alias("own"))
     per_channel = per_user.groupBy("channel").agg(F.sum("own").alias("all"))
     met = join_summary(join_summary(offers, per_channel, ["channel"]), per_user, ["channel", "user_id"], "left")
-    return met.groupBy("doc_id").agg(F.sum(F.col("all") - _or_zero("own")))
+    return met.groupBy("doc_id").agg(F.sum(F.col("all") - _or_zero("own")).alias(name))
 
 
 def _or_zero(count: str) -> Column:

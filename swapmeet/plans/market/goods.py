@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swapmeet.operators.channels import give_channels, take_channels
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.market import Market
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize, materialize_all, materialize_counted
 
 _STEPS_PER_TABLE = 5
@@ -16,73 +16,88 @@ _STEPS_PER_TABLE = 5
 _ALL_GOODS = -1
 
 
-def trade_chain_hops(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
-    """List the goods that the holder of ``start`` can reach by swapping on, with the fewest swaps and the last offer.
+def trade_chain_hops(spark: SparkSession, inputs: Inputs, start: str | None = None) -> DataFrame:
+    """Find everything that the holder of one good can get by swapping again and again.
 
-    The start is by default the good that the most offers give. It need not be on offer itself.
+    The ``start`` is by default the good that the most offers give, but it need not be on offer.
+    Returns each good in reach with the fewest ``swaps`` and the first offer that gives it in so few.
     """
-    stored = Dataset(spark, data_dir).offers.scan(spark)
-    if start is not None:
-        stored = stored.unionByName(spark.range(1).select(F.lit(start).alias("give")), allowMissingColumns=True)
-    market = Market(stored)
-    goods = market.gives
-    origin = goods.orderBy(F.desc("give_uses"), "give").limit(1) if start is None else goods.where(F.col("give") == start)
+    stored = Dataset(spark, inputs).offers.scan(spark)
+    if start is None:
+        market = Market(stored)
+        origin = market.gives.orderBy(F.desc("give_uses"), "give").limit(1)
+    else:
+        held = spark.range(1).select(F.lit(start).alias("give"))
+        market = Market(stored.unionByName(held, allowMissingColumns=True))
+        origin = market.gives.where(F.col("give") == start)
+    return _reachable(market, origin).join(market.gives, "give_id").select("give", "swaps", "via_doc_id")
 
-    offered_for = market.offers.dropna(subset="give_id").join(take_channels(market.accepted), "take_id")
-    swaps, supplies, frontier = materialize_all(
-        offered_for.groupBy("wants", "give_id").agg(F.min("doc_id").alias("doc_id")),
-        give_channels(market.accepted),
-        origin.select("give_id", F.lit(0).alias("swaps"), F.lit(None).cast("long").alias("via_doc_id")),
-    )
-    reached = frontier
-    for step in count(1):
-        channels = supplies.join(frontier, "give_id", "semi").select(F.col("has").alias("wants")).distinct()
-        offers = swaps.join(reached, "give_id", "anti").join(channels, "wants", "semi")
-        found = offers.groupBy("give_id").agg(F.lit(step).alias("swaps"), F.min("doc_id").alias("via_doc_id"))
-        frontier, size = materialize_counted(found)
-        if size == 0:
-            break
-        reached = reached.union(frontier)
-        if step % _STEPS_PER_TABLE == 0:
-            reached = materialize(reached)
-    return reached.join(goods, "give_id").select("give", "swaps", "via_doc_id")
 
+def rank_goods_by_desire(spark: SparkSession, inputs: Inputs, steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """Value goods without prices: a good ranks high if the owners of high-ranking goods would swap for it.
 
-def rank_goods_by_desire(spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """Value goods by PageRank: a good ranks high if the owners of high-ranking goods would swap for it.
-
-    A good splits its score among its offers, and an offer among the goods that it accepts. All goods
-    in a channel get the same amount from it, so the iteration keeps one number per channel.
+    This is PageRank. In each of the ``steps`` a good splits its score among its offers, and an offer
+    among the goods that it accepts, or among all if it accepts none. Returns each distinct give with
+    its ``score``; the scores add up to 1.
     """
-    market = Market(Dataset(spark, data_dir).offers.scan(spark))
+    market = Market(Dataset(spark, inputs).offers.scan(spark))
     goods = max(market.gives.count(), 1)
-    base = (1 - damping) / goods
+    base_score = (1 - damping) / goods
     everything = market.gives.select("give_id", F.lit(_ALL_GOODS).cast("long").alias("has"))
-    supplies, shares = materialize_all(
-        give_channels(market.accepted).union(everything),
-        _shares(market, goods),
-    )
+    supplies, shares = materialize_all(give_channels(market.accepted).union(everything), _shares(market, goods))
+
+    # All goods in a channel get the same amount from it, so the iteration keeps one number per channel.
     flows, inflow = materialize_all(
         supplies.join(shares, "give_id").groupBy("has", "wants").agg(F.sum("share").alias("share")),
         shares.groupBy("wants").agg(F.sum("share").alias("share")),
     )
-
-    amounts = inflow.select(F.col("wants").alias("has"), (F.col("share") / goods).alias("amount"))
+    share = F.col("share")
+    amounts = inflow.select(F.col("wants").alias("has"), (share / goods).alias("amount"))
+    from_base_scores = inflow.select("wants", (share * base_score).alias("amount"))
     for step in range(1, steps):
-        passed_on = join_summary(flows, amounts, ["has"]).select("wants", F.col("share") * F.col("amount") * damping)
-        parts = passed_on.union(inflow.select("wants", F.col("share") * base)).toDF("has", "amount")
-        amounts = parts.groupBy("has").agg(F.sum("amount").alias("amount"))
+        passed_on = join_summary(flows, amounts, ["has"]).select("wants", share * F.col("amount") * damping)
+        parts = from_base_scores.union(passed_on)
+        amounts = parts.groupBy(F.col("wants").alias("has")).agg(F.sum("amount").alias("amount"))
         if step % _STEPS_PER_TABLE == 0:
             amounts = materialize(amounts)
 
     received = join_summary(supplies, amounts, ["has"]).groupBy("give_id").agg(F.sum("amount").alias("amount"))
-    return market.gives.join(received, "give_id").select("give", (base + damping * F.col("amount")).alias("score"))
+    score = base_score + damping * F.col("amount")
+    return market.gives.join(received, "give_id").select("give", score.alias("score"))
+
+
+def _reachable(market: Market, origin: DataFrame) -> DataFrame:
+    """``give_id, swaps, via_doc_id`` by breadth-first search, one join pass per swap."""
+    offered_for = market.offers.dropna(subset="give_id").join(take_channels(market.accepted), "take_id")
+    swaps, supplies, frontier = materialize_all(
+        offered_for.groupBy("wants", "give_id").agg(F.min("doc_id").alias("doc_id")),
+        give_channels(market.accepted),
+        origin.select("give_id", F.lit(0).alias("swaps"), F.lit(None).cast("long").alias("via_doc_id")),
+    )
+    reached = frontier
+    for step in count(1):
+        channels = supplies.join(frontier, "give_id", "semi").select(F.col("has").alias("wants")).distinct()
+        frontier, size = materialize_counted(
+            join_summary(swaps, channels, ["wants"], "semi")
+            .groupBy("give_id")
+            .agg(F.lit(step).alias("swaps"), F.min("doc_id").alias("via_doc_id"))
+            .join(reached, "give_id", "anti")
+        )
+        if size == 0:
+            return reached
+        reached = reached.union(frontier)
+        if step % _STEPS_PER_TABLE == 0:
+            reached = materialize(reached)
 
 
 def _shares(market: Market, goods: int) -> DataFrame:
     """``give_id, wants, share``: the part of a good's score that goes to each single good in a channel."""
     reach = market.accepted.groupBy("take_id").agg(F.count("*").alias("reach"))
-    kinds = market.offers.groupBy("give_id", "take_id").count().join(market.gives.select("give_id", "give_uses"), "give_id")
-    directed = join_summary(kinds, take_channels(market.accepted).join(reach, "take_id"), ["take_id"], "left")
+    uses = market.gives.select("give_id", "give_uses")
+    kinds = market.offers.groupBy("give_id", "take_id").count().join(uses, "give_id")
     share = F.col("count") / F.col("give_uses") / F.coalesce("reach", F.lit(goods))
-    return directed.groupBy("give_id", F.coalesce("wants", F.lit(_ALL_GOODS)).alias("wants")).agg(F.sum(share).alias("share"))
+    return (
+        join_summary(kinds, take_channels(market.accepted).join(reach, "take_id"), ["take_id"], "left")
+        .groupBy("give_id", F.coalesce("wants", F.lit(_ALL_GOODS)).alias("wants"))
+        .agg(F.sum(share).alias("share"))
+    )

@@ -8,46 +8,66 @@ from swapmeet.operators.graph.strong_components import strong_components
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.market import Market
 from swapmeet.operators.rings import three_way_rings, two_way_rings
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize
 
+_PAIR = ["a_doc_id", "b_doc_id"]
+_TRIPLE = ["a_doc_id", "b_doc_id", "c_doc_id"]
 
-def three_way_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rings of three users who all get what they want by passing their goods on."""
-    return three_way_rings(_market(spark, data_dir).routes())
 
+def three_way_swaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the rings of three users who all get what they want by passing their goods around.
 
-def swap_ring_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the offers that lie on common swap rings of any length into markets that can be cleared separately."""
-    routes = materialize(_market(spark, data_dir).routes().drop("user_id"))
+    Returns each ring's offers and users, where ``a`` takes from ``b``, ``b`` from ``c`` and ``c`` from
+    ``a``, and ``a`` has the smallest ``doc_id``. A ring that works in both directions is listed twice.
+    """
+    return three_way_rings(_market(spark, inputs).routes())
+
+
+def swap_ring_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Group the offers that could be part of a swap ring of any length into markets that can be cleared separately.
+
+    Offers share a group if each can be reached from the other along "would take the good of".
+    Returns the offers in groups of two or more, with the group's smallest ``doc_id`` and its size.
+    """
+    routes = materialize(_market(spark, inputs).routes().drop("user_id"))
     components = strong_components(routes.select(F.col("has").alias("source"), F.col("wants").alias("target")))
 
     # An offer is on a ring when one of its routes stays inside a component of the channel graph.
     for end in ("has", "wants"):
-        routes = routes.join(components.toDF(end, "component"), end, "left")
+        routes = routes.join(components.withColumnRenamed("node", end), end, "left")
         routes = routes.withColumn(end, F.coalesce("component", end)).drop("component")
-    members = materialize(routes.where(F.col("has") == F.col("wants")).select("doc_id", F.col("has").alias("ring")).distinct())
-    groups = members.groupBy("ring").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
-    return join_summary(members, groups.where(F.col("group_size") > 1), ["ring"]).drop("ring")
+    inside = routes.where(F.col("has") == F.col("wants"))
+    members = materialize(inside.select("doc_id", F.col("has").alias("component")).distinct())
+
+    groups = members.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    return join_summary(members, groups.where(F.col("group_size") > 1), ["component"]).drop("component")
+
+
+def allocate_single_partner(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give each offer at most one partner, first come first served, since a good can be swapped only once.
 
+    Returns the matching pairs of different users' offers that are chosen when all such pairs are
+    served in the order of their ``doc_id`` values, and a pair is chosen if both offers are still free.
+    """
+    return choose_disjoint(two_way_rings(_market(spark, inputs).routes()), members=_PAIR, order=_PAIR)
 
-def allocate_single_partner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each offer at most one partner, serving the pairs in the store's order."""
-    offers = ["a_doc_id", "b_doc_id"]
-    return choose_disjoint(two_way_rings(_market(spark, data_dir).routes()), members=offers, order=offers)
 
+def clear_swap_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Clear the market with swaps of two and then of three users, until no further one is possible.
 
-def clear_swap_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign offers to swaps of two and then of three users until none is left, and say who receives from whom."""
-    market = _market(spark, data_dir)
-    in_pairs = _clear(two_way_rings(market.routes()), ["a_doc_id", "b_doc_id"])
+    Returns every offer with its user and, if it is in a swap, the offer that it ``receives_from``,
+    the ring's smallest ``doc_id`` and its size. No offer is in two swaps.
+    """
+    market = _market(spark, inputs)
+    in_pairs = _clear(two_way_rings(market.routes()), _PAIR)
     left_over = market.offers.join(in_pairs, "doc_id", "anti")
-    in_triples = _clear(three_way_rings(market.routes(left_over)), ["a_doc_id", "b_doc_id", "c_doc_id"])
+    in_triples = _clear(three_way_rings(market.routes(left_over)), _TRIPLE)
     return market.offers.select("doc_id", "user_id").join(in_pairs.union(in_triples), "doc_id", "left")
 
 
-def _market(spark: SparkSession, data_dir: str) -> Market:
-    return Market(Dataset(spark, data_dir).offers.scan(spark))
+def _market(spark: SparkSession, inputs: Inputs) -> Market:
+    return Market(Dataset(spark, inputs).offers.scan(spark))
 
 
 def _clear(rings: DataFrame, members: list[str]) -> DataFrame:

@@ -1,57 +1,39 @@
-"""The standard match as a batch job: for a whole topic, for the whole store, and from SQL."""
+"""The standard match as a batch job: for a whole topic, for the whole store, and after an outage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.codec import encode_json
 from swapmeet.operators.contacts import with_both_contacts
-from swapmeet.operators.matching import match_offers, match_within, with_match_count
-from swapmeet.operators.offers import find_matches, match_fields, with_invalid_pattern
+from swapmeet.operators.matching import index_both, match_offers, match_within, suiting_kinds
+from swapmeet.operators.offers import OFFER_FIELDS, match_fields, with_invalid_pattern
 from swapmeet.operators.records import announcements, decode_rows
 from swapmeet.schemas import MATCH_GUIDS, OFFER, PLAIN_MATCH
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
-from swapmeet.sources.topics import FolderTopic
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
+from swapmeet.sources.topics import FolderTopic, topic_at
 from swapmeet.workspace import materialize, materialize_counted, output_folder, side_by_side
 
-STANDARD_STATEMENT = """
-    SELECT e.offerGuid AS streamOfferGuid, e.userId AS streamUserId, e.give AS streamGive, e.take AS streamTake,
-           o.offer_guid AS dbOfferGuid, o.user_id AS dbUserId, o.give AS dbGive, o.take AS dbTake
-    FROM offer_events e
-    JOIN suiting_texts s ON s.streamGive = e.give AND s.streamTake = e.take
-    JOIN db_offers o ON o.give = s.dbGive AND o.take = s.dbTake
-"""
 
+def match_enriched(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List the matches that the matcher would publish for the whole offer topic, without publishing any.
 
-def match_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matches, with both users' contacts, that the matcher would publish for the whole offer topic."""
-    data = Dataset(spark, data_dir)
-    arrivals = materialize(decode_rows(data.offer_topic.read(spark), OFFER))
-    return with_both_contacts(find_matches(arrivals, data.offers.scan(spark)), data.users.scan(spark))
+    Returns the 14 match fields, both users' contacts included.
+    """
+    data = Dataset(spark, inputs)
+    arrivals = materialize(decode_rows(data.offer_topic.read(spark), OFFER).select(*OFFER.names))
+    matches = match_offers(arrivals, data.offers.scan(spark)).select(*match_fields())
+    return with_both_contacts(matches, data.users.scan(spark))
 
 
-def match_offers_by_sql(spark: SparkSession, data_dir: str, statement: str = STANDARD_STATEMENT) -> DataFrame:
-    """Run a SQL statement, by default the two-way match, over ``offer_events``, ``db_offers`` and ``db_users``.
+def match_whole_store(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Match all stored offers with each other, for a first load or a full rebuild.
 
-    A fourth view, ``suiting_texts``, lists the combinations of ``streamGive, streamTake, dbGive,
-    dbTake`` that match, so that a statement can pair offers with equi-joins. It is computed only
-    for statements that mention it.
+    Returns the table ``pairs``: each pair of different documents once, the smaller as ``a``, with
+    their guids and users. Offers with an invalid pattern are kept in ``rejected_offers``.
     """
-    data = Dataset(spark, data_dir)
-    events, offers = materialize(decode_rows(data.offer_topic.read(spark), OFFER)), data.offers.scan(spark)
-    events.createOrReplaceTempView("offer_events")
-    offers.createOrReplaceTempView("db_offers")
-    data.users.scan(spark).createOrReplaceTempView("db_users")
-    if "suiting_texts" in statement.lower():
-        pairs = match_offers(events.select("give", "take").distinct(), offers.select("give", "take").distinct())
-        texts = pairs.select("a.*", "b.*").toDF("streamGive", "streamTake", "dbGive", "dbTake")
-        texts.createOrReplaceTempView("suiting_texts")
-    return spark.sql(statement)
-
-
-def match_whole_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every pair of stored offers that suit each other, for a first load or a full rebuild."""
-    offers, output = Dataset(spark, data_dir).offers.scan(spark), output_folder(spark, output)
+    offers = Dataset(spark, inputs).offers.scan(spark)
+    output = output_folder(spark, output)
 
     def write_pairs() -> DataFrame:
         pairs = match_within(offers.drop("updated_at"), "doc_id").select(
@@ -65,40 +47,60 @@ def match_whole_store(spark: SparkSession, data_dir: str, output: str | None = N
         )
         return replace_table(pairs, f"{output}/pairs")
 
-    pairs, _ = side_by_side(spark, write_pairs, lambda: replace_table(with_invalid_pattern(offers), f"{output}/rejected_offers"))
+    def write_rejects() -> DataFrame:
+        return replace_table(with_invalid_pattern(offers), f"{output}/rejected_offers")
+
+    pairs, _ = side_by_side(spark, write_pairs, write_rejects)
     return pairs
 
 
-def backfill_missed_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find the pairs of offers that match but were never announced, and publish each one once."""
-    data, guids = Dataset(spark, data_dir), MATCH_GUIDS.names
-    arrivals = materialize(decode_rows(data.offer_topic.read(spark), OFFER).dropna(subset="offerGuid"))
-    matches = match_offers(arrivals, data.offers.scan(spark).dropna(subset="offer_guid"))
-    first = F.min(F.struct("first_ts", *PLAIN_MATCH.names)).alias("first")
-    due = matches.select(F.col("a.ts").alias("first_ts"), *match_fields()).groupBy(*guids).agg(first).select("first.*")
+def backfill_missed_matches(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """After an outage, publish the matches that the offer topic should have produced but nobody announced.
 
+    A pair of guids counts as announced if the match topic or the archive names it in either order.
+    One message per missed pair goes to ``topic``, by default ``match_topic`` in the output folder,
+    unless it is there already. Returns both guids and the time at which the match was first due.
+    """
+    data, guids = Dataset(spark, inputs), MATCH_GUIDS.names
     unordered = {"low": F.least(*guids), "high": F.greatest(*guids)}
     history = announcements(data.archive_lines(), data.match_topic.read(spark), MATCH_GUIDS)
     announced = history.dropna(subset=guids).withColumns(unordered).select(*unordered).distinct()
-    missed = materialize(due.withColumns(unordered).join(announced, list(unordered), "anti").drop(*unordered))
+    missed = materialize(_due_matches(data).withColumns(unordered).join(announced, list(unordered), "anti"))
 
-    topic = FolderTopic(f"{output_folder(spark, output)}/match_topic").create(spark)
-    unpublished = missed.join(decode_rows(topic.read(spark), MATCH_GUIDS), guids, "anti")
-    topic.publish(unpublished.select(encode_json(PLAIN_MATCH).alias("payload")))
+    sink = topic_at(topic) if topic else FolderTopic(f"{output_folder(spark, output)}/match_topic")
+    published = decode_rows(sink.create(spark).read(spark), MATCH_GUIDS).select(*guids).distinct()
+    sink.publish(missed.join(published, guids, "anti").select(encode_json(PLAIN_MATCH).alias("payload")))
     return missed.select(*guids, "first_ts")
 
 
-def estimate_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many matches a replay of the offer topic would publish, without building any of them.
+def estimate_match_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Tell how many matches a replay of the offer topic would publish, before paying for the run and the mails.
 
-    The number comes from multiplying the copies of texts that suit each other. A sample would be
-    cheaper, but a few offers can cause most of the matches, and a sample would miss them.
+    Returns one row with the sizes of both inputs and the ``estimated_matches``. That number comes
+    from multiplying the copies of texts that suit each other, so no match is built. A sample would
+    be cheaper, but a few offers can cause most of the matches, and a sample would miss them.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     arrivals, topic_rows = materialize_counted(decode_rows(data.offer_topic.read(spark), OFFER).select("give", "take"))
     stored = data.offers.scan(spark)
-    return with_match_count(arrivals, stored).agg(
+    return suiting_kinds(*index_both(arrivals, stored)).agg(
         F.lit(topic_rows).cast("long").alias("topic_rows"),
         F.lit(stored.count()).cast("long").alias("stored_rows"),
-        F.coalesce(F.sum("matches"), F.lit(0)).alias("estimated_matches"),
+        F.coalesce(F.sum(F.col("a.copies") * F.col("b.copies")), F.lit(0)).alias("estimated_matches"),
+    )
+
+
+def _due_matches(data: Dataset) -> DataFrame:
+    """The earliest match, with its ``first_ts``, of each pair of an arriving guid and a stored one."""
+    posts = decode_rows(data.offer_topic.read(data.spark), OFFER).dropna(subset="offerGuid")
+    arrivals = materialize(posts.groupBy(*OFFER.names).agg(F.min("ts").alias("ts")))
+    stored = data.offers.scan(data.spark).select(*OFFER_FIELDS).dropna(subset="offer_guid")
+    return (
+        match_offers(arrivals, stored)
+        .select(F.col("a.ts").alias("first_ts"), *match_fields())
+        .groupBy(*MATCH_GUIDS.names)
+        .agg(F.min(F.struct("first_ts", *PLAIN_MATCH.names)).alias("earliest"))
+        .select("earliest.*")
     )

@@ -1,103 +1,108 @@
 """Matching while the store changes through new and edited offers."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.times import MINUTE, slot
-from swapmeet.operators.joins import join_summary
-from swapmeet.operators.matching import match_offers, match_within
-from swapmeet.operators.offers import in_store_spelling, is_storable, latest_edits
-from swapmeet.operators.ordered import with_following
-from swapmeet.operators.records import decode_records, decode_rows, latest
+from swapmeet.operators.matching import Pairing, match_offers, match_within
+from swapmeet.operators.offers import OFFER_FIELDS, in_store_spelling, is_storable, latest_edits
+from swapmeet.operators.ordered import with_preceding
+from swapmeet.operators.records import decode_records, decode_rows
 from swapmeet.schemas import OFFER, RECORD_ORDER
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import MergeTable
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.tables.standing_matches import PAIR_KEY, StandingMatches
 from swapmeet.workspace import materialize, output_folder
 
-_OFFER = ["offer_guid", "user_id", "give", "take"]
-_PAIR = ["guid_a", "guid_b"]
+_VERSION = ["offer_guid", "give", "take"]
 
 
-def match_and_upsert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_and_upsert_replay(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Replay the offer topic so that each record meets the store as it stood then, earlier records included.
 
-    Nothing runs in sequence: every version of an offer gets the stretch of the topic during which
-    it stood, and a record matches the versions whose stretch contains it.
+    In order of time, a record is matched against all entries but those of its own guid, and then,
+    if it has a guid and a real user, replaces them. Returns one row per record and matching entry.
+
+    Nothing runs in sequence. Records are matched with everything that any guid ever said, and a
+    match is kept if that is what the guid said at the record's time.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     decoded = in_store_spelling(decode_records(data.offer_topic.read(spark), OFFER))
-    records = materialize(decoded.select(*_OFFER, F.struct(*RECORD_ORDER).alias("position")))
-
-    edits, position = records.where(is_storable()), F.col("position")
-    edited = with_following(edits, ["offer_guid"], slot("position.ts", 10 * MINUTE), ["position"], until=(F.min, position))
-    first_edits = edits.groupBy("offer_guid").agg(F.min(position).alias("until"))
-    original = join_summary(data.offers.scan(spark).select(*_OFFER), first_edits, ["offer_guid"], "left")
-    versions = materialize(edited.unionByName(original, allowMissingColumns=True))
+    records = materialize(decoded.select(*OFFER_FIELDS, F.struct(*RECORD_ORDER).alias("position")))
+    edits = records.where(is_storable())
+
+    stored = data.offers.scan(spark).select(*OFFER_FIELDS, F.lit(False).alias("edited"))
+    entries = stored.union(edits.select(*OFFER_FIELDS, F.lit(True)).distinct())
+    matches = materialize(
+        match_offers(records, entries)
+        .where(F.coalesce(F.col("a.offer_guid") != F.col("b.offer_guid"), F.lit(True)))
+        .select("a.position", F.col("a.offer_guid").alias("streamOfferGuid"), "b.*")
+    )
 
-    begun = F.col("b.position").isNull() | (F.col("b.position") < F.col("a.position"))
-    standing = F.col("b.until").isNull() | (F.col("a.position") < F.col("b.until"))
-    another_offer = F.coalesce(F.col("a.offer_guid") != F.col("b.offer_guid"), F.lit(True))
+    stands = F.when(F.col("edited"), F.col("last_edit.content") == _content()).otherwise(F.col("last_edit").isNull())
     return (
-        match_offers(records, versions)
-        .where(begun & standing & another_offer)
+        _with_last_edit(matches, edits)
+        .where(stands)
         .select(
-            "a.position.msg_partition",
-            "a.position.msg_offset",
-            F.col("a.offer_guid").alias("streamOfferGuid"),
-            F.col("b.offer_guid").alias("dbOfferGuid"),
-            F.col("b.user_id").alias("dbUserId"),
-            F.col("b.give").alias("dbGive"),
-            F.col("b.take").alias("dbTake"),
+            "position.msg_partition",
+            "position.msg_offset",
+            "streamOfferGuid",
+            F.col("offer_guid").alias("dbOfferGuid"),
+            F.col("user_id").alias("dbUserId"),
+            F.col("give").alias("dbGive"),
+            F.col("take").alias("dbTake"),
         )
     )
 
 
-def match_changes_after_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the pairs ``gained`` and ``lost`` through the topic's edits, and merge them into the standing matches."""
-    data, version = Dataset(spark, data_dir), ["offer_guid", "give", "take"]
-    edits = materialize(latest_edits(decode_rows(data.offer_topic.read(spark), OFFER)).select(*version))
-    stored = data.offers.scan(spark).where(is_storable())
-    marked = stored.join(edits.select("offer_guid", F.lit(True).alias("edited")), "offer_guid", "left")
+def match_changes_after_upserts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """List the matches gained and lost through the topic's edits, and merge them into the standing matches.
 
-    # Both states are matched in one go, so an offer that did not change is looked at once.
-    versions = materialize(
-        marked.select(*version, F.lit(True).alias("before"), F.col("edited").isNull().alias("after"))
-        .union(edits.select(*version, F.lit(False), F.lit(True)))
-        .groupBy(*version)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    )
-    guids = ["a.offer_guid", "b.offer_guid"]
+    Compares the pairs of guids that match in the store with those that match once every guid holds
+    its latest record. Returns ``guid_a < guid_b`` and the ``outcome``, "gained" or "lost".
+    """
+    paired_in = [F.max(F.col("a")[state] & F.col("b")[state]).alias(state) for state in ("before", "after")]
     pairs = materialize(
-        match_within(versions.withColumn("version", F.struct(*version)), "version")
-        .groupBy(F.least(*guids).alias("guid_a"), F.greatest(*guids).alias("guid_b"))
-        .agg(*[F.max(F.col("a")[state] & F.col("b")[state]).alias(state) for state in ("before", "after")])
-        .where(F.col("guid_a") != F.col("guid_b"))
+        match_within(_versions(Dataset(spark, inputs)), "offer_guid", Pairing(different=("offer_guid",)))
+        .groupBy(F.col("a.offer_guid").alias("guid_a"), F.col("b.offer_guid").alias("guid_b"))
+        .agg(*paired_in)
     )
     changes = pairs.where(F.col("before") != F.col("after"))
 
     standing = StandingMatches(spark, output_folder(spark, output))
     standing.seed(pairs.where("before"))
     standing.apply(changes.withColumnRenamed("after", "stands"))
-    return changes.select(*_PAIR, F.when(F.col("after"), "gained").otherwise("lost").alias("outcome"))
+    return changes.select(*PAIR_KEY, F.when(F.col("after"), "gained").otherwise("lost").alias("outcome"))
+
 
+def _content() -> Column:
+    return F.struct("user_id", "give", "take")
 
-class StandingMatches:
-    """The table of pairs ``guid_a, guid_b`` whose offers suit each other now."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = "guid_a string, guid_b string, stands boolean, batch_id long"
-        self._table = MergeTable(spark, f"{folder}/standing", schema, partial(latest, keys=_PAIR, order=["batch_id"]))
+def _with_last_edit(matches: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add the ``last_edit`` of each match's ``offer_guid`` before its ``position``, by putting both on one timeline."""
+    edit = F.struct("position", _content().alias("content")).alias("edit")
+    timeline = matches.unionByName(edits.select("offer_guid", "position", edit), allowMissingColumns=True)
+    looking_back = with_preceding(
+        timeline,
+        keys=["offer_guid"],
+        block=slot("position.ts", 10 * MINUTE),
+        order=["position"],
+        last_edit=(F.max, F.col("edit")),
+    )
+    return looking_back.where(F.col("edit").isNull())
 
-    def seed(self, pairs: DataFrame) -> None:
-        """Load the first pairs, unless the table has been started already."""
-        if self._table.next_batch_id() == 0:
-            self.apply(pairs.withColumn("stands", F.lit(True)))
 
-    def apply(self, changes: DataFrame) -> None:
-        """Add or withdraw pairs, according to their flag ``stands``."""
-        self._table.merge(changes.withColumn("batch_id", F.lit(self._table.next_batch_id()).cast("long")))
+def _versions(data: Dataset) -> DataFrame:
+    """The distinct versions of all guids, flagged by whether they stand ``before`` and ``after`` the edits.
 
-    def read(self) -> DataFrame:
-        return self._table.read().where("stands").select(*_PAIR)
+    Both states are matched in one go, so an offer that did not change is looked at once.
+    """
+    edits = materialize(latest_edits(decode_rows(data.offer_topic.read(data.spark), OFFER)).select(*_VERSION))
+    edited_guids = edits.select("offer_guid", F.lit(True).alias("edited"))
+    stored = data.offers.scan(data.spark).where(is_storable()).join(edited_guids, "offer_guid", "left")
+    return materialize(
+        stored.select(*_VERSION, F.lit(True).alias("before"), F.col("edited").isNull().alias("after"))
+        .union(edits.select(*_VERSION, F.lit(False), F.lit(True)))
+        .groupBy(*_VERSION)
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    )

@@ -9,38 +9,43 @@ from swapmeet.operators.market import market_terms
 from swapmeet.operators.offers import in_store_spelling
 from swapmeet.operators.records import decode_records
 from swapmeet.schemas import OFFER
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
 from swapmeet.workspace import materialize, output_folder, side_by_side
 
 
-def accepted_term_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the table of which distinct takes accept which distinct gives, from which all matches follow."""
-    market, output = market_terms(_pooled_offers(Dataset(spark, data_dir))), output_folder(spark, output)
+def accepted_term_pairs(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Build the table of which distinct takes accept which distinct gives, from which all matches follow.
+
+    Returns the table ``pairs`` of ``take, give``. Invalid takes are listed in ``rejected_patterns``.
+    """
+    terms = market_terms(_pooled_offers(Dataset(spark, inputs)))
+    output = output_folder(spark, output)
     pairs, _ = side_by_side(
         spark,
-        lambda: replace_table(market.pairs.select("take", "give"), f"{output}/pairs"),
-        lambda: replace_table(market.takes.where(~F.col("valid")).select("take"), f"{output}/rejected_patterns"),
+        lambda: replace_table(terms.pairs.select("take", "give"), f"{output}/pairs"),
+        lambda: replace_table(terms.takes.where(~F.col("valid")).select("take"), f"{output}/rejected_patterns"),
     )
     return pairs
 
 
 def screen_runaway_patterns(
-    spark: SparkSession, data_dir: str, output: str | None = None, step_budget: float = 1e9, min_length: int = 2000
+    spark: SparkSession, inputs: Inputs, output: str | None = None, step_budget: float = 1e9, min_length: int = 2000
 ) -> DataFrame:
     """Quarantine the valid patterns that could stall or crash matching, without running any of them.
 
     Returns every distinct valid take with its offers and users, the steps that it may need on a
     text as long as the longest give (``min_length`` at least), and the ``hazard`` for which it is
-    quarantined, if any. The quarantine table can be given to the matcher as its blocked takes.
+    quarantined, if any. The table ``quarantine`` can be given to the matcher as its blocked takes.
     """
-    offers, take = _pooled_offers(Dataset(spark, data_dir)), F.col("take")
-    length = max(offers.agg(F.max(F.length("give"))).first()[0] or 0, min_length)
-    patterns = offers.groupBy("take").agg(F.count("*").alias("offers"), F.count_distinct("user_id").alias("users"))
+    offers, take = _pooled_offers(Dataset(spark, inputs)), F.col("take")
+    text_length = max(offers.agg(F.max(F.length("give"))).first()[0] or 0, min_length)
     over_budget = F.when(F.col("worst_case_steps") > step_budget, "too_many_steps")
     screened = materialize(
-        patterns.where(is_valid(take))
-        .withColumn("worst_case_steps", worst_case_steps(take, length))
+        offers.groupBy("take")
+        .agg(F.count("*").alias("offers"), F.count_distinct("user_id").alias("users"))
+        .where(is_valid(take))
+        .withColumn("worst_case_steps", worst_case_steps(take, text_length))
         .withColumn("hazard", F.coalesce(hazard(take), over_budget))
         .withColumn("quarantined", F.col("hazard").isNotNull())
     )

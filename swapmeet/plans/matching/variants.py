@@ -6,31 +6,30 @@ from pyspark.sql import functions as F
 from swapmeet.functions.patterns import ignoring_case
 from swapmeet.functions.text import tidy_spaces
 from swapmeet.operators.joins import join_summary
-from swapmeet.operators.matching import match_offers
+from swapmeet.operators.matching import Pairing, index_both, match_offers, suiting_kinds
 from swapmeet.operators.ordered import first_rows
 from swapmeet.operators.records import decode_records
 from swapmeet.schemas import OFFER, RECORD_KEY
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize, materialize_all
 
+_TEXTS = ["give", "take"]
+_STORED_TEXTS = ["db_give", "db_take"]
 
-def match_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match regardless of letter case and stray white space, and mark the pairs that also match strictly."""
 
-    def in_both_readings(offers: DataFrame) -> DataFrame:
-        give, take = F.col("give"), F.col("take")
-        strict = F.struct(F.lit(True).alias("strict"), give, take)
-        lenient = F.struct(F.lit(False).alias("strict"), tidy_spaces(give).alias("give"), ignoring_case(take).alias("take"))
-        return offers.select(*offers.drop("give", "take").columns, F.inline(F.array(strict, lenient)))
+def match_ignoring_case(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Match regardless of letter case and stray white space, and show which pairs the strict rule misses.
 
-    data = Dataset(spark, data_dir)
+    Returns one row per record of the offer topic and stored offer that match in either way, with
+    both guids and whether they match by the ``strict`` rule.
+    """
+    data = Dataset(spark, inputs)
     arrivals, stored = materialize_all(
-        in_both_readings(decode_records(data.offer_topic.read(spark), OFFER).drop("ts", "userId")),
-        in_both_readings(data.offers.scan(spark).drop("updated_at", "user_id")),
+        _in_both_readings(decode_records(data.offer_topic.read(spark), OFFER), *RECORD_KEY, "offerGuid"),
+        _in_both_readings(data.offers.scan(spark), "doc_id", "offer_guid"),
     )
-    # Tidying can also break a match, for a pattern that asks for the stray space, so both readings are needed.
     return (
-        match_offers(arrivals, stored, on=["strict"])
+        match_offers(arrivals, stored, Pairing(same=("strict",)))
         .groupBy(
             "a.msg_partition",
             "a.msg_offset",
@@ -42,39 +41,56 @@ def match_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_matches_per_offer(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
-    """Give each arriving offer its freshest matches from other users, and the number that it has in all.
+def top_matches_per_offer(spark: SparkSession, inputs: Inputs, keep: int = 3) -> DataFrame:
+    """Give each arriving offer its freshest matches from other users, with the total found.
 
-    Texts are matched before copies are looked at, so the matches that are cut are only counted.
+    Returns up to ``keep`` rows per record of a real user: the ``match_rank``, the stored offer, and
+    the number of ``candidates`` before the cut. Texts are matched before copies are looked at, so
+    the matches that are cut are only counted and never listed.
     """
-    data, texts, stored_texts = Dataset(spark, data_dir), ["give", "take"], ["db_give", "db_take"]
+    data = Dataset(spark, inputs)
     records = materialize(decode_records(data.offer_topic.read(spark), OFFER).where(F.col("userId") > 0))
     stored = data.offers.scan(spark)
-    suiting = match_offers(records.select(*texts).distinct(), stored.select(*texts).distinct())
-    suiting = materialize(suiting.select("a.*", "b.*").toDF(*texts, *stored_texts))
-    offered = stored.withColumnsRenamed(dict(zip(texts, stored_texts))).join(suiting, stored_texts, "semi")
-    offered = materialize(offered)
-
-    owned = join_summary(suiting, offered.groupBy(*stored_texts).count(), stored_texts)
-    totals = owned.groupBy(*texts).agg(F.sum("count").alias("all_matches"))
-    askers = records.select(*texts, F.col("userId")).distinct()
-    holdings = offered.groupBy(*stored_texts, F.col("user_id").alias("userId")).count()
-    own = askers.join(suiting, texts).join(holdings, [*stored_texts, "userId"])
-    own = own.groupBy(*texts, "userId").agg(F.sum("count").alias("own_matches"))
-    counted = join_summary(join_summary(records, totals, texts), own, [*texts, "userId"], "left")
-    counted = counted.withColumn("candidates", F.col("all_matches") - F.coalesce("own_matches", F.lit(0)))
-
-    finalists = _shortlist(suiting.join(_shortlist(offered, stored_texts, keep), stored_texts), texts, keep)
-    others = join_summary(counted, finalists, texts).where(F.col("user_id") != F.col("userId"))
-    best = first_rows(others, RECORD_KEY, _freshest_first(), keep, "match_rank")
+    kinds = suiting_kinds(*index_both(records, stored))
+    suiting = kinds.select("a.give", "a.take", F.col("b.give").alias("db_give"), F.col("b.take").alias("db_take"))
+    renamed = stored.withColumnsRenamed(dict(zip(_TEXTS, _STORED_TEXTS)))
+    offered = materialize(join_summary(renamed, suiting.select(*_STORED_TEXTS).distinct(), _STORED_TEXTS, "semi"))
+
+    per_stored_text = _shortlist(offered, _STORED_TEXTS, keep)
+    finalists = _shortlist(join_summary(suiting, per_stored_text, _STORED_TEXTS), _TEXTS, keep)
+    counted = _with_candidate_count(records, suiting, offered)
+    from_others = join_summary(counted, finalists, _TEXTS).where(F.col("user_id") != F.col("userId"))
+    best = first_rows(from_others, RECORD_KEY, _freshest_first(), keep, "match_rank")
     return best.select(*RECORD_KEY, "match_rank", "doc_id", "offer_guid", "user_id", "candidates")
 
 
-def _freshest_first() -> list[Column]:
-    return [F.desc_nulls_last("updated_at"), F.asc("doc_id")]
+def _in_both_readings(offers: DataFrame, *identity: str) -> DataFrame:
+    """Each offer as it is and made lenient. Tidying can also break a match, for a pattern that wants a stray space."""
+    give, take = F.col("give"), F.col("take")
+    strict = F.struct(F.lit(True).alias("strict"), give, take)
+    lenient = F.struct(F.lit(False).alias("strict"), tidy_spaces(give).alias("give"), ignoring_case(take).alias("take"))
+    return offers.select(*identity, F.inline(F.array(strict, lenient)))
+
+
+def _with_candidate_count(records: DataFrame, suiting: DataFrame, offered: DataFrame) -> DataFrame:
+    """Add ``candidates``: all stored offers that suit a record's texts, less those of its own user."""
+    copies = offered.groupBy(*_STORED_TEXTS).count()
+    in_all = join_summary(suiting, copies, _STORED_TEXTS).groupBy(*_TEXTS).agg(F.sum("count").alias("in_all"))
+
+    asker = [*_TEXTS, "userId"]
+    holdings = offered.groupBy(*_STORED_TEXTS, F.col("user_id").alias("userId")).count()
+    asked_for = records.select(*asker).distinct().join(suiting, _TEXTS)
+    own = join_summary(asked_for, holdings, [*_STORED_TEXTS, "userId"]).groupBy(*asker).agg(F.sum("count").alias("own"))
+
+    counted = join_summary(join_summary(records, in_all, _TEXTS), own, asker, "left")
+    return counted.withColumn("candidates", F.col("in_all") - F.coalesce("own", F.lit(0)))
 
 
 def _shortlist(offers: DataFrame, keys: list[str], keep: int) -> DataFrame:
     """Enough offers per key to hold the freshest ``keep``, whichever one user is left out."""
     per_user = first_rows(offers, [*keys, "user_id"], _freshest_first(), keep, "rank")
     return first_rows(per_user, keys, _freshest_first(), 2 * keep, "rank").drop("rank")
+
+
+def _freshest_first() -> list[Column]:
+    return [F.desc_nulls_last("updated_at"), F.asc("doc_id")]

@@ -4,44 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.schemas import EVENT
+from swapmeet.sources.addresses import split_address
 from swapmeet.sources.archive import Archive
-from swapmeet.sources.dataset import Dataset
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.sources.topics import stream_parquet
 from swapmeet.streaming.archiver import start_archiver
 from swapmeet.streaming.counter import INCREMENTED, start_incrementer
 from swapmeet.streaming.notifier import Notifier, OncePerPairNotifier
-from swapmeet.streaming.runner import RunSettings, drain, run_until_done
+from swapmeet.streaming.runner import RunSettings, run_until_done
 from swapmeet.workspace import output_folder
 
 
-def archive_match_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append every announced match to a folder of JSON lines, and return that archive."""
+def archive_match_stream(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Append every announced match to a folder of JSON lines, exactly once.
+
+    Each row of the match topic becomes one line of ``archive``, a repeated one too, and an
+    unreadable one becomes ``{}``. Returns the archive's 14 match fields.
+    """
     output = output_folder(spark, output)
-    return _archived(Dataset(spark, data_dir), Archive(f"{output}/archive"), output)
+    return _archived(Dataset(spark, inputs), Archive(f"{output}/archive"), output)
+
 
+def archive_match_stream_by_day(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Archive announced matches as Parquet in day folders, so that a range of dates can be read alone.
 
-def archive_match_stream_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append every announced match to Parquet folders by year, month and day, and return that archive."""
+    A row goes to the UTC day of its own time, however late it arrives. Returns ``year``, ``month``,
+    ``day`` and the 14 match fields.
+    """
     output = output_folder(spark, output)
-    return _archived(Dataset(spark, data_dir), Archive(f"{output}/archive", "parquet", by_day=True), output)
+    return _archived(Dataset(spark, inputs), Archive(f"{output}/archive", "parquet", by_day=True), output)
 
 
-def notify_match_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Queue a mail to both sides of every announced match, and return the outbox."""
-    output = output_folder(spark, output)
-    return drain(Notifier(spark, output), output, Dataset(spark, data_dir).match_topic)
+def notify_match_stream(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Queue a mail to both sides of every announced match.
 
+    Returns the ``outbox``: both guids, the side, its recipient, the subject and the body. Mails whose
+    side has no address are kept in ``rejected_mails``. Nothing is sent.
+    """
+    return Notifier(spark, output_folder(spark, output)).drain(Dataset(spark, inputs).match_topic)
+
+
+def notify_each_pair_once(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Tell each recipient about a pair of offers only once, however often the pair is announced.
+
+    The first announcement puts a mail in ``outbox``. Returns one row per recipient, own offer and
+    partner's offer, with the time of the earliest announcement and the number of mails ``suppressed``.
+    """
+    return OncePerPairNotifier(spark, output_folder(spark, output)).drain(Dataset(spark, inputs).match_topic)
 
-def notify_each_pair_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Queue one mail per recipient and pair of offers, and return how many repeats each one spared."""
-    output = output_folder(spark, output)
-    return drain(OncePerPairNotifier(spark, output), output, Dataset(spark, data_dir).match_topic)
 
+def increment_counter_stream(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Check that streaming works: read a counter and add one to each value.
 
-def increment_counter_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the ids of the ``events`` table as a counter, and return each with its successor."""
+    The ids of the ``events`` table stand in for a live counter. Returns each row's ``timestamp``,
+    ``value`` and ``result``, which is null where the sum does not fit in 64 bits.
+    """
     output = output_folder(spark, output)
-    events = stream_parquet(spark, Dataset(spark, data_dir).path("events"), EVENT)
+    path, options = split_address(Dataset(spark, inputs).address("events"))
+    events = stream_parquet(spark, path, EVENT, **options)
     counter = events.select(F.col("ts").alias("timestamp"), F.col("event_id").alias("value"))
     run_until_done(start_incrementer(counter, RunSettings.draining(output), f"{output}/incremented"))
     return spark.read.schema(INCREMENTED).parquet(f"{output}/incremented")

@@ -5,100 +5,125 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.times import instant
 from swapmeet.operators.records import decode_rows
-from swapmeet.operators.users import UsersTable
-from swapmeet.schemas import MATCH, OFFER_WITH_CONTACT, PLAIN_MATCH, TOPIC_ROW
-from swapmeet.sources.dataset import Dataset
+from swapmeet.schemas import MATCH, OFFER_WITH_CONTACT, TOPIC_ROW
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import AppendTable
 from swapmeet.sources.store import Store
-from swapmeet.sources.tables import AppendTable
 from swapmeet.sources.topics import FolderTopic
 from swapmeet.streaming.chain import Chain
 from swapmeet.streaming.enricher import start_enricher
-from swapmeet.streaming.matcher import start_matcher
-from swapmeet.streaming.runner import RunSettings, drain, run_until_done
+from swapmeet.streaming.matcher import Matcher, SnapshotMatcher
+from swapmeet.streaming.runner import RunSettings, run_until_done
 from swapmeet.streaming.timed_matchers import FreshOfferMatcher, RecentOfferMatcher
+from swapmeet.tables.users import UsersTable
 from swapmeet.workspace import output_folder
 
 
-def match_offer_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match the offer topic against the current store, and return the published matches with contacts."""
-    data = Dataset(spark, data_dir)
-    return _published_matches(data, Store(data.offers.scan, data.users.scan), output)
+def match_offer_stream(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Match each streamed offer with every stored offer that suits both sides, and publish the matches.
 
+    The store is read afresh for every batch, and both users' contacts are added. Users can match
+    themselves, and repeated rows or user ids repeat the match. Offers with an invalid pattern are
+    kept in ``rejected_offers``. Returns the messages published to ``match_topic``, decoded.
+    """
+    data = Dataset(spark, inputs)
+    store = Store(data.offers.scan, data.users.scan)
+    return Matcher(spark, output_folder(spark, output), store).drain(data.offer_topic)
 
-def match_offer_stream_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match the offer topic against the store as it was at the start, and return the published matches."""
-    data = Dataset(spark, data_dir)
-    return _published_matches(data, Store(data.offers.scan, data.users.scan).snapshot(spark), output)
 
+def match_offer_stream_snapshot(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Match streamed offers against the store as it was at the start.
 
-def match_offer_stream_plain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match the offer topic against the store, and return the published matches without contacts."""
-    data = Dataset(spark, data_dir)
-    return _published_matches(data, Store(data.offers.scan), output)
+    Like ``match_offer_stream``, but the store is copied and indexed once, so batches are cheaper and
+    later writes to the store never show.
+    """
+    data = Dataset(spark, inputs)
+    store = Store(data.offers.scan, data.users.scan)
+    return SnapshotMatcher(spark, output_folder(spark, output), store).drain(data.offer_topic)
+
+
+def match_offer_stream_plain(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Match streamed offers against the store, and publish the matches without contacts.
+
+    Like ``match_offer_stream``, but a message has only the four fields of each of its two offers.
+    """
+    data = Dataset(spark, inputs)
+    return Matcher(spark, output_folder(spark, output), Store(data.offers.scan)).drain(data.offer_topic)
 
 
 def match_stream_changing_users(
-    spark: SparkSession, data_dir: str, output: str | None = None, change_time: str = "2024-03-15"
+    spark: SparkSession, inputs: Inputs, output: str | None = None, change_time: str = "2024-03-15"
 ) -> DataFrame:
     """Replay the offer topic through one running matcher while the users change under it.
 
-    The offers before ``change_time`` are matched with the stored contacts (``phase`` 1). Then the
-    user changes up to that time are applied to a working copy, and the other offers follow (2).
+    The offers before ``change_time`` are matched with the stored contacts. Then the user changes up
+    to that time are applied to a working copy, and the other offers follow without a restart.
+    Returns the published matches, each with its ``phase``, 1 or 2.
     """
-    data, output, cut = Dataset(spark, data_dir), output_folder(spark, output), instant(change_time)
+    data = Dataset(spark, inputs)
+    output = output_folder(spark, output)
+    offers, cut = data.offer_topic.read(spark), instant(change_time)
     users = UsersTable(spark, f"{output}/users").seed(data.users.read(spark))
-    offers = data.offer_topic.read(spark)
-    feed = AppendTable(spark, f"{output}/offer_topic", TOPIC_ROW)
-    published = AppendTable(spark, f"{output}/match_topic", TOPIC_ROW)
-
-    # Each part of the feed appears at once, so it becomes exactly one batch of the matcher.
-    feed.append(offers.where(F.col("ts") < cut), batch_id=0)
-    store, settings = Store(data.offers.scan, users.scan), RunSettings(f"{output}/checkpoint")
-    source, sink = FolderTopic(feed.path), FolderTopic(published.path)
-    matcher = start_matcher(spark, source, store, sink, f"{output}/rejected_offers", settings)
+    match_topic = FolderTopic(f"{output}/match_topic").create(spark)
+    matcher = Matcher(spark, output, Store(data.offers.scan, users.scan), match_topic)
+
+    # Each part of the replay appears at once, so it becomes exactly one batch of the matcher.
+    replay = AppendTable(spark, f"{output}/offer_topic", TOPIC_ROW)
+    replay.append(offers.where(F.col("ts") < cut), batch_id=0)
+    query = matcher.start(FolderTopic(replay.path), settings=RunSettings(f"{output}/checkpoint"))
     try:
-        matcher.processAllAvailable()
+        query.processAllAvailable()
         users.apply(data.user_changes().where(F.col("changed_at") < cut))
-        feed.append(offers.where(F.col("ts") >= cut), batch_id=1)
-        matcher.processAllAvailable()
+        replay.append(offers.where(F.col("ts") >= cut), batch_id=1)
+        query.processAllAvailable()
     finally:
-        matcher.stop()
-    matches = decode_rows(published.read_with_batch_id(), MATCH)
+        query.stop()
+
+    matches = decode_rows(match_topic.read_published(spark), MATCH)
     return matches.select((F.col("batch_id") + 1).cast("int").alias("phase"), *MATCH.names)
 
 
-def match_archive_notify_chain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run matcher, archiver and notifier, and count per address what was archived, queued and rejected."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    store = Store(data.offers.scan, data.users.scan)
-    chain = Chain(spark, data.offer_topic, store, output, RunSettings.draining(output))
+def match_archive_notify_chain(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Run matcher, archiver and notifier together, and show that every match is both archived and notified.
+
+    Returns per ``recipient``, null included, the sides in the archive and the mails that were queued
+    or rejected. The first number is the sum of the other two unless something was lost.
+    """
+    data = Dataset(spark, inputs)
+    output = output_folder(spark, output)
+    matcher = Matcher(spark, output, Store(data.offers.scan, data.users.scan))
+    chain = Chain(data.offer_topic, matcher, RunSettings.draining(output))
     chain.run()
     return chain.tally()
 
 
-def match_recent_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match each streamed offer only with the stored offers updated since a month before it."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    return drain(RecentOfferMatcher(spark, output, data.offers.scan), output, data.offer_topic)
+def match_recent_offers(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Match each streamed offer only with the stored offers updated since a calendar month before it.
+
+    An offer that was never updated counts as too old. Returns the table ``matches``: the record's
+    place and guid, and the stored offer's document, guid and time.
+    """
+    data = Dataset(spark, inputs)
+    return RecentOfferMatcher(spark, output_folder(spark, output)).drain(data.offer_topic, data.offers.scan)
 
 
-def match_fresh_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match streamed offers of different users with each other when they are posted within a day."""
-    output = output_folder(spark, output)
-    return drain(FreshOfferMatcher(spark, output), output, Dataset(spark, data_dir).offer_topic)
+def match_fresh_offers(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Match streamed offers with each other, without waiting for them to reach the store.
+
+    Returns the table ``pairs``: every two matching records of different real users that were posted
+    at most 24 hours apart, the earlier one as ``a``, and the gap between them.
+    """
+    return FreshOfferMatcher(spark, output_folder(spark, output)).drain(Dataset(spark, inputs).offer_topic)
+
 
+def enrich_offer_stream(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Republish every streamed offer with its owner's contacts.
 
-def enrich_offer_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Republish every streamed offer with its owner's contacts, and return the published messages."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    An offer without a known owner keeps null contacts, and an owner with several documents repeats
+    it. Returns the messages published to ``enriched_topic``, decoded.
+    """
+    data = Dataset(spark, inputs)
+    output = output_folder(spark, output)
     sink = FolderTopic(f"{output}/enriched_topic").create(spark)
     run_until_done(start_enricher(spark, data.offer_topic, data.users.scan, sink, RunSettings.draining(output)))
     return decode_rows(sink.read(spark), OFFER_WITH_CONTACT).select(*OFFER_WITH_CONTACT.names)
-
-
-def _published_matches(data: Dataset, store: Store, output: str | None) -> DataFrame:
-    spark, output = data.spark, output_folder(data.spark, output)
-    sink, rejects = FolderTopic(f"{output}/match_topic").create(spark), f"{output}/rejected_offers"
-    run_until_done(start_matcher(spark, data.offer_topic, store, sink, rejects, RunSettings.draining(output)))
-    schema = MATCH if store.users else PLAIN_MATCH
-    return decode_rows(sink.read(spark), schema).select(*schema.names)

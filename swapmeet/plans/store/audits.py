@@ -8,15 +8,21 @@ from swapmeet.functions.text import mailbox, tidy_spaces
 from swapmeet.operators.graph.components import connected_components
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.records import any_null
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
 from swapmeet.workspace import output_folder
 
 
-def audit_stored_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the stored offers that the matcher would skip, report twice or be unable to notify."""
-    data = Dataset(spark, data_dir)
-    offers = data.offers.read(spark).select(
+def audit_stored_offers(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Find the stored offers that the matcher would skip, report twice or be unable to notify.
+
+    Returns the table ``quarantine``: each faulty document with a flag for a user id that is not
+    real, unknown or held by several users' documents, for a missing or repeated guid, for a missing
+    text and for an invalid pattern.
+    """
+    data = Dataset(spark, inputs)
+    stored = data.offers.read(spark)
+    offers = stored.select(
         "doc_id",
         "user_id",
         "offer_guid",
@@ -24,11 +30,12 @@ def audit_stored_offers(spark: SparkSession, data_dir: str, output: str | None =
         is_invalid(F.col("take")).alias("bad_pattern"),
     )
     owners = data.users.scan(spark).groupBy("user_id").agg(F.count("*").alias("user_documents"))
-    guids = data.offers.read(spark).groupBy("offer_guid").agg(F.count("offer_guid").alias("guid_uses"))
-    known = join_summary(offers, owners, ["user_id"], "left")
-    known = join_summary(known, guids.where(F.col("guid_uses") > 1), ["offer_guid"], "left")
+    guids = stored.groupBy("offer_guid").agg(F.count("offer_guid").alias("guid_uses"))
+    offers = join_summary(offers, owners, ["user_id"], "left")
+    offers = join_summary(offers, guids.where(F.col("guid_uses") > 1), ["offer_guid"], "left")
 
-    real_user, user_documents = F.coalesce(F.col("user_id") > 0, F.lit(False)), F.coalesce("user_documents", F.lit(0))
+    real_user = F.coalesce(F.col("user_id") > 0, F.lit(False))
+    user_documents = F.coalesce("user_documents", F.lit(0))
     flags = {
         "bad_user": ~real_user,
         "unknown_user": real_user & (user_documents == 0),
@@ -38,14 +45,19 @@ def audit_stored_offers(spark: SparkSession, data_dir: str, output: str | None =
         "no_text": F.col("no_text"),
         "bad_pattern": F.col("bad_pattern"),
     }
-    flagged = known.withColumns(flags).select("doc_id", *flags).where(F.greatest(*flags))
+    flagged = offers.withColumns(flags).select("doc_id", *flags).where(F.greatest(*flags))
     return replace_table(flagged, f"{output_folder(spark, output)}/quarantine")
 
 
-def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the user documents that are chained together by shared ids or mailboxes into accounts."""
+def link_duplicate_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Group the user documents that belong to one person, since duplicates multiply matches and mails.
+
+    Documents are linked by a shared user id or mailbox, over chains of any length. Returns the
+    documents of every account that has several, with the account's least user id and its numbers of
+    documents and of user ids.
+    """
     address = F.when(F.col("email").contains("@"), mailbox(F.col("email"))).alias("mailbox")
-    documents = Dataset(spark, data_dir).users.scan(spark).select("doc_id", "user_id", address)
+    documents = Dataset(spark, inputs).users.scan(spark).select("doc_id", "user_id", address)
 
     # Linking each user to the least user of the mailbox connects all of them with one link apiece.
     addressed = documents.dropna(subset="mailbox")
@@ -61,10 +73,14 @@ def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_summary(accounts, sizes.where(F.col("documents") > 1), ["account_id"])
 
 
-def find_reposted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offers that one user has stored more than once, each with the newest copy, which is to be kept."""
+def find_reposted_offers(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the offers that one user has stored more than once, and name the copy to keep.
+
+    Copies have the same user and take, and the same give apart from case and white space. Returns
+    every copy but the newest, with the ``kept_doc_id`` and the number of ``copies`` in all.
+    """
     same_offer = ["user_id", "give", "take"]
-    offers = Dataset(spark, data_dir).offers.scan(spark).dropna(subset=["give", "take"])
+    offers = Dataset(spark, inputs).offers.scan(spark).dropna(subset=["give", "take"])
     tidied = offers.withColumn("give", tidy_spaces(F.lower("give")))
     groups = tidied.groupBy(*same_offer).agg(
         F.max_by("doc_id", F.struct("updated_at", "doc_id")).alias("kept_doc_id"), F.count("*").alias("copies")

@@ -6,20 +6,26 @@ from pyspark.sql.types import StructType
 
 from swapmeet.functions.codec import decode_json
 from swapmeet.operators.joins import join_summary
-from swapmeet.operators.offers import is_storable
-from swapmeet.schemas import CONTACT, LEGACY_DOCUMENT, OFFER, STORED_OFFER, only
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import AppendTable, replace_table
+from swapmeet.operators.offers import OFFER_FIELDS, is_storable
+from swapmeet.schemas import CONTACT, LEGACY_DOCUMENT, MESSAGE_SPELLING, OFFER, STORED_OFFER, extended, only
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import AppendTable, replace_table
 from swapmeet.workspace import materialize, output_folder, side_by_side
 
 _TEXT_FIELDS = {"offer": only(STORED_OFFER, "offer_guid", "give", "take"), "user": CONTACT}
-_EITHER_SPELLING = StructType([*OFFER, *only(STORED_OFFER, "offer_guid", "user_id")])
+_EITHER_SPELLING = extended(OFFER, offer_guid="string", user_id="long")
+_MERGED_OFFER = extended(STORED_OFFER, legacy_doc_id="long")
 
 
-def scan_legacy_documents(spark: SparkSession, data_dir: str, id_field: str = "user_id") -> DataFrame:
-    """Read the older store's offers and users whose ``id_field`` holds an integer above zero."""
-    schema = StructType([field for fields in _TEXT_FIELDS.values() for field in fields]).add(id_field, "long")
-    documents = decode_json(Dataset(spark, data_dir).legacy_documents(), "doc_json", schema)
+def scan_legacy_documents(spark: SparkSession, inputs: Inputs, id_field: str = "user_id") -> DataFrame:
+    """Read the offers and users of the older store.
+
+    Returns the documents whose ``id_field`` holds an integer above zero, with the text fields of
+    their kind and nulls for those of the other kind.
+    """
+    text_fields = StructType([field for fields in _TEXT_FIELDS.values() for field in fields])
+    schema = extended(text_fields, **{id_field: "long"})
+    documents = decode_json(Dataset(spark, inputs).legacy_documents(), "doc_json", schema)
     texts = [
         F.when(F.col("doc_kind") == kind, F.col(name)).alias(name)
         for kind, fields in _TEXT_FIELDS.items()
@@ -28,41 +34,47 @@ def scan_legacy_documents(spark: SparkSession, data_dir: str, id_field: str = "u
     return documents.where(F.col(id_field) > 0).select("doc_id", "doc_kind", F.col(id_field).alias("user_id"), *texts)
 
 
-def migrate_legacy_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the older store's offers to a copy of the collection without overwriting any, and report each outcome.
+def migrate_legacy_offers(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Move the older store's offers into a copy of the current collection, without overwriting anything.
 
-    An offer is ``rejected`` without a guid or a real user, ``present`` if the store has its guid,
-    ``superseded`` by a later document with its guid, or else ``inserted``. Inserted offers have no
-    ``doc_id`` yet and keep their old one as ``legacy_doc_id``.
+    Returns each old offer with its ``outcome``: "rejected" without a guid or a real user, "present"
+    if the store has its guid, "superseded" by a later document with its guid, or else "inserted".
+    Inserted offers are added to the table ``offers``, where they have no ``doc_id`` yet and keep their
+    old one as ``legacy_doc_id``. Rejected ones are kept with their raw text in ``quarantine``.
     """
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    data = Dataset(spark, inputs)
+    output = output_folder(spark, output)
     stored = data.offers.read(spark)
-    merged = AppendTable(spark, f"{output}/offers", StructType(list(STORED_OFFER)).add("legacy_doc_id", "long"))
+    merged = AppendTable(spark, f"{output}/offers", _MERGED_OFFER)
     judged, _ = side_by_side(
         spark,
         lambda: materialize(_judge_legacy_offers(data.legacy_documents(), stored)),
-        lambda: merged.append(stored.to(merged.schema), batch_id=0),
+        lambda: merged.append(stored.to(_MERGED_OFFER), batch_id=0),
     )
 
     inserted = judged.where(F.col("outcome") == "inserted").withColumnRenamed("doc_id", "legacy_doc_id")
+    inserted_earlier = merged.read().dropna(subset="legacy_doc_id")
     rejected = judged.where(F.col("outcome") == "rejected").select(*LEGACY_DOCUMENT.names)
     side_by_side(
         spark,
-        lambda: merged.append(inserted.join(merged.read(), "offer_guid", "anti").to(merged.schema)),
+        lambda: merged.append(inserted.join(inserted_earlier, "offer_guid", "anti").to(_MERGED_OFFER)),
         lambda: replace_table(rejected, f"{output}/quarantine"),
     )
-    return judged.select("doc_id", "offer_guid", "user_id", "give", "take", "outcome")
+    return judged.select("doc_id", *OFFER_FIELDS, "outcome")
 
 
 def _judge_legacy_offers(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    offers = decode_json(documents.where(F.col("doc_kind") == "offer"), "doc_json", _EITHER_SPELLING).withColumns(
-        {"offer_guid": F.coalesce("offerGuid", "offer_guid"), "user_id": F.coalesce("userId", "user_id")}
-    )
+    """The old offers with their ``outcome``, and with their raw text if they are rejected."""
+    newer_name_first = {old: F.coalesce(new, old) for old, new in MESSAGE_SPELLING.items()}
+    raw_offers = documents.where(F.col("doc_kind") == "offer")
+    offers = decode_json(raw_offers, "doc_json", _EITHER_SPELLING).withColumns(newer_name_first)
+
     claims = offers.where(is_storable()).select("offer_guid", "doc_id", F.lit(False).alias("in_store"))
     holders = (
         claims.union(stored.select("offer_guid", F.lit(None), F.lit(True)))
         .groupBy("offer_guid")
         .agg(F.max("doc_id").alias("last_doc_id"), F.max("in_store").alias("in_store"))
+        .dropna(subset="last_doc_id")
     )
     outcome = (
         F.when(~is_storable(), "rejected")
@@ -70,6 +82,6 @@ def _judge_legacy_offers(documents: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("doc_id") < F.col("last_doc_id"), "superseded")
         .otherwise("inserted")
     )
-    judged = join_summary(offers, holders, ["offer_guid"], "left")
     raw_text = F.when(~is_storable(), F.col("doc_json")).alias("doc_json")
-    return judged.select("doc_id", "doc_kind", raw_text, "offer_guid", "user_id", "give", "take", outcome.alias("outcome"))
+    judged = join_summary(offers, holders, ["offer_guid"], "left")
+    return judged.select("doc_id", "doc_kind", raw_text, *OFFER_FIELDS, outcome.alias("outcome"))

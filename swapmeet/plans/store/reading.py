@@ -6,44 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.codec import encode_json
-from swapmeet.schemas import OFFER
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.store import MESSAGE_SPELLING
+from swapmeet.operators.offers import OFFER_FIELDS
+from swapmeet.schemas import MESSAGE_SPELLING, OFFER
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.sources.topics import topic_at
 from swapmeet.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
-def scan_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_offers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the stored offers that the matcher uses: those of users with an id above zero."""
-    return Dataset(spark, data_dir).offers.scan(spark)
+    return Dataset(spark, inputs).offers.scan(spark)
 
 
-def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_users(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the stored users that the matcher uses: those with an id above zero."""
-    return Dataset(spark, data_dir).users.scan(spark)
+    return Dataset(spark, inputs).users.scan(spark)
 
 
-def preview_store(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """Log the schema of both collections and return the first rows of each, in the store's order."""
+def preview_store(spark: SparkSession, inputs: Inputs, rows: int = 20) -> DataFrame:
+    """Show the schema and the first rows of both collections, as the matcher sees them.
+
+    The schemas go to the log. Returns the first ``rows`` documents of each collection in the store's
+    order, with their ``source`` and nulls in the columns of the other collection.
+    """
 
     def preview(source: str, documents: DataFrame) -> DataFrame:
         log.info("schema of %s:\n%s", source, documents.schema.treeString())
         return documents.orderBy("doc_id").limit(rows).withColumn("source", F.lit(source))
 
-    offers = preview("stored_offers", scan_offers(spark, data_dir))
-    users = preview("stored_users", scan_users(spark, data_dir))
+    offers = preview("stored_offers", scan_offers(spark, inputs))
+    users = preview("stored_users", scan_users(spark, inputs))
     both = offers.unionByName(users, allowMissingColumns=True)
     return both.select("source", "doc_id", "user_id", "offer_guid", "give", "take", "email", "fname", "lname")
 
 
-def publish_stored_offers(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def publish_stored_offers(spark: SparkSession, inputs: Inputs, topic: str | None = None) -> DataFrame:
     """Publish the stored offers as messages, to fill a new offer topic or have everything matched again.
 
-    ``topic`` is a Kafka address or a folder. Returns the text of each document's message.
+    ``topic`` is a Kafka address or a folder. Returns each document's id and the text of its message.
     """
-    offers = scan_offers(spark, data_dir).withColumnsRenamed(MESSAGE_SPELLING)
+    offers = scan_offers(spark, inputs).select("doc_id", *OFFER_FIELDS).withColumnsRenamed(MESSAGE_SPELLING)
     messages = offers.select("doc_id", encode_json(OFFER).alias("payload"))
     topic_at(output_folder(spark, topic)).publish(messages)
     return messages

@@ -1,32 +1,31 @@
 """Jobs that keep copies of the collections current."""
 
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from swapmeet.functions.times import instant, month_before, parse_time
-from swapmeet.operators.records import latest
-from swapmeet.operators.users import UsersTable
-from swapmeet.schemas import STORED_OFFER
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.store import Scan
-from swapmeet.sources.tables import AppendTable, MergeTable
-from swapmeet.streaming.runner import drain
+from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.streaming.upserter import OfferUpserter
+from swapmeet.tables.offer_cache import OfferCache
+from swapmeet.tables.users import UsersTable
 from swapmeet.workspace import output_folder
 
 
-def upsert_offer_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the stream of new and edited offers into the offers collection by guid, and return it."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    return drain(OfferUpserter(spark, output, data.offers.scan), output, data.offer_topic)
+def upsert_offer_stream(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Keep the offers collection current by merging the stream of new and edited offers into it.
+
+    Returns one row per guid: its latest record, or else its newest stored document, with the
+    ``origin`` "topic" or "store". Records without a guid or a real user are kept in ``quarantine``.
+    """
+    data = Dataset(spark, inputs)
+    return OfferUpserter(spark, output_folder(spark, output)).drain(data.offer_topic, data.offers.scan)
 
 
-def apply_user_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the inserts, updates and deletes of the change feed into the users collection, and return it."""
-    data = Dataset(spark, data_dir)
+def apply_user_changes(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Bring the users collection up to date from its feed of inserts, updates and deletes.
+
+    Per document the greatest ``change_id`` decides, also across runs. Returns the remaining
+    documents, with ``changed`` set where their values come from the feed.
+    """
+    data = Dataset(spark, inputs)
     users = UsersTable(spark, f"{output_folder(spark, output)}/users").seed(data.users.read(spark))
     users.apply(data.user_changes())
     return users.read()
@@ -34,52 +33,16 @@ def apply_user_changes(spark: SparkSession, data_dir: str, output: str | None =
 
 def refresh_offer_cache(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output: str | None = None,
     poll_times: tuple[str, ...] = ("2024-02-10", "2024-02-20", "2024-03-01"),
 ) -> DataFrame:
-    """Poll the store at the given times to keep a copy of the last month's offers, and return that copy."""
-    cache = OfferCache(spark, output_folder(spark, output), Dataset(spark, data_dir).offers.scan)
+    """Keep a working copy of the last month's offers by fetching only what was updated since the last poll.
+
+    Polls the store as of each of the ``poll_times``, skipping those that an earlier run has done.
+    Returns the copy, each offer with the time of the poll that fetched it.
+    """
+    cache = OfferCache(spark, output_folder(spark, output), Dataset(spark, inputs).offers.scan)
     for time in poll_times:
         cache.poll(time)
     return cache.read()
-
-
-class OfferCache:
-    """The offers updated in the month before the last poll. A poll fetches only what is new since the one before.
-
-    Evicted rows are hidden from readers at once, and dropped from the files when those are next combined.
-    """
-
-    _ROW = StructType(list(STORED_OFFER)).add("fetched_at", "timestamp")
-
-    def __init__(self, spark: SparkSession, folder: str, stored_offers: Scan):
-        self.spark, self.folder, self.stored_offers = spark, folder, stored_offers
-        self._polls = AppendTable(spark, f"{folder}/polls", "time string")
-        self.last_poll = self._polls.read_with_batch_id().agg(F.max_by("time", "batch_id")).first()[0]
-
-    def poll(self, time: str) -> None:
-        """Fetch, merge and evict as of an ISO time. A poll that is not after the last one changes nothing."""
-        if self.last_poll and parse_time(time) <= parse_time(self.last_poll):
-            return
-        now = instant(time)
-        since = instant(self.last_poll) if self.last_poll else month_before(now)
-        fetched = self.stored_offers(self.spark).where((F.col("updated_at") >= since) & (F.col("updated_at") < now))
-        # The time is recorded last: a poll that is interrupted is fetched and merged again.
-        self._copy(now).merge(fetched.withColumn("fetched_at", now))
-        self._polls.append(self.spark.range(1).select(F.lit(time).alias("time")).coalesce(1))
-        self.last_poll = time
-
-    def read(self) -> DataFrame:
-        now = instant(self.last_poll) if self.last_poll else F.lit(None).cast("timestamp")
-        return self._copy(now).read(narrow=partial(self._evict, now=now))
-
-    def _copy(self, now: Column) -> MergeTable:
-        def newest(rows: DataFrame) -> DataFrame:
-            return latest(self._evict(rows, now), ["doc_id"], ["fetched_at"])
-
-        return MergeTable(self.spark, f"{self.folder}/offers", self._ROW, newest)
-
-    @staticmethod
-    def _evict(rows: DataFrame, now: Column) -> DataFrame:
-        return rows.where(F.col("updated_at") >= month_before(now))

@@ -1,7 +1,5 @@
 """What is wrong with the topics: unusable, lost and late records, and fields that the schemas drop."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,28 +7,30 @@ from pyspark.sql.types import StructType
 from swapmeet.functions.codec import decode_json, top_level_fields
 from swapmeet.functions.patterns import is_invalid
 from swapmeet.functions.times import DAY, HOUR, MILLISECOND, floor_div
-from swapmeet.operators.ordered import with_preceding
+from swapmeet.operators.ordered import Running, with_preceding
 from swapmeet.operators.records import TOPIC_SCHEMAS, any_null, decode_rows, distinct_records
 from swapmeet.schemas import OFFER, RECORD_KEY
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
+from swapmeet.sources.topics import DataLossError
 from swapmeet.workspace import materialize, output_folder, side_by_side
 
 _LOG = ["topic", "msg_partition"]
-_OFFSETS_PER_BLOCK = 65_536
-
-
-class DataLossError(RuntimeError):
-    """Records are missing from a topic."""
+_OFFSETS_PER_BLOCK = 16_384
 
 
-def decode_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_offers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every row of the offer topic as the services decode it; unreadable fields are null."""
-    return decode_rows(Dataset(spark, data_dir).offer_topic.read(spark), OFFER)
+    return decode_rows(Dataset(spark, inputs).offer_topic.read(spark), OFFER)
 
 
-def validate_offer_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort the offer records into a typed table and a quarantine, and return each with its verdict."""
+def validate_offer_topic(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Decode the offer topic into a typed table, and quarantine the records that cannot be used.
+
+    Returns each record with the first ``verdict`` that applies: "unreadable", "no_guid", "bad_user",
+    "no_text", "bad_pattern" or "ok". The good ones are written to ``offers`` and the others, with their
+    raw payload, to ``quarantine``.
+    """
     output = output_folder(spark, output)
     verdict = (
         F.when(~F.col("readable"), "unreadable")
@@ -41,9 +41,13 @@ def validate_offer_topic(spark: SparkSession, data_dir: str, output: str | None
         .otherwise("ok")
     )
     ok = F.col("verdict") == "ok"
-    records = decode_json(distinct_records(Dataset(spark, data_dir).offer_topic.read(spark)), "payload", OFFER)
-    judged = records.withColumn("verdict", verdict).withColumn("payload", F.when(~ok, F.col("payload")))
-    judged = materialize(judged.drop("readable"))
+    records = distinct_records(Dataset(spark, inputs).offer_topic.read(spark))
+    judged = materialize(
+        decode_json(records, "payload", OFFER)
+        .withColumn("verdict", verdict)
+        .withColumn("payload", F.when(~ok, F.col("payload")))
+        .drop("readable")
+    )
     offers, quarantine = side_by_side(
         spark,
         lambda: replace_table(judged.where(ok).drop("payload"), f"{output}/offers"),
@@ -52,15 +56,19 @@ def validate_offer_topic(spark: SparkSession, data_dir: str, output: str | None
     return offers.unionByName(quarantine.drop("payload")).select(*RECORD_KEY, *OFFER.names, "verdict")
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str, fail_on_gap: bool = False) -> DataFrame:
-    """List the ranges of offsets that are missing from either topic, or with ``fail_on_gap`` fail on any."""
-    record = F.struct("msg_offset", "ts")
-    neighbours = _along_offsets(_positions(Dataset(spark, data_dir)), before=(F.max, record))
-    gaps = neighbours.where(F.col("before.msg_offset") + 1 < F.col("msg_offset")).select(
+def topic_offset_gaps(spark: SparkSession, inputs: Inputs, fail_on_gap: bool = False) -> DataFrame:
+    """Report the records lost from either topic, which services that tolerate data loss skip silently.
+
+    Returns each range of offsets that is missing inside a partition, with its length and the times
+    of the records on either side. With ``fail_on_gap``, any gap raises a ``DataLossError``.
+    """
+    neighbours = _along_offsets(Dataset(spark, inputs), before=(F.max, F.struct("msg_offset", "ts")))
+    offset, offset_before = F.col("msg_offset"), F.col("before.msg_offset")
+    gaps = neighbours.where(offset_before + 1 < offset).select(
         *_LOG,
-        (F.col("before.msg_offset") + 1).alias("first_missing"),
-        (F.col("msg_offset") - 1).alias("last_missing"),
-        (F.col("msg_offset") - 1 - F.col("before.msg_offset")).alias("missing"),
+        (offset_before + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - 1 - offset_before).alias("missing"),
         F.col("before.ts").alias("ts_before"),
         F.col("ts").alias("ts_after"),
     )
@@ -70,9 +78,14 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str, fail_on_gap: bool = Fa
     return gaps
 
 
-def topic_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per partition how far records lag behind the newest one that arrived before them."""
-    records = _along_offsets(_positions(Dataset(spark, data_dir)), newest=(F.max, F.col("ts")))
+def topic_lateness(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Measure how late records arrive in each partition, to decide how long streaming jobs must wait.
+
+    A record is late by as much as its time lies before that of the newest record ahead of it.
+    Returns per partition its records, those late at all, by over an hour and by over a day, and the
+    greatest lateness.
+    """
+    records = _along_offsets(Dataset(spark, inputs), newest=(F.max, F.col("ts")))
     lateness = F.unix_micros(F.greatest("newest", "ts")) - F.unix_micros("ts")
     return records.groupBy(*_LOG).agg(
         F.count("*").alias("records"),
@@ -83,16 +96,24 @@ def topic_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the field names and JSON types that senders really use, and mark those that the schemas declare."""
-    records = decode_json(distinct_records(_both_topics(Dataset(spark, data_dir))), "payload", StructType())
-    members = records.where("readable").select("topic", "ts", top_level_fields(F.col("payload").cast("string")).alias("all"))
-    fields = members.select("topic", "ts", F.inline(_last_of_each_name(F.col("all"))))
-    declared = [F.when(F.col("topic") == name, F.col("field_name").isin(schema.names)) for name, schema in TOPIC_SCHEMAS.items()]
+def payload_field_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show which fields and types the senders really use, and so what the fixed schemas silently drop.
+
+    Returns per topic, top-level field name and JSON type the number of readable records that have
+    it, their first and last time, and whether the topic's schema has ``declared`` the name.
+    """
+    records = decode_json(distinct_records(_both_topics(Dataset(spark, inputs))), "payload", StructType())
+    declared_in_topic = [
+        F.when(F.col("topic") == topic, F.col("field_name").isin(schema.names))
+        for topic, schema in TOPIC_SCHEMAS.items()
+    ]
     return (
-        fields.groupBy("topic", "field_name", "json_type")
+        records.where("readable")
+        .withColumn("members", top_level_fields(F.col("payload").cast("string")))
+        .select("topic", "ts", F.inline(_last_of_each_name(F.col("members"))))
+        .groupBy("topic", "field_name", "json_type")
         .agg(F.count("*").alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .withColumn("declared", F.coalesce(*declared))
+        .withColumn("declared", F.coalesce(*declared_in_topic))
     )
 
 
@@ -106,14 +127,13 @@ def _last_of_each_name(fields: Column) -> Column:
 
 
 def _both_topics(data: Dataset) -> DataFrame:
-    topics = {"offer_topic": data.offer_topic, "match_topic": data.match_topic}
-    return reduce(DataFrame.union, [topic.read(data.spark).withColumn("topic", F.lit(name)) for name, topic in topics.items()])
-
-
-def _positions(data: Dataset) -> DataFrame:
-    return distinct_records(_both_topics(data).drop("payload"))
+    offers = data.offer_topic.read(data.spark).withColumn("topic", F.lit("offer_topic"))
+    matches = data.match_topic.read(data.spark).withColumn("topic", F.lit("match_topic"))
+    return offers.union(matches)
 
 
-def _along_offsets(records: DataFrame, **aggregates) -> DataFrame:
+def _along_offsets(data: Dataset, **aggregates: Running) -> DataFrame:
+    """The records of both topics, without payloads, with aggregates over the earlier ones of their partition."""
+    records = distinct_records(_both_topics(data).drop("payload"))
     block = floor_div(F.col("msg_offset"), _OFFSETS_PER_BLOCK)
     return with_preceding(records, _LOG, block, ["msg_offset"], **aggregates)

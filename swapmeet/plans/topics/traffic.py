@@ -1,83 +1,84 @@
 """What happens on the topics: volumes, sittings, floods, waiting times and edits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from swapmeet.functions.times import MINUTE, slot
 from swapmeet.operators.offers import in_store_spelling
-from swapmeet.operators.ordered import with_preceding
 from swapmeet.operators.records import decode_records
-from swapmeet.schemas import OFFER, RECORD_ORDER
-from swapmeet.sources.dataset import Dataset
-from swapmeet.sources.tables import replace_table
+from swapmeet.operators.versions import offer_versions
+from swapmeet.schemas import OFFER
+from swapmeet.sources.dataset import Dataset, Inputs
+from swapmeet.sources.outputs import replace_table
+from swapmeet.streaming.activity import FloodAlerts, HourlyActivity
+from swapmeet.streaming.batch_log import BatchLog
+from swapmeet.streaming.frequent_takes import FrequentTakes
 from swapmeet.streaming.latency import LatencyTracker
-from swapmeet.streaming.monitors import BatchLog, FloodAlerts, FrequentTakes, HourlyActivity
-from swapmeet.streaming.runner import drain
 from swapmeet.streaming.sessions import SessionTracker
-from swapmeet.workspace import materialize, output_folder
+from swapmeet.workspace import output_folder
 
 
-def count_stream_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Log the size of every batch of both topics, and return the totals per partition."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    return drain(BatchLog(spark, output), output, data.offer_topic, data.match_topic)
+def count_stream_batches(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Log how many rows each batch of both topics brought, to account for every row consumed.
 
+    The figures per batch go to ``batch_log``. Returns their totals per topic and partition: the rows
+    read, those without any declared field, and the first and last offset.
+    """
+    data = Dataset(spark, inputs)
+    return BatchLog(spark, output_folder(spark, output)).drain(data.offer_topic, data.match_topic)
 
-def hourly_offer_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count the offer stream's records, incomplete records, offers and users per hour."""
-    output = output_folder(spark, output)
-    return drain(HourlyActivity(spark, output), output, Dataset(spark, data_dir).offer_topic)
 
+def hourly_offer_activity(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Monitor the offer stream by hour.
 
-def posting_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group each user's streamed posts into sittings that end after more than 30 minutes of silence."""
-    output = output_folder(spark, output)
-    return drain(SessionTracker(spark, output), output, Dataset(spark, data_dir).offer_topic)
+    Returns for each UTC hour the exact numbers of records, of records that lack a field, of distinct
+    guids and of distinct real users. A late record counts in the hour of its own time.
+    """
+    return HourlyActivity(spark, output_folder(spark, output)).drain(Dataset(spark, inputs).offer_topic)
 
 
-def offer_flood_alerts(spark: SparkSession, data_dir: str, output: str | None = None, threshold: int = 10) -> DataFrame:
-    """List the ten-minute windows in which one user sent at least ``threshold`` offers."""
-    output = output_folder(spark, output)
-    return drain(FloodAlerts(spark, output, threshold), output, Dataset(spark, data_dir).offer_topic)
+def posting_sessions(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Group each user's posts and edits into sittings, to see how people work on their offers.
 
+    A session ends after more than 30 minutes of silence. Returns each real user's sessions with
+    their start and end, their records and their distinct offers.
+    """
+    return SessionTracker(spark, output_folder(spark, output)).drain(Dataset(spark, inputs).offer_topic)
 
-def approx_frequent_takes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find the patterns that make up a thousandth of the offer stream or more, with bounded memory."""
-    output = output_folder(spark, output)
-    return drain(FrequentTakes(spark, output), output, Dataset(spark, data_dir).offer_topic)
 
+def offer_flood_alerts(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, threshold: int = 10
+) -> DataFrame:
+    """Raise an alert when one user floods the offer topic, since each offer can set off many mails.
 
-def offer_match_latency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Follow both topics to count each offer's matches within an hour, and how soon the first one came."""
-    data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    return drain(LatencyTracker(spark, output), output, data.offer_topic, data.match_topic)
+    Returns the ten-minute windows, one starting every five minutes, in which a real user sent at
+    least ``threshold`` records, with the numbers of records and of distinct takes.
+    """
+    return FloodAlerts(spark, output_folder(spark, output), threshold).drain(Dataset(spark, inputs).offer_topic)
 
 
-def offer_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each offer's versions with their periods of validity. A record that changes nothing opens none."""
+def approx_frequent_takes(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Track the most wanted patterns in the offer stream with bounded memory.
 
-    def along_edits(rows: DataFrame, **aggregates) -> DataFrame:
-        return with_preceding(materialize(rows), ["offer_guid"], slot("ts", 10 * MINUTE), RECORD_ORDER, **aggregates)
+    Returns the takes that are certain to be in a thousandth of the rows with a take, an ``estimate``
+    of their rows that is too low by at most 0.025% of all, and the exact ``total_rows``.
+    """
+    return FrequentTakes(spark, output_folder(spark, output)).drain(Dataset(spark, inputs).offer_topic)
 
-    records = in_store_spelling(decode_records(Dataset(spark, data_dir).offer_topic.read(spark), OFFER))
-    content = F.struct("user_id", "give", "take").alias("content")
-    edits = records.dropna(subset="offer_guid").select("offer_guid", *RECORD_ORDER, content)
-    compared = along_edits(edits, previous=(F.max, F.struct(*RECORD_ORDER, "content")))
-    marked = compared.withColumn("opens", ~F.col("content").eqNullSafe(F.col("previous.content"))).drop("previous")
-    opened = F.col("opens").cast("long")
-    numbered = along_edits(marked, earlier=(F.sum, opened))
 
-    # A record belongs to its own version, and if it opens that version it also ends the one before.
-    roles = F.when(F.col("opens") & (F.col("earlier") > 0), F.lit([True, False])).otherwise(F.lit([True]))
-    member = F.col("member")
-    history = (
-        numbered.withColumn("member", F.explode(roles))
-        .groupBy("offer_guid", (F.col("earlier") + F.when(member, opened).otherwise(0)).alias("version"))
-        .agg(
-            *[F.max(F.when(member, F.col("content")[name])).alias(name) for name in ("user_id", "give", "take")],
-            F.min("ts").alias("valid_from"),
-            F.max(F.when(~member, F.col("ts"))).alias("valid_to"),
-            F.count_if(member).alias("records"),
-        )
-    )
-    return replace_table(history, f"{output_folder(spark, output)}/versions")
+def offer_match_latency(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Follow both topics to measure how soon each offer gets its first match.
+
+    Returns for each offer record with a guid its ``answers``, the matches announced for that guid
+    within an hour of it, and the ``latency_ms`` of the first one, or null if there is none.
+    """
+    data = Dataset(spark, inputs)
+    return LatencyTracker(spark, output_folder(spark, output)).drain(data.offer_topic, data.match_topic)
+
+
+def offer_version_history(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Build each offer's history of versions, to look up what it said at any time.
+
+    Returns the table ``versions``: per guid and version its user and texts, the period in which it
+    was valid and its number of records. A record that changes nothing opens no version.
+    """
+    records = in_store_spelling(decode_records(Dataset(spark, inputs).offer_topic.read(spark), OFFER))
+    return replace_table(offer_versions(records), f"{output_folder(spark, output)}/versions")

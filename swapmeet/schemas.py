@@ -24,6 +24,14 @@ def only(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+def extended(schema: StructType, **fields: str) -> StructType:
+    """A copy of a schema with further fields, each given by the name of its type."""
+    longer = StructType(list(schema))
+    for name, kind in fields.items():
+        longer.add(name, kind)
+    return longer
+
+
 # Messages. In a match, "stream" is the offer that arrived and "db" the stored one it met.
 OFFER = _schema(offerGuid=_TEXT, userId=_ID, give=_TEXT, take=_TEXT)
 CONTACT = _schema(email=_TEXT, fname=_TEXT, lname=_TEXT)
@@ -53,7 +61,8 @@ TOPIC_ROW = _schema(msg_partition=_ID, msg_offset=_ID, ts=_TIME, payload=BinaryT
 RECORD_KEY = ["msg_partition", "msg_offset"]
 RECORD_ORDER = ["ts", "msg_partition", "msg_offset"]
 
-# Stored tables.
+# Stored tables. They spell two of an offer's fields differently from its message.
+MESSAGE_SPELLING = {"offer_guid": "offerGuid", "user_id": "userId"}
 STORED_OFFER = _schema(doc_id=_ID, offer_guid=_TEXT, user_id=_ID, give=_TEXT, take=_TEXT, updated_at=_TIME)
 STORED_USER = _schema(doc_id=_ID, user_id=_ID, email=_TEXT, fname=_TEXT, lname=_TEXT, updated_at=_TIME)
 USER_CHANGE = _schema(

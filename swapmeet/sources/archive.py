@@ -10,12 +10,15 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from swapmeet.functions.times import utc_date
 from swapmeet.schemas import MATCH
 
+# Keeps every file small enough for ``read_lines``, which numbers the lines of a file inside one task.
+_MAX_ROWS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Archive:
     """Matches as JSON lines or Parquet; with ``by_day``, in folders for the UTC date of their ``ts``.
 
-    Spark's file sink keeps a log of completed batches, and ``read`` sees only the files in that log.
+    Spark's file sink keeps a log of completed batches, and readers see only the files in that log.
     """
 
     path: str
@@ -31,10 +34,28 @@ class Archive:
         return StructType([StructField(name, IntegerType()) for name in self.folders] + MATCH.fields)
 
     def writer(self, matches: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream of decoded matches. JSON lines leave null fields out."""
         date = utc_date("ts")
         dated = matches.withColumns({"year": F.year(date), "month": F.month(date), "day": F.day(date)})
         writer = dated.select(*self.schema.names).writeStream.format(self.format).partitionBy(*self.folders)
-        return writer.options(path=self.path, ignoreNullFields=True)
+        if self.format == "json":
+            writer = writer.options(ignoreNullFields=True, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+        return writer.option("path", self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The archived matches. A filter on the date folders reads only those folders."""
         return spark.read.load(self.path, self.format, self.schema).select(*self.schema.names)
+
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """A JSON archive as the table ``archive_lines``: each raw line with its file, position and time."""
+        lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+        return (
+            spark.read.text(self.path, wholetext=True)
+            .select("_metadata.file_name", "_metadata.file_modification_time", F.posexplode(lines))
+            .select(
+                "file_name",
+                (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                F.col("file_modification_time").alias("written_at"),
+                F.col("col").alias("line_text"),
+            )
+        )

@@ -1,31 +1,76 @@
-"""A folder that holds the system's tables, each as ``NAME.parquet``, a file or a folder of files."""
+"""The system's tables, as the jobs find them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swapmeet import schemas
-from swapmeet.sources.store import Collection
-from swapmeet.sources.topics import FolderTopic
+from swapmeet.sources.archive import Archive
+from swapmeet.sources.store import Collection, collection_at
+from swapmeet.sources.topics import Topic, topic_at
+
+# A folder that holds each table as ``NAME.parquet``, or the address of each table by its name.
+Inputs = str | Mapping[str, str]
+
+TABLE_SCHEMAS = {
+    "stored_offers": schemas.STORED_OFFER,
+    "stored_users": schemas.STORED_USER,
+    "offer_topic": schemas.TOPIC_ROW,
+    "match_topic": schemas.TOPIC_ROW,
+    "archive_lines": schemas.ARCHIVE_LINE,
+    "user_changes": schemas.USER_CHANGE,
+    "mail_attempts": schemas.MAIL_ATTEMPT,
+    "legacy_docs": schemas.LEGACY_DOCUMENT,
+    "events": schemas.EVENT,
+}
+
+
+def tables_in(folder: str) -> dict[str, str]:
+    """The addresses of the tables in a folder. Each can be a Parquet file or a folder of them."""
+    return {table: f"{folder}/{table}.parquet" for table in TABLE_SCHEMAS}
 
 
 class Dataset:
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.offers = Collection(schemas.STORED_OFFER, self.path("stored_offers"))
-        self.users = Collection(schemas.STORED_USER, self.path("stored_users"))
-        self.offer_topic = FolderTopic(self.path("offer_topic"))
-        self.match_topic = FolderTopic(self.path("match_topic"))
+    """Opens the tables that a job asks for, each with its declared schema."""
+
+    def __init__(self, spark: SparkSession, inputs: Inputs):
+        self.spark = spark
+        self._addresses = inputs if isinstance(inputs, Mapping) else tables_in(inputs)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def address(self, table: str) -> str:
+        if table not in self._addresses:
+            raise ValueError(f"this job reads the table {table}, but no address was given for it")
+        return self._addresses[table]
+
+    @property
+    def offers(self) -> Collection:
+        return self._collection("stored_offers")
+
+    @property
+    def users(self) -> Collection:
+        return self._collection("stored_users")
+
+    @property
+    def offer_topic(self) -> Topic:
+        return topic_at(self.address("offer_topic"))
+
+    @property
+    def match_topic(self) -> Topic:
+        return topic_at(self.address("match_topic"))
 
     def archive_lines(self) -> DataFrame:
-        return self.spark.read.schema(schemas.ARCHIVE_LINE).parquet(self.path("archive_lines"))
+        """The table of archive lines or, with the option ``format=archive``, the archiver's own JSON folder."""
+        lines = self._collection("archive_lines")
+        return Archive(lines.path).read_lines(self.spark) if lines.format == "archive" else lines.read(self.spark)
 
     def user_changes(self) -> DataFrame:
-        return self.spark.read.schema(schemas.USER_CHANGE).parquet(self.path("user_changes"))
+        return self._collection("user_changes").read(self.spark)
 
     def mail_attempts(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MAIL_ATTEMPT).parquet(self.path("mail_attempts"))
+        return self._collection("mail_attempts").read(self.spark)
 
     def legacy_documents(self) -> DataFrame:
-        return self.spark.read.schema(schemas.LEGACY_DOCUMENT).parquet(self.path("legacy_docs"))
+        return self._collection("legacy_docs").read(self.spark)
+
+    def _collection(self, table: str) -> Collection:
+        return collection_at(self.address(table), TABLE_SCHEMAS[table])

@@ -26,8 +26,10 @@ class Location:
         self._files.mkdirs(self._path)
 
     def rename(self, target: "Location") -> None:
+        """Move to a path that must not exist yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self._path} to {target._path}")
 
     def remove(self) -> None:
+        """Delete with all contents. Only for folders that the caller has just made under a random name."""
         self._files.delete(self._path, True)

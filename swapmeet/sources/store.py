@@ -2,19 +2,21 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from swapmeet.workspace import materialize
-
-# Stores written by the application spell these two fields as its messages do.
-MESSAGE_SPELLING = {"offer_guid": "offerGuid", "user_id": "userId"}
+from swapmeet.schemas import MESSAGE_SPELLING
+from swapmeet.sources.addresses import split_address
+from swapmeet.workspace import materialize, side_by_side
 
 # Reads a collection as it is at the time of the call.
 Scan = Callable[[SparkSession], DataFrame]
 
+_SPELLINGS = {"snake": {}, "camel": MESSAGE_SPELLING}
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -42,6 +44,19 @@ class Collection:
         return self.read(spark).where(F.col("user_id") > 0)
 
 
+def collection_at(address: str, schema: StructType) -> Collection:
+    """The collection at ``PATH?option=value&...``, where a connector that needs no path can leave it out.
+
+    ``format`` names the data source, Parquet by default. ``spelling=camel`` reads a store whose
+    fields are ``offerGuid`` and ``userId``. All other options go to the data source.
+    """
+    path, options = split_address(address)
+    spelling = options.pop("spelling", "snake")
+    if spelling not in _SPELLINGS:
+        raise ValueError(f"spelling must be one of {', '.join(_SPELLINGS)}, not {spelling!r}")
+    return Collection(schema, path or None, options.pop("format", "parquet"), options, _SPELLINGS[spelling])
+
+
 @dataclass(frozen=True)
 class Store:
     """What the matcher looks up. Without ``users``, matches carry no contacts.
@@ -54,10 +69,13 @@ class Store:
     blocked_takes: Scan | None = None
 
     def snapshot(self, spark: SparkSession) -> "Store":
-        """A copy of the offers and users as they are now, in which later writes never show."""
+        """A copy of the store as it is now, in which later writes never show."""
 
-        def fixed(scan: Scan) -> Scan:
+        def fixed(scan: Scan | None) -> Scan | None:
+            if scan is None:
+                return None
             rows = materialize(scan(spark))
             return lambda _: rows
 
-        return Store(fixed(self.offers), self.users and fixed(self.users), self.blocked_takes)
+        scans = (self.offers, self.users, self.blocked_takes)
+        return Store(*side_by_side(spark, *[partial(fixed, scan) for scan in scans]))

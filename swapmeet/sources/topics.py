@@ -3,65 +3,92 @@
 Both kinds give rows of ``msg_partition, msg_offset, ts, payload``.
 """
 
+import uuid
 from dataclasses import dataclass, field
-from typing import Protocol
-from urllib.parse import parse_qsl, urlsplit
+from typing import Protocol, Self
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swapmeet.schemas import TOPIC_ROW
+from swapmeet.schemas import TOPIC_ROW, extended
+from swapmeet.sources.addresses import split_address
 from swapmeet.sources.files import Location
-from swapmeet.sources.tables import AppendTable
+from swapmeet.sources.outputs import AppendTable
 
-_PARTITIONS_PER_BATCH = 1_000_000
+# The low bits of monotonically_increasing_id count the rows of one task.
 _ROWS_PER_TASK = 1 << 33
 
 
+class DataLossError(RuntimeError):
+    """Records are missing from a topic."""
+
+
 class Topic(Protocol):
+    """A log of messages that can be read whole, followed and appended to."""
+
+    def create(self, spark: SparkSession) -> Self:
+        """Make sure that the topic can be read before its first message."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows that the topic holds now."""
 
     def stream(self, spark: SparkSession, fail_on_data_loss: bool = False) -> DataFrame:
         """The rows as a stream, which by default skips those that vanish before they are read."""
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Append the column ``payload`` of each row as one message."""
+    def publish(self, messages: DataFrame, producer: str | None = None, batch_id: int = 0) -> None:
+        """Append the ``payload`` of each row as one message. A service names itself and its batch."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in Parquet files. Publishing a batch id a second time adds nothing.
+    """A topic in Parquet files, which any number of producers can write to.
 
-    ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
+    Each producer's batch appears whole, and publishing it a second time adds nothing. ``options`` go
+    to Spark's file source, for example ``maxFilesPerTrigger``.
+
+    A stream that may not lose data refuses to start if a partition has a gap in its offsets, and
+    fails if a file vanishes while it is being read. Unlike a broker, a folder cannot tell that the
+    first or last records of a partition were removed before anyone came to read them.
     """
 
     path: str
     options: dict[str, str] = field(default_factory=dict)
 
+    def create(self, spark: SparkSession) -> Self:
+        Location(spark, self.path).make_folder()
+        return self
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TOPIC_ROW).option("recursiveFileLookup", True).parquet(self.path)
 
+    def read_published(self, spark: SparkSession) -> DataFrame:
+        """The rows that ``publish`` has added, each with its ``producer`` and ``batch_id``."""
+        return spark.read.schema(extended(TOPIC_ROW, producer="string", batch_id="long")).parquet(self.path)
+
     def stream(self, spark: SparkSession, fail_on_data_loss: bool = False) -> DataFrame:
+        if fail_on_data_loss:
+            self._refuse_gaps(spark)
         return stream_parquet(spark, self.path, TOPIC_ROW, fail_on_data_loss, **self.options)
 
-    def create(self, spark: SparkSession) -> "FolderTopic":
-        """Make sure that the topic exists, so that it can be read before its first message."""
-        Location(spark, self.path).make_folder()
-        return self
-
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Each writing task fills a log partition of its own, so numbering the messages needs no shuffle."""
-        log = AppendTable(messages.sparkSession, self.path, TOPIC_ROW)
-        batch_id = log.next_batch_id() if batch_id is None else batch_id
+    def publish(self, messages: DataFrame, producer: str | None = None, batch_id: int = 0) -> None:
+        # Each writing task fills a log partition of its own, so numbering the messages needs no shuffle.
+        producer = producer or str(uuid.uuid4())
+        writing_task = F.xxhash64(F.lit(producer), F.lit(batch_id), F.spark_partition_id())
         rows = messages.select(
-            (F.spark_partition_id().cast("bigint") + batch_id * _PARTITIONS_PER_BATCH).alias("msg_partition"),
+            F.shiftrightunsigned(writing_task, 1).alias("msg_partition"),
             (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("msg_offset"),
             F.current_timestamp().alias("ts"),
             F.col("payload").cast("binary"),
         )
-        log.append(rows, batch_id)
+        AppendTable(messages.sparkSession, f"{self.path}/producer={producer}", TOPIC_ROW).append(rows, batch_id)
+
+    def _refuse_gaps(self, spark: SparkSession) -> None:
+        missing = F.max("msg_offset") - F.min("msg_offset") + 1 - F.count_distinct("msg_offset")
+        partitions = self.read(spark).groupBy("msg_partition").agg(missing.alias("missing"))
+        if lossy := partitions.where(F.col("missing") > 0).first():
+            raise DataLossError(f"partition {lossy.msg_partition} of {self.path} lacks {lossy.missing} records")
 
 
 @dataclass(frozen=True)
@@ -75,46 +102,45 @@ class KafkaTopic:
     servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
+
+    def create(self, spark: SparkSession) -> Self:
+        """Topics on a broker are set up by its operator."""
+        return self
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return as_topic_rows(spark.read.format("kafka").options(**self.source_options()).load())
+        return _as_topic_rows(spark.read.format(self.connector).options(**self._source_options(spark, False)).load())
 
     def stream(self, spark: SparkSession, fail_on_data_loss: bool = False) -> DataFrame:
-        return as_topic_rows(spark.readStream.format("kafka").options(**self.source_options(fail_on_data_loss)).load())
+        options = self._source_options(spark, fail_on_data_loss)
+        return _as_topic_rows(spark.readStream.format(self.connector).options(**options).load())
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
+    def publish(self, messages: DataFrame, producer: str | None = None, batch_id: int = 0) -> None:
+        client_options = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name} | client_options
         values = messages.select(F.col("payload").cast("binary").alias("value"))
-        values.write.format("kafka").options(**self.sink_options()).mode("append").save()
-
-    def source_options(self, fail_on_data_loss: bool = False) -> dict[str, str]:
-        policy = str(fail_on_data_loss).lower()
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": policy} | self.options
+        values.write.format(self.connector).options(**options).mode("append").save()
 
-    def sink_options(self) -> dict[str, str]:
-        client = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name} | client
+    def _source_options(self, spark: SparkSession, fail_on_data_loss: bool) -> dict[str, str]:
+        defaults = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "failOnDataLoss": str(fail_on_data_loss).lower(),
+            # Lets the connector split a busy log partition over several tasks.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
+        return defaults | self.options
 
 
 def topic_at(address: str) -> Topic:
     """The topic at ``kafka://host:port/name`` or at a path; either may end in ``?option=value&...``."""
-    place, _, query = address.partition("?")
-    options = dict(parse_qsl(query))
+    place, options = split_address(address)
     parts = urlsplit(place)
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
     return FolderTopic(place, options)
 
 
-def as_topic_rows(kafka_rows: DataFrame) -> DataFrame:
-    """The Kafka connector's columns under the names that all topics use."""
-    return kafka_rows.select(
-        F.col("partition").cast("bigint").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("ts"),
-        F.col("value").alias("payload"),
-    )
-
-
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, fail_on_data_loss: bool = False, **options: str
 ) -> DataFrame:
@@ -124,3 +150,12 @@ def stream_parquet(
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=not fail_on_data_loss)
     return reader.options(**options).parquet(path)
+
+
+def _as_topic_rows(kafka_rows: DataFrame) -> DataFrame:
+    return kafka_rows.select(
+        F.col("partition").cast("bigint").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("ts"),
+        F.col("value").alias("payload"),
+    )

@@ -1 +1 @@
-"""Long-running services. Each ``start_*`` function starts one and returns its streaming query."""
+"""The services: streaming queries that run until they are stopped, and resume without loss or repeats."""

@@ -1,53 +1,52 @@
 """Matcher, archiver and notifier as one deployment, linked by the match topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapmeet.operators.notifications import per_side
 from swapmeet.sources.archive import Archive
-from swapmeet.sources.store import Store
-from swapmeet.sources.topics import FolderTopic, Topic
+from swapmeet.sources.topics import Topic
 from swapmeet.streaming.archiver import start_archiver
-from swapmeet.streaming.matcher import start_matcher
+from swapmeet.streaming.matcher import Matcher
 from swapmeet.streaming.notifier import Notifier
 from swapmeet.streaming.runner import RunSettings, run_until_done
 
 
 class Chain:
-    """The three services, writing under one folder. Each has its own progress, so it can stop and resume alone."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        offer_topic: Topic,
-        store: Store,
-        folder: str,
-        settings: RunSettings,
-        match_topic: Topic | None = None,
-    ):
-        self.spark, self.offer_topic, self.store, self.folder, self.settings = spark, offer_topic, store, folder, settings
-        self.match_topic = match_topic or FolderTopic(f"{folder}/match_topic").create(spark)
-        self.archive = Archive(f"{folder}/archive")
-        self.notifier = Notifier(spark, folder)
+    """A matcher, with an archiver and a notifier that read its topic and write into its folder.
+
+    Each of the three has its own progress, so it can stop and resume alone.
+    """
+
+    def __init__(self, offer_topic: Topic, matcher: Matcher, settings: RunSettings):
+        self.spark = matcher.spark
+        self.offer_topic = offer_topic
+        self.settings = settings
+        self.matcher = matcher
+        self.archive = Archive(f"{matcher.folder}/archive")
+        self.notifier = Notifier(matcher.spark, matcher.folder)
 
     def start_matcher(self) -> StreamingQuery:
-        rejects, settings = f"{self.folder}/rejected_offers", self.settings.for_service("matcher")
-        return start_matcher(self.spark, self.offer_topic, self.store, self.match_topic, rejects, settings)
+        return self.matcher.start(self.offer_topic, settings=self.settings.for_service("matcher"))
 
     def start_archiver(self) -> StreamingQuery:
-        return start_archiver(self.spark, self.match_topic, self.archive, self.settings.for_service("archiver"))
+        return start_archiver(self.spark, self.matcher.sink, self.archive, self.settings.for_service("archiver"))
 
     def start_notifier(self) -> StreamingQuery:
-        return self.notifier.start(self.match_topic, self.settings.for_service("notifier"))
+        return self.notifier.start(self.matcher.sink, settings=self.settings.for_service("notifier"))
 
     def run(self) -> None:
         """Run all three until one fails or the run is interrupted; when draining, until no input is left."""
         if self.settings.drain:
-            run_until_done(self.start_matcher())
-            run_until_done(self.start_archiver(), self.start_notifier())
+            _run_together(self.start_matcher)
+            _run_together(self.start_archiver, self.start_notifier)
         else:
-            run_until_done(self.start_archiver(), self.start_notifier(), self.start_matcher())
+            _run_together(self.start_archiver, self.start_notifier, self.start_matcher)
 
     def tally(self) -> DataFrame:
         """Per address, its sides in the archive and its mails in the outbox and among the rejects."""
@@ -56,6 +55,16 @@ class Chain:
             "queued": self.notifier.outbox.read(),
             "rejected": self.notifier.rejects.read(),
         }
-        archived, queued, rejected = (rows.select("recipient", F.lit(name).alias("output")) for name, rows in outputs.items())
+        labelled = [rows.select("recipient", F.lit(name).alias("output")) for name, rows in outputs.items()]
         counts = [F.count_if(F.col("output") == name).alias(name) for name in outputs]
-        return archived.union(queued).union(rejected).groupBy("recipient").agg(*counts)
+        return reduce(DataFrame.union, labelled).groupBy("recipient").agg(*counts)
+
+
+def _run_together(*starts: Callable[[], StreamingQuery]) -> None:
+    """If a service cannot start, those that were started before it are stopped again."""
+    with ExitStack() as cleanup:
+        queries = []
+        for start in starts:
+            queries.append(start())
+            cleanup.callback(queries[-1].stop)
+        run_until_done(*queries)

@@ -1,6 +1,6 @@
 """The enricher: republishes each offer with its owner's contact details."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swapmeet.functions.codec import encode_json
@@ -9,15 +9,17 @@ from swapmeet.operators.records import decode_rows
 from swapmeet.schemas import OFFER, OFFER_WITH_CONTACT
 from swapmeet.sources.store import Scan
 from swapmeet.sources.topics import Topic
-from swapmeet.streaming.runner import RunSettings, start_batches
+from swapmeet.streaming.runner import Batch, RunSettings, start_batches
 
 
-def start_enricher(spark: SparkSession, source: Topic, users: Scan, sink: Topic, settings: RunSettings) -> StreamingQuery:
+def start_enricher(
+    spark: SparkSession, source: Topic, users: Scan, sink: Topic, settings: RunSettings
+) -> StreamingQuery:
     """Publish every row of the offer topic with the contacts that the store holds when its batch runs."""
 
-    def enrich_batch(offers: DataFrame, batch_id: int) -> None:
-        enriched = with_owner_contact(offers, users(spark))
-        sink.publish(enriched.select(encode_json(OFFER_WITH_CONTACT).alias("payload")), batch_id)
+    def enrich(batch: Batch) -> None:
+        enriched = with_owner_contact(batch.rows, users(spark))
+        sink.publish(enriched.select(encode_json(OFFER_WITH_CONTACT).alias("payload")), batch.query_id, batch.id)
 
     arrivals = decode_rows(source.stream(spark, settings.fail_on_data_loss), OFFER).select(*OFFER.names)
-    return start_batches("enricher", arrivals, enrich_batch, settings)
+    return start_batches("Enricher", arrivals, enrich, settings)

@@ -6,23 +6,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swapmeet.operators.deliveries import DELIVERY, MESSAGE_KEY, combine_deliveries, deliveries, is_permanent
 from swapmeet.schemas import MAIL_ATTEMPT
-from swapmeet.sources.tables import MergeTable
+from swapmeet.sources.addresses import split_address
+from swapmeet.sources.outputs import MergeTable
 from swapmeet.sources.topics import stream_parquet
-from swapmeet.streaming.runner import RunSettings, start_batches
+from swapmeet.streaming.runner import Batch, RunSettings
+from swapmeet.streaming.service import Service
 
 
-class ErrorQueue:
-    """Follows the mailer's log. Successes are remembered, so a failure that arrives after one stays out."""
+class ErrorQueue(Service):
+    """Follows the mailer's log and keeps the queue of messages that have not got through.
+
+    Successes are remembered, so a failure that arrives after one stays out of the queue.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        super().__init__(spark, folder)
         self._messages = MergeTable(spark, f"{folder}/queue", DELIVERY, combine_deliveries)
 
-    def start(self, log_path: str, settings: RunSettings) -> StreamingQuery:
-        attempts = stream_parquet(self.spark, log_path, MAIL_ATTEMPT, settings.fail_on_data_loss)
-        return start_batches("error queue", attempts.dropDuplicates(["attempt_id"]), self._merge, settings)
+    def start(self, log_address: str, *, settings: RunSettings) -> StreamingQuery:
+        path, options = split_address(log_address)
+        attempts = stream_parquet(self.spark, path, MAIL_ATTEMPT, settings.fail_on_data_loss, **options)
+        return self._follow(attempts.dropDuplicates(["attempt_id"]), settings)
 
     def read(self) -> DataFrame:
+        """Each failed message with its last attempt, and the ``reason`` for which that one failed."""
         reason = (
             F.when(F.col("last.recipient").isNull(), "no_recipient")
             .when(is_permanent(F.col("last.reply_code")), "permanent")
@@ -41,5 +48,5 @@ class ErrorQueue:
             )
         )
 
-    def _merge(self, attempts: DataFrame, batch_id: int) -> None:
-        self._messages.merge(deliveries(attempts), batch_id)
+    def _process(self, batch: Batch) -> None:
+        self._messages.merge(deliveries(batch.rows), batch.id)

@@ -1,6 +1,6 @@
 """Match latency: how soon each posted offer is answered by a match."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,10 +10,11 @@ from swapmeet.operators.joins import sieve
 from swapmeet.operators.ordered import with_following
 from swapmeet.operators.records import decode_rows
 from swapmeet.schemas import MATCH, OFFER, RECORD_KEY, only
-from swapmeet.sources.tables import MergeTable
+from swapmeet.sources.outputs import MergeTable
 from swapmeet.sources.topics import Topic
 from swapmeet.streaming.history import around
-from swapmeet.streaming.runner import RunSettings, start_batches
+from swapmeet.streaming.runner import Batch, RunSettings
+from swapmeet.streaming.service import Service
 
 _EVENT = "is_match boolean, msg_partition long, msg_offset long, ts timestamp, offer_guid string"
 _RESULT = "msg_partition long, msg_offset long, offer_guid string, answers long, latency_ms long"
@@ -21,60 +22,69 @@ _RESULT = "msg_partition long, msg_offset long, offer_guid string, answers long,
 _WAIT_BEGINS, _MATCH, _WAIT_ENDS = 0, 1, 2
 
 
-def answers_within(events: DataFrame, patience: int) -> DataFrame:
-    """For each offer among the events, the matches of its guid from its ``ts`` to ``patience`` later.
+class LatencyTracker(Service):
+    """Follows both topics and keeps, for each offer record, its matches within an hour and the wait for the first.
 
-    Offers are not joined to matches, which would be quadratic for a busy guid. The answers are the
-    matches still to come when the wait begins, less those still to come when it ends.
+    Either topic may be ahead by any amount. ``patience`` is the length of the wait in microseconds.
     """
 
-    def moment(delay: int, step: int):
-        return F.struct(shifted("ts", delay).alias("at"), F.lit(step).alias("step"))
-
-    wait = F.array(moment(0, _WAIT_BEGINS), moment(patience, _WAIT_ENDS))
-    timeline = events.select("*", F.inline(F.when(F.col("is_match"), F.array(moment(0, _MATCH))).otherwise(wait)))
-    ahead = with_following(
-        timeline,
-        ["offer_guid"],
-        slot("at", 10 * MINUTE),
-        ["at", "step"],
-        to_come=(F.sum, F.col("is_match").cast("long")),
-        next_match=(F.min, F.when(F.col("is_match"), F.col("ts"))),
-    )
-    signed = F.when(F.col("step") == _WAIT_BEGINS, F.col("to_come")).otherwise(-F.col("to_come"))
-    latency = F.when(F.col("next_match") <= shifted("ts", patience), millis_between("ts", "next_match"))
-    waits = ahead.where(~F.col("is_match")).groupBy(*RECORD_KEY, "offer_guid")
-    return waits.agg(F.sum(signed).alias("answers"), F.min(latency).alias("latency_ms"))
-
-
-class LatencyTracker:
-    """Follows both topics and keeps one row per offer record. Either topic may be ahead by any amount."""
-
     def __init__(self, spark: SparkSession, folder: str, patience: int = HOUR):
-        self.spark, self.patience = spark, patience
+        super().__init__(spark, folder)
+        self.patience = patience
         self._history = MergeTable(spark, f"{folder}/history", _EVENT)
-        self._results = MergeTable(spark, f"{folder}/latencies", _RESULT, self._best_known)
+        self._results = MergeTable(spark, f"{folder}/latencies", _RESULT, _best_known)
 
-    def start(self, offer_topic: Topic, match_topic: Topic, settings: RunSettings) -> StreamingQuery:
+    def start(self, offer_topic: Topic, match_topic: Topic, *, settings: RunSettings) -> StreamingQuery:
         def events_of(topic: Topic, guid: StructType, is_match: bool) -> DataFrame:
             rows = decode_rows(topic.stream(self.spark, settings.fail_on_data_loss), guid)
             return rows.withColumnRenamed(guid.names[0], "offer_guid").withColumn("is_match", F.lit(is_match))
 
         offers = events_of(offer_topic, only(OFFER, "offerGuid"), is_match=False)
         matches = events_of(match_topic, only(MATCH, "streamOfferGuid"), is_match=True)
-        events = offers.union(matches).where(F.col("offer_guid").isNotNull()).dropDuplicates(["is_match", *RECORD_KEY])
-        return start_batches("latency tracker", events, self._update, settings)
+        events = offers.union(matches).dropna(subset="offer_guid").dropDuplicates(["is_match", *RECORD_KEY])
+        return self._follow(events, settings)
 
     def read(self) -> DataFrame:
         return self._results.read()
 
-    def _update(self, events: DataFrame, batch_id: int) -> None:
-        self._history.merge(events, batch_id)
-        related = sieve(around(self._history.read(), events, self.patience), events, ["offer_guid"])
-        self._results.merge(answers_within(related, self.patience), batch_id)
+    def _process(self, batch: Batch) -> None:
+        self._history.merge(batch.rows, batch.id)
+        nearby = around(self._history.read(), batch.rows, self.patience)
+        related = sieve(nearby, batch.rows, ["offer_guid"], batch.size)
+        self._results.merge(answers_within(related, self.patience), batch.id)
+
+
+def answers_within(events: DataFrame, patience: int) -> DataFrame:
+    """For each offer among the events, the matches of its guid from its ``ts`` to ``patience`` later.
+
+    Offers are not joined to matches, which would be quadratic for a busy guid. The answers are the
+    matches still to come when the wait begins, less those still to come when it ends.
+    """
+
+    def moment(delay: int, step: int) -> Column:
+        return F.struct(shifted("ts", delay).alias("at"), F.lit(step).alias("step"))
+
+    is_match = F.col("is_match")
+    ends_of_wait = F.array(moment(0, _WAIT_BEGINS), moment(patience, _WAIT_ENDS))
+    timeline = events.select("*", F.inline(F.when(is_match, F.array(moment(0, _MATCH))).otherwise(ends_of_wait)))
+    looking_ahead = with_following(
+        timeline,
+        keys=["offer_guid"],
+        block=slot("at", 10 * MINUTE),
+        order=["at", "step"],
+        to_come=(F.sum, is_match.cast("long")),
+        next_match=(F.min, F.when(is_match, F.col("ts"))),
+    )
+    signed = F.when(F.col("step") == _WAIT_BEGINS, F.col("to_come")).otherwise(-F.col("to_come"))
+    latency = F.when(F.col("next_match") <= shifted("ts", patience), millis_between("ts", "next_match"))
+    return (
+        looking_ahead.where(~is_match)
+        .groupBy(*RECORD_KEY, "offer_guid")
+        .agg(F.sum(signed).alias("answers"), F.min(latency).alias("latency_ms"))
+    )
+
 
-    @staticmethod
-    def _best_known(results: DataFrame) -> DataFrame:
-        """More input can only add answers and shorten latencies, so a partial view never spoils a result."""
-        per_offer = results.groupBy(*RECORD_KEY, "offer_guid")
-        return per_offer.agg(F.max("answers").alias("answers"), F.min("latency_ms").alias("latency_ms"))
+def _best_known(results: DataFrame) -> DataFrame:
+    """More input can only add answers and shorten latencies, so a partial view never spoils a result."""
+    per_offer = results.groupBy(*RECORD_KEY, "offer_guid")
+    return per_offer.agg(F.max("answers").alias("answers"), F.min("latency_ms").alias("latency_ms"))

@@ -6,60 +6,97 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swapmeet.functions.codec import encode_json
 from swapmeet.operators.contacts import with_both_contacts
-from swapmeet.operators.offers import find_matches, in_store_spelling, with_invalid_pattern
+from swapmeet.operators.matching import OfferIndex, match_batch, match_indexed
+from swapmeet.operators.offers import OFFER_FIELDS, in_store_spelling, match_fields, with_invalid_pattern
 from swapmeet.operators.records import decode_rows
 from swapmeet.schemas import MATCH, OFFER, PLAIN_MATCH
+from swapmeet.sources.outputs import AppendTable
 from swapmeet.sources.store import Store
-from swapmeet.sources.tables import AppendTable
-from swapmeet.sources.topics import Topic
-from swapmeet.streaming.runner import RunSettings, start_batches
+from swapmeet.sources.topics import FolderTopic, Topic
+from swapmeet.streaming.runner import Batch, RunSettings
+from swapmeet.streaming.service import Service
 from swapmeet.workspace import side_by_side
 
-REJECTED_OFFER = """
+_REJECTED_OFFER = """
     msg_partition long, msg_offset long, doc_id long,
     offer_guid string, user_id long, give string, take string, reason string
 """
 
 
-def start_matcher(
-    spark: SparkSession, source: Topic, store: Store, sink: Topic, rejects_path: str, settings: RunSettings
-) -> StreamingQuery:
-    """Publish one JSON message per match of an offer from ``source`` with an offer of the store.
+class Matcher(Service):
+    """Publishes one JSON message per match of an arriving offer with a stored one.
 
-    The store is read afresh for every batch; pass ``store.snapshot(spark)`` to hold it fixed. Offers
-    whose pattern is invalid or blocked go to the rejects table: an arriving one with its partition
-    and offset, a stored one with its ``doc_id``, the first time that it is seen.
+    The store is read afresh for every batch. If it has users, both sides' contacts are added.
+    Without a ``sink``, the messages go to ``match_topic`` in the matcher's folder.
+
+    Offers whose pattern is invalid or blocked go to the table ``rejects``: an arriving one with its
+    partition and offset, and a stored one with its ``doc_id``, the first time that it is seen.
     """
-    rejects = AppendTable(spark, rejects_path, REJECTED_OFFER)
 
-    def match_batch(arrivals: DataFrame, batch_id: int) -> None:
-        stored = store.offers(spark)
-        blocked = store.blocked_takes(spark).select("take") if store.blocked_takes else None
+    def __init__(self, spark: SparkSession, folder: str, store: Store, sink: Topic | None = None):
+        super().__init__(spark, folder)
+        self.store = store
+        self.sink = sink or FolderTopic(f"{folder}/match_topic").create(spark)
+        self.schema = MATCH if store.users else PLAIN_MATCH
+        self.rejects = AppendTable(spark, f"{folder}/rejected_offers", _REJECTED_OFFER)
+
+    def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
+        return self._follow(decode_rows(source.stream(self.spark, settings.fail_on_data_loss), OFFER), settings)
+
+    def read(self) -> DataFrame:
+        """The messages on the match topic, decoded."""
+        return decode_rows(self.sink.read(self.spark), self.schema).select(*self.schema.names)
+
+    def _process(self, batch: Batch) -> None:
+        stored = self.store.offers(self.spark)
+        side_by_side(self.spark, lambda: self._publish(batch, stored), lambda: self._set_aside(batch, stored))
+
+    def _publish(self, batch: Batch, stored: DataFrame) -> None:
+        matches = self._pairs(batch, stored).select(*match_fields())
+        if self.store.users:
+            matches = with_both_contacts(matches, self.store.users(self.spark))
+        self.sink.publish(matches.select(encode_json(self.schema).alias("payload")), batch.query_id, batch.id)
 
-        def publish() -> None:
-            matches, schema = find_matches(_allowed(arrivals, blocked), _allowed(stored, blocked)), PLAIN_MATCH
-            if store.users:
-                matches, schema = with_both_contacts(matches, store.users(spark)), MATCH
-            sink.publish(matches.select(encode_json(schema).alias("payload")), batch_id)
+    def _pairs(self, batch: Batch, stored: DataFrame) -> DataFrame:
+        arrivals = self._allowed(batch.rows.select(*OFFER.names))
+        return match_batch(arrivals, batch.size, self._allowed(stored.select(*OFFER_FIELDS)))
 
-        def set_aside() -> None:
-            listed = rejects.read().select("doc_id", "take")
-            from_store = _refused(stored, blocked).join(listed, ["doc_id", "take"], "anti")
-            from_topic = _refused(in_store_spelling(arrivals), blocked)
-            rejects.append(from_topic.unionByName(from_store, allowMissingColumns=True), batch_id)
+    def _set_aside(self, batch: Batch, stored: DataFrame) -> None:
+        # A store need not have document ids, so a stored offer is recognized by all of its fields.
+        offer = F.struct("doc_id", *OFFER_FIELDS)
+        listed = self.rejects.read().where(F.col("msg_offset").isNull()).select(offer.alias("listed"))
+        from_store = self._refused(stored).join(listed, offer == F.col("listed"), "anti")
+        from_topic = self._refused(in_store_spelling(batch.rows))
+        self.rejects.append(from_topic.unionByName(from_store, allowMissingColumns=True), batch.id)
 
-        side_by_side(spark, publish, set_aside)
+    def _allowed(self, offers: DataFrame) -> DataFrame:
+        return self._join_blocked(offers, "anti") if self.store.blocked_takes else offers
 
-    offers = decode_rows(source.stream(spark, settings.fail_on_data_loss), OFFER)
-    return start_batches("matcher", offers, match_batch, settings)
+    def _refused(self, offers: DataFrame) -> DataFrame:
+        invalid = with_invalid_pattern(self._allowed(offers)).withColumn("reason", F.lit("bad_pattern"))
+        if not self.store.blocked_takes:
+            return invalid
+        return invalid.unionByName(self._join_blocked(offers, "semi").withColumn("reason", F.lit("blocked_pattern")))
 
+    def _join_blocked(self, offers: DataFrame, how: str) -> DataFrame:
+        return offers.join(self.store.blocked_takes(self.spark), "take", how)
+
+
+class SnapshotMatcher(Matcher):
+    """A matcher that copies and indexes the store once, when it starts.
+
+    Batches are cheaper, but what is written to the store afterwards shows only after a restart.
+    """
 
-def _allowed(offers: DataFrame, blocked: DataFrame | None) -> DataFrame:
-    return offers if blocked is None else offers.join(blocked, "take", "anti")
+    def __init__(self, spark: SparkSession, folder: str, store: Store, sink: Topic | None = None):
+        super().__init__(spark, folder, store, sink)
+        self._live_store = store
+        self._index: OfferIndex | None = None
 
+    def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
+        self.store = self._live_store.snapshot(self.spark)
+        self._index = OfferIndex.of(self._allowed(self.store.offers(self.spark).select(*OFFER_FIELDS)))
+        return super().start(source, settings=settings)
 
-def _refused(offers: DataFrame, blocked: DataFrame | None) -> DataFrame:
-    refused = with_invalid_pattern(_allowed(offers, blocked)).withColumn("reason", F.lit("bad_pattern"))
-    if blocked is None:
-        return refused
-    return refused.unionByName(offers.join(blocked, "take", "semi").withColumn("reason", F.lit("blocked_pattern")))
+    def _pairs(self, batch: Batch, stored: DataFrame) -> DataFrame:
+        return match_indexed(OfferIndex.of(self._allowed(batch.rows.select(*OFFER.names))), self._index)

@@ -8,64 +8,73 @@ from swapmeet.operators.joins import sieve
 from swapmeet.operators.notifications import MAIL, render_mails
 from swapmeet.operators.records import decode_records, decode_rows
 from swapmeet.schemas import MATCH, RECORD_ORDER
-from swapmeet.sources.tables import AppendTable, MergeTable
+from swapmeet.sources.outputs import AppendTable, MergeTable
 from swapmeet.sources.topics import Topic
-from swapmeet.streaming.runner import RunSettings, start_batches
-from swapmeet.workspace import materialize, side_by_side
+from swapmeet.streaming.runner import Batch, RunSettings
+from swapmeet.streaming.service import Service
+from swapmeet.workspace import materialize_counted, side_by_side
 
+_PAIR_KEY = ["recipient", "own_guid", "partner_guid"]
+_PAIR = "recipient string, own_guid string, partner_guid string"
 
-class Notifier:
-    """Queues two mails for every row of the match topic. Those without a recipient go to ``rejects``."""
+
+class Notifier(Service):
+    """Queues two mails in the ``outbox`` for every row of the match topic.
+
+    Mails without a recipient go to ``rejects`` instead.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        super().__init__(spark, folder)
         self.outbox = AppendTable(spark, f"{folder}/outbox", MAIL)
         self.rejects = AppendTable(spark, f"{folder}/rejected_mails", MAIL)
 
-    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
-        matches = decode_rows(source.stream(self.spark, settings.fail_on_data_loss), MATCH)
-        return start_batches("notifier", matches, self._queue, settings)
+    def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
+        return self._follow(decode_rows(source.stream(self.spark, settings.fail_on_data_loss), MATCH), settings)
 
     def read(self) -> DataFrame:
         return self.outbox.read()
 
-    def _queue(self, matches: DataFrame, batch_id: int) -> None:
-        mails, addressed = render_mails(matches), F.col("recipient").isNotNull()
+    def _process(self, batch: Batch) -> None:
+        mails, addressed = render_mails(batch.rows), F.col("recipient").isNotNull()
         side_by_side(
             self.spark,
-            lambda: self.outbox.append(mails.where(addressed), batch_id),
-            lambda: self.rejects.append(mails.where(~addressed), batch_id),
+            lambda: self.outbox.append(mails.where(addressed), batch.id),
+            lambda: self.rejects.append(mails.where(~addressed), batch.id),
         )
 
 
-class OncePerPairNotifier:
+class OncePerPairNotifier(Service):
     """Queues a mail only the first time that a recipient is owed one about a pair of offers."""
 
-    KEY = ["recipient", "own_guid", "partner_guid"]
-    _KEY_SCHEMA = "recipient string, own_guid string, partner_guid string"
-
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.outbox = AppendTable(spark, f"{folder}/outbox", f"{self._KEY_SCHEMA}, subject string, body string")
-        self._told = MergeTable(spark, f"{folder}/told", f"{self._KEY_SCHEMA}, ts timestamp, mails long", self._combine)
+        super().__init__(spark, folder)
+        self.outbox = AppendTable(spark, f"{folder}/outbox", f"{_PAIR}, subject string, body string")
+        self._told = MergeTable(spark, f"{folder}/told", f"{_PAIR}, ts timestamp, mails long", _add_up_mails)
 
-    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
-        matches = decode_records(source.stream(self.spark, settings.fail_on_data_loss), MATCH)
-        return start_batches("once-per-pair notifier", matches, self._queue, settings)
+    def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
+        return self._follow(decode_records(source.stream(self.spark, settings.fail_on_data_loss), MATCH), settings)
 
     def read(self) -> DataFrame:
         """Who has been told about which pair: its earliest announcement, and the mails held back."""
-        return self._told.read().select(*self.KEY, F.col("ts").alias("first_ts"), (F.col("mails") - 1).alias("suppressed"))
-
-    def _queue(self, matches: DataFrame, batch_id: int) -> None:
-        earliest = F.min_by(F.struct("ts", "subject", "body"), F.struct(*RECORD_ORDER, "side")).alias("earliest")
-        per_pair = render_mails(matches).dropna(subset=self.KEY).groupBy(*self.KEY).agg(earliest, F.count("*").alias("mails"))
-        owed = materialize(per_pair.select(*self.KEY, "earliest.*", "mails"))
+        suppressed = (F.col("mails") - 1).alias("suppressed")
+        return self._told.read().select(*_PAIR_KEY, F.col("ts").alias("first_ts"), suppressed)
+
+    def _process(self, batch: Batch) -> None:
+        earliest = F.min_by(F.struct("ts", "subject", "body"), F.struct(*RECORD_ORDER, "side"))
+        owed, owed_count = materialize_counted(
+            render_mails(batch.rows)
+            .dropna(subset=_PAIR_KEY)
+            .groupBy(*_PAIR_KEY)
+            .agg(earliest.alias("earliest"), F.count("*").alias("mails"))
+            .select(*_PAIR_KEY, "earliest.*", "mails")
+        )
+        told = self._told.read(narrow=lambda rows: sieve(rows, owed, _PAIR_KEY, owed_count))
         # The outbox comes first: if the batch is replayed, the memory does not hold its pairs yet,
         # or else the outbox has the batch already.
-        told = self._told.read(narrow=lambda rows: sieve(rows, owed, self.KEY))
-        self.outbox.append(owed.join(told, self.KEY, "anti"), batch_id)
-        self._told.merge(owed, batch_id)
+        self.outbox.append(owed.join(told, _PAIR_KEY, "anti"), batch.id)
+        self._told.merge(owed, batch.id)
+
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.KEY).agg(F.min("ts").alias("ts"), F.sum("mails").alias("mails"))
+def _add_up_mails(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_PAIR_KEY).agg(F.min("ts").alias("ts"), F.sum("mails").alias("mails"))

@@ -1,9 +1,8 @@
-"""How services are started, triggered and awaited."""
+"""How streaming queries are started, triggered and awaited."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +11,9 @@ from swapmeet.workspace import materialize_counted, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# The property under which Spark tells a batch the id of its query.
+_QUERY_ID = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -39,19 +41,26 @@ class RunSettings:
         return cls(f"{output}/checkpoint", drain=True)
 
     def for_service(self, name: str) -> "RunSettings":
+        """The same settings with a checkpoint of their own, for one of several services."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-class TableService(Protocol):
-    """A service that keeps a table. ``start`` takes its sources and then the settings."""
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch. ``rows`` is a stored table, which can be used any number of times.
 
-    start: Callable[..., StreamingQuery]
+    ``query_id`` stays the same for as long as the checkpoint does. A batch that is replayed after a
+    failure comes with the same ``query_id`` and ``id``.
+    """
 
-    def read(self) -> DataFrame:
-        """The table as of the last completed batch."""
+    rows: DataFrame
+    size: int
+    query_id: str
+    id: int
 
 
 def start_writer(writer: DataStreamWriter, settings: RunSettings, mode: str = "append") -> StreamingQuery:
+    """Start a stream with the trigger and the checkpoint of the settings."""
     if settings.drain:
         writer = writer.trigger(availableNow=True)
     elif settings.trigger_interval:
@@ -60,41 +69,38 @@ def start_writer(writer: DataStreamWriter, settings: RunSettings, mode: str = "a
 
 
 def start_batches(
-    name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], settings: RunSettings
+    name: str, stream: DataFrame, process: Callable[[Batch], None], settings: RunSettings
 ) -> StreamingQuery:
-    """Call ``handle(rows, batch_id)`` for every batch, and log the batch's size.
+    """Call ``process`` for every batch, and log the batch's size under ``name``.
 
-    The batch is read from its source once, into a table that the handler can use any number of
-    times. It is handed over in the caller's session, where adaptive execution is on even for
-    stateful streams. The batch's intermediate tables are removed when the handler returns.
+    The batch is read from its source once. It is handed over in the caller's session, where adaptive
+    execution is on even for stateful streams. Its intermediate tables are removed afterwards.
     """
     spark = stream.sparkSession
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
+    def run_batch(source_rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            rows, size = materialize_counted(batch, spark)
+            rows, size = materialize_counted(source_rows, spark)
             log.info("%s: batch %d has %d rows", name, batch_id, size)
-            handle(rows, batch_id)
+            process(Batch(rows, size, spark.sparkContext.getLocalProperty(_QUERY_ID), batch_id))
 
     return start_writer(stream.writeStream.foreachBatch(run_batch), settings)
 
 
-def start_console(stream: DataFrame, settings: RunSettings, rows_shown: int = 20, mode: str = "append") -> StreamingQuery:
-    """Print each batch of any stream, with values not cut short."""
-    return start_writer(stream.writeStream.format("console").options(truncate=False, numRows=rows_shown), settings, mode)
+def start_console(
+    stream: DataFrame, settings: RunSettings, rows_shown: int = 20, mode: str = "append"
+) -> StreamingQuery:
+    """Print the start of each batch of any stream, with values not cut short."""
+    writer = stream.writeStream.format("console").options(truncate=False, numRows=rows_shown)
+    return start_writer(writer, settings, mode)
 
 
 def run_until_done(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others and raise."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
-
-
-def drain(service: TableService, output: str, *sources: Any) -> DataFrame:
-    """Run a service to the end of its sources, resuming where it last stopped, and return its table."""
-    run_until_done(service.start(*sources, RunSettings.draining(output)))
-    return service.read()

@@ -16,59 +16,72 @@ from swapmeet.operators.joins import sieve
 from swapmeet.operators.offers import in_store_spelling
 from swapmeet.operators.records import decode_records, latest
 from swapmeet.schemas import OFFER, only
-from swapmeet.sources.tables import MergeTable
+from swapmeet.sources.outputs import MergeTable
 from swapmeet.sources.topics import Topic
 from swapmeet.streaming.history import earliest
-from swapmeet.streaming.runner import RunSettings, start_batches
+from swapmeet.streaming.runner import Batch, RunSettings
+from swapmeet.streaming.service import Service
 from swapmeet.workspace import materialize
 
-_SESSION_KEY = ["user_id", "session_start"]
+_POST = "user_id long, ts timestamp, offer_guid string"
 _SESSION = "user_id long, session_start timestamp, session_end timestamp, records long, offers long, batch_id long"
+_SESSION_KEY = ["user_id", "session_start"]
 
 
-def sessions_of(records: DataFrame, max_pause: int) -> DataFrame:
-    """The sessions of ``user_id, ts, offer_guid`` records. A pause of exactly ``max_pause`` does not end one."""
-    # Records in one slot as wide as the pause always share a session.
-    slotted = records.withColumn("slot", slot("ts", max_pause))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") <= shifted(F.lag("last").over(in_order), max_pause)
-    openings = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-    starts = openings.select("user_id", "slot", F.max("opening").over(in_order).alias("session_start"))
-    return (
-        slotted.join(starts, ["user_id", "slot"])
-        .groupBy(*_SESSION_KEY)
-        .agg(F.max("ts").alias("session_end"), F.count("*").alias("records"), F.count_distinct("offer_guid").alias("offers"))
-    )
-
+class SessionTracker(Service):
+    """Keeps a table of each user's posting sessions. A late record can extend a session or join two into one.
 
-class SessionTracker:
-    """Keeps a table of sessions. A late record can extend a session or join two into one."""
+    A session ends after more than ``max_pause`` microseconds without a record.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: int = 30 * MINUTE):
-        self.spark, self.max_pause = spark, max_pause
-        self._history = MergeTable(spark, f"{folder}/history", "user_id long, ts timestamp, offer_guid string")
-        # A session that is recomputed gets a row without an end, which stands unless it is found again.
+        super().__init__(spark, folder)
+        self.max_pause = max_pause
+        self._history = MergeTable(spark, f"{folder}/history", _POST)
+        # A session that is recomputed gets a row without an end, which withdraws it unless it is found again.
         newest = partial(latest, keys=_SESSION_KEY, order=["batch_id", "session_end"])
         self._sessions = MergeTable(spark, f"{folder}/sessions", _SESSION, newest)
 
-    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
-        records = decode_records(source.stream(self.spark, settings.fail_on_data_loss), only(OFFER, "offerGuid", "userId"))
-        posts = in_store_spelling(records).where(F.col("user_id") > 0).select("user_id", "ts", "offer_guid")
-        return start_batches("session tracker", posts, self._update, settings)
+    def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
+        rows = source.stream(self.spark, settings.fail_on_data_loss)
+        records = in_store_spelling(decode_records(rows, only(OFFER, "offerGuid", "userId")))
+        return self._follow(records.where(F.col("user_id") > 0).select("user_id", "ts", "offer_guid"), settings)
 
     def read(self) -> DataFrame:
-        return self._sessions.read().where(F.col("session_end").isNotNull()).drop("batch_id")
+        return self._sessions.read().dropna(subset="session_end").drop("batch_id")
+
+    def _process(self, batch: Batch) -> None:
+        self._history.merge(batch.rows, batch.id)
 
-    def _update(self, posts: DataFrame, batch_id: int) -> None:
-        self._history.merge(posts, batch_id)
-        first_posts = posts.groupBy("user_id").agg(F.min("ts").alias("since"))
-        stored = self._sessions.read(narrow=lambda rows: sieve(rows, posts, ["user_id"]))
+        first_posts = batch.rows.groupBy("user_id").agg(F.min("ts").alias("since"))
+        stored = self._sessions.read(narrow=lambda rows: sieve(rows, batch.rows, ["user_id"], batch.size))
         in_reach = shifted("session_end", self.max_pause) >= F.col("since")
         touched = stored.join(first_posts, "user_id").where(in_reach).select(*_SESSION_KEY)
 
+        # Each user's posts are grouped again from the first new one, or from the start of a session it can touch.
         redo = materialize(first_posts.union(touched).groupBy("user_id").agg(F.min("since").alias("since")))
         recent = self._history.read().where(F.col("ts") >= earliest(redo, "since"))
-        sessions = sessions_of(recent.join(redo, "user_id").where(F.col("ts") >= F.col("since")), self.max_pause)
-        changes = sessions.unionByName(touched, allowMissingColumns=True)
-        self._sessions.merge(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        posts = recent.join(redo, "user_id").where(F.col("ts") >= F.col("since"))
+        changes = sessions_of(posts, self.max_pause).unionByName(touched, allowMissingColumns=True)
+        self._sessions.merge(changes.withColumn("batch_id", F.lit(batch.id).cast("long")), batch.id)
+
+
+def sessions_of(posts: DataFrame, max_pause: int) -> DataFrame:
+    """The sessions of ``user_id, ts, offer_guid`` rows. A pause of exactly ``max_pause`` does not end one."""
+    # Posts in one slot as wide as the pause always share a session.
+    slotted = posts.withColumn("slot", slot("ts", max_pause))
+    slots = slotted.groupBy("user_id", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    continues = F.col("first") <= shifted(F.lag("last").over(in_order), max_pause)
+    openings = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
+    starts = openings.select("user_id", "slot", F.max("opening").over(in_order).alias("session_start"))
+    return (
+        slotted.join(starts, ["user_id", "slot"])
+        .groupBy(*_SESSION_KEY)
+        .agg(
+            F.max("ts").alias("session_end"),
+            F.count("*").alias("records"),
+            F.count_distinct("offer_guid").alias("offers"),
+        )
+    )

@@ -1,84 +1,118 @@
 """Matchers that limit partners by time. Records are judged by their own ``ts``, never by the clock."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapmeet.functions.times import DAY, millis_between, month_before, shifted, slot
-from swapmeet.operators.matching import match_offers
+from swapmeet.operators.matching import Pairing, match_batch
 from swapmeet.operators.records import decode_records
 from swapmeet.schemas import OFFER, RECORD_ORDER
+from swapmeet.sources.outputs import AppendTable, MergeTable
 from swapmeet.sources.store import Scan
-from swapmeet.sources.tables import AppendTable, MergeTable
 from swapmeet.sources.topics import Topic
 from swapmeet.streaming.history import around, earliest
-from swapmeet.streaming.runner import RunSettings, start_batches
-
-
-class RecentOfferMatcher:
+from swapmeet.streaming.runner import Batch, RunSettings
+from swapmeet.streaming.service import Service
+
+_RECENT_MATCH = """
+    msg_partition long, msg_offset long, doc_id long, streamOfferGuid string, dbOfferGuid string, updated_at timestamp
+"""
+_KEPT_RECORD = """
+    msg_partition long, msg_offset long, ts timestamp,
+    offerGuid string, userId long, give string, take string, batch_id long
+"""
+_FRESH_PAIR = """
+    a_partition long, a_offset long, b_partition long, b_offset long, a_guid string, b_guid string, gap_ms long
+"""
+
+
+class RecentOfferMatcher(Service):
     """Matches each arriving record with the stored offers updated since one calendar month before it."""
 
-    _MATCH = """
-        msg_partition long, msg_offset long, doc_id long,
-        streamOfferGuid string, dbOfferGuid string, updated_at timestamp
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, stored_offers: Scan):
-        self.spark, self.stored_offers = spark, stored_offers
-        self._matches = AppendTable(spark, f"{folder}/matches", self._MATCH)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._matches = AppendTable(spark, f"{folder}/matches", _RECENT_MATCH)
+        self._stored_offers: Scan | None = None
 
-    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
+    def start(self, source: Topic, stored_offers: Scan, *, settings: RunSettings) -> StreamingQuery:
+        self._stored_offers = stored_offers
         records = decode_records(source.stream(self.spark, settings.fail_on_data_loss), OFFER)
-        return start_batches("recent-offer matcher", records.withColumn("since", month_before("ts")), self._match, settings)
+        return self._follow(records.withColumn("since", month_before("ts")), settings)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def _match(self, records: DataFrame, batch_id: int) -> None:
-        recent = self.stored_offers(self.spark).where(F.col("updated_at") >= earliest(records, "since"))
-        matches = match_offers(records, recent).where(F.col("b.updated_at") >= F.col("a.since"))
-        rows = matches.select("a.msg_partition", "a.msg_offset", "b.doc_id", "a.offerGuid", "b.offer_guid", "b.updated_at")
-        self._matches.append(rows.toDF(*self._matches.schema.names), batch_id)
+    def _process(self, batch: Batch) -> None:
+        recent = self._stored_offers(self.spark).where(F.col("updated_at") >= earliest(batch.rows, "since"))
+        matches = (
+            match_batch(batch.rows, batch.size, recent)
+            .where(F.col("b.updated_at") >= F.col("a.since"))
+            .select(
+                "a.msg_partition",
+                "a.msg_offset",
+                "b.doc_id",
+                F.col("a.offerGuid").alias("streamOfferGuid"),
+                F.col("b.offer_guid").alias("dbOfferGuid"),
+                "b.updated_at",
+            )
+        )
+        self._matches.append(matches, batch.id)
 
 
-class FreshOfferMatcher:
-    """Matches records of different users with each other when they are posted within ``reach`` of each other.
+class FreshOfferMatcher(Service):
+    """Matches records of different users with each other when they are posted within a day of each other.
 
     A pair is appended once, in the batch that brings its second record. Earlier records are kept in
-    a table and not in stream state, so a record can be any amount late.
+    a table and not in stream state, so a record can be any amount late. ``reach`` is the longest
+    time between two records of a pair, in microseconds.
     """
 
-    _RECORD = "msg_partition long, msg_offset long, ts timestamp, offerGuid string, userId long, give string, take string"
-    _PAIR = "a_partition long, a_offset long, b_partition long, b_offset long, a_guid string, b_guid string, gap_ms long"
-
     def __init__(self, spark: SparkSession, folder: str, reach: int = DAY):
-        self.spark, self.reach = spark, reach
-        self._history = MergeTable(spark, f"{folder}/history", f"{self._RECORD}, batch_id long")
-        self._pairs = AppendTable(spark, f"{folder}/pairs", self._PAIR)
+        super().__init__(spark, folder)
+        self.reach = reach
+        self._history = MergeTable(spark, f"{folder}/history", _KEPT_RECORD)
+        self._pairs = AppendTable(spark, f"{folder}/pairs", _FRESH_PAIR)
 
-    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
+    def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
         records = decode_records(source.stream(self.spark, settings.fail_on_data_loss), OFFER)
-        return start_batches("fresh-offer matcher", records.where(F.col("userId") > 0), self._match, settings)
+        return self._follow(records.where(F.col("userId") > 0), settings)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _match(self, records: DataFrame, batch_id: int) -> None:
-        self._history.merge(records.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-
-        # In slots twice as wide as the reach, a record's partners lie in exactly two slots.
-        width = 2 * self.reach
-        slots = F.array(slot(shifted("ts", -self.reach), width), slot(shifted("ts", self.reach), width))
-        known = around(self._history.read(), records, self.reach).withColumn("slot", slot("ts", width))
-        matches = match_offers(records.withColumn("slot", F.explode(slots)), known, on=["slot"])
+    def _process(self, batch: Batch) -> None:
+        self._history.merge(batch.rows.withColumn("batch_id", F.lit(batch.id).cast("long")), batch.id)
 
-        new, other = (F.struct(*[F.col(side)[name].alias(name) for name in [*RECORD_ORDER, "offerGuid"]]) for side in "ab")
-        completes_pair = (F.col("b.batch_id") < batch_id) | (other < new)
+        # Two records of the same batch find each other twice, and the later one's finding counts.
+        new, other = _position("a"), _position("b")
+        completes_pair = (F.col("b.batch_id") < batch.id) | (other < new)
         pairs = (
-            matches.where(completes_pair & (F.col("a.userId") != F.col("b.userId")))
+            self._matches_nearby(batch)
+            .where(completes_pair)
             .select(F.least(new, other).alias("a"), F.greatest(new, other).alias("b"))
             .where(F.col("b.ts") <= shifted("a.ts", self.reach))
+            .select(
+                F.col("a.msg_partition").alias("a_partition"),
+                F.col("a.msg_offset").alias("a_offset"),
+                F.col("b.msg_partition").alias("b_partition"),
+                F.col("b.msg_offset").alias("b_offset"),
+                F.col("a.offerGuid").alias("a_guid"),
+                F.col("b.offerGuid").alias("b_guid"),
+                millis_between("a.ts", "b.ts").alias("gap_ms"),
+            )
         )
-        positions = ["a.msg_partition", "a.msg_offset", "b.msg_partition", "b.msg_offset"]
-        rows = pairs.select(*positions, "a.offerGuid", "b.offerGuid", millis_between("a.ts", "b.ts"))
-        self._pairs.append(rows.toDF(*self._pairs.schema.names), batch_id)
+        self._pairs.append(pairs, batch.id)
+
+    def _matches_nearby(self, batch: Batch) -> DataFrame:
+        """Match within time slots. In slots twice as wide as the reach, a record's partners lie in exactly two."""
+        width = 2 * self.reach
+        slots = F.array(slot(shifted("ts", -self.reach), width), slot(shifted("ts", self.reach), width))
+        arrivals = batch.rows.withColumn("slot", F.explode(slots))
+        known = around(self._history.read(), batch.rows, self.reach).withColumn("slot", slot("ts", width))
+        return match_batch(arrivals, 2 * batch.size, known, Pairing(same=("slot",), different=("userId",)))
+
+
+def _position(side: str) -> Column:
+    """A record as a struct that sorts in the order of the topic."""
+    return F.struct(*[F.col(side)[name].alias(name) for name in [*RECORD_ORDER, "offerGuid"]])

@@ -9,51 +9,49 @@ from pyspark.sql.streaming import StreamingQuery
 from swapmeet.functions.codec import decode_json
 from swapmeet.operators.offers import in_store_spelling, is_storable
 from swapmeet.operators.records import latest
-from swapmeet.schemas import OFFER, TOPIC_ROW
+from swapmeet.schemas import OFFER, RECORD_KEY, TOPIC_ROW
+from swapmeet.sources.outputs import AppendTable, MergeTable
 from swapmeet.sources.store import Scan
-from swapmeet.sources.tables import AppendTable, MergeTable
 from swapmeet.sources.topics import Topic
-from swapmeet.streaming.runner import RunSettings, start_batches
+from swapmeet.streaming.runner import Batch, RunSettings
+from swapmeet.streaming.service import Service
 from swapmeet.workspace import side_by_side
 
+_VERSION = """
+    offer_guid string, user_id long, give string, take string, updated_at timestamp, origin string, position array<long>
+"""
+# The origin "topic" sorts after "store", so any record beats a stored row.
+_PRECEDENCE = ["origin", "updated_at", "position"]
 
-class OfferUpserter:
-    """One row per guid, first loaded from the store. Records without a guid or a real user go to ``quarantine``.
 
-    Each row keeps what decides between two versions, so neither a late nor a repeated record can
-    overwrite a newer one.
-    """
+class OfferUpserter(Service):
+    """Keeps one offer per guid: first those of the store, then the latest record of the offer topic.
 
-    _VERSION = """
-        offer_guid string, user_id long, give string, take string, updated_at timestamp, origin string,
-        position array<long>
+    Each row keeps what decides between two versions, so neither a late nor a repeated record can
+    overwrite a newer one. Records without a guid or a real user go to ``quarantine``.
     """
-    # The origin "topic" sorts after "store", so any record beats a stored row.
-    _PRECEDENCE = ["origin", "updated_at", "position"]
 
-    def __init__(self, spark: SparkSession, folder: str, stored_offers: Scan):
-        self.spark, self.stored_offers = spark, stored_offers
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", TOPIC_ROW)
-        newest = partial(latest, keys=["offer_guid"], order=self._PRECEDENCE)
-        self._offers = MergeTable(spark, f"{folder}/offers", self._VERSION, newest)
+        newest = partial(latest, keys=["offer_guid"], order=_PRECEDENCE)
+        self._offers = MergeTable(spark, f"{folder}/offers", _VERSION, newest)
 
-    def start(self, source: Topic, settings: RunSettings) -> StreamingQuery:
-        stored = self.stored_offers(self.spark).where(is_storable())
+    def start(self, source: Topic, stored_offers: Scan, *, settings: RunSettings) -> StreamingQuery:
+        # The store is the table's batch 0, so it is loaded on the first start only.
+        stored = stored_offers(self.spark).where(is_storable())
         self._offers.merge(stored.withColumns({"origin": F.lit("store"), "position": F.array("doc_id")}), batch_id=0)
 
         rows = in_store_spelling(decode_json(source.stream(self.spark, settings.fail_on_data_loss), "payload", OFFER))
-        rows = rows.withColumn("payload", F.when(~is_storable(), F.col("payload")))
-        return start_batches("upserter", rows, self._merge, settings)
+        return self._follow(rows.withColumn("payload", F.when(~is_storable(), F.col("payload"))), settings)
 
     def read(self) -> DataFrame:
         return self._offers.read().drop("position")
 
-    def _merge(self, rows: DataFrame, batch_id: int) -> None:
-        versions = rows.where(is_storable()).withColumns(
-            {"updated_at": F.col("ts"), "origin": F.lit("topic"), "position": F.array("msg_partition", "msg_offset")}
-        )
+    def _process(self, batch: Batch) -> None:
+        precedence = {"origin": F.lit("topic"), "updated_at": F.col("ts"), "position": F.array(*RECORD_KEY)}
         side_by_side(
             self.spark,
-            lambda: self._offers.merge(versions, batch_id + 1),
-            lambda: self.quarantine.append(rows.where(~is_storable()), batch_id),
+            lambda: self._offers.merge(batch.rows.where(is_storable()).withColumns(precedence), batch.id + 1),
+            lambda: self.quarantine.append(batch.rows.where(~is_storable()), batch.id),
         )

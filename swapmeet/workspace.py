@@ -51,7 +51,10 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the intermediate tables of a block in a new folder, and remove that folder afterwards."""
+    """Keep the intermediate tables of a block in a new folder, and remove that folder afterwards.
+
+    DataFrames made inside the block may read those tables, so they must be used up before it ends.
+    """
     folder = fresh_folder(spark, "scratch")
     own_folder = Location(spark, folder)
     own_folder.make_folder()
@@ -67,11 +70,14 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """Compute rows once into an intermediate table and return that table, optionally in another session."""
     spark = session or rows.sparkSession
     path = fresh_folder(spark, "table")
-    rows.write.parquet(path)
+    # Dictionaries cost time on ids and hashes, and let many copies of a text pass for a small table.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column, session: SparkSession | None = None) -> tuple[DataFrame, Any]:
+def materialize_measured(
+    rows: DataFrame, measure: Column, session: SparkSession | None = None
+) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also return one aggregate of the rows, taken as they are written."""
     observation = Observation()
     table = materialize(rows.observe(observation, measure.alias("measure")), session)
@@ -90,6 +96,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time, in the caller's job group and scratch scope."""
+    # A local session makes its shared folder on first use, which must not happen in two threads at once.
     shared_root(spark)
     with ThreadPoolExecutor(len(actions)) as threads:
         running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(act)) for act in actions]

@@ -1,6 +1,8 @@
 """Compare results of Spark and DuckDB as bags of plain values."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -38,3 +40,9 @@ def assert_as_defined(job: Job, result: DataFrame, folder: Path | str) -> None:
     assert result.columns == defined.column_names
     found, expected = bag(result), bag(defined)
     assert (list(expected - found)[:3], list(found - expected)[:3]) == ([], [])
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -1,10 +1,15 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from swapmeet.session import session_builder
-from tests.tables import SCHEMAS, add_rows, crowded_tables
+from swapmeet.sources.dataset import TABLE_SCHEMAS
+from tests.tables import add_rows, crowded_tables
+
+_CASES_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +39,29 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_sets(data_root, tmp_path_factory) -> dict[str, str]:
     """Data sets by name: the samples, and two that the tests build."""
-    built = {"crowded": crowded_tables(seed=1), "empty": dict.fromkeys(SCHEMAS, [])}
+    built = {"crowded": crowded_tables(seed=1), "empty": {table: [] for table in TABLE_SCHEMAS}}
     samples = {name: str(data_root / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
     return samples | {name: add_rows(tmp_path_factory.mktemp(name), **tables) for name, tables in built.items()}
+
+
+@pytest.fixture(scope="session")
+def finished_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def concurrently(request, finished_cases) -> Callable[[Callable], None]:
+    """Runs a parametrized test's check for all of its selected cases in a few threads.
+
+    On small tables a job spends most of its time planning on one core, so this shortens the suite
+    severalfold. The check takes the test's parameters by name, and each case still passes or fails alone.
+    """
+
+    def run(check: Callable) -> None:
+        if request.node not in finished_cases:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(_CASES_AT_ONCE) as threads:
+                finished_cases.update({case: threads.submit(check, **case.callspec.params) for case in cases})
+        finished_cases[request.node].result()
+
+    return run

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -9,20 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from swapmeet import schemas
-
-SCHEMAS = {
-    "stored_offers": schemas.STORED_OFFER,
-    "stored_users": schemas.STORED_USER,
-    "offer_topic": schemas.TOPIC_ROW,
-    "match_topic": schemas.TOPIC_ROW,
-    "archive_lines": schemas.ARCHIVE_LINE,
-    "user_changes": schemas.USER_CHANGE,
-    "mail_attempts": schemas.MAIL_ATTEMPT,
-    "legacy_docs": schemas.LEGACY_DOCUMENT,
-    "events": schemas.EVENT,
-}
+from swapmeet.schemas import MATCH, OFFER
+from swapmeet.sources.dataset import TABLE_SCHEMAS
+
 NOON = datetime(2024, 3, 14, 12, tzinfo=UTC)
+# Offsets and change ids start just below a boundary between the blocks that running aggregates use.
+_FIRST_ID = 65_500
 
 
 def at(minutes: float) -> datetime:
@@ -37,10 +30,15 @@ def offer(guid, user, give, take) -> bytes:
     return payload(offerGuid=guid, userId=user, give=give, take=take)
 
 
+def topic_rows(*payloads: bytes | None, first_offset: int = 0) -> list[tuple]:
+    """Consecutive records of one partition, a minute apart."""
+    return [(0, offset, at(offset), content) for offset, content in enumerate(payloads, first_offset)]
+
+
 def add_rows(folder: Path, **tables: list[tuple]) -> str:
     """Add one file to each named table of a data set, and return the data set's path."""
     for name, rows in tables.items():
-        table, schema = folder / f"{name}.parquet", to_arrow_schema(SCHEMAS[name])
+        table, schema = folder / f"{name}.parquet", to_arrow_schema(TABLE_SCHEMAS[name])
         table.mkdir(parents=True, exist_ok=True)
         hidden = table / "_incoming"
         pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), hidden)
@@ -49,81 +47,107 @@ def add_rows(folder: Path, **tables: list[tuple]) -> str:
 
 
 def read_rows(folder: Path | str, name: str) -> list[tuple]:
-    table = pq.read_table(f"{folder}/{name}.parquet", columns=SCHEMAS[name].names)
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=TABLE_SCHEMAS[name].names)
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def crowded_tables(seed: int) -> dict[str, list[tuple]]:
     """Tables drawn from very few values, so that ties, repeats, nulls, hot keys and exact limits are common."""
-    chance = random.Random(seed)
-    pick = chance.choice
-    goods = [f"{brand} {noun}" for brand in ("acme", "zeta", "éclat", "Acme") for noun in ("saw", "tent", "kettle")]
+    draw = _FewValues(seed)
+    return {
+        "stored_offers": [draw.stored_offer(number) for number in range(240)],
+        "stored_users": [draw.stored_user(number) for number in range(40)],
+        "offer_topic": draw.topic(240, draw.offer_message),
+        "match_topic": draw.topic(240, draw.match_message),
+        "archive_lines": draw.archive(80),
+        "user_changes": draw.redelivered([draw.user_change(number) for number in range(330)]),
+        "mail_attempts": draw.redelivered([draw.mail_attempt(number) for number in range(300)]),
+        "legacy_docs": [draw.legacy_document(number) for number in range(120)],
+        "events": [(1, None), (1, None), (2**63 - 1, draw.time()), (-1, draw.time())],
+    }
+
+
+class _FewValues:
+    GOODS = [f"{brand} {noun}" for brand in ("acme", "zeta", "éclat", "Acme") for noun in ("saw", "tent", "kettle")]
+    BROKEN_PAYLOADS = [None, b"", b"[]", b"{}", b"12", b'{"give":"a', b'{"give":"\xff"}', b'{"take":"saw"} junk']
 
-    def time():
-        day = pick([-45, -29, -14, -1, 0, 0, 0, 0, 1, 8, 16, 17])
-        return at(day * 1440 + pick([0, 0, 0, 0, 5, 10, 30, 60, 90, 720])) + timedelta(microseconds=pick([0, 0, 0, 1, -1]))
+    def __init__(self, seed: int):
+        self.chance = random.Random(seed)
+        self.pick = self.chance.choice
 
-    def guid():
-        return pick([None, "", "é", "😀", "￿", "hot", "hot", "hot"] + [f"g{chance.randrange(60)}"] * 16)
+    def time(self):
+        day = self.pick([-45, -29, -14, -1, 0, 0, 0, 0, 1, 8, 16, 17])
+        minute = self.pick([0, 0, 0, 0, 5, 10, 30, 60, 90, 720])
+        return at(day * 1440 + minute) + timedelta(microseconds=self.pick([0, 0, 0, 1, -1]))
 
-    def user():
-        return pick([None, 0, -1, 1 << 40] + [7] * 8 + [chance.randrange(1, 30)] * 12)
+    def guid(self):
+        return self.pick([None, "", "é", "😀", "￿", "hot", "hot", "hot"] + [f"g{self.chance.randrange(60)}"] * 16)
 
-    def give():
-        return pick([None, "", " acme\t saw ", "ÉCLAT TENT", 'say "hi"\\\x01'] + ["voucher"] * 8 + goods)
+    def user(self):
+        return self.pick([None, 0, -1, 1 << 40] + [7] * 8 + [self.chance.randrange(1, 30)] * 12)
 
-    def take():
-        patterns = [None, "", "(bad", "^ acme", "^acme saw$", "(?i)ACME", r"^\w+$", "acne saw", "zeta tnt", "vouchers"]
-        return pick(patterns + goods + [f"{pick(goods)}|voucher", "zeta (saw|tent)", "kettle"])
+    def give(self):
+        return self.pick([None, "", " acme\t saw ", "ÉCLAT TENT", 'say "hi"\\\x01'] + ["voucher"] * 8 + self.GOODS)
 
-    def contact():
-        address = pick([None, "", " ", "no-at", " A@X.test ", "a@x.test", "a@b@Y.test"] + [f"u{chance.randrange(20)}@x.test"] * 4)
-        return address, pick([None, "", "Zoë"]), pick([None, "100%s"])
+    def take(self):
+        odd = [None, "", "(bad", "^ acme", "^acme saw$", "(?i)ACME", r"^\w+$", "acne saw", "zeta tnt", "vouchers"]
+        return self.pick(odd + self.GOODS + [f"{self.pick(self.GOODS)}|voucher", "zeta (saw|tent)", "kettle"])
 
-    def message(names, values):
-        if chance.random() < 0.06:
-            return pick([None, b"", b"[]", b"{}", b"12", b'{"give":"a', b'{"give":"\xff"}', b'{"take":"saw"} junk'])
-        fields = {name: value for name, value in zip(names, values) if value is not None or chance.random() < 0.5}
-        if chance.random() < 0.1:
-            fields[pick([*names, "extra", "Give"])] = pick(["12", 1.5, 10**20, True, [1], {"k": "v"}])
+    def contact(self):
+        odd = [None, "", " ", "no-at", " A@X.test ", "a@x.test", "a@b@Y.test"]
+        address = self.pick(odd + [f"u{self.chance.randrange(20)}@x.test"] * 4)
+        return address, self.pick([None, "", "Zoë"]), self.pick([None, "100%s"])
+
+    def offer(self):
+        return self.guid(), self.user(), self.give(), self.take()
+
+    def stored_offer(self, number):
+        return number * 3 - 40, *self.offer(), self.pick([None, self.time(), self.time()])
+
+    def stored_user(self, number):
+        return number, self.pick([self.user(), number]), *self.contact(), self.pick([None, self.time()])
+
+    def message(self, names, values):
+        if self.chance.random() < 0.06:
+            return self.pick(self.BROKEN_PAYLOADS)
+        fields = {name: value for name, value in zip(names, values) if value is not None or self.chance.random() < 0.5}
+        if self.chance.random() < 0.1:
+            fields[self.pick([*names, "extra", "Give"])] = self.pick(["12", 1.5, 10**20, True, [1], {"k": "v"}])
         return payload(**fields)
 
-    def an_offer():
-        return guid(), user(), give(), take()
+    def offer_message(self):
+        return self.message(OFFER.names, self.offer())
 
-    def a_match():
-        return message(schemas.MATCH.names, an_offer() + an_offer() + contact() + contact())
+    def match_message(self):
+        return self.message(MATCH.names, self.offer() + self.offer() + self.contact() + self.contact())
 
-    def text(encoded):
-        return (encoded or b"").decode(errors="replace")
+    def redelivered(self, rows):
+        rows = rows + self.chance.choices(rows, k=len(rows) // 5)
+        return self.chance.sample(rows, len(rows))
 
-    def redelivered(rows):
-        rows = rows + chance.choices(rows, k=len(rows) // 5)
-        return chance.sample(rows, len(rows))
+    def topic(self, size: int, message: Callable[[], bytes | None]):
+        places = [(partition, _FIRST_ID + offset) for partition in range(3) for offset in range(size // 2)]
+        return self.redelivered([(*place, self.time(), message()) for place in self.chance.sample(places, size)])
 
-    def topic(size, make):
-        places = chance.sample([(part, 65_500 + offset) for part in range(3) for offset in range(size // 2)], size)
-        return redelivered([(*place, time(), make()) for place in places])
+    def archive(self, size):
+        lines = self.redelivered([self.match_message() for _ in range(size)])
+        return [(f"f{number % 7}", number, self.time(), _as_text(line)) for number, line in enumerate(lines)]
 
-    def attempt(number):
-        place = chance.randrange(3), 65_500 + chance.randrange(25), pick(["stream", "db"])
-        return number, *place, contact()[0], time(), chance.random() < 0.2, pick([None, 250, 421, 499, 500, 550, 599, 600])
+    def mail_attempt(self, number):
+        message = self.chance.randrange(3), _FIRST_ID + self.chance.randrange(25), self.pick(["stream", "db"])
+        codes = [None, 250, 421, 499, 500, 550, 599, 600]
+        return number, *message, self.contact()[0], self.time(), self.chance.random() < 0.2, self.pick(codes)
 
-    def change(number):
-        return 65_500 + number, pick(["upsert", "upsert", "delete"]), chance.randrange(50), user(), *contact(), time()
+    def user_change(self, number):
+        operation = self.pick(["upsert", "upsert", "delete"])
+        return _FIRST_ID + number, operation, self.chance.randrange(50), self.user(), *self.contact(), self.time()
 
-    def legacy():
+    def legacy_document(self, number):
+        kind = self.pick(["offer", "offer", "user", "other"])
         names = ["offerGuid", "userId", "offer_guid", "user_id", "give", "take", "email", "fname", "lname"]
-        return text(message(names, (pick([None, guid(), f"new{chance.randrange(9)}"]), pick([None, user()]), *an_offer(), *contact())))
+        newer_fields = self.pick([None, self.guid(), f"new{self.chance.randrange(9)}"]), self.pick([None, self.user()])
+        return number, kind, _as_text(self.message(names, newer_fields + self.offer() + self.contact()))
 
-    return {
-        "stored_offers": [(number * 3 - 40, *an_offer(), pick([None, time(), time()])) for number in range(240)],
-        "stored_users": [(number, pick([user(), number]), *contact(), pick([None, time()])) for number in range(40)],
-        "offer_topic": topic(240, lambda: message(schemas.OFFER.names, an_offer())),
-        "match_topic": topic(240, a_match),
-        "archive_lines": [(f"f{n % 7}", n, time(), text(line)) for n, line in enumerate(redelivered([a_match() for _ in range(80)]))],
-        "user_changes": redelivered([change(number) for number in range(330)]),
-        "mail_attempts": redelivered([attempt(number) for number in range(300)]),
-        "legacy_docs": [(number, pick(["offer", "offer", "user", "other"]), legacy()) for number in range(120)],
-        "events": [(1, None), (1, None), (2**63 - 1, time()), (-1, time())],
-    }
+
+def _as_text(message: bytes | None) -> str:
+    return (message or b"").decode(errors="replace")

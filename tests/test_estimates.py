@@ -10,8 +10,7 @@ import pytest
 from swapmeet.plans import history, mail, matching, topics
 from swapmeet.plans.catalog import with_common_relations
 from swapmeet.sources.dataset import Dataset
-from swapmeet.streaming.monitors import FrequentTakes
-from swapmeet.streaming.runner import drain
+from swapmeet.streaming.frequent_takes import FrequentTakes
 from tests.compare import bag, run_sql
 from tests.tables import add_rows, at, offer
 
@@ -66,7 +65,7 @@ def test_frequent_takes_keep_a_bounded_summary_across_batches(spark, tmp_path):
         takes = [chance.choice([favourite, "steady", f"rare {chance.randrange(40)}"]) for _ in range(200)]
         counts.update(takes)
         folder = add_rows(tmp_path, offer_topic=[(batch, n, at(0), offer("g", 1, "x", take)) for n, take in enumerate(takes)])
-        estimates = {row.take: row.estimate for row in drain(tracker, output, Dataset(spark, folder).offer_topic).collect()}
+        estimates = {row.take: row.estimate for row in tracker.drain(Dataset(spark, folder).offer_topic).collect()}
         assert tracker.summaries.read_batch(batch).count() <= 10
         assert all(0 <= count - estimates.get(take, 0) <= counts.total() / 10 for take, count in counts.items())
     assert {row.total_rows for row in tracker.read().collect()} == {600}

@@ -1,7 +1,6 @@
 """The operators against brute force, with limits low enough to reach the paths meant for large data."""
 
 import random
-import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
@@ -14,7 +13,6 @@ from swapmeet.operators.graph.disjoint import choose_disjoint
 from swapmeet.operators.graph.strong_components import strong_components
 from swapmeet.operators.joins import sieve
 from swapmeet.operators.market import Market
-from swapmeet.operators.matching import match_offers, match_within, with_match_count
 from swapmeet.operators.ordered import with_following, with_position, with_preceding
 from swapmeet.operators.periods import greatest_at
 from swapmeet.operators.spacing import spaced_times
@@ -36,24 +34,6 @@ def groups_of(labelled) -> set[frozenset]:
     return {frozenset(group) for group in groups.values() if len(group) > 1}
 
 
-def test_matching_with_a_staple_that_many_different_takes_accept(spark, chance):
-    def item():
-        return f"item{chance.randrange(40)}x"
-
-    offers = [
-        (number, chance.choice(["voucher", item(), item(), None]), chance.choice([f"{item()}|voucher", item(), "item", ""]))
-        for number in range(700)
-    ]
-    rows = spark.createDataFrame(offers, "id long, give string, take string")
-    suiting = [
-        (a[0], b[0]) for a in offers for b in offers if a[1] and b[1] and re.search(a[2], b[1]) and re.search(b[2], a[1])
-    ]
-    assert sorted(match_offers(rows, rows).select("a.id", "b.id").collect()) == suiting
-    assert sorted(match_within(rows, "id").select("a.id", "b.id").collect()) == [(a, b) for a, b in suiting if a < b]
-    counts = Counter(a for a, _ in suiting)
-    assert sorted(with_match_count(rows, rows).select("id", "matches").collect()) == [(n, counts[n]) for n in range(700)]
-
-
 def test_routes_grow_with_the_offers_and_not_with_their_one_way_pairs(spark):
     number = F.col("id")
     good = F.concat(F.lit("thing "), F.md5(number.cast("string")))

@@ -8,28 +8,17 @@ from pyspark.sql import functions as F
 from swapmeet.functions.literals import fold_case, outlines
 from swapmeet.functions.patterns import accepts, is_invalid, is_valid
 from swapmeet.operators.pattern_join import pair_terms
-
-SYNTAX = (
-    ["ab", "ba", "abc", "cab", "a", "b", "c", "A", "Ab", "é", "É", " ", "1", "😀", "-", ",", "&&", "#", "\n"] * 3
-    + ["(", ")", "|", "?", "*", "+"] * 5
-    + ["(ab|ca)", "(?:bc|A)", "(a(b|c)|ca)", "(bc)", "[ab]", "[^a]", "[]a]", "[^]a]", "[a[bc]]", "[a-c&&[^b]]", "[|(]"]
-    + [".", "^", "$", "[", "]", "}", "{0}", "{2}", "{0,2}", "{1,}", "{01}", "*?", "+?", "?+", "++"]
-    + ["(?i)", "(?iu)", "(?x)", "(?s)", "(?-i)", "(?:", "(?i:", "(?=", "(?!", "(?<=", "(?<!", "(?>", "(?<n>"]
-    + [r"\b", r"\d", r"\w", r"\s", r"\.", r"\(", r"\)", r"\|", r"\[", r"\]", "\\\\", "\\", r"\1", r"\k<n>"]
-    + [r"\x61", r"\x{62}", r"\u0063", r"\0141", r"\pL", r"\p{Lu}", r"\cJ", r"\N{LATIN SMALL LETTER A}"]
-    + [r"\Q", r"\E", r"\Qab\E", r"\Qa|b\E", "Q", "E"]
-)
-LETTERS = ["a", "b", "c"] * 6 + ["ab", "abc", "A", "B", "é", "É", " ", "1", "😀", ".", "(", "|", "]", "}", "\\", "\n", "-"]
+from tests.random_patterns import random_pattern, random_text
 
 
 def terms(spark, role, texts):
-    rows = [(0, number, text) for number, text in enumerate(sorted(set(texts)))]
-    return spark.createDataFrame(rows, f"scope int, {role}_id long, {role} string")
+    return spark.createDataFrame(list(enumerate(sorted(set(texts)))), f"{role}_id long, {role} string")
 
 
 def accepted_by_trying_all(takes, gives):
     valid = takes.where(is_valid(F.col("take"))).checkpoint()
-    return valid.join(gives, "scope").where(F.rlike("give", "take")).select("take", "give")
+    every_text = F.explode(F.lit([row.give for row in gives.collect()]))
+    return valid.select("take", every_text.alias("give")).where(F.rlike("give", "take"))
 
 
 def assert_same_pairs(takes, gives, **options):
@@ -43,15 +32,16 @@ def assert_same_pairs(takes, gives, **options):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_random_patterns_lose_no_pair(spark, seed):
     chance = random.Random(seed)
-    patterns = ["".join(chance.choices(SYNTAX, k=chance.randint(1, 7))) for _ in range(30_000)]
-    texts = ["".join(chance.choices(LETTERS, k=chance.randint(0, 12))) for _ in range(250)]
+    patterns = [random_pattern(chance) for _ in range(30_000)]
+    texts = [random_text(chance) for _ in range(250)]
     assert assert_same_pairs(terms(spark, "take", patterns), terms(spark, "give", texts)) > 100_000
 
 
-def test_patterns_without_words_when_too_many_to_broadcast(spark):
+@pytest.mark.parametrize("max_constant_patterns", [0, 64])
+def test_patterns_without_words(spark, max_constant_patterns):
     takes = terms(spark, "take", [rf"\d{{{digits}}}" for digits in range(1, 6)] + ["", "^$", "saw"])
     gives = terms(spark, "give", ["", "saw"] + [str(7**power) for power in range(40)])
-    assert assert_same_pairs(takes, gives, max_broadcast_bytes=0) > 200
+    assert assert_same_pairs(takes, gives, max_constant_patterns=max_constant_patterns) > 200
 
 
 def test_the_end_of_a_long_text_is_searched(spark):
@@ -60,12 +50,6 @@ def test_the_end_of_a_long_text_is_searched(spark):
     assert assert_same_pairs(takes, gives) == 4
 
 
-def test_scopes_are_kept_apart(spark):
-    takes = spark.createDataFrame([(0, 1, "saw"), (0, 2, "."), (1, 3, "axe")], "scope int, take_id long, take string")
-    gives = spark.createDataFrame([(0, 4, "axe"), (1, 5, "saw axe")], "scope int, give_id long, give string")
-    assert sorted(pair_terms(takes, gives).pairs.select("take_id", "give_id").collect()) == [(2, 4), (3, 5)]
-
-
 def test_colliding_ids_change_nothing(spark):
     takes = terms(spark, "take", ["saw", "axe|pot", "^tent", ".", "(bad"]).withColumn("take_id", F.lit(1))
     gives = terms(spark, "give", ["saw", "axe", "pot saw", "old tent"]).withColumn("give_id", F.lit(2))
@@ -94,9 +78,10 @@ def test_everyday_patterns_keep_their_words(spark):
 
 def test_case_folding_joins_all_letters_that_java_equates(spark):
     cased = [chr(point) for point in range(0x1F000) if chr(point).lower() != chr(point).upper()]
-    letters = terms(spark, "give", cased)
-    patterns = letters.select("scope", F.col("give").alias("letter")).repartition(8)
-    equated = patterns.join(F.broadcast(letters), "scope").where(F.rlike("give", F.concat(F.lit("(?iu)"), "letter")))
+    letters = terms(spark, "letter", cased).repartition(8)
+    same_but_for_case = F.regexp_extract_all(F.lit("".join(cased)), F.concat(F.lit("(?iu)"), "letter"), 0)
+    equated = letters.withColumn("give", F.explode(same_but_for_case))
+    assert equated.count() > len(cased)
     assert equated.where(fold_case(F.col("letter")) != fold_case(F.col("give"))).collect() == []
 
 

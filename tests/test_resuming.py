@@ -49,16 +49,18 @@ def forget_last_commits(output: Path) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)
-def test_stream_resumes_after_dying_between_output_and_commit(spark, tmp_path, job):
-    output = tmp_path / "out"
-    for part, folder in enumerate(in_instalments(tmp_path / "data")):
-        result = job(spark, folder, str(output))
-        if part == 1:
-            forget_last_commits(output)
-    assert_as_defined(job, result, folder)
-    if job is services.notify_each_pair_once:
-        key = ["recipient", "own_guid", "partner_guid"]
-        assert bag(spark.read.parquet(str(output / "outbox")).select(*key)) == bag(result.select(*key))
+def test_stream_resumes_after_dying_between_output_and_commit(spark, tmp_path, concurrently, job):
+    @concurrently
+    def check(job):
+        output = tmp_path / job.__name__ / "out"
+        for part, folder in enumerate(in_instalments(tmp_path / job.__name__ / "data")):
+            result = job(spark, folder, str(output))
+            if part == 1:
+                forget_last_commits(output)
+        assert_as_defined(job, result, folder)
+        if job is services.notify_each_pair_once:
+            key = ["recipient", "own_guid", "partner_guid"]
+            assert bag(spark.read.parquet(str(output / "outbox")).select(*key)) == bag(result.select(*key))
 
 
 @pytest.mark.parametrize("job", [store.apply_user_changes, history.merge_match_ledger])
@@ -80,9 +82,11 @@ def test_merging_a_growing_log_again_counts_nothing_twice(spark, tmp_path, job):
         (mail.daily_match_digest, "digests"),
     ],
 )
-def test_a_second_run_adds_nothing(spark, data_sets, tmp_path, job, table):
-    folder = data_sets["crowded"]
-    job(spark, folder, str(tmp_path))
-    written = bag(spark.read.parquet(str(tmp_path / table)))
-    assert_as_defined(job, job(spark, folder, str(tmp_path)), folder)
-    assert written and bag(spark.read.parquet(str(tmp_path / table))) == written
+def test_a_second_run_adds_nothing(spark, data_sets, tmp_path, concurrently, job, table):
+    @concurrently
+    def check(job, table):
+        folder, output = data_sets["crowded"], tmp_path / job.__name__
+        job(spark, folder, str(output))
+        written = bag(spark.read.parquet(str(output / table)))
+        assert_as_defined(job, job(spark, folder, str(output)), folder)
+        assert written and bag(spark.read.parquet(str(output / table))) == written

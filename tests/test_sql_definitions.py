@@ -5,11 +5,22 @@ import pytest
 from swapmeet.plans.catalog import jobs, sql_definition
 from tests.compare import assert_as_defined
 
-DEFINED = {name: job for name, job in jobs().items() if sql_definition(job)}
+DEFINED_JOBS = [job for job in jobs().values() if sql_definition(job)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data_set", ["sf0.01", "crowded", "empty"])
-def test_job_returns_what_its_sql_defines(spark, data_sets, data_set, name):
-    job, folder = DEFINED[name], data_sets[data_set]
-    assert_as_defined(job, job(spark, folder), folder)
+@pytest.mark.parametrize("job", DEFINED_JOBS)
+def test_on_the_sample_tables(spark, data_sets, concurrently, job):
+    folder = data_sets["sf0.01"]
+    concurrently(lambda job: assert_as_defined(job, job(spark, folder), folder))
+
+
+@pytest.mark.parametrize("job", DEFINED_JOBS)
+def test_on_crowded_tables(spark, data_sets, concurrently, job):
+    folder = data_sets["crowded"]
+    concurrently(lambda job: assert_as_defined(job, job(spark, folder), folder))
+
+
+@pytest.mark.parametrize("job", DEFINED_JOBS)
+def test_on_empty_tables(spark, data_sets, concurrently, job):
+    folder = data_sets["empty"]
+    concurrently(lambda job: assert_as_defined(job, job(spark, folder), folder))
