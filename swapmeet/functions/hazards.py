@@ -28,6 +28,7 @@ _SHAPE_REWRITES = [
 ]
 # From some place in a group to the end of that group, or of one around it, which is repeated.
 _TO_END_OF_REPEATED_GROUP = r"(?:(?:[^()]|\((?:[^()]|\([^()]*+\))*+\))*+\)){1,4}\*"
+# In a repetitive text, fixed text is taken to recur once in 8 places per character, but at least once in 64.
 _CHARACTER_CHOICES = 8
 _WIDEST_SPACING = 64
 _MOST_STEPS = 1e30
@@ -56,6 +57,7 @@ def worst_case_steps(pattern: Column, text_length: int) -> Column:
     The search may begin, and each repeat but the last may end, wherever the fixed text after that
     point occurs. The choices multiply, and the last repeat runs over the text for each of them.
     """
+    one_pass = F.lit(float(text_length))
 
     def places(fixed_text: Column) -> Column:
         given = F.length(F.regexp_replace(fixed_text, "[^a-]", ""))
@@ -64,11 +66,11 @@ def worst_case_steps(pattern: Column, text_length: int) -> Column:
     def chain_steps(chain: Column) -> Column:
         before_repeats = F.regexp_extract_all(chain, F.lit(r"([^*]*?).\*"), 1)
         choices = F.transform(before_repeats, lambda fixed, index: F.greatest(places(fixed) / (index + 1), F.lit(1.0)))
-        return F.aggregate(choices, F.lit(float(text_length)), lambda steps, more: F.least(steps * more, F.lit(_MOST_STEPS)))
+        return F.aggregate(choices, one_pass, lambda steps, more: F.least(steps * more, F.lit(_MOST_STEPS)))
 
     # Alternatives add up rather than multiply, and so do repeats that a separator stops. A final repeat cannot fail.
     chains = F.split(_shape(pattern), r"\*?\|(?![^()]*+\))|\*\z|(?<=[aw]\*)-\*?|(?<=a)-\*(?=[aw])")
-    return F.when(is_literal(pattern), float(text_length)).otherwise(F.array_max(F.transform(chains, chain_steps)))
+    return F.when(is_literal(pattern), one_pass).otherwise(F.array_max(F.transform(chains, chain_steps)))
 
 
 def _shape(pattern: Column) -> Column:

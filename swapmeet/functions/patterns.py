@@ -32,6 +32,6 @@ def accepts(take: Column, give: Column) -> Column:
     return F.when(give.isNotNull() & is_valid(take), is_found(take, give)).otherwise(False)
 
 
-def ignoring_case(pattern: Column) -> Column:
-    """The pattern made blind to letter case in every script; null if it is invalid."""
-    return F.when(is_valid(pattern), F.concat(F.lit("(?iu)"), pattern))
+def is_found_ignoring_case(pattern: Column, text: Column) -> Column:
+    """Like ``is_found``, but blind to letter case in every script."""
+    return F.rlike(text, F.concat(F.lit("(?iu)"), pattern))

@@ -17,10 +17,10 @@ COMMON_GIVE_USES = 64
 
 
 def assign_channels(pairs: DataFrame) -> DataFrame:
-    """``take_id, give_id, channel`` for accepted pairs that carry ``take_uses`` and ``give_uses``."""
+    """The ids and the numbers of uses of accepted pairs, each with its ``channel``."""
     give_is_hub = F.col("give_uses") > F.greatest("take_uses", F.lit(COMMON_GIVE_USES))
     channel = F.when(give_is_hub, F.col("give_id")).otherwise(F.col("take_id"))
-    return pairs.select("take_id", "give_id", channel.alias("channel"))
+    return pairs.select("take_id", "give_id", "take_uses", "give_uses", channel.alias("channel"))
 
 
 def take_channels(accepted: DataFrame) -> DataFrame:

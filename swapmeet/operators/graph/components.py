@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.operators.joins import join_summary
-from swapmeet.workspace import materialize_counted
+from swapmeet.workspace import materialize, materialize_counted
 
 LINKS_PER_TASK = 500_000
 
@@ -26,8 +26,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     )
     forest, size = materialize_counted(downwards.distinct())
     while True:
-        forest, size = materialize_counted(_merge_locally(forest, tasks=size // links_per_task + 1))
-        if _is_flat(forest):
+        tasks = size // links_per_task + 1
+        forest = materialize(_merge_locally(forest, tasks))
+        if tasks == 1 or _is_flat(forest):
             return forest.withColumnRenamed("parent", "component")
         forest, size = materialize_counted(_large_star(forest))
         forest = _small_star(forest)

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swapmeet.operators.graph.components import connected_components
-from swapmeet.operators.graph.parts import MAX_PART_ROWS, split_parts
+from swapmeet.operators.graph.parts import MAX_PART_ROWS, PASSES_BETWEEN_SPLITS, split_parts
 from swapmeet.workspace import materialize
 
-_PASSES_BETWEEN_SPLITS = 3
-
 
 def choose_disjoint(
     candidates: DataFrame, members: Sequence[str], order: Sequence[str], max_part_rows: int = MAX_PART_ROWS
@@ -34,25 +32,26 @@ def choose_disjoint(
         chosen.append(_decide_parts(small, members, order, schema))
         if remaining is None:
             return materialize(reduce(DataFrame.unionByName, chosen))
-        for _ in range(_PASSES_BETWEEN_SPLITS):
-            chosen.append(materialize(_unrivalled(remaining, members, order)))
+        for _ in range(PASSES_BETWEEN_SPLITS):
+            chosen.append(materialize(unrivalled(remaining, members, order)))
             remaining = materialize(_clear_of(remaining, chosen[-1], members))
 
 
-def _with_part(candidates: DataFrame, members: Sequence[str]) -> DataFrame:
-    first, *others = members
-    components = connected_components(candidates.select(F.col(first).alias("a"), F.explode(F.array(*others)).alias("b")))
-    labelled = candidates.join(components.withColumnRenamed("node", first), first, "left")
-    return labelled.select(*candidates.columns, F.coalesce("component", first).alias("part"))
-
-
-def _unrivalled(candidates: DataFrame, members: Sequence[str], order: Sequence[str]) -> DataFrame:
+def unrivalled(candidates: DataFrame, members: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The candidates that come first for every one of their members."""
     candidate = F.struct(*order, *[name for name in candidates.columns if name not in order]).alias("candidate")
     seats = candidates.select(candidate, F.explode(F.array(*members)).alias("member"))
     favourites = seats.groupBy("member").agg(F.min("candidate").alias("candidate")).select("candidate.*")
     return favourites.groupBy(*candidates.columns).count().where(F.col("count") == len(members)).drop("count")
 
 
+def _with_part(candidates: DataFrame, members: Sequence[str]) -> DataFrame:
+    first, *others = members
+    links = candidates.select(F.col(first).alias("a"), F.explode(F.array(*others)).alias("b"))
+    labelled = candidates.join(connected_components(links).withColumnRenamed("node", first), first, "left")
+    return labelled.select(*candidates.columns, F.coalesce("component", first).alias("part"))
+
+
 def _clear_of(candidates: DataFrame, chosen: DataFrame, members: Sequence[str]) -> DataFrame:
     taken = chosen.select(F.explode(F.array(*members)))
     return reduce(lambda rows, member: rows.join(taken.toDF(member), member, "anti"), members, candidates)

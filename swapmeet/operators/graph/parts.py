@@ -9,6 +9,8 @@ from swapmeet.operators.joins import join_summary
 from swapmeet.workspace import materialize_measured
 
 MAX_PART_ROWS = 100_000
+# Finding the parts costs more than a pass that breaks them up, so it is done only after this many.
+PASSES_BETWEEN_SPLITS = 3
 
 
 class Parts(NamedTuple):

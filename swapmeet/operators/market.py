@@ -26,9 +26,9 @@ def market_terms(offers: DataFrame) -> TermPairs:
 class Market:
     """The tables that analyses of the whole network of offers start from.
 
-    ``takes`` and ``gives`` are those of ``market_terms``. ``accepted`` has ``take_id, give_id,
-    channel``. ``offers`` has ``doc_id, user_id, take_id, give_id``, with a null id for a null text,
-    and whether the take is ``valid``.
+    ``takes`` and ``gives`` are those of ``market_terms``, and ``accepted`` is what ``assign_channels``
+    makes of its pairs. ``offers`` has ``doc_id, user_id, take_id, give_id``, with a null id for a null
+    text, and whether the take is ``valid``.
     """
 
     def __init__(self, stored_offers: DataFrame):
@@ -40,6 +40,6 @@ class Market:
         )
         self.accepted, self.offers = materialize_all(assign_channels(pairs), numbered)
 
-    def routes(self, offers: DataFrame | None = None) -> DataFrame:
-        """``doc_id, user_id, wants, has`` for all offers, or for some of the rows of ``offers``."""
-        return routes(self.offers if offers is None else offers, self.accepted)
+    def routes(self) -> DataFrame:
+        """``doc_id, user_id, wants, has``: every offer with each channel that it wants and each that it has."""
+        return routes(self.offers.drop("valid"), self.accepted)

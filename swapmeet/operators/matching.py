@@ -14,6 +14,7 @@ Step 4 pairs a bucket's kinds only if one side has few of them. A bucket that is
 sides is first split by pattern into buckets that hold nothing but matches.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -25,10 +26,12 @@ from swapmeet.functions.patterns import is_found
 from swapmeet.operators.joins import sieve
 from swapmeet.operators.pattern_join import possibly_accepted
 from swapmeet.operators.probes import ProbeChooser, required_grams, with_text_grams
-from swapmeet.workspace import materialize, materialize_counted, side_by_side
+from swapmeet.workspace import materialize, materialize_counted, materialize_measured, side_by_side
 
 # A bucket is crowded if it holds more kinds than this on each side.
 MAX_BUCKET_KINDS = 256
+# Checking a pair costs about as much as passing this many rows through the splitting of crowded buckets.
+_ROWS_PER_PAIR = 5
 # A guess at how many kinds share a probe, which only sizes the sieve.
 _KINDS_PER_PROBE = 2
 # A batch counts as small if the store has at least this many times its rows.
@@ -40,13 +43,19 @@ _A, _B = 0, 1
 
 @dataclass(frozen=True)
 class Pairing:
-    """What a pair must fulfil besides its texts: agree in the columns ``same``, differ in ``different``.
+    """The rule by which two offers are paired.
 
-    These are applied to kinds, so they also save the work of listing the copies that they rule out.
+    They must agree in the columns ``same`` and differ in ``different``. These are applied to kinds,
+    so they also save the work of listing the copies that they rule out.
+
+    ``accepts`` tells whether a valid take accepts a give. It may ignore case, but otherwise it must
+    need the take's literal text to occur in ``searched(give)``.
     """
 
     same: tuple[str, ...] = ()
     different: tuple[str, ...] = ()
+    accepts: Callable[[Column, Column], Column] = is_found
+    searched: Callable[[Column], Column] = lambda give: give
     max_bucket_kinds: int = MAX_BUCKET_KINDS
 
     @property
@@ -137,9 +146,9 @@ def suiting_kinds(first: OfferIndex, second: OfferIndex) -> DataFrame:
     pairing, kinds = first.pairing, _on_sides(first.kinds, second.kinds)
     chooser = ProbeChooser(kinds, pairing.same)
     probes = chooser.with_probes(kinds).select(_opposite_side(), F.col("probe").alias("gram"))
-    grams = with_text_grams(kinds, pairing.same, empty_gram=True)
-    found = sieve(grams, probes, ["side", "gram"], (first.kind_count + second.kind_count) // _KINDS_PER_PROBE)
-    return _checked(_candidates(chooser.with_probes(found), kinds, pairing.max_bucket_kinds), first, second)
+    probe_count = (first.kind_count + second.kind_count) // _KINDS_PER_PROBE
+    found = sieve(_with_grams(kinds, pairing), probes, ["side", "gram"], probe_count)
+    return _checked(_candidates(chooser.with_probes(found), kinds, pairing), first, second)
 
 
 def suiting_kinds_within(index: OfferIndex) -> DataFrame:
@@ -147,34 +156,36 @@ def suiting_kinds_within(index: OfferIndex) -> DataFrame:
     pairing, kinds = index.pairing, index.kinds
     chooser = ProbeChooser(kinds, pairing.same)
     probes = chooser.with_probes(kinds).select(F.col("probe").alias("gram"))
-    grams = with_text_grams(kinds, pairing.same, empty_gram=True)
-    found = sieve(grams, probes, ["gram"], index.kind_count // _KINDS_PER_PROBE)
+    found = sieve(_with_grams(kinds, pairing), probes, ["gram"], index.kind_count // _KINDS_PER_PROBE)
 
     # What one kind of a pair wants the other has, so comparing the two grams puts them on opposite sides.
     wants, has = F.col("probe"), F.col("gram")
     sides = F.when(wants < has, F.lit([_A])).when(wants > has, F.lit([_B])).otherwise(F.lit([_A, _B]))
     placed = chooser.with_probes(found).withColumn("side", F.explode(sides))
-    candidates = _candidates(placed, _on_sides(kinds, kinds), pairing.max_bucket_kinds)
+    candidates = _candidates(placed, _on_sides(kinds, kinds), pairing)
     unordered = candidates.select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id"))
     return _checked(unordered, index, index)
 
 
-def _candidates(placed: DataFrame, kinds: DataFrame, max_bucket_kinds: int) -> DataFrame:
+def _with_grams(kinds: DataFrame, pairing: Pairing) -> DataFrame:
+    return with_text_grams(kinds.withColumn("give", pairing.searched(F.col("give"))), pairing.same, empty_gram=True)
+
+
+def _candidates(placed: DataFrame, kinds: DataFrame, pairing: Pairing) -> DataFrame:
     """``a_id, b_id`` of the kinds on opposite sides of a bucket, after crowded buckets have been split.
 
     ``placed`` has a row for each ``probe`` of a kind's take with each wanted ``gram`` in its give.
     """
     # Only a probe that many takes share, or a long text that repeats a gram, can fill a bucket.
-    harmless = (F.col("sharers") <= max_bucket_kinds) & (F.octet_length("give") <= max_bucket_kinds)
+    limit = pairing.max_bucket_kinds
+    harmless = (F.col("sharers") <= limit) & (F.octet_length("give") <= limit)
     may_crowd = F.when(harmless, False).otherwise(True).alias("may_crowd")
-    members = materialize(placed.select("id", "side", _bucket("probe", "gram"), may_crowd))
+    members, member_count = materialize_counted(placed.select("id", "side", _bucket("probe", "gram"), may_crowd))
 
-    smaller_side = F.least(F.count_if(_is_on(_A)), F.count_if(_is_on(_B))).alias("kinds")
-    sizes = members.where("may_crowd").groupBy("bucket").agg(smaller_side)
-    crowded, crowded_count = materialize_counted(sizes.where(F.col("kinds") > max_bucket_kinds))
+    crowded, crowded_pairs = _crowded_buckets(members.where("may_crowd"), limit)
     members = members.drop("may_crowd")
-    if crowded_count:
-        split = _split_by_pattern(members.join(crowded, "bucket", "semi"), kinds)
+    if crowded_pairs * _ROWS_PER_PAIR > member_count:
+        split = _split_by_pattern(members.join(crowded, "bucket", "semi"), kinds, pairing)
         members = members.join(crowded, "bucket", "anti").unionByName(split)
 
     a = members.where(_is_on(_A)).select("bucket", F.col("id").alias("a_id"))
@@ -182,7 +193,14 @@ def _candidates(placed: DataFrame, kinds: DataFrame, max_bucket_kinds: int) -> D
     return a.join(b, "bucket").drop("bucket")
 
 
-def _split_by_pattern(members: DataFrame, kinds: DataFrame) -> DataFrame:
+def _crowded_buckets(members: DataFrame, limit: int) -> tuple[DataFrame, float]:
+    """The buckets with more than ``limit`` members on each side, and the number of pairs in them."""
+    sizes = members.groupBy("bucket").agg(F.count_if(_is_on(_A)).alias("a"), F.count_if(_is_on(_B)).alias("b"))
+    pairs = F.coalesce(F.sum(F.col("a").cast("double") * F.col("b")), F.lit(0.0))
+    return materialize_measured(sizes.where(F.least("a", "b") > limit), pairs)
+
+
+def _split_by_pattern(members: DataFrame, kinds: DataFrame, pairing: Pairing) -> DataFrame:
     """Move each kind to one bucket per opposite take that accepts its give, named after both takes.
 
     A give is tried once with each distinct take in its bucket, however many kinds have that take.
@@ -190,8 +208,12 @@ def _split_by_pattern(members: DataFrame, kinds: DataFrame) -> DataFrame:
     texts = kinds.where(F.col("required").isNotNull()).select("id", "side", "give", "take")
     crowd = materialize(members.distinct().join(texts, ["id", "side"]))
     opposite_takes = crowd.select("bucket", _opposite_side(), F.col("take").alias("opposite_take")).distinct()
-    accepted = crowd.join(opposite_takes, ["bucket", "side"]).where(is_found(F.col("opposite_take"), F.col("give")))
-    return materialize(accepted.select("id", "side", _bucket("take", "opposite_take")).distinct())
+    return materialize(
+        crowd.join(opposite_takes, ["bucket", "side"])
+        .where(pairing.accepts(F.col("opposite_take"), F.col("give")))
+        .select("id", "side", _bucket("take", "opposite_take"))
+        .distinct()
+    )
 
 
 def _checked(candidates: DataFrame, first: OfferIndex, second: OfferIndex) -> DataFrame:
@@ -205,8 +227,8 @@ def _checked(candidates: DataFrame, first: OfferIndex, second: OfferIndex) -> Da
     conditions = [
         *[a[name] == b[name] for name in pairing.same],
         *[a[name] != b[name] for name in pairing.different],
-        is_found(a["take"], b["give"]),
-        is_found(b["take"], a["give"]),
+        pairing.accepts(a["take"], b["give"]),
+        pairing.accepts(b["take"], a["give"]),
     ]
     return materialize(pairs.where(reduce(and_, conditions)).select(a, b))
 

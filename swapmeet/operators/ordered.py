@@ -7,7 +7,7 @@ the other blocks is carried in from one summary row per block.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swapmeet.workspace import materialize
@@ -15,6 +15,7 @@ from swapmeet.workspace import materialize
 # One of F.sum, F.min and F.max, and the column that it is applied to.
 Running = tuple[Callable[[Column], Column], Column]
 
+# How two partial results of an aggregate are merged, where null stands for no rows.
 _MERGE = {F.sum: lambda near, far: F.coalesce(near + far, near, far, F.lit(0)), F.min: F.least, F.max: F.greatest}
 
 
@@ -54,14 +55,19 @@ def _with_running(
     direction: Callable[[str], Column],
     aggregates: dict[str, Running],
 ) -> DataFrame:
-    def earlier(partition: Sequence[str], by: Sequence[str]):
+    def rows_before(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*map(direction, by)).rowsBetween(Window.unboundedPreceding, -1)
 
-    blocked, block_key = rows.withColumn("_block", block), [*keys, "_block"]
-    near = blocked.withColumns({name: of(value).over(earlier(block_key, order)) for name, (of, value) in aggregates.items()})
-    summaries = blocked.groupBy(*block_key).agg(*[of(value).alias(name) for name, (of, value) in aggregates.items()])
-    far = summaries.select(
-        *block_key, *[of(name).over(earlier(keys, ["_block"])).alias(f"_far_{name}") for name, (of, _) in aggregates.items()]
-    ).dropna("all", subset=[f"_far_{name}" for name in aggregates])
-    merged = [_MERGE[of](F.col(name), F.col(f"_far_{name}")).alias(name) for name, (of, _) in aggregates.items()]
-    return near.join(far, block_key, "left").select(*rows.columns, *merged)
+    block_key = [*keys, "_block"]
+    in_own_block, per_block, from_other_blocks, merged = {}, [], {}, []
+    for name, (aggregate, value) in aggregates.items():
+        carried = f"_carried_{name}"
+        in_own_block[name] = aggregate(value).over(rows_before(block_key, order))
+        per_block.append(aggregate(value).alias(carried))
+        from_other_blocks[carried] = aggregate(carried).over(rows_before(keys, ["_block"]))
+        merged.append(_MERGE[aggregate](F.col(name), F.col(carried)).alias(name))
+
+    blocked = rows.withColumn("_block", block)
+    summaries = blocked.groupBy(*block_key).agg(*per_block)
+    carried_in = summaries.withColumns(from_other_blocks).dropna("all", subset=list(from_other_blocks))
+    return blocked.withColumns(in_own_block).join(carried_in, block_key, "left").select(*rows.columns, *merged)

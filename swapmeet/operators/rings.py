@@ -1,4 +1,4 @@
-"""Swap rings of two and three offers, found as cycles among channels.
+"""Swap rings of three offers, found as cycles among channels (see ``channels``).
 
 An offer's route leads from a channel that it has to a channel that it wants. Offers form a ring
 when their routes form a closed walk. Walks are found among the distinct routes, and only those that
@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 from swapmeet.operators.joins import sieve
 from swapmeet.workspace import materialize
 
+_FIELDS = ("doc_id", "user_id")
 _TURNS = ("abc", "bca", "cab")
 
 
-def two_way_rings(routes: DataFrame) -> DataFrame:
-    """Pairs of offers of different users that suit each other, ``a`` having the smaller ``doc_id``."""
-    pairs = _seat(routes, "a", "x", "y").join(_seat(routes, "b", "y", "x"), ["x", "y"])
-    wanted = (F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_user_id") != F.col("b_user_id"))
-    return pairs.where(wanted).select("a_doc_id", "b_doc_id", "a_user_id", "b_user_id")
-
-
 def three_way_rings(routes: DataFrame) -> DataFrame:
     """Rings of three users in which ``a`` takes from ``b``, ``b`` from ``c`` and ``c`` from ``a``.
 
@@ -43,7 +37,7 @@ def three_way_rings(routes: DataFrame) -> DataFrame:
         choices = [F.when(F.col(f"{turn[0]}_doc_id") == lowest, F.col(f"{turn[seat]}_{field}")) for turn in _TURNS]
         return F.coalesce(*choices).alias(f"{'abc'[seat]}_{field}")
 
-    return rings.select(*[turned(seat, field) for field in ("doc_id", "user_id") for seat in range(3)])
+    return rings.select(*[turned(seat, field) for field in _FIELDS for seat in range(3)])
 
 
 def _seat(routes: DataFrame, seat: str, has: str, wants: str) -> DataFrame:

@@ -34,13 +34,23 @@ def _fold(times: DataFrame, key: str, spacing: int) -> DataFrame:
     return in_order.select(key, F.explode(F.aggregate("times", F.slice("times", 1, 1), step)).alias("ts"))
 
 
-def _follow_chain(times: DataFrame, key: str, spacing: int) -> DataFrame:
+def _jumps(times: DataFrame, key: str, spacing: int) -> DataFrame:
+    """``key, ts, to``: for each time the first one that is at least ``spacing`` later, if there is any."""
     arrivals = times.select(key, "ts", F.col("ts").alias("at"), F.lit(True).alias("arrives"))
     reopenings = times.select(key, "ts", shifted("ts", spacing), F.lit(False))
-    next_arrival = (F.min, F.when(F.col("arrives"), F.col("ts")))
-    looked_ahead = with_following(arrivals.union(reopenings), [key], slot("at", spacing), ["at", "arrives"], to=next_arrival)
-    jumps = materialize(looked_ahead.where(~F.col("arrives") & F.col("to").isNotNull()).select(key, "ts", "to"))
+    looking_ahead = with_following(
+        arrivals.union(reopenings),
+        keys=[key],
+        block=slot("at", spacing),
+        order=["at", "arrives"],
+        to=(F.min, F.when(F.col("arrives"), F.col("ts"))),
+    )
+    return looking_ahead.where(~F.col("arrives") & F.col("to").isNotNull()).select(key, "ts", "to")
+
 
+def _follow_chain(times: DataFrame, key: str, spacing: int) -> DataFrame:
+    """Each pass doubles both the known start of the chain and the length of a jump."""
+    jumps = materialize(_jumps(times, key, spacing))
     kept, size = materialize_counted(times.groupBy(key).agg(F.min("ts").alias("ts")))
     while True:
         size_before = size

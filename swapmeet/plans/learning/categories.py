@@ -17,16 +17,21 @@ from swapmeet.workspace import materialize, materialize_counted, output_folder
 
 _SPREADING_PASSES = 2
 _TYPICAL_WORDS = 10
-# A word in more than this share of many texts does not tell them apart.
-_MAX_SHARE, _MANY_TEXTS = 0.2, 100
+# A word does not tell texts apart if it is in more than this share of them, and in more than this many.
+_COMMON_SHARE = 0.2
+_COMMON_TEXTS = 100
+# Sums are rounded to this many digits, so that the order of adding cannot decide a tie.
+_DIGITS = 9
 
 
 def cluster_gives(spark: SparkSession, inputs: Inputs, output: str | None = None, categories: int = 50) -> DataFrame:
-    """Learn categories for the goods on offer and assign each good to one.
+    """Learn browsing categories for the free-text goods on offer.
 
-    The model is saved as ``model`` for ``assign_categories``, beside each category's ``typical_words``.
+    Returns each distinct give with its number of offers and its ``category``, which is null if it has
+    no words. The ``model`` is saved for ``assign_categories``, beside each category's ``typical_words``.
     """
-    output, offers = output_folder(spark, output), Dataset(spark, inputs).offers.scan(spark)
+    output = output_folder(spark, output)
+    offers = Dataset(spark, inputs).offers.scan(spark)
     goods = materialize(offers.dropna(subset="give").groupBy("give").agg(F.count("*").alias("offers")))
     model = replace_table(learn_categories(goods, categories), f"{output}/model")
     typical = first_rows(model, ["category"], [F.desc("salience"), F.asc("word")], _TYPICAL_WORDS, "rank")
@@ -41,17 +46,16 @@ def learn_categories(goods: DataFrame, categories: int) -> DataFrame:
     set_id = F.aggregate("words", F.lit(0).cast("long"), lambda digest, word: digest.bitwiseXOR(F.xxhash64(word)))
     texts, text_count = materialize_counted(word_sets.withColumn("text", set_id))
     uses = texts.select("text", F.size("words").alias("size"), F.explode("words").alias("word"))
-    vocabulary = materialize(_vocabulary(uses, texts, max(text_count * _MAX_SHARE, _MANY_TEXTS)))
+    vocabulary = materialize(_vocabulary(uses, texts, max(text_count * _COMMON_SHARE, _COMMON_TEXTS)))
 
     telling = vocabulary.where(F.col("salience") > 0)
-    founders = telling.orderBy(F.desc("salience"), "word").limit(categories).agg(F.sort_array(F.collect_list("word")).alias("words"))
-    placed = founders.select(F.posexplode("words").alias("category", "word"), F.lit(1.0).alias("purity"))
     telling_uses = uses.join(telling, "word", "semi")
+    placed = _founders(telling, categories)
     for _ in range(_SPREADING_PASSES):
         placed = materialize(placed.unionByName(_place_neighbours(telling_uses, placed)))
 
-    anywhere = F.pmod(F.hash("word"), F.lit(categories))
-    return vocabulary.join(placed, "word", "left").select("word", F.coalesce("category", anywhere).alias("category"), "salience")
+    category = F.coalesce("category", F.pmod(F.hash("word"), F.lit(categories)))
+    return vocabulary.join(placed, "word", "left").select("word", category.alias("category"), "salience")
 
 
 def assign_categories(goods: DataFrame, model: DataFrame) -> DataFrame:
@@ -68,18 +72,32 @@ def _vocabulary(uses: DataFrame, texts: DataFrame, max_texts: float) -> DataFram
 
     A word like "used", whose texts mostly exist without it too, only qualifies a good and gets none.
     """
-    shortened = uses.withColumn("text", F.col("text").bitwiseXOR(F.xxhash64("word")))
-    checked = shortened.join(texts.where(F.size("words") > 0).select("text", F.lit(True).alias("dispensable")), "text", "left")
+    without_word = uses.withColumn("text", F.col("text").bitwiseXOR(F.xxhash64("word")))
+    existing = texts.where(F.size("words") > 0).select("text", F.lit(True).alias("dispensable"))
     tells = (2 * F.count("dispensable") <= F.count("*")) & (F.count("*") <= max_texts)
-    salience = F.round(F.sum(1 / F.pow("size", 2)), 9)
-    return checked.groupBy("word").agg(F.when(tells, salience).otherwise(0.0).alias("salience"))
+    salience = F.when(tells, F.round(F.sum(1 / F.pow("size", 2)), _DIGITS)).otherwise(0.0)
+    return without_word.join(existing, "text", "left").groupBy("word").agg(salience.alias("salience"))
+
+
+def _founders(vocabulary: DataFrame, categories: int) -> DataFrame:
+    """The most salient words, each as a ``category`` of its own that it is sure to belong to."""
+    most_salient = vocabulary.orderBy(F.desc("salience"), "word").limit(categories)
+    listed = most_salient.agg(F.sort_array(F.collect_list("word")).alias("words"))
+    return listed.select(F.posexplode("words").alias("category", "word"), F.lit(1.0).alias("purity"))
 
 
 def _place_neighbours(uses: DataFrame, placed: DataFrame) -> DataFrame:
     """Put the words that share a text with a placed word into the category that those texts mostly have."""
     surest = F.max(F.struct("purity", "category")).alias("surest")
     labelled = uses.join(placed, "word").groupBy("text").agg(surest).select("text", "surest.*")
-    votes = uses.join(placed, "word", "anti").join(labelled, "text").groupBy("word", "category").agg(F.round(F.sum("purity"), 9).alias("votes"))
-    return votes.groupBy("word").agg(
-        F.max_by("category", F.struct("votes", "category")).alias("category"), (F.max("votes") / F.sum("votes")).alias("purity")
+    return (
+        uses.join(placed, "word", "anti")
+        .join(labelled, "text")
+        .groupBy("word", "category")
+        .agg(F.round(F.sum("purity"), _DIGITS).alias("votes"))
+        .groupBy("word")
+        .agg(
+            F.max_by("category", F.struct("votes", "category")).alias("category"),
+            (F.max("votes") / F.sum("votes")).alias("purity"),
+        )
     )

@@ -1,48 +1,58 @@
 """A forecast of the hourly offer traffic, to size the matcher and the mailer."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapmeet.functions.times import HOUR, instant, slot
 from swapmeet.operators.records import distinct_records
 from swapmeet.plans.learning.quality import report_quality
 from swapmeet.sources.dataset import Dataset, Inputs
-from swapmeet.workspace import materialize, output_folder
+from swapmeet.workspace import materialize, materialize_measured, output_folder
 
-# An hour with more than this many times its expected load is a burst, and counts only up to there.
+# An hour with more than this many times its usual load is a burst, and counts only up to there.
 _BURST_FACTOR = 4
 
 
 def forecast_offer_load(
     spark: SparkSession, inputs: Inputs, output: str | None = None, start: str = "2024-03-22", hours: int = 168
 ) -> DataFrame:
-    """Forecast the offer records in each hour from ``start`` on, using only the hours before it.
+    """Forecast next week's hourly offer traffic, to size the matcher and the mailer.
 
-    The errors of the forecast and of always predicting the past's mean are kept as ``quality``.
+    Learns only from the hours before ``start``. Returns each of the ``hours`` from then on with its
+    ``actual`` number of records and the ``forecast``. The errors of the forecast and of always
+    predicting the past's mean are kept as ``quality``.
     """
     first_hour = slot(instant(start), HOUR)
-    records = distinct_records(Dataset(spark, inputs).offer_topic.read(spark).drop("payload"))
-    counts = materialize(records.groupBy(slot("ts", HOUR).alias("hour")).agg(F.count("*").alias("actual")))
-    calendar = counts.agg(F.explode(F.sequence(F.least(F.min("hour"), first_hour), first_hour + hours - 1)).alias("hour"))
-    series = calendar.join(counts, "hour", "left").fillna(0, ["actual"])
+    series = _hourly_counts(Dataset(spark, inputs).offer_topic.read(spark), first_hour, hours)
     series = series.withColumn("known", F.when(F.col("hour") < first_hour, F.col("actual")))
-    ahead = materialize(_with_forecast(series).where(F.col("known").isNull()))
+    ahead = _with_forecast(series).where(F.col("known").isNull())
+
+    def squared_error(guess: str) -> Column:
+        return F.avg(F.pow(F.col(guess) - F.col("actual"), 2)).alias(f"{guess}_mse")
 
-    errors = [F.avg(F.pow(F.col(guess) - F.col("actual"), 2)).alias(f"{guess}_mse") for guess in ("forecast", "baseline")]
-    report_quality("load forecast", ahead.agg(*errors), output_folder(spark, output))
+    errors = ahead.agg(squared_error("forecast"), squared_error("baseline"))
+    report_quality("load forecast", errors, output_folder(spark, output))
     return ahead.select(F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), "actual", "forecast")
 
 
-def _with_forecast(series: DataFrame) -> DataFrame:
-    """The mean load at the hour of the day, scaled by how busy the day of the week is.
+def _hourly_counts(topic_rows: DataFrame, first_hour: Column, hours: int) -> DataFrame:
+    """``hour, actual`` for every hour from the first record's to the last one that is to be forecast."""
+    records = distinct_records(topic_rows.drop("payload"))
+    counts = materialize(records.groupBy(slot("ts", HOUR).alias("hour")).agg(F.count("*").alias("actual")))
+    every_hour = F.sequence(F.least(F.min("hour"), first_hour), first_hour + hours - 1)
+    return counts.agg(F.explode(every_hour).alias("hour")).join(counts, "hour", "left").fillna(0, ["actual"])
 
-    The windows run over one row per hour of the calendar, however many records there are.
-    """
+
+def _with_forecast(series: DataFrame) -> DataFrame:
+    """Add the mean load at each hour of the day, scaled by how busy the day of the week is, and the plain mean."""
+    known = F.col("known")
     same_time = Window.partitionBy(F.pmod("hour", F.lit(24)))
     same_weekday = Window.partitionBy(F.pmod(F.floor(F.col("hour") / 24), F.lit(7)))
-    always = Window.partitionBy()
-    ceiling = _BURST_FACTOR * (F.median("known").over(same_time) + 1)
-    calm = series.withColumn("calm", F.when(F.col("known") > ceiling, ceiling).otherwise(F.col("known")))
-    weekday_factor = F.coalesce(F.try_divide(F.avg("calm").over(same_weekday), F.avg("calm").over(always)), F.lit(1.0))
-    baseline = F.coalesce(F.avg("known").over(always), F.lit(0.0))
-    return calm.withColumns({"baseline": baseline, "forecast": F.coalesce(F.avg("calm").over(same_time) * weekday_factor, baseline)})
+    ceiling = _BURST_FACTOR * (F.median(known).over(same_time) + 1)
+    calmed = series.withColumn("calm", F.when(known > ceiling, ceiling).otherwise(known))
+    calmed, (known_mean, calm_mean) = materialize_measured(calmed, F.struct(F.avg("known"), F.avg("calm")))
+
+    baseline = F.lit(known_mean or 0.0)
+    weekday_factor = F.coalesce(F.try_divide(F.avg("calm").over(same_weekday), F.lit(calm_mean or 0.0)), F.lit(1.0))
+    forecast = F.coalesce(F.avg("calm").over(same_time) * weekday_factor, baseline)
+    return calmed.withColumns({"baseline": baseline, "forecast": forecast})

@@ -4,8 +4,7 @@ A logistic regression learns it from the shape of the offer's texts, and from ho
 already gives and wants those very texts.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -20,33 +19,43 @@ from swapmeet.operators.records import decode_rows
 from swapmeet.plans.learning.quality import report_quality
 from swapmeet.schemas import MATCH, OFFER, RECORD_ORDER, only
 from swapmeet.sources.dataset import Dataset, Inputs
-from swapmeet.workspace import materialize, materialize_measured, output_folder
+from swapmeet.sources.outputs import replace_folder
+from swapmeet.workspace import materialize, materialize_all, materialize_measured, output_folder
 
 _TEXTS = ["give", "take"]
 _TRAITS = [f"{text}_{trait}" for text in _TEXTS for trait in ("shape", "given", "wanted")]
 _HASHED_FEATURES = 4096
 # A text's shape keeps its punctuation and capitals: "(?i)Acme saw" has the shape "(?w)Aw w".
 _SHAPE_REWRITES = [(r"[\p{L}\p{N}&&[^\p{Lu}]]+", "w"), (r"\p{Lu}+", "A")]
+# The penalty on large weights counts as much as this many examples, so it fades as examples grow.
+_PENALTY_EXAMPLES = 3
+_MAX_ITERATIONS = 30
 
 
 def predict_offer_match(
     spark: SparkSession, inputs: Inputs, output: str | None = None, train_until: str = "2024-03-22"
 ) -> DataFrame:
-    """Learn from the offers before ``train_until`` which get a match within a day, and score the later ones.
+    """Learn which new offers get a match within a day, to warn users whose offer probably will not.
 
-    The model is saved as ``model`` for ``score_offers``, and its held-out quality as ``quality``.
+    Learns from the offers first posted before ``train_until``. Returns each later guid with its true
+    ``label`` and the predicted ``probability``. The ``model`` is saved for ``score_offers``, and its
+    results on those later offers as ``quality``.
     """
-    data, output = Dataset(spark, inputs), output_folder(spark, output)
+    data = Dataset(spark, inputs)
+    output = output_folder(spark, output)
+    offers, commonness = materialize_all(
+        _first_posts(data.offer_topic.read(spark)), _commonness(data.offers.scan(spark))
+    )
+    described = _with_traits(_with_label(offers, data.match_topic.read(spark)), commonness).drop(*_TEXTS)
     for_training = F.col("ts") < instant(train_until)
-    labelled = _labelled_offers(data.offer_topic.read(spark), data.match_topic.read(spark))
-    described = _with_traits(labelled, data.offers.scan(spark)).drop(*_TEXTS)
     examples, training_size = materialize_measured(described, F.count_if(for_training))
     if not training_size:
         raise ValueError(f"there are no offers before {train_until} to learn from")
 
-    hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(family="binomial", standardization=False, regParam=3 / training_size, maxIter=30)
-    Pipeline(stages=[hasher, regression]).fit(examples.where(for_training)).write().overwrite().save(f"{output}/model")
+    regression = LogisticRegression(
+        family="binomial", standardization=False, regParam=_PENALTY_EXAMPLES / training_size, maxIter=_MAX_ITERATIONS
+    )
+    replace_folder(spark, f"{output}/model", regression.fit(_with_features(examples.where(for_training))).save)
     held_out = _scored(examples.where(~for_training), f"{output}/model").select("offer_guid", "label", "probability")
     report_quality("match chance", _quality(held_out), output)
     return held_out
@@ -54,37 +63,52 @@ def predict_offer_match(
 
 def score_offers(offers: DataFrame, stored_offers: DataFrame, model_path: str) -> DataFrame:
     """Add the ``probability`` of a match to new offers with ``give`` and ``take``, from a saved model."""
-    return _scored(_with_traits(offers, stored_offers), model_path).select(*offers.columns, "probability")
+    described = _with_traits(offers, materialize(_commonness(stored_offers)))
+    return _scored(described, model_path).select(*offers.columns, "probability")
 
 
-def _labelled_offers(offer_rows: DataFrame, match_rows: DataFrame) -> DataFrame:
-    """The first record of each guid, labelled 1 if it was the arriving side of a match within a day."""
+def _first_posts(offer_rows: DataFrame) -> DataFrame:
     posts = in_store_spelling(decode_rows(offer_rows, OFFER)).dropna(subset="offer_guid")
     first = F.min_by(F.struct("ts", *_TEXTS), F.struct(*RECORD_ORDER)).alias("first")
-    offers = materialize(posts.groupBy("offer_guid").agg(first).select("offer_guid", "first.*"))
-    matches = decode_rows(match_rows, only(MATCH, "streamOfferGuid")).select("streamOfferGuid", "ts")
+    return posts.groupBy("offer_guid").agg(first).select("offer_guid", "first.*")
+
+
+def _with_label(offers: DataFrame, match_rows: DataFrame) -> DataFrame:
+    """Label an offer 1 if it was the arriving side of a match within a day."""
+    matches = decode_rows(match_rows, only(MATCH, "streamOfferGuid")).select(
+        F.col("streamOfferGuid").alias("offer_guid"), F.col("ts").alias("matched_at")
+    )
     in_time = F.col("matched_at").between(F.col("ts"), shifted("ts", DAY))
-    answered = join_summary(matches.toDF("offer_guid", "matched_at"), offers, ["offer_guid"]).where(in_time)
+    answered = join_summary(matches, offers, ["offer_guid"]).where(in_time)
     labels = answered.select("offer_guid", F.lit(1).alias("label")).distinct()
     return offers.join(labels, "offer_guid", "left").fillna(0, ["label"])
 
 
-def _with_traits(offers: DataFrame, stored_offers: DataFrame) -> DataFrame:
+def _commonness(stored_offers: DataFrame) -> DataFrame:
+    """``text, given, wanted``: the orders of magnitude of the stored offers that give and that want each text."""
+
     def magnitude(role: str) -> Column:
         return F.ceil(F.log(4.0, F.count_if(F.col("role") == role) + 1)).cast("string")
 
-    stored_texts = stored_offers.unpivot([], _TEXTS, "role", "text")
-    commonness = materialize(stored_texts.groupBy("text").agg(magnitude("give").alias("given"), magnitude("take").alias("wanted")))
+    texts = stored_offers.unpivot([], _TEXTS, "role", "text")
+    return texts.groupBy("text").agg(magnitude("give").alias("given"), magnitude("take").alias("wanted"))
+
+
+def _with_traits(offers: DataFrame, commonness: DataFrame) -> DataFrame:
     for text in _TEXTS:
         offers = offers.join(commonness.toDF(text, f"{text}_given", f"{text}_wanted"), text, "left")
         offers = offers.withColumn(f"{text}_shape", rewritten(F.col(text), _SHAPE_REWRITES))
     return offers.fillna("none", _TRAITS)
 
 
+def _with_features(examples: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES).transform(examples)
+
+
 def _scored(examples: DataFrame, model_path: str) -> DataFrame:
     # A model fresh from training still holds its session, which cannot be sent to the executors.
-    model = PipelineModel.load(model_path)
-    return model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
+    model = LogisticRegressionModel.load(model_path)
+    return model.transform(_with_features(examples)).withColumn("probability", vector_to_array("probability")[1])
 
 
 def _quality(scored: DataFrame) -> DataFrame:

@@ -24,55 +24,87 @@ from swapmeet.workspace import materialize, output_folder, side_by_side
 INTERESTS_PER_USER = 5
 TAKES_PER_CIRCLE = 25
 
-_WISH = ["user_id", "take"]
+# The score of the most popular take. Popular takes only fill the list where circles have too little to offer.
+_POPULARITY_SCORE = 0.01
 _PAGE = 10_000
+# Inside the model a take is known by its position in the chart of all takes, the most popular first.
+_WISH = ["user_id", "position"]
 
 
 def recommend_takes(spark: SparkSession, inputs: Inputs, output: str | None = None, count: int = 10) -> DataFrame:
-    """Write for each user the takes that they have not used and are most likely to want.
+    """Suggest further things that each user may want, learned from what similar users ask for.
 
-    Learns from the store alone. The offer topic serves to count the hits of the model and of
-    recommending the most popular takes, which are kept as ``quality``.
+    Returns the table ``recommendations``: for each user with a stored take, the ``count`` takes that
+    they have not used, by rank and score. Learns from the store alone. The offer topic serves to
+    count the hits of the model and of recommending the most popular takes, which are kept as ``quality``.
     """
-    data, output = Dataset(spark, inputs), output_folder(spark, output)
-    wishes = materialize(data.offers.scan(spark).dropna(subset="take").select(*_WISH).distinct())
-    from_circles, popular = side_by_side(spark, lambda: _from_circles(wishes), lambda: materialize(_most_popular(wishes, count)))
-
-    # Popular takes fill the list of a user whose circles have too little to offer.
-    scores = from_circles.union(popular.select(*_WISH, 0.01 / F.col("position"))).groupBy(*_WISH).agg(F.sum("score").alias("score"))
-    best = first_rows(scores.join(wishes, _WISH, "anti"), ["user_id"], [F.desc("score"), F.asc("take")], count, "rec_rank")
-    recommended = replace_table(best.select("user_id", "rec_rank", "take", "score"), f"{output}/recommendations")
-
-    posted = in_store_spelling(decode_rows(data.offer_topic.read(spark), only(OFFER, "userId", "take")))
-    guesses = recommended.select(*_WISH, F.lit(True).alias("by_model")).union(popular.select(*_WISH, F.lit(False)))
-    hits = guesses.join(posted.select(*_WISH).distinct(), _WISH, "semi")
-    figures = hits.agg(F.count_if("by_model").alias("model_hits"), F.count_if(~F.col("by_model")).alias("baseline_hits"))
-    report_quality("take recommendations", figures, output)
+    data = Dataset(spark, inputs)
+    output = output_folder(spark, output)
+    asked_for = materialize(data.offers.scan(spark).dropna(subset="take").select("user_id", "take").distinct())
+    chart, interests = side_by_side(spark, lambda: _chart(asked_for), lambda: _interests(asked_for))
+    wishes = materialize(asked_for.join(chart, "take").select(*_WISH))
+    popular = materialize(_most_popular_unused(wishes, chart.count(), count))
+
+    scores = (
+        _from_circles(interests, wishes)
+        .union(popular.select(*_WISH, _POPULARITY_SCORE / F.col("position")))
+        .groupBy(*_WISH)
+        .agg(F.sum("score").alias("score"))
+        .join(wishes, _WISH, "anti")
+    )
+    best = first_rows(scores, ["user_id"], [F.desc("score"), F.asc("position")], count, "rec_rank")
+    recommended = best.join(chart, "position").select("user_id", "rec_rank", "take", "score")
+    recommended = replace_table(recommended, f"{output}/recommendations")
+
+    hits = _hits(recommended, popular.join(chart, "position"), data.offer_topic.read(spark))
+    report_quality("take recommendations", hits, output)
     return recommended
 
 
-def _from_circles(wishes: DataFrame) -> DataFrame:
-    """``user_id, take, score``, once for each of the user's circles that recommends the take."""
+def _chart(asked_for: DataFrame) -> DataFrame:
+    """``take, position``, by the number of users."""
+    audiences = asked_for.groupBy("take").count()
+    return materialize(with_position(audiences, [F.desc("count"), F.asc("take")], "position").drop("count"))
+
+
+def _interests(asked_for: DataFrame) -> DataFrame:
+    """``user_id, word, weight, wishes``: the words that a user uses often and others seldom."""
     without_escapes = F.regexp_replace("take", r"\\.", " ")
-    usage = wishes.select("user_id", F.explode(words(without_escapes)).alias("word")).groupBy("user_id", "word").count()
+    worded = asked_for.select("user_id", F.explode(words(without_escapes)).alias("word"))
+    usage = materialize(worded.groupBy("user_id", F.xxhash64("word").alias("word")).count())
     audiences = usage.groupBy("word").agg(F.count("*").alias("users")).where(F.col("users") > 1)
     weighted = join_summary(usage, audiences, ["word"]).withColumn("weight", F.col("count") / F.sqrt("users"))
-    interests = first_rows(weighted, ["user_id"], [F.desc("weight"), F.asc("word")], INTERESTS_PER_USER, "rank")
-    sizes = wishes.groupBy("user_id").agg(F.count("*").alias("wishes"))
-    interests = materialize(interests.join(sizes, "user_id").select("user_id", "word", "weight", "wishes"))
+    strongest = first_rows(weighted, ["user_id"], [F.desc("weight"), F.asc("word")], INTERESTS_PER_USER, "rank")
+    sizes = asked_for.groupBy("user_id").agg(F.count("*").alias("wishes"))
+    return materialize(strongest.join(sizes, "user_id").select("user_id", "word", "weight", "wishes"))
+
 
+def _from_circles(interests: DataFrame, wishes: DataFrame) -> DataFrame:
+    """``user_id, position, score``, once for each of the user's circles that recommends the take."""
     # Someone who asks for everything says little about any one circle.
-    votes = interests.join(wishes, "user_id").groupBy("word", "take").agg(F.sum(F.col("weight") / F.sqrt("wishes")).alias("votes"))
-    favourites = first_rows(votes, ["word"], [F.desc("votes"), F.asc("take")], TAKES_PER_CIRCLE, "rank")
-    return join_summary(interests, favourites, ["word"]).select(*_WISH, (F.col("weight") * F.col("votes")).alias("score"))
-
-
-def _most_popular(wishes: DataFrame, count: int) -> DataFrame:
-    """For each user the ``count`` takes with the most users that they have not used, with their ``position``."""
-    chart = materialize(with_position(wishes.groupBy("take").count(), [F.desc("count"), F.asc("take")], "position").drop("count"))
-    # Whatever a user has used, that many places plus ``count`` hold enough unused takes. Pages keep the arrays small.
-    depth = wishes.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    pages = depth.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
-    places = pages.select("user_id", F.explode(F.sequence("page", F.least("depth", F.col("page") + _PAGE - 1))).alias("position"))
-    unused = places.join(chart, "position").join(wishes, _WISH, "anti")
+    vote = F.col("weight") / F.sqrt("wishes")
+    votes = interests.join(wishes, "user_id").groupBy("word", "position").agg(F.sum(vote).alias("votes"))
+    favourites = first_rows(votes, ["word"], [F.desc("votes"), F.asc("position")], TAKES_PER_CIRCLE, "rank")
+    score = F.col("weight") * F.col("votes")
+    return join_summary(interests, favourites, ["word"]).select(*_WISH, score.alias("score"))
+
+
+def _most_popular_unused(wishes: DataFrame, chart_size: int, count: int) -> DataFrame:
+    """For each user the first ``count`` positions of the chart that they have not used."""
+    # Whatever a user has used, that many places plus ``count`` hold enough unused takes.
+    depths = wishes.groupBy("user_id").agg(F.least(F.count("*") + count, F.lit(chart_size)).alias("depth"))
+    # Going page by page keeps the arrays small for a user with very many takes.
+    pages = depths.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
+    on_page = F.sequence("page", F.least("depth", F.col("page") + _PAGE - 1))
+    unused = pages.select("user_id", F.explode(on_page).alias("position")).join(wishes, _WISH, "anti")
     return first_rows(unused, ["user_id"], [F.asc("position")], count, "rank").drop("rank")
+
+
+def _hits(by_model: DataFrame, by_popularity: DataFrame, offer_rows: DataFrame) -> DataFrame:
+    """One row with how many of either kind of recommendation their users went on to post."""
+    guess = ["user_id", "take"]
+    posted = in_store_spelling(decode_rows(offer_rows, only(OFFER, "userId", "take"))).select(*guess).distinct()
+    guesses = by_model.select(*guess, F.lit(True).alias("by_model")).union(by_popularity.select(*guess, F.lit(False)))
+    return guesses.join(posted, guess, "semi").agg(
+        F.count_if("by_model").alias("model_hits"), F.count_if(~F.col("by_model")).alias("baseline_hits")
+    )

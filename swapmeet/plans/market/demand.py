@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.operators.channels import give_channels, take_channels
-from swapmeet.operators.joins import join_summary
+from swapmeet.operators.joins import join_summary, sieve
 from swapmeet.operators.market import Market, market_terms
 from swapmeet.operators.spelling import nearest_spellings
 from swapmeet.sources.dataset import Dataset, Inputs
-from swapmeet.workspace import materialize
+from swapmeet.workspace import materialize, materialize_all, materialize_counted
 
 _PLAIN_TEXT = r"\A[\p{L}0-9 ]++\z"
 
@@ -63,18 +63,16 @@ def explain_unmatched_offers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     missing text or an invalid pattern, "no_supply", "no_demand" or "not_mutual".
     """
     market = Market(Dataset(spark, inputs).offers.scan(spark))
-    wanting = market.offers.join(take_channels(market.accepted), "take_id").withColumnRenamed("wants", "channel")
-    having = market.offers.join(give_channels(market.accepted), "give_id").withColumnRenamed("has", "channel")
     reason = (
         F.when(F.col("give_id").isNull() | ~F.col("valid"), "unusable")
         .when(F.col("supply") == 0, "no_supply")
         .when(F.col("demand") == 0, "no_demand")
         .otherwise("not_mutual")
     )
+    matched, tallies = materialize_all(_matched_with_another_user(market.routes()), _supply_and_demand(market))
     return (
-        market.offers.join(_matched_with_another_user(market.routes()), "doc_id", "anti")
-        .join(_met_from_other_users(wanting, having, "supply"), "doc_id", "left")
-        .join(_met_from_other_users(having, wanting, "demand"), "doc_id", "left")
+        market.offers.join(matched, "doc_id", "anti")
+        .join(tallies, "doc_id", "left")
         .fillna(0, ["supply", "demand"])
         .select("doc_id", "user_id", "supply", "demand", reason.alias("reason"))
     )
@@ -103,19 +101,35 @@ def suggest_take_corrections(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def _matched_with_another_user(routes: DataFrame) -> DataFrame:
     """Someone else is on the opposite route unless its least and its greatest user are both the offer's own."""
-    opposite = routes.groupBy(F.col("has").alias("wants"), F.col("wants").alias("has")).agg(
-        F.min("user_id").alias("least"), F.max("user_id").alias("greatest")
-    )
-    someone_else = (F.col("least") != F.col("user_id")) | (F.col("greatest") != F.col("user_id"))
-    return join_summary(routes, opposite, ["wants", "has"]).where(someone_else).select("doc_id")
+    route = ["wants", "has"]
+    reversed_route = [F.col("has").alias("wants"), F.col("wants").alias("has")]
+    returned = materialize(sieve(routes, routes.select(*reversed_route), route))
+    opposite = returned.groupBy(*reversed_route).agg(F.min("user_id").alias("least"), F.max("user_id").alias("most"))
+    someone_else = (F.col("least") != F.col("user_id")) | (F.col("most") != F.col("user_id"))
+    return join_summary(returned, opposite, route).where(someone_else).select("doc_id")
+
+
+def _supply_and_demand(market: Market) -> DataFrame:
+    """``doc_id, supply, demand``: the offers at the other end of an offer's channels, less those of its own user."""
+    supply = market.accepted.groupBy("take_id").agg(F.sum("give_uses").alias("supply"))
+    demand = market.accepted.groupBy("give_id").agg(F.sum("take_uses").alias("demand"))
+    from_all = join_summary(join_summary(market.offers, supply, ["take_id"], "left"), demand, ["give_id"], "left")
 
+    own_channel = ["channel", "user_id"]
+    wanting = market.offers.join(take_channels(market.accepted), "take_id").withColumnRenamed("wants", "channel")
+    wanting, wanting_count = materialize_counted(wanting.select("doc_id", *own_channel))
+    having = market.offers.join(give_channels(market.accepted), "give_id").withColumnRenamed("has", "channel")
+    having = materialize(sieve(having.select("doc_id", *own_channel), wanting, own_channel, wanting_count))
+
+    def less_own(offers: DataFrame, counterparts: DataFrame, name: str) -> DataFrame:
+        return join_summary(offers, counterparts.groupBy(*own_channel).agg((-F.count("*")).alias(name)), own_channel)
 
-def _met_from_other_users(offers: DataFrame, counterparts: DataFrame, name: str) -> DataFrame:
-    """For each offer, the counterparts in its channels less those of its own user."""
-    per_user = counterparts.groupBy("channel", "user_id").agg(F.count("*").alias("own"))
-    per_channel = per_user.groupBy("channel").agg(F.sum("own").alias("all"))
-    met = join_summary(join_summary(offers, per_channel, ["channel"]), per_user, ["channel", "user_id"], "left")
-    return met.groupBy("doc_id").agg(F.sum(F.col("all") - _or_zero("own")).alias(name))
+    return (
+        from_all.unionByName(less_own(wanting, having, "supply"), allowMissingColumns=True)
+        .unionByName(less_own(having, wanting, "demand"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.sum("supply").alias("supply"), F.sum("demand").alias("demand"))
+    )
 
 
 def _or_zero(count: str) -> Column:

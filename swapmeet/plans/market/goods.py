@@ -9,9 +9,11 @@ from swapmeet.operators.channels import give_channels, take_channels
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.market import Market
 from swapmeet.sources.dataset import Dataset, Inputs
-from swapmeet.workspace import materialize, materialize_all, materialize_counted
+from swapmeet.workspace import materialize, materialize_all, materialize_counted, side_by_side
 
 _STEPS_PER_TABLE = 5
+# An id and an amount for this many channels are 16 MB.
+MAX_BROADCAST_CHANNELS = 1_000_000
 # The channel of all goods, which offers that accept nothing draw on. Real channels are not negative.
 _ALL_GOODS = -1
 
@@ -47,23 +49,32 @@ def rank_goods_by_desire(spark: SparkSession, inputs: Inputs, steps: int = 20, d
     supplies, shares = materialize_all(give_channels(market.accepted).union(everything), _shares(market, goods))
 
     # All goods in a channel get the same amount from it, so the iteration keeps one number per channel.
-    flows, inflow = materialize_all(
-        supplies.join(shares, "give_id").groupBy("has", "wants").agg(F.sum("share").alias("share")),
-        shares.groupBy("wants").agg(F.sum("share").alias("share")),
+    # Flows are stored by ranges of their target, so a step sums them almost completely before its shuffle.
+    by_route = supplies.join(shares, "give_id").repartitionByRange("wants", "has").groupBy("wants", "has")
+    flows, (inflow, channel_count) = side_by_side(
+        spark,
+        lambda: materialize(by_route.agg(F.sum("share").alias("share"))),
+        lambda: materialize_counted(shares.groupBy("wants").agg(F.sum("share").alias("share"))),
     )
+
+    def with_amount(rows: DataFrame, amounts: DataFrame) -> DataFrame:
+        if channel_count <= MAX_BROADCAST_CHANNELS:
+            return rows.join(F.broadcast(amounts), "has")
+        return join_summary(rows, amounts, ["has"])
+
     share = F.col("share")
     amounts = inflow.select(F.col("wants").alias("has"), (share / goods).alias("amount"))
     from_base_scores = inflow.select("wants", (share * base_score).alias("amount"))
     for step in range(1, steps):
-        passed_on = join_summary(flows, amounts, ["has"]).select("wants", share * F.col("amount") * damping)
+        passed_on = with_amount(flows, amounts).select("wants", share * F.col("amount") * damping)
         parts = from_base_scores.union(passed_on)
         amounts = parts.groupBy(F.col("wants").alias("has")).agg(F.sum("amount").alias("amount"))
         if step % _STEPS_PER_TABLE == 0:
             amounts = materialize(amounts)
 
-    received = join_summary(supplies, amounts, ["has"]).groupBy("give_id").agg(F.sum("amount").alias("amount"))
-    score = base_score + damping * F.col("amount")
-    return market.gives.join(received, "give_id").select("give", score.alias("score"))
+    received = with_amount(supplies, amounts).groupBy("give_id").agg(F.sum("amount").alias("amount"))
+    score = base_score + damping * F.coalesce("amount", F.lit(0.0))
+    return market.gives.join(received, "give_id", "left").select("give", score.alias("score"))
 
 
 def _reachable(market: Market, origin: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swapmeet.operators.allocation import allocate_partners
 from swapmeet.operators.graph.disjoint import choose_disjoint
 from swapmeet.operators.graph.strong_components import strong_components
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.market import Market
-from swapmeet.operators.rings import three_way_rings, two_way_rings
+from swapmeet.operators.rings import three_way_rings
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize
 
@@ -50,7 +51,7 @@ def allocate_single_partner(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns the matching pairs of different users' offers that are chosen when all such pairs are
     served in the order of their ``doc_id`` values, and a pair is chosen if both offers are still free.
     """
-    return choose_disjoint(two_way_rings(_market(spark, inputs).routes()), members=_PAIR, order=_PAIR)
+    return allocate_partners(Dataset(spark, inputs).offers.scan(spark))
 
 
 def clear_swap_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -59,24 +60,25 @@ def clear_swap_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns every offer with its user and, if it is in a swap, the offer that it ``receives_from``,
     the ring's smallest ``doc_id`` and its size. No offer is in two swaps.
     """
-    market = _market(spark, inputs)
-    in_pairs = _clear(two_way_rings(market.routes()), _PAIR)
-    left_over = market.offers.join(in_pairs, "doc_id", "anti")
-    in_triples = _clear(three_way_rings(market.routes(left_over)), _TRIPLE)
-    return market.offers.select("doc_id", "user_id").join(in_pairs.union(in_triples), "doc_id", "left")
+    offers = Dataset(spark, inputs).offers.scan(spark).select("doc_id", "user_id", "give", "take")
+    in_pairs = _seats(allocate_partners(offers), _PAIR)
+    left_over = materialize(offers.join(in_pairs, "doc_id", "anti"))
+
+    # Serving the rings by lot keeps chains of rivals short.
+    rings = three_way_rings(Market(left_over).routes()).select(*_TRIPLE, F.xxhash64(*_TRIPLE).alias("lot"))
+    in_triples = _seats(choose_disjoint(rings, _TRIPLE, order=["lot", *_TRIPLE]), _TRIPLE)
+    return offers.select("doc_id", "user_id").join(in_pairs.union(in_triples), "doc_id", "left")
 
 
 def _market(spark: SparkSession, inputs: Inputs) -> Market:
     return Market(Dataset(spark, inputs).offers.scan(spark))
 
 
-def _clear(rings: DataFrame, members: list[str]) -> DataFrame:
-    """Choose rings that share no offer, and list their offers. A shuffled order keeps chains of rivals short."""
-    shuffled = rings.select(*members, F.xxhash64(*members).alias("lot"))
+def _seats(rings: DataFrame, members: list[str]) -> DataFrame:
+    """One row per offer of each ring, in which every member receives from the next."""
     seats = [
         F.struct(F.col(taker).alias("doc_id"), F.col(giver).alias("receives_from"))
         for taker, giver in zip(members, members[1:] + members[:1])
     ]
-    return choose_disjoint(shuffled, members, order=["lot", *members]).select(
-        F.inline(F.array(*seats)), F.least(*members).alias("ring_id"), F.lit(len(members)).alias("ring_size")
-    )
+    ring_id, ring_size = F.least(*members).alias("ring_id"), F.lit(len(members)).alias("ring_size")
+    return rings.select(F.inline(F.array(*seats)), ring_id, ring_size)

@@ -1,9 +1,11 @@
 """Other rules for who is matched with whom."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.functions.patterns import ignoring_case
+from swapmeet.functions.patterns import is_found, is_found_ignoring_case
 from swapmeet.functions.text import tidy_spaces
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.matching import Pairing, index_both, match_offers, suiting_kinds
@@ -11,7 +13,7 @@ from swapmeet.operators.ordered import first_rows
 from swapmeet.operators.records import decode_records
 from swapmeet.schemas import OFFER, RECORD_KEY
 from swapmeet.sources.dataset import Dataset, Inputs
-from swapmeet.workspace import materialize, materialize_all
+from swapmeet.workspace import materialize
 
 _TEXTS = ["give", "take"]
 _STORED_TEXTS = ["db_give", "db_take"]
@@ -24,20 +26,21 @@ def match_ignoring_case(spark: SparkSession, inputs: Inputs) -> DataFrame:
     both guids and whether they match by the ``strict`` rule.
     """
     data = Dataset(spark, inputs)
-    arrivals, stored = materialize_all(
-        _in_both_readings(decode_records(data.offer_topic.read(spark), OFFER), *RECORD_KEY, "offerGuid"),
-        _in_both_readings(data.offers.scan(spark), "doc_id", "offer_guid"),
-    )
+    arrivals = materialize(decode_records(data.offer_topic.read(spark), OFFER))
+    # A pair that works strictly one way and leniently the other is found too, and then dropped.
+    in_either_way = Pairing(accepts=_is_found_in_either_way, searched=_with_and_without_stray_spaces)
     return (
-        match_offers(arrivals, stored, Pairing(same=("strict",)))
-        .groupBy(
+        match_offers(arrivals, data.offers.scan(spark), in_either_way)
+        .withColumn("strict", _both_ways(is_found))
+        .where(F.col("strict") | _both_ways(_is_found_leniently))
+        .select(
             "a.msg_partition",
             "a.msg_offset",
             "b.doc_id",
             F.col("a.offerGuid").alias("streamOfferGuid"),
             F.col("b.offer_guid").alias("dbOfferGuid"),
+            "strict",
         )
-        .agg(F.max("a.strict").alias("strict"))
     )
 
 
@@ -64,12 +67,21 @@ def top_matches_per_offer(spark: SparkSession, inputs: Inputs, keep: int = 3) ->
     return best.select(*RECORD_KEY, "match_rank", "doc_id", "offer_guid", "user_id", "candidates")
 
 
-def _in_both_readings(offers: DataFrame, *identity: str) -> DataFrame:
-    """Each offer as it is and made lenient. Tidying can also break a match, for a pattern that wants a stray space."""
-    give, take = F.col("give"), F.col("take")
-    strict = F.struct(F.lit(True).alias("strict"), give, take)
-    lenient = F.struct(F.lit(False).alias("strict"), tidy_spaces(give).alias("give"), ignoring_case(take).alias("take"))
-    return offers.select(*identity, F.inline(F.array(strict, lenient)))
+def _is_found_leniently(take: Column, give: Column) -> Column:
+    return is_found_ignoring_case(take, tidy_spaces(give))
+
+
+def _is_found_in_either_way(take: Column, give: Column) -> Column:
+    """Leniency can also break a match, for example for a pattern that asks for a stray space."""
+    return is_found(take, give) | _is_found_leniently(take, give)
+
+
+def _with_and_without_stray_spaces(give: Column) -> Column:
+    return F.concat_ws("\n", give, F.nullif(tidy_spaces(give), give))
+
+
+def _both_ways(accepts: Callable[[Column, Column], Column]) -> Column:
+    return accepts(F.col("a.take"), F.col("b.give")) & accepts(F.col("b.take"), F.col("a.give"))
 
 
 def _with_candidate_count(records: DataFrame, suiting: DataFrame, offered: DataFrame) -> DataFrame:

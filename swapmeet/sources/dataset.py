@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapmeet import schemas
 from swapmeet.sources.archive import Archive
+from swapmeet.sources.files import spread_single_file
 from swapmeet.sources.store import Collection, collection_at
 from swapmeet.sources.topics import Topic, topic_at
 
@@ -61,7 +62,9 @@ class Dataset:
     def archive_lines(self) -> DataFrame:
         """The table of archive lines or, with the option ``format=archive``, the archiver's own JSON folder."""
         lines = self._collection("archive_lines")
-        return Archive(lines.path).read_lines(self.spark) if lines.format == "archive" else lines.read(self.spark)
+        if lines.format == "archive":
+            return Archive(lines.path).read_lines(self.spark)
+        return spread_single_file(lines.read(self.spark), lines.path, ["file_name", "line_no"])
 
     def user_changes(self) -> DataFrame:
         return self._collection("user_changes").read(self.spark)
@@ -70,7 +73,8 @@ class Dataset:
         return self._collection("mail_attempts").read(self.spark)
 
     def legacy_documents(self) -> DataFrame:
-        return self._collection("legacy_docs").read(self.spark)
+        documents = self._collection("legacy_docs")
+        return spread_single_file(documents.read(self.spark), documents.path, ["doc_id"])
 
     def _collection(self, table: str) -> Collection:
         return collection_at(self.address(table), TABLE_SCHEMAS[table])

@@ -1,6 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+# A smaller file is not worth a shuffle, and a larger one has row groups enough to be read in parallel.
+_BYTES_WORTH_SPREADING = range(2 << 20, 1 << 30)
 
 
 class Location:
@@ -16,6 +21,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -33,3 +41,11 @@ class Location:
     def remove(self) -> None:
         """Delete with all contents. Only for folders that the caller has just made under a random name."""
         self._files.delete(self._path, True)
+
+
+def spread_single_file(rows: DataFrame, path: str | None, keys: Sequence[str]) -> DataFrame:
+    """Deal out rows that were read from a single file, which one task might otherwise have to decode alone."""
+    source = Location(rows.sparkSession, path) if path else None
+    if source and source.is_file() and source.size() in _BYTES_WORTH_SPREADING:
+        return rows.repartition(*keys)
+    return rows

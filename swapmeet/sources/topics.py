@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swapmeet.schemas import TOPIC_ROW, extended
+from swapmeet.schemas import RECORD_KEY, TOPIC_ROW, extended
 from swapmeet.sources.addresses import split_address
-from swapmeet.sources.files import Location
+from swapmeet.sources.files import Location, spread_single_file
 from swapmeet.sources.outputs import AppendTable
 
 # The low bits of monotonically_increasing_id count the rows of one task.
@@ -61,7 +61,8 @@ class FolderTopic:
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_ROW).option("recursiveFileLookup", True).parquet(self.path)
+        rows = spark.read.schema(TOPIC_ROW).option("recursiveFileLookup", True).parquet(self.path)
+        return spread_single_file(rows, self.path, RECORD_KEY)
 
     def read_published(self, spark: SparkSession) -> DataFrame:
         """The rows that ``publish`` has added, each with its ``producer`` and ``batch_id``."""
@@ -70,7 +71,8 @@ class FolderTopic:
     def stream(self, spark: SparkSession, fail_on_data_loss: bool = False) -> DataFrame:
         if fail_on_data_loss:
             self._refuse_gaps(spark)
-        return stream_parquet(spark, self.path, TOPIC_ROW, fail_on_data_loss, **self.options)
+        rows = stream_parquet(spark, self.path, TOPIC_ROW, fail_on_data_loss, **self.options)
+        return spread_single_file(rows, self.path, RECORD_KEY)
 
     def publish(self, messages: DataFrame, producer: str | None = None, batch_id: int = 0) -> None:
         # Each writing task fills a log partition of its own, so numbering the messages needs no shuffle.

@@ -12,7 +12,7 @@ SYNTAX = (
     + [r"\x61", r"\x{62}", r"\u0063", r"\0141", r"\pL", r"\p{Lu}", r"\cJ", r"\N{LATIN SMALL LETTER A}"]
     + [r"\Q", r"\E", r"\Qab\E", r"\Qa|b\E", "Q", "E"]
 )
-LETTERS = ["a", "b", "c"] * 6 + ["ab", "abc", "A", "B", "é", "É", " ", "1", "😀", ".", "(", "|", "]", "}", "\\", "\n", "-"]
+LETTERS = [*"abc" * 6, "ab", "abc", *"ABéÉ 1😀.(|]}\\\n-"]
 
 
 def random_pattern(chance: random.Random) -> str:

@@ -1,6 +1,8 @@
 """The command line, run in the tests' own Spark session."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -90,3 +92,8 @@ def test_a_services_table_can_be_read_after_it_has_run(spark, swapmeet, data_set
     swapmeet(f"serve {service} {sources} --output {{out}} --checkpoint {{out}}/progress --drain")
     swapmeet(f"read {service} --output {{out}} --save {{out}}/export")
     assert_as_defined(job, spark.read.parquet(str(tmp_path / "export")), data_sets["crowded"])
+
+
+def test_the_list_of_jobs_is_complete():
+    page = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE)) == sorted(jobs())

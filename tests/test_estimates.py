@@ -64,7 +64,8 @@ def test_frequent_takes_keep_a_bounded_summary_across_batches(spark, tmp_path):
     for batch, favourite in enumerate(["early", "", "late"]):
         takes = [chance.choice([favourite, "steady", f"rare {chance.randrange(40)}"]) for _ in range(200)]
         counts.update(takes)
-        folder = add_rows(tmp_path, offer_topic=[(batch, n, at(0), offer("g", 1, "x", take)) for n, take in enumerate(takes)])
+        posts = [(batch, offset, at(0), offer("g", 1, "x", take)) for offset, take in enumerate(takes)]
+        folder = add_rows(tmp_path, offer_topic=posts)
         estimates = {row.take: row.estimate for row in tracker.drain(Dataset(spark, folder).offer_topic).collect()}
         assert tracker.summaries.read_batch(batch).count() <= 10
         assert all(0 <= count - estimates.get(take, 0) <= counts.total() / 10 for take, count in counts.items())
@@ -72,7 +73,10 @@ def test_frequent_takes_keep_a_bounded_summary_across_batches(spark, tmp_path):
 
 
 HAZARDS = {
-    "nested_repeat": ["(a+)+$", r"(\w+\s?)*$", "^(([a-z])+.)+[A-Z]$", "(.*a){20}", "(x+x+)+y", "((a*))*b", "(.*,){6}x", r"(\s*,\s*)+x"],
+    "nested_repeat": [
+        *["(a+)+$", r"(\w+\s?)*$", "^(([a-z])+.)+[A-Z]$", "(.*a){20}"],
+        *["(x+x+)+y", "((a*))*b", "(.*,){6}x", r"(\s*,\s*)+x"],
+    ],
     "repeated_choice": ["(a|aa)+$", r"^(\w|\d)*!", "(?:saw|.)*axe"],
     "many_options": ["a?" * 30 + "a" * 30],
     "too_many_steps": [".*.*.*x", "a.*e.*o.*x", r"\w*\w*\w*!", r"\s*\s*\s*x", ".*.*=.*.*;", r"\d+\d+\d+$"],

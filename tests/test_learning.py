@@ -1,6 +1,5 @@
 """The models beat their baselines on data that they have not seen, and learn nothing from it."""
 
-import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -16,7 +15,7 @@ from swapmeet.plans.learning.categories import assign_categories
 from swapmeet.plans.learning.match_chance import score_offers
 from swapmeet.sources.dataset import Dataset
 from tests.compare import bag, run_sql
-from tests.tables import add_rows, crowded_tables, read_rows
+from tests.tables import add_rows, crowded_tables, payload, read_rows
 
 CUT = parse_time("2024-03-22")
 HELD_OUT_LABELS = """
@@ -40,7 +39,8 @@ def test_match_chance_ranks_held_out_offers(spark, data_sets, tmp_path):
     assert area > 0.64
     assert quality(spark, tmp_path).area_under_roc == pytest.approx(area, abs=0.01)
 
-    new = spark.createDataFrame([("acme saw", "gift voucher"), ("ACME SAW", "(new|mint) zeta")], "give string, take string")
+    texts = [("acme saw", "gift voucher"), ("ACME SAW", "(new|mint) zeta")]
+    new = spark.createDataFrame(texts, "give string, take string")
     scored = score_offers(new, Dataset(spark, folder).offers.scan(spark), str(tmp_path / "model"))
     chance = dict(scored.select("give", "probability").collect())
     assert 0 <= chance["ACME SAW"] < chance["acme saw"] <= 1
@@ -48,12 +48,14 @@ def test_match_chance_ranks_held_out_offers(spark, data_sets, tmp_path):
 
 def test_match_chance_ignores_the_held_out_labels(spark, data_sets, tmp_path):
     before = learning.predict_offer_match(spark, data_sets["sf0.01"]).collect()
-    answered = [(99, n, CUT.replace(day=22 + day), json.dumps({"streamOfferGuid": row.offer_guid}).encode()) for n, (row, day) in enumerate((row, day) for row in before for day in range(8))]
+    answers = [(CUT.replace(day=day), payload(streamOfferGuid=guid)) for guid, *_ in before for day in range(22, 30)]
+    answered = [(99, offset, *answer) for offset, answer in enumerate(answers)]
     tables = {name: read_rows(data_sets["sf0.01"], name) for name in ("stored_offers", "offer_topic", "match_topic")}
     tables["match_topic"] += answered
     after = learning.predict_offer_match(spark, add_rows(tmp_path, **tables)).collect()
     assert {row.label for row in after} == {1}
-    assert {row.offer_guid: row.probability for row in after} == pytest.approx({row.offer_guid: row.probability for row in before})
+    chances_before = {row.offer_guid: row.probability for row in before}
+    assert {row.offer_guid: row.probability for row in after} == pytest.approx(chances_before)
 
 
 def test_match_chance_without_any_match_to_learn_from(spark, data_sets, tmp_path):
@@ -95,7 +97,8 @@ def word_set(text):
 def test_categories_gather_similar_goods(spark, data_sets, name):
     rows = learning.cluster_gives(spark, data_sets[name]).collect()
     stored = read_rows(data_sets[name], "stored_offers")
-    assert sorted(row[:2] for row in rows) == sorted(Counter(r[3] for r in stored if (r[2] or 0) > 0 and r[3] is not None).items())
+    gives = Counter(give for _, _, user, give, *_ in stored if (user or 0) > 0 and give is not None)
+    assert sorted(row[:2] for row in rows) == sorted(gives.items())
     assert all(row.category in (range(50) if word_set(row.give) else [None]) for row in rows)
     assert len({(word_set(row.give), row.category) for row in rows}) == len({word_set(row.give) for row in rows})
 
@@ -132,8 +135,8 @@ def test_forecast_beats_the_mean(spark, data_sets, tmp_path):
 
 def test_forecast_ignores_the_future(spark, data_sets, tmp_path):
     past = add_rows(tmp_path, offer_topic=[row for row in crowded_tables(seed=1)["offer_topic"] if row[2] < CUT])
-    with_future, without = (bag(learning.forecast_offer_load(spark, f).drop("actual")) for f in (data_sets["crowded"], past))
-    assert with_future == without
+    with_future = learning.forecast_offer_load(spark, data_sets["crowded"])
+    assert bag(with_future.drop("actual")) == bag(learning.forecast_offer_load(spark, past).drop("actual"))
 
 
 def test_forecast_without_a_past_is_zero(spark, data_sets):

@@ -7,6 +7,7 @@ from functools import cached_property
 import pytest
 
 from swapmeet.plans import market
+from swapmeet.plans.market import goods
 from tests.brute_force import edit_distance, first_come_first_served, strong_groups
 from tests.compare import bag
 from tests.tables import add_rows, read_rows
@@ -63,7 +64,8 @@ def test_clear_swap_rings_is_valid_and_leaves_no_ring(spark, small):
         ring = {row.doc_id, source[row.doc_id], source[source[row.doc_id]]}
         assert {source[offer] for offer in ring} == ring
         assert row.receives_from in small.wants[row.doc_id]
-        assert (row.ring_id, row.ring_size, len(ring)) == (min(ring), len(ring), len({small.user[offer] for offer in ring}))
+        assert (row.ring_id, row.ring_size) == (min(ring), len(ring))
+        assert len({small.user[offer] for offer in ring}) == len(ring)
     wants = small.wants_from_others(set(small.user) - set(source))
     assert not any(a in wants[b] or any(a in wants[c] for c in wants[b]) for a in wants for b in wants[a])
 
@@ -81,7 +83,8 @@ def test_trade_chain_hops(spark, small):
 
 
 def test_trade_chain_from_a_good_that_nobody_offers(spark, tmp_path):
-    folder = add_rows(tmp_path, stored_offers=[(step, None, 1, f"<{step}>", f"<{step - 1}>", None) for step in range(1, 13)])
+    ladder = [(step, None, 1, f"<{step}>", f"<{step - 1}>", None) for step in range(1, 13)]
+    folder = add_rows(tmp_path, stored_offers=ladder)
     expected = [("my <0>", 0, None)] + [(f"<{step}>", step, step) for step in range(1, 13)]
     assert bag(market.trade_chain_hops(spark, folder, start="my <0>")) == Counter(expected)
 
@@ -100,8 +103,17 @@ def test_rank_goods_by_desire(spark, small):
     assert dict(rows) == pytest.approx(score, rel=1e-11)
 
 
+def test_ranks_are_the_same_when_the_channels_are_too_many_to_broadcast(spark, data_sets, monkeypatch):
+    broadcast = dict(market.rank_goods_by_desire(spark, data_sets["crowded"], steps=3).collect())
+    monkeypatch.setattr(goods, "MAX_BROADCAST_CHANNELS", 0)
+    assert dict(market.rank_goods_by_desire(spark, data_sets["crowded"], steps=3).collect()) == pytest.approx(broadcast)
+
+
 def test_suggest_take_corrections(spark, small):
-    plain = Counter(take for take in small.take.values() if take and all(c.isalpha() or c in "0123456789 " for c in take))
+    def is_plain(take):
+        return take and all(character.isalpha() or character in "0123456789 " for character in take)
+
+    plain = Counter(filter(is_plain, small.take.values()))
     live = {take for take in plain if small.accepted[take]}
     expected = Counter()
     for take in set(plain) - live:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapmeet.functions.times import HOUR, floor_div, instant, month_before
+from swapmeet.operators.allocation import allocate_partners
 from swapmeet.operators.graph.components import connected_components
 from swapmeet.operators.graph.disjoint import choose_disjoint
 from swapmeet.operators.graph.strong_components import strong_components
@@ -56,11 +57,13 @@ def test_running_aggregates_cross_blocks(spark, chance):
     rows = [(chance.choice("aaab"), place, chance.randrange(-50, 50)) for place in chance.sample(range(-300, 300), 200)]
     table, value = spark.createDataFrame(rows, "key string, place long, value long"), F.col("value")
     along = ["key"], floor_div(F.col("place"), 16), ["place"]
-    found = with_following(with_preceding(table, *along, total=(F.sum, value), top=(F.max, value)), *along, low=(F.min, value))
+    looking_back = with_preceding(table, *along, total=(F.sum, value), top=(F.max, value))
+    found = with_following(looking_back, *along, low=(F.min, value))
 
     def expected(key, place):
         earlier = [v for k, p, v in rows if k == key and p < place]
-        return sum(earlier), max(earlier, default=None), min((v for k, p, v in rows if k == key and p > place), default=None)
+        later = [v for k, p, v in rows if k == key and p > place]
+        return sum(earlier), max(earlier, default=None), min(later, default=None)
 
     assert bag(found) == Counter((*row, *expected(*row[:2])) for row in rows)
 
@@ -74,7 +77,8 @@ def test_positions_are_consecutive_across_partitions(spark):
 def test_connected_components(spark, chance, links_per_task):
     nodes = chance.sample(range(-(10**12), 10**12), 900)
     chain, star, loose = nodes[:400], nodes[400:600], nodes[600:]
-    links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star], *[chance.choices(loose, k=2) for _ in range(150)]]
+    links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star]]
+    links += [chance.choices(loose, k=2) for _ in range(150)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
     assert groups_of(found) == strong_groups([*links, *map(reversed, links)])
     assert all(component < node for node, component in found.collect())
@@ -95,7 +99,29 @@ def test_choose_disjoint(spark, chance, members, max_part_rows):
     chain = [tuple(range(start, start + len(members))) for start in range(100, 115)]
     candidates = chain + chance.sample(list(combinations(range(50), len(members))), 90)
     rows = spark.createDataFrame(candidates, members)
-    assert sorted(choose_disjoint(rows, members, members, max_part_rows).collect()) == first_come_first_served(candidates)
+    chosen = choose_disjoint(rows, members, members, max_part_rows)
+    assert sorted(chosen.collect()) == first_come_first_served(candidates)
+
+
+@pytest.mark.parametrize("max_part_rows", [60, 10_000])
+def test_allocate_partners(spark, chance, max_part_rows):
+    def text():
+        return "".join(chance.sample(["saw ", "axe ", "pot ", "pan "], chance.choice([1, 1, 2])))
+
+    doc_ids = sorted(chance.sample(range(2**60, 2**60 + 1000), 150))
+    offers = [(doc_id, chance.choice([1, 1, 1, 2, 3]), text(), text()) for doc_id in doc_ids]
+    candidates = [(a[0], b[0]) for a, b in combinations(offers, 2) if a[1] != b[1] and a[3] in b[2] and b[3] in a[2]]
+    rows = spark.createDataFrame(offers, "doc_id long, user_id long, give string, take string")
+    chosen = allocate_partners(rows, max_part_rows).select("a_doc_id", "b_doc_id")
+    assert sorted(chosen.collect()) == first_come_first_served(candidates)
+
+
+def test_allocation_does_not_list_the_pairs_between_copies(spark):
+    number = F.col("id")
+    dealer_first = F.when(number < 50_000, 0).otherwise(number).alias("user_id")
+    texts = F.lit("voucher").alias("give"), F.lit("voucher").alias("take")
+    chosen = allocate_partners(spark.range(120_000).select(number.alias("doc_id"), dealer_first, *texts))
+    assert bag(chosen.select(F.col("b_doc_id") - F.col("a_doc_id"))) == {(50_000,): 50_000, (1,): 10_000}
 
 
 @pytest.mark.parametrize("max_fold", [20, 10_000])
@@ -119,10 +145,11 @@ def test_greatest_at(spark, chance, few_periods):
     periods = [(key(), at(start), at(start + chance.randrange(-1, 9)), value) for value, start in enumerate(starts)]
     periods += [("hot", None, at(3), -1), ("hot", at(290), None, -2), ("a", None, None, -3)]
     points = [(key(), at(chance.randrange(-5, 320))) for _ in range(400)]
-    held = {
-        (owner, time): [v for k, start, end, v in periods if k == owner and (start or time) <= time and (not end or time < end)]
-        for owner, time in points
-    }
+
+    def holding(owner, time):
+        return [v for k, start, end, v in periods if k == owner and (start or time) <= time and (not end or time < end)]
+
+    held = {point: holding(*point) for point in points}
     found = greatest_at(
         spark.createDataFrame(points, "key string, ts timestamp"),
         spark.createDataFrame(periods, "key string, valid_from timestamp, valid_to timestamp, value long"),
@@ -143,7 +170,7 @@ def test_nearest_spellings_of_short_and_long_texts(spark, chance):
     stems = ["".join(chance.choices("abé𠮷 ", k=size)) for size in [1, 2, 3, 5, 9, 29, 30, 31, 32, 33, 34, 35, 36, 70]]
     known = {edited(stem): chance.randint(1, 2) for stem in stems * 4} | dict.fromkeys(stems, 1)
     misspelt = {edited(stem) for stem in stems * 10} - set(known)
-    nearest = {text: min((edit_distance(text, other), -uses, other) for other, uses in known.items()) for text in misspelt}
+    nearest = {text: min((edit_distance(text, other), -known[other], other) for other in known) for text in misspelt}
     found = nearest_spellings(
         spark.createDataFrame([(text,) for text in misspelt], "text string"),
         spark.createDataFrame(list(known.items()), "text string, uses long"),
