@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from swapmeet.cli.common import Commands, add_command, add_save_option, put_out
 from swapmeet.operators.records import decode_rows
-from swapmeet.schemas import MATCH, OFFER, STORED_OFFER, STORED_USER, only
+from swapmeet.operators.sql_views import STANDARD_STATEMENT
+from swapmeet.schemas import MATCH, OFFER, STORED_OFFER, STORED_USER
 from swapmeet.sources.archive import Archive
 from swapmeet.sources.files import Location
 from swapmeet.sources.store import Scan, Store, collection_at
@@ -27,6 +28,7 @@ from swapmeet.streaming.notifier import Notifier, OncePerPairNotifier
 from swapmeet.streaming.runner import RunSettings, run_until_done, start_console
 from swapmeet.streaming.service import Service
 from swapmeet.streaming.sessions import SessionTracker
+from swapmeet.streaming.sql_publisher import start_sql_publisher
 from swapmeet.streaming.timed_matchers import FreshOfferMatcher, RecentOfferMatcher
 from swapmeet.streaming.upserter import OfferUpserter
 
@@ -35,8 +37,8 @@ def _real_documents(schema: StructType, address: str) -> Scan:
     return collection_at(address, schema).scan
 
 
-def _take_list(address: str) -> Scan:
-    return collection_at(address, only(OFFER, "take")).read
+def _list_of(column: str, address: str) -> Scan:
+    return collection_at(address, StructType().add(column, "string")).read
 
 
 _TOPIC = {
@@ -57,7 +59,9 @@ _OPTIONS = {
     "mail_log": {"required": True, "metavar": "FOLDER", "help": "Parquet folder that the mailer logs its attempts to"},
     "offers": _COLLECTION | {"type": partial(_real_documents, STORED_OFFER)},
     "users": _COLLECTION | {"type": partial(_real_documents, STORED_USER)},
-    "blocked_takes": {"type": _take_list, "metavar": "TABLE", "help": "patterns to set aside and never evaluate"},
+    "blocked_takes": {"type": partial(_list_of, "take"), "metavar": "TABLE", "help": "patterns never to evaluate"},
+    "suppressed": {"type": partial(_list_of, "mailbox"), "metavar": "TABLE", "help": "mailboxes not to write to"},
+    "statement": {"default": STANDARD_STATEMENT, "metavar": "SQL", "help": "by default the two-way match"},
     "snapshot": {"action": "store_true", "help": "read the store once at the start instead of for every batch"},
     "output": {"required": True, "metavar": "FOLDER", "help": "where the service keeps its tables"},
     "format": {"choices": ["json", "parquet"], "default": "json"},
@@ -70,7 +74,7 @@ _OPTIONS = {
 
 # The services that only keep tables, each with the options that name its sources.
 _TABLE_SERVICES: dict[str, tuple[type[Service], list[str]]] = {
-    "notifier": (Notifier, ["source"]),
+    "notifier": (Notifier, ["source", "suppressed"]),
     "once-notifier": (OncePerPairNotifier, ["source"]),
     "recent-matcher": (RecentOfferMatcher, ["source", "offers"]),
     "fresh-matcher": (FreshOfferMatcher, ["source"]),
@@ -90,6 +94,7 @@ def add_serve_commands(commands: Commands) -> None:
     for name, action, names in [
         ("matcher", _serve_matcher, [*matcher_options, "users"]),
         ("plain-matcher", _serve_plain_matcher, matcher_options),
+        ("sql", _serve_sql, ["source", "sink", "offers", "users", "statement"]),
         ("archiver", _serve_archiver, ["source", "output", "format", "by_day"]),
         ("chain", _serve_chain, [*matcher_options, "users"]),
         ("enricher", _serve_enricher, ["source", "sink", "users"]),
@@ -139,6 +144,15 @@ def _serve_plain_matcher(spark: SparkSession, options: Namespace) -> None:
     run_until_done(_matcher(spark, options, users=None).start(options.source, settings=_settings(options)))
 
 
+def _serve_sql(spark: SparkSession, options: Namespace) -> None:
+    """Runs a SQL statement over each batch of offers and the store, and publishes its rows.
+
+    The statement can use the same names as in the job match_offers_by_sql.
+    """
+    store, settings = Store(options.offers, options.users), _settings(options)
+    run_until_done(start_sql_publisher(spark, options.source, store, options.statement, options.sink, settings))
+
+
 def _serve_archiver(spark: SparkSession, options: Namespace) -> None:
     """Appends every announced match to the archive."""
     archive = Archive(options.output, options.format, options.by_day)

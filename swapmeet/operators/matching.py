@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from swapmeet.functions.patterns import is_found
 from swapmeet.operators.joins import sieve
 from swapmeet.operators.pattern_join import possibly_accepted
-from swapmeet.operators.probes import ProbeChooser, required_grams, with_text_grams
+from swapmeet.operators.probes import count_grams, required_grams, with_probes, with_text_grams
 from swapmeet.workspace import materialize, materialize_counted, materialize_measured, side_by_side
 
 # A bucket is crowded if it holds more kinds than this on each side.
@@ -110,10 +110,10 @@ def match_offers(first: DataFrame, second: DataFrame, pairing: Pairing = ANY_PAI
 def match_batch(batch: DataFrame, batch_size: int, stored: DataFrame, pairing: Pairing = ANY_PAIR) -> DataFrame:
     """Like ``match_offers``, for a batch of known size that may be far smaller than the store.
 
-    A small batch wants few of the stored goods. The store is then only scanned for those, so that
-    what is indexed and shuffled depends on the batch and not on the size of the store.
+    A small batch wants few of the stored goods. Under the standard rule the store is then only
+    scanned for those, and just they are indexed and shuffled.
     """
-    if stored.count() < _STORE_TO_SMALL_BATCH * batch_size:
+    if pairing.accepts is not is_found or stored.count() < _STORE_TO_SMALL_BATCH * batch_size:
         return match_offers(batch, stored, pairing)
     arrivals = OfferIndex.of(batch, pairing)
     wanted = materialize(possibly_accepted(stored, arrivals.kinds, arrivals.kind_count, pairing.same))
@@ -144,24 +144,25 @@ def match_within(offers: DataFrame, key: str, pairing: Pairing = ANY_PAIR) -> Da
 def suiting_kinds(first: OfferIndex, second: OfferIndex) -> DataFrame:
     """A stored table of the pairs of kinds that match, as structs ``a`` and ``b`` with their texts and ``copies``."""
     pairing, kinds = first.pairing, _on_sides(first.kinds, second.kinds)
-    chooser = ProbeChooser(kinds, pairing.same)
-    probes = chooser.with_probes(kinds).select(_opposite_side(), F.col("probe").alias("gram"))
+    gram_counts = count_grams(kinds)
+    probes = with_probes(kinds, gram_counts, pairing.same).select(_opposite_side(), F.col("probe").alias("gram"))
     probe_count = (first.kind_count + second.kind_count) // _KINDS_PER_PROBE
     found = sieve(_with_grams(kinds, pairing), probes, ["side", "gram"], probe_count)
-    return _checked(_candidates(chooser.with_probes(found), kinds, pairing), first, second)
+    placed = with_probes(found, gram_counts, pairing.same)
+    return _checked(_candidates(placed, kinds, pairing), first, second)
 
 
 def suiting_kinds_within(index: OfferIndex) -> DataFrame:
     """Like ``suiting_kinds`` of an index with itself, but with each pair in only one of its two orders."""
     pairing, kinds = index.pairing, index.kinds
-    chooser = ProbeChooser(kinds, pairing.same)
-    probes = chooser.with_probes(kinds).select(F.col("probe").alias("gram"))
+    gram_counts = count_grams(kinds)
+    probes = with_probes(kinds, gram_counts, pairing.same).select(F.col("probe").alias("gram"))
     found = sieve(_with_grams(kinds, pairing), probes, ["gram"], index.kind_count // _KINDS_PER_PROBE)
 
     # What one kind of a pair wants the other has, so comparing the two grams puts them on opposite sides.
     wants, has = F.col("probe"), F.col("gram")
     sides = F.when(wants < has, F.lit([_A])).when(wants > has, F.lit([_B])).otherwise(F.lit([_A, _B]))
-    placed = chooser.with_probes(found).withColumn("side", F.explode(sides))
+    placed = with_probes(found, gram_counts, pairing.same).withColumn("side", F.explode(sides))
     candidates = _candidates(placed, _on_sides(kinds, kinds), pairing)
     unordered = candidates.select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id"))
     return _checked(unordered, index, index)

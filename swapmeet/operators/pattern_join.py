@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import is_found
 from swapmeet.operators.joins import sieve
-from swapmeet.operators.probes import ProbeChooser, is_worded, required_grams, with_text_grams
+from swapmeet.operators.probes import count_grams, is_worded, required_grams, with_probes, with_text_grams
 from swapmeet.workspace import materialize, materialize_measured, side_by_side
 
 # Up to this many patterns without literal text become constants of the query, which Spark compiles once.
@@ -69,7 +69,7 @@ def possibly_accepted(
     if len(wordless) > MAX_CONSTANT_PATTERNS:
         return offers
 
-    probes = ProbeChooser(patterns, scope).with_probes(patterns).select(F.col("probe").alias("gram"))
+    probes = with_probes(patterns, count_grams(patterns), scope).select(F.col("probe").alias("gram"))
     keyed = offers.withColumn("_digest", F.xxhash64("give"))
     wanted = sieve(with_text_grams(keyed, scope), probes, ["gram"], _ROOM_PER_PROBE * pattern_count).select("_digest")
     if wordless:
@@ -79,7 +79,7 @@ def possibly_accepted(
 
 
 def _through_probes(takes: DataFrame, take_count: int, gives: DataFrame) -> DataFrame:
-    probes = ProbeChooser(takes).with_probes(takes).select("take_id", F.col("probe").alias("gram"))
+    probes = with_probes(takes, count_grams(takes)).select("take_id", F.col("probe").alias("gram"))
     found = sieve(with_text_grams(gives), probes, ["gram"], take_count)
     candidates = found.join(probes, "gram").select("take_id", "give_id").distinct()
     # The gives are joined last, so that a long text is never shuffled once per candidate.

@@ -10,7 +10,8 @@ A gram travels as a number that holds its size and a hash. A collision can only
 and every candidate is checked. Nothing here shuffles the patterns or the texts.
 
 Where a function takes a ``scope``, the values of those columns become part of each gram, so that a
-pattern only meets texts that agree with it in them.
+pattern only meets texts that agree with it in them. The two large expressions are built only once,
+because a service needs them for every batch.
 """
 
 from functools import cache
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from swapmeet.functions.literals import fold_case, outlines, pieces
 from swapmeet.functions.patterns import is_valid
 
-# In bytes. Each size is at most twice the one before, so a piece's first and last gram cover all of it.
+# In bytes. Each size is at most twice the one before, so two grams cover a piece of up to 48 bytes.
 GRAM_SIZES = (3, 6, 8, 12, 24)
 _HASH_BITS = 56
 # Grams of each size are counted in 2**15 counters, which bounds the broadcast. Sharing one only blurs the choice.
@@ -32,10 +33,7 @@ _GRAMS_COMPARED = 4
 
 @cache
 def required_grams(scope: tuple[str, ...] = ()) -> Column:
-    """For each alternative of the ``take``, the grams that it requires, longest first; null if it is invalid.
-
-    The expression is large and a service needs it for every batch, so it is built only once.
-    """
+    """For each alternative of the ``take``, the grams that it requires, longest first; null if it is invalid."""
 
     def first_and_last(piece: Column) -> Column:
         size = F.coalesce(*[F.when(F.length(piece) >= size, size) for size in reversed(GRAM_SIZES)])
@@ -66,35 +64,38 @@ def with_text_grams(rows: DataFrame, scope: tuple[str, ...] = (), empty_gram: bo
     )
 
 
-class ProbeChooser:
-    """Chooses probes by how often each gram occurs in the column ``required`` of a stored table of patterns."""
-
-    def __init__(self, patterns: DataFrame, scope: tuple[str, ...] = ()):
-        grams = patterns.select(F.explode(F.flatten("required")).alias("gram"))
-        counts = grams.groupBy(_counter(F.col("gram")).alias("counter")).agg(F.count("*").alias("sharers"))
-        # A short gram is in many more texts than its count among the patterns suggests.
-        size = F.shiftright("counter", _COUNTER_BITS)
-        counts = F.broadcast(counts.withColumn("cost", F.col("sharers") / F.pow(size, 4)))
-
-        options = {f"_option{place}": F.get("_grams", place) for place in range(_GRAMS_COMPARED)}
-        self._lookups = [
-            (counts.alias(name), _counter(gram) == F.col(f"{name}.counter")) for name, gram in options.items()
-        ]
-        least_cost = F.least(*[f"{name}.cost" for name in options])
-        is_best = {name: F.col(f"{name}.cost") == least_cost for name in options}
-        empty_gram = _gram(F.lit(b""), F.lit(0), scope)
-        self._probe = F.coalesce(*[F.when(is_best[name], gram) for name, gram in options.items()], empty_gram)
-        self._sharers = F.coalesce(*[F.when(is_best[name], F.col(f"{name}.sharers")) for name in options])
-
-    def with_probes(self, rows: DataFrame) -> DataFrame:
-        """One row per alternative in ``required``, with its ``probe``. The same pattern always gets the same ones.
-
-        ``sharers`` is at least the number of alternatives with that probe, and null for the empty gram.
-        """
-        alternatives = rows.select("*", F.explode("required").alias("_grams"))
-        for counts, same_counter in self._lookups:
-            alternatives = alternatives.join(counts, same_counter, "left")
-        return alternatives.select(*rows.columns, self._probe.alias("probe"), self._sharers.alias("sharers"))
+def count_grams(patterns: DataFrame) -> DataFrame:
+    """``counter, sharers, cost``: how often grams occur in the column ``required``, in a table of bounded size."""
+    grams = patterns.select(F.explode(F.flatten("required")).alias("gram"))
+    counts = grams.groupBy(_counter(F.col("gram")).alias("counter")).agg(F.count("*").alias("sharers"))
+    # A short gram is in many more texts than its count among the patterns suggests.
+    size = F.shiftright("counter", _COUNTER_BITS)
+    return F.broadcast(counts.withColumn("cost", F.col("sharers") / F.pow(size, 4)))
+
+
+def with_probes(rows: DataFrame, gram_counts: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """One row per alternative in ``required``, with its ``probe``. The same counts always give the same probes.
+
+    ``sharers`` is at least the number of counted alternatives with that probe, and null for the empty gram.
+    """
+    lookups, choice = _probe_choice(scope)
+    alternatives = rows.select("*", F.explode("required").alias("_grams"))
+    for name, same_counter in lookups.items():
+        alternatives = alternatives.join(gram_counts.alias(name), same_counter, "left")
+    return alternatives.select(*rows.columns, *choice)
+
+
+@cache
+def _probe_choice(scope: tuple[str, ...]) -> tuple[dict[str, Column], list[Column]]:
+    """The join conditions that look up each compared gram's count, and the columns that pick the cheapest."""
+    options = {f"_option{place}": F.get("_grams", place) for place in range(_GRAMS_COMPARED)}
+    lookups = {name: _counter(gram) == F.col(f"{name}.counter") for name, gram in options.items()}
+    least_cost = F.least(*[f"{name}.cost" for name in options])
+    is_cheapest = {name: F.col(f"{name}.cost") == least_cost for name in options}
+    empty_gram = _gram(F.lit(b""), F.lit(0), scope)
+    probe = F.coalesce(*[F.when(is_cheapest[name], gram) for name, gram in options.items()], empty_gram)
+    sharers = F.coalesce(*[F.when(is_cheapest[name], F.col(f"{name}.sharers")) for name in options])
+    return lookups, [probe.alias("probe"), sharers.alias("sharers")]
 
 
 def _gram(content: Column, size: Column, scope: tuple[str, ...]) -> Column:

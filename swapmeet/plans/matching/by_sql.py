@@ -1,59 +1,21 @@
-"""The offers and users as SQL views, for analysts."""
+"""Offers and users in SQL, for analysts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from swapmeet.operators.matching import index_both, suiting_kinds
 from swapmeet.operators.records import decode_rows
+from swapmeet.operators.sql_views import STANDARD_STATEMENT, run_statement
 from swapmeet.schemas import OFFER
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize
 
-STANDARD_STATEMENT = """
-    SELECT e.offerGuid AS streamOfferGuid, e.userId AS streamUserId, e.give AS streamGive, e.take AS streamTake,
-           o.offer_guid AS dbOfferGuid, o.user_id AS dbUserId, o.give AS dbGive, o.take AS dbTake
-    FROM offer_events e
-    JOIN suiting_texts s ON s.streamGive = e.give AND s.streamTake = e.take
-    JOIN db_offers o ON o.give = s.dbGive AND o.take = s.dbTake
-"""
-
-_ACCEPTS_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION accepts(take STRING, give STRING) RETURNS BOOLEAN
-    RETURN CASE
-        WHEN take IS NULL OR give IS NULL THEN false
-        WHEN try_reflect('java.util.regex.Pattern', 'compile', take) IS NULL THEN false
-        ELSE give RLIKE take
-    END
-"""
-
 
 def match_offers_by_sql(spark: SparkSession, inputs: Inputs, statement: str = STANDARD_STATEMENT) -> DataFrame:
     """Run a SQL statement over offers and users, by default the two-way match without contacts.
 
-    The statement can use these names, which stay in the session:
-
-    * ``offer_events``: the decoded rows of the offer topic.
-    * ``db_offers`` and ``db_users``: the stored documents of real users.
-    * ``suiting_texts``: the combinations of ``streamGive, streamTake, dbGive, dbTake`` that match,
-      through which offers are paired by equi-joins. It is computed only if the statement names it.
-    * ``accepts(take, give)``: like ``give RLIKE take``, but false for nulls and invalid patterns.
+    The statement can use the views ``offer_events``, ``db_offers`` and ``db_users``, the view
+    ``suiting_texts`` of the ``streamGive, streamTake, dbGive, dbTake`` that match, and the function
+    ``accepts(take, give)``. These names stay in the session.
     """
     data = Dataset(spark, inputs)
     events = materialize(decode_rows(data.offer_topic.read(spark), OFFER))
-    offers = data.offers.scan(spark)
-    events.createOrReplaceTempView("offer_events")
-    offers.createOrReplaceTempView("db_offers")
-    data.users.scan(spark).createOrReplaceTempView("db_users")
-    spark.sql(_ACCEPTS_FUNCTION)
-    if "suiting_texts" in statement.lower():
-        _suiting_texts(events, offers).createOrReplaceTempView("suiting_texts")
-    return spark.sql(statement)
-
-
-def _suiting_texts(events: DataFrame, offers: DataFrame) -> DataFrame:
-    return suiting_kinds(*index_both(events, offers)).select(
-        F.col("a.give").alias("streamGive"),
-        F.col("a.take").alias("streamTake"),
-        F.col("b.give").alias("dbGive"),
-        F.col("b.take").alias("dbTake"),
-    )
+    return run_statement(statement, events, data.offers.scan(spark), data.users.scan(spark))

@@ -17,7 +17,7 @@ from swapmeet.workspace import materialize_measured
 
 
 class FrequentTakes(Service):
-    """Tracks the most frequent takes of the offer topic with at most ``counters`` counts.
+    """Tracks the most frequent takes of the offer topic in a summary of bounded size.
 
     A batch's exact counts are added to the last summary, and all counts are then lowered until only
     ``counters`` of them are left. So an estimate is never too high, and too low by at most

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swapmeet.operators.joins import sieve
+from swapmeet.functions.text import mailbox
+from swapmeet.operators.joins import join_summary, sieve
 from swapmeet.operators.notifications import MAIL, render_mails
 from swapmeet.operators.records import decode_records, decode_rows
 from swapmeet.schemas import MATCH, RECORD_ORDER
 from swapmeet.sources.outputs import AppendTable, MergeTable
+from swapmeet.sources.store import Scan
 from swapmeet.sources.topics import Topic
 from swapmeet.streaming.runner import Batch, RunSettings
 from swapmeet.streaming.service import Service
@@ -21,28 +23,40 @@ _PAIR = "recipient string, own_guid string, partner_guid string"
 class Notifier(Service):
     """Queues two mails in the ``outbox`` for every row of the match topic.
 
-    Mails without a recipient go to ``rejects`` instead.
+    A mail goes to ``rejects`` instead, with the ``reason``, if it has no recipient or if its mailbox
+    is on the suppression list. That list is optional, and is read afresh for every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.outbox = AppendTable(spark, f"{folder}/outbox", MAIL)
-        self.rejects = AppendTable(spark, f"{folder}/rejected_mails", MAIL)
+        self.rejects = AppendTable(spark, f"{folder}/rejected_mails", f"{MAIL}, reason string")
+        self._suppressed: Scan | None = None
 
-    def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
+    def start(self, source: Topic, suppressed: Scan | None = None, *, settings: RunSettings) -> StreamingQuery:
+        self._suppressed = suppressed
         return self._follow(decode_rows(source.stream(self.spark, settings.fail_on_data_loss), MATCH), settings)
 
     def read(self) -> DataFrame:
         return self.outbox.read()
 
     def _process(self, batch: Batch) -> None:
-        mails, addressed = render_mails(batch.rows), F.col("recipient").isNotNull()
+        mails = self._with_reason_to_reject(render_mails(batch.rows))
+        rejected = F.col("reason").isNotNull()
         side_by_side(
             self.spark,
-            lambda: self.outbox.append(mails.where(addressed), batch.id),
-            lambda: self.rejects.append(mails.where(~addressed), batch.id),
+            lambda: self.outbox.append(mails.where(~rejected), batch.id),
+            lambda: self.rejects.append(mails.where(rejected), batch.id),
         )
 
+    def _with_reason_to_reject(self, mails: DataFrame) -> DataFrame:
+        reason = F.when(F.col("recipient").isNull(), "no_recipient")
+        if self._suppressed:
+            listed = self._suppressed(self.spark).select("mailbox", F.lit(True).alias("listed")).distinct()
+            mails = join_summary(mails.withColumn("mailbox", mailbox(F.col("recipient"))), listed, ["mailbox"], "left")
+            reason = reason.when(F.col("listed"), "suppressed")
+        return mails.withColumn("reason", reason)
+
 
 class OncePerPairNotifier(Service):
     """Queues a mail only the first time that a recipient is owed one about a pair of offers."""

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from swapmeet import cli
+from swapmeet.operators.records import decode_rows
 from swapmeet.plans import mail, services, store, topics
 from swapmeet.plans.catalog import jobs
+from swapmeet.schemas import PLAIN_MATCH
 from swapmeet.sources.archive import Archive
 from swapmeet.sources.dataset import tables_in
 from swapmeet.sources.topics import FolderTopic
@@ -62,6 +64,15 @@ def test_the_chain_archives_what_the_matcher_finds(spark, swapmeet, data_sets, t
     assert_as_defined(services.match_offer_stream, archived, data_sets["crowded"])
 
 
+def test_the_sql_service_publishes_the_standard_match(spark, swapmeet, data_sets, tmp_path):
+    swapmeet(
+        "serve sql --source {offer_topic} --offers {stored_offers} --users {stored_users} --sink {out}/matches"
+        " --checkpoint {out}/progress --drain"
+    )
+    published = decode_rows(FolderTopic(str(tmp_path / "matches")).read(spark), PLAIN_MATCH)
+    assert_as_defined(services.match_offer_stream_plain, published.select(*PLAIN_MATCH.names), data_sets["crowded"])
+
+
 def test_single_services_can_be_linked_by_a_topic(spark, swapmeet, tmp_path):
     swapmeet(
         "serve enricher --source {offer_topic} --users {stored_users} --sink {out}/offers --checkpoint {out}/1 --drain"

@@ -17,7 +17,7 @@ from swapmeet.operators.matching import (
     suiting_kinds,
 )
 from swapmeet.operators.pattern_join import possibly_accepted
-from swapmeet.operators.probes import ProbeChooser, with_text_grams
+from swapmeet.operators.probes import count_grams, with_probes, with_text_grams
 from tests.random_patterns import random_pattern, random_text
 
 OFFER = "id long, user long, give string, take string"
@@ -115,7 +115,7 @@ def test_a_small_batch_leaves_most_of_the_store_alone(spark):
 def test_a_pattern_is_looked_up_by_its_rarest_words(spark):
     take = F.concat(F.substring(brand(F.col("id")), 1, 8), F.lit(".*kaleidoscope"))
     kinds = OfferIndex.of(spark.range(2000).select(F.lit("old kaleidoscope").alias("give"), take.alias("take"))).kinds
-    probes = ProbeChooser(kinds).with_probes(kinds)
+    probes = with_probes(kinds, count_grams(kinds))
     assert with_text_grams(probes).where(F.col("gram") == F.col("probe")).count() == 0
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from swapmeet.plans import services
+from swapmeet.plans import mail, services
 from swapmeet.schemas import OFFER, only
 from swapmeet.sources.archive import Archive
 from swapmeet.sources.dataset import Dataset
@@ -161,6 +161,15 @@ def test_the_notifier_words_both_mails_and_rejects_those_without_an_address(spar
     assert sorted(notifier.rejects.read().select("side", "recipient").collect()) == [("db", None), ("stream", None)]
 
 
+def test_the_notifier_stops_writing_to_dead_mailboxes(spark, data, add, output):
+    refusals = [(attempt, 0, attempt, "db", " Bo@example.test", at(attempt), False, 550) for attempt in range(2)]
+    dead = mail.suppress_dead_mailboxes(spark, add(mail_attempts=refusals))
+    add(match_topic=topic_rows(payload(**ANNOUNCEMENT)))
+    notifier = Notifier(spark, output)
+    assert notifier.drain(data.match_topic, lambda _: dead).select("recipient").collect() == [("ann@example.test",)]
+    assert notifier.rejects.read().select("recipient", "reason").collect() == [("bo@example.test", "suppressed")]
+
+
 def test_the_enricher_sees_contacts_that_are_added_between_batches(spark, data, add, output):
     folder = add(offer_topic=topic_rows(offer("early", 3, None, None), first_offset=1))
     services.enrich_offer_stream(spark, folder, output)
