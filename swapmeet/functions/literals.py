@@ -49,7 +49,8 @@ _REMOVE_ONE_LEVEL = [
 _TO_FLAT_GROUPS = [
     (r"\(\?<?[=!]", "(|"),  # a look-around consumes nothing
     (r"\(\?(?:[a-zA-Z-]*+:|<\w++>|>)", "("),  # named, atomic and non-capturing groups
-    (rf"{_QUANTIFIER}++", "?"),
+    (rf"{_QUANTIFIER}++", "?"),  # a group with a repeat count may not occur at all
+    _forget_all_if(r"\(\?"),  # a group that begins with a repeat count
     *_REMOVE_ONE_LEVEL * 3,
     _forget_all_if(_NOT_FLAT),
 ]

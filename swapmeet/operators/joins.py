@@ -38,5 +38,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(renamed, same_keys, how).drop(*[f"_summary_{key}" for key in keys])
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For exploded rows that are about to be joined, whose size Spark takes to be that before the explode."""
+    return rows.hint("merge")
+
+
 def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import is_found
-from swapmeet.operators.joins import sieve
+from swapmeet.operators.joins import never_broadcast, sieve
 from swapmeet.operators.probes import count_grams, is_worded, required_grams, with_probes, with_text_grams
 from swapmeet.workspace import materialize, materialize_measured, side_by_side
 
@@ -80,7 +80,7 @@ def possibly_accepted(
 
 def _through_probes(takes: DataFrame, take_count: int, gives: DataFrame) -> DataFrame:
     probes = with_probes(takes, count_grams(takes)).select("take_id", F.col("probe").alias("gram"))
-    found = sieve(with_text_grams(gives), probes, ["gram"], take_count)
+    found = sieve(with_text_grams(gives), probes, ["gram"], take_count).select("give_id", "gram").distinct()
     candidates = found.join(probes, "gram").select("take_id", "give_id").distinct()
     # The gives are joined last, so that a long text is never shuffled once per candidate.
     return candidates.join(takes, "take_id").join(gives, "give_id").where(is_found(F.col("take"), F.col("give")))
@@ -98,4 +98,4 @@ def _lane_by_lane(takes: DataFrame, gives: DataFrame) -> DataFrame:
     lanes = _LANES_PER_CORE * gives.sparkSession.sparkContext.defaultParallelism
     in_one_lane = gives.withColumn("lane", F.pmod(F.hash("give_id"), F.lit(lanes))).repartition(lanes, "lane")
     in_all_lanes = takes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return in_one_lane.join(in_all_lanes.hint("merge"), "lane").where(is_found(F.col("take"), F.col("give")))
+    return in_one_lane.join(never_broadcast(in_all_lanes), "lane").where(is_found(F.col("take"), F.col("give")))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.operators.joins import join_summary
+from swapmeet.operators.joins import join_summary, never_broadcast
 from swapmeet.workspace import materialize
 
 FEW_PERIODS = 64
@@ -50,9 +50,9 @@ def greatest_at(
     )
 
     time = F.unix_micros("ts")
-    probes = at_levels(points.select(*keys, "ts")).withColumn("block", F.when(uncut, 0).otherwise(_block_of(time)))
+    lookups = at_levels(points.select(*keys, "ts")).withColumn("block", F.when(uncut, 0).otherwise(_block_of(time)))
     inside = ~uncut | ((F.col("span.start") <= time) & (time < F.col("span.end")))
-    met = join_summary(probes, per_block, [*keys, "level", "block"]).where(inside)
+    met = join_summary(never_broadcast(lookups), per_block, [*keys, "level", "block"]).where(inside)
     return met.groupBy(*keys, "ts").agg(F.max(value).alias(value))
 
 

@@ -8,7 +8,7 @@ and it appears in the other text at most two places away.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.operators.joins import sieve
+from swapmeet.operators.joins import never_broadcast, sieve
 
 MAX_EDITS = 2
 _LONGEST_SHORT_TEXT = 32
@@ -36,7 +36,8 @@ def nearest_spellings(misspelt: DataFrame, known: DataFrame) -> DataFrame:
     best = sieve(offered, wanted, ["signature"]).groupBy("signature", "rivals").agg(F.min(preference).alias("best"))
 
     distance = F.levenshtein(text, F.col("best.suggestion"), MAX_EDITS).alias("distance")
-    in_reach = wanted.join(best, "signature").select("text", distance, "best.*").where(F.col("distance") >= 0)
+    candidates = never_broadcast(wanted).join(best, "signature")
+    in_reach = candidates.select("text", distance, "best.*").where(F.col("distance") >= 0)
     nearest = in_reach.groupBy("text").agg(F.min(F.struct("distance", "rarity", "suggestion")).alias("nearest"))
     return nearest.select("text", "nearest.suggestion", "nearest.distance")
 

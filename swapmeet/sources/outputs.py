@@ -42,7 +42,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
 
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new folder, and only then make it the one at ``path``."""
-    staging = _staging_folder(posixpath.dirname(path))
+    staging = _staging_folder(_parent(path))
     write(staging)
     _put_in_place(spark, staging, path)
 
@@ -180,12 +180,16 @@ class MergeTable:
         return f"{self.path}/batches-{span.start}-{span.stop - 1}"
 
 
+def _parent(path: str) -> str:
+    return posixpath.dirname(path.rstrip("/")) or "."
+
+
 def _staging_folder(parent: str) -> str:
     return f"{parent}/_staging-{uuid.uuid4().hex}"
 
 
 def _write_new(rows: DataFrame, path: str) -> None:
-    spark, staging = rows.sparkSession, _staging_folder(posixpath.dirname(path))
+    spark, staging = rows.sparkSession, _staging_folder(_parent(path))
     target = Location(spark, path)
     if target.exists():
         raise FileExistsError(path)
@@ -194,7 +198,7 @@ def _write_new(rows: DataFrame, path: str) -> None:
 
 
 def _put_in_place(spark: SparkSession, staged: str, path: str) -> None:
-    parent, name = posixpath.split(path)
+    parent, name = _parent(path), posixpath.basename(path.rstrip("/"))
     target = Location(spark, path)
     if target.exists():
         Location(spark, f"{parent}/_replaced").make_folder()

@@ -1,6 +1,7 @@
+import inspect
 import os
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+import tempfile
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from swapmeet.sources.dataset import TABLE_SCHEMAS
 from tests.tables import add_rows, crowded_tables
 
 _CASES_AT_ONCE = 4
+_outcomes: dict[pytest.Item, Future] = {}
 
 
 @pytest.fixture(scope="session")
@@ -44,24 +46,24 @@ def data_sets(data_root, tmp_path_factory) -> dict[str, str]:
     return samples | {name: add_rows(tmp_path_factory.mktemp(name), **tables) for name, tables in built.items()}
 
 
-@pytest.fixture(scope="session")
-def finished_cases() -> dict:
-    return {}
-
-
-@pytest.fixture
-def concurrently(request, finished_cases) -> Callable[[Callable], None]:
-    """Runs a parametrized test's check for all of its selected cases in a few threads.
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all selected cases of a test marked ``concurrent`` in a few threads, when the first one is called.
 
     On small tables a job spends most of its time planning on one core, so this shortens the suite
-    severalfold. The check takes the test's parameters by name, and each case still passes or fails alone.
+    severalfold. The cases share the first one's fixtures, and each still passes or fails alone.
     """
-
-    def run(check: Callable) -> None:
-        if request.node not in finished_cases:
-            cases = [case for case in request.session.items if case.function is request.function]
-            with ThreadPoolExecutor(_CASES_AT_ONCE) as threads:
-                finished_cases.update({case: threads.submit(check, **case.callspec.params) for case in cases})
-        finished_cases[request.node].result()
-
-    return run
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if pyfuncitem not in _outcomes:
+        cases = [case for case in pyfuncitem.session.items if case.function is pyfuncitem.function]
+        with ThreadPoolExecutor(_CASES_AT_ONCE) as threads:
+            _outcomes.update({case: threads.submit(_call, case, pyfuncitem.funcargs) for case in cases})
+    _outcomes[pyfuncitem].result()
+    return True
+
+
+def _call(case: pytest.Function, fixtures: dict) -> None:
+    values = fixtures | case.callspec.params
+    if "tmp_path" in values:
+        values["tmp_path"] = Path(tempfile.mkdtemp(dir=values["tmp_path"]))
+    case.function(**{name: values[name] for name in inspect.signature(case.function).parameters})

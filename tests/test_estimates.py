@@ -21,6 +21,7 @@ def exact(sql, folder):
     return list(bag(run_sql(with_common_relations(sql), folder)).elements())
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", DATA_SETS)
 def test_active_traders(spark, data_sets, name):
     announcements, traders = Counter(), defaultdict(set)
@@ -34,6 +35,7 @@ def test_active_traders(spark, data_sets, name):
         assert (of_day, of_week) == pytest.approx((len(traders[day]), len(week)), rel=0.05, abs=2)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", DATA_SETS)
 def test_mail_delay_quantiles(spark, data_sets, name):
     sql = """
@@ -48,6 +50,7 @@ def test_mail_delay_quantiles(spark, data_sets, name):
             assert estimate in delays[day][max(floor((share - 0.005) * size) - 1, 0) : ceil((share + 0.005) * size) + 1]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", DATA_SETS)
 def test_frequent_takes(spark, data_sets, name):
     counts = dict(exact("SELECT take, count(*) FROM offer_rows WHERE take IS NOT NULL GROUP BY 1", data_sets[name]))

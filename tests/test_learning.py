@@ -64,6 +64,7 @@ def test_match_chance_without_any_match_to_learn_from(spark, data_sets, tmp_path
     assert {row[1:] for row in rows} == {(0, 0.0)}
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", ["sf0.01", "crowded", "empty"])
 def test_recommendations_are_complete_and_beat_popularity(spark, data_sets, tmp_path, name):
     used = defaultdict(set)
@@ -93,6 +94,7 @@ def word_set(text):
     return frozenset(re.findall(r"(?:[^\W\d_]|[0-9])+", text.lower()))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", ["sf0.01", "crowded", "empty"])
 def test_categories_gather_similar_goods(spark, data_sets, name):
     rows = learning.cluster_gives(spark, data_sets[name]).collect()

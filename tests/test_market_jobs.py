@@ -12,8 +12,12 @@ from tests.brute_force import edit_distance, first_come_first_served, strong_gro
 from tests.compare import bag
 from tests.tables import add_rows, read_rows
 
+DATA_SETS = ["sf0.001", "crowded", "empty"]
+
 
 class SmallMarket:
+    """The stored offers of a data set in plain Python, with every take tried on every give."""
+
     def __init__(self, folder: str):
         self.folder = folder
         rows = [row for row in read_rows(folder, "stored_offers") if (row[2] or 0) > 0]
@@ -35,25 +39,29 @@ class SmallMarket:
         return {a: {b for b in self.wants[a] & offers if self.user[a] != self.user[b]} for a in offers}
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "crowded", "empty"])
-def small(request, data_sets):
-    return SmallMarket(data_sets[request.param])
-
-
-def test_swap_ring_groups(spark, small):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", DATA_SETS)
+def test_swap_ring_groups(spark, data_sets, name):
+    small = SmallMarket(data_sets[name])
     groups = strong_groups((a, b) for a in small.wants for b in small.wants[a])
     expected = Counter((offer, min(group), len(group)) for group in groups for offer in group)
     assert bag(market.swap_ring_groups(spark, small.folder)) == expected
 
 
-def test_allocate_single_partner(spark, small):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", DATA_SETS)
+def test_allocate_single_partner(spark, data_sets, name):
+    small = SmallMarket(data_sets[name])
     wants = small.wants_from_others(set(small.user))
     chosen = first_come_first_served((a, b) for a in wants for b in wants[a] if a < b and a in wants[b])
     expected = Counter((a, b, small.user[a], small.user[b]) for a, b in chosen)
     assert bag(market.allocate_single_partner(spark, small.folder)) == expected
 
 
-def test_clear_swap_rings_is_valid_and_leaves_no_ring(spark, small):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", DATA_SETS)
+def test_clear_swap_rings_is_valid_and_leaves_no_ring(spark, data_sets, name):
+    small = SmallMarket(data_sets[name])
     rows = market.clear_swap_rings(spark, small.folder).collect()
     assert sorted((row.doc_id, row.user_id) for row in rows) == sorted(small.user.items())
     source = {row.doc_id: row.receives_from for row in rows if row.receives_from is not None}
@@ -70,7 +78,10 @@ def test_clear_swap_rings_is_valid_and_leaves_no_ring(spark, small):
     assert not any(a in wants[b] or any(a in wants[c] for c in wants[b]) for a in wants for b in wants[a])
 
 
-def test_trade_chain_hops(spark, small):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", DATA_SETS)
+def test_trade_chain_hops(spark, data_sets, name):
+    small = SmallMarket(data_sets[name])
     reached = {good: (0, None) for good in sorted(small.goods, key=lambda good: (-small.goods[good], good))[:1]}
     frontier, swaps = set(reached), 0
     while frontier:
@@ -89,7 +100,10 @@ def test_trade_chain_from_a_good_that_nobody_offers(spark, tmp_path):
     assert bag(market.trade_chain_hops(spark, folder, start="my <0>")) == Counter(expected)
 
 
-def test_rank_goods_by_desire(spark, small):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", DATA_SETS)
+def test_rank_goods_by_desire(spark, data_sets, name):
+    small = SmallMarket(data_sets[name])
     score = {good: 1 / len(small.goods) for good in small.goods}
     for _ in range(20):
         received = defaultdict(float)
@@ -109,7 +123,11 @@ def test_ranks_are_the_same_when_the_channels_are_too_many_to_broadcast(spark, d
     assert dict(market.rank_goods_by_desire(spark, data_sets["crowded"], steps=3).collect()) == pytest.approx(broadcast)
 
 
-def test_suggest_take_corrections(spark, small):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", DATA_SETS)
+def test_suggest_take_corrections(spark, data_sets, name):
+    small = SmallMarket(data_sets[name])
+
     def is_plain(take):
         return take and all(character.isalpha() or character in "0123456789 " for character in take)
 

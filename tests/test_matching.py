@@ -51,34 +51,31 @@ def brand(number):
     return F.md5(number.cast("string"))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_bucket_kinds", [0, 3, 256])
-def test_a_staple_that_many_different_takes_accept(spark, concurrently, max_bucket_kinds):
+def test_a_staple_that_many_different_takes_accept(spark, max_bucket_kinds):
     offers = market_with_a_staple(700)
     rows = spark.createDataFrame(offers, OFFER)
-
-    @concurrently
-    def check(max_bucket_kinds):
-        pairing = Pairing(max_bucket_kinds=max_bucket_kinds)
-        suiting = [(a[0], b[0]) for a in offers for b in offers if suit(a, b)]
-        assert ids(match_offers(rows, rows, pairing)) == suiting
-        assert ids(match_within(rows, "id", pairing)) == [(a, b) for a, b in suiting if a < b]
-        kinds = suiting_kinds(*index_both(rows, rows, pairing)).collect()
-        assert sum(a.copies * b.copies for a, b in kinds) == len(suiting)
+    pairing = Pairing(max_bucket_kinds=max_bucket_kinds)
+    suiting = [(a[0], b[0]) for a in offers for b in offers if suit(a, b)]
+    assert ids(match_offers(rows, rows, pairing)) == suiting
+    assert ids(match_within(rows, "id", pairing)) == [(a, b) for a, b in suiting if a < b]
+    kinds = suiting_kinds(*index_both(rows, rows, pairing)).collect()
+    assert sum(a.copies * b.copies for a, b in kinds) == len(suiting)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_bucket_kinds", [2, 256])
-def test_random_patterns_lose_no_match(spark, concurrently, max_bucket_kinds):
-    @concurrently
-    def check(max_bucket_kinds):
-        chance = random.Random(max_bucket_kinds)
-        texts = sorted({random_text(chance) for _ in range(60)})
-        offers = [(number, 1, chance.choice(texts), random_pattern(chance)) for number in range(2500)]
-        rows = spark.createDataFrame(offers, OFFER)
-        tried = rows.select("id", "take", F.explode(F.lit(texts)).alias("text"))
-        wants = set(map(tuple, tried.where(accepts(F.col("take"), F.col("text"))).select("id", "text").collect()))
-        suiting = [(a[0], b[0]) for a in offers for b in offers if (a[0], b[2]) in wants and (b[0], a[2]) in wants]
-        assert len(suiting) > 10_000
-        assert ids(match_offers(rows, rows, Pairing(max_bucket_kinds=max_bucket_kinds))) == suiting
+def test_random_patterns_lose_no_match(spark, max_bucket_kinds):
+    chance = random.Random(max_bucket_kinds)
+    texts = sorted({random_text(chance) for _ in range(60)})
+    offers = [(number, 1, chance.choice(texts), random_pattern(chance)) for number in range(2500)]
+    rows = spark.createDataFrame(offers, OFFER)
+    tried = rows.select("id", "take", F.explode(F.lit(texts)).alias("text"))
+    wants = set(map(tuple, tried.where(accepts(F.col("take"), F.col("text"))).select("id", "text").collect()))
+    suiting = [(a[0], b[0]) for a in offers for b in offers if (a[0], b[2]) in wants and (b[0], a[2]) in wants]
+    assert len(suiting) > 10_000
+    assert ids(match_offers(rows, rows, Pairing(max_bucket_kinds=max_bucket_kinds))) == suiting
 
 
 def test_a_pairing_keeps_only_offers_that_agree_or_differ(spark):
@@ -91,18 +88,17 @@ def test_a_pairing_keeps_only_offers_that_agree_or_differ(spark):
     ]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "takes",
     [["item7x", "item1.x|voucher"], [r"[1-3]\d", "item7x"], [rf"\d{{{n}}}|item7x" for n in range(1, 70)], ["("]],
     ids=["worded", "wordless", "many wordless", "invalid"],
 )
-def test_a_small_batch_finds_all_of_its_matches(spark, concurrently, takes):
-    @concurrently
-    def check(takes):
-        stored = market_with_a_staple(1500)
-        batch = [(number, 1, "item12x", take) for number, take in enumerate(takes)]
-        found = match_batch(spark.createDataFrame(batch, OFFER), len(batch), spark.createDataFrame(stored, OFFER))
-        assert ids(found) == [(a[0], b[0]) for a in batch for b in stored if a[3] != "(" and suit(a, b)]
+def test_a_small_batch_finds_all_of_its_matches(spark, takes):
+    stored = market_with_a_staple(1500)
+    batch = [(number, 1, "item12x", take) for number, take in enumerate(takes)]
+    found = match_batch(spark.createDataFrame(batch, OFFER), len(batch), spark.createDataFrame(stored, OFFER))
+    assert ids(found) == [(a[0], b[0]) for a in batch for b in stored if a[3] != "(" and suit(a, b)]
 
 
 def test_a_small_batch_leaves_most_of_the_store_alone(spark):

@@ -23,11 +23,6 @@ from tests.compare import bag
 from tests.tables import at
 
 
-@pytest.fixture
-def chance():
-    return random.Random(5)
-
-
 def groups_of(labelled) -> set[frozenset]:
     groups = defaultdict(set)
     for node, component in labelled.collect():
@@ -53,7 +48,8 @@ def test_sieve_keeps_every_wanted_row_and_few_others(spark):
     assert kept.count() < 1010
 
 
-def test_running_aggregates_cross_blocks(spark, chance):
+def test_running_aggregates_cross_blocks(spark):
+    chance = random.Random(5)
     rows = [(chance.choice("aaab"), place, chance.randrange(-50, 50)) for place in chance.sample(range(-300, 300), 200)]
     table, value = spark.createDataFrame(rows, "key string, place long, value long"), F.col("value")
     along = ["key"], floor_div(F.col("place"), 16), ["place"]
@@ -73,8 +69,10 @@ def test_positions_are_consecutive_across_partitions(spark):
     assert numbered.select((F.col("id") + F.col("position"))).distinct().collect() == [(300_000,)]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("links_per_task", [40, 10_000])
-def test_connected_components(spark, chance, links_per_task):
+def test_connected_components(spark, links_per_task):
+    chance = random.Random(5)
     nodes = chance.sample(range(-(10**12), 10**12), 900)
     chain, star, loose = nodes[:400], nodes[400:600], nodes[600:]
     links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star]]
@@ -84,8 +82,10 @@ def test_connected_components(spark, chance, links_per_task):
     assert all(component < node for node, component in found.collect())
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_part_rows", [3, 10_000])
-def test_strong_components(spark, chance, max_part_rows):
+def test_strong_components(spark, max_part_rows):
+    chance = random.Random(5)
     ring = [(node, (node + 1) % 200) for node in range(200)]
     ladder = [arrow for n in range(200, 230, 2) for arrow in [(n, n + 1), (n + 1, n), (n, n + 2)]]
     arrows = [*ring, (0, 200), *ladder, *[tuple(chance.choices(range(230, 300), k=2)) for _ in range(110)]]
@@ -93,9 +93,11 @@ def test_strong_components(spark, chance, max_part_rows):
     assert groups_of(found) == strong_groups(arrows)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_part_rows", [4, 10_000])
 @pytest.mark.parametrize("members", [["a", "b"], ["a", "b", "c"]])
-def test_choose_disjoint(spark, chance, members, max_part_rows):
+def test_choose_disjoint(spark, members, max_part_rows):
+    chance = random.Random(5)
     chain = [tuple(range(start, start + len(members))) for start in range(100, 115)]
     candidates = chain + chance.sample(list(combinations(range(50), len(members))), 90)
     rows = spark.createDataFrame(candidates, members)
@@ -103,8 +105,11 @@ def test_choose_disjoint(spark, chance, members, max_part_rows):
     assert sorted(chosen.collect()) == first_come_first_served(candidates)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_part_rows", [60, 10_000])
-def test_allocate_partners(spark, chance, max_part_rows):
+def test_allocate_partners(spark, max_part_rows):
+    chance = random.Random(5)
+
     def text():
         return "".join(chance.sample(["saw ", "axe ", "pot ", "pan "], chance.choice([1, 1, 2])))
 
@@ -124,8 +129,10 @@ def test_allocation_does_not_list_the_pairs_between_copies(spark):
     assert bag(chosen.select(F.col("b_doc_id") - F.col("a_doc_id"))) == {(50_000,): 50_000, (1,): 10_000}
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_fold", [20, 10_000])
-def test_spaced_times(spark, chance, max_fold):
+def test_spaced_times(spark, max_fold):
+    chance = random.Random(5)
     events = [(chance.choice(["hot"] * 30 + ["a", "b"]), at(5 * chance.randrange(500))) for _ in range(400)]
     expected = set()
     for key in ("hot", "a", "b"):
@@ -136,8 +143,11 @@ def test_spaced_times(spark, chance, max_fold):
     assert bag(found) == Counter(expected)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("few_periods", [0, 20, 10_000])
-def test_greatest_at(spark, chance, few_periods):
+def test_greatest_at(spark, few_periods):
+    chance = random.Random(5)
+
     def key():
         return chance.choice(["hot"] * 12 + ["a", "b"])
 
@@ -160,7 +170,9 @@ def test_greatest_at(spark, chance, few_periods):
     assert bag(found) == Counter((*point, max(values)) for point, values in held.items() if values)
 
 
-def test_nearest_spellings_of_short_and_long_texts(spark, chance):
+def test_nearest_spellings_of_short_and_long_texts(spark):
+    chance = random.Random(5)
+
     def edited(text):
         for _ in range(chance.randint(1, 3)):
             place = chance.randint(0, len(text))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from swapmeet.functions.literals import fold_case, outlines
+from swapmeet.functions.literals import fold_case, outlines, pieces
 from swapmeet.functions.patterns import accepts, is_invalid, is_valid
 from swapmeet.operators.pattern_join import pair_terms
 from tests.random_patterns import random_pattern, random_text
@@ -29,6 +29,7 @@ def assert_same_pairs(takes, gives, **options):
     return found.count()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("seed", [1, 2])
 def test_random_patterns_lose_no_pair(spark, seed):
     chance = random.Random(seed)
@@ -37,6 +38,19 @@ def test_random_patterns_lose_no_pair(spark, seed):
     assert assert_same_pairs(terms(spark, "take", patterns), terms(spark, "give", texts)) > 100_000
 
 
+def test_every_accepted_text_holds_all_pieces_of_some_outline(spark):
+    chance = random.Random(3)
+    takes = terms(spark, "take", [random_pattern(chance) for _ in range(30_000)]).where(is_valid(F.col("take")))
+    texts = F.lit([random_text(chance) for _ in range(250)])
+    tried = takes.withColumn("outlines", outlines(F.col("take"))).checkpoint().withColumn("give", F.explode(texts))
+
+    def is_in_give(outline):
+        return F.forall(pieces(outline, 1), lambda piece: fold_case(F.col("give")).contains(piece.cast("string")))
+
+    assert tried.where(F.rlike("give", "take") & ~F.exists("outlines", is_in_give)).take(5) == []
+
+
+@pytest.mark.concurrent
 @pytest.mark.parametrize("max_constant_patterns", [0, 64])
 def test_patterns_without_words(spark, max_constant_patterns):
     takes = terms(spark, "take", [rf"\d{{{digits}}}" for digits in range(1, 6)] + ["", "^$", "saw"])
@@ -71,6 +85,7 @@ def test_everyday_patterns_keep_their_words(spark):
         r"saw|\d": [["SAW"], []],
         r"saw\b{g}s": [["SAW", "S"]],
         "(?x) s a w": [[]],
+        "(?!axe)(?!{2}saw)": [[]],
     }
     rows = terms(spark, "take", expected).select("take", outlines(F.col("take"))).collect()
     assert {take: [[piece for piece in one.split(".") if piece] for one in found] for take, found in rows} == expected

@@ -8,19 +8,9 @@ from tests.compare import assert_as_defined
 DEFINED_JOBS = [job for job in jobs().values() if sql_definition(job)]
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("data_set", ["sf0.01", "crowded", "empty"])
 @pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_the_sample_tables(spark, data_sets, concurrently, job):
-    folder = data_sets["sf0.01"]
-    concurrently(lambda job: assert_as_defined(job, job(spark, folder), folder))
-
-
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_crowded_tables(spark, data_sets, concurrently, job):
-    folder = data_sets["crowded"]
-    concurrently(lambda job: assert_as_defined(job, job(spark, folder), folder))
-
-
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_empty_tables(spark, data_sets, concurrently, job):
-    folder = data_sets["empty"]
-    concurrently(lambda job: assert_as_defined(job, job(spark, folder), folder))
+def test_job_returns_what_its_sql_defines(spark, data_sets, data_set, job):
+    folder = data_sets[data_set]
+    assert_as_defined(job, job(spark, folder), folder)
