@@ -10,8 +10,8 @@ given and wanted by a fixed share of all offers. So both ways are required at on
 4. An equi-join on the bucket gives the candidates, and their real patterns decide.
 5. Only the kinds that do match are joined back to their offers.
 
-Step 4 pairs a bucket's kinds only if one side has few of them. A bucket that is crowded on both
-sides is first split by pattern into buckets that hold nothing but matches.
+Before step 4, the buckets that are crowded on both sides are measured. Unless their pairs are few
+for the size of the input, they are split by pattern into buckets that hold nothing but matches.
 """
 
 from collections.abc import Callable
@@ -165,7 +165,8 @@ def suiting_kinds_within(index: OfferIndex) -> DataFrame:
     placed = with_probes(found, gram_counts, pairing.same).withColumn("side", F.explode(sides))
     candidates = _candidates(placed, _on_sides(kinds, kinds), pairing)
     unordered = candidates.select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id"))
-    return _checked(unordered, index, index)
+    # Two kinds that share an id would still come in both orders.
+    return _checked(unordered, index, index).where(F.col("a") <= F.col("b"))
 
 
 def _with_grams(kinds: DataFrame, pairing: Pairing) -> DataFrame:
@@ -207,7 +208,7 @@ def _split_by_pattern(members: DataFrame, kinds: DataFrame, pairing: Pairing) ->
     A give is tried once with each distinct take in its bucket, however many kinds have that take.
     """
     texts = kinds.where(F.col("required").isNotNull()).select("id", "side", "give", "take")
-    crowd = materialize(members.distinct().join(texts, ["id", "side"]))
+    crowd = materialize(materialize(members.distinct()).join(texts, ["id", "side"]))
     opposite_takes = crowd.select("bucket", _opposite_side(), F.col("take").alias("opposite_take")).distinct()
     return materialize(
         crowd.join(opposite_takes, ["bucket", "side"])
@@ -219,8 +220,8 @@ def _split_by_pattern(members: DataFrame, kinds: DataFrame, pairing: Pairing) ->
 
 def _checked(candidates: DataFrame, first: OfferIndex, second: OfferIndex) -> DataFrame:
     """The candidates that fulfil the pairing and whose real texts suit each other."""
-    pairs, pairing = candidates.distinct(), first.pairing
-    for side, index in (("a", first), ("b", second)):
+    pairs, pairing = materialize(candidates.distinct()), first.pairing
+    for side, index in _in_join_order(first, second):
         valid_kinds = index.kinds.where(F.col("required").isNotNull())
         kind = F.struct("id", *pairing.kind_columns, "copies").alias(side)
         pairs = pairs.join(valid_kinds.select(F.col("id").alias(f"{side}_id"), kind), f"{side}_id")
@@ -237,7 +238,7 @@ def _checked(candidates: DataFrame, first: OfferIndex, second: OfferIndex) -> Da
 def _offers_of(kind_pairs: DataFrame, first: OfferIndex, second: OfferIndex) -> DataFrame:
     """Spell out pairs of kinds as pairs of offers. The id leads the join keys because it is quick to sort."""
     pairs, columns = kind_pairs.toDF("a_kind", "b_kind"), first.pairing.kind_columns
-    for side, index in (("a", first), ("b", second)):
+    for side, index in _in_join_order(first, second):
         offers = index.offers.select(F.xxhash64(*columns).alias(f"{side}_id"), F.struct("*").alias(side))
         kind, offer = F.col(f"{side}_kind"), F.col(side)
         is_copy = [kind["id"] == F.col(f"{side}_id"), *[kind[name] == offer[name] for name in columns]]
@@ -245,6 +246,11 @@ def _offers_of(kind_pairs: DataFrame, first: OfferIndex, second: OfferIndex) ->
     return pairs.select("a", "b")
 
 
+def _in_join_order(first: OfferIndex, second: OfferIndex) -> list[tuple[str, OfferIndex]]:
+    """The larger side first. Spark then still knows the size of the stored pairs, and spares it a shuffle if it can."""
+    return sorted([("a", first), ("b", second)], key=lambda side: -side[1].kind_count)
+
+
 def _on_sides(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.withColumn("side", F.lit(_A)).union(second.withColumn("side", F.lit(_B)))
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.operators.joins import sieve
-from swapmeet.workspace import materialize
+from swapmeet.workspace import materialize, materialize_counted
 
+_ROUTE = ["has", "wants"]
 _FIELDS = ("doc_id", "user_id")
 _TURNS = ("abc", "bca", "cab")
 
@@ -21,12 +22,15 @@ def three_way_rings(routes: DataFrame) -> DataFrame:
     Each ring is listed once, turned so that ``a`` has the smallest ``doc_id``.
     """
     routes = materialize(routes)
+    walks, walk_count = materialize_counted(_closed_walks(materialize(routes.select(*_ROUTE).distinct())))
+    steps = [F.struct(F.col(has).alias("has"), F.col(wants).alias("wants")) for has, wants in ("xy", "yz", "zx")]
+    routes = materialize(sieve(routes, walks.select(F.inline(F.array(*steps))), _ROUTE, len(steps) * walk_count))
+
     lowest = F.least("a_doc_id", "b_doc_id", "c_doc_id")
     # A walk that stays in one channel looks the same after a turn, so it finds its rings three times.
     first_finding = (F.col("x") != F.col("z")) | (F.col("a_doc_id") == lowest)
     rings = (
-        _closed_walks(routes.select("has", "wants").distinct())
-        .join(_seat(routes, "a", "x", "y"), ["x", "y"])
+        walks.join(_seat(routes, "a", "x", "y"), ["x", "y"])
         .join(_seat(routes, "b", "y", "z"), ["y", "z"])
         .where(F.col("a_user_id") != F.col("b_user_id"))
         .join(_seat(routes, "c", "z", "x"), ["z", "x"])

@@ -52,10 +52,7 @@ def predict_offer_match(
     if not training_size:
         raise ValueError(f"there are no offers before {train_until} to learn from")
 
-    regression = LogisticRegression(
-        family="binomial", standardization=False, regParam=_PENALTY_EXAMPLES / training_size, maxIter=_MAX_ITERATIONS
-    )
-    replace_folder(spark, f"{output}/model", regression.fit(_with_features(examples.where(for_training))).save)
+    replace_folder(spark, f"{output}/model", _trained(examples.where(for_training), training_size).save)
     held_out = _scored(examples.where(~for_training), f"{output}/model").select("offer_guid", "label", "probability")
     report_quality("match chance", _quality(held_out), output)
     return held_out
@@ -105,6 +102,19 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES).transform(examples)
 
 
+def _trained(examples: DataFrame, example_count: int) -> LogisticRegressionModel:
+    """Examples with the same traits and label become one weighted row, so the iterations pass over few rows."""
+    weighted = materialize(examples.groupBy(*_TRAITS, "label").agg(F.count("*").alias("weight")))
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        standardization=False,
+        regParam=_PENALTY_EXAMPLES / example_count,
+        maxIter=_MAX_ITERATIONS,
+    )
+    return regression.fit(_with_features(weighted))
+
+
 def _scored(examples: DataFrame, model_path: str) -> DataFrame:
     # A model fresh from training still holds its session, which cannot be sent to the executors.
     model = LogisticRegressionModel.load(model_path)
