@@ -1,68 +1,50 @@
 """Connected components in a number of passes that grows with the logarithm of the graph's size.
 
-The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Between them each task merges the links that it holds, as a combiner
-would, which removes most links before they are shuffled again.
+A pass is the small-star and the large-star step of Kiveris et al., "Connected Components in MapReduce
+and Beyond" (2014). Small-star is a merge of the links that a task holds, before and after a shuffle
+by node, so a node with very many links reaches the shuffle with few. Large-star is a join that can be split.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.operators.joins import join_summary
-from swapmeet.workspace import materialize, materialize_counted
+from swapmeet.workspace import materialize
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_MERGE = 500_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERGE) -> DataFrame:
     """``node, component`` for the undirected links ``a, b``; a component is named by its least node.
 
     That least node has no row of its own: a node without a row is its own component.
+    ``links_per_merge`` bounds the memory of a task and does not affect the result.
     """
-    downwards = links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
+    forest = links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").cast("long").alias("node"), F.least("a", "b").cast("long").alias("parent")
     )
-    forest, size = materialize_counted(downwards.distinct())
     while True:
-        tasks = size // links_per_task + 1
-        forest = materialize(_merge_locally(forest, tasks))
-        if tasks == 1 or _is_flat(forest):
+        forest = materialize(_small_star(forest, links_per_merge))
+        if _is_flat(forest):
             return forest.withColumnRenamed("parent", "component")
-        forest, size = materialize_counted(_large_star(forest))
-        forest = _small_star(forest)
-
-
-def _least_parents(forest: DataFrame) -> DataFrame:
-    return forest.groupBy("node").agg(F.min("parent").alias("least"))
+        forest = _large_star(forest)
 
 
 def _large_star(forest: DataFrame) -> DataFrame:
     """Link every node to its parent's least parent."""
-    above = join_summary(forest, _least_parents(forest).withColumnRenamed("node", "parent"), ["parent"], "left")
-    return above.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
-
-
-def _small_star(forest: DataFrame) -> DataFrame:
-    """Link every node and all of its parents to the least of those parents."""
-    beside = join_summary(forest, _least_parents(forest), ["node"])
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return beside.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
-
-
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every node has one parent at most, and no parent has a parent."""
-    roles = forest.select("node", F.lit(1).alias("parents")).union(forest.select("parent", F.lit(0)))
-    per_node = roles.groupBy("node").agg(F.sum("parents").alias("parents"), F.count("*").alias("links"))
-    return per_node.where((F.col("parents") > 0) & (F.col("links") > 1)).isEmpty()
+    least = forest.groupBy("node").agg(F.min("parent").alias("least")).withColumnRenamed("node", "parent")
+    return join_summary(forest, least, ["parent"], "left").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _merge_locally(forest: DataFrame, tasks: int) -> DataFrame:
-    """Deal the links out evenly, and replace each share by links to the least node that it connects."""
+def _small_star(forest: DataFrame, links_per_merge: int) -> DataFrame:
+    """Link every node and all of its parents to the least node that their task knows them to reach."""
 
-    def flatten(share: pd.DataFrame) -> pd.DataFrame:
-        nodes, positions = np.unique(np.concatenate([share["node"], share["parent"]]), return_inverse=True)
+    def flatten(links: pd.DataFrame) -> pd.DataFrame:
+        nodes, positions = np.unique(np.concatenate([links["node"], links["parent"]]), return_inverse=True)
         ends, root = positions.reshape(2, -1), np.arange(len(nodes))
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -72,5 +54,24 @@ def _merge_locally(forest: DataFrame, tasks: int) -> DataFrame:
             ends = ends[:, ends[0] != ends[1]]
         return pd.DataFrame({"node": nodes, "parent": nodes[root]})[nodes != nodes[root]]
 
-    dealt = forest.withColumn("share", F.pmod(F.xxhash64("node", "parent"), F.lit(tasks)))
-    return dealt.groupBy("share").applyInPandas(flatten, "node long, parent long")
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if len(batch) and sum(map(len, held)) >= links_per_merge:
+                merged = flatten(pd.concat(held))
+                may_go_on = merged["node"] == batch["node"].iloc[-1]
+                yield merged[~may_go_on]
+                held = [merged[may_go_on]]
+        if held:
+            yield flatten(pd.concat(held))
+
+    combined = forest.mapInPandas(merge, "node long, parent long")
+    return combined.repartition("node").sortWithinPartitions("node").mapInPandas(merge, combined.schema)
+
+
+def _is_flat(forest: DataFrame) -> bool:
+    """Whether every node has one parent at most, and no parent has a parent."""
+    roles = forest.select("node", F.lit(1).alias("parents")).union(forest.select("parent", F.lit(0)))
+    per_node = roles.groupBy("node").agg(F.sum("parents").alias("parents"), F.count("*").alias("links"))
+    return per_node.where((F.col("parents") > 0) & (F.col("links") > 1)).isEmpty()

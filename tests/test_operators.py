@@ -70,14 +70,14 @@ def test_positions_are_consecutive_across_partitions(spark):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("links_per_task", [40, 10_000])
-def test_connected_components(spark, links_per_task):
+@pytest.mark.parametrize("links_per_merge", [40, 10_000])
+def test_connected_components(spark, links_per_merge):
     chance = random.Random(5)
     nodes = chance.sample(range(-(10**12), 10**12), 900)
     chain, star, loose = nodes[:400], nodes[400:600], nodes[600:]
     links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star]]
     links += [chance.choices(loose, k=2) for _ in range(150)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_merge)
     assert groups_of(found) == strong_groups([*links, *map(reversed, links)])
     assert all(component < node for node, component in found.collect())
 
