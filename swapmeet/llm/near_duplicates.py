@@ -48,9 +48,9 @@ class Similarity:
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, class_id`` for every id: the least id that a chain of near duplicates leads to.
 
-    Shingles are runs of lower-cased words, weighted by their counts. A text of fewer words is one shingle,
-    so all null and blank texts form one class. Rows without an id get no row. Of rows that share an id,
-    the text with the least hash stands for it. Other columns are ignored.
+    Shingles are runs of lower-cased words, weighted by the logarithm of their counts. A text of fewer words is
+    one shingle, so all null and blank texts form one class. Rows without an id get no row. Of rows that share
+    an id, the text with the least hash stands for it. Other columns are ignored.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("node"), "text")
     sketched = derive(texts, partial(_sketch, similarity), "digest binary, buckets array<long>")

@@ -14,14 +14,18 @@ from swapmeet.llm.arrays import GOLDEN_RATIO, as_text, bounds_of, hash_strings,
 
 
 class Bag(NamedTuple):
-    """The distinct shingle hashes of a text in ascending order, and how often each occurs."""
+    """The distinct shingle hashes of a text in ascending order, and their weights."""
 
     shingles: np.ndarray
     weights: np.ndarray
 
 
 def shingle_bags(texts: pa.Array, width: int) -> list[Bag]:
-    """The runs of ``width`` lower-cased words of each text. A shorter text is padded to one shingle."""
+    """The runs of ``width`` lower-cased words of each text. A shorter text is padded to one shingle.
+
+    A shingle weighs ``1 + floor(log2(count))``. With plain counts, one phrase that is repeated a few hundred
+    times would outweigh all other words, and make unrelated texts that both have it look alike.
+    """
     words = words_of(texts)
     counts = np.bincount(words.owner, minlength=len(texts))
     padded_counts = np.maximum(counts, width)
@@ -30,7 +34,8 @@ def shingle_bags(texts: pa.Array, width: int) -> list[Bag]:
     padded[places] = hash_strings(pc.utf8_lower(as_text(words.vocabulary)))[words.codes]
     _, shingles = hash_windows(padded, np.repeat(np.arange(len(texts)), padded_counts), width)
     per_text = np.split(mix(shingles), np.cumsum(padded_counts - width + 1)[:-1])
-    return [Bag(*np.unique(own, return_counts=True)) for own in per_text]
+    counted = (np.unique(own, return_counts=True) for own in per_text)
+    return [Bag(distinct, 1 + np.log2(times).astype(np.int32)) for distinct, times in counted]
 
 
 def signatures(bags: list[Bag], size: int) -> np.ndarray:

@@ -7,16 +7,17 @@ import pyarrow as pa
 import pytest
 
 from swapmeet.llm import near_duplicates
+from swapmeet.llm.arrays import mix
 from swapmeet.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from swapmeet.llm.probminhash import Bag, probability_jaccard, shingle_bags, signatures
-from swapmeet.llm.arrays import mix
 from tests.compare import bag
 from tests.llm.corpus import ODD_TEXTS, ascii_split, made_up_words, table
 
 
 def shingles(text: str | None) -> Counter:
     words = ascii_split((text or "").lower())
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    return Counter({shingle: count.bit_length() for shingle, count in counts.items()})
 
 
 def by_definition(x: Counter, y: Counter) -> float:
@@ -49,6 +50,12 @@ def test_the_exact_similarity_follows_its_definition():
         assert probability_jaccard(x, y) == pytest.approx(by_definition(shingles(first), shingles(second)))
 
 
+def test_a_much_repeated_phrase_does_not_make_unrelated_texts_alike():
+    rng = random.Random(1)
+    texts = [" ".join(made_up_words(rng, 50)) + " buy now" * 1000 for _ in range(2)]
+    assert probability_jaccard(*shingle_bags(pa.array(texts), 5)) < 0.3
+
+
 @pytest.mark.parametrize("size", [2, 30, 50_000])
 def test_signatures_agree_as_often_as_weighted_bags_are_similar(size):
     rng, hashes = np.random.default_rng(size), np.sort(mix(np.arange(1, size + 1)))
