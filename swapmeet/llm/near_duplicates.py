@@ -1,12 +1,13 @@
 """Classes of near-duplicate documents, by ProbMinHash signatures, banding and exact verification.
 
-The classes are those that verifying every pair in every bucket would give, but few pairs are verified:
+No link between two texts of a bucket is lost, but the pairs of a bucket are never listed:
 
 1. Texts with equal shingles become one node.
 2. Every node of a bucket is compared with the bucket's first node. That settles most buckets.
-3. In buckets that still hold several classes, further nodes become pivots, pass by pass, until no pair of
-   different classes is left. Pairs within a class are skipped, and so are those that ``_with_strangeness``
-   proves too far apart, such as the many documents that merely share a passage.
+3. Where several classes remain, ``_with_strangeness`` proves most nodes too far from all others, such as
+   the many documents that merely share a passage. A very large bucket also tries its most typical node.
+4. The nodes that are still outside their bucket's largest class are held against the rest of it, block by
+   block inside tasks. Only this step can cost more than linear time: outsiders times the bucket's size.
 """
 
 from dataclasses import dataclass
@@ -20,14 +21,11 @@ from pyspark.sql import functions as F
 
 from swapmeet.llm.arrays import bounds_of, lists_of
 from swapmeet.llm.frames import derive, private_name
-from swapmeet.llm.probminhash import band_keys, probability_jaccard, shingle_bags, signatures
+from swapmeet.llm.probminhash import band_keys, probability_jaccard, shingle_bags, signatures, spanning_links
 from swapmeet.operators.graph.components import connected_components
 from swapmeet.operators.joins import join_summary, never_broadcast, sieve
 from swapmeet.workspace import materialize, materialize_counted, materialize_measured
 
-# How fast a bucket's nodes become pivots. These affect the number of passes, not the classes.
-_SMALL_BUCKET = 32
-_PIVOT_GROWTH = 16
 _ROUNDING = 1e-9
 
 
@@ -39,6 +37,8 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     rows_per_band: int = 6
+    # About how many shingles a task compares with as many others at once. It bounds memory.
+    block_shingles: int = 500_000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows_per_band) < 1:
@@ -83,65 +83,80 @@ def _link_originals(originals: DataFrame, texts: DataFrame, similarity: Similari
 
     texts = materialize(_texts_of(pairs, n_pairs, texts))
     classes = connected_components(_verified(pairs, texts, similarity))
-    seats = _reclassed(followers.select("bucket", "node", F.col("node").alias("class_id")), classes)
+    seats = _reclassed(followers.withColumn("class_id", F.col("node")), classes)
     mixed = seats.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed")).where("mixed")
     seats, n_seats = materialize_counted(join_summary(seats, mixed.select("bucket"), ["bucket"], "semi"))
     return _settle(_with_strangeness(seats, texts, similarity), classes, texts, similarity) if n_seats else classes
 
 
 def _settle(seats: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Merge classes until no bucket holds an untried pair that could join two of them."""
-    slack, quota = 1 / similarity.threshold - 1 + _ROUNDING, 0
-    while True:
-        seats, waiting = materialize_measured(
-            _with_pivots(seats, slack, quota), F.count_if(F.col("outsider") & ~F.col("pivot"))
-        )
-        links, n_links = materialize_counted(_verified(_pivot_pairs(seats, slack), texts, similarity))
-        seats = seats.where(~F.col("pivot")).drop("outsider", "pivot")
-        if n_links:
-            merged = connected_components(links.select("class_a", "class_b").toDF("a", "b"))
-            classes = materialize(_reclassed(classes.toDF("node", "class_id"), merged).toDF(*merged.columns).union(merged))
-            seats = _reclassed(seats, merged)
-        if not waiting:
-            return classes
-        quota = max(quota, 1) * _PIVOT_GROWTH
-
-
-def _with_pivots(seats: DataFrame, slack: float, quota: int) -> DataFrame:
-    """The seats that can still gain a link, and which of them are compared with their whole bucket now.
-
-    Every open pair has an ``outsider``, which is not of the bucket's largest class. The pivots are the
-    least strange node and about ``quota`` outsiders, or all outsiders of a small bucket.
-    """
+    """Merge the classes that any two seats of a bucket link."""
+    outsiders = F.coalesce(F.max("outside_weight"), F.lit(0))
+    seats, most_outside = materialize_measured(_contested(seats, similarity), outsiders)
+    if most_outside > similarity.block_shingles:
+        crowded = seats.where(F.col("outside_weight") > similarity.block_shingles)
+        pairs = crowded.where(F.col("class_id") != F.col("centre.class_id")).select("centre.node", "node")
+        links = _verified(pairs.toDF("a", "b").distinct(), texts, similarity)
+        classes = connected_components(links.union(classes))
+        seats, most_outside = materialize_measured(_contested(_reclassed(seats, classes), similarity), outsiders)
+    if not most_outside:
+        return classes
+    merged = connected_components(materialize(_links_of_outsiders(seats, texts, similarity)))
+    return merged.union(_reclassed(classes.toDF("node", "class_id"), merged))
+
+
+def _contested(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats that can still gain a link. Every such link has an ``outsider`` of the bucket's largest class."""
+    seats = seats.drop("outsider", "outside_weight", "centre")
     per_class = seats.groupBy("bucket", "class_id").agg(
-        F.count("*").alias("size"), F.min(F.struct("strangeness", "node")).alias("centre")
+        F.sum("weight").alias("weight"), F.min(F.struct("strangeness", "node", "class_id")).alias("centre")
     )
     buckets = per_class.groupBy("bucket").agg(
-        F.sum("size").alias("size"), F.max(F.struct("size", "class_id")).alias("major"), F.min("centre").alias("centre")
+        (F.sum("weight") - F.max("weight")).alias("outside_weight"),
+        F.max(F.struct("weight", "class_id")).class_id.alias("largest"),
+        F.min("centre").alias("centre"),
     )
-    outsiders = F.col("size") - F.col("major.size")
-    contested = join_summary(seats, buckets.where(outsiders > 0), ["bucket"])
-    outsider = F.col("class_id") != F.col("major.class_id")
-    drawn = (F.hash("node") / 2.0**32 + 0.5) * outsiders < quota
-    pivot = (F.col("node") == F.col("centre.node")) | (outsider & (drawn | (F.col("size") <= _SMALL_BUCKET)))
-    return contested.where(F.col("strangeness") + F.col("centre.strangeness") <= slack).select(
-        *seats.columns, outsider.alias("outsider"), pivot.alias("pivot")
+    at_best = 1 / (1 + F.col("strangeness") + F.col("centre.strangeness"))
+    return (
+        join_summary(seats, buckets.where("outside_weight > 0"), ["bucket"])
+        .where(at_best >= similarity.threshold - _ROUNDING)
+        .withColumn("outsider", F.col("class_id") != F.col("largest"))
+        .drop("largest")
     )
 
 
-def _pivot_pairs(seats: DataFrame, slack: float) -> DataFrame:
-    pairs = seats.where("pivot").alias("a").join(seats.alias("b"), "bucket")
-    open_pairs = pairs.where(
-        (F.col("a.class_id") != F.col("b.class_id"))
-        & (F.col("a.strangeness") + F.col("b.strangeness") <= slack)
-        & (~F.col("b.pivot") | (F.col("a.node") < F.col("b.node")))
+def _links_of_outsiders(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a, b`` between classes, from a grid whose rows are blocks of outsiders and columns blocks of nodes.
+
+    The buckets of one first node hold much the same nodes, so they share a grid.
+    """
+    nodes = seats.groupBy("first", "node", "class_id", "weight").agg(F.max("outsider").alias("outsider"))
+    grids = nodes.groupBy("first").agg(
+        F.ceil(F.sum(F.when(F.col("outsider"), F.col("weight"))) / similarity.block_shingles).alias("rows"),
+        F.ceil(F.sum("weight") / similarity.block_shingles).alias("columns"),
     )
-    ends = open_pairs.select("a.node", "b.node", "a.class_id", "b.class_id")
-    return ends.toDF("a", "b", "class_a", "class_b").distinct()
+    row, column = (F.pmod(F.xxhash64("node"), F.col(blocks)) for blocks in ("rows", "columns"))
+    in_column = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda any_row: F.array(any_row, column))
+    in_row = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda any_column: F.array(row, any_column))
+    cells = F.when(F.col("outsider"), F.array_union(in_column, in_row)).otherwise(in_column)
+    placed = (
+        join_summary(nodes, grids.where("rows > 0"), ["first"])
+        .join(texts, "node")
+        .withColumn("cell", F.explode(cells))
+        .select("first", "cell", "class_id", "text", (F.col("outsider") & (F.col("cell")[0] == row)).alias("seeks"))
+    )
+
+    def link(cell: pa.Table) -> pa.Table:
+        bags = shingle_bags(cell["text"].combine_chunks(), similarity.shingle_words)
+        seekers = np.flatnonzero(cell["seeks"].to_numpy())
+        links = spanning_links(bags, cell["class_id"].to_numpy(), seekers, similarity.threshold - _ROUNDING)
+        return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    return placed.groupBy("first", "cell").applyInArrow(link, "a long, b long")
 
 
 def _with_strangeness(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each node's weight of shingles that no other class has, divided by the weight of its other shingles.
+    """Add each node's ``weight`` and ``strangeness``: the weight that no other class has, divided by the rest.
 
     Nodes of different classes with strangeness ``s`` and ``t`` have a similarity of ``1 / (1 + s + t)`` at most.
     A node that shares no shingle with another class can gain no link, and loses its seats.
@@ -154,8 +169,8 @@ def _with_strangeness(seats: DataFrame, texts: DataFrame, similarity: Similarity
     )
     spread = entries.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("shared"))
     common = join_summary(entries, spread.where("shared").select("shingle"), ["shingle"], "semi")
-    strangeness = common.groupBy("node").agg((F.max("total") / F.sum("weight") - 1).alias("strangeness"))
-    return seats.join(strangeness, "node")
+    strangeness = (F.max("total") / F.sum("weight") - 1).alias("strangeness")
+    return seats.join(common.groupBy("node").agg(strangeness, F.max("total").alias("weight")), "node")
 
 
 def _texts_of(pairs: DataFrame, n_pairs: int, texts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ See Moulton and Jiang, "Maximally Consistent Sampling and the Jaccard Index of P
 Distributions" (2018), and Ertl, "ProbMinHash" (2020).
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -89,3 +90,25 @@ def probability_jaccard(first: Bag, second: Bag) -> float:
     x_from_here = first.weights.sum() - np.cumsum(x) + x
     y_before = second.weights.sum() - y.sum() + np.cumsum(y) - y
     return float(np.sum(1 / (x_from_here / x + y_before / y)))
+
+
+def spanning_links(
+    bags: list[Bag], classes: np.ndarray, seekers: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Just enough pairs of classes to connect each seeker with all bags that are similar to it.
+
+    If two bags have the shares ``p`` and ``q`` of their weights in common shingles, their similarity is at most
+    ``1 / (1/p + 1/q - 1)``, and just that where no shingle repeats. Only the bags that reach it are verified.
+    """
+    bounds, classes = bounds_of([len(bag.shingles) for bag in bags]), classes.copy()
+    distinct, codes = np.unique(np.concatenate([bag.shingles for bag in bags]), return_inverse=True)
+    shares = np.concatenate([bag.weights / bag.weights.sum() for bag in bags])
+    for seeker in seekers:
+        own, entries = np.zeros(len(distinct)), slice(*bounds[seeker : seeker + 2])
+        own[codes[entries]] = shares[entries]
+        met = own[codes]
+        p, q = np.add.reduceat(met, bounds[:-1]), np.add.reduceat(shares * (met > 0), bounds[:-1])
+        for other in np.flatnonzero((p > 0) & (p * q >= threshold * (p + q - p * q)) & (classes != classes[seeker])):
+            if classes[other] != classes[seeker] and probability_jaccard(bags[seeker], bags[other]) >= threshold:
+                yield classes[seeker], classes[other]
+                classes[classes == classes[other]] = classes[seeker]

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -80,7 +81,7 @@ def test_links_are_found_in_a_crowded_bucket_whose_texts_have_nothing_of_their_o
     rng = random.Random(3)
     passage, parts = made_up_words(rng, 60), [made_up_words(rng, 12) for _ in range(7)]
     texts = [" ".join(passage + sum(rng.sample(parts, 4), [])) for _ in range(130)]
-    found = near_duplicate_classes(table(spark, enumerate(texts)), Similarity(bands=12, rows_per_band=1))
+    found = near_duplicate_classes(table(spark, enumerate(texts)), Similarity(block_shingles=500))
     assert dict(found.collect()) == classes_of_all_pairs(texts)
 
 
@@ -89,13 +90,13 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypat
     base, passage, compared = made_up_words(rng, 200), made_up_words(rng, 80), []
     texts = [edited(rng, base, 1) for _ in range(1500)] + [" ".join(base)] * 1500
     texts += [" ".join(passage + made_up_words(rng, 20)) for _ in range(1500)]
-    verify = near_duplicates._verified
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return verify(pairs, *rest)
+    def counting(step, rows, *rest):
+        compared.append(rows.count())
+        return step(rows, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    for name in ("_verified", "_links_of_outsiders"):
+        monkeypatch.setattr(near_duplicates, name, partial(counting, getattr(near_duplicates, name)))
     classes = dict(near_duplicate_classes(table(spark, enumerate(texts))).collect())
     assert classes == {doc: 0 if doc < 3000 else doc for doc in range(4500)}
     assert sum(compared) < 5 * len(texts)
