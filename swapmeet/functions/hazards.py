@@ -7,57 +7,81 @@ tried out. This is a screen and not a proof: it knows the common hazards and err
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swapmeet.functions.patterns import is_literal
-from swapmeet.functions.text import rewritten
+from swapmeet.functions.syntax import is_literal
+from swapmeet.functions.text import Rewrite, rewritten
 
+# A repeated choice of plain words of which none begins another, so that a text can be read in only one way.
+_CLEAR_CHOICE = (
+    r"(?iu)\((?:\?:)?+(?=[\p{L}\p{N} ,|-]++\)[*+{])"
+    r"(?![^()]*?(?<=[(|:])([^()|]++)[^()]*?\|\1)(?![^()]*?(?<=[(|:])([^()|]+)[^()]*?\|\2[|)])[^()]++\)"
+)
 # A pattern's shape has "a" for a given letter or digit, "-" for a given separator, "w" for a choice
 # of letters or digits, "." for a wider choice, "*" for a long repeat, and groups and bars as they are.
-_SHAPE_REWRITES = [
-    (r"(?s)\\Q.*?(?:\\E|\z)|\\[^\p{Alnum}]|\\[shtnr]", "-"),
+_TO_LONG_REPEATS = [
+    (r"(?s)\\Q.*?(?:\\E|\z)|\\[^\p{Alnum}]|\\[shtnr]|~", "-"),
     (r"\\[bBAzZG]|(?<!\[)\^|\(\?[a-zA-Z-]*+\)", ""),
     (r"\(\?(?:[a-zA-Z-]*+:|<?[=!]|<\w++>|>)", "("),
     (r"\[(?:[\p{L}\d]-[\p{L}\d]|[\p{L}\d_]|\\[wd])++\]|\\d", r"\\w"),
     (r"\[\^?+\]?+[^\]]*+\]|\\[pP]\{[^}]*+\}|\\[^w]", "."),
     (r"(?:[*+]|\{\d++,\}|\{(?:\d++,)?(?:\d\d++|(?<=\)\{|\)\{\d,)[4-9])\})[?+]?", "*"),
-    (r"[^\p{L}\p{N})*}](?:\?|\{0,\d\})", "."),  # an optional separator may not be there to separate
+]
+_IGNORING_SHORT_REPEATS = [(r"[^\p{L}\p{N})*}](?:\?|\{0,\d\})", ".")]  # an optional separator may not separate
+_MARKING_SHORT_REPEATS = [(r"(?:\{\d++,\d++\}|(?<!\})\?)[?+]?", "~")]
+_TO_SHAPE = [
     (r"\{[\d,]++\}|\?", ""),
     (r"(?<!\\)[\p{L}\p{N}_]", "a"),
     (r"\\w", "w"),
-    (r"[^aw.*()|]", "-"),
-    (r"\((?:-++[aw]++\*[aw]*+|[aw]++\*[aw]*+-++)\)\*", ".*"),  # a separator keeps the repetitions apart
+    (r"[^aw.*~()|]", "-"),
+    (r"\((?:-++[aw]++[*~][aw]*+|[aw]++[*~][aw]*+-++)\)\*", ".*"),  # a separator keeps the repetitions apart
 ]
+# Java remembers where a greedy, unbounded, outermost group has failed, which tames it. These forms defeat that.
+_UNTAMED = r"(?s)\)\{|\)[*+]\?|\\[1-9k]|\)[*+].*\)[*+?]"
 # From some place in a group to the end of that group, or of one around it, which is repeated.
 _TO_END_OF_REPEATED_GROUP = r"(?:(?:[^()]|\((?:[^()]|\([^()]*+\))*+\))*+\)){1,4}\*"
 # In a repetitive text, fixed text is taken to recur once in 8 places per character, but at least once in 64.
 _CHARACTER_CHOICES = 8
 _WIDEST_SPACING = 64
 _MOST_STEPS = 1e30
+_HOURS_OF_STEPS = 1e13
 
 
 def hazard(pattern: Column) -> Column:
     """The name of a construct in a valid pattern that is dangerous on texts of ordinary length, or null.
 
-    ``nested_repeat``, as in ``(a+)+``, can split a text in exponentially many ways. So can a
-    ``repeated_choice`` such as ``(a|aa)+``, which also overflows the stack on a long text.
+    ``nested_repeat``, as in ``(a+)+`` or ``(.{1,3}){1,50}``, can split a text in exponentially many ways. So can
+    a ``repeated_choice`` such as ``(a|aa)+``, though not one of distinct words such as ``(saw|axe)+``.
     ``many_options`` doubles the work with each ``a?``. On a ``grapheme_boundary`` the matcher can crash.
     """
-    shape = _shape(pattern)
+
+    def of_shape(shape: Column) -> Column:
+        nested, choice = (shape.rlike(mark + _TO_END_OF_REPEATED_GROUP) for mark in ("[*~]", r"\|"))
+        return F.when(nested, "nested_repeat").when(choice, "repeated_choice")
+
+    shape = _shape(F.regexp_replace(pattern, _CLEAR_CHOICE, "(.)"), _MARKING_SHORT_REPEATS)
     return (
         F.when(is_literal(pattern), None)
-        .when(shape.rlike(rf"\*{_TO_END_OF_REPEATED_GROUP}"), "nested_repeat")
-        .when(shape.rlike(rf"\|{_TO_END_OF_REPEATED_GROUP}"), "repeated_choice")
         .when(pattern.rlike(r"(?:\\?[^?]\?){20}|\?\)\{\d\d"), "many_options")
         .when(pattern.contains(r"\b{g}"), "grapheme_boundary")
+        .otherwise(F.transform(F.array(shape), of_shape)[0])
     )
 
 
-def worst_case_steps(pattern: Column, text_length: int) -> Column:
+def may_never_end(pattern: Column, text_length: Column) -> Column:
+    """Whether a search of a text of this length must not even be started. Narrower than having a ``hazard``."""
+
+    def is_untamed(name: Column) -> Column:
+        return name.isNotNull() & ((name == "many_options") | pattern.rlike(_UNTAMED))
+
+    return F.exists(F.array(hazard(pattern)), is_untamed) | (worst_case_steps(pattern, text_length) > _HOURS_OF_STEPS)
+
+
+def worst_case_steps(pattern: Column, text_length: Column | int) -> Column:
     """About how many steps the repeats of a valid pattern, one after another, can take on a repetitive text.
 
     The search may begin, and each repeat but the last may end, wherever the fixed text after that
     point occurs. The choices multiply, and the last repeat runs over the text for each of them.
     """
-    one_pass = F.lit(float(text_length))
+    one_pass = F.lit(text_length).cast("double")
 
     def places(fixed_text: Column) -> Column:
         given = F.length(F.regexp_replace(fixed_text, "[^a-]", ""))
@@ -69,9 +93,10 @@ def worst_case_steps(pattern: Column, text_length: int) -> Column:
         return F.aggregate(choices, one_pass, lambda steps, more: F.least(steps * more, F.lit(_MOST_STEPS)))
 
     # Alternatives add up rather than multiply, and so do repeats that a separator stops. A final repeat cannot fail.
-    chains = F.split(_shape(pattern), r"\*?\|(?![^()]*+\))|\*\z|(?<=[aw]\*)-\*?|(?<=a)-\*(?=[aw])")
+    shape = _shape(pattern, _IGNORING_SHORT_REPEATS)
+    chains = F.split(shape, r"\*?\|(?![^()]*+\))|\*\z|(?<=[aw]\*)-\*?|(?<=a)-\*(?=[aw])")
     return F.when(is_literal(pattern), one_pass).otherwise(F.array_max(F.transform(chains, chain_steps)))
 
 
-def _shape(pattern: Column) -> Column:
-    return rewritten(pattern, _SHAPE_REWRITES)
+def _shape(pattern: Column, short_repeats: list[Rewrite]) -> Column:
+    return rewritten(pattern, [*_TO_LONG_REPEATS, *short_repeats, *_TO_SHAPE])

@@ -13,7 +13,7 @@ which requires nothing.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swapmeet.functions.patterns import SPECIAL_CHARACTERS, is_literal
+from swapmeet.functions.syntax import SPECIAL_CHARACTERS, is_literal
 from swapmeet.functions.text import Rewrite, rewritten
 
 GAP = "."

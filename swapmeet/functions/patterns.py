@@ -3,17 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPECIAL_CHARACTERS = r"\\\[\](){}.*+?^$|"
+from swapmeet.functions.hazards import may_never_end
+from swapmeet.functions.syntax import is_literal
 
-
-def is_literal(pattern: Column) -> Column:
-    """Whether the pattern is ordinary text, without any regular-expression syntax."""
-    return ~pattern.rlike(f"[{SPECIAL_CHARACTERS}]")
+_JAVA_PATTERN = "java.util.regex.Pattern"
+# Without a repeated group, a grapheme construct or many repeats, a search neither recurses deeply nor runs away.
+_NEEDS_GUARD = r"\)[*+{]|\\[XR]|\\b\{|\A(?:[^*+?{]*+[*+?{]){5}"
 
 
 def is_valid(pattern: Column) -> Column:
     """Whether Java compiles the pattern; false for null."""
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    compiled = F.try_reflect(F.lit(_JAVA_PATTERN), F.lit("compile"), pattern)
     return F.when(pattern.isNull(), False).when(is_literal(pattern), True).otherwise(compiled.isNotNull())
 
 
@@ -22,16 +22,39 @@ def is_invalid(pattern: Column) -> Column:
     return pattern.isNotNull() & ~is_valid(pattern)
 
 
+def needs_guard(pattern: Column) -> Column:
+    """Whether the pattern may only be searched for through ``is_found``, and never by a bare ``rlike``."""
+    return pattern.rlike(_NEEDS_GUARD)
+
+
 def is_found(pattern: Column, text: Column) -> Column:
-    """Whether a pattern that is known to be valid occurs in the text. Ordinary text is not compiled."""
-    return F.when(is_literal(pattern), F.contains(text, pattern)).otherwise(F.rlike(text, pattern))
+    """Whether a pattern that is known to be valid occurs in the text. Ordinary text is not compiled.
+
+    Null where that cannot be decided safely: the search overflows Java's stack, or it might never end.
+    """
+    return (
+        F.when(is_literal(pattern), F.contains(text, pattern))
+        .when(~needs_guard(pattern), F.rlike(text, pattern))
+        .when(~may_never_end(pattern, F.length(text)), _found_unless_overflowing(pattern, text))
+    )
 
 
 def accepts(take: Column, give: Column) -> Column:
-    """Whether the take is found in the give. Nulls and invalid patterns accept nothing."""
-    return F.when(give.isNotNull() & is_valid(take), is_found(take, give)).otherwise(False)
+    """Whether the take is found in the give. Nulls, invalid patterns and undecided searches accept nothing."""
+    return F.coalesce(F.when(give.isNotNull() & is_valid(take), is_found(take, give)), F.lit(False))
 
 
 def is_found_ignoring_case(pattern: Column, text: Column) -> Column:
     """Like ``is_found``, but blind to letter case in every script."""
-    return F.rlike(text, F.concat(F.lit("(?iu)"), pattern))
+    return is_found(F.concat(F.lit("(?iu)"), pattern), text)
+
+
+def _found_unless_overflowing(pattern: Column, text: Column) -> Column:
+    """Reflection turns an error into null, but offers only a match of the whole text, so the pattern is wrapped.
+
+    An open quote must be closed first, and a line break ends any comment of the flag ``x``.
+    """
+    closed = F.concat(pattern, F.lit(r"\E"))
+    inner = F.when(pattern.contains(r"\Q") & is_valid(closed), closed).otherwise(pattern)
+    anywhere = F.concat(F.lit("(?s:.*?)(?:"), inner, F.lit("(?x)\n)(?s:.*)"))
+    return F.try_reflect(F.lit(_JAVA_PATTERN), F.lit("matches"), anywhere, text) == "true"

@@ -14,6 +14,7 @@ Before step 4, the buckets that are crowded on both sides are measured. Unless t
 for the size of the input, they are split by pattern into buckets that hold nothing but matches.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -28,6 +29,8 @@ from swapmeet.operators.pattern_join import possibly_accepted
 from swapmeet.operators.probes import count_grams, required_grams, with_probes, with_text_grams
 from swapmeet.workspace import materialize, materialize_counted, materialize_measured, side_by_side
 
+log = logging.getLogger(__name__)
+
 # A bucket is crowded if it holds more kinds than this on each side.
 MAX_BUCKET_KINDS = 256
 # Checking a pair costs about as much as passing this many rows through the splitting of crowded buckets.
@@ -50,6 +53,9 @@ class Pairing:
 
     ``accepts`` tells whether a valid take accepts a give. It may ignore case, but otherwise it must
     need the take's literal text to occur in ``searched(give)``.
+
+    A pair for which ``accepts`` is null is no match. If there are any, a warning is logged and
+    ``on_undecided`` is called with a table of the ``give, take`` of the kinds whose take is the cause.
     """
 
     same: tuple[str, ...] = ()
@@ -57,6 +63,7 @@ class Pairing:
     accepts: Callable[[Column, Column], Column] = is_found
     searched: Callable[[Column], Column] = lambda give: give
     max_bucket_kinds: int = MAX_BUCKET_KINDS
+    on_undecided: Callable[[DataFrame], None] = lambda kinds: None
 
     @property
     def kind_columns(self) -> list[str]:
@@ -212,7 +219,7 @@ def _split_by_pattern(members: DataFrame, kinds: DataFrame, pairing: Pairing) ->
     opposite_takes = crowd.select("bucket", _opposite_side(), F.col("take").alias("opposite_take")).distinct()
     return materialize(
         crowd.join(opposite_takes, ["bucket", "side"])
-        .where(pairing.accepts(F.col("opposite_take"), F.col("give")))
+        .where(_unless_false(pairing.accepts(F.col("opposite_take"), F.col("give"))))
         .select("id", "side", _bucket("take", "opposite_take"))
         .distinct()
     )
@@ -226,13 +233,20 @@ def _checked(candidates: DataFrame, first: OfferIndex, second: OfferIndex) -> Da
         kind = F.struct("id", *pairing.kind_columns, "copies").alias(side)
         pairs = pairs.join(valid_kinds.select(F.col("id").alias(f"{side}_id"), kind), f"{side}_id")
     a, b = F.col("a"), F.col("b")
-    conditions = [
-        *[a[name] == b[name] for name in pairing.same],
-        *[a[name] != b[name] for name in pairing.different],
-        pairing.accepts(a["take"], b["give"]),
-        pairing.accepts(b["take"], a["give"]),
-    ]
-    return materialize(pairs.where(reduce(and_, conditions)).select(a, b))
+    conditions = [*[a[name] == b[name] for name in pairing.same], *[a[name] != b[name] for name in pairing.different]]
+    verdicts = {"a_accepts": pairing.accepts(a["take"], b["give"]), "b_accepts": pairing.accepts(b["take"], a["give"])}
+    judged = pairs.where(reduce(and_, conditions, F.lit(True))).select(a, b).withColumns(verdicts)
+    suit = F.col("a_accepts") & F.col("b_accepts")
+    judged, undecided = materialize_measured(judged.where(_unless_false(suit)), F.count_if(suit.isNull()))
+    if undecided:
+        log.warning("%d pairs of texts were left unmatched, as their takes could not be searched for safely", undecided)
+        causes = [judged.where(F.isnull(f"{side}_accepts")).select(f"{side}.give", f"{side}.take") for side in "ab"]
+        pairing.on_undecided(reduce(DataFrame.union, causes).distinct())
+    return judged.where(suit).select(a, b)
+
+
+def _unless_false(verdict: Column) -> Column:
+    return F.coalesce(verdict, F.lit(True))
 
 
 def _offers_of(kind_pairs: DataFrame, first: OfferIndex, second: OfferIndex) -> DataFrame:

@@ -1,20 +1,29 @@
 """Which patterns accept which texts, found without trying every pattern on every text.
 
 An equi-join on the patterns' probes (see ``probes``) gives the candidates, and the real pattern
-decides each of them. Only a pattern that requires no literal text at all, such as ``.*`` or
-``\\d{4}``, has to see every distinct text.
+decides each of them. Only an alternative that requires not one literal character, such as ``.*`` or
+``\\d{4}``, has to see every distinct text, and it does so once however many patterns share it.
 """
 
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.functions.patterns import is_found
+from swapmeet.functions.patterns import is_found, needs_guard
+from swapmeet.functions.syntax import alternatives
 from swapmeet.operators.joins import never_broadcast, sieve
-from swapmeet.operators.probes import count_grams, is_worded, required_grams, with_probes, with_text_grams
+from swapmeet.operators.probes import (
+    ALL_GRAM_SIZES,
+    GRAM_SIZES,
+    count_grams,
+    is_worded,
+    required_grams,
+    with_probes,
+    with_text_grams,
+)
 from swapmeet.workspace import materialize, materialize_measured, side_by_side
 
 # Up to this many patterns without literal text become constants of the query, which Spark compiles once.
@@ -51,8 +60,10 @@ def pair_terms(takes: DataFrame, gives: DataFrame, max_constant_patterns: int =
     columns = [*takes.columns, *gives.columns]
     pairs = _through_probes(patterns.where(worded), worded_count, texts).select(*columns)
     if wordless_count:
-        try_on_all_texts = _as_constants if wordless_count <= max_constant_patterns else _lane_by_lane
-        pairs = pairs.union(try_on_all_texts(patterns.where(wordless).select(*takes.columns), texts).select(*columns))
+        rest = patterns.where(wordless).select(*takes.columns)
+        few = wordless_count <= max_constant_patterns
+        more = _as_constants(rest, texts) if few else _by_alternatives(rest, texts, max_constant_patterns)
+        pairs = pairs.union(more.select(*columns))
     return TermPairs(patterns.select(*takes.columns, worded.isNotNull().alias("valid")), texts, pairs)
 
 
@@ -65,7 +76,7 @@ def possibly_accepted(
     accepted offer is always kept. This pays when the patterns are few and the offers many.
     """
     worded = is_worded(F.col("required"))
-    wordless = patterns.where(~worded).select("take").distinct().take(MAX_CONSTANT_PATTERNS + 1)
+    wordless = _searches(patterns.where(~worded).select("take").distinct().limit(MAX_CONSTANT_PATTERNS + 1))
     if len(wordless) > MAX_CONSTANT_PATTERNS:
         return offers
 
@@ -73,24 +84,53 @@ def possibly_accepted(
     keyed = offers.withColumn("_digest", F.xxhash64("give"))
     wanted = sieve(with_text_grams(keyed, scope), probes, ["gram"], _ROOM_PER_PROBE * pattern_count).select("_digest")
     if wordless:
-        accepted = reduce(or_, [F.col("give").rlike(row["take"]) for row in wordless])
-        wanted = wanted.union(keyed.where(accepted).select("_digest"))
+        accepted_or_undecided = F.coalesce(reduce(or_, wordless.values()), F.lit(True))
+        wanted = wanted.union(keyed.where(accepted_or_undecided).select("_digest"))
     return sieve(keyed, wanted, ["_digest"]).drop("_digest")
 
 
-def _through_probes(takes: DataFrame, take_count: int, gives: DataFrame) -> DataFrame:
-    probes = with_probes(takes, count_grams(takes)).select("take_id", F.col("probe").alias("gram"))
-    found = sieve(with_text_grams(gives), probes, ["gram"], take_count).select("give_id", "gram").distinct()
-    candidates = found.join(probes, "gram").select("take_id", "give_id").distinct()
+def _through_probes(
+    takes: DataFrame, take_count: int, gives: DataFrame, sizes: tuple[int, ...] = GRAM_SIZES
+) -> DataFrame:
     # The gives are joined last, so that a long text is never shuffled once per candidate.
-    return candidates.join(takes, "take_id").join(gives, "give_id").where(is_found(F.col("take"), F.col("give")))
+    candidates = _candidates(takes, take_count, gives, sizes).join(takes, "take_id").join(gives, "give_id")
+    return candidates.where(is_found(F.col("take"), F.col("give")))
+
+
+def _candidates(takes: DataFrame, take_count: int, gives: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    probes = with_probes(takes, count_grams(takes)).select("take_id", F.col("probe").alias("gram"))
+    grams = sieve(with_text_grams(gives, sizes=sizes), probes, ["gram"], take_count)
+    return grams.select("give_id", "gram").distinct().join(probes, "gram").select("take_id", "give_id").distinct()
+
+
+def _by_alternatives(takes: DataFrame, gives: DataFrame, max_constant_patterns: int) -> DataFrame:
+    """Look up each distinct alternative alone, by grams as short as a byte, and give its texts to its patterns."""
+    uses = materialize(takes.withColumn("alternative", F.explode(alternatives(F.col("take")))))
+    distinct = uses.select(F.col("alternative").alias("take")).distinct().withColumn("take_id", F.xxhash64("take"))
+    worded = is_worded(F.col("required"))
+    parts, (worded_count, wordless_count) = materialize_measured(
+        distinct.withColumn("required", required_grams(sizes=ALL_GRAM_SIZES)),
+        F.struct(F.count_if(worded), F.count_if(~worded)),
+    )
+    found = _through_probes(parts.where(worded), worded_count, gives, ALL_GRAM_SIZES).drop("required")
+    if wordless_count:
+        try_on_all_texts = _as_constants if wordless_count <= max_constant_patterns else _lane_by_lane
+        found = found.unionByName(try_on_all_texts(parts.where(~worded).drop("required"), gives))
+    accepted = found.select(F.col("take").alias("alternative"), *gives.columns)
+    return never_broadcast(accepted).join(uses, "alternative").drop("alternative").distinct()
 
 
 def _as_constants(few_takes: DataFrame, gives: DataFrame) -> DataFrame:
     """Try a checked number of patterns on each text where it lies, without a shuffle."""
-    patterns = [row["take"] for row in few_takes.select("take").collect()]
-    accepting = F.array(*[F.when(F.col("give").rlike(pattern), pattern) for pattern in patterns])
-    return gives.withColumn("take", F.explode(accepting)).join(F.broadcast(few_takes), "take")
+    accepting = F.array(*[F.when(found, pattern) for pattern, found in _searches(few_takes).items()])
+    tried = gives.withColumn("take", accepting)
+    return tried.withColumn("take", F.explode("take")).join(F.broadcast(few_takes), "take")
+
+
+def _searches(few_takes: DataFrame) -> dict[str, Column]:
+    """For each of a checked number of valid takes, whether it is found in the ``give``."""
+    give, listed = F.col("give"), few_takes.select("take", needs_guard(F.col("take"))).collect()
+    return {take: is_found(F.lit(take), give) if guarded else give.rlike(take) for take, guarded in listed}
 
 
 def _lane_by_lane(takes: DataFrame, gives: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from swapmeet.functions.patterns import is_valid
 
 # In bytes. Each size is at most twice the one before, so two grams cover a piece of up to 48 bytes.
 GRAM_SIZES = (3, 6, 8, 12, 24)
+# Also those for patterns such as ``tv``. They add half as many grams again, so they are used only where needed.
+ALL_GRAM_SIZES = (1, 2, *GRAM_SIZES)
 _HASH_BITS = 56
 # Grams of each size are counted in 2**15 counters, which bounds the broadcast. Sharing one only blurs the choice.
 _COUNTER_BITS = 15
@@ -32,15 +34,15 @@ _GRAMS_COMPARED = 4
 
 
 @cache
-def required_grams(scope: tuple[str, ...] = ()) -> Column:
+def required_grams(scope: tuple[str, ...] = (), sizes: tuple[int, ...] = GRAM_SIZES) -> Column:
     """For each alternative of the ``take``, the grams that it requires, longest first; null if it is invalid."""
 
     def first_and_last(piece: Column) -> Column:
-        size = F.coalesce(*[F.when(F.length(piece) >= size, size) for size in reversed(GRAM_SIZES)])
+        size = F.coalesce(*[F.when(F.length(piece) >= size, size) for size in reversed(sizes)])
         return F.array(_gram(piece.substr(F.lit(1), size), size, scope), _gram(piece.substr(-size, size), size, scope))
 
     def of_alternative(outline: Column) -> Column:
-        grams = F.flatten(F.transform(pieces(outline, GRAM_SIZES[0]), first_and_last))
+        grams = F.flatten(F.transform(pieces(outline, sizes[0]), first_and_last))
         return F.sort_array(F.array_distinct(grams), asc=False)
 
     take = F.col("take")
@@ -52,13 +54,15 @@ def is_worded(required: Column) -> Column:
     return F.forall(required, lambda grams: F.size(grams) > 0)
 
 
-def with_text_grams(rows: DataFrame, scope: tuple[str, ...] = (), empty_gram: bool = False) -> DataFrame:
+def with_text_grams(
+    rows: DataFrame, scope: tuple[str, ...] = (), empty_gram: bool = False, sizes: tuple[int, ...] = GRAM_SIZES
+) -> DataFrame:
     """One row per ``gram`` of each size at each place of the whole ``give``, and optionally the empty gram."""
     text, size, start = F.col("_bytes"), F.col("_size"), F.col("_start")
     last_start = F.when(size == 0, 1).otherwise(F.length(text) - size + 1)
     return (
         rows.select("*", fold_case(F.col("give")).cast("binary").alias("_bytes"))
-        .select("*", F.explode(F.lit([0, *GRAM_SIZES] if empty_gram else [*GRAM_SIZES])).alias("_size"))
+        .select("*", F.explode(F.lit([0, *sizes] if empty_gram else [*sizes])).alias("_size"))
         .select("*", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))).alias("_start"))
         .select(*rows.columns, _gram(text.substr(start, size), size, scope).alias("gram"))
     )

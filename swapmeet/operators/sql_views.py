@@ -4,7 +4,8 @@
 * ``db_offers`` and ``db_users``: the stored documents of real users.
 * ``suiting_texts``: the combinations of ``streamGive, streamTake, dbGive, dbTake`` that match,
   through which offers are paired by equi-joins. It is computed only for a statement that names it.
-* ``accepts(take, give)``: like ``give RLIKE take``, but false for nulls and invalid patterns.
+* ``accepts(take, give)``: like ``give RLIKE take``, but false for nulls and invalid patterns. A join
+  on it is a nested loop, and unlike ``suiting_texts`` it has no guard against runaway patterns.
 """
 
 from threading import Lock
