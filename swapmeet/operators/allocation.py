@@ -2,29 +2,34 @@
 
 Offers with the same texts are one *kind* and wait in one queue. Kinds that suit each other are
 linked, and offers can only affect each other inside a connected part of that graph. Parts of a
-checked size are served inside tasks. In a larger part, all pairs of offers that are each other's
-first choice are chosen at once, which empties queues and lets the part fall apart.
+checked size are served inside tasks. In a larger part, kinds that suit the same others share a queue,
+and each pass serves the fronts of the queues, as far as no choice depends on an offer behind them.
+Where even the links are too many for a task, all pairs of offers that are each other's first choice
+are chosen at once, which empties queues and lets the part fall apart.
 """
 
 from collections import defaultdict
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from swapmeet.operators.graph.components import connected_components
 from swapmeet.operators.graph.disjoint import unrivalled
 from swapmeet.operators.graph.parts import PASSES_BETWEEN_SPLITS, split_parts
+from swapmeet.operators.joins import join_summary
 from swapmeet.operators.matching import OfferIndex, suiting_kinds_within
-from swapmeet.operators.ordered import first_rows
-from swapmeet.workspace import materialize, materialize_all
+from swapmeet.operators.ordered import first_rows, with_preceding
+from swapmeet.workspace import materialize, materialize_all, materialize_counted
 
 # The offers and links, of four numbers each, that one part may bring into a task.
 MAX_QUEUED_ROWS = 500_000
 
 _PAIR = ["a_doc_id", "b_doc_id"]
 _CHOSEN = [*_PAIR, "a_user_id", "b_user_id"]
+# The user of an offer that stands for those of many users.
+_ANYONE = -(2**63)
 
 
 def allocate_partners(offers: DataFrame, max_part_rows: int = MAX_QUEUED_ROWS) -> DataFrame:
@@ -38,16 +43,62 @@ def allocate_partners(offers: DataFrame, max_part_rows: int = MAX_QUEUED_ROWS) -
         small, large = split_parts(_as_rows_of_parts(free, links), max_part_rows)
         chosen.append(_serve_in_tasks(small))
         if large is None:
-            return materialize(reduce(DataFrame.unionByName, chosen))
+            served = reduce(DataFrame.unionByName, chosen)
+            return materialize(served.where(F.col("a_doc_id") != F.col("b_doc_id")))
+
+        large = materialize(_with_shared_queues(large))
+        link_counts = large.groupBy("part").agg(F.count_if("is_link").alias("links"))
+        dense, dense_count = materialize_counted(link_counts.where(F.col("links") > max_part_rows))
+        fronts = _fronts(materialize(large.join(dense, "part", "anti")), max_part_rows)
+        chosen.append(materialize(_serve_in_tasks(fronts.groupBy("part"))))
 
         free = large.where(~F.col("is_link")).select("kind", F.col("item").alias("doc_id"), "user_id")
+        free = _without(free, chosen[-1])
         links = large.where("is_link").select("kind", F.col("item").alias("other_kind"))
-        for _ in range(PASSES_BETWEEN_SPLITS):
+        for _ in range(PASSES_BETWEEN_SPLITS if dense_count else 0):
             candidates = materialize(_pairs_at_the_front(free, links))
-            winners = materialize(unrivalled(candidates.select(*_CHOSEN), members=_PAIR, order=_PAIR))
-            chosen.append(winners)
-            links = candidates.select("kind", "other_kind").distinct()
-            free = materialize(free.join(winners.select(F.explode(F.array(*_PAIR)).alias("doc_id")), "doc_id", "anti"))
+            chosen.append(materialize(unrivalled(candidates.select(*_CHOSEN), members=_PAIR, order=_PAIR)))
+            free, links = _without(free, chosen[-1]), candidates.select("kind", "other_kind").distinct()
+
+
+def _without(free: DataFrame, served: DataFrame) -> DataFrame:
+    return materialize(free.join(served.select(F.explode(F.array(*_PAIR)).alias("doc_id")), "doc_id", "anti"))
+
+
+def _with_shared_queues(rows: DataFrame) -> DataFrame:
+    """Rename each kind to the least one that suits exactly the same kinds."""
+    links = rows.where("is_link")
+    arrows = links.select("kind", "item").union(links.select("item", "kind")).distinct()
+    suited = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)]).alias("suited")
+    described = materialize(arrows.groupBy("kind").agg(suited))
+    queues = join_summary(described, described.groupBy("suited").agg(F.min("kind").alias("queue")), ["suited"])
+    queues = materialize(queues.select("kind", "queue"))
+
+    def renamed(table: DataFrame, column: str) -> DataFrame:
+        return table.join(queues.toDF(column, "queue"), column).withColumn(column, F.col("queue")).drop("queue")
+
+    between_queues = renamed(renamed(links, "kind"), "item").distinct()
+    return renamed(rows.where(~F.col("is_link")), "kind").unionByName(between_queues)
+
+
+def _fronts(rows: DataFrame, max_part_rows: int) -> DataFrame:
+    """All links, and about ``max_part_rows`` offers of each part from the fronts of its queues.
+
+    The offers of a queue's first user are counted apart, so that a dealer's run cannot fill its front.
+    The first offer that is left out on either count comes along, marked ``behind``, to stand for the rest.
+    """
+    offers = rows.where(~F.col("is_link"))
+    queues = offers.groupBy("part", "kind").agg(F.min_by("user_id", "item").alias("leader"), F.count("*").alias("size"))
+    in_part = Window.partitionBy("part")
+    share = (F.col("size") / F.sum("size").over(in_part) + 1 / F.count("*").over(in_part)) / 2
+    depths = materialize(queues.select("kind", "leader", F.ceil(share * max_part_rows / 2).alias("depth")))
+    led = materialize(offers.join(depths, "kind").withColumn("leads", F.col("user_id") == F.col("leader")))
+    placed = with_preceding(led, ["kind", "leads"], F.shiftright("item", 16), ["item"], place=(F.sum, F.lit(1)))
+
+    behind = F.col("place") == F.col("depth")
+    marks = {"behind": behind, "user_id": F.when(behind & ~F.col("leads"), _ANYONE).otherwise(F.col("user_id"))}
+    fronts = placed.where(F.col("place") <= F.col("depth")).withColumns(marks)
+    return fronts.select(*rows.columns).union(rows.where("is_link"))
 
 
 def _queues_and_links(offers: DataFrame) -> list[DataFrame]:
@@ -69,6 +120,7 @@ def _as_rows_of_parts(free: DataFrame, links: DataFrame) -> DataFrame:
     """Offers and links in one table, each with its ``part``. An ``item`` is a ``doc_id`` or the other kind."""
     offer_rows = free.select("kind", F.col("doc_id").alias("item"), "user_id", F.lit(False).alias("is_link"))
     rows = offer_rows.union(links.select("kind", "other_kind", F.lit(0), F.lit(True)))
+    rows = rows.withColumn("behind", F.lit(False))
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "kind")
     return rows.join(components, "kind", "left").select(*rows.columns, F.coalesce("component", "kind").alias("part"))
 
@@ -89,7 +141,10 @@ def _pairs_at_the_front(free: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _serve_in_tasks(parts: GroupedData) -> DataFrame:
-    """The helpers are local, so that they are sent to the executors with the task."""
+    """Serve offers until one that is ``behind`` would choose or be chosen. One that finds nobody pairs with itself.
+
+    The helpers are local, so that they are sent to the executors with the task.
+    """
 
     class Queue:
         """The offers of one kind in order. Both searches only ever move forwards."""
@@ -119,17 +174,18 @@ def _serve_in_tasks(parts: GroupedData) -> DataFrame:
         for doc_id, user, kind in offers:
             queues[kind].offers.append((doc_id, user))
 
-        taken, pairs = set(), []
+        behind, taken, pairs = set(rows.loc[rows["behind"], "item"]), set(), []
         for doc_id, user, kind in offers:
             if doc_id in taken:
                 continue
             taken.add(doc_id)
             suiting[kind] = [queue for queue in suiting[kind] if queue.first < len(queue.offers)]
             choices = [choice for queue in suiting[kind] if (choice := queue.first_choice(user, taken))]
-            if choices:
-                partner, partner_user = min(choices)
-                taken.add(partner)
-                pairs.append((doc_id, partner, user, partner_user))
+            partner, partner_user = min(choices, default=(doc_id, user))
+            if doc_id in behind or partner in behind:
+                break
+            taken.add(partner)
+            pairs.append((doc_id, partner, user, partner_user))
         return pd.DataFrame(pairs, columns=_CHOSEN)
 
     return parts.applyInPandas(serve, ", ".join(f"{name} long" for name in _CHOSEN))

@@ -32,6 +32,7 @@ def choose_disjoint(
         chosen.append(_decide_parts(small, members, order, schema))
         if remaining is None:
             return materialize(reduce(DataFrame.unionByName, chosen))
+        remaining = remaining.drop("part")
         for _ in range(PASSES_BETWEEN_SPLITS):
             chosen.append(materialize(unrivalled(remaining, members, order)))
             remaining = materialize(_clear_of(remaining, chosen[-1], members))

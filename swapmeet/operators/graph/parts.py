@@ -29,4 +29,4 @@ def split_parts(rows: DataFrame, max_part_rows: int) -> Parts:
     )
     groups = max(totals["small"] // max_part_rows, rows.sparkSession.sparkContext.defaultParallelism)
     small = sized.where(fits).withColumn("group", F.pmod(F.xxhash64("part"), F.lit(groups))).groupBy("group")
-    return Parts(small, sized.where(~fits).drop("part", "count") if totals["large"] else None)
+    return Parts(small, sized.where(~fits).drop("count") if totals["large"] else None)

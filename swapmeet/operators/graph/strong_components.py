@@ -36,7 +36,8 @@ def strong_components(arrows: DataFrame, max_part_rows: int = MAX_PART_ROWS) ->
         unsettled = labels.where(~settled).select("node", F.xxhash64("ancestor", "descendant"))
         inside = remaining.join(unsettled.toDF("source", "part"), "source")
         inside = inside.join(unsettled.toDF("target", "part"), ["target", "part"])
-        small, remaining = split_parts(inside, max_part_rows)
+        small, large = split_parts(inside, max_part_rows)
+        remaining = None if large is None else large.drop("part")
         found.append(_finish_parts(small))
     return materialize(reduce(DataFrame.unionByName, found))
 

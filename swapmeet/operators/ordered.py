@@ -17,6 +17,7 @@ Running = tuple[Callable[[Column], Column], Column]
 
 # How two partial results of an aggregate are merged, where null stands for no rows.
 _MERGE = {F.sum: lambda near, far: F.coalesce(near + far, near, far, F.lit(0)), F.min: F.least, F.max: F.greatest}
+_PAGE = 10_000
 
 
 def with_preceding(
@@ -41,6 +42,13 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     return counted.select(*rows.columns, (F.col("_earlier") + 1).alias(name))
 
 
+def with_numbers(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to ``last``. Going page by page keeps the arrays small."""
+    pages = rows.withColumn("_page", F.explode(F.when(last > 0, F.sequence(F.lit(1), last, F.lit(_PAGE)))))
+    on_page = F.sequence("_page", F.least(last, F.col("_page") + _PAGE - 1))
+    return pages.withColumn(name, F.explode(on_page)).drop("_page")
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first rows of each key with their ``rank``. Spark applies the limit before the shuffle as well."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

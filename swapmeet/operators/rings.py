@@ -5,13 +5,22 @@ when their routes form a closed walk. Walks are found among the distinct routes,
 close are spelled out as offers.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.operators.joins import sieve
+from swapmeet.operators.graph.disjoint import choose_disjoint
+from swapmeet.operators.joins import never_broadcast, sieve
+from swapmeet.operators.ordered import first_rows, with_numbers, with_position
 from swapmeet.workspace import materialize, materialize_counted
 
 _ROUTE = ["has", "wants"]
+_WALK = ("x", "y", "z")
+_STEPS = ("xy", "yz", "zx")
+_MEMBERS = ["a_doc_id", "b_doc_id", "c_doc_id"]
 _FIELDS = ("doc_id", "user_id")
 _TURNS = ("abc", "bca", "cab")
 
@@ -21,11 +30,77 @@ def three_way_rings(routes: DataFrame) -> DataFrame:
 
     Each ring is listed once, turned so that ``a`` has the smallest ``doc_id``.
     """
+    return _rings_on(*_walks_and_their_routes(routes))
+
+
+def disjoint_rings(routes: DataFrame) -> DataFrame:
+    """The ``doc_id`` columns of rings that share no offer and leave no further one, without listing all rings.
+
+    Each pass deals the free offers of each route out to its walks, and chooses among the rings that this makes.
+    A walk has a ring exactly if it has one among three users of each of its routes, which tells when it is done.
+    """
+    walks, free = _walks_and_their_routes(routes)
+    chosen = []
+    for turn in count():
+        per_user = free.groupBy(*_ROUTE, "user_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("offers"))
+        main_users = materialize(first_rows(per_user, _ROUTE, [F.desc("offers"), F.asc("user_id")], 3, "rank"))
+        samples, open_rings = materialize_counted(_rings_on(walks, main_users, keep=_WALK))
+        if not open_rings:
+            return reduce(DataFrame.union, [rings.select(*_MEMBERS) for rings in [samples, *chosen]])
+        walks = materialize(samples.select(*_WALK).distinct())
+        rings = samples.select(*_MEMBERS).union(_dealt_rings(walks, free, main_users, turn)).distinct()
+        # Serving the rings by lot keeps chains of rivals short.
+        chosen.append(choose_disjoint(rings.withColumn("lot", F.xxhash64(*_MEMBERS)), _MEMBERS, ["lot", *_MEMBERS]))
+        taken = chosen[-1].select(F.explode(F.array(*_MEMBERS)).alias("doc_id"))
+        free = materialize(free.join(taken, "doc_id", "anti"))
+
+
+def _dealt_rings(walks: DataFrame, free: DataFrame, main_users: DataFrame, turn: int) -> DataFrame:
+    """Rings made by laying the shuffled offers of each walk's routes side by side, as far as its share of them goes.
+
+    A user with most offers of a route would spoil most such rings, so some deals leave that user out of two seats.
+    """
+    leaders = main_users.where("rank = 1").select(*_ROUTE, F.col("user_id").alias("leader"))
+    led = free.join(leaders, _ROUTE).withColumn("leads", F.col("user_id") == F.col("leader"))
+    order = [*map(F.asc, [*_ROUTE, "leads"]), F.xxhash64("doc_id", F.lit(turn))]
+    pile = materialize(with_position(led, order, "place"))
+
+    size, others = F.count("*"), F.count_if(~F.col("leads"))
+    stacks = pile.groupBy(*_ROUTE).agg(
+        F.min("place").alias("top"), size.alias("all"), F.when(2 * others < size, others).otherwise(size).alias("minor")
+    )
+    stacks = materialize(stacks.join(_routes_of(walks).groupBy(*_ROUTE).agg(F.count("*").alias("uses")), _ROUTE))
+    deals = walks.withColumn("whole", F.explode(F.lit(["abc", "a", "b", "c"])))
+    pools = {}
+    for seat, route in zip("abc", _STEPS):
+        stack = F.struct("top", "all", "minor", "uses")
+        deals = deals.join(stacks.select(*_ROUTE, stack).toDF(*route, seat), list(route))
+        pools[seat] = F.when(F.col("whole").contains(seat), F.col(f"{seat}.all")).otherwise(F.col(f"{seat}.minor"))
+
+    hand = F.ceil(F.least(*[pool / F.col(f"{seat}.uses") for seat, pool in pools.items()]))
+    dealt = with_numbers(deals, hand, "card")
+    for seat, pool in pools.items():
+        cut = F.shiftrightunsigned(F.xxhash64(*_WALK, F.lit(seat), F.lit(turn)), 2)
+        offers = pile.select("place", *_FIELDS).toDF("place", f"{seat}_doc_id", f"{seat}_user_id")
+        placed = dealt.withColumn("place", F.col(f"{seat}.top") + (cut + F.col("card")) % F.greatest(pool, F.lit(1)))
+        dealt = never_broadcast(placed).join(offers, "place")
+    users = F.array(*[f"{seat}_user_id" for seat in pools])
+    return dealt.where(F.size(F.array_distinct(users)) == len(pools)).select(*_MEMBERS)
+
+
+def _walks_and_their_routes(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
     routes = materialize(routes)
     walks, walk_count = materialize_counted(_closed_walks(materialize(routes.select(*_ROUTE).distinct())))
-    steps = [F.struct(F.col(has).alias("has"), F.col(wants).alias("wants")) for has, wants in ("xy", "yz", "zx")]
-    routes = materialize(sieve(routes, walks.select(F.inline(F.array(*steps))), _ROUTE, len(steps) * walk_count))
+    return walks, materialize(sieve(routes, _routes_of(walks), _ROUTE, len(_STEPS) * walk_count))
+
+
+def _routes_of(walks: DataFrame) -> DataFrame:
+    steps = [F.struct(F.col(has).alias("has"), F.col(wants).alias("wants")) for has, wants in _STEPS]
+    return walks.select(F.inline(F.array(*steps)))
+
 
+def _rings_on(walks: DataFrame, routes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every ring of three users along the walks, with the walks' columns in ``keep``."""
     lowest = F.least("a_doc_id", "b_doc_id", "c_doc_id")
     # A walk that stays in one channel looks the same after a turn, so it finds its rings three times.
     first_finding = (F.col("x") != F.col("z")) | (F.col("a_doc_id") == lowest)
@@ -41,7 +116,7 @@ def three_way_rings(routes: DataFrame) -> DataFrame:
         choices = [F.when(F.col(f"{turn[0]}_doc_id") == lowest, F.col(f"{turn[seat]}_{field}")) for turn in _TURNS]
         return F.coalesce(*choices).alias(f"{'abc'[seat]}_{field}")
 
-    return rings.select(*[turned(seat, field) for field in _FIELDS for seat in range(3)])
+    return rings.select(*keep, *[turned(seat, field) for field in _FIELDS for seat in range(3)])
 
 
 def _seat(routes: DataFrame, seat: str, has: str, wants: str) -> DataFrame:

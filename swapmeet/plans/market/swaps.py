@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.operators.allocation import allocate_partners
-from swapmeet.operators.graph.disjoint import choose_disjoint
 from swapmeet.operators.graph.strong_components import strong_components
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.market import Market
-from swapmeet.operators.rings import three_way_rings
+from swapmeet.operators.rings import disjoint_rings, three_way_rings
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize
 
@@ -63,10 +62,7 @@ def clear_swap_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     offers = Dataset(spark, inputs).offers.scan(spark).select("doc_id", "user_id", "give", "take")
     in_pairs = _seats(allocate_partners(offers), _PAIR)
     left_over = materialize(offers.join(in_pairs, "doc_id", "anti"))
-
-    # Serving the rings by lot keeps chains of rivals short.
-    rings = three_way_rings(Market(left_over).routes()).select(*_TRIPLE, F.xxhash64(*_TRIPLE).alias("lot"))
-    in_triples = _seats(choose_disjoint(rings, _TRIPLE, order=["lot", *_TRIPLE]), _TRIPLE)
+    in_triples = _seats(disjoint_rings(Market(left_over).routes()), _TRIPLE)
     return offers.select("doc_id", "user_id").join(in_pairs.union(in_triples), "doc_id", "left")
 
 
