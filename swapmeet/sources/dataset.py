@@ -1,13 +1,14 @@
 """The system's tables, as the jobs find them."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swapmeet import schemas
 from swapmeet.sources.archive import Archive
 from swapmeet.sources.files import spread_single_file
-from swapmeet.sources.store import Collection, collection_at
+from swapmeet.sources.store import Collection, Store, collection_at
 from swapmeet.sources.topics import Topic, topic_at
 
 # A folder that holds each table as ``NAME.parquet``, or the address of each table by its name.
@@ -45,11 +46,15 @@ class Dataset:
 
     @property
     def offers(self) -> Collection:
-        return self._collection("stored_offers")
+        return replace(self._collection("stored_offers"), needs_key=True)
 
     @property
     def users(self) -> Collection:
-        return self._collection("stored_users")
+        return replace(self._collection("stored_users"), needs_key=True)
+
+    def store(self, contacts: bool = True) -> Store:
+        """The collections as a matcher reads them, for which documents need no key."""
+        return Store(self._collection("stored_offers").scan, self._collection("stored_users").scan if contacts else None)
 
     @property
     def offer_topic(self) -> Topic:

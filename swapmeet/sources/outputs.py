@@ -8,6 +8,7 @@ Nothing that an earlier run wrote is deleted here. What is replaced moves to a h
 folder beside it, from where it can be restored, or removed by the deployment's retention policy.
 """
 
+import math
 import posixpath
 import re
 import uuid
@@ -138,12 +139,13 @@ class MergeTable:
     def next_batch_id(self) -> int:
         return max((span.stop for span in self._stored_spans()), default=0)
 
-    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Transform = lambda rows: rows, as_of: float = math.inf) -> DataFrame:
         """The table as of the last completed batch. Later batches do not change the returned rows.
 
         ``narrow`` can drop keys that the caller has no use for, before their rows are combined.
+        ``as_of`` names an earlier batch to stop at, which works while its superseded folders are kept.
         """
-        spans = self._current_spans()
+        spans = self._current_spans(as_of)
         rows = narrow(self._rows_of(spans))
         return self.combine(rows).select(*self.schema.names) if len(spans) > 1 else rows
 
@@ -163,11 +165,11 @@ class MergeTable:
         folders = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in Location(self.spark, self.path).children())
         return [range(int(folder[1]), int(folder[2]) + 1) for folder in folders if folder]
 
-    def _current_spans(self) -> list[range]:
+    def _current_spans(self, as_of: float = math.inf) -> list[range]:
         """The spans that no later one covers, newest first."""
         current: list[range] = []
         for span in sorted(self._stored_spans(), key=lambda span: -span.stop):
-            if not current or span.stop <= current[-1].start:
+            if span.stop <= (current[-1].start if current else as_of + 1):
                 current.append(span)
         return current
 

@@ -16,6 +16,7 @@ from swapmeet.workspace import materialize, side_by_side
 Scan = Callable[[SparkSession], DataFrame]
 
 _SPELLINGS = {"snake": {}, "camel": MESSAGE_SPELLING}
+_NO_KEY = "this job needs an integer key in every document: name its field in the address, as in ?key=id"
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Collection:
 
     ``format`` and ``options`` select the data source, such as ``parquet`` or ``json`` with a
     ``path``, or a document store's connector. ``spelling`` maps a column to its name in the store,
-    where the two differ.
+    where the two differ. If it ``needs_key``, using the ``doc_id`` of a document that has none is an error.
     """
 
     schema: StructType
@@ -32,12 +33,16 @@ class Collection:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     spelling: dict[str, str] = field(default_factory=dict)
+    needs_key: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every document."""
         stored = StructType([StructField(self.spelling.get(f.name, f.name), f.dataType) for f in self.schema])
         documents = spark.read.load(self.path, self.format, stored, **self.options)
-        return documents.select(*stored.names).toDF(*self.schema.names)
+        documents = documents.select(*stored.names).toDF(*self.schema.names)
+        if self.needs_key:
+            return documents.withColumn("doc_id", F.coalesce("doc_id", F.raise_error(_NO_KEY)))
+        return documents
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """The documents of real users, whose id is above zero. The filter is pushed to the source."""
@@ -48,13 +53,20 @@ def collection_at(address: str, schema: StructType) -> Collection:
     """The collection at ``PATH?option=value&...``, where a connector that needs no path can leave it out.
 
     ``format`` names the data source, Parquet by default. ``spelling=camel`` reads a store whose
-    fields are ``offerGuid`` and ``userId``. All other options go to the data source.
+    fields are ``offerGuid`` and ``userId``, and ``key`` names the integer field that serves as ``doc_id``.
+    All other options go to the data source.
     """
     path, options = split_address(address)
     spelling = options.pop("spelling", "snake")
     if spelling not in _SPELLINGS:
         raise ValueError(f"spelling must be one of {', '.join(_SPELLINGS)}, not {spelling!r}")
-    return Collection(schema, path or None, options.pop("format", "parquet"), options, _SPELLINGS[spelling])
+    names = _SPELLINGS[spelling] | ({"doc_id": options.pop("key")} if "key" in options else {})
+    return Collection(schema, path or None, options.pop("format", "parquet"), options, names)
+
+
+def pinned(documents: DataFrame) -> DataFrame:
+    """The same documents however often they are used. A listing of files is fixed; a live store is read once."""
+    return documents if documents.inputFiles() else materialize(documents)
 
 
 @dataclass(frozen=True)

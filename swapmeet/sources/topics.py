@@ -4,11 +4,11 @@ Both kinds give rows of ``msg_partition, msg_offset, ts, payload``.
 """
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol, Self
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,9 @@ class Topic(Protocol):
     def create(self, spark: SparkSession) -> Self:
         """Make sure that the topic can be read before its first message."""
 
+    def from_beginning(self) -> Self:
+        """The topic such that a new stream starts at its oldest message, unless its address says otherwise."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows that the topic holds now."""
 
@@ -60,6 +63,9 @@ class FolderTopic:
         Location(spark, self.path).make_folder()
         return self
 
+    def from_beginning(self) -> Self:
+        return self
+
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.schema(TOPIC_ROW).option("recursiveFileLookup", True).parquet(self.path)
         return spread_single_file(rows, self.path, RECORD_KEY)
@@ -98,7 +104,8 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's ``spark-sql-kafka`` package. ``options`` go to that connector.
 
     The connector has no transactions, so a batch that is interrupted while it is being published
-    is published again in full: delivery to Kafka is at least once.
+    is published again in full: delivery to Kafka is at least once. A service gives each message a key
+    that is the same on every attempt and that no other message has, so consumers can drop the repeats.
     """
 
     servers: str
@@ -110,6 +117,10 @@ class KafkaTopic:
         """Topics on a broker are set up by its operator."""
         return self
 
+    def from_beginning(self) -> Self:
+        chosen = any(name.lower().startswith("starting") for name in self.options)
+        return self if chosen else replace(self, options=self.options | {"startingOffsets": "earliest"})
+
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_topic_rows(spark.read.format(self.connector).options(**self._source_options(spark, False)).load())
 
@@ -121,6 +132,8 @@ class KafkaTopic:
         client_options = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name} | client_options
         values = messages.select(F.col("payload").cast("binary").alias("value"))
+        if producer:
+            values = values.withColumn("key", _message_key(producer, batch_id))
         values.write.format(self.connector).options(**options).mode("append").save()
 
     def _source_options(self, spark: SparkSession, fail_on_data_loss: bool) -> dict[str, str]:
@@ -154,6 +167,12 @@ def stream_parquet(
     return reader.options(**options).parquet(path)
 
 
+def _message_key(producer: str, batch_id: int) -> Column:
+    """Names a ``value`` by its batch, its digest and its number among the batch's equal values."""
+    copy = F.row_number().over(Window.partitionBy("value").orderBy("value"))
+    return F.concat_ws(":", F.lit(producer), F.lit(batch_id), F.sha2("value", 256), copy).cast("binary")
+
+
 def _as_topic_rows(kafka_rows: DataFrame) -> DataFrame:
     return kafka_rows.select(
         F.col("partition").cast("bigint").alias("msg_partition"),

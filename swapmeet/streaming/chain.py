@@ -20,7 +20,8 @@ from swapmeet.streaming.runner import RunSettings, run_until_done
 class Chain:
     """A matcher, with an archiver and a notifier that read its topic and write into its folder.
 
-    Each of the three has its own progress, so it can stop and resume alone.
+    Each of the three has its own progress, so it can stop and resume alone. A consumer that starts for the
+    first time begins with the oldest match, so it also gets what the matcher has published before it.
     """
 
     def __init__(self, offer_topic: Topic, matcher: Matcher, settings: RunSettings):
@@ -28,6 +29,7 @@ class Chain:
         self.offer_topic = offer_topic
         self.settings = settings
         self.matcher = matcher
+        self.match_topic = matcher.sink.from_beginning()
         self.archive = Archive(f"{matcher.folder}/archive")
         self.notifier = Notifier(matcher.spark, matcher.folder)
 
@@ -35,10 +37,10 @@ class Chain:
         return self.matcher.start(self.offer_topic, settings=self.settings.for_service("matcher"))
 
     def start_archiver(self) -> StreamingQuery:
-        return start_archiver(self.spark, self.matcher.sink, self.archive, self.settings.for_service("archiver"))
+        return start_archiver(self.spark, self.match_topic, self.archive, self.settings.for_service("archiver"))
 
     def start_notifier(self) -> StreamingQuery:
-        return self.notifier.start(self.matcher.sink, settings=self.settings.for_service("notifier"))
+        return self.notifier.start(self.match_topic, settings=self.settings.for_service("notifier"))
 
     def run(self) -> None:
         """Run all three until one fails or the run is interrupted; when draining, until no input is left."""

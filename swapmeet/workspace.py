@@ -98,6 +98,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time, in the caller's job group and scratch scope."""
     # A local session makes its shared folder on first use, which must not happen in two threads at once.
     shared_root(spark)
+
+    def in_session(action: Callable[[], Any]) -> Any:
+        # Spark looks up data sources that are written in Python in the thread's active session.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(act)) for act in actions]
+        inherit = inheritable_thread_target(spark)
+        running = [threads.submit(copy_context().run, inherit(in_session), action) for action in actions]
         return [action.result() for action in running]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
-from swapmeet.plans import history, services, store
+from swapmeet.plans import history, matching, services, store
 from swapmeet.schemas import STORED_OFFER
 from swapmeet.sources.dataset import Dataset
 from swapmeet.sources.store import collection_at
@@ -93,6 +93,15 @@ def test_a_store_in_the_applications_own_spelling(spark, tmp_path):
         collection_at("offers?spelling=kebab", STORED_OFFER)
 
 
+def test_a_job_that_needs_document_keys_takes_them_from_any_field_or_fails(spark, tmp_path):
+    documents = [{"id": key, "offerGuid": "g", "userId": key, "give": "saw", "take": "saw"} for key in (1, 2)]
+    (tmp_path / "offers.json").write_text("\n".join(map(json.dumps, documents)))
+    address = f"{tmp_path}/offers.json?format=json&spelling=camel"
+    assert [row[:2] for row in matching.match_whole_store(spark, {"stored_offers": f"{address}&key=id"}).collect()] == [(1, 2)]
+    with pytest.raises(Exception, match="needs an integer key"):
+        matching.match_whole_store(spark, {"stored_offers": address})
+
+
 def test_the_filter_on_users_and_the_columns_reach_the_scan(spark, data_sets):
     plan = plan_of(store.scan_offers(spark, data_sets["crowded"]).select("give"))
     assert "GreaterThan(user_id,0)" in plan and "ReadSchema: struct<user_id:bigint,give:string>" in plan
