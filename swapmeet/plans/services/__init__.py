@@ -16,6 +16,7 @@ from swapmeet.plans.services.matcher import (
     match_offer_stream_snapshot,
     match_recent_offers,
     match_stream_changing_users,
+    match_stream_from_cache,
 )
 
 __all__ = [
@@ -30,6 +31,7 @@ __all__ = [
     "match_offer_stream_snapshot",
     "match_recent_offers",
     "match_stream_changing_users",
+    "match_stream_from_cache",
     "notify_each_pair_once",
     "notify_match_stream",
 ]

@@ -1,20 +1,24 @@
 """The matcher in its variants, and the services that share its input."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.times import instant
 from swapmeet.operators.records import decode_rows
-from swapmeet.schemas import MATCH, OFFER_WITH_CONTACT, TOPIC_ROW
+from swapmeet.schemas import OFFER_WITH_CONTACT, TOPIC_ROW
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.sources.outputs import AppendTable
 from swapmeet.sources.store import Store
-from swapmeet.sources.topics import FolderTopic
+from swapmeet.sources.topics import FolderTopic, topic_at
+from swapmeet.streaming.cached_matcher import CachedMatcher
 from swapmeet.streaming.chain import Chain
 from swapmeet.streaming.enricher import start_enricher
-from swapmeet.streaming.matcher import Matcher, SnapshotMatcher
+from swapmeet.streaming.matcher import Matcher, PhasedMatcher, SnapshotMatcher
 from swapmeet.streaming.runner import RunSettings, run_until_done
 from swapmeet.streaming.timed_matchers import FreshOfferMatcher, RecentOfferMatcher
+from swapmeet.tables.store_copy import LoggedStore
 from swapmeet.tables.users import UsersTable
 from swapmeet.workspace import output_folder
 
@@ -27,8 +31,7 @@ def match_offer_stream(spark: SparkSession, inputs: Inputs, output: str | None =
     kept in ``rejected_offers``. Returns the messages published to ``match_topic``, decoded.
     """
     data = Dataset(spark, inputs)
-    store = Store(data.offers.scan, data.users.scan)
-    return Matcher(spark, output_folder(spark, output), store).drain(data.offer_topic)
+    return Matcher(spark, output_folder(spark, output), data.store()).drain(data.offer_topic)
 
 
 def match_offer_stream_snapshot(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -38,8 +41,7 @@ def match_offer_stream_snapshot(spark: SparkSession, inputs: Inputs, output: str
     later writes to the store never show.
     """
     data = Dataset(spark, inputs)
-    store = Store(data.offers.scan, data.users.scan)
-    return SnapshotMatcher(spark, output_folder(spark, output), store).drain(data.offer_topic)
+    return SnapshotMatcher(spark, output_folder(spark, output), data.store()).drain(data.offer_topic)
 
 
 def match_offer_stream_plain(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def match_offer_stream_plain(spark: SparkSession, inputs: Inputs, output: str |
     Like ``match_offer_stream``, but a message has only the four fields of each of its two offers.
     """
     data = Dataset(spark, inputs)
-    return Matcher(spark, output_folder(spark, output), Store(data.offers.scan)).drain(data.offer_topic)
+    return Matcher(spark, output_folder(spark, output), data.store(contacts=False)).drain(data.offer_topic)
 
 
 def match_stream_changing_users(
@@ -58,29 +60,49 @@ def match_stream_changing_users(
 
     The offers before ``change_time`` are matched with the stored contacts. Then the user changes up
     to that time are applied to a working copy, and the other offers follow without a restart.
-    Returns the published matches, each with its ``phase``, 1 or 2.
+    Returns the published matches, each with its ``phase``, 1 or 2. A later run adds the topic's new rows.
     """
     data = Dataset(spark, inputs)
     output = output_folder(spark, output)
     offers, cut = data.offer_topic.read(spark), instant(change_time)
     users = UsersTable(spark, f"{output}/users").seed(data.users.read(spark))
-    match_topic = FolderTopic(f"{output}/match_topic").create(spark)
-    matcher = Matcher(spark, output, Store(data.offers.scan, users.scan), match_topic)
+    store = data.store()
+    matcher = PhasedMatcher(spark, output, [store, Store(store.offers, users.scan)], [change_time])
 
-    # Each part of the replay appears at once, so it becomes exactly one batch of the matcher.
     replay = AppendTable(spark, f"{output}/offer_topic", TOPIC_ROW)
-    replay.append(offers.where(F.col("ts") < cut), batch_id=0)
+    waiting = offers.exceptAll(replay.read())
+    replay.append(waiting.where(F.col("ts") < cut))
     query = matcher.start(FolderTopic(replay.path), settings=RunSettings(f"{output}/checkpoint"))
     try:
         query.processAllAvailable()
         users.apply(data.user_changes().where(F.col("changed_at") < cut))
-        replay.append(offers.where(F.col("ts") >= cut), batch_id=1)
+        replay.append(waiting.where(F.col("ts") >= cut))
         query.processAllAvailable()
     finally:
         query.stop()
+    return matcher.read()
+
 
-    matches = decode_rows(match_topic.read_published(spark), MATCH)
-    return matches.select((F.col("batch_id") + 1).cast("int").alias("phase"), *MATCH.names)
+def match_stream_from_cache(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    polls: Sequence[str] = ("2024-03-01", "2024-03-08", "2024-03-15", "2024-03-22"),
+    every_batch: bool = False,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Match streamed offers against working copies of the store, which are refreshed by fetching what changed.
+
+    The copies hold all users and the last month's offers, edits and user changes included. They are
+    refreshed at the ``polls``, or before ``every_batch``. Matches are published to the topic ``sink``, by default
+    ``match_topic`` in the output folder. Returns them with their record's place and the time of its poll.
+    """
+    data, output = Dataset(spark, inputs), output_folder(spark, output)
+    matcher = CachedMatcher(spark, output, LoggedStore(data), () if every_batch else polls, sink and topic_at(sink))
+    settings = RunSettings(checkpoint, drain=True) if checkpoint else RunSettings.draining(output)
+    run_until_done(matcher.start(data.offer_topic, settings=settings))
+    return matcher.read()
 
 
 def match_archive_notify_chain(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -91,7 +113,7 @@ def match_archive_notify_chain(spark: SparkSession, inputs: Inputs, output: str
     """
     data = Dataset(spark, inputs)
     output = output_folder(spark, output)
-    matcher = Matcher(spark, output, Store(data.offers.scan, data.users.scan))
+    matcher = Matcher(spark, output, data.store())
     chain = Chain(data.offer_topic, matcher, RunSettings.draining(output))
     chain.run()
     return chain.tally()

@@ -1,27 +1,26 @@
 """The matcher: pairs each arriving offer with the stored offers that suit both sides, and publishes the matches."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapmeet.functions.codec import encode_json
+from swapmeet.functions.times import instant
 from swapmeet.operators.contacts import with_both_contacts
-from swapmeet.operators.matching import OfferIndex, match_batch, match_indexed
-from swapmeet.operators.offers import OFFER_FIELDS, in_store_spelling, match_fields, with_invalid_pattern
+from swapmeet.operators.matching import OfferIndex, Pairing, match_batch, match_indexed
+from swapmeet.operators.offers import OFFER_FIELDS, match_fields
 from swapmeet.operators.records import decode_rows
-from swapmeet.schemas import MATCH, OFFER, PLAIN_MATCH
-from swapmeet.sources.outputs import AppendTable
-from swapmeet.sources.store import Store
+from swapmeet.schemas import MATCH, OFFER, PLAIN_MATCH, RECORD_KEY
+from swapmeet.sources.store import Store, pinned
 from swapmeet.sources.topics import FolderTopic, Topic
+from swapmeet.streaming.rejects import RejectedOffers
 from swapmeet.streaming.runner import Batch, RunSettings
 from swapmeet.streaming.service import Service
 from swapmeet.workspace import side_by_side
 
-_REJECTED_OFFER = """
-    msg_partition long, msg_offset long, doc_id long,
-    offer_guid string, user_id long, give string, take string, reason string
-"""
-
 
 class Matcher(Service):
     """Publishes one JSON message per match of an arriving offer with a stored one.
@@ -29,8 +28,7 @@ class Matcher(Service):
     The store is read afresh for every batch. If it has users, both sides' contacts are added.
     Without a ``sink``, the messages go to ``match_topic`` in the matcher's folder.
 
-    Offers whose pattern is invalid or blocked go to the table ``rejects``: an arriving one with its
-    partition and offset, and a stored one with its ``doc_id``, the first time that it is seen.
+    Offers whose pattern is invalid, blocked or unsafe go to the table ``rejects``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, store: Store, sink: Topic | None = None):
@@ -38,7 +36,7 @@ class Matcher(Service):
         self.store = store
         self.sink = sink or FolderTopic(f"{folder}/match_topic").create(spark)
         self.schema = MATCH if store.users else PLAIN_MATCH
-        self.rejects = AppendTable(spark, f"{folder}/rejected_offers", _REJECTED_OFFER)
+        self.rejects = RejectedOffers(spark, folder)
 
     def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
         return self._follow(decode_rows(source.stream(self.spark, settings.fail_on_data_loss), OFFER), settings)
@@ -48,38 +46,30 @@ class Matcher(Service):
         return decode_rows(self.sink.read(self.spark), self.schema).select(*self.schema.names)
 
     def _process(self, batch: Batch) -> None:
-        stored = self.store.offers(self.spark)
-        side_by_side(self.spark, lambda: self._publish(batch, stored), lambda: self._set_aside(batch, stored))
-
-    def _publish(self, batch: Batch, stored: DataFrame) -> None:
-        matches = self._pairs(batch, stored).select(*match_fields())
-        if self.store.users:
-            matches = with_both_contacts(matches, self.store.users(self.spark))
+        self._match(batch, self.store)
+
+    def _match(self, batch: Batch, store: Store) -> None:
+        stored, blocked, undecided = pinned(store.offers(self.spark)), self._blocked(store), []
+        arrivals = _allowed(batch.rows.select(*RECORD_KEY, *OFFER.names), blocked)
+        partners = _allowed(stored.select(*OFFER_FIELDS), blocked)
+        pairs = self._pairs(arrivals, batch.size, partners, Pairing(on_undecided=undecided.append))
+        matches = pairs.select(*[f"a.{name}" for name in RECORD_KEY], *match_fields())
+        if store.users:
+            matches = with_both_contacts(matches, pinned(store.users(self.spark)))
+        side_by_side(
+            self.spark,
+            lambda: self._publish(batch, matches),
+            lambda: self.rejects.add(batch, stored, undecided, blocked),
+        )
+
+    def _pairs(self, arrivals: DataFrame, size: int, stored: DataFrame, pairing: Pairing) -> DataFrame:
+        return match_batch(arrivals, size, stored, pairing)
+
+    def _publish(self, batch: Batch, matches: DataFrame) -> None:
         self.sink.publish(matches.select(encode_json(self.schema).alias("payload")), batch.query_id, batch.id)
 
-    def _pairs(self, batch: Batch, stored: DataFrame) -> DataFrame:
-        arrivals = self._allowed(batch.rows.select(*OFFER.names))
-        return match_batch(arrivals, batch.size, self._allowed(stored.select(*OFFER_FIELDS)))
-
-    def _set_aside(self, batch: Batch, stored: DataFrame) -> None:
-        # A store need not have document ids, so a stored offer is recognized by all of its fields.
-        offer = F.struct("doc_id", *OFFER_FIELDS)
-        listed = self.rejects.read().where(F.col("msg_offset").isNull()).select(offer.alias("listed"))
-        from_store = self._refused(stored).join(listed, offer == F.col("listed"), "anti")
-        from_topic = self._refused(in_store_spelling(batch.rows))
-        self.rejects.append(from_topic.unionByName(from_store, allowMissingColumns=True), batch.id)
-
-    def _allowed(self, offers: DataFrame) -> DataFrame:
-        return self._join_blocked(offers, "anti") if self.store.blocked_takes else offers
-
-    def _refused(self, offers: DataFrame) -> DataFrame:
-        invalid = with_invalid_pattern(self._allowed(offers)).withColumn("reason", F.lit("bad_pattern"))
-        if not self.store.blocked_takes:
-            return invalid
-        return invalid.unionByName(self._join_blocked(offers, "semi").withColumn("reason", F.lit("blocked_pattern")))
-
-    def _join_blocked(self, offers: DataFrame, how: str) -> DataFrame:
-        return offers.join(self.store.blocked_takes(self.spark), "take", how)
+    def _blocked(self, store: Store) -> DataFrame | None:
+        return pinned(store.blocked_takes(self.spark)) if store.blocked_takes else None
 
 
 class SnapshotMatcher(Matcher):
@@ -95,8 +85,41 @@ class SnapshotMatcher(Matcher):
 
     def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
         self.store = self._live_store.snapshot(self.spark)
-        self._index = OfferIndex.of(self._allowed(self.store.offers(self.spark).select(*OFFER_FIELDS)))
+        stored = self.store.offers(self.spark).select(*OFFER_FIELDS)
+        self._index = OfferIndex.of(_allowed(stored, self._blocked(self.store)))
         return super().start(source, settings=settings)
 
-    def _pairs(self, batch: Batch, stored: DataFrame) -> DataFrame:
-        return match_indexed(OfferIndex.of(self._allowed(batch.rows.select(*OFFER.names))), self._index)
+    def _pairs(self, arrivals: DataFrame, size: int, stored: DataFrame, pairing: Pairing) -> DataFrame:
+        return match_indexed(OfferIndex.of(arrivals, pairing), self._index)
+
+
+class PhasedMatcher(Matcher):
+    """A matcher for a store that changes at known times. However late a row comes, it meets the store of its ``ts``."""
+
+    def __init__(self, spark: SparkSession, folder: str, stores: Sequence[Store], change_times: Sequence[str]):
+        super().__init__(spark, folder, stores[0])
+        self._stores, self._change_times = stores, change_times
+
+    def read(self) -> DataFrame:
+        """The published matches, each with its ``phase``, which counts the stores from 1."""
+        phase = (F.col("batch_id") % len(self._stores) + 1).cast("int").alias("phase")
+        return decode_rows(self.sink.read_published(self.spark), self.schema).select(phase, *self.schema.names)
+
+    def _process(self, batch: Batch) -> None:
+        for phase, part in split_by_time(batch, self._change_times).items():
+            self._match(part, self._stores[phase])
+
+
+def split_by_time(batch: Batch, cuts: Sequence[str]) -> dict[int, Batch]:
+    """The parts of a batch by the number of ISO times that their ``ts`` has reached.
+
+    A part's id leaves that number as its remainder, and is the same if the batch is replayed.
+    """
+    phase = sum(((F.col("ts") >= instant(cut)).cast("int") for cut in cuts), F.lit(0))
+    sizes = sorted(batch.rows.groupBy(phase.alias("phase")).count().collect())
+    first_id = batch.id * (len(cuts) + 1)
+    return {n: replace(batch, rows=batch.rows.where(phase == n), size=size, id=first_id + n) for n, size in sizes}
+
+
+def _allowed(offers: DataFrame, blocked: DataFrame | None) -> DataFrame:
+    return offers if blocked is None else offers.join(blocked, "take", "anti")

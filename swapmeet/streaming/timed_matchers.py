@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swapmeet.functions.times import DAY, millis_between, month_before, shifted, slot
 from swapmeet.operators.matching import Pairing, match_batch
+from swapmeet.operators.offers import in_store_spelling
 from swapmeet.operators.records import decode_records
 from swapmeet.schemas import OFFER, RECORD_ORDER
 from swapmeet.sources.outputs import AppendTable, MergeTable
-from swapmeet.sources.store import Scan
+from swapmeet.sources.store import Scan, pinned
 from swapmeet.sources.topics import Topic
 from swapmeet.streaming.history import around, earliest
+from swapmeet.streaming.rejects import RejectedOffers
 from swapmeet.streaming.runner import Batch, RunSettings
 from swapmeet.streaming.service import Service
 
@@ -33,6 +35,7 @@ class RecentOfferMatcher(Service):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._matches = AppendTable(spark, f"{folder}/matches", _RECENT_MATCH)
+        self.rejects = RejectedOffers(spark, folder)
         self._stored_offers: Scan | None = None
 
     def start(self, source: Topic, stored_offers: Scan, *, settings: RunSettings) -> StreamingQuery:
@@ -45,8 +48,9 @@ class RecentOfferMatcher(Service):
 
     def _process(self, batch: Batch) -> None:
         recent = self._stored_offers(self.spark).where(F.col("updated_at") >= earliest(batch.rows, "since"))
+        recent, undecided = pinned(recent), []
         matches = (
-            match_batch(batch.rows, batch.size, recent)
+            match_batch(batch.rows, batch.size, recent, Pairing(on_undecided=undecided.append))
             .where(F.col("b.updated_at") >= F.col("a.since"))
             .select(
                 "a.msg_partition",
@@ -58,6 +62,7 @@ class RecentOfferMatcher(Service):
             )
         )
         self._matches.append(matches, batch.id)
+        self.rejects.add(batch, recent, undecided)
 
 
 class FreshOfferMatcher(Service):
@@ -73,6 +78,7 @@ class FreshOfferMatcher(Service):
         self.reach = reach
         self._history = MergeTable(spark, f"{folder}/history", _KEPT_RECORD)
         self._pairs = AppendTable(spark, f"{folder}/pairs", _FRESH_PAIR)
+        self.rejects = RejectedOffers(spark, folder)
 
     def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
         records = decode_records(source.stream(self.spark, settings.fail_on_data_loss), OFFER)
@@ -83,12 +89,13 @@ class FreshOfferMatcher(Service):
 
     def _process(self, batch: Batch) -> None:
         self._history.merge(batch.rows.withColumn("batch_id", F.lit(batch.id).cast("long")), batch.id)
+        nearby, undecided = around(self._history.read(), batch.rows, self.reach), []
 
         # Two records of the same batch find each other twice, and the later one's finding counts.
         new, other = _position("a"), _position("b")
         completes_pair = (F.col("b.batch_id") < batch.id) | (other < new)
         pairs = (
-            self._matches_nearby(batch)
+            self._matches_nearby(batch, nearby, undecided)
             .where(completes_pair)
             .select(F.least(new, other).alias("a"), F.greatest(new, other).alias("b"))
             .where(F.col("b.ts") <= shifted("a.ts", self.reach))
@@ -103,14 +110,15 @@ class FreshOfferMatcher(Service):
             )
         )
         self._pairs.append(pairs, batch.id)
+        self.rejects.add(batch, in_store_spelling(nearby.where(F.col("batch_id") < batch.id)), undecided)
 
-    def _matches_nearby(self, batch: Batch) -> DataFrame:
+    def _matches_nearby(self, batch: Batch, nearby: DataFrame, undecided: list[DataFrame]) -> DataFrame:
         """Match within time slots. In slots twice as wide as the reach, a record's partners lie in exactly two."""
         width = 2 * self.reach
         slots = F.array(slot(shifted("ts", -self.reach), width), slot(shifted("ts", self.reach), width))
         arrivals = batch.rows.withColumn("slot", F.explode(slots))
-        known = around(self._history.read(), batch.rows, self.reach).withColumn("slot", slot("ts", width))
-        return match_batch(arrivals, 2 * batch.size, known, Pairing(same=("slot",), different=("userId",)))
+        pairing = Pairing(same=("slot",), different=("userId",), on_undecided=undecided.append)
+        return match_batch(arrivals, 2 * batch.size, nearby.withColumn("slot", slot("ts", width)), pairing)
 
 
 def _position(side: str) -> Column:
