@@ -7,8 +7,8 @@ from swapmeet.functions.codec import encode_json
 from swapmeet.operators.contacts import with_both_contacts
 from swapmeet.operators.matching import index_both, match_offers, match_within, suiting_kinds
 from swapmeet.operators.offers import OFFER_FIELDS, match_fields, with_invalid_pattern
-from swapmeet.operators.records import announcements, decode_rows
-from swapmeet.schemas import MATCH_GUIDS, OFFER, PLAIN_MATCH
+from swapmeet.operators.records import announcements, decode_rows, latest
+from swapmeet.schemas import MATCH, MATCH_GUIDS, OFFER, RECORD_ORDER
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.sources.outputs import replace_table
 from swapmeet.sources.topics import FolderTopic, topic_at
@@ -61,18 +61,21 @@ def backfill_missed_matches(
 
     A pair of guids counts as announced if the match topic or the archive names it in either order.
     One message per missed pair goes to ``topic``, by default ``match_topic`` in the output folder,
-    unless it is there already. Returns both guids and the time at which the match was first due.
+    unless it is there already. Returns the 14 match fields and the time at which the match was first due.
+    The fields are those of the earliest matching record, and of the newest offer and user documents.
     """
     data, guids = Dataset(spark, inputs), MATCH_GUIDS.names
     unordered = {"low": F.least(*guids), "high": F.greatest(*guids)}
     history = announcements(data.archive_lines(), data.match_topic.read(spark), MATCH_GUIDS)
     announced = history.dropna(subset=guids).withColumns(unordered).select(*unordered).distinct()
-    missed = materialize(_due_matches(data).withColumns(unordered).join(announced, list(unordered), "anti"))
+    missed = _due_matches(data).withColumns(unordered).join(announced, list(unordered), "anti")
+    users = materialize(latest(data.users.scan(spark), ["user_id"], ["doc_id"]))
+    missed = materialize(with_both_contacts(missed, users))
 
     sink = topic_at(topic) if topic else FolderTopic(f"{output_folder(spark, output)}/match_topic")
     published = decode_rows(sink.create(spark).read(spark), MATCH_GUIDS).select(*guids).distinct()
-    sink.publish(missed.join(published, guids, "anti").select(encode_json(PLAIN_MATCH).alias("payload")))
-    return missed.select(*guids, "first_ts")
+    sink.publish(missed.join(published, guids, "anti").select(encode_json(MATCH).alias("payload")))
+    return missed.select(*MATCH.names, "first_ts")
 
 
 def estimate_match_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -95,12 +98,9 @@ def estimate_match_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def _due_matches(data: Dataset) -> DataFrame:
     """The earliest match, with its ``first_ts``, of each pair of an arriving guid and a stored one."""
     posts = decode_rows(data.offer_topic.read(data.spark), OFFER).dropna(subset="offerGuid")
-    arrivals = materialize(posts.groupBy(*OFFER.names).agg(F.min("ts").alias("ts")))
-    stored = data.offers.scan(data.spark).select(*OFFER_FIELDS).dropna(subset="offer_guid")
-    return (
-        match_offers(arrivals, stored)
-        .select(F.col("a.ts").alias("first_ts"), *match_fields())
-        .groupBy(*MATCH_GUIDS.names)
-        .agg(F.min(F.struct("first_ts", *PLAIN_MATCH.names)).alias("earliest"))
-        .select("earliest.*")
-    )
+    arrivals = materialize(posts.groupBy(*OFFER.names).agg(F.min(F.struct(*RECORD_ORDER)).alias("position")))
+    stored = data.offers.scan(data.spark).select("doc_id", *OFFER_FIELDS).dropna(subset="offer_guid")
+    match = F.struct(F.col("a.position.ts").alias("first_ts"), *match_fields())
+    earliest_then_newest = F.struct("a.position", F.bitwise_not("b.doc_id"))
+    per_pair = match_offers(arrivals, stored).groupBy("a.offerGuid", "b.offer_guid")
+    return per_pair.agg(F.min_by(match, earliest_then_newest).alias("match")).select("match.*")

@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.functions.times import MINUTE, slot
 from swapmeet.operators.matching import Pairing, match_offers, match_within
 from swapmeet.operators.offers import OFFER_FIELDS, in_store_spelling, is_storable, latest_edits
-from swapmeet.operators.ordered import with_preceding
+from swapmeet.operators.ordered import with_following, with_position
 from swapmeet.operators.records import decode_records, decode_rows
 from swapmeet.schemas import OFFER, RECORD_ORDER
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.tables.standing_matches import PAIR_KEY, StandingMatches
-from swapmeet.workspace import materialize, output_folder
+from swapmeet.workspace import materialize, materialize_counted, materialize_measured, output_folder
 
 _VERSION = ["offer_guid", "give", "take"]
+# A record meets about this many versions of one guid at most, for each width of block.
+_FEW_VERSIONS = 16
 
 
 def match_and_upsert_replay(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -22,34 +23,28 @@ def match_and_upsert_replay(spark: SparkSession, inputs: Inputs) -> DataFrame:
     In order of time, a record is matched against all entries but those of its own guid, and then,
     if it has a guid and a real user, replaces them. Returns one row per record and matching entry.
 
-    Nothing runs in sequence. Records are matched with everything that any guid ever said, and a
-    match is kept if that is what the guid said at the record's time.
+    Nothing runs in sequence. Records are numbered, each entry gets the steps during which it stands, and
+    the entries of a much edited guid meet only the records of the blocks of steps that they touch.
     """
     data = Dataset(spark, inputs)
-    decoded = in_store_spelling(decode_records(data.offer_topic.read(spark), OFFER))
-    records = materialize(decoded.select(*OFFER_FIELDS, F.struct(*RECORD_ORDER).alias("position")))
-    edits = records.where(is_storable())
-
-    stored = data.offers.scan(spark).select(*OFFER_FIELDS, F.lit(False).alias("edited"))
-    entries = stored.union(edits.select(*OFFER_FIELDS, F.lit(True)).distinct())
-    matches = materialize(
-        match_offers(records, entries)
-        .where(F.coalesce(F.col("a.offer_guid") != F.col("b.offer_guid"), F.lit(True)))
-        .select("a.position", F.col("a.offer_guid").alias("streamOfferGuid"), "b.*")
-    )
+    decoded = materialize(in_store_spelling(decode_records(data.offer_topic.read(spark), OFFER)))
+    records, steps = materialize_counted(with_position(decoded, list(map(F.asc, RECORD_ORDER)), "step"))
+    entries, widths = materialize_measured(_entries(data.offers.scan(spark), records, steps), F.collect_set("width"))
+    askers = records.withColumn("width", F.explode(F.lit(widths).cast("array<long>")))
+    askers = askers.withColumn("block", _block_of("step"))
 
-    stands = F.when(F.col("edited"), F.col("last_edit.content") == _content()).otherwise(F.col("last_edit").isNull())
+    stands = F.col("a.step").between(F.col("b.first_step"), F.col("b.last_step"))
     return (
-        _with_last_edit(matches, edits)
-        .where(stands)
+        match_offers(askers, entries, Pairing(same=("width", "block")))
+        .where(stands & F.coalesce(F.col("a.offer_guid") != F.col("b.offer_guid"), F.lit(True)))
         .select(
-            "position.msg_partition",
-            "position.msg_offset",
-            "streamOfferGuid",
-            F.col("offer_guid").alias("dbOfferGuid"),
-            F.col("user_id").alias("dbUserId"),
-            F.col("give").alias("dbGive"),
-            F.col("take").alias("dbTake"),
+            "a.msg_partition",
+            "a.msg_offset",
+            F.col("a.offer_guid").alias("streamOfferGuid"),
+            F.col("b.offer_guid").alias("dbOfferGuid"),
+            F.col("b.user_id").alias("dbUserId"),
+            F.col("b.give").alias("dbGive"),
+            F.col("b.take").alias("dbTake"),
         )
     )
 
@@ -67,29 +62,29 @@ def match_changes_after_upserts(spark: SparkSession, inputs: Inputs, output: str
         .agg(*paired_in)
     )
     changes = pairs.where(F.col("before") != F.col("after"))
-
-    standing = StandingMatches(spark, output_folder(spark, output))
-    standing.seed(pairs.where("before"))
-    standing.apply(changes.withColumnRenamed("after", "stands"))
+    StandingMatches(spark, output_folder(spark, output)).bring_to(pairs.where("after"))
     return changes.select(*PAIR_KEY, F.when(F.col("after"), "gained").otherwise("lost").alias("outcome"))
 
 
-def _content() -> Column:
-    return F.struct("user_id", "give", "take")
-
+def _entries(stored: DataFrame, records: DataFrame, steps: int) -> DataFrame:
+    """All that the store ever holds, from ``first_step`` to ``last_step``, in one or two blocks of some ``width``."""
+    edits = records.where(is_storable()).select(*OFFER_FIELDS, "step")
+    per_guid = materialize(edits.groupBy("offer_guid").agg(F.min("step").alias("until"), F.count("*").alias("edits")))
+    edited = with_following(edits, ["offer_guid"], F.shiftright("step", 16), ["step"], until=(F.min, F.col("step")))
+    edited = edited.join(per_guid.drop("until"), "offer_guid")
+    original = stored.select(*OFFER_FIELDS, F.lit(0).alias("step")).join(per_guid.drop("edits"), "offer_guid", "left")
 
-def _with_last_edit(matches: DataFrame, edits: DataFrame) -> DataFrame:
-    """Add the ``last_edit`` of each match's ``offer_guid`` before its ``position``, by putting both on one timeline."""
-    edit = F.struct("position", _content().alias("content")).alias("edit")
-    timeline = matches.unionByName(edits.select("offer_guid", "position", edit), allowMissingColumns=True)
-    looking_back = with_preceding(
-        timeline,
-        keys=["offer_guid"],
-        block=slot("position.ts", 10 * MINUTE),
-        order=["position"],
-        last_edit=(F.max, F.col("edit")),
+    first_step, last_step = F.col("step") + 1, F.coalesce("until", F.lit(steps + 1))
+    fitting_width = F.pow(_FEW_VERSIONS, F.ceil(F.log(float(_FEW_VERSIONS), last_step - F.col("step"))))
+    width = F.when(F.col("edits") > _FEW_VERSIONS, F.least(fitting_width, F.lit(steps + 2))).otherwise(steps + 2)
+    timed = original.unionByName(edited, allowMissingColumns=True).select(
+        *OFFER_FIELDS, first_step.alias("first_step"), last_step.alias("last_step"), width.cast("long").alias("width")
     )
-    return looking_back.where(F.col("edit").isNull())
+    return timed.withColumn("block", F.explode(F.sequence(_block_of("first_step"), _block_of("last_step"))))
+
+
+def _block_of(step: str) -> Column:
+    return F.call_function("div", F.col(step), F.col("width"))
 
 
 def _versions(data: Dataset) -> DataFrame:

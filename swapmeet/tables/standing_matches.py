@@ -19,10 +19,11 @@ class StandingMatches:
         last_change = partial(latest, keys=PAIR_KEY, order=["batch_id"])
         self._table = MergeTable(spark, f"{folder}/standing", _CHANGE, last_change)
 
-    def seed(self, pairs: DataFrame) -> None:
-        """Load the first pairs, unless the table has been started already."""
-        if self._table.next_batch_id() == 0:
-            self.apply(pairs.withColumn("stands", F.lit(True)))
+    def bring_to(self, pairs: DataFrame) -> None:
+        """Make these distinct pairs the ones that stand, by merging only how they differ from the table."""
+        votes = pairs.select(*PAIR_KEY, F.lit(1).alias("vote")).union(self.read().withColumn("vote", F.lit(-1)))
+        differing = votes.groupBy(*PAIR_KEY).agg(F.sum("vote").alias("vote")).where(F.col("vote") != 0)
+        self.apply(differing.withColumn("stands", F.col("vote") > 0))
 
     def apply(self, changes: DataFrame) -> None:
         """Add or withdraw pairs, according to their flag ``stands``."""

@@ -1,12 +1,15 @@
 """Batch boundaries, restarts, replayed batches and second runs change no result."""
 
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from swapmeet.plans import history, mail, matching, services, store, topics
+from swapmeet.tables.standing_matches import StandingMatches
 from tests.compare import assert_as_defined, bag
-from tests.tables import add_rows, crowded_tables
+from tests.tables import add_rows, at, crowded_tables, offer, topic_rows
 
 STREAMING_JOBS = [
     services.match_offer_stream,
@@ -89,3 +92,36 @@ def test_a_second_run_adds_nothing(spark, data_sets, tmp_path, job, table):
     written = bag(spark.read.parquet(str(output / table)))
     assert_as_defined(job, job(spark, folder, str(output)), folder)
     assert written and bag(spark.read.parquet(str(output / table))) == written
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("job", [services.match_stream_changing_users, services.match_stream_from_cache])
+def test_late_rows_of_a_later_run_meet_the_store_of_their_time(spark, tmp_path, job):
+    tables = crowded_tables(seed=2)
+    job(spark, add_rows(tmp_path, **tables), f"{tmp_path}/out")
+    # Without a guid these edit nothing, so the store of each earlier time stays as it was.
+    late = [(9, offset, at(days * 1440), offer(None, 7, "acme saw", "voucher")) for offset, days in enumerate((-1, 3))]
+    result = job(spark, add_rows(tmp_path, offer_topic=late + late), f"{tmp_path}/out")
+    assert_as_defined(job, result, tmp_path)
+
+
+def test_polling_before_every_batch_brings_edits_and_deleted_users(spark, tmp_path):
+    now, job = datetime.now(UTC), partial(services.match_stream_from_cache, output=f"{tmp_path}/out", every_batch=True)
+    offers = [(1, "a", 1, "tent", "saw", now), (2, "stale", 1, "tent", "saw", now - timedelta(days=40))]
+    asks = offer(None, 2, "saw", "tent")
+    add_rows(tmp_path, stored_offers=offers, stored_users=[(1, 1, "a@x.test", None, None, None)], user_changes=[])
+    job(spark, add_rows(tmp_path, offer_topic=[(0, 0, now, asks)]))
+
+    now = datetime.now(UTC)
+    add_rows(tmp_path, user_changes=[(1, "delete", 1, 1, None, None, None, now)])
+    result = job(spark, add_rows(tmp_path, offer_topic=[(0, 1, now, offer("a", 1, "red tent", "saw")), (0, 2, now, asks)]))
+    assert bag(result.select("msg_offset", "dbGive", "dbEmail")) == {(0, "tent", "a@x.test"): 1, (2, "red tent", None): 1}
+
+
+def test_standing_matches_follow_an_edit_that_is_taken_back(spark, tmp_path):
+    offers = [(1, "a", 1, "saw", "tent", None), (2, "b", 2, "tent", "saw", None), (3, "c", 3, "pot", "saw", None)]
+    add_rows(tmp_path, stored_offers=offers)
+    for offset, (take, partner) in enumerate([("pot", "c"), ("tent", "b")]):
+        folder = add_rows(tmp_path, offer_topic=topic_rows(offer("a", 1, "saw", take), first_offset=offset))
+        matching.match_changes_after_upserts(spark, folder, f"{tmp_path}/out")
+        assert StandingMatches(spark, f"{tmp_path}/out").read().collect() == [("a", partner)]
