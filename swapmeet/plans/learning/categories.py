@@ -3,59 +3,68 @@
 The model is a table of words, each with a category and a salience, and a text belongs to the
 category of its most salient word. The most salient words each found a category. Other words then
 join the category of the texts that they mostly occur in, which carries a category from a noun to
-its brands and from those to related nouns.
+its brands and from those to related nouns, until no word is left to join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.text import words
-from swapmeet.operators.ordered import first_rows
+from swapmeet.operators.graph.components import connected_components
+from swapmeet.operators.joins import join_summary
+from swapmeet.operators.ordered import first_rows, with_position
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.sources.outputs import replace_table
 from swapmeet.workspace import materialize, materialize_counted, output_folder
 
-_SPREADING_PASSES = 2
 _TYPICAL_WORDS = 10
-# A word does not tell texts apart if it is in more than this share of them, and in more than this many.
-_COMMON_SHARE = 0.2
-_COMMON_TEXTS = 100
+# How many of the most salient words are in the running to found each category.
+_RIVALS_PER_CATEGORY = 4
 # Sums are rounded to this many digits, so that the order of adding cannot decide a tie.
 _DIGITS = 9
 
 
-def cluster_gives(spark: SparkSession, inputs: Inputs, output: str | None = None, categories: int = 50) -> DataFrame:
+def cluster_gives(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    categories: int = 50,
+    common_share: float = 0.2,
+    common_texts: int = 100,
+) -> DataFrame:
     """Learn browsing categories for the free-text goods on offer.
 
     Returns each distinct give with its number of offers and its ``category``, which is null if it has
     no words. The ``model`` is saved for ``assign_categories``, beside each category's ``typical_words``.
+    A word tells nothing if it is in more than ``common_share`` of the texts and in more than ``common_texts``.
     """
     output = output_folder(spark, output)
     offers = Dataset(spark, inputs).offers.scan(spark)
     goods = materialize(offers.dropna(subset="give").groupBy("give").agg(F.count("*").alias("offers")))
-    model = replace_table(learn_categories(goods, categories), f"{output}/model")
+    model = replace_table(learn_categories(goods, categories, common_share, common_texts), f"{output}/model")
     typical = first_rows(model, ["category"], [F.desc("salience"), F.asc("word")], _TYPICAL_WORDS, "rank")
     replace_table(typical, f"{output}/typical_words")
     return assign_categories(goods, model)
 
 
-def learn_categories(goods: DataFrame, categories: int) -> DataFrame:
+def learn_categories(goods: DataFrame, categories: int, common_share: float, common_texts: int) -> DataFrame:
     """The model ``word, category, salience`` for the texts in the column ``give``."""
     word_sets = goods.select(words(F.col("give")).alias("words")).distinct()
     # A set's id is the XOR of its words' hashes, so the id of the set without one word is one XOR away.
     set_id = F.aggregate("words", F.lit(0).cast("long"), lambda digest, word: digest.bitwiseXOR(F.xxhash64(word)))
     texts, text_count = materialize_counted(word_sets.withColumn("text", set_id))
-    uses = texts.select("text", F.size("words").alias("size"), F.explode("words").alias("word"))
-    vocabulary = materialize(_vocabulary(uses, texts, max(text_count * _COMMON_SHARE, _COMMON_TEXTS)))
+    uses = materialize(texts.select("text", F.size("words").alias("size"), F.explode("words").alias("word")))
+    max_texts = max(text_count * common_share, common_texts)
 
-    telling = vocabulary.where(F.col("salience") > 0)
-    telling_uses = uses.join(telling, "word", "semi")
-    placed = _founders(telling, categories)
-    for _ in range(_SPREADING_PASSES):
-        placed = materialize(placed.unionByName(_place_neighbours(telling_uses, placed)))
+    telling = materialize(_telling_words(uses, max_texts))
+    telling = materialize(telling.join(_hangers_on(uses, telling, categories), "word", "anti"))
+    telling_uses = materialize(uses.join(telling, "word", "semi"))
 
-    category = F.coalesce("category", F.pmod(F.hash("word"), F.lit(categories)))
-    return vocabulary.join(placed, "word", "left").select("word", category.alias("category"), "salience")
+    placed = _spread(telling_uses, materialize(_founders(telling, categories)))
+    placed = materialize(placed.unionByName(_place_islands(telling_uses, placed, categories)))
+    placed = materialize(placed.unionByName(_place_neighbours(uses, placed)))
+    placed = placed.unionByName(_place_islands(uses, placed, categories))
+    return placed.join(telling, "word", "left").select("word", "category", "salience").fillna(0.0, ["salience"])
 
 
 def assign_categories(goods: DataFrame, model: DataFrame) -> DataFrame:
@@ -67,16 +76,47 @@ def assign_categories(goods: DataFrame, model: DataFrame) -> DataFrame:
     return keyed.join(chosen, "digest", "left").drop("digest")
 
 
-def _vocabulary(uses: DataFrame, texts: DataFrame, max_texts: float) -> DataFrame:
+def _telling_words(uses: DataFrame, max_texts: float) -> DataFrame:
     """``word, salience``: how much of how many texts the word makes up.
 
-    A word like "used", whose texts mostly exist without it too, only qualifies a good and gets none.
+    A word like "used", whose texts mostly exist without it too, only qualifies a good and is left out.
     """
     without_word = uses.withColumn("text", F.col("text").bitwiseXOR(F.xxhash64("word")))
-    existing = texts.where(F.size("words") > 0).select("text", F.lit(True).alias("dispensable"))
+    existing = uses.select("text", F.lit(True).alias("dispensable")).distinct()
     tells = (2 * F.count("dispensable") <= F.count("*")) & (F.count("*") <= max_texts)
-    salience = F.when(tells, F.round(F.sum(1 / F.pow("size", 2)), _DIGITS)).otherwise(0.0)
-    return without_word.join(existing, "text", "left").groupBy("word").agg(salience.alias("salience"))
+    salience = F.when(tells, F.round(F.sum(1 / F.pow("size", 2)), _DIGITS))
+    return without_word.join(existing, "text", "left").groupBy("word").agg(salience.alias("salience")).dropna()
+
+
+def _hangers_on(uses: DataFrame, telling: DataFrame, categories: int) -> DataFrame:
+    """Salient words like "barely" that would gather unrelated goods: they mostly accompany one that stands alone."""
+    salient = telling.orderBy(F.desc("salience"), "word").limit(_RIVALS_PER_CATEGORY * categories)
+    rivals = materialize(uses.join(salient, "word", "semi"))
+    company = join_summary(rivals, rivals.groupBy("text").count(), ["text"])
+    alone = company.groupBy("word").agg(F.avg((F.col("count") == 1).cast("int")).alias("share")).where("share > 0.5")
+    led = rivals.join(alone, "word", "semi").select("text", F.lit(True).alias("led")).distinct()
+    others = rivals.join(alone, "word", "anti").join(led, "text", "left")
+    return others.groupBy("word").agg((F.count("led") / F.count("*")).alias("share")).where("share > 0.5")
+
+
+def _spread(uses: DataFrame, placed: DataFrame) -> DataFrame:
+    """Place the neighbours of placed words until there are none left."""
+    while True:
+        joined, count = materialize_counted(_place_neighbours(uses, placed))
+        if not count:
+            return placed
+        placed = materialize(placed.unionByName(joined))
+
+
+def _place_islands(uses: DataFrame, placed: DataFrame, categories: int) -> DataFrame:
+    """Words that no category reaches stay with those that they share texts with. The categories take them in turn."""
+    unplaced = materialize(uses.join(placed, "word", "anti").withColumn("node", F.xxhash64("word")))
+    components = connected_components(unplaced.select("node", "text").toDF("a", "b"))
+    members = unplaced.select("word", "node").distinct().join(components, "node", "left")
+    members = materialize(members.select("word", F.coalesce("component", "node").alias("island")))
+    turns = with_position(members.groupBy("island").count(), [F.desc("count"), F.asc("island")], "turn")
+    category = (F.col("turn") % categories).cast("int").alias("category")
+    return members.join(turns, "island").select("word", category, F.lit(1.0).alias("purity"))
 
 
 def _founders(vocabulary: DataFrame, categories: int) -> DataFrame:

@@ -9,23 +9,26 @@ from swapmeet.plans.learning.quality import report_quality
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.workspace import materialize, materialize_measured, output_folder
 
-# An hour with more than this many times its usual load is a burst, and counts only up to there.
-_BURST_FACTOR = 4
-
 
 def forecast_offer_load(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, start: str = "2024-03-22", hours: int = 168
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    start: str = "2024-03-22",
+    hours: int = 168,
+    burst_factor: float = 4.0,
 ) -> DataFrame:
     """Forecast next week's hourly offer traffic, to size the matcher and the mailer.
 
     Learns only from the hours before ``start``. Returns each of the ``hours`` from then on with its
     ``actual`` number of records and the ``forecast``. The errors of the forecast and of always
-    predicting the past's mean are kept as ``quality``.
+    predicting the past's mean are kept as ``quality``. A past hour with more than ``burst_factor`` times its
+    usual load is a burst, and counts only up to there.
     """
     first_hour = slot(instant(start), HOUR)
     series = _hourly_counts(Dataset(spark, inputs).offer_topic.read(spark), first_hour, hours)
     series = series.withColumn("known", F.when(F.col("hour") < first_hour, F.col("actual")))
-    ahead = _with_forecast(series).where(F.col("known").isNull())
+    ahead = _with_forecast(series, burst_factor).where(F.col("known").isNull())
 
     def squared_error(guess: str) -> Column:
         return F.avg(F.pow(F.col(guess) - F.col("actual"), 2)).alias(f"{guess}_mse")
@@ -43,12 +46,12 @@ def _hourly_counts(topic_rows: DataFrame, first_hour: Column, hours: int) -> Dat
     return counts.agg(F.explode(every_hour).alias("hour")).join(counts, "hour", "left").fillna(0, ["actual"])
 
 
-def _with_forecast(series: DataFrame) -> DataFrame:
+def _with_forecast(series: DataFrame, burst_factor: float) -> DataFrame:
     """Add the mean load at each hour of the day, scaled by how busy the day of the week is, and the plain mean."""
     known = F.col("known")
     same_time = Window.partitionBy(F.pmod("hour", F.lit(24)))
     same_weekday = Window.partitionBy(F.pmod(F.floor(F.col("hour") / 24), F.lit(7)))
-    ceiling = _BURST_FACTOR * (F.median(known).over(same_time) + 1)
+    ceiling = burst_factor * (F.median(known).over(same_time) + 1)
     calmed = series.withColumn("calm", F.when(known > ceiling, ceiling).otherwise(known))
     calmed, (known_mean, calm_mean) = materialize_measured(calmed, F.struct(F.avg("known"), F.avg("calm")))
 

@@ -1,32 +1,27 @@
 """Further takes that a user may want, learned from the users who share their interests.
 
-A user's interests are the few words that set their takes apart most. The users with one interest
-form a circle, and a circle recommends what its members ask for. Users are never compared in pairs
-and never scored against all takes, so the work grows with the number of offers, even if one dealer
-holds a third of them.
+Every word in a user's takes is one of their interests. The users with one interest form a circle, which
+recommends the takes in which its members use that word, and a take scores what its best circle gives it.
+So a user's best takes lie among the first few of each circle that they have not used, and only those are
+scored. The work grows with the number of offers, even if one dealer holds a third of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.text import words
-from swapmeet.operators.joins import join_summary
+from swapmeet.operators.joins import join_summary, never_broadcast
 from swapmeet.operators.offers import in_store_spelling
-from swapmeet.operators.ordered import first_rows, with_position
+from swapmeet.operators.ordered import first_rows, with_numbers, with_position
 from swapmeet.operators.records import decode_rows
 from swapmeet.plans.learning.quality import report_quality
 from swapmeet.schemas import OFFER, only
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.sources.outputs import replace_table
-from swapmeet.workspace import materialize, output_folder, side_by_side
-
-# The size of the model.
-INTERESTS_PER_USER = 5
-TAKES_PER_CIRCLE = 25
+from swapmeet.workspace import materialize, output_folder
 
 # The score of the most popular take. Popular takes only fill the list where circles have too little to offer.
 _POPULARITY_SCORE = 0.01
-_PAGE = 10_000
 # Inside the model a take is known by its position in the chart of all takes, the most popular first.
 _WISH = ["user_id", "position"]
 
@@ -41,15 +36,15 @@ def recommend_takes(spark: SparkSession, inputs: Inputs, output: str | None = No
     data = Dataset(spark, inputs)
     output = output_folder(spark, output)
     asked_for = materialize(data.offers.scan(spark).dropna(subset="take").select("user_id", "take").distinct())
-    chart, interests = side_by_side(spark, lambda: _chart(asked_for), lambda: _interests(asked_for))
-    wishes = materialize(asked_for.join(chart, "take").select(*_WISH))
+    chart = _chart(asked_for)
+    wishes = materialize(asked_for.join(chart, "take"))
     popular = materialize(_most_popular_unused(wishes, chart.count(), count))
 
     scores = (
-        _from_circles(interests, wishes)
+        _from_circles(wishes, count)
         .union(popular.select(*_WISH, _POPULARITY_SCORE / F.col("position")))
         .groupBy(*_WISH)
-        .agg(F.sum("score").alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(wishes, _WISH, "anti")
     )
     best = first_rows(scores, ["user_id"], [F.desc("score"), F.asc("position")], count, "rec_rank")
@@ -67,36 +62,27 @@ def _chart(asked_for: DataFrame) -> DataFrame:
     return materialize(with_position(audiences, [F.desc("count"), F.asc("take")], "position").drop("count"))
 
 
-def _interests(asked_for: DataFrame) -> DataFrame:
-    """``user_id, word, weight, wishes``: the words that a user uses often and others seldom."""
+def _from_circles(wishes: DataFrame, count: int) -> DataFrame:
+    """``user_id, position, score`` from each of a user's circles, deep enough to hold ``count`` unused takes."""
     without_escapes = F.regexp_replace("take", r"\\.", " ")
-    worded = asked_for.select("user_id", F.explode(words(without_escapes)).alias("word"))
-    usage = materialize(worded.groupBy("user_id", F.xxhash64("word").alias("word")).count())
-    audiences = usage.groupBy("word").agg(F.count("*").alias("users")).where(F.col("users") > 1)
-    weighted = join_summary(usage, audiences, ["word"]).withColumn("weight", F.col("count") / F.sqrt("users"))
-    strongest = first_rows(weighted, ["user_id"], [F.desc("weight"), F.asc("word")], INTERESTS_PER_USER, "rank")
-    sizes = asked_for.groupBy("user_id").agg(F.count("*").alias("wishes"))
-    return materialize(strongest.join(sizes, "user_id").select("user_id", "word", "weight", "wishes"))
-
-
-def _from_circles(interests: DataFrame, wishes: DataFrame) -> DataFrame:
-    """``user_id, position, score``, once for each of the user's circles that recommends the take."""
-    # Someone who asks for everything says little about any one circle.
-    vote = F.col("weight") / F.sqrt("wishes")
-    votes = interests.join(wishes, "user_id").groupBy("word", "position").agg(F.sum(vote).alias("votes"))
-    favourites = first_rows(votes, ["word"], [F.desc("votes"), F.asc("position")], TAKES_PER_CIRCLE, "rank")
-    score = F.col("weight") * F.col("votes")
-    return join_summary(interests, favourites, ["word"]).select(*_WISH, score.alias("score"))
+    uses = materialize(wishes.select(*_WISH, F.explode(words(without_escapes)).alias("word")))
+    interests = materialize(uses.groupBy("user_id", "word").agg(F.count("*").alias("own")))
+    votes = materialize(uses.groupBy("word", "position").agg(F.count("*").alias("votes")))
+    listed = materialize(with_position(votes, [F.asc("word"), F.desc("votes"), F.asc("position")], "place"))
+    circles = listed.groupBy("word").agg(
+        F.min("place").alias("top"), F.count("*").alias("takes"), F.sum("votes").alias("all_votes")
+    )
+    depth = F.least(F.col("own") + count, "takes")
+    asked = with_numbers(join_summary(interests, circles, ["word"]), depth, "rank")
+    found = never_broadcast(asked.withColumn("place", F.col("top") + F.col("rank") - 1)).join(listed, "place")
+    return found.select(*_WISH, (F.col("own") * F.col("votes") / F.col("all_votes")).alias("score"))
 
 
 def _most_popular_unused(wishes: DataFrame, chart_size: int, count: int) -> DataFrame:
     """For each user the first ``count`` positions of the chart that they have not used."""
     # Whatever a user has used, that many places plus ``count`` hold enough unused takes.
     depths = wishes.groupBy("user_id").agg(F.least(F.count("*") + count, F.lit(chart_size)).alias("depth"))
-    # Going page by page keeps the arrays small for a user with very many takes.
-    pages = depths.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
-    on_page = F.sequence("page", F.least("depth", F.col("page") + _PAGE - 1))
-    unused = pages.select("user_id", F.explode(on_page).alias("position")).join(wishes, _WISH, "anti")
+    unused = with_numbers(depths, F.col("depth"), "position").select(*_WISH).join(wishes, _WISH, "anti")
     return first_rows(unused, ["user_id"], [F.asc("position")], count, "rank").drop("rank")
 
 

@@ -115,6 +115,13 @@ def test_categories_gather_similar_goods(spark, data_sets, name):
         assert np.bincount(category).max() <= len(worded) / 4
 
 
+def test_categories_stay_balanced_on_the_largest_sample(spark, data_sets, tmp_path):
+    sizes = Counter(row.category for row in learning.cluster_gives(spark, data_sets["sf0.1"], str(tmp_path)).collect())
+    leading = {row.word for row in spark.read.parquet(str(tmp_path / "typical_words")).where("rank = 1").collect()}
+    assert max(sizes.values()) <= sizes.total() / 4, (sizes.most_common(3), leading)
+    assert leading.isdisjoint({"barely", "used"})
+
+
 def test_saved_categories_apply_to_new_goods(spark, data_sets, tmp_path):
     learning.cluster_gives(spark, data_sets["sf0.01"], str(tmp_path))
     typical = spark.read.parquet(str(tmp_path / "typical_words")).where("rank = 1").collect()
