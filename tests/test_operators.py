@@ -106,7 +106,7 @@ def test_choose_disjoint(spark, members, max_part_rows):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("max_part_rows", [60, 10_000])
+@pytest.mark.parametrize("max_part_rows", [60, 100, 10_000])
 def test_allocate_partners(spark, max_part_rows):
     chance = random.Random(5)
 
