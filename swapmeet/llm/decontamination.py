@@ -55,6 +55,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int, shing
     texts = docs.select(document_key(), "text")
     windows = materialize(_windows(benchmark, window_words))
     sets, n_members = materialize_counted(_shingle_sets(windows, shingle_words))
+    # These are at most ``shingle_words`` numbers, and just that one unless some item is shorter.
     widths = [row.width for row in sets.select("width").distinct().collect()]
     postings = materialize(sieve(_postings(texts, widths or [shingle_words]), sets, ["shingle"], 4 * n_members))
 

@@ -74,7 +74,8 @@ def fit_class_model(
     if n_classes < 2 or n_endings < 1:
         raise ValueError("the model needs at least two classes, one of them for the end, and one ending")
     texts = docs.select("text")
-    words = materialize(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    partial_words = texts.mapInArrow(_count_words, "word string, n long")
+    words = materialize(partial_words.groupBy("word").agg(F.sum("n").alias("n")))
     units = Units(_most_frequent(words, n_single_words)["word"], n_endings)
 
     partial_bigrams = texts.mapInArrow(partial(_count_bigrams, units), "left int, right int, n long")

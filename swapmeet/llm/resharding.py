@@ -72,7 +72,11 @@ def row_size() -> Column:
 
 
 def reshard(
-    spark: SparkSession, table: ShardedTable, capacities: Sequence[float], output: str | None = None, sites: Sites = Sites()
+    spark: SparkSession,
+    table: ShardedTable,
+    capacities: Sequence[float],
+    output: str | None = None,
+    sites: Sites = Sites(),
 ) -> ShardedTable:
     """The same rows in ``len(capacities)`` shards whose sizes are in proportion to the capacities.
 

@@ -166,7 +166,8 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for batch in batches:
         for texts, labels in chunks(batch.columns):
-            pairs = np.concatenate([owner.astype(np.int64) << _BUCKET_BITS | buckets for owner, buckets in _subwords(texts)])
+            found = [owner.astype(np.int64) << _BUCKET_BITS | buckets for owner, buckets in _subwords(texts)]
+            pairs = np.concatenate(found)
             pairs.sort()
             pairs = pairs[run_starts(pairs)]
             cells = labels.to_numpy()[pairs >> _BUCKET_BITS] << _BUCKET_BITS | pairs & ((1 << _BUCKET_BITS) - 1)

@@ -28,8 +28,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Rules whose verdict is neither ``allow`` nor ``block`` are ignored, and repeated rules count once.
     """
     url = F.coalesce("url", F.lit(""))
-    parts = {"host": lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    parsed = pages.drop("rule", "verdict").withColumns(parts)
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = pages.drop("rule", "verdict").withColumns({"host": lower_ascii(host), "path": path})
     rules = materialize(_canonical_rules(rules))
 
     addresses = parsed.select(F.struct("host", "path").alias("address")).distinct()
@@ -46,7 +46,10 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
     host, path = lower_ascii(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     host_key = F.when(host == "", "").otherwise(_host_key(host))
     keyed = rules.where(F.col("verdict").isin("allow", "block")).select(
-        host_key.alias("host_key"), _path_key(host_key, path).alias("prefix"), F.concat(host, path).alias("rule"), "verdict"
+        host_key.alias("host_key"),
+        _path_key(host_key, path).alias("prefix"),
+        F.concat(host, path).alias("rule"),
+        "verdict",
     )
     return keyed.distinct()
 

@@ -27,7 +27,7 @@ def test_only_maximal_conversations_stay_however_they_are_numbered_and_cut(spark
     expected = {
         conv: chatml(turns)
         for conv, turns in chats.items()
-        if not any(longer[: len(turns)] == turns and (longer != turns or other < conv) for other, longer in chats.items())
+        if not any(more[: len(turns)] == turns and (more != turns or other < conv) for other, more in chats.items())
     }
     found = {}
     for row in format_chats(table(spark, rows + rows[::7], TURN), turns_per_part=4).orderBy("part").collect():
@@ -38,7 +38,8 @@ def test_only_maximal_conversations_stay_however_they_are_numbered_and_cut(spark
 def test_odd_turns_and_the_spans_to_train_on(spark):
     long = "🙂" * 500_000
     rows = [(1, 0, "user", None), (1, 1, "assistant", long), (1, None, None, "hello"), (1, 2, "assistant", "")]
-    rows += [(None, 0, "user", "lost"), (2, 0, "user", "x"), (2, 0, "user", "y"), (3, 5, "user", "y"), (3, 5, "user", "x")]
+    rows += [(2, 0, "user", "x"), (2, 0, "user", "y"), (3, 5, "user", "y"), (3, 5, "user", "x")]
+    rows += [(None, 0, "user", "lost")]
     turns = table(spark, [(*row, 1, 2) for row in rows], TURN + ", part int, digest int")
     odd, tied = format_chats(turns).orderBy("conv_id").collect()
     assert odd.text == chatml([("unknown", "hello"), ("user", ""), ("assistant", long), ("assistant", "")])

@@ -50,7 +50,9 @@ def test_the_overlaps_equal_a_search_at_every_word(spark, shingle_words):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize(("n_docs", "items", "kept"), [(3, [(1, "B c")], [1, 2]), (3, [], [0, 1, 2]), (0, [(1, "b")], [])])
+@pytest.mark.parametrize(
+    ("n_docs", "items", "kept"), [(3, [(1, "B c")], [1, 2]), (3, [], [0, 1, 2]), (0, [(1, "b")], [])]
+)
 def test_clean_rows_stay_with_all_their_columns(spark, n_docs, items, kept):
     rows = [(0, "a b c", 1, 2), (1, "a c b", 3, 4), (2, None, 5, 6)]
     docs = table(spark, rows[:n_docs], "doc_id long, text string, document int, words int")

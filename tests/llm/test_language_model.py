@@ -71,6 +71,7 @@ def test_held_out_texts_are_likelier_than_under_unigrams(spark, data_root):
 
 def test_an_untrained_model_clashing_columns_and_an_empty_table(spark):
     model = fit_class_model(table(spark, []), n_classes=10, passes=1)
-    (row,) = score_texts(table(spark, [(1, "a b", 5, 6)], "doc_id long, text string, score int, word int"), model).collect()
+    docs = table(spark, [(1, "a b", 5, 6)], "doc_id long, text string, score int, word int")
+    (row,) = score_texts(docs, model).collect()
     assert tuple(row) == pytest.approx((1, 3, 0, -3, 0, 10))
     assert score_texts(table(spark, []), model).collect() == []

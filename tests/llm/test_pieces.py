@@ -49,7 +49,9 @@ def test_odd_texts_get_the_ids_of_sentencepiece(spark, model, original):
     assert [row["round_trips"] for row in rows] == ["▁" not in (text or "") for text in texts]
 
 
-@pytest.mark.parametrize(("kind", "squeezes", "first_mark"), [("BPE", False, False), ("BPE", True, True), ("UNIGRAM", True, True)])
+@pytest.mark.parametrize(
+    ("kind", "squeezes", "first_mark"), [("BPE", False, False), ("BPE", True, True), ("UNIGRAM", True, True)]
+)
 def test_models_with_arbitrary_pieces_and_scores(spark, tmp_path, model_file, kind, squeezes, first_mark):
     rng, proto = random.Random(2), ModelProto.FromString(model_file.read_bytes())
     del proto.pieces[259:]

@@ -65,8 +65,9 @@ def test_the_share_of_content_lines_decides(spark):
 
 def test_the_trained_model_agrees_with_labels_that_it_never_saw(spark, data_root):
     docs, labels = (queries.read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
-    judged = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), fit_line_model(docs, labels.where("doc_id % 2 = 0")))
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
+    judged = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).where("NOT base_failed")
+    kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.998 and kept[0] < 0.03
 
 

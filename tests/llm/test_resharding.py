@@ -81,5 +81,6 @@ def test_the_sample_fills_forty_shards_evenly(spark, data_root):
     docs = pq.read_table(f"{folder}/documents.parquet").to_pylist()
     expected = [(doc["doc_id"], len(doc["text"].encode()) + 16, zlib.crc32(doc["text"].encode())) for doc in docs]
     assert sorted(row[:3] for row in rows) == sorted(expected)
-    assert [sizes[shard] for shard in range(40)] == pytest.approx([sizes.total() / 40] * 40, abs=max(r.size for r in rows))
+    largest = max(row.size for row in rows)
+    assert [sizes[shard] for shard in range(40)] == pytest.approx([sizes.total() / 40] * 40, abs=largest)
     assert_gapless(rows)
