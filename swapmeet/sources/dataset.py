@@ -54,7 +54,8 @@ class Dataset:
 
     def store(self, contacts: bool = True) -> Store:
         """The collections as a matcher reads them, for which documents need no key."""
-        return Store(self._collection("stored_offers").scan, self._collection("stored_users").scan if contacts else None)
+        users = self._collection("stored_users").scan if contacts else None
+        return Store(self._collection("stored_offers").scan, users)
 
     @property
     def offer_topic(self) -> Topic:

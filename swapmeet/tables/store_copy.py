@@ -10,13 +10,13 @@ from swapmeet.functions.times import instant, month_before
 from swapmeet.operators.offers import OFFER_FIELDS, latest_edits
 from swapmeet.operators.records import decode_rows, latest
 from swapmeet.operators.users import USER_VERSION, changed_versions, newest_versions, stored_versions
-from swapmeet.schemas import OFFER
+from swapmeet.schemas import OFFER, STORED_OFFER, extended
 from swapmeet.sources.dataset import Dataset
 from swapmeet.sources.outputs import AppendTable, MergeTable
 from swapmeet.sources.store import Store
 from swapmeet.workspace import materialize_all, materialize_counted
 
-_COPIED_OFFER = "offer_guid string, user_id long, give string, take string, updated_at timestamp, doc_id long, edit boolean"
+_COPIED_OFFER = extended(STORED_OFFER, edit="boolean")
 
 
 @dataclass(frozen=True)

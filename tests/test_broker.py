@@ -43,7 +43,8 @@ def topic_in(spark, log: Path) -> KafkaTopic:
     class Writer(DataSourceWriter):
         def write(self, rows):
             with log.open("a") as lines:
-                lines.writelines(json.dumps([bytes(row.key).decode(), bytes(row.value).decode()]) + "\n" for row in rows)
+                for row in rows:
+                    lines.write(json.dumps([bytes(row.key).decode(), bytes(row.value).decode()]) + "\n")
             return WriterCommitMessage()
 
     class Connector(DataSource):
@@ -66,8 +67,8 @@ def topic_in(spark, log: Path) -> KafkaTopic:
 
 def test_a_drained_chain_archives_and_notifies_every_match(spark, tmp_path):
     posted = topic_rows(*[offer("new", 1, "saw", "tent")] * 2)
-    tables = {"stored_offers": [(1, "old", 1, "tent", "saw", None)], "stored_users": [(1, 1, "a@x.test", "A", "B", None)]}
-    data = Dataset(spark, add_rows(tmp_path, offer_topic=posted, **tables))
+    offers, users = [(1, "old", 1, "tent", "saw", None)], [(1, 1, "a@x.test", "A", "B", None)]
+    data = Dataset(spark, add_rows(tmp_path, offer_topic=posted, stored_offers=offers, stored_users=users))
     matcher = Matcher(spark, f"{tmp_path}/out", data.store(), topic_in(spark, tmp_path / "matches"))
     chain = Chain(data.offer_topic, matcher, RunSettings.draining(f"{tmp_path}/out"))
     chain.run()

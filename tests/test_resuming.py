@@ -114,8 +114,9 @@ def test_polling_before_every_batch_brings_edits_and_deleted_users(spark, tmp_pa
 
     now = datetime.now(UTC)
     add_rows(tmp_path, user_changes=[(1, "delete", 1, 1, None, None, None, now)])
-    result = job(spark, add_rows(tmp_path, offer_topic=[(0, 1, now, offer("a", 1, "red tent", "saw")), (0, 2, now, asks)]))
-    assert bag(result.select("msg_offset", "dbGive", "dbEmail")) == {(0, "tent", "a@x.test"): 1, (2, "red tent", None): 1}
+    folder = add_rows(tmp_path, offer_topic=[(0, 1, now, offer("a", 1, "red tent", "saw")), (0, 2, now, asks)])
+    result = job(spark, folder).select("msg_offset", "dbGive", "dbEmail")
+    assert bag(result) == {(0, "tent", "a@x.test"): 1, (2, "red tent", None): 1}
 
 
 def test_standing_matches_follow_an_edit_that_is_taken_back(spark, tmp_path):

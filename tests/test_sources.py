@@ -97,7 +97,8 @@ def test_a_job_that_needs_document_keys_takes_them_from_any_field_or_fails(spark
     documents = [{"id": key, "offerGuid": "g", "userId": key, "give": "saw", "take": "saw"} for key in (1, 2)]
     (tmp_path / "offers.json").write_text("\n".join(map(json.dumps, documents)))
     address = f"{tmp_path}/offers.json?format=json&spelling=camel"
-    assert [row[:2] for row in matching.match_whole_store(spark, {"stored_offers": f"{address}&key=id"}).collect()] == [(1, 2)]
+    pairs = matching.match_whole_store(spark, {"stored_offers": f"{address}&key=id"})
+    assert pairs.select("a_doc_id", "b_doc_id").collect() == [(1, 2)]
     with pytest.raises(Exception, match="needs an integer key"):
         matching.match_whole_store(spark, {"stored_offers": address})
 

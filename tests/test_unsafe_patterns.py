@@ -44,7 +44,8 @@ def test_a_matcher_publishes_the_rest_and_lists_what_it_cannot_decide(spark, tmp
 
 
 def test_the_pattern_join_has_the_same_guard(spark, tmp_path):
-    pairs = matching.accepted_term_pairs(spark, add_rows(tmp_path, stored_offers=stored(OWNERS + ASKERS), offer_topic=[]))
+    folder = add_rows(tmp_path, stored_offers=stored(OWNERS + ASKERS), offer_topic=[])
+    pairs = matching.accepted_term_pairs(spark, folder)
     gives = {guid: give for guid, _, give, _ in OWNERS}
     assert bag(pairs.where("give != 'tent'")) == {(TAKES[asker], gives[owner]): 1 for asker, owner in DECIDED}
 
@@ -61,7 +62,8 @@ def test_a_guarded_search_agrees_with_a_plain_one(spark):
 
 
 def test_the_screen_tells_ambiguous_repeats_from_everyday_ones(spark):
-    expected = dict.fromkeys(["(saw|axe)+", "(red |blue )*bike", "(?:saw|sander)+", "(saws? )+", r"(\w+ )?saw", "(a~)+"])
+    everyday = ["(saw|axe)+", "(red |blue )*bike", "(?:saw|sander)+", "(saws? )+", r"(\w+ )?saw", "(a~)+"]
+    expected = dict.fromkeys(everyday)
     expected |= dict.fromkeys(["(.{1,3}){1,50}!", r"(.\s?)+$"], "nested_repeat")
     expected |= dict.fromkeys(["(a|aa)+!", "(aa|b|a)+!", "(?i)(a|A)+!"], "repeated_choice")
     takes = spark.createDataFrame([(take,) for take in expected], "take string")

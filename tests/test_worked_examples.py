@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from swapmeet.plans import history, mail, market, matching, store, topics
+from swapmeet.schemas import SIDES
 from swapmeet.sources.dataset import TABLE_SCHEMAS
 from tests.compare import bag
 from tests.tables import add_rows, at, offer, payload, topic_rows
@@ -30,7 +31,7 @@ def users(*rows: tuple) -> list[tuple]:
 
 def match(**sides: tuple) -> bytes:
     """A match message from the stream side's and the db side's value of each field."""
-    return payload(**{side + name: both[place] for name, both in sides.items() for place, side in enumerate(("stream", "db"))})
+    return payload(**{side + name: value for name, both in sides.items() for side, value in zip(SIDES, both)})
 
 
 def twice(rows: list[tuple]) -> list[tuple]:
@@ -47,7 +48,10 @@ example(
     legacy_docs=[
         (1, "offer", '{"user_id":1,"offer_guid":"g","give":[1],"email":"e"}'),
         (2, "user", '{"user_id":2,"give":"saw","email":"e"}'),
-        *[(3 + n, "offer", f"{{{id}}}") for n, id in enumerate(['"userId":1', '"user_id":"1"', '"user_id":0', '"user_id":1.5'])],
+        (3, "offer", '{"userId":1}'),
+        (4, "offer", '{"user_id":"1"}'),
+        (5, "offer", '{"user_id":0}'),
+        (6, "offer", '{"user_id":1.5}'),
     ],
 )
 example(
@@ -67,7 +71,8 @@ example(
 )
 example(
     store.link_duplicate_accounts,
-    [(n + 1, n // 2 + 1, 1, 4000, 2000) for n in range(4000)] + [(n + 4001, n + 9000, 9000, 3000, 3000) for n in range(3000)],
+    [(n + 1, n // 2 + 1, 1, 4000, 2000) for n in range(4000)]
+    + [(n + 4001, n + 9000, 9000, 3000, 3000) for n in range(3000)],
     stored_users=users(
         *[(n // 2 + 1, f"chain{(n + 1) // 2}@x.test") for n in range(4000)],
         *[(n + 9000, (" Hot@X.test ", "hot@x.test")[n % 2]) for n in range(3000)],
@@ -87,13 +92,17 @@ example(
 )
 example(
     topics.offer_version_history,
-    [("g", 1, 1, "a", None, at(0), at(1), 2), ("g", 2, 1, "b", None, at(1), at(1), 1), ("g", 3, 1, "a", None, at(1), None, 1)],
+    [
+        ("g", 1, 1, "a", None, at(0), at(1), 2),
+        ("g", 2, 1, "b", None, at(1), at(1), 1),
+        ("g", 3, 1, "a", None, at(1), None, 1),
+    ],
     offer_topic=twice([(part, 0, at(min(part, 1)), offer("g", 1, give, None)) for part, give in enumerate("aaba")]),
 )
 example(
     topics.topic_lateness,
     [("offer_topic", 0, 5, 3, 2, 0, 86_400_000), ("match_topic", 0, 2, 1, 0, 0, 0)],
-    offer_topic=twice([(0, n, time, None) for n, time in enumerate([at(0), at(0), at(-60), at(-60) - TICK, at(-1440)])]),
+    offer_topic=twice([(0, n, ts, None) for n, ts in enumerate([at(0), at(0), at(-60), at(-60) - TICK, at(-1440)])]),
     match_topic=[(0, 9, at(0) - TICK, None), (0, 1, at(0), None)],
 )
 example(
@@ -147,7 +156,8 @@ example(
 )
 example(
     history.archive_volume_report,
-    [("2024-03-14", 2, 1, 1, 2, 0), ("2024-03-15", 2, 2, 2, 1, 2), *[(p, 4, 3, 2, 2, 2) for p in ("2024-03", "2024", "all")]],
+    [("2024-03-14", 2, 1, 1, 2, 0), ("2024-03-15", 2, 2, 2, 1, 2)]
+    + [(period, 4, 3, 2, 2, 2) for period in ("2024-03", "2024", "all")],
     archive_lines=lines(
         (at(720) - TICK, match(OfferGuid="ab", UserId=(1, 2), Email="xy")),
         (at(0), match(OfferGuid=("a", None), UserId=(3, 4))),
@@ -158,13 +168,18 @@ example(
 example(
     history.daily_offer_funnel,
     [(date(2024, 3, 14), 4, 2, 1, 0.25)],
-    offer_topic=[*topic_rows(*[offer(guid, 1, "", "") for guid in [*"abcd", None]]), (1, 0, at(720), offer("a", 1, "", ""))],
+    offer_topic=[
+        *topic_rows(*[offer(guid, 1, "", "") for guid in [*"abcd", None]]),
+        (1, 0, at(720), offer("a", 1, "", "")),
+    ],
     match_topic=twice(topic_rows(match(OfferGuid="ab"))),
     mail_attempts=[(1, 0, 0, "db", "x", at(0), YES, 250), (2, 0, 0, "stream", "x", at(0), NO, 550)],
 )
 example(
     history.trader_communities,
-    [(n, 1, 3000, 2999) for n in range(1, 3001)] + [(n, 5000, 3001, 3000) for n in range(5000, 8001)] + [(9000, 9000, 1, 0)],
+    [(n, 1, 3000, 2999) for n in range(1, 3001)]
+    + [(n, 5000, 3001, 3000) for n in range(5000, 8001)]
+    + [(9000, 9000, 1, 0)],
     archive_lines=lines(*[(at(0), match(UserId=pair)) for pair in [(2, 1), (9000, 9000), (9000, 0), (0, 1)]]),
     match_topic=topic_rows(
         *[match(UserId=(n, n + 1)) for n in range(1, 3000)], *[match(UserId=(8000, n)) for n in range(5000, 8000)]
@@ -176,7 +191,7 @@ example(
     stored_offers=offers((1, "saw", "saw")),
     offer_topic=twice(
         topic_rows(
-            *[offer(guid, user, give, "saw") for guid, user, give in [(None, 2, "saw"), ("g1", 5, "new saw"), ("n", 2, "saw")]],
+            *[offer(None, 2, "saw", "saw"), offer("g1", 5, "new saw", "saw"), offer("n", 2, "saw", "saw")],
             *[offer("g1", 0, "saw", "saw"), offer("g1", 1, None, None), offer("n", 2, "saw", "saw")],
         )
     ),
@@ -207,7 +222,9 @@ example(
     [("n", -1, "pot", "saw", "g1", 1, "saw", "pot", None, None, None, email, None, None) for email in "abab"],
     **ONE_MATCH,
 )
-MARKET = offers((1, "saw", "pot"), (2, "pot", "pan"), (3, "pan", "saw"), (1, "pan", "saw"), (4, "axe", ""), (5, None, "("))
+MARKET = offers(
+    (1, "saw", "pot"), (2, "pot", "pan"), (3, "pan", "saw"), (1, "pan", "saw"), (4, "axe", ""), (5, None, "(")
+)
 example(
     market.explain_unmatched_offers,
     [
@@ -222,7 +239,13 @@ example(
 )
 example(
     market.pattern_reach,
-    [("pot", 1, YES, 1, 1, 0.2), ("pan", 1, YES, 1, 2, 0.4), ("saw", 2, YES, 1, 1, 0.2), ("", 1, YES, 4, 5, 1), ("(", 1, NO, 0, 0, 0)],
+    [
+        ("pot", 1, YES, 1, 1, 0.2),
+        ("pan", 1, YES, 1, 2, 0.4),
+        ("saw", 2, YES, 1, 1, 0.2),
+        ("", 1, YES, 4, 5, 1),
+        ("(", 1, NO, 0, 0, 0),
+    ],
     stored_offers=MARKET,
 )
 example(
