@@ -29,6 +29,7 @@ def derive(
                 made = compute(*chunk)
                 columns = pa.record_batch({field.name: made[field.name] for field in fields})
                 yield columns.cast(pa.schema(fields)).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from evaluating the function a second time for a filter on its result.
     function = F.arrow_udf(compute_in_chunks, result_type).asNondeterministic()

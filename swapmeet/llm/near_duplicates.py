@@ -181,10 +181,13 @@ def _texts_of(pairs: DataFrame, n_pairs: int, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a, b`` whose exact similarity reaches the threshold."""
+    """The pairs ``a, b`` whose exact similarity reaches the threshold.
+
+    They are stored, because a task that went on to merge them would need a second Python process.
+    """
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     compared = derive(with_texts, partial(_compare, similarity), "similarity double", ["text_a", "text_b"])
-    return compared.where(F.col("similarity") >= similarity.threshold - _ROUNDING).select(*pairs.columns)
+    return materialize(compared.where(F.col("similarity") >= similarity.threshold - _ROUNDING).select(*pairs.columns))
 
 
 def _reclassed(rows: DataFrame, merged: DataFrame) -> DataFrame:

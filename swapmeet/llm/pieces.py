@@ -15,8 +15,8 @@ from swapmeet.llm.arrays import as_text, bounds_of, bytes_of, code_points_of, cu
 from swapmeet.llm.frames import derive
 from swapmeet.llm.transducer import WORD_MARK, Lexicon, MergeGrammar, Normaliser, shortest_path
 
-# Each distinct word of a chunk is encoded once, so larger chunks save work.
-_CHUNK_BYTES = 3 << 20
+# Each distinct word of a chunk is encoded once, so larger chunks save work. Their lattice takes 60 times their size.
+_CHUNK_BYTES = 3 << 19
 _SPACE = ord(" ")
 _UTF8_LENGTH_LIMITS = [0, 0x80, 0x800, 0x10000]
 
