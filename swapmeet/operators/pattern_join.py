@@ -138,4 +138,4 @@ def _lane_by_lane(takes: DataFrame, gives: DataFrame) -> DataFrame:
     lanes = _LANES_PER_CORE * gives.sparkSession.sparkContext.defaultParallelism
     in_one_lane = gives.withColumn("lane", F.pmod(F.hash("give_id"), F.lit(lanes))).repartition(lanes, "lane")
     in_all_lanes = takes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return in_one_lane.join(never_broadcast(in_all_lanes), "lane").where(is_found(F.col("take"), F.col("give")))
+    return in_one_lane.join(never_broadcast(in_all_lanes), "lane").drop("lane").where(is_found(F.col("take"), F.col("give")))
