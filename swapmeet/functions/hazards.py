@@ -43,6 +43,8 @@ _CHARACTER_CHOICES = 8
 _WIDEST_SPACING = 64
 _MOST_STEPS = 1e30
 _HOURS_OF_STEPS = 1e13
+# Even a search that doubles with each character takes only milliseconds on a text this short.
+_HARMLESS_LENGTH = 20
 
 
 def hazard(pattern: Column) -> Column:
@@ -72,7 +74,8 @@ def may_never_end(pattern: Column, text_length: Column) -> Column:
     def is_untamed(name: Column) -> Column:
         return name.isNotNull() & ((name == "many_options") | pattern.rlike(_UNTAMED))
 
-    return F.exists(F.array(hazard(pattern)), is_untamed) | (worst_case_steps(pattern, text_length) > _HOURS_OF_STEPS)
+    explodes = (text_length > _HARMLESS_LENGTH) & F.exists(F.array(hazard(pattern)), is_untamed)
+    return explodes | (worst_case_steps(pattern, text_length) > _HOURS_OF_STEPS)
 
 
 def worst_case_steps(pattern: Column, text_length: Column | int) -> Column:
