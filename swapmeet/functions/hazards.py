@@ -26,6 +26,7 @@ _TO_LONG_REPEATS = [
     (r"(?:[*+]|\{\d++,\}|\{(?:\d++,)?(?:\d\d++|(?<=\)\{|\)\{\d,)[4-9])\})[?+]?", "*"),
 ]
 _IGNORING_SHORT_REPEATS = [(r"[^\p{L}\p{N})*}](?:\?|\{0,\d\})", ".")]  # an optional separator may not separate
+_SKIPPABLE_SEPARATOR = r"(?<=[*+])(?:\\[^\p{Alnum}]|\\[sh]|[ ,;:/-])\*\??(?=\\[wd]|\[)"  # as in \w*\s*\w*
 _MARKING_SHORT_REPEATS = [(r"(?:\{\d++,\d++\}|(?<!\})\?)[?+]?", "~")]
 _TO_SHAPE = [
     (r"\{[\d,]++\}|\?", ""),
@@ -42,7 +43,7 @@ _TO_END_OF_REPEATED_GROUP = r"(?:(?:[^()]|\((?:[^()]|\([^()]*+\))*+\))*+\)){1,4}
 _CHARACTER_CHOICES = 8
 _WIDEST_SPACING = 64
 _MOST_STEPS = 1e30
-_HOURS_OF_STEPS = 1e13
+_MINUTE_OF_STEPS = 1e10
 # Even a search that doubles with each character takes only milliseconds on a text this short.
 _HARMLESS_LENGTH = 20
 
@@ -75,7 +76,7 @@ def may_never_end(pattern: Column, text_length: Column) -> Column:
         return name.isNotNull() & ((name == "many_options") | pattern.rlike(_UNTAMED))
 
     explodes = (text_length > _HARMLESS_LENGTH) & F.exists(F.array(hazard(pattern)), is_untamed)
-    return explodes | (worst_case_steps(pattern, text_length) > _HOURS_OF_STEPS)
+    return explodes | (worst_case_steps(pattern, text_length) > _MINUTE_OF_STEPS)
 
 
 def worst_case_steps(pattern: Column, text_length: Column | int) -> Column:
@@ -96,7 +97,7 @@ def worst_case_steps(pattern: Column, text_length: Column | int) -> Column:
         return F.aggregate(choices, one_pass, lambda steps, more: F.least(steps * more, F.lit(_MOST_STEPS)))
 
     # Alternatives add up rather than multiply, and so do repeats that a separator stops. A final repeat cannot fail.
-    shape = _shape(pattern, _IGNORING_SHORT_REPEATS)
+    shape = _shape(F.regexp_replace(pattern, _SKIPPABLE_SEPARATOR, ""), _IGNORING_SHORT_REPEATS)
     chains = F.split(shape, r"\*?\|(?![^()]*+\))|\*\z|(?<=[aw]\*)-\*?|(?<=a)-\*(?=[aw])")
     return F.when(is_literal(pattern), one_pass).otherwise(F.array_max(F.transform(chains, chain_steps)))
 

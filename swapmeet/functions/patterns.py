@@ -4,11 +4,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swapmeet.functions.hazards import may_never_end
-from swapmeet.functions.syntax import is_literal
+from swapmeet.functions.syntax import is_literal, without_spare_wildcards
 
 _JAVA_PATTERN = "java.util.regex.Pattern"
 # Without a repeated group, a grapheme construct or many repeats, a search neither recurses deeply nor runs away.
 _NEEDS_GUARD = r"\)[*+{]|\\[XR]|\\b\{|\A(?:[^*+?{]*+[*+?{]){5}"
+# Between these a pattern matches a whole text if it occurs in it. The line break ends any comment of the flag x.
+_BEFORE, _AFTER = "(?s:.*?)(?:", "(?x)\n)(?s:.*)"
+
+# The SQL function accepts(take, give). A search that overflows the stack is false, but a slow one is not refused.
+ACCEPTS_FUNCTION = rf"""
+    CREATE OR REPLACE TEMPORARY FUNCTION accepts(take STRING, give STRING) RETURNS BOOLEAN
+    RETURN CASE
+        WHEN take IS NULL OR give IS NULL THEN false
+        WHEN try_reflect('{_JAVA_PATTERN}', 'compile', take) IS NULL THEN false
+        WHEN take NOT RLIKE r'{_NEEDS_GUARD}' THEN give RLIKE take
+        ELSE 'true' <=> try_reflect(
+            '{_JAVA_PATTERN}',
+            'matches',
+            '{_BEFORE}' || coalesce(try_reflect('{_JAVA_PATTERN}', 'compile', take || r'\E'), take) || '{_AFTER}',
+            give
+        )
+    END
+"""
 
 
 def is_valid(pattern: Column) -> Column:
@@ -32,10 +50,11 @@ def is_found(pattern: Column, text: Column) -> Column:
 
     Null where that cannot be decided safely: the search overflows Java's stack, or it might never end.
     """
+    lean = without_spare_wildcards(pattern)
     return (
         F.when(is_literal(pattern), F.contains(text, pattern))
         .when(~needs_guard(pattern), F.rlike(text, pattern))
-        .when(~may_never_end(pattern, F.length(text)), _found_unless_overflowing(pattern, text))
+        .when(~may_never_end(lean, F.length(text)), _found_unless_overflowing(lean, text))
     )
 
 
@@ -52,9 +71,9 @@ def is_found_ignoring_case(pattern: Column, text: Column) -> Column:
 def _found_unless_overflowing(pattern: Column, text: Column) -> Column:
     """Reflection turns an error into null, but offers only a match of the whole text, so the pattern is wrapped.
 
-    An open quote must be closed first, and a line break ends any comment of the flag ``x``.
+    An open quote must be closed first.
     """
     closed = F.concat(pattern, F.lit(r"\E"))
     inner = F.when(pattern.contains(r"\Q") & is_valid(closed), closed).otherwise(pattern)
-    anywhere = F.concat(F.lit("(?s:.*?)(?:"), inner, F.lit("(?x)\n)(?s:.*)"))
+    anywhere = F.concat(F.lit(_BEFORE), inner, F.lit(_AFTER))
     return F.try_reflect(F.lit(_JAVA_PATTERN), F.lit("matches"), anywhere, text) == "true"

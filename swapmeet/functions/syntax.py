@@ -9,6 +9,9 @@ SPECIAL_CHARACTERS = r"\\\[\](){}.*+?^$|"
 _ALTERNATIVE = r"(?s)\G((?:[^|\\()\[]++|\\.|\[(?!\^\])[^\[\]\\]++\]|\([^()\[\\]*+\))*+)\|"
 # Flags, quotes and back references, through which one alternative can affect another.
 _CROSSES_ALTERNATIVES = r"\(\?(?!:)|\\[1-9kQc]"
+# All but the last of a run of ".*", and the escapes under which such a run may be plain text.
+_SPARE_WILDCARD = r"(?<!\\)\.\*(?=\.\*(?![+?*{\s#]))"
+_QUOTES = r"\\[Qc]"
 
 
 def is_literal(pattern: Column) -> Column:
@@ -16,6 +19,11 @@ def is_literal(pattern: Column) -> Column:
     return ~pattern.rlike(f"[{SPECIAL_CHARACTERS}]")
 
 
+def without_spare_wildcards(pattern: Column) -> Column:
+    """A valid pattern with each ``.*.*`` as ``.*``, which accepts the same texts with far less backtracking."""
+    return F.when(pattern.rlike(_QUOTES), pattern).otherwise(F.regexp_replace(pattern, _SPARE_WILDCARD, ""))
+
+
 def alternatives(pattern: Column) -> Column:
     """Patterns that together accept just what a valid pattern does: its alternatives, or else itself alone."""
     parts = F.regexp_extract_all(F.concat(pattern, F.lit("|")), F.lit(_ALTERNATIVE), 1)

@@ -4,8 +4,8 @@
 * ``db_offers`` and ``db_users``: the stored documents of real users.
 * ``suiting_texts``: the combinations of ``streamGive, streamTake, dbGive, dbTake`` that match,
   through which offers are paired by equi-joins. It is computed only for a statement that names it.
-* ``accepts(take, give)``: like ``give RLIKE take``, but false for nulls and invalid patterns. A join
-  on it is a nested loop, and unlike ``suiting_texts`` it has no guard against runaway patterns.
+* ``accepts(take, give)``: like ``give RLIKE take``, but false for nulls, invalid patterns and searches that
+  overflow the stack. A join on it is a nested loop, and unlike ``suiting_texts`` it does not refuse slow searches.
 """
 
 from threading import Lock
@@ -13,6 +13,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapmeet.functions.patterns import ACCEPTS_FUNCTION
 from swapmeet.operators.matching import index_both, suiting_kinds
 
 STANDARD_STATEMENT = """
@@ -23,15 +24,6 @@ STANDARD_STATEMENT = """
     JOIN db_offers o ON o.give = s.dbGive AND o.take = s.dbTake
 """
 
-_ACCEPTS_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION accepts(take STRING, give STRING) RETURNS BOOLEAN
-    RETURN CASE
-        WHEN take IS NULL OR give IS NULL THEN false
-        WHEN try_reflect('java.util.regex.Pattern', 'compile', take) IS NULL THEN false
-        ELSE give RLIKE take
-    END
-"""
-
 # The names belong to the session. A statement is bound to its own rows before another can take them over.
 _naming = Lock()
 
@@ -45,7 +37,7 @@ def run_statement(statement: str, events: DataFrame, offers: DataFrame, users: D
     with _naming:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
-        spark.sql(_ACCEPTS_FUNCTION)
+        spark.sql(ACCEPTS_FUNCTION)
         return spark.sql(statement)
 
 

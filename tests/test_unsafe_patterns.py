@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapmeet.functions.hazards import hazard
-from swapmeet.functions.patterns import is_found, is_valid, needs_guard
+from swapmeet.functions.patterns import ACCEPTS_FUNCTION, is_found, is_valid, needs_guard
+from swapmeet.functions.syntax import without_spare_wildcards
 from swapmeet.plans import matching, services
 from tests.compare import bag
 from tests.random_patterns import random_pattern, random_text
@@ -68,3 +69,30 @@ def test_the_screen_tells_ambiguous_repeats_from_everyday_ones(spark):
     expected |= dict.fromkeys(["(a|aa)+!", "(aa|b|a)+!", "(?i)(a|A)+!"], "repeated_choice")
     takes = spark.createDataFrame([(take,) for take in expected], "take string")
     assert dict(takes.select("take", hazard(F.col("take"))).collect()) == expected
+
+
+def test_chains_of_repeats_are_simplified_or_refused(spark):
+    words, wildcards = r"\w*\s*" * 8 + "saw", ".*" * 7 + "saw"
+    cases = [(words, "old hand saw", True), (words, "old axe", False), (words, "o" * 100 + "! saw", None)]
+    cases += [(wildcards, "o" * 5000 + " saw", True), (wildcards, "o" * 5000 + " Saw", False)]
+    rows = spark.createDataFrame([case[:2] for case in cases], "take string, give string")
+    assert rows.select("*", is_found(F.col("take"), F.col("give"))).collect() == cases
+
+
+def test_spare_wildcards_change_no_verdict(spark):
+    chance = random.Random(2)
+    parts = [*[".*"] * 8, *"ab.*+?|()[]^$-\\ #", "(?x)", "(?s)", "(?>", "{2}", r"\Q", r"\E", r"\c", r"\1"]
+    takes = [("".join(chance.choices(parts, k=chance.randint(2, 7))),) for _ in range(20_000)]
+    texts = F.lit(["".join(chance.choices("ab.*\n ", k=size % 6)) for size in range(30)])
+    take, lean = F.col("take"), without_spare_wildcards(F.col("take"))
+    changed = spark.createDataFrame(takes, "take string").where(is_valid(take) & (lean != take)).checkpoint()
+    outcomes = bag(changed.withColumn("give", F.explode(texts)).select(F.rlike("give", take), F.rlike("give", lean)))
+    assert set(outcomes) == {(True, True), (False, False)}
+
+
+def test_the_sql_function_survives_an_overflow(spark):
+    cases = [(TAKES["deep"], LONG_GIVE, False), (TAKES["deep"], "old saw", True), (TAKES["plain"], LONG_GIVE, True)]
+    cases += [(r"(a)+\Qb)", "ab)", True), ("(?x)(a)+ # b)", "ba", True), ("(a)+b", "ba", False)]
+    spark.sql(ACCEPTS_FUNCTION)
+    rows = spark.createDataFrame([case[:2] for case in cases], "take string, give string")
+    assert rows.selectExpr("*", "accepts(take, give)").collect() == cases
