@@ -34,11 +34,15 @@ def screen_runaway_patterns(
 ) -> DataFrame:
     """Quarantine the valid patterns that could stall or crash matching, without running any of them.
 
+    Screens the store, the offer topic and, where there are any, the pending offers that are still to be let in.
     Returns every distinct valid take with its offers and users, the steps that it may need on a
     text as long as the longest give (``min_length`` at least), and the ``hazard`` for which it is
     quarantined, if any. The table ``quarantine`` can be given to the matcher as its blocked takes.
     """
-    offers, take = _pooled_offers(Dataset(spark, inputs)), F.col("take")
+    data, take = Dataset(spark, inputs), F.col("take")
+    offers = _pooled_offers(data)
+    if (pending := data.pending_offers()) is not None:
+        offers = offers.union(pending.select(*offers.columns))
     text_length = max(offers.agg(F.max(F.length("give"))).first()[0] or 0, min_length)
     over_budget = F.when(F.col("worst_case_steps") > step_budget, "too_many_steps")
     screened = materialize(

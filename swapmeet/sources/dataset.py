@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapmeet import schemas
 from swapmeet.sources.archive import Archive
-from swapmeet.sources.files import spread_single_file
+from swapmeet.sources.files import Location, spread_single_file
 from swapmeet.sources.store import Collection, Store, collection_at
 from swapmeet.sources.topics import Topic, topic_at
 
@@ -16,6 +16,7 @@ Inputs = str | Mapping[str, str]
 
 TABLE_SCHEMAS = {
     "stored_offers": schemas.STORED_OFFER,
+    "pending_offers": schemas.STORED_OFFER,
     "stored_users": schemas.STORED_USER,
     "offer_topic": schemas.TOPIC_ROW,
     "match_topic": schemas.TOPIC_ROW,
@@ -52,6 +53,13 @@ class Dataset:
     def users(self) -> Collection:
         return replace(self._collection("stored_users"), needs_key=True)
 
+    def pending_offers(self) -> DataFrame | None:
+        """The offers that wait to be let into the store. This table is optional: None if there is none."""
+        if "pending_offers" not in self._addresses:
+            return None
+        pending = self._collection("pending_offers")
+        return None if pending.path and not Location(self.spark, pending.path).exists() else pending.read(self.spark)
+
     def store(self, contacts: bool = True) -> Store:
         """The collections as a matcher reads them, for which documents need no key."""
         users = self._collection("stored_users").scan if contacts else None

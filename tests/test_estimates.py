@@ -103,5 +103,14 @@ def test_runaway_patterns_are_quarantined(spark, tmp_path):
     assert quarantined == {take for take, hazard in expected.items() if hazard}
 
 
-def test_no_sample_pattern_is_quarantined(spark, data_sets):
-    assert matching.screen_runaway_patterns(spark, data_sets["sf0.1"]).where("quarantined").collect() == []
+def test_no_stored_or_posted_sample_pattern_is_quarantined(spark, data_sets):
+    tables = {name: f"{data_sets['sf0.1']}/{name}.parquet" for name in ("stored_offers", "offer_topic")}
+    assert matching.screen_runaway_patterns(spark, tables).where("quarantined").collect() == []
+
+
+def test_pending_runaway_patterns_are_told_from_those_that_look_alike(spark, data_sets):
+    screened = matching.screen_runaway_patterns(spark, data_sets["sf0.1"]).select("take", "quarantined").collect()
+    runaway = [r"\w*\s*" * 6, ".*" * 5, "(.{1,4}){1,", r"(\w+ ?)*?", "(.* ){1", r"(\w|[a-z]| ){1,", "(([a-z]+)+ ?)+"]
+    harmless = [r"(\w+ ){1,4}", r"(\d{1,3}\.){", "[(.*)+]+!", r"\([a-z]+\)+!", "(?:very )*?", r"( \d+)+$", r"\s*\d*$"]
+    verdicts = {form: {held for take, held in screened if form in take} for form in runaway + harmless}
+    assert verdicts == dict.fromkeys(runaway, {True}) | dict.fromkeys(harmless, {False})
