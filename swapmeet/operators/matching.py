@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.functions.patterns import is_found
-from swapmeet.operators.joins import sieve
+from swapmeet.operators.joins import never_broadcast, sieve
 from swapmeet.operators.pattern_join import possibly_accepted
 from swapmeet.operators.probes import count_grams, required_grams, with_probes, with_text_grams
 from swapmeet.workspace import materialize, materialize_counted, materialize_measured, side_by_side
@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 MAX_BUCKET_KINDS = 256
 # Checking a pair costs about as much as passing this many rows through the splitting of crowded buckets.
 _ROWS_PER_PAIR = 5
+# About this many gives of a crowded bucket share a join key.
+_KINDS_PER_LANE = 1024
 # A guess at how many kinds share a probe, which only sizes the sieve.
 _KINDS_PER_PROBE = 2
 # A batch counts as small if the store has at least this many times its rows.
@@ -99,6 +101,11 @@ class OfferIndex:
         )
         return cls(offers, pairing, *materialize_counted(kinds))
 
+    def wanted_by(self, askers: "OfferIndex", grams: DataFrame | None = None) -> "OfferIndex":
+        """The index without most kinds that none of a few askers accepts. ``grams`` are its stored ``give_grams``."""
+        kinds = possibly_accepted(self.kinds, askers.kinds, askers.kind_count, self.pairing.same, grams)
+        return OfferIndex(self.offers, self.pairing, *materialize_counted(kinds))
+
 
 def index_both(first: DataFrame, second: DataFrame, pairing: Pairing = ANY_PAIR) -> list[OfferIndex]:
     """Index two sets of offers at the same time."""
@@ -114,13 +121,22 @@ def match_offers(first: DataFrame, second: DataFrame, pairing: Pairing = ANY_PAI
     return match_indexed(*index_both(first, second, pairing))
 
 
-def match_batch(batch: DataFrame, batch_size: int, stored: DataFrame, pairing: Pairing = ANY_PAIR) -> DataFrame:
+def is_small_batch(batch_size: int, store_size: int) -> bool:
+    """Whether it pays to find the goods that a batch wants before matching it."""
+    return store_size >= _STORE_TO_SMALL_BATCH * batch_size
+
+
+def match_batch(
+    batch: DataFrame, batch_size: int, stored: DataFrame, pairing: Pairing = ANY_PAIR, store_size: int | None = None
+) -> DataFrame:
     """Like ``match_offers``, for a batch of known size that may be far smaller than the store.
 
     A small batch wants few of the stored goods. Under the standard rule the store is then only
-    scanned for those, and just they are indexed and shuffled.
+    scanned for those, and just they are indexed and shuffled. The store is counted unless there is a
+    ``store_size``, which may be rough, as it only chooses the plan.
     """
-    if pairing.accepts is not is_found or stored.count() < _STORE_TO_SMALL_BATCH * batch_size:
+    store_size = stored.count() if store_size is None else store_size
+    if pairing.accepts is not is_found or not is_small_batch(batch_size, store_size):
         return match_offers(batch, stored, pairing)
     arrivals = OfferIndex.of(batch, pairing)
     wanted = materialize(possibly_accepted(stored, arrivals.kinds, arrivals.kind_count, pairing.same))
@@ -194,7 +210,7 @@ def _candidates(placed: DataFrame, kinds: DataFrame, pairing: Pairing) -> DataFr
     crowded, crowded_pairs = _crowded_buckets(members.where("may_crowd"), limit)
     members = members.drop("may_crowd")
     if crowded_pairs * _ROWS_PER_PAIR > member_count:
-        split = _split_by_pattern(members.join(crowded, "bucket", "semi"), kinds, pairing)
+        split = _split_by_pattern(members.join(crowded, "bucket"), kinds, pairing)
         members = members.join(crowded, "bucket", "anti").unionByName(split)
 
     a = members.where(_is_on(_A)).select("bucket", F.col("id").alias("a_id"))
@@ -213,12 +229,16 @@ def _split_by_pattern(members: DataFrame, kinds: DataFrame, pairing: Pairing) ->
     """Move each kind to one bucket per opposite take that accepts its give, named after both takes.
 
     A give is tried once with each distinct take in its bucket, however many kinds have that take.
+    The gives of a bucket are dealt into lanes, by its sizes ``a`` and ``b``, so that many tasks share it.
     """
     texts = kinds.where(F.col("required").isNotNull()).select("id", "side", "give", "take")
     crowd = materialize(materialize(members.distinct()).join(texts, ["id", "side"]))
-    opposite_takes = crowd.select("bucket", _opposite_side(), F.col("take").alias("opposite_take")).distinct()
+    opposite_takes = crowd.select("bucket", "a", "b", _opposite_side(), F.col("take").alias("opposite_take")).distinct()
+    lanes = F.ceil(F.when(_is_on(_A), F.col("a")).otherwise(F.col("b")) / _KINDS_PER_LANE)
+    in_all_lanes = opposite_takes.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("a", "b")
     return materialize(
-        crowd.join(opposite_takes, ["bucket", "side"])
+        crowd.withColumn("lane", F.pmod("id", lanes))
+        .join(never_broadcast(in_all_lanes), ["bucket", "side", "lane"])
         .where(_unless_false(pairing.accepts(F.col("opposite_take"), F.col("give"))))
         .select("id", "side", _bucket("take", "opposite_take"))
         .distinct()

@@ -67,13 +67,23 @@ def pair_terms(takes: DataFrame, gives: DataFrame, max_constant_patterns: int =
     return TermPairs(patterns.select(*takes.columns, worded.isNotNull().alias("valid")), texts, pairs)
 
 
+def give_grams(offers: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Each ``gram`` of each give, with a hash of that give."""
+    return with_text_grams(_with_digest(offers), scope).select("_digest", "gram")
+
+
 def possibly_accepted(
-    offers: DataFrame, patterns: DataFrame, pattern_count: int, scope: tuple[str, ...] = ()
+    offers: DataFrame,
+    patterns: DataFrame,
+    pattern_count: int,
+    scope: tuple[str, ...] = (),
+    grams: DataFrame | None = None,
 ) -> DataFrame:
     """Drop most offers whose ``give`` none of the patterns accepts, in scans that shuffle no offer.
 
     ``patterns`` is a stored table with ``take`` and the grams that it ``required`` in the scope. An
     accepted offer is always kept. This pays when the patterns are few and the offers many.
+    A caller that has stored the offers' ``give_grams`` passes them as ``grams``.
     """
     worded = is_worded(F.col("required"))
     wordless = _searches(patterns.where(~worded).select("take").distinct().limit(MAX_CONSTANT_PATTERNS + 1))
@@ -81,14 +91,18 @@ def possibly_accepted(
         return offers
 
     probes = with_probes(patterns, count_grams(patterns), scope).select(F.col("probe").alias("gram"))
-    keyed = offers.withColumn("_digest", F.xxhash64("give"))
-    wanted = sieve(with_text_grams(keyed, scope), probes, ["gram"], _ROOM_PER_PROBE * pattern_count).select("_digest")
+    keyed, grams = _with_digest(offers), give_grams(offers, scope) if grams is None else grams
+    wanted = sieve(grams, probes, ["gram"], _ROOM_PER_PROBE * pattern_count).select("_digest")
     if wordless:
         accepted_or_undecided = F.coalesce(reduce(or_, wordless.values()), F.lit(True))
         wanted = wanted.union(keyed.where(accepted_or_undecided).select("_digest"))
     return sieve(keyed, wanted, ["_digest"]).drop("_digest")
 
 
+def _with_digest(offers: DataFrame) -> DataFrame:
+    return offers.withColumn("_digest", F.xxhash64("give"))
+
+
 def _through_probes(
     takes: DataFrame, take_count: int, gives: DataFrame, sizes: tuple[int, ...] = GRAM_SIZES
 ) -> DataFrame:
@@ -138,4 +152,5 @@ def _lane_by_lane(takes: DataFrame, gives: DataFrame) -> DataFrame:
     lanes = _LANES_PER_CORE * gives.sparkSession.sparkContext.defaultParallelism
     in_one_lane = gives.withColumn("lane", F.pmod(F.hash("give_id"), F.lit(lanes))).repartition(lanes, "lane")
     in_all_lanes = takes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return in_one_lane.join(never_broadcast(in_all_lanes), "lane").drop("lane").where(is_found(F.col("take"), F.col("give")))
+    tried = in_one_lane.join(never_broadcast(in_all_lanes), "lane").drop("lane")
+    return tried.where(is_found(F.col("take"), F.col("give")))

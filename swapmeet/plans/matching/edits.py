@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.operators.matching import Pairing, match_offers, match_within
+from swapmeet.operators.matching import Pairing, match_batch, match_offers, match_within
 from swapmeet.operators.offers import OFFER_FIELDS, in_store_spelling, is_storable, latest_edits
 from swapmeet.operators.ordered import with_following, with_position
 from swapmeet.operators.records import decode_records, decode_rows
@@ -54,15 +54,25 @@ def match_changes_after_upserts(spark: SparkSession, inputs: Inputs, output: str
 
     Compares the pairs of guids that match in the store with those that match once every guid holds
     its latest record. Returns ``guid_a < guid_b`` and the ``outcome``, "gained" or "lost".
+
+    The first run matches the whole store to fill the table. Later ones match only the guids that the topic
+    edits or that changed since the run before, against the rest.
     """
+    versions, other_guid = _versions(Dataset(spark, inputs)), Pairing(different=("offer_guid",))
+    standing, current = StandingMatches(spark, output_folder(spark, output)), versions.where("after")
+    differs = F.col("before") != F.col("after")
+    if (guids := standing.changed_guids(current)) is None:
+        matches = match_within(versions, "offer_guid", other_guid)
+    else:
+        guids = materialize(guids.union(versions.where(differs).select("offer_guid")).distinct())
+        matches = match_batch(*materialize_counted(versions.join(guids, "offer_guid", "semi")), versions, other_guid)
+
+    both = ("a.offer_guid", "b.offer_guid")
+    by_pair = matches.groupBy(F.least(*both).alias("guid_a"), F.greatest(*both).alias("guid_b"))
     paired_in = [F.max(F.col("a")[state] & F.col("b")[state]).alias(state) for state in ("before", "after")]
-    pairs = materialize(
-        match_within(_versions(Dataset(spark, inputs)), "offer_guid", Pairing(different=("offer_guid",)))
-        .groupBy(F.col("a.offer_guid").alias("guid_a"), F.col("b.offer_guid").alias("guid_b"))
-        .agg(*paired_in)
-    )
-    changes = pairs.where(F.col("before") != F.col("after"))
-    StandingMatches(spark, output_folder(spark, output)).bring_to(pairs.where("after"))
+    pairs = materialize(by_pair.agg(*paired_in))
+    standing.bring_to(pairs.where("after"), current, guids)
+    changes = pairs.where(differs)
     return changes.select(*PAIR_KEY, F.when(F.col("after"), "gained").otherwise("lost").alias("outcome"))
 
 

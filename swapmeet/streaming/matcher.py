@@ -1,6 +1,6 @@
 """The matcher: pairs each arriving offer with the stored offers that suit both sides, and publishes the matches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from swapmeet.functions.codec import encode_json
 from swapmeet.functions.times import instant
 from swapmeet.operators.contacts import with_both_contacts
-from swapmeet.operators.matching import OfferIndex, Pairing, match_batch, match_indexed
+from swapmeet.operators.matching import OfferIndex, Pairing, is_small_batch, match_batch, match_indexed
 from swapmeet.operators.offers import OFFER_FIELDS, match_fields
+from swapmeet.operators.pattern_join import give_grams
 from swapmeet.operators.records import decode_rows
 from swapmeet.schemas import MATCH, OFFER, PLAIN_MATCH, RECORD_KEY
 from swapmeet.sources.store import Store, pinned
@@ -19,7 +20,7 @@ from swapmeet.sources.topics import FolderTopic, Topic
 from swapmeet.streaming.rejects import RejectedOffers
 from swapmeet.streaming.runner import Batch, RunSettings
 from swapmeet.streaming.service import Service
-from swapmeet.workspace import side_by_side
+from swapmeet.workspace import materialize_on_demand, side_by_side
 
 
 class Matcher(Service):
@@ -37,6 +38,7 @@ class Matcher(Service):
         self.sink = sink or FolderTopic(f"{folder}/match_topic").create(spark)
         self.schema = MATCH if store.users else PLAIN_MATCH
         self.rejects = RejectedOffers(spark, folder)
+        self._store_size = 0
 
     def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
         return self._follow(decode_rows(source.stream(self.spark, settings.fail_on_data_loss), OFFER), settings)
@@ -63,7 +65,10 @@ class Matcher(Service):
         )
 
     def _pairs(self, arrivals: DataFrame, size: int, stored: DataFrame, pairing: Pairing) -> DataFrame:
-        return match_batch(arrivals, size, stored, pairing)
+        # The store is counted again only for a batch that is large against its last known size.
+        if not is_small_batch(size, self._store_size):
+            self._store_size = stored.count()
+        return match_batch(arrivals, size, stored, pairing, self._store_size)
 
     def _publish(self, batch: Batch, matches: DataFrame) -> None:
         self.sink.publish(matches.select(encode_json(self.schema).alias("payload")), batch.query_id, batch.id)
@@ -76,21 +81,27 @@ class SnapshotMatcher(Matcher):
     """A matcher that copies and indexes the store once, when it starts.
 
     Batches are cheaper, but what is written to the store afterwards shows only after a restart.
+    The stored gives are cut into grams once, at the first small batch, and later ones look their probes up there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, store: Store, sink: Topic | None = None):
         super().__init__(spark, folder, store, sink)
         self._live_store = store
         self._index: OfferIndex | None = None
+        self._grams: Callable[[], DataFrame] | None = None
 
     def start(self, source: Topic, *, settings: RunSettings) -> StreamingQuery:
         self.store = self._live_store.snapshot(self.spark)
         stored = self.store.offers(self.spark).select(*OFFER_FIELDS)
         self._index = OfferIndex.of(_allowed(stored, self._blocked(self.store)))
+        self._grams = materialize_on_demand(give_grams(self._index.kinds.select("give").distinct()))
         return super().start(source, settings=settings)
 
     def _pairs(self, arrivals: DataFrame, size: int, stored: DataFrame, pairing: Pairing) -> DataFrame:
-        return match_indexed(OfferIndex.of(arrivals, pairing), self._index)
+        askers, partners = OfferIndex.of(arrivals, pairing), self._index
+        if is_small_batch(askers.kind_count, partners.kind_count):
+            partners = partners.wanted_by(askers, self._grams())
+        return match_indexed(askers, partners)
 
 
 class PhasedMatcher(Matcher):

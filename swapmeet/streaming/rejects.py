@@ -24,20 +24,29 @@ class RejectedOffers(AppendTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/rejected_offers", _REJECTED_OFFER)
+        self._screened: tuple[DataFrame | None, DataFrame | None] = (None, None)
 
     def add(self, batch: Batch, known: DataFrame, undecided: list[DataFrame], blocked: DataFrame | None = None) -> None:
-        """List the rejects among a batch and the ``known`` offers. ``undecided`` is what ``Pairing`` reported."""
+        """List the rejects among a batch and the ``known`` offers. ``undecided`` is what ``Pairing`` reported.
 
-        def refused(offers: DataFrame) -> DataFrame:
-            allowed = offers if blocked is None else offers.join(blocked, "take", "anti")
+        The known patterns are not screened again if ``known`` and ``blocked`` are the very tables of the last batch.
+        """
+        if self.has_batch(batch.id):
+            return
+
+        def refused(offers: DataFrame, screened: bool = False) -> DataFrame:
+            unscreened = offers.limit(0) if screened else offers
+            allowed = unscreened if blocked is None else unscreened.join(blocked, "take", "anti")
             causes = [("bad_pattern", with_invalid_pattern(allowed))]
             causes += [("undecided_pattern", offers.join(kinds, ["give", "take"], "semi")) for kinds in undecided]
-            causes += [] if blocked is None else [("blocked_pattern", offers.join(blocked, "take", "semi"))]
+            causes += [] if blocked is None else [("blocked_pattern", unscreened.join(blocked, "take", "semi"))]
             return reduce(DataFrame.unionByName, [rows.withColumn("reason", F.lit(name)) for name, rows in causes])
 
         # A store need not have document ids, so a known offer is recognized by all of its fields.
         offer = F.struct("msg_partition", "msg_offset", "doc_id", *OFFER_FIELDS)
         listed = self.read()
-        from_known = refused(known).unionByName(listed.limit(0), allowMissingColumns=True)
+        unchanged = known is self._screened[0] and blocked is self._screened[1]
+        from_known = refused(known, screened=unchanged).unionByName(listed.limit(0), allowMissingColumns=True)
         new = from_known.join(listed.select(offer.alias("listed")), offer == F.col("listed"), "anti")
         self.append(refused(in_store_spelling(batch.rows)).unionByName(new, allowMissingColumns=True), batch.id)
+        self._screened = (known, blocked)

@@ -6,24 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.operators.records import latest
-from swapmeet.sources.outputs import MergeTable
+from swapmeet.sources.outputs import AppendTable, MergeTable
 
 PAIR_KEY = ["guid_a", "guid_b"]
 _CHANGE = "guid_a string, guid_b string, stands boolean, batch_id long"
 
 
 class StandingMatches:
-    """A table of ``guid_a, guid_b`` in which the last change to each pair decides whether it stands."""
+    """A table of ``guid_a, guid_b`` in which the last change to each pair decides whether it stands.
+
+    After each change it notes a digest of every offer that the pairs were found among, so that the next
+    run can tell which guids have changed. A run that failed before that note leaves all guids in doubt.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         last_change = partial(latest, keys=PAIR_KEY, order=["batch_id"])
         self._table = MergeTable(spark, f"{folder}/standing", _CHANGE, last_change)
+        self._matched = AppendTable(spark, f"{folder}/matched_offers", "offer_guid string, digest long")
+
+    def changed_guids(self, offers: DataFrame) -> DataFrame | None:
+        """The guids that came, went or got other texts since the last change, or None if that is not known."""
+        if not self._matched.has_batch(self._last_batch_id()):
+            return None
+        then = self._matched.read_batch(self._last_batch_id())
+        return _difference(_digests(offers), then).select("offer_guid")
 
-    def bring_to(self, pairs: DataFrame) -> None:
-        """Make these distinct pairs the ones that stand, by merging only how they differ from the table."""
-        votes = pairs.select(*PAIR_KEY, F.lit(1).alias("vote")).union(self.read().withColumn("vote", F.lit(-1)))
-        differing = votes.groupBy(*PAIR_KEY).agg(F.sum("vote").alias("vote")).where(F.col("vote") != 0)
-        self.apply(differing.withColumn("stands", F.col("vote") > 0))
+    def bring_to(self, pairs: DataFrame, offers: DataFrame, guids: DataFrame | None = None) -> None:
+        """Make these distinct pairs of the offers the ones that stand, by merging only how they differ from the table.
+
+        With ``guids``, they are all the pairs that have one of those on either side, and the others stay as they are.
+        """
+        standing = self.read()
+        if guids is not None:
+            as_first, as_second = (standing.join(guids.toDF(side), side, "semi") for side in PAIR_KEY)
+            standing = as_first.unionByName(as_second).distinct()
+        self.apply(_difference(pairs.select(*PAIR_KEY), standing))
+        self._matched.append(_digests(offers), self._last_batch_id())
 
     def apply(self, changes: DataFrame) -> None:
         """Add or withdraw pairs, according to their flag ``stands``."""
@@ -32,3 +50,17 @@ class StandingMatches:
 
     def read(self) -> DataFrame:
         return self._table.read().where("stands").select(*PAIR_KEY)
+
+    def _last_batch_id(self) -> int:
+        return self._table.next_batch_id() - 1
+
+
+def _digests(offers: DataFrame) -> DataFrame:
+    return offers.select("offer_guid", F.xxhash64("give", "take").alias("digest"))
+
+
+def _difference(now: DataFrame, then: DataFrame) -> DataFrame:
+    """The rows that only one of the two has, flagged by whether each ``stands`` now."""
+    votes = now.withColumn("vote", F.lit(1)).unionByName(then.withColumn("vote", F.lit(-1)))
+    differing = votes.groupBy(*now.columns).agg(F.sum("vote").alias("vote")).where(F.col("vote") != 0)
+    return differing.select(*now.columns, (F.col("vote") > 0).alias("stands"))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -89,6 +89,11 @@ def materialize_counted(rows: DataFrame, session: SparkSession | None = None) ->
     return materialize_measured(rows, F.count("*"), session)
 
 
+def materialize_on_demand(rows: DataFrame) -> Callable[[], DataFrame]:
+    """A function that stores the rows when it is first called, in the scratch scope that is open now."""
+    return cache(partial(copy_context().run, materialize, rows))
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames at the same time."""
     return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
