@@ -2,6 +2,8 @@
 
 import re
 import shlex
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -15,6 +17,7 @@ from swapmeet.sources.archive import Archive
 from swapmeet.sources.dataset import tables_in
 from swapmeet.sources.topics import FolderTopic
 from tests.compare import assert_as_defined
+from tests.tables import add_rows, offer, topic_rows
 
 
 @pytest.fixture
@@ -105,6 +108,18 @@ def test_a_services_table_can_be_read_after_it_has_run(spark, swapmeet, data_set
     assert_as_defined(job, spark.read.parquet(str(tmp_path / "export")), data_sets["crowded"])
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("mode", ["append", "update"])
+def test_the_console_prints_long_values_whole(tmp_path, mode):
+    give = " ".join(f"saw{number}" for number in range(300))
+    folder = add_rows(tmp_path, offer_topic=topic_rows(offer("long", 1, give, "tent")))
+    command = f"serve console --source {folder}/offer_topic.parquet --messages offers --mode {mode}"
+    arguments = shlex.split(f"{command} --checkpoint {folder}/progress --drain")
+    # The JVM prints to the stream that it was started with, so the service gets a process of its own.
+    root = Path(__file__).parent.parent
+    assert give in subprocess.check_output([sys.executable, "-m", "swapmeet", *arguments], cwd=root, text=True)
+
+
 def test_the_list_of_jobs_is_complete():
     page = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE)) == sorted(jobs())
