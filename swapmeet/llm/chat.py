@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapmeet.llm.frames import with_running_sum
 from swapmeet.workspace import materialize
 
+_PART = ["conv_id", "part"]
 _TURN_ORDER = ["turn", "digest"]
 
 
@@ -44,20 +44,30 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         "conv_id",
         F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
         "turn",
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )
-    digests = materialize(cleaned.drop("role", "text").distinct())
-    parts = digests.select("conv_id", "part").distinct().join(_maximal_conversations(digests), "conv_id", "semi")
-    return _render(cleaned.join(parts, ["conv_id", "part"], "semi"), template)
+    digests = F.sort_array(F.collect_set(F.struct("turn", _digest())))["digest"]
+    parts = materialize(cleaned.groupBy(*_PART).agg(digests.alias("digests")))
+    kept = materialize(parts.select(*_PART).join(_maximal_conversations(parts), "conv_id", "semi"))
+    # Digests do not compress, so they are computed again after the texts' only shuffle.
+    return _render(cleaned.join(kept, _PART, "semi").repartition(*_PART).select("*", _digest()), template)
 
 
-def _maximal_conversations(digests: DataFrame) -> DataFrame:
+def _digest() -> Column:
+    content = F.concat_ws(":", F.length("role"), "role", "text")
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest")
+
+
+def _maximal_conversations(parts: DataFrame) -> DataFrame:
     """The least ``conv_id`` of each sequence of turns that no other sequence continues."""
-    numbered = with_running_sum(digests, "depth", F.lit(1), "conv_id", "part", _TURN_ORDER)
-    termed = materialize(numbered.withColumn("term", _hash_96("depth", "digest")))
-    rolled = materialize(with_running_sum(termed, "prefix", F.col("term"), "conv_id", "part", _TURN_ORDER))
+    placed = _with_carry(parts, parts.select(*_PART, F.size("digests").alias("total")))
+    turns = placed.select(*_PART, "carry", F.posexplode("digests").alias("place", "digest"))
+    numbered = turns.withColumn("depth", F.col("carry") + F.col("place") + 1)
+    termed = numbered.select(*_PART, "depth", _hash_96("depth", "digest").alias("term"))
+    summed = materialize(termed.withColumn("prefix", F.sum("term").over(Window.partitionBy(*_PART).orderBy("depth"))))
+    rolled = _with_carry(summed, summed.groupBy(*_PART).agg(F.sum("term").alias("total")))
+    rolled = rolled.withColumn("prefix", F.col("carry") + F.col("prefix"))
 
     continued = rolled.select(F.col("depth") - 1, F.col("prefix") - F.col("term")).toDF("depth", "prefix")
     wholes = rolled.groupBy("conv_id").agg(F.max("depth").alias("depth"), F.max_by("prefix", "depth").alias("prefix"))
@@ -65,6 +75,13 @@ def _maximal_conversations(digests: DataFrame) -> DataFrame:
     return distinct.join(continued.where("depth > 0").distinct(), ["depth", "prefix"], "anti").select("conv_id")
 
 
+def _with_carry(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add as ``carry`` the ``total`` of a conversation's earlier parts. Of a long one, only these totals meet."""
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    later_parts = materialize(totals.select(*_PART, F.sum("total").over(earlier).alias("carry")).dropna())
+    return rows.join(later_parts, _PART, "left").withColumn("carry", F.coalesce("carry", F.lit(0)))
+
+
 def _hash_96(*columns: str) -> Column:
     """A hash wide enough for all prefixes of a corpus, whose sums still fit a decimal."""
     return F.xxhash64(*columns).cast("decimal(19, 0)") * 2**32 + F.hash(*columns)
