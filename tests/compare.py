@@ -18,7 +18,9 @@ def plain(value):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
     if isinstance(value, float):
         return float(f"{value:.10g}")
-    return tuple(value) if isinstance(value, list) else value
+    if isinstance(value, dict):
+        return plain(list(value.values()))
+    return tuple(map(plain, value)) if isinstance(value, list) else value
 
 
 def bag(result: DataFrame | pa.Table) -> Counter:
