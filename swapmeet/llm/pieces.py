@@ -13,7 +13,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from swapmeet.llm.arrays import as_text, bounds_of, bytes_of, code_points_of, cut_bytes, lists_of
 from swapmeet.llm.frames import derive
-from swapmeet.llm.transducer import WORD_MARK, Lexicon, MergeGrammar, Normaliser, shortest_path
+from swapmeet.llm.normaliser import WORD_MARK, CharacterMap, Normaliser
+from swapmeet.llm.transducer import Lexicon, MergeGrammar, shortest_path
 
 # Each distinct word of a chunk is encoded once, so larger chunks save work. Their lattice takes 60 times their size.
 _CHUNK_BYTES = 3 << 19
@@ -23,13 +24,13 @@ _UTF8_LENGTH_LIMITS = [0, 0x80, 0x800, 0x10000]
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A compiled model. ``weights`` and ``spellings`` are indexed by id, and ``byte_ids`` by byte."""
+    """A compiled model. ``weights`` and ``spellings`` are indexed by id, and ``byte_ids``, if any, by byte."""
 
     normaliser: Normaliser
     lexicon: Lexicon
     grammar: MergeGrammar | None
     weights: np.ndarray
-    byte_ids: np.ndarray
+    byte_ids: np.ndarray | None
     spellings: pa.Array
     pieces_span_words: bool
 
@@ -37,8 +38,8 @@ class PieceModel:
 def load_piece_model(path: str | Path) -> PieceModel:
     """Compile a BPE or unigram ``.model`` file, which only the calling process needs to reach.
 
-    The model must have byte fallback and a piece for each character of its pieces. One with a character map,
-    user-defined or unused pieces, or marks at the ends of words is refused rather than encoded differently.
+    The model must have a piece for the word mark and for each character of its pieces. One with user-defined
+    or unused pieces, or with marks at the ends of words, is refused rather than encoded differently.
     """
     model, kinds = ModelProto.FromString(Path(path).read_bytes()), ModelProto.SentencePiece
     trainer, normalising = model.trainer_spec, model.normalizer_spec
@@ -47,11 +48,10 @@ def load_piece_model(path: str | Path) -> PieceModel:
     byte_ids = {int(entry.piece[1:-1], 16): piece for piece, entry in pieces if entry.type == kinds.BYTE}
     problems = {
         "is neither BPE nor unigram": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
-        "has no byte fallback": len(byte_ids) != 256,
-        "has a character map": bool(normalising.precompiled_charsmap),
+        "lacks a piece of its byte fallback": trainer.byte_fallback and len(byte_ids) != 256,
         "does not mark the starts of words": trainer.treat_whitespace_as_suffix or not normalising.escape_whitespaces,
         "has user-defined or unused pieces": any(e.type in (kinds.USER_DEFINED, kinds.UNUSED) for e in model.pieces),
-        "lacks a character of its own pieces": not set("".join(ids)) <= ids.keys(),
+        "lacks a character of its own pieces": not set(" ".join(ids)) <= ids.keys(),
     }
     if any(problems.values()):
         raise ValueError(f"{path} " + " and ".join(problem for problem, found in problems.items() if found))
@@ -61,12 +61,13 @@ def load_piece_model(path: str | Path) -> PieceModel:
     usable = {text: piece for text, piece in ids.items() if not grammar or text not in grammar.unreachable}
     spelled = {piece: text.encode() for text, piece in ids.items()} | {trainer.unk_id: trainer.unk_surface.encode()}
     spelled |= {piece: bytes([byte]) for byte, piece in byte_ids.items()}
+    character_map = CharacterMap(normalising.precompiled_charsmap) if normalising.precompiled_charsmap else None
     return PieceModel(
-        normaliser=Normaliser(normalising.remove_extra_whitespaces, normalising.add_dummy_prefix),
+        normaliser=Normaliser(normalising.remove_extra_whitespaces, normalising.add_dummy_prefix, character_map),
         lexicon=Lexicon(usable, fallback=trainer.unk_id),
         grammar=grammar,
         weights=np.ones(len(scores)) if grammar else -np.array(scores),
-        byte_ids=np.array([byte_ids[byte] for byte in range(256)], np.int32),
+        byte_ids=np.array([byte_ids[byte] for byte in range(256)], np.int32) if trainer.byte_fallback else None,
         spellings=pa.array([spelled.get(piece, b"") for piece, _ in pieces], pa.large_binary()),
         pieces_span_words=any(" " in text.lstrip(" ") for text in ids),
     )
@@ -76,7 +77,8 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add to every row the ``ids`` that SentencePiece gives its text, ``n_tokens``, and ``round_trips``.
 
     A null or empty text has no ids. ``round_trips`` tells whether decoding gives the text back. It does
-    unless the model squeezes spaces or the text holds the word mark U+2581 itself, which decodes as a space.
+    unless the model rewrites characters or spaces of the text, or has no byte fallback for its unknown characters,
+    or the text holds the word mark U+2581 itself, which decodes as a space.
     """
     encoded = derive(docs, partial(_encode, model), "ids array<int>, round_trips boolean", chunk_bytes=_CHUNK_BYTES)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
@@ -109,6 +111,10 @@ def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     fallback = model.lexicon.fallback
     lattice = model.lexicon.compose(points, bounds)
     starts, pieces = shortest_path(lattice, len(points), model.weights, model.grammar, fallback)
+    if model.byte_ids is None:
+        # A run of unknown characters is one piece.
+        kept = (pieces != fallback) | (np.roll(pieces, 1) != fallback) | np.isin(starts, bounds)
+        return lists_of(pieces[kept], np.searchsorted(starts[kept], bounds))
 
     unknown = points[starts[pieces == fallback]]
     widths = np.ones(len(pieces), np.int64)

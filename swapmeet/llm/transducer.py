@@ -1,6 +1,6 @@
 """A SentencePiece model as a weighted finite-state transducer over the tropical semiring.
 
-Three machines are composed with the input. The *normaliser* writes the word mark. The *lexicon* is a trie that
+Three machines are composed with the input. The first is in ``normaliser``. The *lexicon* is a trie that
 turns code points into pieces, with a fallback arc for every other code point. The *grammar* weighs each piece
 after the one before it. A unigram model needs none, as its pieces weigh their negative log probability.
 For a BPE model it weighs 0 where two pieces can be neighbours in a BPE encoding and infinity elsewhere, which
@@ -8,18 +8,14 @@ leaves exactly one finite path: the BPE encoding (Berglund, Martens and van der
 Tokenization DFA", 2024). The grammar's arcs are worked out on demand, since there is one per pair of pieces.
 """
 
-from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from swapmeet.llm.arrays import as_text, run_starts
+from swapmeet.llm.arrays import run_starts
 
-WORD_MARK = "▁"
 _CODE_POINT_BITS = 21
 _NARROW_LEVEL = 32
 
@@ -32,27 +28,6 @@ class Lattice(NamedTuple):
     piece: np.ndarray
 
 
-@dataclass(frozen=True)
-class Normaliser:
-    """Writes the word mark as a space, which is one byte, for both a space and the mark itself."""
-
-    squeezes_spaces: bool
-    adds_first_mark: bool
-
-    def apply(self, texts: pa.Array) -> pa.Array:
-        texts = as_text(texts)
-        if self.squeezes_spaces:
-            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), "  +", " ")
-        if self.adds_first_mark:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        return pc.replace_substring(texts, WORD_MARK, " ")
-
-    def invert(self, texts: pa.Array) -> pa.Array:
-        if not self.adds_first_mark:
-            return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-
-
 class Lexicon:
     """The trie of the pieces. Arc ``i`` is keyed by its source state and code point and leads to state ``i + 1``."""
 

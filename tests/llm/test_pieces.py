@@ -4,7 +4,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from swapmeet.llm import queries
@@ -66,6 +66,29 @@ def test_models_with_arbitrary_pieces_and_scores(spark, tmp_path, model_file, ki
     assert [row["ids"] for row in encoded(spark, texts, load_piece_model(path))] == original.encode(texts)
 
 
+@pytest.mark.parametrize(
+    ("rules", "squeezes", "byte_fallback"),
+    [("nmt_nfkc", True, True), ("nmt_nfkc_cf", False, False), ("nfkc", True, False)],
+)
+def test_models_with_a_character_map(spark, tmp_path, model_file, rules, squeezes, byte_fallback):
+    rng, proto = random.Random(3), ModelProto.FromString(model_file.read_bytes())
+    mapping = ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    proto.normalizer_spec.precompiled_charsmap = mapping.normalizer_spec.precompiled_charsmap
+    proto.normalizer_spec.remove_extra_whitespaces, proto.trainer_spec.byte_fallback = squeezes, byte_fallback
+    if not byte_fallback:
+        del proto.pieces[3:259]
+    (path := tmp_path / "mapping.model").write_bytes(proto.SerializeToString())
+
+    # Letters, accents and jamo that combine, forms that expand, and spaces and controls that change or vanish.
+    alphabet = "aeAE ▁\u0301\u0323\u0302\u0344\u1100\u1161\u11a8ｶﾞ①ﬁ㍿¨ﷺ\u00a0\u3000\u200b\t\n\x00\x01🙂𝒳ࠀ"
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 20))) for _ in range(3000)]
+    texts += [*ODD_TEXTS, "".join(map(chr, range(0xD800))), "e\u0301" * 20_000]
+    expected = SentencePieceProcessor(model_file=str(path)).encode([text or "" for text in texts])
+    model = load_piece_model(path)
+    assert [row["ids"] for row in encoded(spark, texts, model)] == expected
+    assert [row["ids"] for row in encoded(spark, [None, ""], model)] == [[], []]
+
+
 def test_a_model_that_would_be_encoded_differently_is_refused(tmp_path, model_file):
     proto = ModelProto.FromString(model_file.read_bytes())
     proto.pieces.add(piece="<tool>", type=ModelProto.SentencePiece.USER_DEFINED)
