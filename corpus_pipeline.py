@@ -8,6 +8,7 @@ All stages but the last return the columns of ``docs``, extra ones included, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swapmeet.llm.cli import main
 from swapmeet.llm.decontamination import drop_contaminated
 from swapmeet.llm.frames import keeping_columns
 from swapmeet.llm.near_duplicates import drop_near_duplicates
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
