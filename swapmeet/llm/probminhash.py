@@ -5,13 +5,18 @@ Distributions" (2018), and Ertl, "ProbMinHash" (2020).
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swapmeet.llm.arrays import GOLDEN_RATIO, as_text, bounds_of, hash_strings, hash_windows, mix, words_of
+from swapmeet.llm.arrays import GOLDEN_RATIO, as_text, bounds_of, hash_strings, hash_windows, lists_of, mix, words_of
+
+# The share of bags from which a shingle counts as widespread. It keeps the matrix within three times the bags' size.
+_MIN_COLUMN_FILL = 1 / 3
+_PRODUCT_CELLS = 1 << 19
 
 
 class Bag(NamedTuple):
@@ -100,15 +105,39 @@ def spanning_links(
     If two bags have the shares ``p`` and ``q`` of their weights in common shingles, their similarity is at most
     ``1 / (1/p + 1/q - 1)``, and just that where no shingle repeats. Only the bags that reach it are verified.
     """
-    bounds, classes = bounds_of([len(bag.shingles) for bag in bags]), classes.copy()
-    distinct, codes = np.unique(np.concatenate([bag.shingles for bag in bags]), return_inverse=True)
-    shares = np.concatenate([bag.weights / bag.weights.sum() for bag in bags])
-    for seeker in seekers:
-        own, entries = np.zeros(len(distinct)), slice(*bounds[seeker : seeker + 2])
-        own[codes[entries]] = shares[entries]
-        met = own[codes]
-        p, q = np.add.reduceat(met, bounds[:-1]), np.add.reduceat(shares * (met > 0), bounds[:-1])
-        for other in np.flatnonzero((p > 0) & (p * q >= threshold * (p + q - p * q)) & (classes != classes[seeker])):
-            if classes[other] != classes[seeker] and probability_jaccard(bags[seeker], bags[other]) >= threshold:
+    index, classes = _ShingleIndex(bags), classes.copy()
+    for seeker, (p, q) in zip(seekers, index.common_shares(seekers), strict=True):
+        others = np.flatnonzero((p > 0) & (p * q >= threshold * (p + q - p * q)))
+        while len(others := others[classes[others] != classes[seeker]]):
+            other, others = others[0], others[1:]
+            if probability_jaccard(bags[seeker], bags[other]) >= threshold:
                 yield classes[seeker], classes[other]
                 classes[classes == classes[other]] = classes[seeker]
+
+
+class _ShingleIndex:
+    """Which bags hold each shingle: a matrix column for a widespread shingle, and a posting list for any other."""
+
+    def __init__(self, bags: list[Bag]):
+        sizes = [len(bag.shingles) for bag in bags]
+        self.bounds, self.owner = bounds_of(sizes), np.repeat(np.arange(len(bags)), sizes)
+        self.shares = np.concatenate([bag.weights / bag.weights.sum() for bag in bags])
+        shingles = np.concatenate([bag.shingles for bag in bags])
+        _, self.codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+
+        widespread = holders >= _MIN_COLUMN_FILL * len(bags)
+        in_matrix, in_lists = np.flatnonzero(widespread[self.codes]), np.flatnonzero(~widespread[self.codes])
+        self.matrix = np.zeros((len(bags), widespread.sum()))
+        self.matrix[self.owner[in_matrix], bounds_of(widespread)[self.codes[in_matrix]]] = self.shares[in_matrix]
+        self.postings = lists_of(in_lists[np.argsort(self.codes[in_lists])], bounds_of(holders * ~widespread))
+
+    def common_shares(self, seekers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each seeker and by bag, the seeker's and the bag's share of weight in the shingles that both have."""
+        n_bags, held = len(self.matrix), np.sign(self.matrix)
+        for block in np.array_split(seekers, len(seekers) * n_bags // _PRODUCT_CELLS + 1):
+            for seeker, p, q in zip(block, self.matrix[block] @ held.T, held[block] @ self.matrix.T, strict=True):
+                own = slice(*self.bounds[seeker : seeker + 2])
+                lists = self.postings.take(self.codes[own])
+                met, own_shares = lists.values.to_numpy(), np.repeat(self.shares[own], np.diff(lists.offsets))
+                per_bag = partial(np.bincount, self.owner[met], minlength=n_bags)
+                yield p + per_bag(own_shares), q + per_bag(self.shares[met])

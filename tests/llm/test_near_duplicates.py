@@ -10,7 +10,7 @@ import pytest
 from swapmeet.llm import near_duplicates
 from swapmeet.llm.arrays import mix
 from swapmeet.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from swapmeet.llm.probminhash import Bag, probability_jaccard, shingle_bags, signatures
+from swapmeet.llm.probminhash import Bag, probability_jaccard, shingle_bags, signatures, spanning_links
 from tests.compare import bag
 from tests.llm.corpus import ODD_TEXTS, ascii_split, made_up_words, table
 
@@ -66,6 +66,24 @@ def test_signatures_agree_as_often_as_weighted_bags_are_similar(size):
     assert np.array_equal(signatures(bags[1:], 4096)[0], second)
 
 
+@pytest.mark.parametrize("n_families", [1, 2, 6])
+def test_spanning_links_connect_what_all_pairs_do_whether_shingles_are_widespread_or_rare(n_families):
+    rng = random.Random(n_families)
+    bases = [made_up_words(rng, 100) + made_up_words(rng, 6) * 3 for _ in range(n_families)]
+    texts = [edited(rng, rng.choice(bases), rng.randint(1, 4)) for _ in range(90)]
+    nodes, classes = np.arange(len(texts)), np.arange(len(texts))
+    links = list(spanning_links(shingle_bags(pa.array(texts), 5), nodes, nodes, 0.79999))
+    for ends in links:
+        low, high = sorted(classes[list(ends)])
+        classes[classes == high] = low
+    assert dict(enumerate(classes)) == classes_of_all_pairs(texts)
+    assert 0 < len(links) == len(texts) - len(set(classes))
+
+
+def test_no_seekers_make_no_links():
+    assert list(spanning_links(shingle_bags(pa.array(["a b", "a b"]), 5), np.arange(2), np.arange(0), 0.8)) == []
+
+
 def test_the_classes_are_those_of_comparing_all_pairs(spark):
     rng = random.Random(2)
     base, passage, chain, long = (made_up_words(rng, count) for count in (150, 90, 400, 60_000))
