@@ -1,107 +1,194 @@
 """Exchange clustering for a class bigram model (Martin, Liermann and Ney, 1998), spread over tasks.
 
-As in Uszkoreit and Brants (2008), every task moves its own units against a copy of the class bigram counts,
+As in Uszkoreit and Brants (2008), every task moves its own words against a copy of the class bigram counts,
 and the counts are then taken anew. Moves in different tasks can work against each other, so only a share of
-the units moves in a pass, and a pass that does not raise the likelihood is undone.
+the blocks moves in a step, and a step that lowers the likelihood is undone.
+
+The classes stay a table ``block, home, classes``: what a block has to know of the words of the block ``home``.
+Only that table is shuffled in a step. The contexts stay where they are, and the driver holds only the counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapmeet.llm.arrays import bounds_of, bytes_of, cut_bytes, run_starts
+from swapmeet.llm.contexts import BOUNDARY, PACKED, Contexts, merge_pieces
 from swapmeet.workspace import materialize
 
-# The unit that stands between texts, and its class, which no other unit may join.
-BOUNDARY = 0
+_CLASSES = "block long, home long, classes binary"
 _MIN_GAIN = 1e-6
+# Words are weighed together in batches of at most so many, which hold about this share of the tokens at most.
+_BATCH_WORDS, _BATCH_SHARE = 256, 1 / 256
+# Spare partitions keep most blocks from being hashed into the same task.
+_PARTITIONS_PER_BLOCK = 2
+
+
+def cluster_words(pieces: DataFrame, n_blocks: int, n_classes: int, passes: int) -> tuple[DataFrame, np.ndarray]:
+    """The table ``key, word_class`` and the matrix of class bigram counts, from the rows of ``deal_bigrams``."""
+    partitions = _PARTITIONS_PER_BLOCK * n_blocks
+    per_block = pieces.repartition(partitions, "block").groupBy("block")
+    merged = per_block.applyInArrow(lambda rows: merge_pieces(rows, n_blocks), PACKED)
+    contexts = merged.repartition(partitions, "block").persist(StorageLevel.DISK_ONLY)
+    try:
+        start = materialize(contexts.groupBy("block").applyInArrow(lambda row: _start(row, n_classes), _CLASSES))
+        classes, counts = _improve(contexts, start, n_blocks, n_classes, passes)
+        return materialize(_per_block(contexts, classes, n_classes, _listed, "key long, word_class int")), counts
+    finally:
+        contexts.unpersist()
+
+
+def log_likelihood(counts: np.ndarray) -> float:
+    """The part of the training texts' log likelihood that depends on the classes."""
+    return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
 
 
-def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the matrix of class bigram counts, from the distinct rows ``left, right, n``."""
-    contexts = materialize(_contexts(materialize(bigrams), n_units))
-    classes = np.append(BOUNDARY, np.arange(n_units - 1) % (n_classes - 1) + 1)
+def _improve(
+    contexts: DataFrame, classes: DataFrame, n_blocks: int, n_classes: int, passes: int
+) -> tuple[DataFrame, np.ndarray]:
     counts, turns = _class_bigrams(contexts, classes, n_classes), 2
     for step in range(passes):
-        movers = contexts.where((F.col("unit") != BOUNDARY) & (F.pmod(F.hash("unit"), F.lit(turns)) == step % turns))
-        moves = movers.mapInArrow(partial(_exchange, classes, counts), "unit long, target long").toArrow()
-        moved = classes.copy()
-        moved[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        if np.array_equal(moved, classes):
-            continue
-        recounted = _class_bigrams(contexts, moved, n_classes)
-        if log_likelihood(recounted) > log_likelihood(counts):
+        moved, recounted = _step(contexts, classes, counts, range(step % turns, n_blocks, turns))
+        if log_likelihood(recounted) >= log_likelihood(counts):
             classes, counts = moved, recounted
         else:
             turns *= 2
     return classes, counts
 
 
-def log_likelihood(counts: np.ndarray) -> float:
-    """The part of the training texts' log likelihood that depends on the classes."""
-    return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
+def _step(contexts: DataFrame, classes: DataFrame, counts: np.ndarray, blocks: range) -> tuple[DataFrame, np.ndarray]:
+    """The classes and their counts after every word of these blocks has been tried."""
+    movers = [table.where(F.col("block").isin(*blocks)) for table in (contexts, classes)]
+    news = _per_block(*movers, len(counts), partial(_exchange, counts), _CLASSES)
+    moved = materialize(news.union(classes.where(~F.col("home").isin(*blocks))).hint("rebalance"))
+    return moved, _class_bigrams(contexts, moved, len(counts))
+
 
+def _per_block(contexts: DataFrame, classes: DataFrame, n_classes: int, compute: Callable, schema: str) -> DataFrame:
+    """The rows that ``compute`` makes of each block's number, its contexts and the class at each of its places."""
 
-def _contexts(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """A row for each unit with its at most ``2 * n_units`` neighbours. Those before it are raised by ``n_units``."""
-    after = bigrams.select("left", "right", "n")
-    before = bigrams.select("right", F.col("left") + n_units, "n")
-    per_unit = after.union(before).toDF("unit", "neighbour", "n").repartition("unit").groupBy("unit")
-    listed = per_unit.agg(F.collect_list(F.struct("neighbour", "n")).alias("seen"))
-    return listed.select("unit", F.col("seen.neighbour").alias("neighbours"), F.col("seen.n").alias("counts"))
+    def joined(row: pa.Table, heard: pa.Table) -> pa.Table:
+        data, _ = bytes_of(heard["classes"].take(pc.sort_indices(heard["home"])).combine_chunks())
+        known = data.view(np.min_scalar_type(n_classes)).astype(np.int64)
+        return compute(row["block"][0].as_py(), Contexts.of(row), known)
 
+    return contexts.groupBy("block").cogroup(classes.groupBy("block")).applyInArrow(joined, schema)
 
-def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sided = np.zeros((n_classes, n_classes)), np.concatenate([classes, classes + n_classes])
-        for unit, neighbours, weights in _units(batches):
-            counts[classes[unit]] += np.bincount(sided[neighbours], weights, 2 * n_classes)[:n_classes]
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    cells = contexts.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+def _start(row: pa.Table, n_classes: int) -> pa.Table:
+    block, own = row["block"][0].as_py(), Contexts.of(row)
+    known = np.zeros(own.places.max() + 1, np.int64)
+    in_turn = (np.arange(len(own.keys)) + block) % (n_classes - 1) + 1
+    known[own.places] = np.where(own.keys == BOUNDARY, BOUNDARY, in_turn)
+    return _tell(block, own, known, n_classes)
+
+
+def _tell(block: int, own: Contexts, known: np.ndarray, n_classes: int) -> pa.Table:
+    told, listeners = known[own.told].astype(np.min_scalar_type(n_classes)), np.flatnonzero(own.told_sizes)
+    runs = cut_bytes(told.view(np.uint8), bounds_of(own.told_sizes[listeners]) * told.itemsize)
+    return pa.table({"block": listeners, "home": np.full(len(listeners), block), "classes": runs.cast(pa.binary())})
+
+
+def _listed(block: int, own: Contexts, known: np.ndarray) -> pa.Table:
+    return pa.table({"key": own.keys, "word_class": known[own.places].astype(np.int32)})
+
+
+def _class_bigrams(contexts: DataFrame, classes: DataFrame, n_classes: int) -> np.ndarray:
+    def count(block: int, own: Contexts, known: np.ndarray) -> pa.Table:
+        sided = np.column_stack([known, known + n_classes**2]).ravel()
+        cells = np.repeat(known[own.places] * n_classes, own.sizes) + sided[own.neighbours]
+        counts = np.bincount(cells, own.counts)[: n_classes**2]
+        return pa.table({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    partial_counts = _per_block(contexts, classes, n_classes, count, "cell long, n double")
+    cells = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), n_classes**2)
     return counts.reshape(n_classes, n_classes).astype(float)
 
 
-def _exchange(classes: np.ndarray, counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take each unit out of its class and put it where the likelihood gains most."""
-    n_classes, counts, moves = len(counts), counts.copy(), {}
-    sided = np.concatenate([classes, classes + n_classes])
-    for unit, neighbours, weights in _units(batches):
-        source, loops = sided[unit], weights[neighbours == unit].sum()
-        around = np.bincount(sided[neighbours], weights, 2 * n_classes).reshape(2, n_classes)
-        around[:, source] -= loops
-        _add_unit(counts, source, *-around, -loops)
-        gains = _gains(counts, *around, loops)
-        gains[BOUNDARY], gains[source] = -np.inf, gains[source] + _MIN_GAIN
-        target = moves[unit] = gains.argmax()
-        _add_unit(counts, target, *around, loops)
-        sided[[unit, unit + len(classes)]] = target, target + n_classes
-    yield pa.record_batch({"unit": np.fromiter(moves, np.int64), "target": np.fromiter(moves.values(), np.int64)})
-
-
-def _add_unit(counts: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
-    counts[target] += after
-    counts[:, target] += before
-    counts[target, target] += loops
-
-
-def _gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """For each class, how the likelihood changes if a unit that is in none joins it."""
-    present = _x_log_x(counts)
-    cells = (_x_log_x(counts + after) - present) + (_x_log_x(counts.T + before) - present.T)
-    np.fill_diagonal(cells, _x_log_x(counts.diagonal() + after + before + loops) - present.diagonal())
-    sizes = counts.sum(axis=1) + before
-    return cells.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
-
-
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for unit, neighbours, counts in zip(*batch.columns):
-            yield unit.as_py(), neighbours.values.to_numpy(), counts.values.to_numpy()
+def _exchange(counts: np.ndarray, block: int, own: Contexts, known: np.ndarray) -> pa.Table:
+    """Put each word of a block where the likelihood gains most. A batch whose moves do not gain together is halved."""
+    n_classes, bounds = len(counts), bounds_of(own.sizes)
+    shares = np.add.reduceat(own.counts, bounds[:-1]) / (2 * counts.sum())
+    starts = run_starts(np.cumsum(np.maximum(shares / _BATCH_SHARE, 1 / _BATCH_WORDS)).astype(np.int64))
+    waiting = list(pairwise([*starts, len(shares)]))[::-1]
+    word_at = np.full(len(known), -1)
+    word_at[own.places] = np.arange(len(own.places))
+    while waiting:
+        first, last = waiting.pop()
+        places, entries = own.places[first:last], slice(bounds[first], bounds[last])
+        word, weights = np.repeat(np.arange(len(places)), own.sizes[first:last]), own.counts[entries]
+        near, side = own.neighbours[entries] >> 1, own.neighbours[entries] & 1
+        near_word, sources, sided = word_at[near] - first, known[places], side * n_classes + known[near]
+        looping = near_word == word
+        around = np.bincount(word * 2 * n_classes + sided, weights * ~looping, len(places) * 2 * n_classes)
+        loops = np.bincount(word[looping], weights[looping], len(places)) / 2
+        gains = _gains(counts, sources, around.reshape(len(places), -1), loops)
+        gains[:, BOUNDARY] = -np.inf
+        gains[np.arange(len(places)), sources] += _MIN_GAIN
+        targets = np.where(sources == BOUNDARY, BOUNDARY, gains.argmax(axis=1))
+        if np.array_equal(targets, sources):
+            continue
+
+        # A bigram of two words of the batch is listed twice.
+        once = np.where((near_word >= 0) & (near_word < len(places)), weights / 2, weights)
+        known[places] = targets
+        moved = counts - _tally(sources[word], sided, once, n_classes)
+        moved += _tally(targets[word], side * n_classes + known[near], once, n_classes)
+        if log_likelihood(moved) > log_likelihood(counts):
+            counts = moved
+        else:
+            known[places] = sources
+            if len(places) > 1:
+                waiting += [((first + last) // 2, last), (first, (first + last) // 2)]
+    return _tell(block, own, known, n_classes)
+
+
+def _tally(classes: np.ndarray, sided: np.ndarray, weights: np.ndarray, n_classes: int) -> np.ndarray:
+    cells = np.bincount(classes * 2 * n_classes + sided, weights, 2 * n_classes**2).reshape(n_classes, 2, n_classes)
+    return cells[:, 0] + cells[:, 1].T
+
+
+def _gains(counts: np.ndarray, sources: np.ndarray, around: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    """By word and class, how the likelihood changes if that word alone, taken out of its source, joins the class.
+
+    ``around`` counts the other words after each word by class, and then those before it.
+    """
+    after, before = np.hsplit(around, 2)
+    own, diagonal, sizes = (np.arange(len(sources)), sources), counts.diagonal(), counts.sum(axis=1)
+    tokens = after.sum(axis=1) + loops
+
+    # Rare words have the same few small counts, so each count beside each class is weighed only once.
+    word, sided = np.nonzero(around)
+    kinds, kind = np.unique(around[word, sided].astype(np.int64) * around.shape[1] + sided, return_inverse=True)
+    has_kind = np.zeros((len(sources), len(kinds)))
+    has_kind[word, kind] = 1
+    added, beside = np.divmod(kinds, around.shape[1])
+    gains = has_kind @ _growth(np.vstack([counts.T, counts])[beside], added[:, None])
+
+    # Mend the cells where the two sides meet, and those that still held the word in its source.
+    gains += _growth(diagonal + after, before + loops[:, None]) - _growth(diagonal, before)
+    gains -= 2 * _growth(sizes, tokens[:, None])
+    for held, taken, joining in ((counts.T, before, after[own]), (counts, after, before[own])):
+        some = np.flatnonzero(joining)
+        cells, more = held[sources[some]], joining[some, None]
+        gains[some] += _growth(cells - taken[some], more) - _growth(cells, more)
+
+    back = -_growth(counts[sources], -after) - _growth(counts.T[sources], -before)
+    back[own] = -_growth(diagonal[sources], -(after[own] + before[own] + loops))
+    gains[own] = back.sum(axis=1) + 2 * _growth(sizes[sources], -tokens)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -2,13 +2,14 @@
 
 ``P(word | previous) = P(class | previous class) * P(word | class)``. Tokens are the words between ASCII white
 space, with A-Z in lower case, and one end per text. Every word and every bigram of the training texts is
-counted. Exchange clustering then moves *units*: a frequent word is a unit, and the other words, which have
-too few contexts of their own, form units by their endings. That also gives unseen words a class.
+counted, and exchange clustering places every word by its own contexts. Only a word that training never saw
+goes by its ending, into the class that has the most words with such an ending.
 
 The vocabulary grows with the corpus, so it stays a table. Tasks hold its most frequent words, up to a fixed
 number, and look up the others by a join.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,14 +17,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmeet.llm.arrays import Words, bounds_of, chunks, hash_strings, lists_of, words_of
-from swapmeet.llm.exchange import BOUNDARY, cluster_units
+from swapmeet.llm.contexts import BOUNDARY, PACKED, deal_bigrams
+from swapmeet.llm.exchange import cluster_words
 from swapmeet.llm.frames import derive
 from swapmeet.operators.joins import never_broadcast
-from swapmeet.workspace import materialize
+from swapmeet.workspace import materialize, materialize_measured
 
 # Each word gives up this much of its count to the unseen words of its class.
 DISCOUNT = 0.5
@@ -34,31 +36,18 @@ _MAX_HELD_WORD_BYTES = 64
 _CHUNK_BYTES = 4 << 20
 # A task passes its partial counts on when it holds this many words or bigrams.
 _HELD_WORDS, _HELD_BIGRAMS = 600_000, 6_000_000
-
-
-@dataclass(frozen=True)
-class Units:
-    """What the clustering moves: the boundary, then each of ``words``, then ``n_endings`` groups of other words."""
-
-    words: pa.Array
-    n_endings: int
-
-    def __len__(self) -> int:
-        return 1 + len(self.words) + self.n_endings
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        rank = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        ending = hash_strings(pc.binary_slice(words.cast(pa.binary()), -_ENDING_BYTES, 1 << 30)) % self.n_endings
-        return 1 + np.where(rank >= 0, rank, len(self.words) + ending.astype(np.int64))
+# Stands for the class of a word that the task does not hold.
+_NOT_HELD = -1
+# What is kept of each such token: its position, the classes beside it, and its class if it is unseen.
+_REST = {"word": "string", "position": "int", "before": "int", "after": "int", "by_ending": "int"}
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` is the table ``word, n, unit``. The arrays go by unit, by pair of classes and by class."""
+    """``vocabulary`` is the table ``word, n, word_class``. The arrays go by ending, by pair of classes and by class."""
 
     vocabulary: DataFrame
-    units: Units
-    classes: np.ndarray
+    ending_classes: np.ndarray
     class_bigrams: np.ndarray
     words_per_class: np.ndarray
 
@@ -68,24 +57,38 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, n_single_words: int = 4096, n_endings: int = 1024, passes: int = 8
+    docs: DataFrame, n_classes: int = 64, n_endings: int = 1024, passes: int = 8, block_tokens: int = 1 << 20
 ) -> ClassModel:
-    """Learn from all rows' ``text``. A repeated row counts each time, and a null text is just an end."""
+    """Learn from all rows' ``text``. A repeated row counts each time, and a null text is just an end.
+
+    The words are dealt into as many blocks as it takes for each to have about ``block_tokens`` tokens.
+    """
     if n_classes < 2 or n_endings < 1:
         raise ValueError("the model needs at least two classes, one of them for the end, and one ending")
+
+    def describe(words: pa.Array) -> dict:
+        return {"key": _keys_of(words), "ending": endings_of(words, n_endings)}
+
     texts = docs.select("text")
-    partial_words = texts.mapInArrow(_count_words, "word string, n long")
-    words = materialize(partial_words.groupBy("word").agg(F.sum("n").alias("n")))
-    units = Units(_most_frequent(words, n_single_words)["word"], n_endings)
+    counted = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    described = derive(counted, describe, "key long, ending int", ["word"], 1 << 26)
+    words, n_tokens = materialize_measured(described, F.sum("n"))
+
+    n_blocks = (n_tokens or 0) // block_tokens + 1
+    pieces = texts.mapInArrow(partial(_count_bigrams, n_blocks), PACKED)
+    classes, class_bigrams = cluster_words(pieces, n_blocks, n_classes, passes)
+    vocabulary = materialize(words.join(classes, "key").drop("key"))
 
-    partial_bigrams = texts.mapInArrow(partial(_count_bigrams, units), "left int, right int, n long")
-    bigrams = partial_bigrams.groupBy("left", "right").agg(F.sum("n").alias("n"))
-    classes, class_bigrams = cluster_units(bigrams, len(units), n_classes, passes)
+    cells = vocabulary.groupBy("ending", "word_class").count().toArrow()
+    types = np.zeros((n_endings, n_classes))
+    types[cells["ending"].to_numpy(), cells["word_class"].to_numpy()] = cells["count"].to_numpy()
+    return ClassModel(vocabulary.drop("ending"), types[:, 1:].argmax(axis=1) + 1, class_bigrams, types.sum(axis=0))
 
-    vocabulary = materialize(derive(words, lambda spelled: {"unit": units.of(spelled)}, "unit int", ["word"], 1 << 26))
-    per_unit = vocabulary.groupBy("unit").count().toArrow()
-    words_per_class = np.bincount(classes[per_unit["unit"].to_numpy()], per_unit["count"].to_numpy(), n_classes)
-    return ClassModel(vocabulary, units, classes, class_bigrams, words_per_class)
+
+def endings_of(words: pa.Array, n_endings: int) -> np.ndarray:
+    """For each word, the group that its last bytes are hashed into."""
+    endings = pc.binary_slice(words.cast(pa.binary()), -_ENDING_BYTES, 1 << 30)
+    return (hash_strings(endings) % n_endings).astype(np.int64)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, words_in_tasks: int = 1 << 17) -> DataFrame:
@@ -97,25 +100,28 @@ def score_texts(docs: DataFrame, model: ClassModel, words_in_tasks: int = 1 << 1
     Other columns are ignored. ``words_in_tasks`` affects only the cost.
     """
     scorer = _Scorer.of(model, _most_frequent(model.vocabulary, words_in_tasks))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = "n_tokens long, n_known long, score double, unigram_score double, rest array<string>"
-    scored = materialize(derive(texts, scorer.score, schema, chunk_bytes=_CHUNK_BYTES).drop("text"))
-
-    # The other words were scored as unseen. Add what each one gains if the vocabulary has it.
-    key, figures = ["doc_id", "text_hash"], ["n_tokens", "n_known", "score", "unigram_score"]
-    unseen = F.get(F.lit(scorer.unseen_counts[model.classes]), "unit")
-    asked = never_broadcast(scored.select(*key, F.explode("rest").alias("word")))
-    gains = asked.join(model.vocabulary, "word").select(
-        *key,
-        F.lit(1).alias("n_known"),
-        F.log10((F.col("n") - DISCOUNT) / unseen).alias("score"),
-        F.log10(F.col("n") / PSEUDO_COUNT + 1).alias("unigram_score"),
-    )
-    terms = scored.drop("rest").unionByName(gains, allowMissingColumns=True)
-    sums = terms.groupBy(*key).agg(F.count("n_tokens").alias("copies"), *[F.sum(name).alias(name) for name in figures])
-    each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        "doc_id", *[(F.col(name) / F.col("copies")).cast(scored.schema[name].dataType).alias(name) for name in figures]
-    )
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _REST.items())
+    schema = f"n_tokens long, n_known long, score double, unigram_score double, {lists}"
+    scored = derive(docs.select("doc_id", "text"), scorer.score, schema, chunk_bytes=_CHUNK_BYTES)
+    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+    # Each of the other words adds itself, the step to it, and the step from it unless the next word adds that.
+    asked = never_broadcast(scored.select("row", F.inline(F.arrays_zip(*_REST))))
+    found = asked.join(model.vocabulary, "word", "left").withColumn("own", F.coalesce("word_class", "by_ending"))
+    own, before, after, n_classes = F.col("own"), F.col("before"), F.col("after"), len(scorer.steps)
+    earlier = F.lag(own).over(Window.partitionBy("row").orderBy("position"))
+    found = found.withColumn("before", F.when(before == _NOT_HELD, earlier).otherwise(before))
+    steps = _constants(scorer.steps)
+    onward = F.when(after == _NOT_HELD, 0).otherwise(F.get(steps, own * n_classes + after))
+    emitted = F.log10(F.coalesce(F.col("n") - DISCOUNT, F.get(_constants(scorer.unseen_counts), own)))
+    figures = {
+        "n_known": F.count("n"),
+        "score": F.sum(F.get(steps, before * n_classes + own) + emitted + onward),
+        "unigram_score": F.sum(F.log10(F.col("n") / PSEUDO_COUNT + 1)),
+    }
+    rest = found.groupBy("row").agg(*[figure.alias(f"rest_{name}") for name, figure in figures.items()])
+    totals = [(F.col(name) + F.coalesce(f"rest_{name}", F.lit(0))).alias(name) for name in figures]
+    each = scored.join(rest, "row", "left").select("doc_id", "n_tokens", *totals)
     return each.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -123,8 +129,7 @@ def score_texts(docs: DataFrame, model: ClassModel, words_in_tasks: int = 1 << 1
 class _Scorer:
     """The bounded part of a model. ``steps[a, b]`` is log10 of ``P(b | a)`` over the token count of class ``b``."""
 
-    units: Units
-    classes: np.ndarray
+    ending_classes: np.ndarray
     steps: np.ndarray
     unseen_counts: np.ndarray
     frequent: pa.RecordBatch
@@ -138,13 +143,15 @@ class _Scorer:
         unseen_counts = DISCOUNT * model.words_per_class + 1
         n_types = model.words_per_class.sum() + (sizes[BOUNDARY] > 0)
         unigram_total = model.n_tokens + PSEUDO_COUNT * (n_types + 1)
-        return _Scorer(model.units, model.classes, steps, unseen_counts, frequent, sizes[BOUNDARY], unigram_total)
+        return _Scorer(model.ending_classes, steps, unseen_counts, frequent, sizes[BOUNDARY], unigram_total)
 
     def score(self, texts: pa.Array) -> dict:
+        """The figures as far as the frequent words settle them, and the lists of ``_REST`` for the other tokens."""
         words = _tokenize(texts)
-        counts = self.frequent["n"].take(pc.index_in(words.vocabulary, self.frequent["word"])).fill_null(0).to_numpy()
-        classes = self.classes[self.units.of(words.vocabulary)]
-        emitted = np.log10(np.where(counts > 0, counts - DISCOUNT, self.unseen_counts[classes]))
+        rank = pc.index_in(words.vocabulary, self.frequent["word"])
+        counts = self.frequent["n"].take(rank).fill_null(0).to_numpy()
+        classes = self.frequent["word_class"].take(rank).fill_null(_NOT_HELD).to_numpy()
+        emitted = np.log10(np.where(counts > 0, counts - DISCOUNT, 1))
 
         def summed(per_word: np.ndarray) -> np.ndarray:
             return np.bincount(words.owner, per_word[words.codes], len(texts))
@@ -152,21 +159,34 @@ class _Scorer:
         n_tokens = np.bincount(words.owner, minlength=len(texts)) + 1
         n_frequent = summed(counts > 0).astype(np.int64)
         chain = _with_boundaries(classes[words.codes], words.owner, len(texts))
-        stepped = np.add.reduceat(self.steps[chain[:-1], chain[1:]], bounds_of(n_tokens)[:-1])
+        held = chain != _NOT_HELD
+        stepped = np.add.reduceat(self.steps[chain[:-1], chain[1:]] * (held[:-1] & held[1:]), bounds_of(n_tokens)[:-1])
         unigram_counts = summed(np.log10(counts + PSEUDO_COUNT)) + np.log10(self.n_ends + PSEUDO_COUNT)
-        rest = words.vocabulary.take(words.codes[(counts == 0)[words.codes]])
+        rest, positions = words.vocabulary.take(words.codes[(counts == 0)[words.codes]]), np.flatnonzero(~held)
+        by_ending = self.ending_classes[endings_of(rest, len(self.ending_classes))]
+        columns = rest, positions, chain[positions - 1], chain[positions + 1], by_ending
         return {
             "n_tokens": n_tokens,
             "n_known": n_frequent + (self.n_ends > 0),
             "score": stepped + summed(emitted) + np.log10(self.n_ends + 1),
             "unigram_score": unigram_counts - n_tokens * np.log10(self.unigram_total),
-            "rest": lists_of(rest, bounds_of(n_tokens - 1 - n_frequent)),
+            **{name: lists_of(values, bounds_of(n_tokens - 1 - n_frequent)) for name, values in zip(_REST, columns)},
         }
 
 
+def _constants(values: np.ndarray) -> Column:
+    """A flat array of the values. As text they reach the JVM in one call, and not one by one."""
+    return F.from_json(F.lit(json.dumps(values.ravel().tolist())), "array<double>")
+
+
+def _keys_of(words: pa.Array) -> np.ndarray:
+    """A hash above the boundary's key. Two words with the same one would share a class, but not their counts."""
+    return np.maximum((hash_strings(words) >> np.uint64(1)).astype(np.int64), BOUNDARY + 1)
+
+
 def _most_frequent(words: DataFrame, limit: int) -> pa.RecordBatch:
-    """``word, n`` of at most ``limit`` words. Long ones are passed over, so that the size in bytes is bounded too."""
-    short = words.select("word", "n").where(F.octet_length("word") <= _MAX_HELD_WORD_BYTES)
+    """The rows of at most ``limit`` words. Long ones are passed over, so that the size in bytes is bounded too."""
+    short = words.where(F.octet_length("word") <= _MAX_HELD_WORD_BYTES)
     top = short.orderBy(F.desc("n"), "word").limit(limit).toArrow()
     return pa.record_batch({name: top[name].combine_chunks() for name in top.column_names})
 
@@ -211,13 +231,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": coded.dictionary, "n": totals})
 
 
-def _count_bigrams(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def bigrams(texts: pa.Array) -> np.ndarray:
+def _count_bigrams(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens(texts: pa.Array) -> np.ndarray:
         words = _tokenize(texts)
-        chain = _with_boundaries(units.of(words.vocabulary)[words.codes], words.owner, len(texts))
-        return (chain[:-1] * len(units) + chain[1:]).astype(np.min_scalar_type(len(units) ** 2))
-
-    for pile in _in_piles(map(bigrams, _text_chunks(batches)), _HELD_BIGRAMS):
-        pairs, counts = np.unique(np.concatenate(pile), return_counts=True)
-        left, right = np.divmod(pairs, len(units))
-        yield pa.record_batch({"left": left.astype(np.int32), "right": right.astype(np.int32), "n": counts})
+        return _with_boundaries(_keys_of(words.vocabulary)[words.codes], words.owner, len(texts))[1:]
+
+    # A bigram is held twice, under each of its words.
+    for pile in _in_piles(map(tokens, _text_chunks(batches)), _HELD_BIGRAMS // 2):
+        coded = pa.array(np.concatenate([[BOUNDARY], *pile])).dictionary_encode()
+        keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        yield from deal_bigrams(keys, ranks[coded.indices.to_numpy()], n_blocks)
+    pa.default_memory_pool().release_unused()

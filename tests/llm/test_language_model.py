@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from swapmeet.llm import queries
-from swapmeet.llm.language_model import fit_class_model, score_texts
+from swapmeet.llm.language_model import ClassModel, endings_of, fit_class_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, ascii_split, lower_ascii, prose, table
 
 END = " "
@@ -17,6 +17,12 @@ def tokens_of(text: str | None) -> list[str]:
     return [*ascii_split(lower_ascii(text)), END]
 
 
+def classes_of(model: ClassModel, words: list[str]) -> list[int]:
+    seen = dict(model.vocabulary.select("word", "word_class").collect())
+    by_ending = model.ending_classes[endings_of(pa.array(words), len(model.ending_classes))]
+    return [seen.get(word, unseen) for word, unseen in zip(words, by_ending)]
+
+
 def plain_scores(training: list, texts: list, class_of: dict, n_classes: int):
     counts = Counter(token for text in training for token in tokens_of(text))
     steps = Counter(pair for text in training for pair in pairwise(map(class_of.get, [END, *tokens_of(text)])))
@@ -42,9 +48,9 @@ def test_scores_equal_plain_counting_with_the_same_classes(spark):
     training = [prose(rng) for _ in range(40)] + ODD_TEXTS + ["z" * 5000] * 2
     rows = list(enumerate([*training, prose(rng), prose(rng, 2000)]))
     rows += [rows[0], rows[0], (1, "same id, other text"), (None, training[2])]
-    model = fit_class_model(table(spark, enumerate(training)), n_classes=6, n_single_words=30, n_endings=8, passes=2)
+    model = fit_class_model(table(spark, enumerate(training)), n_classes=6, n_endings=8, passes=2)
     words = sorted({token for _, text in rows for token in tokens_of(text)})
-    class_of = dict(zip(words, model.classes[model.units.of(pa.array(words))])) | {END: 0}
+    class_of = dict(zip(words, classes_of(model, words))) | {END: 0}
 
     figures = plain_scores(training, [text for _, text in rows], class_of, 6)
     expected = sorted(((doc, *own) for (doc, _), own in zip(rows, figures)), key=lambda row: str(row[:2]))
@@ -59,10 +65,22 @@ def test_exchange_finds_the_parts_of_speech_of_a_small_grammar(spark):
     parts = [[f"{part}{number}" for number in range(6)] for part in ("the", "cat", "sees")]
     texts = [" ".join(rng.choice(parts[part]) for part in (0, 1, 2, 0, 1)) for _ in range(400)]
     model = fit_class_model(table(spark, enumerate(texts)), n_classes=4)
-    classes = [set(model.classes[model.units.of(pa.array(words))]) for words in parts]
+    classes = [set(classes_of(model, words)) for words in parts]
     assert sorted(map(sorted, classes)) == [[1], [2], [3]]
 
 
+def test_rare_words_with_one_ending_are_placed_by_their_own_contexts(spark):
+    nouns, verbs = ([f"{stem}{number}ing" for number in range(3000)] for stem in ("cat", "see"))
+    texts = [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs)]
+    model = fit_class_model(table(spark, enumerate(texts)), n_classes=12, block_tokens=4000)
+    assert not set(classes_of(model, nouns)) & set(classes_of(model, verbs))
+
+    words = ["the", "will", *nouns, *verbs]
+    class_of = dict(zip(words, classes_of(model, words))) | {END: 0}
+    steps = Counter(pair for text in texts for pair in pairwise(map(class_of.get, [END, *tokens_of(text)])))
+    assert {pair: model.class_bigrams[pair] for pair in zip(*model.class_bigrams.nonzero())} == steps
+
+
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, data_root):
     held_out = queries.language_model_scores(spark, f"{data_root}/sf0.01").where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
