@@ -2,12 +2,14 @@
 
 As in Uszkoreit and Brants (2008), every task moves its own words against a copy of the class bigram counts,
 and the counts are then taken anew. Moves in different tasks can work against each other, so only a share of
-the blocks moves in a step, and a step that lowers the likelihood is undone.
+the blocks moves in a step, and a step that lowers the likelihood is undone and taken again in two halves.
 
 The classes stay a table ``block, home, classes``: what a block has to know of the words of the block ``home``.
 Only that table is shuffled in a step. The contexts stay where they are, and the driver holds only the counts.
 """
 
+import gc
+import logging
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
@@ -16,12 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.llm.arrays import bounds_of, bytes_of, cut_bytes, run_starts
 from swapmeet.llm.contexts import BOUNDARY, PACKED, Contexts, merge_pieces
-from swapmeet.workspace import materialize
+from swapmeet.workspace import fresh_folder, materialize, scratch_scope
+
+log = logging.getLogger(__name__)
 
 _CLASSES = "block long, home long, classes binary"
 _MIN_GAIN = 1e-6
@@ -31,7 +35,7 @@ _BATCH_WORDS, _BATCH_SHARE = 256, 1 / 256
 _PARTITIONS_PER_BLOCK = 2
 
 
-def cluster_words(pieces: DataFrame, n_blocks: int, n_classes: int, passes: int) -> tuple[DataFrame, np.ndarray]:
+def cluster_words(pieces: DataFrame, n_blocks: int, n_classes: int, tolerance: float) -> tuple[DataFrame, np.ndarray]:
     """The table ``key, word_class`` and the matrix of class bigram counts, from the rows of ``deal_bigrams``."""
     partitions = _PARTITIONS_PER_BLOCK * n_blocks
     per_block = pieces.repartition(partitions, "block").groupBy("block")
@@ -39,7 +43,7 @@ def cluster_words(pieces: DataFrame, n_blocks: int, n_classes: int, passes: int)
     contexts = merged.repartition(partitions, "block").persist(StorageLevel.DISK_ONLY)
     try:
         start = materialize(contexts.groupBy("block").applyInArrow(lambda row: _start(row, n_classes), _CLASSES))
-        classes, counts = _improve(contexts, start, n_blocks, n_classes, passes)
+        classes, counts = _improve(contexts, start, n_blocks, n_classes, tolerance)
         return materialize(_per_block(contexts, classes, n_classes, _listed, "key long, word_class int")), counts
     finally:
         contexts.unpersist()
@@ -50,24 +54,53 @@ def log_likelihood(counts: np.ndarray) -> float:
     return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished jobs, which it does only when the driver collects its garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _improve(
-    contexts: DataFrame, classes: DataFrame, n_blocks: int, n_classes: int, passes: int
+    contexts: DataFrame, classes: DataFrame, n_blocks: int, n_classes: int, tolerance: float
 ) -> tuple[DataFrame, np.ndarray]:
-    counts, turns = _class_bigrams(contexts, classes, n_classes), 2
-    for step in range(passes):
-        moved, recounted = _step(contexts, classes, counts, range(step % turns, n_blocks, turns))
-        if log_likelihood(recounted) >= log_likelihood(counts):
+    """Sweep until a whole sweep gains at most ``tolerance`` per token. Only the last sweep's classes stay on disk."""
+    spark, counts = contexts.sparkSession, _class_bigrams(contexts, classes, n_classes)
+    groups, latest = [range(first, n_blocks, 2) for first in range(min(n_blocks, 2))], fresh_folder(spark, "classes")
+    while True:
+        start = log_likelihood(counts)
+        with scratch_scope(spark):
+            classes, counts, groups = _sweep(contexts, classes, counts, groups)
+            classes.write.mode("overwrite").parquet(latest)
+        classes = spark.read.schema(_CLASSES).parquet(latest)
+        release_shuffles(spark)
+        gain = (log_likelihood(counts) - start) / max(counts.sum(), 1)
+        log.info("a sweep of %d kept steps raised the log likelihood by %.5f per token", len(groups), gain)
+        if gain <= tolerance:
+            return classes, counts
+
+
+def _sweep(
+    contexts: DataFrame, classes: DataFrame, counts: np.ndarray, groups: list[range]
+) -> tuple[DataFrame, np.ndarray, list[range]]:
+    """Move every group of blocks in a kept step. Also returns the groups, as far as they had to be split for that."""
+    waiting, kept = list(groups), []
+    while waiting:
+        blocks = waiting.pop(0)
+        moved, recounted = _step(contexts, classes, counts, blocks)
+        # A block that moves alone sees the true counts, so it cannot lose.
+        if len(blocks) == 1 or log_likelihood(recounted) >= log_likelihood(counts):
             classes, counts = moved, recounted
+            kept.append(blocks)
         else:
-            turns *= 2
-    return classes, counts
+            waiting += [blocks[::2], blocks[1::2]]
+    return classes, counts, kept
 
 
 def _step(contexts: DataFrame, classes: DataFrame, counts: np.ndarray, blocks: range) -> tuple[DataFrame, np.ndarray]:
     """The classes and their counts after every word of these blocks has been tried."""
     movers = [table.where(F.col("block").isin(*blocks)) for table in (contexts, classes)]
     news = _per_block(*movers, len(counts), partial(_exchange, counts), _CLASSES)
-    moved = materialize(news.union(classes.where(~F.col("home").isin(*blocks))).hint("rebalance"))
+    moved = materialize(news.union(classes.where(~F.col("home").isin(*blocks))))
     return moved, _class_bigrams(contexts, moved, len(counts))
 
 
@@ -166,24 +199,26 @@ def _gains(counts: np.ndarray, sources: np.ndarray, around: np.ndarray, loops: n
     tokens = after.sum(axis=1) + loops
 
     # Rare words have the same few small counts, so each count beside each class is weighed only once.
-    word, sided = np.nonzero(around)
-    kinds, kind = np.unique(around[word, sided].astype(np.int64) * around.shape[1] + sided, return_inverse=True)
+    word, sided = np.nonzero(around > 0)
+    amounts, by_side = around[word, sided], np.vstack([counts.T, counts])
+    kinds, kind = np.unique(amounts.astype(np.int64) * len(by_side) + sided, return_inverse=True)
     has_kind = np.zeros((len(sources), len(kinds)))
     has_kind[word, kind] = 1
-    added, beside = np.divmod(kinds, around.shape[1])
-    gains = has_kind @ _growth(np.vstack([counts.T, counts])[beside], added[:, None])
+    added, beside = np.divmod(kinds, len(by_side))
+    totals, total = np.unique(tokens, return_inverse=True)
+    gains = has_kind @ _growth(by_side[beside], added[:, None]) - 2 * _growth(sizes, totals[:, None])[total]
 
     # Mend the cells where the two sides meet, and those that still held the word in its source.
-    gains += _growth(diagonal + after, before + loops[:, None]) - _growth(diagonal, before)
-    gains -= 2 * _growth(sizes, tokens[:, None])
-    for held, taken, joining in ((counts.T, before, after[own]), (counts, after, before[own])):
-        some = np.flatnonzero(joining)
-        cells, more = held[sources[some]], joining[some, None]
-        gains[some] += _growth(cells - taken[some], more) - _growth(cells, more)
-
-    back = -_growth(counts[sources], -after) - _growth(counts.T[sources], -before)
-    back[own] = -_growth(diagonal[sources], -(after[own] + before[own] + loops))
-    gains[own] = back.sum(axis=1) + 2 * _growth(sizes[sources], -tokens)
+    meet = np.nonzero((after > 0) & (before > 0) | (loops > 0)[:, None])
+    cells = diagonal[meet[1]]
+    gains[meet] += _growth(cells + after[meet], before[meet] + loops[meet[0]]) - _growth(cells, before[meet])
+    side, near = np.divmod(sided, len(counts))
+    cells, joining = by_side[sided, sources[word]], np.where(side, after[own][word], before[own][word])
+    np.add.at(gains.ravel(), word * len(counts) + near, _growth(cells - amounts, joining) - _growth(cells, joining))
+
+    leaving = np.bincount(word, _growth(cells, -amounts) * (near != sources[word]), len(sources))
+    within = _growth(diagonal[sources], -(after[own] + before[own] + loops))
+    gains[own] = 2 * _growth(sizes[sources], -tokens) - leaving - within
     return gains
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.llm.arrays import Words, bounds_of, chunks, hash_strings, lists_of, words_of
 from swapmeet.llm.contexts import BOUNDARY, PACKED, deal_bigrams
-from swapmeet.llm.exchange import cluster_words
+from swapmeet.llm.exchange import cluster_words, release_shuffles
 from swapmeet.llm.frames import derive
 from swapmeet.operators.joins import never_broadcast
 from swapmeet.workspace import materialize, materialize_measured
@@ -57,14 +57,18 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, n_endings: int = 1024, passes: int = 8, block_tokens: int = 1 << 20
+    docs: DataFrame, n_classes: int = 64, n_endings: int = 1024, tolerance: float = 1e-3, block_tokens: int = 1 << 20
 ) -> ClassModel:
     """Learn from all rows' ``text``. A repeated row counts each time, and a null text is just an end.
 
+    The exchange ends when a sweep over all words raises the natural log likelihood by at most ``tolerance``
+    per token, which is about the share by which it lowers the perplexity of the training texts.
     The words are dealt into as many blocks as it takes for each to have about ``block_tokens`` tokens.
     """
     if n_classes < 2 or n_endings < 1:
         raise ValueError("the model needs at least two classes, one of them for the end, and one ending")
+    if not tolerance >= 0:
+        raise ValueError("the tolerance must be zero or more")
 
     def describe(words: pa.Array) -> dict:
         return {"key": _keys_of(words), "ending": endings_of(words, n_endings)}
@@ -76,8 +80,9 @@ def fit_class_model(
 
     n_blocks = (n_tokens or 0) // block_tokens + 1
     pieces = texts.mapInArrow(partial(_count_bigrams, n_blocks), PACKED)
-    classes, class_bigrams = cluster_words(pieces, n_blocks, n_classes, passes)
+    classes, class_bigrams = cluster_words(pieces, n_blocks, n_classes, tolerance)
     vocabulary = materialize(words.join(classes, "key").drop("key"))
+    release_shuffles(docs.sparkSession)
 
     cells = vocabulary.groupBy("ending", "word_class").count().toArrow()
     types = np.zeros((n_endings, n_classes))

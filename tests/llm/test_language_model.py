@@ -3,10 +3,11 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from swapmeet.llm import queries
+from swapmeet.llm import exchange, queries
 from swapmeet.llm.language_model import ClassModel, endings_of, fit_class_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, ascii_split, lower_ascii, prose, table
 
@@ -48,7 +49,7 @@ def test_scores_equal_plain_counting_with_the_same_classes(spark):
     training = [prose(rng) for _ in range(40)] + ODD_TEXTS + ["z" * 5000] * 2
     rows = list(enumerate([*training, prose(rng), prose(rng, 2000)]))
     rows += [rows[0], rows[0], (1, "same id, other text"), (None, training[2])]
-    model = fit_class_model(table(spark, enumerate(training)), n_classes=6, n_endings=8, passes=2)
+    model = fit_class_model(table(spark, enumerate(training)), n_classes=6, n_endings=8)
     words = sorted({token for _, text in rows for token in tokens_of(text)})
     class_of = dict(zip(words, classes_of(model, words))) | {END: 0}
 
@@ -81,6 +82,31 @@ def test_rare_words_with_one_ending_are_placed_by_their_own_contexts(spark):
     assert {pair: model.class_bigrams[pair] for pair in zip(*model.class_bigrams.nonzero())} == steps
 
 
+def test_no_word_is_left_with_a_better_class_even_if_steps_are_undone(spark, monkeypatch):
+    step, undone = exchange._step, []
+
+    def losing_unless_alone(contexts, classes, counts, blocks):
+        if len(blocks) == 1:
+            return step(contexts, classes, counts, blocks)
+        undone.append(blocks)
+        return None, np.full_like(counts, counts.mean())
+
+    monkeypatch.setattr(exchange, "_step", losing_unless_alone)
+    rng = random.Random(3)
+    texts = [" ".join(f"{part}{rng.randrange(5)}" for part in rng.choice(["abcab", "abbc", "dab"])) for _ in range(60)]
+    model = fit_class_model(table(spark, enumerate(texts)), n_classes=5, tolerance=0, block_tokens=100)
+    words = sorted({word for text in texts for word in text.split()})
+    found = dict(zip(words, classes_of(model, words))) | {END: 0}
+
+    def likelihood(class_of: dict) -> float:
+        chain = [0, *(class_of[token] for text in texts for token in tokens_of(text))]
+        steps, sizes = Counter(pairwise(chain)), Counter(chain[1:])
+        return sum(n * math.log(n / sizes[source] / sizes[target]) for (source, target), n in steps.items())
+
+    best = max(likelihood(found | {word: other}) for word in words for other in range(1, 5))
+    assert undone and best == pytest.approx(likelihood(found), abs=1e-5)
+
+
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, data_root):
     held_out = queries.language_model_scores(spark, f"{data_root}/sf0.01").where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
@@ -88,7 +114,7 @@ def test_held_out_texts_are_likelier_than_under_unigrams(spark, data_root):
 
 
 def test_an_untrained_model_clashing_columns_and_an_empty_table(spark):
-    model = fit_class_model(table(spark, []), n_classes=10, passes=1)
+    model = fit_class_model(table(spark, []), n_classes=10)
     docs = table(spark, [(1, "a b", 5, 6)], "doc_id long, text string, score int, word int")
     (row,) = score_texts(docs, model).collect()
     assert tuple(row) == pytest.approx((1, 3, 0, -3, 0, 10))
