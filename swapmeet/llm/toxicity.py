@@ -7,7 +7,7 @@ most n-grams with the word it stands for. A few insults make a whole text toxic,
 n-grams would mostly learn noise: only those that a G-test ties to the label get one, and the rest stay zero.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from swapmeet.llm.arrays import GOLDEN_RATIO, as_text, bounds_of, chunks, code_points_of, lists_of, run_starts
 from swapmeet.llm.descent import adam
 from swapmeet.llm.frames import derive, labelled_sample
-from swapmeet.workspace import materialize_measured
+from swapmeet.workspace import materialize, materialize_measured
 
 SUBWORD_SIZES = range(3, 7)
 _BUCKET_BITS = 22
 # The G statistic that chance exceeds once in 10,000 times.
 _MIN_EVIDENCE = 15.1
+# With more shares than this, the examples stay a table and tasks sum their gradients.
+_MAX_DRIVER_SHARES = 10_000_000
 _WORD_EDGE = ord(" ")
 _ASCII_FOLDING = np.array([point if chr(point).isalnum() else _WORD_EDGE for point in range(128)], np.uint32)
 
@@ -52,29 +54,25 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_subwords: int = 2048,
     dimensions: int = 8,
     steps: int = 200,
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_documents`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; other values and null ids are ignored, and a repeated row
-    weighs as often as it comes. At most ``max_documents * max_subwords`` shares are brought together for the
-    fit. Without examples every text scores 0.25; with one label only, every text gets that label.
+    weighs as often as it comes. Every n-gram bucket that passes the G-test gets a vector.
+    Without examples every text scores 0.25; with one label only, every text gets that label.
     """
     sample, (n_texts, n_toxic) = materialize_measured(
         labelled_sample(docs, labels, "toxic", max_documents), F.struct(F.count("*"), F.count_if(F.col("label") == 1))
     )
-    subwords = _telling_subwords(sample, n_texts, n_toxic, max_subwords)
+    subwords, n_shares = _telling_subwords(sample, n_texts, n_toxic)
     bagged = derive(sample, partial(_bag_columns, subwords), "subwords array<int>, shares array<float>")
-    examples = bagged.drop("text").toArrow().sort_by("doc_id")
-    bags = _Bags(
-        np.repeat(np.arange(n_texts), pc.list_value_length(examples["subwords"]).to_numpy()),
-        pc.list_flatten(examples["subwords"]).to_numpy(),
-        pc.list_flatten(examples["shares"]).to_numpy(),
-        n_texts,
-    )
-    return _train(subwords, bags, examples["label"].to_numpy(), dimensions, steps)
+    if n_shares <= _MAX_DRIVER_SHARES:
+        gradients = partial(_gradients, *_examples(bagged.drop("text").toArrow().sort_by("doc_id")))
+    else:
+        gradients = partial(_gradients_in_tasks, materialize(bagged.drop("text")))
+    return _train(subwords, gradients, np.array([n_texts - n_toxic, n_toxic]), dimensions, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -86,10 +84,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return derive(docs, score, "toxicity double")
 
 
-def _telling_subwords(sample: DataFrame, n_texts: int, n_toxic: int, max_subwords: int) -> np.ndarray:
-    """The buckets whose presence speaks most clearly for toxicity, in ascending order."""
+def _telling_subwords(sample: DataFrame, n_texts: int, n_toxic: int) -> tuple[np.ndarray, int]:
+    """The buckets whose presence speaks for toxicity, in ascending order, and the number of their shares."""
     if not 0 < n_toxic < n_texts:
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.int32), 0
     partial_counts = sample.select("text", "label").mapInArrow(_count_texts, "bucket int, clean int, toxic int")
     counts = partial_counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     rate = (F.col("clean") + F.col("toxic")) / n_texts
@@ -99,23 +97,53 @@ def _telling_subwords(sample: DataFrame, n_texts: int, n_toxic: int, max_subword
         for seen, expected in ((holders, total * rate), (total - holders, total * (1 - rate)))
     )
     telling = counts.withColumn("evidence", evidence).where(F.col("toxic") > n_toxic * rate)
-    best = telling.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket").limit(max_subwords)
-    return np.array(sorted(row.bucket for row in best.collect()), np.int32)
+    passing = telling.where(F.col("evidence") >= _MIN_EVIDENCE)
+    found = passing.select("bucket", (F.col("clean") + F.col("toxic")).alias("holders")).toArrow()
+    return np.sort(found["bucket"].to_numpy()), int(found["holders"].to_numpy().sum())
 
 
-def _train(subwords: np.ndarray, bags: _Bags, labels: np.ndarray, dimensions: int, steps: int) -> ToxicityModel:
+def _train(
+    subwords: np.ndarray, gradients: Callable, per_label: np.ndarray, dimensions: int, steps: int
+) -> ToxicityModel:
     random = np.random.default_rng(0)
-    wanted = np.eye(2)[labels]
-    start = np.zeros((len(subwords), dimensions)), random.normal(size=(dimensions, 2)), np.log(wanted.sum(0) + [3, 1])
+    start = np.zeros((len(subwords), dimensions)), random.normal(size=(dimensions, 2)), np.log(per_label + [3, 1])
+    fitted = adam(lambda *weights: gradients(ToxicityModel(subwords, *weights)), start, steps, rate=0.3)
+    return ToxicityModel(subwords, *fitted)
+
+
+def _examples(rows: pa.Table | pa.RecordBatch) -> tuple[_Bags, np.ndarray]:
+    bags = _Bags(
+        np.repeat(np.arange(len(rows)), pc.list_value_length(rows["subwords"]).to_numpy()),
+        pc.list_flatten(rows["subwords"]).to_numpy(),
+        pc.list_flatten(rows["shares"]).to_numpy(),
+        len(rows),
+    )
+    return bags, rows["label"].to_numpy()
+
+
+def _gradients(bags: _Bags, labels: np.ndarray, model: ToxicityModel) -> list[np.ndarray]:
+    averages, n_subwords = _averages(model, bags), len(model.subwords)
+    errors = _probabilities(model, averages) - np.eye(2)[labels]
+    per_subword = [np.bincount(bags.subword, bags.share * error[bags.owner], n_subwords) for error in errors.T]
+    return [np.column_stack(per_subword) @ model.softmax.T, averages.T @ errors, errors.sum(axis=0)]
+
+
+def _gradients_in_tasks(examples: DataFrame, model: ToxicityModel) -> list[np.ndarray]:
+    weights = model.vectors, model.softmax, model.bias
+    bounds = bounds_of([part.size for part in weights])
 
-    def gradients(*weights: np.ndarray) -> list[np.ndarray]:
-        model = ToxicityModel(subwords, *weights)
-        averages = _averages(model, bags)
-        errors = _probabilities(model, averages) - wanted
-        per_subword = [np.bincount(bags.subword, bags.share * error[bags.owner], len(subwords)) for error in errors.T]
-        return [np.column_stack(per_subword) @ model.softmax.T, averages.T @ errors, errors.sum(axis=0)]
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slopes = np.zeros(bounds[-1])
+        for batch in batches:
+            for columns in chunks(batch.columns):
+                bags, labels = _examples(pa.record_batch(columns, schema=batch.schema))
+                slopes += np.concatenate(_gradients(bags, labels, model), axis=None)
+        yield pa.record_batch({"cell": np.flatnonzero(slopes), "slope": slopes[slopes != 0]})
 
-    return ToxicityModel(subwords, *adam(gradients, start, steps, rate=0.3))
+    partial_sums = examples.mapInArrow(add_up, "cell long, slope double")
+    cells = partial_sums.groupBy("cell").agg(F.sum("slope").alias("slope")).toArrow()
+    summed = np.bincount(cells["cell"].to_numpy(), cells["slope"].to_numpy(), bounds[-1])
+    return [slopes.reshape(part.shape) for slopes, part in zip(np.split(summed, bounds[1:-1]), weights)]
 
 
 def _averages(model: ToxicityModel, bags: _Bags) -> np.ndarray:

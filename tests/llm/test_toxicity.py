@@ -1,10 +1,11 @@
 """The insults here, and the misspellings of them, are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
-from swapmeet.llm import queries
+from swapmeet.llm import queries, toxicity
 from swapmeet.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
@@ -34,6 +35,28 @@ def test_unseen_misspellings_are_caught_and_odd_texts_are_not(spark):
     assert len(scored) == len(cases) and all(0 <= row.toxicity <= 1 for row in scored)
 
 
+def test_rarer_insults_of_a_large_vocabulary_are_caught(spark):
+    rng = random.Random(2)
+    insults = ["".join(rng.choices(ascii_lowercase, k=10)) for _ in range(150)]
+    toxic = [f"you are a {insult}" for insult in insults[:100] * 16 + insults[100:] * 9]
+    texts = toxic + ["you are a friend"] * 6000
+    labels = [(doc, int(doc < len(toxic))) for doc in range(len(texts))]
+    model = fit_toxicity_model(table(spark, enumerate(texts)), table(spark, labels, LABEL))
+    scored = score_toxicity(table(spark, enumerate(set(texts))), model).collect()
+    assert {row.text for row in scored if row.toxicity >= 0.5} == set(toxic)
+
+
+def test_gradients_summed_in_tasks_give_the_same_model(spark, monkeypatch):
+    rng = random.Random(3)
+    docs = table(spark, [(doc, prose(rng, 1) + " grumbolwick" * (doc % 3 == 0)) for doc in range(100)])
+    labels = table(spark, [(doc, int(doc % 3 == 0)) for doc in range(100)], LABEL)
+    expected = fit_toxicity_model(docs, labels, steps=3)
+    monkeypatch.setattr(toxicity, "_MAX_DRIVER_SHARES", 0)
+    assert len(expected.subwords)
+    for found, wanted in zip(fit_toxicity_model(docs, labels, steps=3), expected):
+        assert found == pytest.approx(wanted)
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.25), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_too_few_labels_give_one_score_for_all(spark, labels, expected):
     docs = table(spark, [(1, "some words"), (2, None)])
