@@ -26,13 +26,13 @@ def market_terms(offers: DataFrame) -> TermPairs:
 class Market:
     """The tables that analyses of the whole network of offers start from.
 
-    ``takes`` and ``gives`` are those of ``market_terms``, and ``accepted`` is what ``assign_channels``
+    ``takes``, ``gives`` and ``undecided`` are those of ``market_terms``, and ``accepted`` is what ``assign_channels``
     makes of its pairs. ``offers`` has ``doc_id, user_id, take_id, give_id``, with a null id for a null
     text, and whether the take is ``valid``.
     """
 
     def __init__(self, stored_offers: DataFrame):
-        self.takes, self.gives, pairs = market_terms(stored_offers)
+        self.takes, self.gives, pairs, self.undecided = market_terms(stored_offers)
         numbered = (
             stored_offers.join(self.takes.select("take", "take_id", "valid"), "take", "left")
             .join(self.gives.select("give", "give_id"), "give", "left")

@@ -5,6 +5,7 @@ decides each of them. Only an alternative that requires not one literal characte
 ``\\d{4}``, has to see every distinct text, and it does so once however many patterns share it.
 """
 
+import logging
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from swapmeet.operators.probes import (
 )
 from swapmeet.workspace import materialize, materialize_measured, side_by_side
 
+log = logging.getLogger(__name__)
+
 # Up to this many patterns without literal text become constants of the query, which Spark compiles once.
 MAX_CONSTANT_PATTERNS = 64
 _LANES_PER_CORE = 4
@@ -34,11 +37,15 @@ _ROOM_PER_PROBE = 32
 
 
 class TermPairs(NamedTuple):
-    """The inputs as stored tables, ``takes`` with the flag ``valid``, and their accepted pairs."""
+    """The inputs as stored tables, ``takes`` with the flag ``valid``, and their accepted pairs.
+
+    ``undecided`` has the columns of ``pairs``, for the gives in which a take could not be searched for safely.
+    """
 
     takes: DataFrame
     gives: DataFrame
     pairs: DataFrame
+    undecided: DataFrame
 
 
 def pair_terms(takes: DataFrame, gives: DataFrame, max_constant_patterns: int = MAX_CONSTANT_PATTERNS) -> TermPairs:
@@ -51,20 +58,30 @@ def pair_terms(takes: DataFrame, gives: DataFrame, max_constant_patterns: int =
     # The flag is null for an invalid pattern, which is therefore neither worded nor wordless.
     worded, wordless = F.col("worded"), ~F.col("worded")
     described = takes.withColumn("required", required_grams()).withColumn("worded", is_worded(F.col("required")))
-    (patterns, (worded_count, wordless_count)), texts = side_by_side(
+    guarded = worded.isNotNull() & needs_guard(F.col("take"))
+    (patterns, (worded_count, wordless_count, guarded_count)), texts = side_by_side(
         takes.sparkSession,
-        lambda: materialize_measured(described, F.struct(F.count_if(worded), F.count_if(wordless))),
+        lambda: materialize_measured(described, F.struct(*map(F.count_if, (worded, wordless, guarded)))),
         lambda: materialize(gives),
     )
 
-    columns = [*takes.columns, *gives.columns]
+    columns = [*takes.columns, *gives.columns, "decided"]
     pairs = _through_probes(patterns.where(worded), worded_count, texts).select(*columns)
     if wordless_count:
         rest = patterns.where(wordless).select(*takes.columns)
         few = wordless_count <= max_constant_patterns
         more = _as_constants(rest, texts) if few else _by_alternatives(rest, texts, max_constant_patterns)
         pairs = pairs.union(more.select(*columns))
-    return TermPairs(patterns.select(*takes.columns, worded.isNotNull().alias("valid")), texts, pairs)
+
+    # Only a guarded search can stay undecided.
+    undecided = pairs.limit(0)
+    if guarded_count:
+        judged, count = materialize_measured(pairs, F.count_if(~F.col("decided")))
+        pairs, undecided = judged.where("decided"), judged.where(~F.col("decided"))
+        if count:
+            log.warning("%d pairs of texts were left out, as their takes could not be searched for safely", count)
+    flagged = patterns.select(*takes.columns, worded.isNotNull().alias("valid"))
+    return TermPairs(flagged, texts, pairs.drop("decided"), undecided.drop("decided"))
 
 
 def give_grams(offers: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -103,12 +120,19 @@ def _with_digest(offers: DataFrame) -> DataFrame:
     return offers.withColumn("_digest", F.xxhash64("give"))
 
 
+def _unless_refuted(pairs: DataFrame) -> DataFrame:
+    """The pairs whose take is found in the give, which are ``decided``, and those where it may be."""
+    # Exploding the verdict keeps the optimizer from searching once for the filter and again for the flag.
+    tried = pairs.withColumn("decided", F.explode(F.array(is_found(F.col("take"), F.col("give")))))
+    return tried.where(F.coalesce("decided", F.lit(True))).withColumn("decided", F.isnotnull("decided"))
+
+
 def _through_probes(
     takes: DataFrame, take_count: int, gives: DataFrame, sizes: tuple[int, ...] = GRAM_SIZES
 ) -> DataFrame:
     # The gives are joined last, so that a long text is never shuffled once per candidate.
     candidates = _candidates(takes, take_count, gives, sizes).join(takes, "take_id").join(gives, "give_id")
-    return candidates.where(is_found(F.col("take"), F.col("give")))
+    return _unless_refuted(candidates)
 
 
 def _candidates(takes: DataFrame, take_count: int, gives: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
@@ -130,15 +154,18 @@ def _by_alternatives(takes: DataFrame, gives: DataFrame, max_constant_patterns:
     if wordless_count:
         try_on_all_texts = _as_constants if wordless_count <= max_constant_patterns else _lane_by_lane
         found = found.unionByName(try_on_all_texts(parts.where(~worded).drop("required"), gives))
-    accepted = found.select(F.col("take").alias("alternative"), *gives.columns)
-    return never_broadcast(accepted).join(uses, "alternative").drop("alternative").distinct()
+    accepted = found.select(F.col("take").alias("alternative"), *gives.columns, "decided")
+    per_pair = never_broadcast(accepted).join(uses, "alternative").groupBy(*takes.columns, *gives.columns)
+    return per_pair.agg(F.bool_or("decided").alias("decided"))
 
 
 def _as_constants(few_takes: DataFrame, gives: DataFrame) -> DataFrame:
     """Try a checked number of patterns on each text where it lies, without a shuffle."""
-    accepting = F.array(*[F.when(found, pattern) for pattern, found in _searches(few_takes).items()])
-    tried = gives.withColumn("take", accepting)
-    return tried.withColumn("take", F.explode("take")).join(F.broadcast(few_takes), "take")
+    searches = _searches(few_takes).items()
+    verdicts = F.array(*[F.struct(F.lit(take).alias("take"), found.alias("found")) for take, found in searches])
+    tried = gives.withColumn("verdicts", verdicts).select(*gives.columns, F.inline("verdicts"))
+    left = tried.where(F.coalesce("found", F.lit(True))).withColumn("decided", F.isnotnull("found")).drop("found")
+    return left.join(F.broadcast(few_takes), "take")
 
 
 def _searches(few_takes: DataFrame) -> dict[str, Column]:
@@ -153,4 +180,4 @@ def _lane_by_lane(takes: DataFrame, gives: DataFrame) -> DataFrame:
     in_one_lane = gives.withColumn("lane", F.pmod(F.hash("give_id"), F.lit(lanes))).repartition(lanes, "lane")
     in_all_lanes = takes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     tried = in_one_lane.join(never_broadcast(in_all_lanes), "lane").drop("lane")
-    return tried.where(is_found(F.col("take"), F.col("give")))
+    return _unless_refuted(tried)

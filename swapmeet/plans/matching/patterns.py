@@ -17,14 +17,17 @@ from swapmeet.workspace import materialize, output_folder, side_by_side
 def accepted_term_pairs(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Build the table of which distinct takes accept which distinct gives, from which all matches follow.
 
-    Returns the table ``pairs`` of ``take, give``. Invalid takes are listed in ``rejected_patterns``.
+    Returns the table ``pairs`` of ``take, give``. ``rejected_patterns`` has ``take, reason``: an invalid take is a
+    ``bad_pattern``. An ``undecided_pattern`` could not be searched for safely in some give; its other pairs are listed.
     """
     terms = market_terms(_pooled_offers(Dataset(spark, inputs)))
+    invalid = terms.takes.where(~F.col("valid")).select("take", F.lit("bad_pattern").alias("reason"))
+    undecided = terms.undecided.select("take", F.lit("undecided_pattern").alias("reason")).distinct()
     output = output_folder(spark, output)
     pairs, _ = side_by_side(
         spark,
         lambda: replace_table(terms.pairs.select("take", "give"), f"{output}/pairs"),
-        lambda: replace_table(terms.takes.where(~F.col("valid")).select("take"), f"{output}/rejected_patterns"),
+        lambda: replace_table(invalid.union(undecided), f"{output}/rejected_patterns"),
     )
     return pairs
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swapmeet.functions.hazards import hazard
 from swapmeet.functions.patterns import ACCEPTS_FUNCTION, is_found, is_valid, needs_guard
 from swapmeet.functions.syntax import without_spare_wildcards
+from swapmeet.operators.pattern_join import pair_terms
 from swapmeet.plans import matching, services
 from tests.compare import bag
 from tests.random_patterns import random_pattern, random_text
@@ -46,9 +47,21 @@ def test_a_matcher_publishes_the_rest_and_lists_what_it_cannot_decide(spark, tmp
 
 def test_the_pattern_join_has_the_same_guard(spark, tmp_path):
     folder = add_rows(tmp_path, stored_offers=stored(OWNERS + ASKERS), offer_topic=[])
-    pairs = matching.accepted_term_pairs(spark, folder)
+    pairs = matching.accepted_term_pairs(spark, folder, f"{tmp_path}/out")
     gives = {guid: give for guid, _, give, _ in OWNERS}
     assert bag(pairs.where("give != 'tent'")) == {(TAKES[asker], gives[owner]): 1 for asker, owner in DECIDED}
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejected_patterns")
+    assert bag(rejects) == {(TAKES[guid], "undecided_pattern"): 1 for guid in ("deep", "loose", "endless")}
+
+
+def test_a_pair_is_undecided_only_if_no_alternative_accepts_it(spark, caplog):
+    worded, endless = r"(\w+ ?)*?sajusuyax viewfinder", TAKES["endless"]
+    takes = spark.createDataFrame(enumerate([worded, endless, f"{endless}|old"]), "take_id long, take string")
+    gives = spark.createDataFrame([(0, "old sajusuyax viewfinder!"), (1, "pot")], "give_id long, give string")
+    terms = pair_terms(takes, gives, max_constant_patterns=0)
+    assert bag(terms.pairs.select("take_id", "give_id")) == {(2, 0): 1}
+    assert bag(terms.undecided.select("take_id", "give_id")) == {(0, 0): 1, (1, 0): 1}
+    assert "2 pairs of texts were left out" in caplog.text
 
 
 def test_a_guarded_search_agrees_with_a_plain_one(spark):
