@@ -2,8 +2,9 @@
 
 Offers with the same texts are one *kind* and wait in one queue. Kinds that suit each other are
 linked, and offers can only affect each other inside a connected part of that graph. Parts of a
-checked size are served inside tasks. In a larger part, kinds that suit the same others share a queue,
-and each pass serves the fronts of the queues, as far as no choice depends on an offer behind them.
+checked size are served inside tasks. In a larger part, kinds that suit the same others share a queue.
+Queues that suit only each other are paired by rank on Spark, up to where a user would meet themselves.
+Of the rest, each pass serves the fronts of the queues, as far as no choice depends on an offer behind them.
 Where even the links are too many for a task, all pairs of offers that are each other's first choice
 are chosen at once, which empties queues and lets the part fall apart.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from swapmeet.operators.graph.components import connected_components
 from swapmeet.operators.graph.disjoint import unrivalled
 from swapmeet.operators.graph.parts import PASSES_BETWEEN_SPLITS, split_parts
-from swapmeet.operators.joins import join_summary
+from swapmeet.operators.joins import join_summary, never_broadcast
 from swapmeet.operators.matching import OfferIndex, suiting_kinds_within
 from swapmeet.operators.ordered import first_rows, with_preceding
 from swapmeet.workspace import materialize, materialize_all, materialize_counted
@@ -47,6 +48,10 @@ def allocate_partners(offers: DataFrame, max_part_rows: int = MAX_QUEUED_ROWS) -
             return materialize(served.where(F.col("a_doc_id") != F.col("b_doc_id")))
 
         large = materialize(_with_shared_queues(large))
+        if (runs := _uncontested_runs(large)) is not None:
+            chosen.append(runs)
+            settled = runs.select(F.explode(F.array(*_PAIR)).alias("item"), F.lit(False).alias("is_link"))
+            large = materialize(large.join(never_broadcast(settled), ["item", "is_link"], "anti"))
         link_counts = large.groupBy("part").agg(F.count_if("is_link").alias("links"))
         dense, dense_count = materialize_counted(link_counts.where(F.col("links") > max_part_rows))
         fronts = _fronts(materialize(large.join(dense, "part", "anti")), max_part_rows)
@@ -81,6 +86,30 @@ def _with_shared_queues(rows: DataFrame) -> DataFrame:
     return renamed(rows.where(~F.col("is_link")), "kind").unionByName(between_queues)
 
 
+def _uncontested_runs(rows: DataFrame) -> DataFrame | None:
+    """Pair the offers of each part with a single link by their ranks, or ``None`` if there is no such part.
+
+    The n-th offers of two queues choose each other, and so do neighbours in a queue that suits itself, until
+    two of them have one user. If that never happens, the offers left over pair with themselves.
+    """
+    link = F.struct(F.least("kind", "item").alias("one"), F.greatest("kind", "item").alias("other"))
+    spans = rows.where("is_link").groupBy("part").agg(F.min(link).alias("link"), F.max(link).alias("last"))
+    stride = F.when(F.col("link.one") == F.col("link.other"), 2).otherwise(1).alias("stride")
+    simple, simple_count = materialize_counted(spans.where(F.col("link") == F.col("last")).select("part", stride))
+    if not simple_count:
+        return None
+
+    offers = materialize(rows.where(~F.col("is_link")).join(simple, "part"))
+    placed = with_preceding(offers, ["kind"], F.shiftright("item", 16), ["item"], place=(F.sum, F.lit(1)))
+    offer, a, b = F.struct("item", "user_id"), F.col("a"), F.col("b")
+    per_rank = placed.groupBy("part", F.expr("place div stride").alias("rank"))
+    met = materialize(per_rank.agg(F.min(offer).alias("a"), F.max(offer).alias("b")))
+    clashes = met.where((a["item"] != b["item"]) & (a["user_id"] == b["user_id"]))
+    ended = join_summary(met, clashes.groupBy("part").agg(F.min("rank").alias("end")), ["part"], "left")
+    runs = ended.where(F.isnull("end") | (F.col("rank") < F.col("end")))
+    return materialize(runs.select(a["item"], b["item"], a["user_id"], b["user_id"]).toDF(*_CHOSEN))
+
+
 def _fronts(rows: DataFrame, max_part_rows: int) -> DataFrame:
     """All links, and about ``max_part_rows`` offers of each part from the fronts of its queues.
 

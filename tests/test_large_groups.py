@@ -35,6 +35,18 @@ def test_two_long_queues_behind_a_dealer_are_served_in_few_passes(spark, monkeyp
     assert 1 <= len(passes) <= 2
 
 
+def test_only_the_contested_rest_of_long_queues_is_served_in_a_task(spark, monkeypatch):
+    queued = watch(monkeypatch, allocation, "_fronts", lambda fronts, *_: fronts.where("not is_link").count())
+    texts = [("saw", "tent"), ("tent", "saw")] * 300 + [("pot", "pot")] * 301
+    texts += [("axe", "rope")] * 200 + [("rope", "axe")] * 150
+    rows = [(doc, 590 if doc == 591 else doc, *own) for doc, own in enumerate(texts)]
+    offers = spark.createDataFrame(rows, "doc_id long, user_id long, give string, take string")
+    expected = [(doc, doc + 1) for doc in [*range(0, 590, 2), *range(594, 900, 2)]] + [(590, 593), (591, 592)]
+    expected += [(doc, doc + 200) for doc in range(901, 1051)]
+    assert bag(allocation.allocate_partners(offers, 100).select("a_doc_id", "b_doc_id")) == dict.fromkeys(expected, 1)
+    assert queued == [10]
+
+
 def test_three_staples_clear_without_listing_their_rings(spark, monkeypatch):
     listed, number = watch(monkeypatch, rings, "choose_disjoint", lambda _, rows, *rest: rows.count()), F.col("id")
     routes = spark.range(300_000).select(number, number, number % 3, (number + 1) % 3)
