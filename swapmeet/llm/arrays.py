@@ -1,6 +1,6 @@
 """Words and hashes of many texts at once, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,6 +34,19 @@ def chunks(columns: list[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[
         yield [column[start:end].fill_null("") if _is_text(column) else column[start:end] for column in columns]
 
 
+def in_piles(parts: Iterator, rows: int, size: Callable[..., int] = len) -> Iterator[list]:
+    """Gather consecutive parts into lists of about so many rows."""
+    pile, held = [], 0
+    for part in parts:
+        pile.append(part)
+        held += size(part)
+        if held >= rows:
+            yield pile
+            pile, held = [], 0
+    if pile:
+        yield pile
+
+
 def words_of(texts: pa.Array) -> Words:
     """Split at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
@@ -88,6 +101,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
+def run_indices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indices of some runs, end to end."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the finalizer of SplitMix64."""
     mixed = values.astype(np.uint64)

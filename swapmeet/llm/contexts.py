@@ -4,19 +4,22 @@ A word goes by a 63-bit key, and a block is a range of keys. Every bigram is lis
 so a block knows by itself which other blocks need the classes of its words, and in which order.
 """
 
-import io
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from swapmeet.llm.arrays import run_starts
+from swapmeet.llm.arrays import in_piles, run_indices, run_starts
 
 # The key of what stands between texts, and its class, which no word may join.
 BOUNDARY = 0
 PACKED = "block long, packed binary"
+# A *cell* is one number, with a word above these bits and a neighbour in them.
+_NEIGHBOUR_BITS = 32
+_NEIGHBOUR_MASK = (1 << _NEIGHBOUR_BITS) - 1
+# A block adds up its pieces whenever it has unpacked this many cells.
+_HELD_CELLS = 2_000_000
 
 
 class Contexts(NamedTuple):
@@ -40,47 +43,94 @@ class Contexts(NamedTuple):
         return Contexts(*_unpack(row["packed"][0]))
 
 
-def deal_bigrams(keys: np.ndarray, chain: np.ndarray, n_blocks: int) -> Iterator[pa.RecordBatch]:
-    """Count the bigrams of a chain of indices into ascending ``keys``, and give each block its piece of them."""
-    pairs, counts = np.unique(chain[:-1] * len(keys) + chain[1:], return_counts=True)
-    left, right = (side.astype(np.int32) for side in np.divmod(pairs, len(keys)))
-    words, neighbours = np.concatenate([left, right]), np.concatenate([2 * right, 2 * left + 1])
-    order = np.argsort(words, kind="stable")
-    words, neighbours, counts = words[order], neighbours[order], counts.take(order, mode="wrap")
-    first_words = np.searchsorted(_block_of(keys, n_blocks), np.arange(n_blocks + 1))
-    for block, (start, end) in enumerate(pairwise(np.searchsorted(words, first_words))):
-        if start < end:
-            own, sizes = np.unique(words[start:end], return_counts=True)
-            others, places = np.unique(neighbours[start:end] >> 1, return_inverse=True)
-            piece = _pack(keys[own], sizes, keys[others], 2 * places + (neighbours[start:end] & 1), counts[start:end])
-            yield pa.record_batch({"block": [block], "packed": [piece]})
+class _Piece(NamedTuple):
+    """What one task has counted for one block: runs of ``sizes`` neighbours for the ascending ``keys``.
 
+    A common neighbour goes by its rank among the common keys, from 1, in the stead of a place.
+    Any other has the rank 0, and its key is the next one in ``rare``.
+    """
+
+    keys: np.ndarray
+    sizes: np.ndarray
+    rare: np.ndarray
+    neighbours: np.ndarray
+    counts: np.ndarray
+
+
+def deal_bigrams(keys: np.ndarray, chain: np.ndarray, common: np.ndarray, n_blocks: int) -> pa.RecordBatch:
+    """Count the bigrams of a chain of indices into ascending ``keys``, and give each block its piece of them.
 
-def merge_pieces(pieces: pa.Table, n_blocks: int) -> pa.Table:
+    The ascending ``common`` keys are known to all tasks, and affect only the size of the pieces.
+    """
+    cells = np.concatenate([_cells(chain[:-1], chain[1:], 0), _cells(chain[1:], chain[:-1], 1)])
+    cells.sort()
+    starts = run_starts(cells)
+    cells, counts = cells[starts], np.diff(starts, append=len(cells))
+    bounds = np.searchsorted(cells, _cells(np.arange(len(keys) + 1), 0, 0))
+    ranks = np.searchsorted(common, keys, "right")
+    ranks[ranks == np.searchsorted(common, keys)] = 0
+    first_words, pieces = np.searchsorted(_block_of(keys, n_blocks), np.arange(n_blocks + 1)), {}
+    for block, (first, last) in enumerate(pairwise(first_words)):
+        if first < last:
+            own, sizes = slice(bounds[first], bounds[last]), np.diff(bounds[first : last + 1])
+            near = (cells[own] & _NEIGHBOUR_MASK) >> 1
+            neighbours = 2 * ranks[near] + (cells[own] & 1)
+            pieces[block] = _pack(*_Piece(keys[first:last], sizes, keys[near[neighbours < 2]], neighbours, counts[own]))
+    return pa.record_batch({"block": list(pieces), "packed": list(pieces.values())})
+
+
+def merge_pieces(pieces: pa.Table, common: np.ndarray, n_blocks: int) -> pa.Table:
     """The one row of a block's ``Contexts``, from all that ``deal_bigrams`` gave it."""
     block = pieces["block"][0].as_py()
-    own, sizes, others, neighbours, counts = zip(*map(_unpack, pieces["packed"]))
-    seen = _distinct(np.concatenate([*own, *others]))
-    width = 2 * len(seen)
-    cells = [
-        np.repeat(np.searchsorted(seen, keys), runs) * width + 2 * np.searchsorted(seen, near)[sided >> 1] + (sided & 1)
-        for keys, runs, near, sided in zip(own, sizes, others, neighbours)
-    ]
-    cells, inverse = np.unique(np.concatenate(cells), return_inverse=True)
-    counts = np.bincount(inverse, np.concatenate(counts)).astype(np.int64)
-    words, neighbours = np.divmod(cells, width)
-    order = np.argsort(-np.bincount(words, counts)[words], kind="stable")
-    words, neighbours, counts = words[order], neighbours[order], counts[order]
-    starts = run_starts(words)
-    places = words[starts]
-
-    needed = np.concatenate([_block_of(seen, n_blocks)[neighbours >> 1] * width + words, block * width + places])
-    listeners, told = np.divmod(_distinct(needed), width)
-    sizes = np.diff(starts, append=len(words))
+    seen = cells = counts = np.zeros(0, np.int64)
+    unpacked = (_Piece(*_unpack(piece)) for piece in pieces["packed"])
+    for pile in in_piles(unpacked, _HELD_CELLS, lambda piece: len(piece.counts)):
+        piece = _Piece(*map(np.concatenate, zip(*pile)))
+        pile.clear()
+        seen, cells = _with_cells_of(piece, common, seen, cells)
+        cells, counts = _added_up(cells, np.concatenate([counts, piece.counts]))
+
+    starts = run_starts(cells >> _NEIGHBOUR_BITS)
+    order = np.argsort(-np.add.reduceat(counts, starts), kind="stable")
+    starts, sizes = starts[order], np.diff(starts, append=len(cells))[order]
+    places, entries = cells[starts] >> _NEIGHBOUR_BITS, run_indices(starts, sizes)
+    neighbours, counts = cells[entries] & _NEIGHBOUR_MASK, counts[entries]
+
+    needed = _block_of(seen, n_blocks)[neighbours >> 1] * len(seen) + np.repeat(places, sizes)
+    needed = np.concatenate([needed[run_starts(needed)], block * len(seen) + places])
+    listeners, told = np.divmod(_distinct(needed), len(seen))
     merged = Contexts(seen[places], places, sizes, neighbours, counts, told, np.bincount(listeners))
     return pa.table({"block": [block], "packed": [_pack(*merged)]})
 
 
+def _with_cells_of(
+    piece: _Piece, common: np.ndarray, seen: np.ndarray, cells: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys ``seen`` with those of the piece, and the cells of both by the places among all these keys."""
+    ranks = piece.neighbours >> 1
+    used = np.flatnonzero(np.bincount(ranks)[1:])
+    keys = [seen, piece.keys, piece.rare, common[used]]
+    seen, places = np.unique(np.concatenate(keys), return_inverse=True)
+    earlier, own, rare, of_used = np.split(places, np.cumsum([len(some) for some in keys[:-1]]))
+    by_rank = np.zeros(len(common) + 1, np.int64)
+    by_rank[used + 1] = of_used
+    near = by_rank[ranks]
+    near[ranks == 0] = rare
+    renumbered = _cells(earlier[cells >> _NEIGHBOUR_BITS], earlier[(cells & _NEIGHBOUR_MASK) >> 1], cells & 1)
+    return seen, np.concatenate([renumbered, _cells(np.repeat(own, piece.sizes), near, piece.neighbours & 1)])
+
+
+def _added_up(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # The cells come in ascending runs, which a stable sort only has to merge.
+    order = np.argsort(cells, kind="stable")
+    starts = run_starts(cells[order])
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _cells(words: np.ndarray, near: np.ndarray | int, side: np.ndarray | int) -> np.ndarray:
+    return words << _NEIGHBOUR_BITS | near << 1 | side
+
+
 def _block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
     return (keys >> 32) * n_blocks >> 31
 
@@ -91,16 +141,24 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of integers from zero up, each in the narrowest type that holds it, compressed."""
-    plain = io.BytesIO()
-    for values in arrays:
-        np.save(plain, values.astype(np.min_scalar_type(values.max())))
-    return plain.tell().to_bytes(8) + pa.compress(plain.getvalue(), "zstd", asbytes=True)
+    """Arrays of integers from zero up, compressed. Each has its lowest bytes first, and no more than it needs."""
+    shapes = [((int(values.max(initial=0)).bit_length() + 7) // 8, len(values)) for values in arrays]
+    planes = [_byte_planes(values.astype("<i8"))[:width].tobytes() for values, (width, _) in zip(arrays, shapes)]
+    header = bytes([len(arrays)]) + np.array(shapes, "<u4").tobytes()
+    return header + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
-def _unpack(packed: pa.Scalar) -> Iterator[np.ndarray]:
+def _unpack(packed: pa.Scalar) -> list[np.ndarray]:
     data = packed.as_buffer()
-    size = int.from_bytes(data[:8].to_pybytes())
-    plain = io.BytesIO(pa.decompress(data[8:], size, "zstd", asbytes=True))
-    while plain.tell() < size:
-        yield np.load(plain).astype(np.int64)
+    shapes = np.frombuffer(data, "<u4", 2 * data[0], 1).reshape(-1, 2)
+    size = int(shapes.prod(axis=1).sum())
+    plain, arrays = np.frombuffer(pa.decompress(data[1 + shapes.nbytes :], size, "zstd", asbytes=True), np.uint8), []
+    for width, length in shapes.tolist():
+        arrays.append(np.zeros(length, "<i8"))
+        for plane in _byte_planes(arrays[-1])[:width]:
+            plane[:], plain = plain[:length], plain[length:]
+    return arrays
+
+
+def _byte_planes(values: np.ndarray) -> np.ndarray:
+    return values.view(np.uint8).reshape(-1, values.itemsize).T

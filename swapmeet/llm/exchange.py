@@ -1,8 +1,9 @@
 """Exchange clustering for a class bigram model (Martin, Liermann and Ney, 1998), spread over tasks.
 
 As in Uszkoreit and Brants (2008), every task moves its own words against a copy of the class bigram counts,
-and the counts are then taken anew. Moves in different tasks can work against each other, so only a share of
-the blocks moves in a step, and a step that lowers the likelihood is undone and taken again in two halves.
+and the bigrams of the words that moved are then counted anew. Moves in different tasks can work against each
+other, so only a share of the blocks moves in a step, and a step that lowers the likelihood is undone and taken
+again in two halves.
 
 The classes stay a table ``block, home, classes``: what a block has to know of the words of the block ``home``.
 Only that table is shuffled in a step. The contexts stay where they are, and the driver holds only the counts.
@@ -21,26 +22,30 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.llm.arrays import bounds_of, bytes_of, cut_bytes, run_starts
+from swapmeet.llm.arrays import bounds_of, bytes_of, cut_bytes, lists_of, run_indices, run_starts
 from swapmeet.llm.contexts import BOUNDARY, PACKED, Contexts, merge_pieces
 from swapmeet.workspace import fresh_folder, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 _CLASSES = "block long, home long, classes binary"
+_COUNTS = "counts array<double>"
 _MIN_GAIN = 1e-6
 # Words are weighed together in batches of at most so many, which hold about this share of the tokens at most.
 _BATCH_WORDS, _BATCH_SHARE = 256, 1 / 256
-# Spare partitions keep most blocks from being hashed into the same task.
-_PARTITIONS_PER_BLOCK = 2
+# Spare partitions keep the cores busy. Beyond those, blocks share a task, which costs as much as a block's work.
+_PARTITIONS_PER_CORE, _BLOCKS_PER_PARTITION = 3, 8
 
 
-def cluster_words(pieces: DataFrame, n_blocks: int, n_classes: int, tolerance: float) -> tuple[DataFrame, np.ndarray]:
+def cluster_words(
+    pieces: DataFrame, common: np.ndarray, n_blocks: int, n_classes: int, tolerance: float
+) -> tuple[DataFrame, np.ndarray]:
     """The table ``key, word_class`` and the matrix of class bigram counts, from the rows of ``deal_bigrams``."""
-    partitions = _PARTITIONS_PER_BLOCK * n_blocks
+    cores = min(pieces.sparkSession.sparkContext.defaultParallelism, n_blocks)
+    partitions = max(_PARTITIONS_PER_CORE * cores, n_blocks // _BLOCKS_PER_PARTITION)
     per_block = pieces.repartition(partitions, "block").groupBy("block")
-    merged = per_block.applyInArrow(lambda rows: merge_pieces(rows, n_blocks), PACKED)
-    contexts = merged.repartition(partitions, "block").persist(StorageLevel.DISK_ONLY)
+    merged = per_block.applyInArrow(lambda rows: merge_pieces(rows, common, n_blocks), PACKED)
+    contexts = merged.repartition(partitions, "block").sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY)
     try:
         start = materialize(contexts.groupBy("block").applyInArrow(lambda row: _start(row, n_classes), _CLASSES))
         classes, counts = _improve(contexts, start, n_blocks, n_classes, tolerance)
@@ -98,23 +103,36 @@ def _sweep(
 
 def _step(contexts: DataFrame, classes: DataFrame, counts: np.ndarray, blocks: range) -> tuple[DataFrame, np.ndarray]:
     """The classes and their counts after every word of these blocks has been tried."""
-    movers = [table.where(F.col("block").isin(*blocks)) for table in (contexts, classes)]
-    news = _per_block(*movers, len(counts), partial(_exchange, counts), _CLASSES)
-    moved = materialize(news.union(classes.where(~F.col("home").isin(*blocks))))
-    return moved, _class_bigrams(contexts, moved, len(counts))
+    n_classes = len(counts)
+    moves, is_news = (F.col(name) % blocks.step == blocks.start for name in ("block", "home"))
+    news = _per_block(contexts.where(moves), classes.where(moves), n_classes, partial(_exchange, counts), _CLASSES)
+    moved = materialize(news.union(classes.where(~is_news)))
+
+    def recount(row: pa.Table, heard: pa.Table) -> pa.Table:
+        own = Contexts.of(row)
+        old, new = (_known(heard.filter(pc.equal(heard["is_new"], is_new)), n_classes) for is_new in (False, True))
+        words = np.flatnonzero(old[own.places] != new[own.places])
+        return _as_row(_change(own, bounds_of(own.sizes), words, old, new, n_classes))
+
+    both = classes.withColumn("is_new", F.lit(False)).union(moved.withColumn("is_new", F.lit(True))).where(moves)
+    changes = contexts.where(moves).groupBy("block").cogroup(both.groupBy("block")).applyInArrow(recount, _COUNTS)
+    return moved, counts + _summed(changes, n_classes)
 
 
 def _per_block(contexts: DataFrame, classes: DataFrame, n_classes: int, compute: Callable, schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each block's number, its contexts and the class at each of its places."""
 
     def joined(row: pa.Table, heard: pa.Table) -> pa.Table:
-        data, _ = bytes_of(heard["classes"].take(pc.sort_indices(heard["home"])).combine_chunks())
-        known = data.view(np.min_scalar_type(n_classes)).astype(np.int64)
-        return compute(row["block"][0].as_py(), Contexts.of(row), known)
+        return compute(row["block"][0].as_py(), Contexts.of(row), _known(heard, n_classes))
 
     return contexts.groupBy("block").cogroup(classes.groupBy("block")).applyInArrow(joined, schema)
 
 
+def _known(heard: pa.Table, n_classes: int) -> np.ndarray:
+    data, _ = bytes_of(heard["classes"].take(pc.sort_indices(heard["home"])).combine_chunks())
+    return data.view(np.min_scalar_type(n_classes)).astype(np.int64)
+
+
 def _start(row: pa.Table, n_classes: int) -> pa.Table:
     block, own = row["block"][0].as_py(), Contexts.of(row)
     known = np.zeros(own.places.max() + 1, np.int64)
@@ -137,11 +155,18 @@ def _class_bigrams(contexts: DataFrame, classes: DataFrame, n_classes: int) -> n
     def count(block: int, own: Contexts, known: np.ndarray) -> pa.Table:
         sided = np.column_stack([known, known + n_classes**2]).ravel()
         cells = np.repeat(known[own.places] * n_classes, own.sizes) + sided[own.neighbours]
-        counts = np.bincount(cells, own.counts)[: n_classes**2]
-        return pa.table({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+        return _as_row(np.bincount(cells, own.counts)[: n_classes**2])
+
+    return _summed(_per_block(contexts, classes, n_classes, count, _COUNTS), n_classes)
+
+
+def _as_row(counts: np.ndarray) -> pa.Table:
+    return pa.table({"counts": lists_of(counts.ravel().astype(float), bounds_of([counts.size]))})
 
-    partial_counts = _per_block(contexts, classes, n_classes, count, "cell long, n double")
-    cells = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+
+def _summed(partial_counts: DataFrame, n_classes: int) -> np.ndarray:
+    filled = partial_counts.select(F.posexplode("counts").alias("cell", "n")).where(F.col("n") != 0)
+    cells = filled.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), n_classes**2)
     return counts.reshape(n_classes, n_classes).astype(float)
 
@@ -152,38 +177,51 @@ def _exchange(counts: np.ndarray, block: int, own: Contexts, known: np.ndarray)
     shares = np.add.reduceat(own.counts, bounds[:-1]) / (2 * counts.sum())
     starts = run_starts(np.cumsum(np.maximum(shares / _BATCH_SHARE, 1 / _BATCH_WORDS)).astype(np.int64))
     waiting = list(pairwise([*starts, len(shares)]))[::-1]
-    word_at = np.full(len(known), -1)
-    word_at[own.places] = np.arange(len(own.places))
+    looping = np.flatnonzero(own.neighbours == np.repeat(2 * own.places, own.sizes))
+    all_loops = np.bincount(np.searchsorted(bounds, looping, "right") - 1, own.counts[looping], len(shares))
+    proposed, likelihood = known.copy(), log_likelihood(counts)
+    sided = np.column_stack([known, known + n_classes]).astype(np.min_scalar_type(2 * n_classes))
     while waiting:
         first, last = waiting.pop()
-        places, entries = own.places[first:last], slice(bounds[first], bounds[last])
-        word, weights = np.repeat(np.arange(len(places)), own.sizes[first:last]), own.counts[entries]
-        near, side = own.neighbours[entries] >> 1, own.neighbours[entries] & 1
-        near_word, sources, sided = word_at[near] - first, known[places], side * n_classes + known[near]
-        looping = near_word == word
-        around = np.bincount(word * 2 * n_classes + sided, weights * ~looping, len(places) * 2 * n_classes)
-        loops = np.bincount(word[looping], weights[looping], len(places)) / 2
-        gains = _gains(counts, sources, around.reshape(len(places), -1), loops)
+        places, entries, loops = own.places[first:last], slice(bounds[first], bounds[last]), all_loops[first:last]
+        words, sources = np.arange(len(places)), known[places]
+        cells = np.repeat(words * 2 * n_classes, own.sizes[first:last]) + sided.take(own.neighbours[entries])
+        around = np.bincount(cells, own.counts[entries], len(places) * 2 * n_classes).reshape(len(places), -1)
+        around[words, sided[places].T] -= loops
+        gains = _gains(counts, sources, around, loops)
         gains[:, BOUNDARY] = -np.inf
-        gains[np.arange(len(places)), sources] += _MIN_GAIN
+        gains[words, sources] += _MIN_GAIN
         targets = np.where(sources == BOUNDARY, BOUNDARY, gains.argmax(axis=1))
         if np.array_equal(targets, sources):
             continue
 
-        # A bigram of two words of the batch is listed twice.
-        once = np.where((near_word >= 0) & (near_word < len(places)), weights / 2, weights)
-        known[places] = targets
-        moved = counts - _tally(sources[word], sided, once, n_classes)
-        moved += _tally(targets[word], side * n_classes + known[near], once, n_classes)
-        if log_likelihood(moved) > log_likelihood(counts):
-            counts = moved
+        proposed[places] = targets
+        moved = counts + _change(own, bounds, first + np.flatnonzero(targets != sources), known, proposed, n_classes)
+        if (reached := log_likelihood(moved)) > likelihood:
+            counts, likelihood = moved, reached
+            known[places], sided[places] = targets, targets[:, None] + [0, n_classes]
         else:
-            known[places] = sources
+            proposed[places] = sources
             if len(places) > 1:
                 waiting += [((first + last) // 2, last), (first, (first + last) // 2)]
     return _tell(block, own, known, n_classes)
 
 
+def _change(
+    own: Contexts, bounds: np.ndarray, words: np.ndarray, old: np.ndarray, new: np.ndarray, n_classes: int
+) -> np.ndarray:
+    """The share that a block's moved ``words`` have in the change of the counts from ``old`` to ``new`` classes."""
+    places, sizes = own.places[words], own.sizes[words]
+    entries = run_indices(bounds[words], sizes)
+    neighbours = own.neighbours[entries]
+    near, side = neighbours >> 1, (neighbours & 1) * n_classes
+    was, now = old[near], new[near]
+    # A bigram of two moved words is met under both of them.
+    once = own.counts[entries] * np.where(was == now, 1, 0.5)
+    added = _tally(np.repeat(new[places], sizes), side + now, once, n_classes)
+    return added - _tally(np.repeat(old[places], sizes), side + was, once, n_classes)
+
+
 def _tally(classes: np.ndarray, sided: np.ndarray, weights: np.ndarray, n_classes: int) -> np.ndarray:
     cells = np.bincount(classes * 2 * n_classes + sided, weights, 2 * n_classes**2).reshape(n_classes, 2, n_classes)
     return cells[:, 0] + cells[:, 1].T
@@ -194,34 +232,63 @@ def _gains(counts: np.ndarray, sources: np.ndarray, around: np.ndarray, loops: n
 
     ``around`` counts the other words after each word by class, and then those before it.
     """
-    after, before = np.hsplit(around, 2)
-    own, diagonal, sizes = (np.arange(len(sources)), sources), counts.diagonal(), counts.sum(axis=1)
+    n_words, n_classes, occurs = len(sources), len(counts), around > 0
+    after, before = around[:, :n_classes], around[:, n_classes:]
+    own, diagonal, sizes = (np.arange(n_words), sources), counts.diagonal(), counts.sum(axis=1)
     tokens = after.sum(axis=1) + loops
+    by_side, weighed = (np.concatenate([cells.T, cells]) for cells in (counts, _x_log_x(counts)))
 
     # Rare words have the same few small counts, so each count beside each class is weighed only once.
-    word, sided = np.nonzero(around > 0)
-    amounts, by_side = around[word, sided], np.vstack([counts.T, counts])
-    kinds, kind = np.unique(amounts.astype(np.int64) * len(by_side) + sided, return_inverse=True)
-    has_kind = np.zeros((len(sources), len(kinds)))
-    has_kind[word, kind] = 1
+    word, sided = _nonzero(occurs)
+    amounts = around.take(word * len(by_side) + sided)
+    kinds, kind = _coded(amounts.astype(np.int64) * len(by_side) + sided)
     added, beside = np.divmod(kinds, len(by_side))
-    totals, total = np.unique(tokens, return_inverse=True)
-    gains = has_kind @ _growth(by_side[beside], added[:, None]) - 2 * _growth(sizes, totals[:, None])[total]
+    grown, growths = by_side.take(beside, axis=0), np.zeros((len(kinds) + 1, n_classes))
+    grown += added.astype(float)[:, None]
+    grown *= np.log(grown, out=growths[:-1])
+    np.subtract(grown, weighed.take(beside, axis=0), out=growths[:-1])
+    totals, total = _coded(tokens.astype(np.int64))
+    gains = (-2 * _growth(sizes, totals[:, None])).take(total, axis=0)
+
+    # All words add their first kind, then their second. One that has no more adds the last row, of zeros.
+    turn = np.arange(len(word)) - np.searchsorted(word, own[0])[word]
+    turns = np.full((turn.max(initial=0) + 1, n_words), len(kinds))
+    turns[turn, word] = kind
+    for rows in turns:
+        gains += growths.take(rows, axis=0)
 
     # Mend the cells where the two sides meet, and those that still held the word in its source.
-    meet = np.nonzero((after > 0) & (before > 0) | (loops > 0)[:, None])
+    meet = _nonzero(occurs[:, :n_classes] & occurs[:, n_classes:] | (loops > 0)[:, None])
     cells = diagonal[meet[1]]
     gains[meet] += _growth(cells + after[meet], before[meet] + loops[meet[0]]) - _growth(cells, before[meet])
-    side, near = np.divmod(sided, len(counts))
-    cells, joining = by_side[sided, sources[word]], np.where(side, after[own][word], before[own][word])
-    np.add.at(gains.ravel(), word * len(counts) + near, _growth(cells - amounts, joining) - _growth(cells, joining))
-
-    leaving = np.bincount(word, _growth(cells, -amounts) * (near != sources[word]), len(sources))
+    side, source = sided >= n_classes, sources[word]
+    near, held = sided - side * n_classes, sided * n_classes + source
+    cells, joining = by_side.take(held), np.where(side, after[own][word], before[own][word])
+    both = np.flatnonzero(joining > 0)
+    mended = _growth((cells - amounts)[both], joining[both]) - _growth(cells[both], joining[both])
+    np.add.at(gains.ravel(), word[both] * n_classes + near[both], mended)
+
+    leaving = np.bincount(word, (_x_log_x(cells - amounts) - weighed.take(held)) * (near != source), n_words)
     within = _growth(diagonal[sources], -(after[own] + before[own] + loops))
     gains[own] = 2 * _growth(sizes[sources], -tokens) - leaving - within
     return gains
 
 
+def _nonzero(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.nonzero``, which is several times slower on a matrix than on a flat array."""
+    cells = np.flatnonzero(flags)
+    rows = cells // flags.shape[1]
+    return rows, cells - rows * flags.shape[1]
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and where each value is among them. Small ones are found without a sort."""
+    if values.max(initial=0) > 4 * len(values):
+        return np.unique(values, return_inverse=True)
+    occurs = np.bincount(values) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[values]
+
+
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapmeet.llm.arrays import Words, bounds_of, chunks, hash_strings, lists_of, words_of
+from swapmeet.llm.arrays import Words, bounds_of, chunks, hash_strings, in_piles, lists_of, words_of
 from swapmeet.llm.contexts import BOUNDARY, PACKED, deal_bigrams
 from swapmeet.llm.exchange import cluster_words, release_shuffles
 from swapmeet.llm.frames import derive
@@ -36,6 +36,8 @@ _MAX_HELD_WORD_BYTES = 64
 _CHUNK_BYTES = 4 << 20
 # A task passes its partial counts on when it holds this many words or bigrams.
 _HELD_WORDS, _HELD_BIGRAMS = 600_000, 6_000_000
+# A word is common if it makes up more than one in so many tokens, so there are fewer common words than that.
+_COMMON_ONE_IN = 1 << 22
 # Stands for the class of a word that the task does not hold.
 _NOT_HELD = -1
 # What is kept of each such token: its position, the classes beside it, and its class if it is unseen.
@@ -79,8 +81,11 @@ def fit_class_model(
     words, n_tokens = materialize_measured(described, F.sum("n"))
 
     n_blocks = (n_tokens or 0) // block_tokens + 1
-    pieces = texts.mapInArrow(partial(_count_bigrams, n_blocks), PACKED)
-    classes, class_bigrams = cluster_words(pieces, n_blocks, n_classes, tolerance)
+    is_common = F.col("n") > max((n_tokens or 0) // _COMMON_ONE_IN, 1)
+    common = np.unique(words.where(is_common).select("key").toArrow()["key"].to_numpy())
+    release_shuffles(docs.sparkSession)
+    pieces = texts.mapInArrow(partial(_count_bigrams, common, n_blocks), PACKED)
+    classes, class_bigrams = cluster_words(pieces, common, n_blocks, n_classes, tolerance)
     vocabulary = materialize(words.join(classes, "key").drop("key"))
     release_shuffles(docs.sparkSession)
 
@@ -211,39 +216,27 @@ def _text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (texts for batch in batches for (texts,) in chunks(batch.columns, _CHUNK_BYTES))
 
 
-def _in_piles(parts: Iterator, rows: int) -> Iterator[list]:
-    """Gather consecutive parts into lists of about so many rows."""
-    pile = []
-    for part in parts:
-        pile.append(part)
-        if sum(map(len, pile)) >= rows:
-            yield pile
-            pile = []
-    if pile:
-        yield pile
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(texts: pa.Array) -> pa.RecordBatch:
         words = _tokenize(texts)
         counts = np.bincount(words.codes, minlength=len(words.vocabulary))
         return pa.record_batch({"word": words.vocabulary, "n": counts}).filter(counts > 0)
 
-    for pile in _in_piles(map(count, _text_chunks(batches)), _HELD_WORDS):
+    for pile in in_piles(map(count, _text_chunks(batches)), _HELD_WORDS):
         counted = pa.concat_batches(pile)
         coded = counted["word"].dictionary_encode()
         totals = np.bincount(coded.indices.to_numpy(), counted["n"].to_numpy()).astype(np.int64)
         yield pa.record_batch({"word": coded.dictionary, "n": totals})
 
 
-def _count_bigrams(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(common: np.ndarray, n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tokens(texts: pa.Array) -> np.ndarray:
         words = _tokenize(texts)
         return _with_boundaries(_keys_of(words.vocabulary)[words.codes], words.owner, len(texts))[1:]
 
     # A bigram is held twice, under each of its words.
-    for pile in _in_piles(map(tokens, _text_chunks(batches)), _HELD_BIGRAMS // 2):
+    for pile in in_piles(map(tokens, _text_chunks(batches)), _HELD_BIGRAMS // 2):
         coded = pa.array(np.concatenate([[BOUNDARY], *pile])).dictionary_encode()
         keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        yield from deal_bigrams(keys, ranks[coded.indices.to_numpy()], n_blocks)
+        yield deal_bigrams(keys, ranks[coded.indices.to_numpy()], common, n_blocks)
     pa.default_memory_pool().release_unused()

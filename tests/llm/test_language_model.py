@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from swapmeet.llm import exchange, queries
+from swapmeet.llm import contexts, exchange, language_model, queries
 from swapmeet.llm.language_model import ClassModel, endings_of, fit_class_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, ascii_split, lower_ascii, prose, table
 
@@ -107,6 +107,39 @@ def test_no_word_is_left_with_a_better_class_even_if_steps_are_undone(spark, mon
     assert undone and best == pytest.approx(likelihood(found), abs=1e-5)
 
 
+def test_common_neighbours_are_dealt_to_many_blocks_in_fewer_bytes_than_their_keys(spark, monkeypatch):
+    sizes = []
+
+    def measure_and_stop(pieces, *_):
+        sizes.extend(len(row.packed) for row in pieces.collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(language_model, "cluster_words", measure_and_stop)
+    rng, n_tokens = random.Random(4), 50_000
+    text = " ".join(f"word{rng.randrange(3000)}" for _ in range(n_tokens))
+    with pytest.raises(InterruptedError):
+        fit_class_model(table(spark, [(1, text)]), block_tokens=1000)
+    assert 0 < sum(sizes) < 8 * n_tokens
+
+
+@pytest.mark.parametrize("held_cells", [1, 10_000])
+@pytest.mark.parametrize("n_common", [0, 20, 60])
+def test_contexts_hold_every_bigram_whatever_is_common_or_added_up_at_once(monkeypatch, n_common, held_cells):
+    monkeypatch.setattr(contexts, "_HELD_CELLS", held_cells)
+    rng = np.random.default_rng(5)
+    keys = rng.integers(1, 1 << 63, 60)
+    chains, common = rng.choice(keys, (4, 200)), np.sort(keys[:n_common])
+    dealt = [contexts.deal_bigrams(*np.unique(chain, return_inverse=True), common, 3) for chain in chains]
+    pieces, found = pa.Table.from_batches(dealt), [{}, {}]
+    for block in range(3):
+        row = contexts.merge_pieces(pieces.filter(pieces["block"].to_numpy() == block), common, 3)
+        own = contexts.Contexts.of(row)
+        seen = np.unique([pair for chain in chains for pair in pairwise(chain) if set(pair) & set(own.keys)])
+        for word, neighbour, n in zip(np.repeat(own.keys, own.sizes), own.neighbours, own.counts):
+            found[neighbour & 1][word, seen[neighbour >> 1]] = n
+    assert found == [Counter(pair for chain in chains for pair in pairwise(chain[::way])) for way in (1, -1)]
+
+
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, data_root):
     held_out = queries.language_model_scores(spark, f"{data_root}/sf0.01").where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
