@@ -2,43 +2,73 @@
 
 Listed pair by pair, that relation grows with the square of the offers, because staples are given
 and wanted by a fixed share of them. Instead, every accepted pair of a take and a give is assigned to
-one channel, which belongs either to the take or to the give. An offer *wants* from the channels of
+one channel, which belongs either to the take or to the give's side. An offer *wants* from the channels of
 its take and *has* for the channels of its give. One offer accepts another exactly when a channel
 that the first wants is one that the second has, and then there is just one such channel.
 
 A pair goes to its give's channel only if that give is common, and more so than the take. So neither
 a popular pattern nor a popular good is ever spelled out once per offer.
+
+The larger a store, the more *broad* takes, such as ``saw|axe`` or ``.*``, accept each of its gives. Towards these,
+all gives that exactly the same broad takes accept act as one give, a *shelf*, which has a channel of its own.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapmeet.operators.joins import sieve
+from swapmeet.workspace import materialize, materialize_all, materialize_counted
+
 COMMON_GIVE_USES = 64
+# A take is broad if it accepts more gives than this.
+_NARROW_REACH = 64
+# Bounds a broadcast. Further takes meet their gives one by one, as the narrow ones do.
+_MAX_BROAD_TAKES = 100_000
 
 
-def assign_channels(pairs: DataFrame) -> DataFrame:
-    """The ids and the numbers of uses of accepted pairs, each with its ``channel``."""
-    give_is_hub = F.col("give_uses") > F.greatest("take_uses", F.lit(COMMON_GIVE_USES))
-    channel = F.when(give_is_hub, F.col("give_id")).otherwise(F.col("take_id"))
-    return pairs.select("take_id", "give_id", "take_uses", "give_uses", channel.alias("channel"))
+class Channels(NamedTuple):
+    """Stored tables: ``take_id, wants`` with what each take draws on, ``give_id, has`` with what each give supplies."""
 
+    of_takes: DataFrame
+    of_gives: DataFrame
 
-def take_channels(accepted: DataFrame) -> DataFrame:
-    """``take_id, wants``: the channels that each take draws on."""
-    return accepted.select("take_id", F.col("channel").alias("wants")).distinct()
 
+def assign_channels(accepted: DataFrame) -> Channels:
+    """The channels for a stored table of accepted pairs, with ``take_id, give_id, take_uses, give_uses``."""
+    reach = accepted.groupBy("take_id").count().where(F.col("count") > _NARROW_REACH)
+    broad = materialize(reach.orderBy(F.desc("count"), "take_id").limit(_MAX_BROAD_TAKES).select("take_id"))
+    shelved, shelf_pairs = _shelves(accepted.join(F.broadcast(broad), "take_id", "semi"))
+    by_shelf = materialize(shelf_pairs.select("take_id", "shelf", _channel("shelf", "shelf_uses")))
+    narrow = accepted.join(F.broadcast(broad), "take_id", "anti")
+    by_give = narrow.select("take_id", "give_id", _channel("give_id", "give_uses"))
 
-def give_channels(accepted: DataFrame) -> DataFrame:
-    """``give_id, has``: the channels that each give supplies."""
-    listed = accepted.select("give_id", F.col("channel").alias("has"))
-    own = F.col("has") == F.col("give_id")
-    return listed.where(~own).unionByName(listed.where(own).distinct())
+    listed, own = by_give.drop("take_id"), F.col("channel") == F.col("give_id")
+    through_shelves = shelved.join(by_shelf.drop("take_id").distinct(), "shelf").select("give_id", "channel")
+    of_gives = listed.where(~own).union(listed.where(own).distinct()).union(through_shelves)
+    of_takes = by_give.union(by_shelf).select("take_id", "channel").distinct()
+    return Channels(*materialize_all(of_takes.toDF("take_id", "wants"), of_gives.toDF("give_id", "has")))
 
 
-def routes(offers: DataFrame, accepted: DataFrame) -> DataFrame:
+def routes(offers: DataFrame, channels: Channels) -> DataFrame:
     """Replace each offer's ``take_id`` and ``give_id`` by every combination of ``wants`` and ``has``."""
-    return (
-        offers.join(take_channels(accepted), "take_id")
-        .join(give_channels(accepted), "give_id")
-        .drop("take_id", "give_id")
+    return offers.join(channels.of_takes, "take_id").join(channels.of_gives, "give_id").drop("take_id", "give_id")
+
+
+def _shelves(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``give_id, shelf``, and the pairs of each shelf's first give with ``shelf, shelf_uses``."""
+    takes = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "take_id")) for seed in range(2)]).alias("takes")
+    described = materialize(pairs.groupBy("give_id", "give_uses").agg(takes))
+    shelves, count = materialize_counted(
+        described.groupBy("takes").agg(F.min("give_id").alias("give_id"), F.sum("give_uses").alias("shelf_uses"))
     )
+    # The ids of gives are positive, so those of shelves lie below -1.
+    shelves = shelves.withColumn("shelf", -1 - F.col("give_id"))
+    shelved = described.join(shelves.select("takes", "shelf"), "takes").select("give_id", "shelf")
+    return shelved, sieve(pairs, shelves, ["give_id"], count).join(shelves.drop("takes"), "give_id")
+
+
+def _channel(goods: str, uses: str) -> Column:
+    goods_are_hub = F.col(uses) > F.greatest("take_uses", F.lit(COMMON_GIVE_USES))
+    return F.when(goods_are_hub, F.col(goods)).otherwise(F.col("take_id")).alias("channel")

@@ -26,9 +26,9 @@ def market_terms(offers: DataFrame) -> TermPairs:
 class Market:
     """The tables that analyses of the whole network of offers start from.
 
-    ``takes``, ``gives`` and ``undecided`` are those of ``market_terms``, and ``accepted`` is what ``assign_channels``
-    makes of its pairs. ``offers`` has ``doc_id, user_id, take_id, give_id``, with a null id for a null
-    text, and whether the take is ``valid``.
+    ``takes``, ``gives`` and ``undecided`` are those of ``market_terms``, ``accepted`` has the ids and uses of its
+    pairs, and ``channels`` is what ``assign_channels`` makes of them. ``offers`` has ``doc_id, user_id, take_id,
+    give_id``, with a null id for a null text, and whether the take is ``valid``.
     """
 
     def __init__(self, stored_offers: DataFrame):
@@ -38,8 +38,10 @@ class Market:
             .join(self.gives.select("give", "give_id"), "give", "left")
             .select("doc_id", "user_id", "take_id", "give_id", F.coalesce("valid", F.lit(False)).alias("valid"))
         )
-        self.accepted, self.offers = materialize_all(assign_channels(pairs), numbered)
+        accepted = pairs.select("take_id", "give_id", "take_uses", "give_uses")
+        self.accepted, self.offers = materialize_all(accepted, numbered)
+        self.channels = assign_channels(self.accepted)
 
     def routes(self) -> DataFrame:
         """``doc_id, user_id, wants, has``: every offer with each channel that it wants and each that it has."""
-        return routes(self.offers.drop("valid"), self.accepted)
+        return routes(self.offers.drop("valid"), self.channels)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.operators.channels import give_channels, take_channels
 from swapmeet.operators.joins import join_summary, sieve
 from swapmeet.operators.market import Market, market_terms
 from swapmeet.operators.spelling import nearest_spellings
@@ -116,9 +115,9 @@ def _supply_and_demand(market: Market) -> DataFrame:
     from_all = join_summary(join_summary(market.offers, supply, ["take_id"], "left"), demand, ["give_id"], "left")
 
     own_channel = ["channel", "user_id"]
-    wanting = market.offers.join(take_channels(market.accepted), "take_id").withColumnRenamed("wants", "channel")
+    wanting = market.offers.join(market.channels.of_takes, "take_id").withColumnRenamed("wants", "channel")
     wanting, wanting_count = materialize_counted(wanting.select("doc_id", *own_channel))
-    having = market.offers.join(give_channels(market.accepted), "give_id").withColumnRenamed("has", "channel")
+    having = market.offers.join(market.channels.of_gives, "give_id").withColumnRenamed("has", "channel")
     having = materialize(sieve(having.select("doc_id", *own_channel), wanting, own_channel, wanting_count))
 
     def less_own(offers: DataFrame, counterparts: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,6 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.operators.channels import give_channels, take_channels
 from swapmeet.operators.joins import join_summary
 from swapmeet.operators.market import Market
 from swapmeet.sources.dataset import Dataset, Inputs
@@ -14,7 +13,7 @@ from swapmeet.workspace import materialize, materialize_all, materialize_counted
 _STEPS_PER_TABLE = 5
 # An id and an amount for this many channels are 16 MB.
 MAX_BROADCAST_CHANNELS = 1_000_000
-# The channel of all goods, which offers that accept nothing draw on. Real channels are not negative.
+# The channel of all goods, which offers that accept nothing draw on. No real channel has this id.
 _ALL_GOODS = -1
 
 
@@ -46,7 +45,7 @@ def rank_goods_by_desire(spark: SparkSession, inputs: Inputs, steps: int = 20, d
     goods = max(market.gives.count(), 1)
     base_score = (1 - damping) / goods
     everything = market.gives.select("give_id", F.lit(_ALL_GOODS).cast("long").alias("has"))
-    supplies, shares = materialize_all(give_channels(market.accepted).union(everything), _shares(market, goods))
+    supplies, shares = market.channels.of_gives.union(everything), materialize(_shares(market, goods))
 
     # All goods in a channel get the same amount from it, so the iteration keeps one number per channel.
     # Flows are stored by ranges of their target, so a step sums them almost completely before its shuffle.
@@ -79,10 +78,10 @@ def rank_goods_by_desire(spark: SparkSession, inputs: Inputs, steps: int = 20, d
 
 def _reachable(market: Market, origin: DataFrame) -> DataFrame:
     """``give_id, swaps, via_doc_id`` by breadth-first search, one join pass per swap."""
-    offered_for = market.offers.dropna(subset="give_id").join(take_channels(market.accepted), "take_id")
-    swaps, supplies, frontier = materialize_all(
+    offered_for = market.offers.dropna(subset="give_id").join(market.channels.of_takes, "take_id")
+    supplies = market.channels.of_gives
+    swaps, frontier = materialize_all(
         offered_for.groupBy("wants", "give_id").agg(F.min("doc_id").alias("doc_id")),
-        give_channels(market.accepted),
         origin.select("give_id", F.lit(0).alias("swaps"), F.lit(None).cast("long").alias("via_doc_id")),
     )
     reached = frontier
@@ -108,7 +107,7 @@ def _shares(market: Market, goods: int) -> DataFrame:
     kinds = market.offers.groupBy("give_id", "take_id").count().join(uses, "give_id")
     share = F.col("count") / F.col("give_uses") / F.coalesce("reach", F.lit(goods))
     return (
-        join_summary(kinds, take_channels(market.accepted).join(reach, "take_id"), ["take_id"], "left")
+        join_summary(kinds, market.channels.of_takes.join(reach, "take_id"), ["take_id"], "left")
         .groupBy("give_id", F.coalesce("wants", F.lit(_ALL_GOODS)).alias("wants"))
         .agg(F.sum(share).alias("share"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from swapmeet.operators import allocation, pattern_join, rings
+from swapmeet.operators.market import Market
 from swapmeet.plans.matching import edits
 from tests.compare import bag
 from tests.tables import add_rows, offer, topic_rows
@@ -72,3 +73,12 @@ def test_a_record_meets_few_versions_of_a_much_edited_offer(spark, monkeypatch,
     askers = edits.match_and_upsert_replay(spark, folder).where("dbOfferGuid = 'hot'")
     assert bag(askers.select("streamOfferGuid", "dbGive")) == {(f"g{turn}", f"saw {turn}"): 1 for turn in range(300)}
     assert listed[0] < 300 * 300 + 20 * 300
+
+
+def test_many_spellings_of_a_broad_wish_do_not_multiply_the_routes(spark):
+    saws = [(doc, doc, f"saw <{doc}>", "tent" if doc == 7 else "pot") for doc in range(600)]
+    seekers = [(doc, doc, "pot" if doc > 600 else "axe", f"saw|<{doc}>") for doc in range(600, 640)]
+    columns = "doc_id long, user_id long, give string, take string"
+    routes = Market(spark.createDataFrame([*saws, *seekers, (640, 640, "tent", "axe")], columns)).routes()
+    assert routes.count() <= 2 * 641
+    assert bag(rings.three_way_rings(routes)) == {(7, 640, 600, 7, 640, 600): 1}
