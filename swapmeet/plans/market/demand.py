@@ -102,12 +102,21 @@ def _matched_with_another_user(routes: DataFrame) -> DataFrame:
     """Someone else is on the opposite route unless its least and its greatest user are both the offer's own."""
     route = ["wants", "has"]
     reversed_route = [F.col("has").alias("wants"), F.col("wants").alias("has")]
-    returned = materialize(sieve(routes, routes.select(*reversed_route), route))
+    returned = materialize(_possibly_returned(materialize(routes)))
     opposite = returned.groupBy(*reversed_route).agg(F.min("user_id").alias("least"), F.max("user_id").alias("most"))
     someone_else = (F.col("least") != F.col("user_id")) | (F.col("most") != F.col("user_id"))
     return join_summary(returned, opposite, route).where(someone_else).select("doc_id")
 
 
+def _possibly_returned(routes: DataFrame) -> DataFrame:
+    """Drop most routes that have no opposite one. All routes would overfill a sieve, so it gets only the others."""
+    has, wants, ends = F.col("has"), F.col("wants"), ["low", "high"]
+    between = routes.withColumns({"low": F.least(has, wants), "high": F.greatest(has, wants)})
+    both_ways = (F.bool_or(has <= wants) & F.bool_or(has >= wants)).alias("both_ways")
+    mutual, count = materialize_counted(between.groupBy(*ends).agg(both_ways).where("both_ways").select(*ends))
+    return sieve(between, mutual, ends, count).drop(*ends)
+
+
 def _supply_and_demand(market: Market) -> DataFrame:
     """``doc_id, supply, demand``: the offers at the other end of an offer's channels, less those of its own user."""
     supply = market.accepted.groupBy("take_id").agg(F.sum("give_uses").alias("supply"))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from swapmeet.operators import allocation, pattern_join, rings
+from swapmeet.operators import allocation, joins, pattern_join, rings
 from swapmeet.operators.market import Market
+from swapmeet.plans.market import demand
 from swapmeet.plans.matching import edits
 from tests.compare import bag
 from tests.tables import add_rows, offer, topic_rows
@@ -82,3 +83,12 @@ def test_many_spellings_of_a_broad_wish_do_not_multiply_the_routes(spark):
     routes = Market(spark.createDataFrame([*saws, *seekers, (640, 640, "tent", "axe")], columns)).routes()
     assert routes.count() <= 2 * 641
     assert bag(rings.three_way_rings(routes)) == {(7, 640, 600, 7, 640, 600): 1}
+
+
+def test_one_way_routes_are_not_joined_even_if_they_would_overfill_a_sieve(spark, monkeypatch):
+    joined, number = watch(monkeypatch, demand, "join_summary", lambda _, rows, *rest: rows.count()), F.col("id")
+    monkeypatch.setattr(joins, "MAX_SIEVE_WORDS", 16)
+    chain = spark.range(20_000).select(number, number, number, number + 1).toDF("doc_id", "user_id", "has", "wants")
+    back = spark.createDataFrame([(-1, -1, 6, 5), (-2, 9, 10, 9), (-3, 1, 3, 3), (-4, 2, 3, 3)], chain.schema)
+    assert bag(demand._matched_with_another_user(chain.union(back))) == {(5,): 1, (-1,): 1, (-3,): 1, (-4,): 1}
+    assert joined[0] < 1000
