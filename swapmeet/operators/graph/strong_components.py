@@ -4,6 +4,9 @@ Nodes get a pseudo-random rank, and each learns the least rank among the nodes t
 among those that can reach it. Where the two are the same node, both lie in one component. Otherwise
 a component still cannot span different pairs of labels, so the rest of the graph falls into parts.
 Parts of a checked size are finished inside tasks; larger ones are labelled again.
+
+The least rank has a head start, so most nodes of a giant component never pass on any other. A node that has
+passed it on is finished, and a pass shuffles only the arrows of the nodes that have news.
 """
 
 from collections import defaultdict
@@ -14,9 +17,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from swapmeet.operators.graph.parts import MAX_PART_ROWS, split_parts
+from swapmeet.operators.joins import sieve
 from swapmeet.workspace import materialize, materialize_measured
 
 _LEAST_RANK = -(1 << 63)
+# All arrows face the sieve in every pass, so it is made roomy.
+_ROOM_PER_NODE = 2
 
 
 def strong_components(arrows: DataFrame, max_part_rows: int = MAX_PART_ROWS) -> DataFrame:
@@ -34,7 +40,8 @@ def strong_components(arrows: DataFrame, max_part_rows: int = MAX_PART_ROWS) ->
         found.append(labels.where(settled).join(names, "ancestor").select("node", "component"))
 
         unsettled = labels.where(~settled).select("node", F.xxhash64("ancestor", "descendant"))
-        inside = remaining.join(unsettled.toDF("source", "part"), "source")
+        sources = unsettled.toDF("source", "part")
+        inside = sieve(remaining, sources, ["source"]).join(sources, "source")
         inside = inside.join(unsettled.toDF("target", "part"), ["target", "part"])
         small, large = split_parts(inside, max_part_rows)
         remaining = None if large is None else large.drop("part")
@@ -52,29 +59,37 @@ def _least_relatives(arrows: DataFrame) -> DataFrame:
     hub = degrees.agg(F.max_by("node", F.least("out", F.col("all") - F.col("out")))).first()[0]
     rank = F.xxhash64("node").bitwiseXOR(F.xxhash64(F.lit(hub).cast("long"))).bitwiseXOR(_LEAST_RANK)
 
-    state = degrees.select(
-        F.explode(F.lit([True, False])).alias("forward"), "node", rank.alias("label"), F.lit(True).alias("changed")
-    )
-    changes = True
+    ways, is_hub = F.explode(F.lit([True, False])).alias("forward"), rank == _LEAST_RANK
+    state = degrees.select(ways, "node", rank.alias("label"), is_hub.alias("changed"))
+    way_and_node, head_start, changes, finished = ["forward", "node"], True, 2, 0
     while changes:
-        news = state.where("changed")
-        passed_on = news.join(both_ways, ["forward", "node"]).select("forward", F.col("target").alias("node"), "label")
-        # A label's own label is a relative too. Taking that shortcut crosses a long chain in few passes.
-        shortcuts = state.select("forward", "node", F.col("label").alias("rank")).join(
-            news.select("forward", rank.alias("rank"), "label"), ["forward", "rank"]
-        )
-        offered = passed_on.unionByName(shortcuts.drop("rank"))
-        held = state.select("forward", "node", "label", F.col("label").alias("held"))
+        news, unfinished = state.where("changed"), state.where(F.col("label") != _LEAST_RANK)
+        passed_on = news.join(sieve(both_ways, news, way_and_node, _ROOM_PER_NODE * changes), way_and_node)
+        offered = passed_on.select("forward", F.col("target").alias("node"), "label")
+        if head_start:
+            finished += changes
+        else:
+            # A label's own label is a relative too. Taking that shortcut crosses a long chain in few passes.
+            shortcuts = unfinished.select(*way_and_node, F.col("label").alias("rank")).join(
+                news.select("forward", rank.alias("rank"), "label"), ["forward", "rank"]
+            )
+            offered = offered.unionByName(shortcuts.drop("rank"))
+        held = unfinished.select(*way_and_node, "label", F.col("label").alias("held"))
         updated = (
             held.unionByName(offered, allowMissingColumns=True)
-            .groupBy("forward", "node")
+            .groupBy(*way_and_node)
             .agg(F.min("label").alias("label"), (F.min("label") < F.min("held")).alias("changed"))
+            .dropna(subset="changed")
         )
-        state, changes = materialize_measured(updated, F.count_if("changed"))
+        state, (changes, size) = materialize_measured(updated, F.struct(F.count_if("changed"), F.count("*")))
+        # The head start lasts while it gains half as much again in each pass, so it takes few passes on any graph.
+        if head_start and 2 * changes <= finished:
+            state, head_start, changes = state.withColumn("changed", F.lit(True)), False, size
 
     ancestor, descendant = (F.min(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
-    labels = state.groupBy("node").agg(ancestor.alias("ancestor"), descendant.alias("descendant"))
-    return materialize(labels.withColumn("rank", rank))
+    per_node = state.unionByName(degrees.select("node"), allowMissingColumns=True).groupBy("node")
+    labels = per_node.agg(*[F.coalesce(label, F.lit(_LEAST_RANK)) for label in (ancestor, descendant)])
+    return materialize(labels.toDF("node", "ancestor", "descendant").withColumn("rank", rank))
 
 
 def _finish_parts(parts: GroupedData) -> DataFrame:

@@ -30,15 +30,17 @@ def swap_ring_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Offers share a group if each can be reached from the other along "would take the good of".
     Returns the offers in groups of two or more, with the group's smallest ``doc_id`` and its size.
     """
-    routes = materialize(_market(spark, inputs).routes().drop("user_id"))
-    components = strong_components(routes.select(F.col("has").alias("source"), F.col("wants").alias("target")))
+    market = _market(spark, inputs)
+    components = strong_components(market.routes().select(F.col("has").alias("source"), F.col("wants").alias("target")))
+
+    def in_components(channels: DataFrame, end: str) -> DataFrame:
+        named = channels.join(components.withColumnRenamed("node", end), end, "left")
+        return named.withColumn("component", F.coalesce("component", end)).drop(end).distinct()
 
     # An offer is on a ring when one of its routes stays inside a component of the channel graph.
-    for end in ("has", "wants"):
-        routes = routes.join(components.withColumnRenamed("node", end), end, "left")
-        routes = routes.withColumn(end, F.coalesce("component", end)).drop("component")
-    inside = routes.where(F.col("has") == F.col("wants"))
-    members = materialize(inside.select("doc_id", F.col("has").alias("component")).distinct())
+    wanting = join_summary(market.offers, in_components(market.channels.of_takes, "wants"), ["take_id"])
+    inside = join_summary(wanting, in_components(market.channels.of_gives, "has"), ["give_id", "component"])
+    members = materialize(inside.select("doc_id", "component").distinct())
 
     groups = members.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
     return join_summary(members, groups.where(F.col("group_size") > 1), ["component"]).drop("component")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from swapmeet.operators import allocation, joins, pattern_join, rings
+from swapmeet.operators.graph import strong_components
 from swapmeet.operators.market import Market
 from swapmeet.plans.market import demand
 from swapmeet.plans.matching import edits
@@ -92,3 +93,12 @@ def test_one_way_routes_are_not_joined_even_if_they_would_overfill_a_sieve(spark
     back = spark.createDataFrame([(-1, -1, 6, 5), (-2, 9, 10, 9), (-3, 1, 3, 3), (-4, 2, 3, 3)], chain.schema)
     assert bag(demand._matched_with_another_user(chain.union(back))) == {(5,): 1, (-1,): 1, (-3,): 1, (-4,): 1}
     assert joined[0] < 1000
+
+
+def test_the_nodes_of_a_giant_component_pass_on_one_label_each_way(spark, monkeypatch):
+    news = watch(monkeypatch, strong_components, "materialize_measured", lambda made, *_: made[0].where("changed"))
+    node = F.col("id") % 4096
+    arrows = spark.range(16 * 4096).select(node, (16 * node + F.expr("id div 4096")) % 4096).toDF("source", "target")
+    sizes = strong_components.strong_components(arrows).groupBy("component").count()
+    assert bag(sizes.select("count")) == {(4096,): 1}
+    assert sum(rows.count() for rows in news) <= 2 * 4096
