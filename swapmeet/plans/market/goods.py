@@ -1,7 +1,8 @@
 """Goods as a network: one leads to another if some offer would swap the second for the first."""
 
-from itertools import count
+from itertools import accumulate, count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,22 +57,31 @@ def rank_goods_by_desire(spark: SparkSession, inputs: Inputs, steps: int = 20, d
         lambda: materialize_counted(shares.groupBy("wants").agg(F.sum("share").alias("share"))),
     )
 
-    def with_amount(rows: DataFrame, amounts: DataFrame) -> DataFrame:
-        if channel_count <= MAX_BROADCAST_CHANNELS:
-            return rows.join(F.broadcast(amounts), "has")
-        return join_summary(rows, amounts, ["has"])
-
-    share = F.col("share")
-    amounts = inflow.select(F.col("wants").alias("has"), (share / goods).alias("amount"))
-    from_base_scores = inflow.select("wants", (share * base_score).alias("amount"))
-    for step in range(1, steps):
-        passed_on = with_amount(flows, amounts).select("wants", share * F.col("amount") * damping)
-        parts = from_base_scores.union(passed_on)
-        amounts = parts.groupBy(F.col("wants").alias("has")).agg(F.sum("amount").alias("amount"))
-        if step % _STEPS_PER_TABLE == 0:
-            amounts = materialize(amounts)
-
-    received = with_amount(supplies, amounts).groupBy("give_id").agg(F.sum("amount").alias("amount"))
+    # The amounts of the busy channels are broadcast. Those of the quiet ones are sent to where their flows lie.
+    all_busy = channel_count <= MAX_BROADCAST_CHANNELS
+    if all_busy:
+        inflow, quiet_flows = inflow.withColumn("busy", F.lit(True)), None
+    else:
+        inflow, flows, quiet_flows = _split_by_load(inflow, flows)
+
+    share, busy = F.col("share"), F.col("busy")
+    amounts = inflow.select(F.col("wants").alias("has"), (share / goods).alias("amount"), busy)
+    from_base_scores = inflow.select("wants", (share * base_score).alias("amount"), busy)
+    try:
+        for step in range(1, steps):
+            fed = flows.join(F.broadcast(amounts.where(busy)), "has")
+            if not all_busy:
+                fed = fed.unionByName(quiet_flows.join(amounts.where(~busy), "has"))
+            parts = from_base_scores.union(fed.select("wants", share * F.col("amount") * damping, F.lit(False)))
+            amounts = parts.groupBy("wants").agg(F.sum("amount"), F.bool_or(busy)).toDF("has", "amount", "busy")
+            if not all_busy or step % _STEPS_PER_TABLE == 0:
+                amounts = materialize(amounts)
+    finally:
+        if not all_busy:
+            quiet_flows.unpersist()
+
+    supplied = supplies.join(F.broadcast(amounts), "has") if all_busy else join_summary(supplies, amounts, ["has"])
+    received = supplied.groupBy("give_id").agg(F.sum("amount").alias("amount"))
     score = base_score + damping * F.coalesce("amount", F.lit(0.0))
     return market.gives.join(received, "give_id", "left").select("give", score.alias("score"))
 
@@ -100,6 +110,22 @@ def _reachable(market: Market, origin: DataFrame) -> DataFrame:
             reached = materialize(reached)
 
 
+def _split_by_load(inflow: DataFrame, flows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Mark the channels with the most flows as ``busy``, as many as can be broadcast, and part the flows by that.
+
+    The flows of the other channels are cached by channel, so that no step shuffles them. The caller releases them.
+    """
+    loads = materialize(flows.groupBy("has").agg(F.count("*").alias("load")))
+    # The number of different loads grows with the square root of the flows at most.
+    levels = sorted(loads.groupBy("load").count().collect(), reverse=True)
+    from_the_top = zip(levels, accumulate(channels for _, channels in levels))
+    quiet_load = next((level.load for level, channels in from_the_top if channels > MAX_BROADCAST_CHANNELS), 0)
+    busy = F.broadcast(loads.where(F.col("load") > quiet_load).select("has", F.lit(True).alias("busy")))
+    marked = inflow.join(busy.withColumnRenamed("has", "wants"), "wants", "left").fillna(False, ["busy"])
+    quiet_flows = flows.join(busy, "has", "anti").repartition("has").sortWithinPartitions("has")
+    return *materialize_all(marked, flows.join(busy, "has", "semi")), quiet_flows.persist(StorageLevel.DISK_ONLY)
+
+
 def _shares(market: Market, goods: int) -> DataFrame:
     """``give_id, wants, share``: the part of a good's score that goes to each single good in a channel."""
     reach = market.accepted.groupBy("take_id").agg(F.count("*").alias("reach"))

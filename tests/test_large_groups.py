@@ -1,11 +1,12 @@
 """Staples, dealers and much edited offers cost work in proportion to the input and the result."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from swapmeet.operators import allocation, joins, pattern_join, rings
 from swapmeet.operators.graph import strong_components
 from swapmeet.operators.market import Market
-from swapmeet.plans.market import demand
+from swapmeet.plans.market import demand, goods
 from swapmeet.plans.matching import edits
 from tests.compare import bag
 from tests.tables import add_rows, offer, topic_rows
@@ -102,3 +103,16 @@ def test_the_nodes_of_a_giant_component_pass_on_one_label_each_way(spark, monkey
     sizes = strong_components.strong_components(arrows).groupBy("component").count()
     assert bag(sizes.select("count")) == {(4096,): 1}
     assert sum(rows.count() for rows in news) <= 2 * 4096
+
+
+def test_the_busiest_channels_are_still_broadcast_when_not_all_can_be(spark, monkeypatch, tmp_path):
+    split = watch(monkeypatch, goods, "_split_by_load", lambda made, *_: [flows.count() for flows in made[1:]])
+    monkeypatch.setattr(goods, "MAX_BROADCAST_CHANNELS", 2)
+    texts = [pair for item in range(9) for pair in [("voucher", f"<{item}>"), (f"<{item}>", "voucher")]]
+    folder = add_rows(tmp_path, stored_offers=[(doc, None, 1, *own, None) for doc, own in enumerate(texts)])
+    voucher = 0.1
+    for _ in range(3):
+        voucher = 0.015 + 0.85 * (1 - voucher)
+    expected = {"voucher": voucher} | {f"<{item}>": (1 - voucher) / 9 for item in range(9)}
+    assert dict(goods.rank_goods_by_desire(spark, folder, steps=3).collect()) == pytest.approx(expected)
+    assert split == [[19, 9]]
