@@ -9,9 +9,9 @@ Where even the links are too many for a task, all pairs of offers that are each
 are chosen at once, which empties queues and lets the part fall apart.
 """
 
-from collections import defaultdict
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -172,49 +172,59 @@ def _pairs_at_the_front(free: DataFrame, links: DataFrame) -> DataFrame:
 def _serve_in_tasks(parts: GroupedData) -> DataFrame:
     """Serve offers until one that is ``behind`` would choose or be chosen. One that finds nobody pairs with itself.
 
-    The helpers are local, so that they are sent to the executors with the task.
+    The helpers are local, so that they are sent to the executors with the task. They keep everything in flat
+    arrays, where an offer goes by its rank, as Python objects would take several times the memory.
     """
 
-    class Queue:
-        """The offers of one kind in order. Both searches only ever move forwards."""
-
-        def __init__(self):
-            self.offers: list[tuple[int, int]] = []
-            self.first = self.second = 0
-
-        def first_choice(self, user: int, taken: set[int]) -> tuple[int, int] | None:
-            self.first = self._next_free(self.first, None, taken)
-            place = self.first
-            if place < len(self.offers) and self.offers[place][1] == user:
-                place = self.second = self._next_free(max(self.first, self.second), user, taken)
-            return self.offers[place] if place < len(self.offers) else None
-
-        def _next_free(self, place: int, not_of_user: int | None, taken: set[int]) -> int:
-            while place < len(self.offers) and (self.offers[place][0] in taken or self.offers[place][1] == not_of_user):
+    def runs_by_kind(values: np.ndarray, kinds: np.ndarray, kind_count: int) -> list[memoryview]:
+        """The values in one run per kind, and where each run starts and ends."""
+        sizes = np.bincount(kinds, minlength=kind_count)
+        return [values[np.argsort(kinds, kind="stable")].data, (sizes.cumsum() - sizes).data, sizes.cumsum().data]
+
+    def choose_partners(offers: pd.DataFrame, links: np.ndarray) -> np.ndarray:
+        """The rank of each offer's choice, or -1 if it did not get to choose."""
+        kinds, kind_of = np.unique(offers["kind"].to_numpy(), return_inverse=True)
+        links = np.searchsorted(kinds, links[np.isin(links, kinds).all(axis=1)])
+        suiting, first_link, links_end = runs_by_kind(links[:, ::-1].ravel(), links.ravel(), len(kinds))
+        queued, first, end = runs_by_kind(np.arange(len(offers)), kind_of, len(kinds))
+        second, partners, nobody = np.array(first).data, np.full(len(offers), -1), len(offers)
+        users, behind = (offers[name].to_numpy().data for name in ("user_id", "behind"))
+        document, taken = offers["item"].searchsorted(offers["item"]).data, bytearray(len(offers))
+
+        def next_free(kind: int, place: int, not_of_user: int | None) -> int:
+            while place < end[kind] and (taken[document[queued[place]]] or users[queued[place]] == not_of_user):
                 place += 1
             return place
 
-    def serve(rows: pd.DataFrame) -> pd.DataFrame:
-        queues, suiting = defaultdict(Queue), defaultdict(list)
-        for kind, other_kind in rows.loc[rows["is_link"], ["kind", "item"]].to_numpy().tolist():
-            suiting[kind].append(queues[other_kind])
-            suiting[other_kind].append(queues[kind])
-        offers = rows.loc[~rows["is_link"], ["item", "user_id", "kind"]].sort_values("item").to_numpy().tolist()
-        for doc_id, user, kind in offers:
-            queues[kind].offers.append((doc_id, user))
-
-        behind, taken, pairs = set(rows.loc[rows["behind"], "item"]), set(), []
-        for doc_id, user, kind in offers:
-            if doc_id in taken:
+        def first_choice(kind: int, user: int) -> int:
+            """Both searches in a queue only ever move forwards."""
+            place = first[kind] = next_free(kind, first[kind], None)
+            if place < end[kind] and users[queued[place]] == user:
+                place = second[kind] = next_free(kind, max(place, second[kind]), user)
+            return queued[place] if place < end[kind] else nobody
+
+        for offer, kind in enumerate(kind_of.data):
+            if taken[document[offer]]:
                 continue
-            taken.add(doc_id)
-            suiting[kind] = [queue for queue in suiting[kind] if queue.first < len(queue.offers)]
-            choices = [choice for queue in suiting[kind] if (choice := queue.first_choice(user, taken))]
-            partner, partner_user = min(choices, default=(doc_id, user))
-            if doc_id in behind or partner in behind:
+            taken[document[offer]], choice = True, nobody
+            for link in range(first_link[kind], links_end[kind]):
+                other = suiting[link]
+                choice = min(choice, first_choice(other, users[offer]))
+                # A link to an empty queue leaves the kind's run.
+                if first[other] == end[other]:
+                    suiting[link] = suiting[first_link[kind]]
+                    first_link[kind] += 1
+            partner = offer if choice == nobody else choice
+            if behind[offer] or behind[partner]:
                 break
-            taken.add(partner)
-            pairs.append((doc_id, partner, user, partner_user))
-        return pd.DataFrame(pairs, columns=_CHOSEN)
+            taken[document[partner]], partners[offer] = True, partner
+        return partners
+
+    def serve(rows: pd.DataFrame) -> pd.DataFrame:
+        offers = rows.loc[~rows["is_link"], ["item", "user_id", "kind", "behind"]].sort_values("item")
+        partners = choose_partners(offers, rows.loc[rows["is_link"], ["kind", "item"]].to_numpy())
+        pairs = np.flatnonzero(partners >= 0), partners[partners >= 0]
+        columns = [offers[name].to_numpy()[side] for name in ("item", "user_id") for side in pairs]
+        return pd.DataFrame(dict(zip(_CHOSEN, columns)))
 
     return parts.applyInPandas(serve, ", ".join(f"{name} long" for name in _CHOSEN))

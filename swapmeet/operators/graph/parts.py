@@ -9,6 +9,8 @@ from swapmeet.operators.joins import join_summary
 from swapmeet.workspace import materialize_measured
 
 MAX_PART_ROWS = 100_000
+# Parts share a group up to about this many rows, however large a single one may be.
+_GROUP_ROWS = 50_000
 # Finding the parts costs more than a pass that breaks them up, so it is done only after this many.
 PASSES_BETWEEN_SPLITS = 3
 
@@ -27,6 +29,7 @@ def split_parts(rows: DataFrame, max_part_rows: int) -> Parts:
         join_summary(rows, rows.groupBy("part").count(), ["part"]),
         F.struct(F.count_if(fits).alias("small"), F.count_if(~fits).alias("large")),
     )
-    groups = max(totals["small"] // max_part_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    group_rows = min(max_part_rows, _GROUP_ROWS)
+    groups = max(totals["small"] // group_rows, rows.sparkSession.sparkContext.defaultParallelism)
     small = sized.where(fits).withColumn("group", F.pmod(F.xxhash64("part"), F.lit(groups))).groupBy("group")
     return Parts(small, sized.where(~fits).drop("count") if totals["large"] else None)

@@ -1,10 +1,15 @@
 """Staples, dealers and much edited offers cost work in proportion to the input and the result."""
 
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from swapmeet.operators import allocation, joins, pattern_join, rings
-from swapmeet.operators.graph import strong_components
+from swapmeet.operators.graph import parts, strong_components
 from swapmeet.operators.market import Market
 from swapmeet.plans.market import demand, goods
 from swapmeet.plans.matching import edits
@@ -116,3 +121,22 @@ def test_the_busiest_channels_are_still_broadcast_when_not_all_can_be(spark, mon
     expected = {"voucher": voucher} | {f"<{item}>": (1 - voucher) / 9 for item in range(9)}
     assert dict(goods.rank_goods_by_desire(spark, folder, steps=3).collect()) == pytest.approx(expected)
     assert split == [[19, 9]]
+
+
+def test_small_parts_are_not_heaped_up_to_the_size_of_the_largest_allowed(spark):
+    rows = spark.range(150_000 * spark.sparkContext.defaultParallelism).select(F.expr("id div 100").alias("part"))
+    small, large = parts.split_parts(rows, allocation.MAX_QUEUED_ROWS)
+    assert large is None and small.count().agg(F.max("count")).first()[0] < 75_000
+
+
+def test_serving_queues_takes_few_bytes_for_each_offer():
+    serve, docs = allocation._serve_in_tasks(SimpleNamespace(applyInPandas=lambda serve, _: serve)), np.arange(20_000)
+    offers = pd.DataFrame({"kind": docs, "item": docs, "user_id": docs, "is_link": False, "behind": False})
+    rows = pd.concat([offers, offers[::2].assign(item=docs[1::2], is_link=True)], ignore_index=True)
+    tracemalloc.start()
+    try:
+        pairs, (_, peak) = serve(rows), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pairs[["a_doc_id", "b_doc_id"]].to_numpy().tolist() == docs.reshape(-1, 2).tolist()
+    assert peak < 300 * len(docs)
