@@ -18,12 +18,14 @@ from swapmeet.plans.learning.quality import report_quality
 from swapmeet.schemas import OFFER, only
 from swapmeet.sources.dataset import Dataset, Inputs
 from swapmeet.sources.outputs import replace_table
-from swapmeet.workspace import materialize, output_folder
+from swapmeet.workspace import materialize, materialize_counted, materialize_measured, output_folder
 
 # The score of the most popular take. Popular takes only fill the list where circles have too little to offer.
 _POPULARITY_SCORE = 0.01
 # Inside the model a take is known by its position in the chart of all takes, the most popular first.
 _WISH = ["user_id", "position"]
+# Candidates compress so well that Spark, which sizes tasks by shuffled bytes, would give many millions to one task.
+_CANDIDATES_PER_TASK = 500_000
 
 
 def recommend_takes(spark: SparkSession, inputs: Inputs, output: str | None = None, count: int = 10) -> DataFrame:
@@ -37,16 +39,12 @@ def recommend_takes(spark: SparkSession, inputs: Inputs, output: str | None = No
     output = output_folder(spark, output)
     asked_for = materialize(data.offers.scan(spark).dropna(subset="take").select("user_id", "take").distinct())
     chart = _chart(asked_for)
-    wishes = materialize(asked_for.join(chart, "take"))
-    popular = materialize(_most_popular_unused(wishes, chart.count(), count))
-
-    scores = (
-        _from_circles(wishes, count)
-        .union(popular.select(*_WISH, _POPULARITY_SCORE / F.col("position")))
-        .groupBy(*_WISH)
-        .agg(F.max("score").alias("score"))
-        .join(wishes, _WISH, "anti")
-    )
+    wishes, wish_count = materialize_counted(asked_for.join(chart, "take"))
+    popular, popular_count = materialize_counted(_most_popular_unused(wishes, chart.count(), count))
+
+    from_circles, most_from_circles = _from_circles(wishes, count)
+    candidates = from_circles.union(popular.select(*_WISH, _POPULARITY_SCORE / F.col("position")))
+    scores = _best_unused(candidates, wishes, most_from_circles + popular_count + wish_count)
     best = first_rows(scores, ["user_id"], [F.desc("score"), F.asc("position")], count, "rec_rank")
     recommended = best.join(chart, "position").select("user_id", "rec_rank", "take", "score")
     recommended = replace_table(recommended, f"{output}/recommendations")
@@ -62,11 +60,23 @@ def _chart(asked_for: DataFrame) -> DataFrame:
     return materialize(with_position(audiences, [F.desc("count"), F.asc("take")], "position").drop("count"))
 
 
-def _from_circles(wishes: DataFrame, count: int) -> DataFrame:
-    """``user_id, position, score`` from each of a user's circles, deep enough to hold ``count`` unused takes."""
+def _best_unused(candidates: DataFrame, wishes: DataFrame, rows: int) -> DataFrame:
+    """The best ``score`` of each candidate that is no wish yet. Both tables together have at most so many ``rows``."""
+    tasks = max(rows // _CANDIDATES_PER_TASK + 1, wishes.sparkSession.sparkContext.defaultParallelism)
+    both = candidates.unionByName(wishes.select(*_WISH), allowMissingColumns=True).repartition(tasks, *_WISH)
+    unless_wished = F.when(F.every(F.isnotnull("score")), F.max("score"))
+    return both.groupBy(*_WISH).agg(unless_wished.alias("score")).dropna(subset="score")
+
+
+def _from_circles(wishes: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """``user_id, position, score`` from each of a user's circles, deep enough to hold ``count`` unused takes.
+
+    Also returns how many rows these are at most.
+    """
     without_escapes = F.regexp_replace("take", r"\\.", " ")
     uses = materialize(wishes.select(*_WISH, F.explode(words(without_escapes)).alias("word")))
-    interests = materialize(uses.groupBy("user_id", "word").agg(F.count("*").alias("own")))
+    per_word = uses.groupBy("user_id", "word").agg(F.count("*").alias("own"))
+    interests, most_rows = materialize_measured(per_word, F.sum(F.col("own") + count))
     votes = materialize(uses.groupBy("word", "position").agg(F.count("*").alias("votes")))
     listed = materialize(with_position(votes, [F.asc("word"), F.desc("votes"), F.asc("position")], "place"))
     circles = listed.groupBy("word").agg(
@@ -75,7 +85,7 @@ def _from_circles(wishes: DataFrame, count: int) -> DataFrame:
     depth = F.least(F.col("own") + count, "takes")
     asked = with_numbers(join_summary(interests, circles, ["word"]), depth, "rank")
     found = never_broadcast(asked.withColumn("place", F.col("top") + F.col("rank") - 1)).join(listed, "place")
-    return found.select(*_WISH, (F.col("own") * F.col("votes") / F.col("all_votes")).alias("score"))
+    return found.select(*_WISH, (F.col("own") * F.col("votes") / F.col("all_votes")).alias("score")), most_rows or 0
 
 
 def _most_popular_unused(wishes: DataFrame, chart_size: int, count: int) -> DataFrame:

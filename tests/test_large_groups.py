@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swapmeet.operators import allocation, joins, pattern_join, rings
 from swapmeet.operators.graph import parts, strong_components
 from swapmeet.operators.market import Market
+from swapmeet.plans.learning import recommendations
 from swapmeet.plans.market import demand, goods
 from swapmeet.plans.matching import edits
 from tests.compare import bag
@@ -140,3 +141,15 @@ def test_serving_queues_takes_few_bytes_for_each_offer():
         tracemalloc.stop()
     assert pairs[["a_doc_id", "b_doc_id"]].to_numpy().tolist() == docs.reshape(-1, 2).tolist()
     assert peak < 300 * len(docs)
+
+
+def test_a_task_scores_a_bounded_number_of_candidates_even_for_a_dealer(spark, monkeypatch, tmp_path):
+    def most_in_a_task(_, rows, *rest):
+        return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    ranked = watch(monkeypatch, recommendations, "first_rows", most_in_a_task)
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 500, raising=False)
+    rows = [(doc, None, doc if doc % 10 else 1000, "pot", f"brand{doc // 10} {doc}", None) for doc in range(500)]
+    folder = add_rows(tmp_path, stored_offers=rows, offer_topic=[])
+    assert recommendations.recommend_takes(spark, folder).count() == 10 * 451
+    assert ranked[-1] <= 500
