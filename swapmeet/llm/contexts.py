@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from swapmeet.llm.arrays import in_piles, run_indices, run_starts
+from swapmeet.llm.arrays import bounds_of, in_piles, run_indices, run_starts
 
 # The key of what stands between texts, and its class, which no word may join.
 BOUNDARY = 0
@@ -62,20 +62,22 @@ def deal_bigrams(keys: np.ndarray, chain: np.ndarray, common: np.ndarray, n_bloc
 
     The ascending ``common`` keys are known to all tasks, and affect only the size of the pieces.
     """
-    cells = np.concatenate([_cells(chain[:-1], chain[1:], 0), _cells(chain[1:], chain[:-1], 1)])
+    pairs = np.stack([chain[:-1], chain[1:]])
+    cells = _cells(pairs, pairs[::-1], np.array([[0], [1]])).ravel()
     cells.sort()
-    starts = run_starts(cells)
-    cells, counts = cells[starts], np.diff(starts, append=len(cells))
     bounds = np.searchsorted(cells, _cells(np.arange(len(keys) + 1), 0, 0))
     ranks = np.searchsorted(common, keys, "right")
-    ranks[ranks == np.searchsorted(common, keys)] = 0
+    ranks[np.append(BOUNDARY, common)[ranks] != keys] = 0
     first_words, pieces = np.searchsorted(_block_of(keys, n_blocks), np.arange(n_blocks + 1)), {}
     for block, (first, last) in enumerate(pairwise(first_words)):
         if first < last:
-            own, sizes = slice(bounds[first], bounds[last]), np.diff(bounds[first : last + 1])
-            near = (cells[own] & _NEIGHBOUR_MASK) >> 1
-            neighbours = 2 * ranks[near] + (cells[own] & 1)
-            pieces[block] = _pack(*_Piece(keys[first:last], sizes, keys[near[neighbours < 2]], neighbours, counts[own]))
+            own = cells[bounds[first] : bounds[last]]
+            starts = run_starts(own)
+            own, counts = own[starts], np.diff(starts, append=len(own))
+            sizes = np.diff(np.searchsorted(starts, bounds[first : last + 1] - bounds[first]))
+            near = (own & _NEIGHBOUR_MASK) >> 1
+            neighbours = 2 * ranks[near] + (own & 1)
+            pieces[block] = _pack(*_Piece(keys[first:last], sizes, keys[near[neighbours < 2]], neighbours, counts))
     return pa.record_batch({"block": list(pieces), "packed": list(pieces.values())})
 
 
@@ -123,12 +125,18 @@ def _with_cells_of(
 def _added_up(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # The cells come in ascending runs, which a stable sort only has to merge.
     order = np.argsort(cells, kind="stable")
-    starts = run_starts(cells[order])
-    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+    cells, totals = cells[order], bounds_of(counts[order])
+    starts = run_starts(cells)
+    return cells[starts], np.diff(totals[starts], append=totals[-1])
 
 
 def _cells(words: np.ndarray, near: np.ndarray | int, side: np.ndarray | int) -> np.ndarray:
-    return words << _NEIGHBOUR_BITS | near << 1 | side
+    cells = words.astype(np.int64)
+    cells <<= _NEIGHBOUR_BITS - 1
+    cells |= near
+    cells <<= 1
+    cells |= side
+    return cells
 
 
 def _block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
@@ -143,22 +151,26 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def _pack(*arrays: np.ndarray) -> bytes:
     """Arrays of integers from zero up, compressed. Each has its lowest bytes first, and no more than it needs."""
     shapes = [((int(values.max(initial=0)).bit_length() + 7) // 8, len(values)) for values in arrays]
-    planes = [_byte_planes(values.astype("<i8"))[:width].tobytes() for values, (width, _) in zip(arrays, shapes)]
+    planes = [plane for values, (width, _) in zip(arrays, shapes) for plane in _byte_planes(values)[:width]]
     header = bytes([len(arrays)]) + np.array(shapes, "<u4").tobytes()
-    return header + pa.compress(b"".join(planes), "zstd", asbytes=True)
+    return header + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
 def _unpack(packed: pa.Scalar) -> list[np.ndarray]:
+    """The inverse of ``_pack``. An array of values below 2^24 comes in 32 bits, and any other in 64."""
     data = packed.as_buffer()
     shapes = np.frombuffer(data, "<u4", 2 * data[0], 1).reshape(-1, 2)
     size = int(shapes.prod(axis=1).sum())
     plain, arrays = np.frombuffer(pa.decompress(data[1 + shapes.nbytes :], size, "zstd", asbytes=True), np.uint8), []
     for width, length in shapes.tolist():
-        arrays.append(np.zeros(length, "<i8"))
-        for plane in _byte_planes(arrays[-1])[:width]:
-            plane[:], plain = plain[:length], plain[length:]
+        planes, plain = plain[: width * length].reshape(width, length), plain[width * length :]
+        values = planes[-1].astype(np.int32 if width < 4 else np.int64) if width else np.zeros(length, np.int32)
+        for plane in planes[-2::-1]:
+            values <<= 8
+            values |= plane
+        arrays.append(values)
     return arrays
 
 
 def _byte_planes(values: np.ndarray) -> np.ndarray:
-    return values.view(np.uint8).reshape(-1, values.itemsize).T
+    return np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T

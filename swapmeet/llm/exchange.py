@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 _CLASSES = "block long, home long, classes binary"
 _COUNTS = "counts array<double>"
 _MIN_GAIN = 1e-6
+# Rounding changes a gain by far less than this share of ``N log N``, for ``N`` tokens in all.
+_ROUNDING = 1e-13
 # Words are weighed together in batches of at most so many, which hold about this share of the tokens at most.
 _BATCH_WORDS, _BATCH_SHARE = 256, 1 / 256
 # Spare partitions keep the cores busy. Beyond those, blocks share a task, which costs as much as a block's work.
@@ -129,8 +131,9 @@ def _per_block(contexts: DataFrame, classes: DataFrame, n_classes: int, compute:
 
 
 def _known(heard: pa.Table, n_classes: int) -> np.ndarray:
+    """The class at each place, in the narrowest type that can number all pairs of classes on both sides."""
     data, _ = bytes_of(heard["classes"].take(pc.sort_indices(heard["home"])).combine_chunks())
-    return data.view(np.min_scalar_type(n_classes)).astype(np.int64)
+    return data.view(np.min_scalar_type(n_classes)).astype(np.min_scalar_type(-2 * n_classes**2))
 
 
 def _start(row: pa.Table, n_classes: int) -> pa.Table:
@@ -142,7 +145,7 @@ def _start(row: pa.Table, n_classes: int) -> pa.Table:
 
 
 def _tell(block: int, own: Contexts, known: np.ndarray, n_classes: int) -> pa.Table:
-    told, listeners = known[own.told].astype(np.min_scalar_type(n_classes)), np.flatnonzero(own.told_sizes)
+    told, listeners = known.take(own.told).astype(np.min_scalar_type(n_classes)), np.flatnonzero(own.told_sizes)
     runs = cut_bytes(told.view(np.uint8), bounds_of(own.told_sizes[listeners]) * told.itemsize)
     return pa.table({"block": listeners, "home": np.full(len(listeners), block), "classes": runs.cast(pa.binary())})
 
@@ -174,7 +177,8 @@ def _summed(partial_counts: DataFrame, n_classes: int) -> np.ndarray:
 def _exchange(counts: np.ndarray, block: int, own: Contexts, known: np.ndarray) -> pa.Table:
     """Put each word of a block where the likelihood gains most. A batch whose moves do not gain together is halved."""
     n_classes, bounds = len(counts), bounds_of(own.sizes)
-    shares = np.add.reduceat(own.counts, bounds[:-1]) / (2 * counts.sum())
+    tokens = np.add.reduceat(own.counts, bounds[:-1], dtype=np.int64) / 2
+    shares = tokens / counts.sum()
     starts = run_starts(np.cumsum(np.maximum(shares / _BATCH_SHARE, 1 / _BATCH_WORDS)).astype(np.int64))
     waiting = list(pairwise([*starts, len(shares)]))[::-1]
     looping = np.flatnonzero(own.neighbours == np.repeat(2 * own.places, own.sizes))
@@ -184,14 +188,12 @@ def _exchange(counts: np.ndarray, block: int, own: Contexts, known: np.ndarray)
     while waiting:
         first, last = waiting.pop()
         places, entries, loops = own.places[first:last], slice(bounds[first], bounds[last]), all_loops[first:last]
-        words, sources = np.arange(len(places)), known[places]
+        words, sources = np.arange(len(places)), known[places].astype(np.int64)
         cells = np.repeat(words * 2 * n_classes, own.sizes[first:last]) + sided.take(own.neighbours[entries])
         around = np.bincount(cells, own.counts[entries], len(places) * 2 * n_classes).reshape(len(places), -1)
-        around[words, sided[places].T] -= loops
-        gains = _gains(counts, sources, around, loops)
-        gains[:, BOUNDARY] = -np.inf
-        gains[words, sources] += _MIN_GAIN
-        targets = np.where(sources == BOUNDARY, BOUNDARY, gains.argmax(axis=1))
+        if loops.any():
+            around[words, sided[places].T] -= loops
+        targets = _best_classes(counts, sources, around, loops, tokens[first:last])
         if np.array_equal(targets, sources):
             continue
 
@@ -213,20 +215,81 @@ def _change(
     """The share that a block's moved ``words`` have in the change of the counts from ``old`` to ``new`` classes."""
     places, sizes = own.places[words], own.sizes[words]
     entries = run_indices(bounds[words], sizes)
-    neighbours = own.neighbours[entries]
-    near, side = neighbours >> 1, (neighbours & 1) * n_classes
-    was, now = old[near], new[near]
+    neighbours = own.neighbours.take(entries)
+    near, side = (neighbours >> 1).astype(np.int64), (neighbours & 1) * n_classes
+    was, now = old.take(near), new.take(near)
     # A bigram of two moved words is met under both of them.
-    once = own.counts[entries] * np.where(was == now, 1, 0.5)
-    added = _tally(np.repeat(new[places], sizes), side + now, once, n_classes)
-    return added - _tally(np.repeat(old[places], sizes), side + was, once, n_classes)
+    once = own.counts.take(entries) * np.where(was == now, 1, 0.5)
 
+    def tally(classes: np.ndarray, beside: np.ndarray) -> np.ndarray:
+        return np.bincount(np.repeat(classes * 2 * n_classes, sizes) + side + beside, once, 2 * n_classes**2)
 
-def _tally(classes: np.ndarray, sided: np.ndarray, weights: np.ndarray, n_classes: int) -> np.ndarray:
-    cells = np.bincount(classes * 2 * n_classes + sided, weights, 2 * n_classes**2).reshape(n_classes, 2, n_classes)
+    cells = (tally(new[places], now) - tally(old[places], was)).reshape(n_classes, 2, n_classes)
     return cells[:, 0] + cells[:, 1].T
 
 
+def _best_classes(
+    counts: np.ndarray, sources: np.ndarray, around: np.ndarray, loops: np.ndarray, tokens: np.ndarray
+) -> np.ndarray:
+    """For each word, the class with the highest of its ``_gains``, which are worked out only where bounds leave doubt.
+
+    The class with the highest ceiling has won if its true gain is above the ceilings of all others.
+    """
+    words, ceilings = np.arange(len(sources)), _ceilings(counts, around, loops, tokens)
+    ceilings[:, BOUNDARY] = -np.inf
+    targets = ceilings.argmax(axis=1)
+    ceilings[words, targets] = -np.inf
+    rivals = ceilings[words, ceilings.argmax(axis=1)] + (_MIN_GAIN + _ROUNDING * _x_log_x(counts.sum()))
+    close = np.flatnonzero(_gain_in(targets, counts, sources, around, loops, tokens) <= rivals)
+    if len(close):
+        gains = _gains(counts, sources[close], around[close], loops[close])
+        gains[:, BOUNDARY] = -np.inf
+        gains[np.arange(len(close)), sources[close]] += _MIN_GAIN
+        targets[close] = gains.argmax(axis=1)
+    return np.where(sources == BOUNDARY, BOUNDARY, targets)
+
+
+def _ceilings(counts: np.ndarray, around: np.ndarray, loops: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Upper bounds of all ``_gains``, by one product of matrices.
+
+    ``x log x`` is convex, so per token it grows most by the batch's largest count and least by its smallest.
+    Its slope is concave, so that rate is at most the slope halfway.
+    """
+    n_classes, most, sizes = len(counts), np.maximum(around.max(axis=0), 1), counts.sum(axis=1)
+    slopes = np.concatenate([counts.T, counts])
+    slopes += most[:, None] / 2
+    within = counts.diagonal() + (most[:n_classes] + most[n_classes:] + loops.max()) / 2
+    np.fill_diagonal(slopes[:n_classes], within)
+    np.fill_diagonal(slopes[n_classes:], within)
+    np.log(slopes, out=slopes)
+    # Each side of a token bears the growth of the class once, which the word may have left just before.
+    slopes += 1 - _growth(np.maximum(sizes - tokens.max(), 0), tokens.min()) / tokens.min()
+    ceilings, looping = around @ slopes, np.flatnonzero(loops)
+    ceilings[looping] += loops[looping, None] * (2 * slopes.diagonal() - np.log(within) - 1)
+    return ceilings
+
+
+def _gain_in(
+    targets: np.ndarray,
+    counts: np.ndarray,
+    sources: np.ndarray,
+    around: np.ndarray,
+    loops: np.ndarray,
+    tokens: np.ndarray,
+) -> np.ndarray:
+    """Each word's entry in ``_gains`` for just one class, its target."""
+    n_classes, words, stays = len(counts), np.arange(len(sources)), sources == targets
+    word, sided = _nonzero(around > 0)
+    amounts, target, side = around.take(word * (2 * n_classes) + sided), targets[word], sided >= n_classes
+    near, after, before = sided - side * n_classes, around[words, targets], around[words, targets + n_classes]
+    held = np.where(stays[word], amounts, (near == sources[word]) * np.where(side, after[word], before[word]))
+    cells = counts.take(np.where(side, near * n_classes + target, target * n_classes + near)) - held
+    beside = np.bincount(word, _growth(cells, amounts) * (near != target), len(words))
+    inner = after + before + loops
+    within = _growth(counts.diagonal()[targets] - stays * inner, inner)
+    return beside + within - 2 * _growth(counts.sum(axis=1)[targets] - stays * tokens, tokens)
+
+
 def _gains(counts: np.ndarray, sources: np.ndarray, around: np.ndarray, loops: np.ndarray) -> np.ndarray:
     """By word and class, how the likelihood changes if that word alone, taken out of its source, joins the class.
 

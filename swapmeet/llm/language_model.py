@@ -157,22 +157,27 @@ class _Scorer:
 
     def score(self, texts: pa.Array) -> dict:
         """The figures as far as the frequent words settle them, and the lists of ``_REST`` for the other tokens."""
-        words = _tokenize(texts)
-        rank = pc.index_in(words.vocabulary, self.frequent["word"])
-        counts = self.frequent["n"].take(rank).fill_null(0).to_numpy()
-        classes = self.frequent["word_class"].take(rank).fill_null(_NOT_HELD).to_numpy()
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        tokens = lists.flatten()
+        real = np.flatnonzero(pc.binary_length(tokens).to_numpy() > 0)
+        owner = pc.list_parent_indices(lists).to_numpy()[real]
+        # All words that are not held share the rank after the last.
+        ranks = pc.index_in(tokens, self.frequent["word"]).fill_null(len(self.frequent)).to_numpy()[real].astype(int)
+        counts = np.append(self.frequent["n"].to_numpy(), 0)
+        classes = np.append(self.frequent["word_class"].to_numpy(), _NOT_HELD)
         emitted = np.log10(np.where(counts > 0, counts - DISCOUNT, 1))
 
         def summed(per_word: np.ndarray) -> np.ndarray:
-            return np.bincount(words.owner, per_word[words.codes], len(texts))
+            return np.bincount(owner, per_word[ranks], len(texts))
 
-        n_tokens = np.bincount(words.owner, minlength=len(texts)) + 1
-        n_frequent = summed(counts > 0).astype(np.int64)
-        chain = _with_boundaries(classes[words.codes], words.owner, len(texts))
+        others = np.flatnonzero(ranks == len(self.frequent))
+        n_tokens = np.bincount(owner, minlength=len(texts)) + 1
+        n_frequent = n_tokens - 1 - np.bincount(owner[others], minlength=len(texts))
+        chain = _with_boundaries(classes[ranks], owner, len(texts))
         held = chain != _NOT_HELD
         stepped = np.add.reduceat(self.steps[chain[:-1], chain[1:]] * (held[:-1] & held[1:]), bounds_of(n_tokens)[:-1])
         unigram_counts = summed(np.log10(counts + PSEUDO_COUNT)) + np.log10(self.n_ends + PSEUDO_COUNT)
-        rest, positions = words.vocabulary.take(words.codes[(counts == 0)[words.codes]]), np.flatnonzero(~held)
+        rest, positions = tokens.take(real[others]), np.flatnonzero(~held)
         by_ending = self.ending_classes[endings_of(rest, len(self.ending_classes))]
         columns = rest, positions, chain[positions - 1], chain[positions + 1], by_ending
         return {
@@ -207,7 +212,7 @@ def _tokenize(texts: pa.Array) -> Words:
 
 def _with_boundaries(values: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
     """The values of the words, with a boundary before the first text and after each text."""
-    chain = np.full(len(values) + n_texts + 1, BOUNDARY)
+    chain = np.full(len(values) + n_texts + 1, BOUNDARY, values.dtype)
     chain[np.arange(1, len(values) + 1) + owner] = values
     return chain
 
@@ -230,13 +235,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_bigrams(common: np.ndarray, n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tokens(texts: pa.Array) -> np.ndarray:
+    def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that occur, the boundary's first, and the tokens as indices into them."""
         words = _tokenize(texts)
-        return _with_boundaries(_keys_of(words.vocabulary)[words.codes], words.owner, len(texts))[1:]
+        real = pc.binary_length(words.vocabulary).to_numpy() > 0
+        chain = _with_boundaries(np.cumsum(real, dtype=np.int32).take(words.codes), words.owner, len(texts))
+        return np.append(BOUNDARY, _keys_of(words.vocabulary)[real]), chain[1:]
 
     # A bigram is held twice, under each of its words.
-    for pile in in_piles(map(tokens, _text_chunks(batches)), _HELD_BIGRAMS // 2):
-        coded = pa.array(np.concatenate([[BOUNDARY], *pile])).dictionary_encode()
-        keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        yield deal_bigrams(keys, ranks[coded.indices.to_numpy()], common, n_blocks)
+    for pile in in_piles(map(coded, _text_chunks(batches)), _HELD_BIGRAMS // 2, lambda part: len(part[1])):
+        vocabularies, chains = zip(*pile)
+        keys, ranks = np.unique(np.concatenate(vocabularies), return_inverse=True)
+        ranks = np.split(ranks.astype(np.int32), np.cumsum([len(some) for some in vocabularies[:-1]]))
+        chain = np.concatenate([[BOUNDARY], *map(np.take, ranks, chains)], dtype=np.int32)
+        yield deal_bigrams(keys, chain, common, n_blocks)
     pa.default_memory_pool().release_unused()

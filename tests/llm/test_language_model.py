@@ -107,6 +107,59 @@ def test_no_word_is_left_with_a_better_class_even_if_steps_are_undone(spark, mon
     assert undone and best == pytest.approx(likelihood(found), abs=1e-5)
 
 
+def one_block(chain: np.ndarray, n_classes: int) -> tuple[np.ndarray, contexts.Contexts, np.ndarray]:
+    """The class bigram counts, the contexts and the first classes of a text whose words are numbers from 1."""
+    keys, places = np.unique([0, *chain, 0], return_inverse=True)
+    pieces = pa.Table.from_batches([contexts.deal_bigrams(keys, places, keys, 1)])
+    row = contexts.merge_pieces(pieces, keys, 1)
+    known, counts = exchange._known(exchange._start(row, n_classes), n_classes), np.zeros((n_classes, n_classes))
+    np.add.at(counts, (known[places[:-1]], known[places[1:]]), 1)
+    return counts, contexts.Contexts.of(row), known
+
+
+def test_only_close_calls_are_weighed_against_every_class(monkeypatch):
+    gains, weighed = exchange._gains, []
+
+    def counting(counts, sources, around, loops):
+        weighed.extend(sources)
+        return gains(counts, sources, around, loops)
+
+    monkeypatch.setattr(exchange, "_gains", counting)
+    chain = np.random.default_rng(6).zipf(1.4, 400_000) % 10**6 * 7 + np.arange(400_000) % 7 + 1
+    counts, own, known = one_block(chain, 8)
+    before = known.copy()
+    exchange._exchange(counts, 0, own, known)
+    assert (known != before).sum() > len(own.keys) / 2
+    assert len(weighed) < len(own.keys) / 10
+
+
+@pytest.mark.parametrize("n_tokens", [0, 3, 60, 30_000])
+@pytest.mark.parametrize("n_classes", [2, 3, 8, 9, 64, 129])
+def test_bounds_pick_the_classes_that_weighing_all_of_them_picks(monkeypatch, n_classes, n_tokens):
+    best_classes, tried = exchange._best_classes, []
+
+    def compared(counts, sources, around, loops, tokens):
+        found = best_classes(counts, sources, around, loops, tokens)
+        gains = exchange._gains(counts, sources, around, loops)
+        assert (exchange._ceilings(counts, around, loops, tokens) >= gains - 1e-8).all()
+        gains[np.arange(len(sources)), sources] += exchange._MIN_GAIN
+        assert found.tolist() == np.where(sources == 0, 0, gains[:, 1:].argmax(axis=1) + 1).tolist()
+        tried.extend(sources)
+        return found
+
+    monkeypatch.setattr(exchange, "_best_classes", compared)
+    rng = np.random.default_rng(7)
+    counts, own, known = one_block(np.repeat(rng.zipf(1.3, n_tokens), rng.choice([1, 1, 1, 3], n_tokens)), n_classes)
+    exchange._exchange(counts, 0, own, known)
+    assert len(tried) >= len(own.keys)
+
+
+def test_packed_numbers_of_every_width_come_back_unchanged():
+    arrays = [[], *([0, (1 << bits) - 1, 1 << bits >> 1] for bits in range(64))]
+    packed = contexts._pack(*(np.array(values, np.int64) for values in arrays))
+    assert [values.tolist() for values in contexts._unpack(pa.scalar(packed))] == arrays
+
+
 def test_common_neighbours_are_dealt_to_many_blocks_in_fewer_bytes_than_their_keys(spark, monkeypatch):
     sizes = []
 
